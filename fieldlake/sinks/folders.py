@@ -1,0 +1,101 @@
+"""Working folders on storage that every executor shares."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldlake.session import together
+
+Key = TypeVar("Key")
+
+
+class Files:
+    """The few operations on small files that Spark's readers and writers lack, on any Hadoop file system."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest file name that matches a glob pattern, if any does."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole or not at all. An existing file is never replaced."""
+        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(final) or not self._system.rename(draft, final):
+            self._system.delete(draft, False)
+            raise FileExistsError(path)
+
+    def discard(self, own_folder: str) -> None:
+        """Remove a uniquely named folder that this run has made itself."""
+        self._system.delete(self._path(own_folder), True)
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether this is a local session, whose tasks share one machine and one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldlake-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under `shared_root` that nothing has used before."""
+    return f"{shared_root(spark)}/fieldlake/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for intermediate tables, removed when the block ends."""
+    folder = new_folder(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        Files(spark, folder).discard(folder)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table under `folder`, or under `shared_root`, and read that.
+
+    Unlike a cache this survives lost executors. Unlike `checkpoint()` it lets each later reader prune
+    columns, and tells the optimizer the table's true size.
+    """
+    spark = rows.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(spark: SparkSession, tables: Mapping[Key, DataFrame], folder: str) -> dict[Key, DataFrame]:
+    """`materialize` several tables side by side."""
+    return dict(zip(tables, together(spark, *(partial(materialize, rows, folder) for rows in tables.values()))))
