@@ -17,6 +17,7 @@ WHITE_SPACE = (
     + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
+_LAST_BYTES = bytes(sorted({space.encode()[-1] for space in WHITE_SPACE})).hex()
 
 
 @dataclass(frozen=True)
@@ -37,25 +38,43 @@ RULE = BlankPolicy("rule", ("nan", "none", "na"), any_case=True)
 BLANK_POLICIES = (RAW, AUDIT, CELL, RECODE, RULE)
 
 
-def strip(cell: Column | str) -> Column:
-    """Remove outer white space of every kind."""
-    return F.btrim(as_column(cell), F.lit(WHITE_SPACE))
+# Cleaning is applied to nearly every column that is read, so it is built as SQL text, which reaches the
+# JVM in one call instead of dozens.
 
 
-def clean(name: str, policy: BlankPolicy = CELL) -> Column:
-    """The named column, stripped, and null where `policy` calls it blank. It keeps its name.
+def stripped_sql(cell: str, policy: BlankPolicy = CELL) -> str:
+    """SQL for a cell without padding. Trimming is slow and rarely needed, so its first and last byte decide."""
+    if policy.keeps_text:
+        return cell
+    unpadded = f"{cell} >= '!' AND {cell} <= '~' AND NOT contains(x'{_LAST_BYTES}', substring(binary({cell}), -1))"
+    return f"if({unpadded}, {cell}, trim(BOTH '{WHITE_SPACE}' FROM {cell}))"
 
-    This is applied to every column of sheets that have hundreds, so it is handed to Spark as one
-    piece of SQL. Testing the stripped text twice is what makes Spark compute it only once.
-    """
+
+def unless_blank_sql(stripped: str, policy: BlankPolicy = CELL) -> str:
+    """SQL for a stripped cell, or null where `policy` calls it blank."""
     if policy.keeps_text:
-        return as_column(name)
-    stripped = f"trim(BOTH '{WHITE_SPACE}' FROM {quoted(name)})"
+        return stripped
+    # Testing the stripped text twice is what makes Spark compute it only once.
     filled = f"{stripped} != ''"
     if policy.words:
         spelling = f"lower({stripped})" if policy.any_case else stripped
         filled += f" AND {spelling} NOT IN ({', '.join(map(repr, policy.words))})"
-    return F.expr(f"CASE WHEN {filled} THEN {stripped} END AS {quoted(name)}")
+    return f"CASE WHEN {filled} THEN {stripped} END"
+
+
+def cleaned_sql(cell: str, policy: BlankPolicy = CELL) -> str:
+    """SQL for a cell that is stripped, and null where `policy` calls it blank."""
+    return unless_blank_sql(stripped_sql(cell, policy), policy)
+
+
+def strip(cell: Column | str) -> Column:
+    """Remove outer white space of every kind."""
+    return F.expr(stripped_sql(quoted(cell))) if isinstance(cell, str) else F.btrim(cell, F.lit(WHITE_SPACE))
+
+
+def clean(name: str, policy: BlankPolicy = CELL) -> Column:
+    """The named column, stripped, and null where `policy` calls it blank. It keeps its name."""
+    return F.expr(f"{cleaned_sql(quoted(name), policy)} AS {quoted(name)}")
 
 
 def holds(condition: Column) -> Column:

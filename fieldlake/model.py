@@ -41,6 +41,11 @@ class Sheet:
     own_root: bool = False
     repairs_parent_code: bool = False
 
+    @property
+    def main(self) -> Sheet:
+        """The main sheet that this one is, or is nested under."""
+        return self.parent.main if self.parent else self
+
     @property
     def uuid(self) -> str:
         """Column with the submission's uuid, which changes with every edit."""

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from fieldlake.functions.casts import to_type
 from fieldlake.functions.names import as_column, column_of, quoted
 from fieldlake.functions.recodes import Recode, look_up
-from fieldlake.functions.text import CELL, BlankPolicy, clean
+from fieldlake.functions.text import CELL, BlankPolicy, cleaned_sql, stripped_sql, unless_blank_sql
 from fieldlake.model import Field, Run, repeated_names
 
+# With an expression for each of more columns than this, planning and compiling cost more than they save.
+WIDE_SHEET = 32
+
 
 def text_columns(rows: DataFrame) -> list[str]:
     """Names of the columns that hold text."""
@@ -45,9 +48,21 @@ def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
 
 
 def normalize_blanks(rows: DataFrame, columns: Iterable[str] | None = None, policy: BlankPolicy = CELL) -> DataFrame:
-    """Strip the text columns, or those among `columns`, and turn blanks into null."""
-    cleaned = set(text_columns(rows)).intersection(rows.columns if columns is None else columns)
-    return rows.select(*(clean(name, policy) if name in cleaned else quoted(name) for name in rows.columns))
+    """Strip the text columns, or those among `columns`, and turn blanks into null.
+
+    More than `WIDE_SHEET` columns are cleaned in one loop over an array. The plan then stays small at any
+    width, but the optimizer cannot prune those columns, so select what you need first.
+    """
+    wanted = set(rows.columns if columns is None else columns)
+    names = [name for name in text_columns(rows) if name in wanted]
+    if len(names) <= WIDE_SHEET:
+        source, cleaned = rows, {name: cleaned_sql(quoted(name), policy) for name in names}
+    else:
+        stripped = f"transform(array({', '.join(map(quoted, names))}), cell -> {stripped_sql('cell', policy)})"
+        source = rows.selectExpr("*", f"transform({stripped}, cell -> {unless_blank_sql('cell', policy)}) AS _cleaned")
+        source = compute_once(source, _cleaned=F.col("_cleaned"))
+        cleaned = {name: f"_cleaned[{place}]" for place, name in enumerate(names)}
+    return source.selectExpr(*(f"{cleaned.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns))
 
 
 def sanitize_names(rows: DataFrame) -> DataFrame:
@@ -145,10 +160,11 @@ def stamp_lineage(rows: DataFrame, run: Run, source_asset: Column) -> DataFrame:
 
 def long_cells(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the given text columns: `keep`, `column_name` and `cell_value`."""
-    values = [quoted(name) for name in columns]
-    if not values:
-        return with_absent_as_null(rows.select(*keep), ["column_name", "cell_value"]).limit(0)
-    return rows.unpivot(list(keep), values, "column_name", "cell_value")
+    names = list(columns)
+    # `unpivot` generates code per column, which on a wide sheet grows too long for the JVM to compile.
+    cells = f"posexplode(CAST(array({', '.join(map(quoted, names))}) AS ARRAY<STRING>)) AS (_place, cell_value)"
+    name = F.get(F.lit(names).cast("array<string>"), "_place").alias("column_name")
+    return rows.selectExpr(*map(quoted, keep), cells).select(*map(quoted, keep), name, "cell_value")
 
 
 def field_cells(mapped: DataFrame, fields: Sequence[Field]) -> DataFrame:

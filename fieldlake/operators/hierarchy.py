@@ -63,19 +63,20 @@ def summarize_repairs(repaired: DataFrame, sheet: Sheet, examples: int = 5) -> D
     return with_examples(totals, per_repair.where("repair IS NOT NULL"), ["export_id"], "repair", examples, "; ")
 
 
+def link_to_main(repeat: DataFrame, sheet: Sheet, parents: DataFrame, main: DataFrame) -> DataFrame:
+    """Give a repeat's cleaned rows their root and, if the sheet asks for that, their repaired parent code."""
+    if sheet.repairs_parent_code:
+        repeat = repair_parent_code(repeat, parents, sheet)
+    return with_household_root(repeat, main, trust_own=sheet.own_root)
+
+
 def link_sheets(sheets: Mapping[Sheet, DataFrame]) -> dict[Sheet, DataFrame]:
-    """Give the cleaned rows of every sheet their root and, where declared, their repaired parent code."""
-    linked: dict[Sheet, DataFrame] = {}
-    main_of: dict[Sheet, Sheet] = {}
-    for sheet, rows in sheets.items():
-        main_of[sheet] = main_of[sheet.parent] if sheet.parent else sheet
-        if sheet.parent is None:
-            linked[sheet] = with_root(rows)
-            continue
-        if sheet.repairs_parent_code:
-            rows = repair_parent_code(rows, sheets[sheet.parent], sheet)
-        linked[sheet] = with_household_root(rows, linked[main_of[sheet]], trust_own=sheet.own_root)
-    return linked
+    """Link the cleaned rows of some sheets, among which each repeat's ancestors must be."""
+    mains = {sheet: with_root(rows) for sheet, rows in sheets.items() if sheet.parent is None}
+    return {
+        sheet: link_to_main(rows, sheet, sheets[sheet.parent], mains[sheet.main]) if sheet.parent else mains[sheet]
+        for sheet, rows in sheets.items()
+    }
 
 
 def inherit(rows: DataFrame, parents: DataFrame, on: JoinKeys, columns: Sequence[str]) -> DataFrame:

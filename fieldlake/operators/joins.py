@@ -46,7 +46,10 @@ def lookup(
 
     The source is reduced to one row per key before the join, so repeated parents never multiply rows.
     """
-    per_key = source.groupBy(*_paired(on).values()).agg(*(value.alias(name) for name, value in summaries.items()))
+    keys = [quoted(name) for name in _paired(on).values()]
+    # Aggregates of text sort their input, which is much faster with a number as the first key.
+    groups = source.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+    per_key = groups.agg(*(value.alias(name) for name, value in summaries.items())).drop("_key_hash")
     return join_on(rows, per_key, on, "left", blanks_match=blanks_match)
 
 

@@ -28,7 +28,7 @@ def commonest_values(counts: DataFrame, by: Sequence[str], limit: int) -> DataFr
     return top_per_group(counts, [*by, "column_name"], [F.desc("value_count"), "cell_value"], limit, "value_rank")
 
 
-def repeated_values(counts: DataFrame, by: Sequence[str], examples: int) -> DataFrame:
+def repeated_values(counts: DataFrame, by: Sequence[str], examples: int = 25) -> DataFrame:
     """Per column of `value_counts` with a repeated value: `code_count`, `row_count`, `examples` and `has_more`."""
     column = [*by, "column_name"]
     repeated = counts.where("value_count > 1")

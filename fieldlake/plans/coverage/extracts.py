@@ -18,7 +18,7 @@ from fieldlake.operators.places import decode_places
 from fieldlake.operators.rules import Rule, evaluate_rules, rule_columns
 from fieldlake.plans.loads.layers import labels_of
 from fieldlake.session import together
-from fieldlake.sinks.folders import new_folder, scratch_folder
+from fieldlake.sinks.folders import materialize, new_folder, scratch_folder
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing
@@ -49,7 +49,7 @@ def publish_partner_extracts(
 
     households = decode_places(read(HOUSEHOLDS, ["round_name"]), landing.locations, COVERAGE.place_codes)
     with scratch_folder(spark) as scratch:
-        labels = labels_of(landing, HOUSEHOLDS, scratch).select("export_id", *_BY_STATE_AND_CYCLE.values())
+        labels = materialize(labels_of(landing, HOUSEHOLDS), scratch)
 
         def write(sheet: Sheet) -> DataFrame:
             extract = partner_extract(read(sheet), sheet, households, columns[sheet])
@@ -103,7 +103,7 @@ def write_labelled_households(landing: Landing, folder: str, fields: Sequence[Fi
     rows = landing.rows(HOUSEHOLDS, *questions, context=["round_name"])
     decoded = decode_places(rows, landing.locations, COVERAGE.place_codes)
     with scratch_folder(landing.spark) as scratch:
-        labelled = decoded.join(labels_of(landing, HOUSEHOLDS, scratch), "export_id")
+        labelled = decoded.join(materialize(labels_of(landing, HOUSEHOLDS), scratch), "export_id")
         staged = map_fields(labelled, fields, ["row_id", "export_id", *_BY_STATE_AND_CYCLE.values()])
         return write_review_files(staged, folder, {**_BY_STATE_AND_CYCLE, "for_export": "export_id"})
 

@@ -18,8 +18,7 @@ from fieldlake.plans.loads.gate import check_survey, empty_sheets
 from fieldlake.plans.loads.layers import link_survey, to_bronze, to_gold, to_silver, to_typed
 from fieldlake.plans.loads.load import publish_layers
 from fieldlake.session import together
-from fieldlake.sinks.folders import scratch_folder
-from fieldlake.sinks.warehouse import Warehouse
+from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.coverage import COVERAGE, DRUG_RULES, PARTNER_COLUMNS
 from fieldlake.surveys.sheets import HOUSEHOLDS, TREATMENTS
@@ -27,6 +26,10 @@ from fieldlake.surveys.sheets import HOUSEHOLDS, TREATMENTS
 ALL_STEPS = (1, 2, 3, 4, 5, 6)
 
 
+def _store(publication: Publication, step: int, name: str, rows: DataFrame) -> DataFrame:
+    return publication.replace(f"steps/{step}/{name}", rows)
+
+
 @dataclass(frozen=True)
 class CoverageRun:
     """One run over the coverage exports of a landing zone.
@@ -89,8 +92,10 @@ class CoverageRun:
 
     def _decode(self) -> None:
         landing = self.landing.of(self.survey)
-        with scratch_folder(landing.spark) as scratch:
-            self._save(1, link_survey(landing, self.survey, scratch), exports=landing.exports)
+        with self.warehouse.publish(self.run.run_id) as publication:
+            store = partial(_store, publication, 1)
+            link = partial(link_survey, landing, self.survey, store)
+            together(landing.spark, link, partial(store, "exports", landing.exports))
 
     def _rename(self) -> None:
         decoded = self._sheets(1)
@@ -137,14 +142,13 @@ class CoverageRun:
 
     def _log(self, step: int, findings: DataFrame, dry_run: bool) -> None:
         with self.warehouse.publish(self.run.run_id) as publication:
-            saved = publication.replace(f"steps/{step}/findings", stamp_findings(findings, self.run))
+            saved = _store(publication, step, "findings", stamp_findings(findings, self.run))
             if not dry_run:
                 publication.append(self.survey.issue_table, saved)
 
-    def _save(self, step: int, sheets: Mapping[Sheet, DataFrame], **others: DataFrame) -> None:
-        outputs = {sheet.name: rows for sheet, rows in sheets.items()} | others
+    def _save(self, step: int, sheets: Mapping[Sheet, DataFrame]) -> None:
         with self.warehouse.publish(self.run.run_id) as publication:
-            writes = [partial(publication.replace, f"steps/{step}/{name}", rows) for name, rows in outputs.items()]
+            writes = [partial(_store, publication, step, sheet.name, rows) for sheet, rows in sheets.items()]
             together(self.warehouse.spark, *writes)
 
     def _saved(self, step: int, name: str) -> DataFrame:

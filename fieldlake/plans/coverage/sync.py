@@ -109,7 +109,7 @@ def _decoded_sheets(landing: Landing, survey: Survey, folder: str) -> dict[Sheet
         rows = landing.rows(sheet, *sheet.link_columns, *questions, context=["round_name", "exported_at"])
         sheets[sheet] = rows.withColumn("raw_key", F.concat(sheet.code or "_index", sheet.uuid))
     decoded = decode_places(sheets[HOUSEHOLDS], landing.locations, survey.place_codes)
-    cycles = labels_of(landing, HOUSEHOLDS, folder).select("export_id", "export_cycle")
+    cycles = materialize(labels_of(landing, HOUSEHOLDS).select("export_id", "export_cycle"), folder)
     sheets[HOUSEHOLDS] = drop_like(decoded, AS_SENT + "*", LISTED + "*").join(cycles, "export_id")
     return materialize_all(landing.spark, sheets, folder)
 

@@ -10,11 +10,13 @@ Linking does all the joins. Every layer is then a plain projection of the linked
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.functions.text import holds
 from fieldlake.model import Approval, Run, Sheet, Survey, source_columns
 from fieldlake.operators.approval import is_approved
 from fieldlake.operators.columns import (
@@ -26,9 +28,10 @@ from fieldlake.operators.columns import (
     separate_identifiers,
     stamp_lineage,
 )
-from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_sheets
+from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_to_main, with_root
 from fieldlake.operators.joins import first_in_file, lookup
 from fieldlake.operators.places import LISTED, decode_places, export_labels
+from fieldlake.session import together
 from fieldlake.sinks.folders import materialize
 from fieldlake.sources.landing import EXPORT_AGE, Landing
 
@@ -38,51 +41,67 @@ EXPORT_LABELS = ("state_label", "cycle_label", "export_cycle")
 
 _LINKS = ("root_uuid", "_approved", "_household", "_structural_code")
 
+Store = Callable[[str, DataFrame], DataFrame]
 
-def labels_of(landing: Landing, main: Sheet, folder: str | None = None) -> DataFrame:
-    """`export_labels` of the chosen exports, stored so that the optimizer knows how small they are."""
+
+def labels_of(landing: Landing, main: Sheet) -> DataFrame:
+    """`export_labels` of the chosen exports. Store them before a join, so that the optimizer sees how small they are."""
     rows = landing.rows(main, "states", "unique_code", context=["round_name"])
-    return materialize(export_labels(decode_places(rows, landing.locations, ["states"])), folder)
+    return export_labels(decode_places(rows, landing.locations, ["states"]))
 
 
-def link_survey(landing: Landing, survey: Survey, folder: str, *, for_checks: bool = False) -> dict[Sheet, DataFrame]:
-    """Clean and decode a survey's sheets and tie every row to its submission.
+def stored_in(folder: str) -> Store:
+    """A `Store` that keeps its tables in a scratch folder."""
+    return lambda name, rows: materialize(rows, f"{folder}/{name}")
 
-    Each row gets `root_uuid` and `_approved`; repeat rows get their inherited fields as `_household`.
-    With `for_checks`, only the columns that the quality gate looks at are read.
-    """
-    sheets = {}
-    for sheet in survey.sheets:
-        essential = [name for name in sheet.link_columns if name != sheet.root or sheet == survey.main]
-        if sheet.parent and survey.approval is not Approval.CASCADE:
-            essential.remove(sheet.status)
-        require_columns(landing.table(sheet.name), essential, f"key or status columns of {sheet.name}")
-        typed = source_columns(field for field in survey.fields[sheet] if field.type != "string")
-        checked = {*sheet.link_columns, *survey.place_codes, *typed}
-        columns = landing.questions(sheet, among=checked if for_checks else None)
-        sheets[sheet] = landing.rows(sheet, *columns, context=EXPORT_CONTEXT)
-    if survey.place_codes:
-        sheets[survey.main] = decode_places(sheets[survey.main], landing.locations, survey.place_codes)
-    if survey.labels_exports:
-        sheets[survey.main] = sheets[survey.main].join(labels_of(landing, survey.main, folder), "export_id", "left")
-    return _approve_and_inherit(link_sheets(sheets), survey)
 
+def link_survey(landing: Landing, survey: Survey, store: Store, *, for_checks: bool = False) -> dict[Sheet, DataFrame]:
+    """Clean and decode a survey's sheets, tie every row to its submission, and return the sheets as stored.
 
-def _approve_and_inherit(linked: Mapping[Sheet, DataFrame], survey: Survey) -> dict[Sheet, DataFrame]:
-    blank_passes = F.col("blank_is_approved") if survey.approval is Approval.LENIENT else False
-    passes = is_approved(survey.main, blank_passes) & F.isnotnull("root_uuid")
-    done = {survey.main: linked[survey.main].withColumn("_approved", passes)}
-    inherited = survey.pick(survey.main, *survey.inherited)
-    households = map_fields(done[survey.main], inherited, [*SAME_ROOT, "row_id", "_approved"])
+    Each row gets `root_uuid` and `_approved`; repeat rows get their inherited fields as `_household`.
+
+    Args:
+        store: writes a table under a name and reads it back. The main sheet goes first, so that the
+            repeats can look it up without cleaning it again.
+        for_checks: read only the columns that the quality gate looks at.
+    """
+    sheets = {sheet: _cleaned_sheet(landing, survey, sheet, for_checks) for sheet in survey.sheets}
+    main = store(survey.main.name, _linked_main(sheets[survey.main], landing, survey, store))
+    inherited = [] if for_checks else survey.pick(survey.main, *survey.inherited)
+    households = map_fields(main, inherited, [*SAME_ROOT, "row_id", "_approved"])
     summaries = {"_approved": F.max("_approved")}
     if inherited:
         summaries["_household"] = first_in_file(F.struct(*survey.inherited))
-    for sheet in survey.sheets[1:]:
-        passes = F.coalesce("_approved", F.lit(False))
+
+    def link_repeat(sheet: Sheet) -> DataFrame:
+        rows = link_to_main(sheets[sheet], sheet, sheets[sheet.parent], main)
+        passes = holds(F.col("_approved"))
         if survey.approval is Approval.CASCADE:
             passes &= is_approved(sheet)
-        done[sheet] = lookup(linked[sheet], households, SAME_ROOT, **summaries).withColumn("_approved", passes)
-    return done
+        return store(sheet.name, lookup(rows, households, SAME_ROOT, **summaries).withColumn("_approved", passes))
+
+    repeats = together(landing.spark, *(partial(link_repeat, sheet) for sheet in survey.sheets[1:]))
+    return dict(zip(survey.sheets, [main, *repeats]))
+
+
+def _cleaned_sheet(landing: Landing, survey: Survey, sheet: Sheet, for_checks: bool) -> DataFrame:
+    optional = [] if sheet == survey.main else [sheet.root]
+    if sheet.parent and survey.approval is not Approval.CASCADE:
+        optional.append(sheet.status)
+    essential = [name for name in sheet.link_columns if name not in optional]
+    require_columns(landing.table(sheet.name), essential, f"key or status columns of {sheet.name}")
+    typed = source_columns(field for field in survey.fields[sheet] if field.type != "string")
+    wanted = {*sheet.link_columns, *survey.place_codes, *typed} if for_checks else None
+    return landing.rows(sheet, *landing.questions(sheet, among=wanted), context=EXPORT_CONTEXT)
+
+
+def _linked_main(rows: DataFrame, landing: Landing, survey: Survey, store: Store) -> DataFrame:
+    if survey.place_codes:
+        rows = decode_places(rows, landing.locations, survey.place_codes)
+    if survey.labels_exports:
+        rows = rows.join(store("labels", labels_of(landing, survey.main)), "export_id", "left")
+    blank_passes = F.col("blank_is_approved") if survey.approval is Approval.LENIENT else False
+    return with_root(rows).withColumn("_approved", is_approved(survey.main, blank_passes) & F.isnotnull("root_uuid"))
 
 
 def to_bronze(linked: DataFrame, sheet: Sheet, run: Run, *, as_sent: bool = True) -> DataFrame:

@@ -14,9 +14,9 @@ from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.issues import blocked_exports, stamp_findings
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.gate import check_survey, delivered_rows
-from fieldlake.plans.loads.layers import link_survey, to_layers
+from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
 from fieldlake.session import together
-from fieldlake.sinks.folders import materialize, materialize_all, scratch_folder
+from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, Landing
@@ -63,7 +63,7 @@ def load_survey(
     """
     spark, chosen, folder = landing.spark, landing.of(survey, rounds), warehouse.run_folder(run.run_id)
     with scratch_folder(spark) as scratch:
-        linked = materialize_all(spark, link_survey(chosen, survey, scratch, for_checks=dry_run), scratch)
+        linked = link_survey(chosen, survey, stored_in(scratch), for_checks=dry_run)
 
         def check() -> DataFrame:
             found = check_survey(linked, chosen.exports, survey)

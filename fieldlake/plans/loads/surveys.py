@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.model import Run, Sheet, Survey, source_columns
-from fieldlake.operators.approval import is_approved
+from fieldlake.operators.approval import is_approved, keep_approved
 from fieldlake.operators.columns import map_fields
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.issues import stamp_findings
@@ -18,6 +18,7 @@ from fieldlake.plans.loads.gate import key_findings
 from fieldlake.plans.loads.layers import EXPORT_CONTEXT, to_gold, to_silver, to_typed
 from fieldlake.plans.loads.load import load_survey
 from fieldlake.session import together
+from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing
@@ -94,11 +95,12 @@ def mortality_household_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current mortality households as gold without identifiers, and return the restricted table."""
     landing, warehouse, run = Landing.at(spark, data_dir).latest().of(MORTALITY), Warehouse.fresh(spark), Run()
-    households = with_root(landing.rows(HOUSEHOLDS, *landing.questions(HOUSEHOLDS), context=EXPORT_CONTEXT))
-    flagged = households.withColumn("_approved", is_approved(HOUSEHOLDS) & F.isnotnull("root_uuid"))
-    silver = to_silver(last_per_key(flagged.where("_approved"), ["root_uuid"]), HOUSEHOLDS, MORTALITY, run)
-    layers = to_gold(to_typed(silver, HOUSEHOLDS, MORTALITY), HOUSEHOLDS, MORTALITY)
-    with warehouse.publish(run.run_id) as publication:
+    questions = landing.questions(HOUSEHOLDS, among=source_columns(MORTALITY.fields[HOUSEHOLDS]))
+    households = with_root(landing.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns, *questions, context=EXPORT_CONTEXT))
+    current = last_per_key(keep_approved(households, HOUSEHOLDS).where("root_uuid IS NOT NULL"), ["root_uuid"])
+    silver = to_silver(current.withColumn("_approved", F.lit(True)), HOUSEHOLDS, MORTALITY, run)
+    with scratch_folder(spark) as scratch, warehouse.publish(run.run_id) as publication:
+        layers = to_gold(materialize(to_typed(silver, HOUSEHOLDS, MORTALITY), scratch), HOUSEHOLDS, MORTALITY)
         tables = {MORTALITY.table(layer, HOUSEHOLDS): rows for layer, rows in layers.items()}
         together(spark, *(partial(publication.replace, name, rows) for name, rows in tables.items()))
     columns = """root_uuid enumerator_name enumerator_phone_number household_name respondent_name witness_name

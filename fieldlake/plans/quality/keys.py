@@ -78,4 +78,4 @@ def duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, sheet and code column, the codes that are used more than once, with the 25 smallest."""
     landing, by = Landing.at(spark, data_dir), ["export_id", "sheet"]
     cells = {sheet.name: long_cells(landing.table(sheet.name), codes, ["export_id"]) for sheet, codes in FIELD_CODES.items()}
-    return repeated_values(cleaned_counts(stack_sheets(cells), by), by, 25)
+    return repeated_values(cleaned_counts(stack_sheets(cells), by), by)

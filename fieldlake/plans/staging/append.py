@@ -15,7 +15,7 @@ from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.columns import cast_fields, drop_like
 from fieldlake.operators.joins import stack_sheets, union_all
 from fieldlake.operators.merge import first_arrivals
-from fieldlake.plans.staging.stage import REVIEW_ONLY, stage_mortality, stage_pharmacy, staged_rows, write_sheets
+from fieldlake.plans.staging.stage import REVIEW_ONLY, mapped_sheets, write_sheets
 from fieldlake.sinks.database import Database
 from fieldlake.sinks.folders import new_folder
 from fieldlake.sinks.review_files import read_review_files
@@ -73,7 +73,7 @@ def amr_reviewed_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append one staging file per antibiotic-use export and sheet, and return the rows of the three tables."""
     landing = Landing.at(spark, data_dir).of(AMR)
     folder, warehouse = new_folder(spark, "staging"), Warehouse.fresh(spark)
-    write_sheets({sheet: staged_rows(landing, AMR, sheet) for sheet in AMR.sheets}, folder)
+    write_sheets(spark, mapped_sheets(landing, AMR), folder)
     append_staged(folder, landing.exports, AMR, warehouse, Run())
     codes = {HOUSEHOLDS: "household_code", MOTHERS: "mother_code", CHILDREN: "child_code"}
     tables = {sheet: warehouse.read(AMR.table("reviewed", sheet)) for sheet in codes}
@@ -89,7 +89,7 @@ def mortality_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a mortality append after its households, start it again, and count the rows stored and skipped."""
     landing = Landing.at(spark, data_dir).of(MORTALITY)
     folder, warehouse = new_folder(spark, "staging"), Warehouse.fresh(spark)
-    staged = write_sheets(stage_mortality(landing).sheets, folder)
+    staged = write_sheets(spark, mapped_sheets(landing, MORTALITY), folder)
     append_staged(folder, landing.exports, MORTALITY, warehouse, Run(), [HOUSEHOLDS])
     append_staged(folder, landing.exports, MORTALITY, warehouse, Run())
     rows = {
@@ -114,8 +114,8 @@ def pharmacy_relational_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged drug shops to the database at `DATABASE_URL`, or an in-process one, and read them back."""
     url, folder = spark.conf.get(DATABASE_URL, None), new_folder(spark, "staging")
     database = Database(spark, url) if url else Database.in_process(spark)
-    staged = stage_pharmacy(Landing.at(spark, data_dir))
-    write_sheets(staged.sheets, folder)
-    append_staged_to_database(folder, staged.exports, PHARMACY, PHARMACIES, database, "drug_shops")
+    landing = Landing.at(spark, data_dir).of(PHARMACY)
+    write_sheets(spark, mapped_sheets(landing, PHARMACY), folder)
+    append_staged_to_database(folder, landing.exports, PHARMACY, PHARMACIES, database, "drug_shops")
     columns = "concatenated_id pharmacy_code lga pharmacist_name enumerator_phone_number start_time"
     return database.find("drug_shops", "row_id").select("row_id", "export_id", *columns.split())

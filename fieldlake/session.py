@@ -15,10 +15,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a method above 8,000 bytes, which a fused stage over a wide sheet exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Joins whose partitions turn out this small are hashed instead of sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One layered load generates several hundred classes, and later loads can reuse them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution prints the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every expression dominates the planning of wide sheets.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.names import header_column, quoted, sheet_headers
-from fieldlake.functions.text import clean
 from fieldlake.model import Sheet, Survey
 from fieldlake.operators.columns import normalize_blanks, text_columns
 from fieldlake.operators.hierarchy import link_sheets
@@ -48,6 +47,10 @@ MAX_PUSHED_EXPORTS = 1_000
 _IN_ROUND = "OVER (PARTITION BY round_name ORDER BY exported_at, export_id)"
 
 
+def _each_once(columns: Sequence[str]) -> list[str]:
+    return [quoted(name) for name in dict.fromkeys(columns)]
+
+
 @dataclass(frozen=True)
 class RoundSettings:
     """What a round says about all its exports, for exports that do not come with an `exports` table."""
@@ -135,7 +138,7 @@ class Landing:
 
     def cells(self, sheet: Sheet, *columns: str) -> DataFrame:
         """`row_id`, `export_id` and the cleaned `columns` of every row, without consulting the exports."""
-        return self.table(sheet.name).select("row_id", "export_id", *map(clean, dict.fromkeys(columns)))
+        return normalize_blanks(self.table(sheet.name).selectExpr("row_id", "export_id", *_each_once(columns)))
 
     def rows(self, sheet: Sheet, *columns: str, context: Sequence[str] = (), raw: bool = False) -> DataFrame:
         """As `cells`, for the chosen exports whose survey has the sheet, with the `context` columns of `exports`."""
@@ -148,7 +151,8 @@ class Landing:
             rows = rows.where(f"export_id IN ({ids or 'NULL'})")
         if context or self._chosen is None:
             rows = rows.join(exports.select("export_id", *context), "export_id")
-        return rows.select("row_id", "export_id", *map(quoted if raw else clean, dict.fromkeys(columns)), *context)
+        rows = rows.selectExpr("row_id", "export_id", *_each_once(columns), *context)
+        return rows if raw else normalize_blanks(rows, columns)
 
     def linked(self, sheets: Sequence[Sheet], context: Sequence[str] = ()) -> dict[Sheet, DataFrame]:
         """Just the keys, links and statuses of some sheets (parents first), with their roots resolved."""
