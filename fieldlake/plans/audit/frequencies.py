@@ -65,8 +65,8 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = cleaned_counts(stack_sheets(cells), by)
     # Counting through `value_count` keeps both uses of `counts` alike, so that they share one scan and shuffle.
-    variety = F.count_if(F.col("value_count") > 0)
-    return lookup(commonest_values(counts, by, VALUES_SHOWN), counts, [*by, "column_name"], distinct_values=variety)
+    variety = counts.groupBy(*by, "column_name").agg(F.count_if(F.col("value_count") > 0).alias("distinct_values"))
+    return commonest_values(counts, by, VALUES_SHOWN).join(variety, [*by, "column_name"])
 
 
 def gold_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:

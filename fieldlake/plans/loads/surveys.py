@@ -11,8 +11,9 @@ from fieldlake.model import Run, Sheet, Survey, source_columns
 from fieldlake.operators.approval import is_approved, keep_approved
 from fieldlake.operators.columns import map_fields
 from fieldlake.operators.hierarchy import with_root
-from fieldlake.operators.issues import stamp_findings
-from fieldlake.operators.joins import union_all
+from fieldlake.operators.issues import stamp_findings, summarize_findings
+from fieldlake.operators.joins import stack_sheets, union_all
+from fieldlake.operators.profile import describe_columns
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.gate import key_findings
 from fieldlake.plans.loads.layers import EXPORT_CONTEXT, to_gold, to_silver, to_typed
@@ -21,6 +22,7 @@ from fieldlake.session import together
 from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Warehouse
+from fieldlake.sources.field_maps import with_maps
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.coverage import COVERAGE
@@ -68,6 +70,27 @@ def layered_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(report.row_counts for report in reports)
 
 
+def coverage_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the coverage survey without loading it, and report each export's rows for its fifteen tables."""
+    return load_survey(Landing.at(spark, data_dir), COVERAGE, Warehouse.fresh(spark), Run(), dry_run=True).row_counts
+
+
+def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many findings of each kind, blocking or not, a load of the mortality survey would log."""
+    report = load_survey(Landing.at(spark, data_dir), MORTALITY, Warehouse.fresh(spark), Run(), dry_run=True)
+    return summarize_findings(report.findings)
+
+
+def map_driven_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drug shops by the maps in `field_maps`, and list each typed column with how many rows fill it."""
+    landing, warehouse = Landing.at(spark, data_dir), Warehouse.fresh(spark)
+    survey = with_maps(PHARMACY, landing.table("field_maps"))
+    load_survey(landing, survey, warehouse, Run())
+    tables = {layer: warehouse.find(survey.table(layer, PHARMACIES)) for layer in ("gold", "restricted")}
+    described = {layer: describe_columns(rows) for layer, rows in tables.items() if rows is not None}
+    return stack_sheets(described).withColumnRenamed("sheet", "layer")
+
+
 def layered_issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the blocking key and parent findings of the two nested surveys in one table, with a CSV copy."""
     landing, warehouse, run = Landing.at(spark, data_dir), Warehouse.fresh(spark), Run()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,14 @@ ROWS_PER_FILE = 1_000_000
 # Kept beside the files, so that a folder without rows still has columns. Spark skips names like this one.
 _COLUMN_LIST = "_columns.json"
 
+# On a mounted drive Hadoop keeps a checksum beside each file, and would reject the file once someone corrects it.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
+
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema in which every column is text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
 
 def _folder_name(label: str) -> Column:
     """A label made safe for any file system. The files hold the label itself, unchanged."""
@@ -39,7 +47,8 @@ def write_review_files(rows: DataFrame, folder: str, by: Mapping[str, str] | Non
     """
     by = by or {}
     labelled = rows.withColumns({level: _folder_name(label) for level, label in by.items()})
-    labelled.write.options(**CSV_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*by).csv(folder)
+    writer = labelled.write.options(**CSV_DIALECT, **_NO_CHECKSUMS, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.partitionBy(*by).csv(folder)
     Files(rows.sparkSession, folder).create_text(f"{folder}/{_COLUMN_LIST}", json.dumps(rows.columns))
     return read_review_files(rows.sparkSession, folder, rows.schema)
 
@@ -50,8 +59,7 @@ def read_review_files(spark: SparkSession, folder: str, schema: StructType | Non
     Only empty cells are null. A file whose header was changed is an error, never a shifted column.
     """
     if schema is None:
-        names = json.loads(Files(spark, folder).read_text(f"{folder}/{_COLUMN_LIST}"))
-        schema = StructType([StructField(name, StringType()) for name in names])
+        schema = text_schema(json.loads(Files(spark, folder).read_text(f"{folder}/{_COLUMN_LIST}")))
     return spark.read.options(
         **CSV_DIALECT, multiLine=True, recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST"
     ).csv(folder, schema=schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import re
 from collections import defaultdict
 from urllib.parse import unquote
@@ -10,24 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldlake.functions.text import AUDIT, WHITE_SPACE
+from fieldlake.functions.text import AUDIT
 from fieldlake.operators.columns import normalize_blanks, with_absent_as_null
 from fieldlake.operators.joins import union_all
-from fieldlake.sinks.review_files import CSV_DIALECT
+from fieldlake.sinks.review_files import CSV_DIALECT, text_schema
 from fieldlake.sources.landing import SCHEMAS
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> list[list[str]]:
-    """The folder's files, grouped by their first line. Only one short row per listed file leaves the executors."""
+def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The folder's files by the names in their first line, which is all of a file that leaves the executors."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    first_line = F.regexp_extract("value", r"[^\r\n]+", 0)
+    first_line = F.regexp_extract("value", rf"[^\r\n{BYTE_ORDER_MARK}]+", 0)
     groups = defaultdict(list)
-    for path, header in files.select("_metadata.file_path", F.md5(first_line)).collect():
-        # Readers take a path as a glob pattern.
-        groups[header].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)))
-    return sorted(groups.values())
+    for path, line in files.select("_metadata.file_path", first_line).collect():
+        if names := tuple(name.strip() for name in next(csv.reader([line]))):
+            # Readers take a path as a glob pattern.
+            groups[names].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)))
+    return groups
 
 
 def read_csv_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +41,11 @@ def read_csv_lists(spark: SparkSession, folder: str) -> DataFrame:
     groups = _files_by_header(spark, folder)
     if not groups:
         raise FileNotFoundError(f"No CSV files in {folder}")
-    lists = (spark.read.options(**CSV_DIALECT, multiLine=True).csv(paths) for paths in groups)
-    named = (lines.toDF(*(name.strip(BYTE_ORDER_MARK + WHITE_SPACE) for name in lines.columns)) for lines in lists)
-    return normalize_blanks(union_all(named), policy=AUDIT)
+    lists = [
+        spark.read.options(**CSV_DIALECT, multiLine=True).csv(paths, schema=text_schema(names))
+        for names, paths in sorted(groups.items())
+    ]
+    return normalize_blanks(union_all(lists), policy=AUDIT)
 
 
 def read_location_lists(spark: SparkSession, folder: str) -> DataFrame:

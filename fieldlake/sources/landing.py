@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Container, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.names import header_column, quoted, sheet_headers
+from fieldlake.functions.casts import to_integer
+from fieldlake.functions.names import ARTEFACT_PREFIX, header_column, quoted, sheet_headers
+from fieldlake.functions.text import strip
 from fieldlake.model import Sheet, Survey
-from fieldlake.operators.columns import normalize_blanks, text_columns
+from fieldlake.operators.columns import drop_like, normalize_blanks, sanitize_names, text_columns
 from fieldlake.operators.hierarchy import link_sheets
 from fieldlake.surveys.sheets import SURVEY_SHEETS
 
@@ -91,6 +94,47 @@ class Landing:
 
         return cls(spark, read)
 
+    @classmethod
+    def of_one_export(
+        cls,
+        survey: Survey,
+        sheets: Mapping[Sheet, DataFrame],
+        exported_at: datetime,
+        settings: RoundSettings | None = None,
+        locations: DataFrame | None = None,
+    ) -> Landing:
+        """A single export whose sheets are text DataFrames under the form's own headers.
+
+        Its id is its time in seconds, and its rows are ordered by their `_index`.
+        """
+        spark, export_id = sheets[survey.main].sparkSession, F.lit(int(exported_at.timestamp())).cast("bigint")
+        listed = [F.struct(F.lit(sheet.name), F.lit(rows.columns)) for sheet, rows in sheets.items()]
+        export = {
+            "export_id": export_id,
+            "survey": F.lit(survey.name),
+            "exported_at": F.lit(exported_at),
+            "form_code": F.lit(survey.name),
+            "sheets": F.array(*listed).cast("array<struct<sheet: string, headers: array<string>>>"),
+            **(settings or RoundSettings()).columns(),
+        }
+        tables = {"exports": spark.range(1).withColumns(export).drop("id"), "locations": locations}
+        for sheet, rows in sheets.items():
+            named = sanitize_names(drop_like(rows, ARTEFACT_PREFIX + "*"))
+            row_id = F.coalesce(to_integer(strip("_index"), "bigint"), F.lit(0))
+            tables[sheet.name] = named.withColumns({"row_id": row_id, "export_id": export_id})
+        return cls.of_tables(spark, tables)
+
+    @classmethod
+    def of_tables(cls, spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> Landing:
+        """A landing zone made of DataFrames, by table name."""
+
+        def find(name: str) -> DataFrame:
+            if tables.get(name) is None:
+                raise LookupError(f"This job needs the table {name!r}")
+            return tables[name]
+
+        return cls(spark, find)
+
     def narrowed(self, choose: Callable[[DataFrame], DataFrame]) -> Landing:
         """Keep the exports that a function of the `exports` table leaves."""
         return replace(self, choice=lambda exports: choose(self.choice(exports)))

@@ -28,6 +28,7 @@ MONITORED_RULES = (
     required("m4", "child_reaction1", when=has("ns_reaction", "yes")),
     required("m5", "card_image_url", when=answered("card_image")),
 )
+RULE_COLUMNS = rule_columns(MONITORED_RULES)
 
 
 def follow_links(
@@ -99,5 +100,5 @@ def stream_repeat_linking(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rule_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed treatments through the skip-logic rules and return the counts."""
     warehouse = Warehouse.fresh(spark)
-    wait_for(*follow_rules(arriving_sheet(spark, data_dir, TREATMENTS.name, rule_columns(MONITORED_RULES)), warehouse))
+    wait_for(*follow_rules(arriving_sheet(spark, data_dir, TREATMENTS.name, RULE_COLUMNS), warehouse))
     return warehouse.read(TALLIES)
