@@ -173,6 +173,11 @@ class Survey:
         """The sheet with one row per submission."""
         return self.sheets[0]
 
+    @property
+    def repeats(self) -> tuple[Sheet, ...]:
+        """All other sheets."""
+        return self.sheets[1:]
+
     def key(self, sheet: Sheet) -> tuple[str, ...]:
         """Published names of a sheet's key. The code stays as typed: a cast could merge `1` and `01`."""
         if sheet.code is None:

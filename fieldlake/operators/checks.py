@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.casts import to_type
 from fieldlake.functions.keys import shown
 from fieldlake.model import Sheet
-from fieldlake.operators.columns import compute_once
+from fieldlake.operators.reuse import compute_once, shared
 from fieldlake.operators.issues import MASK
 from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, union_all
 
@@ -65,16 +65,17 @@ def key_defects(linked: Mapping[Sheet, DataFrame], *, blanks_match: bool = False
     )
 
 
-def sound_exports(exports: DataFrame, linked: Mapping[Sheet, DataFrame]) -> DataFrame:
-    """The exports without any key defect, empty ones included."""
-    return exports.join(key_defects(linked).select("export_id").distinct(), "export_id", "left_anti")
+def broken_exports(linked: Mapping[Sheet, DataFrame]) -> DataFrame:
+    """The `export_id` of every export with a key defect. All others, even empty ones, are sound."""
+    return key_defects(linked).select("export_id").distinct()
 
 
 def unmatched_keys(rows: DataFrame, parents: DataFrame, on: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """The distinct foreign keys, per `by`, that no parent has, blank ones included, with their `row_count`."""
     used = rows.groupBy(*by, *on).agg(F.count("*").alias("row_count"))
     known = parents.select(*(F.col(theirs).alias(mine) for mine, theirs in on.items())).distinct()
-    return used.join(known, list(on), "left_anti")
+    # Without the fence the join would move below the aggregation, where a hot key is still many rows.
+    return shared(used).join(known, list(on), "left_anti")
 
 
 def cast_failures(cells: DataFrame, by: Sequence[str], types: Iterable[str], *, truncate: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ from fieldlake.functions.names import as_column, column_of, quoted
 from fieldlake.functions.recodes import Recode, look_up
 from fieldlake.functions.text import CELL, BlankPolicy, cleaned_sql, stripped_sql, unless_blank_sql
 from fieldlake.model import Field, Run, repeated_names
+from fieldlake.operators.reuse import compute_once
 
 # With an expression for each of more columns than this, planning and compiling cost more than they save.
 WIDE_SHEET = 32
@@ -37,16 +38,6 @@ def with_absent_as_null(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows.withColumns(absent) if absent else rows
 
 
-def compute_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Like `withColumns`, for costly values that a filter or join will test.
-
-    The optimizer pushes a filter through a projection by copying the projected expression into every
-    mention, so a parsed timestamp can be parsed a dozen times. It does not do so through a generator.
-    """
-    others = [quoted(name) for name in rows.columns if name not in values]
-    return rows.select(*others, F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
-
-
 def normalize_blanks(rows: DataFrame, columns: Iterable[str] | None = None, policy: BlankPolicy = CELL) -> DataFrame:
     """Strip the text columns, or those among `columns`, and turn blanks into null.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.keys import open_ended_id, root_id, shown
 from fieldlake.model import Sheet
 from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup
-from fieldlake.operators.ranking import with_examples
+from fieldlake.operators.ranking import totals_with_examples
 
 # From a repeat row to the household that it was submitted with, and to all rows of one submission.
 TO_HOUSEHOLD = {"export_id": "export_id", "_submission__uuid": "_uuid"}
@@ -59,8 +59,8 @@ def summarize_repairs(repaired: DataFrame, sheet: Sheet, examples: int = 5) -> D
     per_repair = repaired.groupBy("export_id", F.when(~typed.eqNullSafe(structural), wording).alias("repair")).agg(
         *(count.alias(name) for name, count in counts.items())
     )
-    totals = per_repair.groupBy("export_id").agg(*(F.sum(name).alias(name) for name in counts))
-    return with_examples(totals, per_repair.where("repair IS NOT NULL"), ["export_id"], "repair", examples, "; ")
+    totals = [F.sum(name).alias(name) for name in counts]
+    return totals_with_examples(per_repair, ["export_id"], totals, value="repair", limit=examples, separator="; ")
 
 
 def link_to_main(repeat: DataFrame, sheet: Sheet, parents: DataFrame, main: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.names import quoted
 from fieldlake.functions.text import clean
-from fieldlake.operators.columns import compute_once
-from fieldlake.operators.ranking import top_per_group, with_examples
+from fieldlake.operators.reuse import compute_once
+from fieldlake.operators.ranking import top_per_group, totals_with_examples
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -45,8 +45,7 @@ def commonest_values(counts: DataFrame, by: Sequence[str], limit: int) -> DataFr
 
 def repeated_values(counts: DataFrame, by: Sequence[str], examples: int = 25) -> DataFrame:
     """Per column of `value_counts` with a repeated value: `code_count`, `row_count`, `examples` and `has_more`."""
-    column = [*by, "column_name"]
-    repeated = counts.where("value_count > 1")
-    totals = repeated.groupBy(*column).agg(F.count("*").alias("code_count"), F.sum("value_count").alias("row_count"))
-    listed = with_examples(totals, repeated, column, "cell_value", examples, ", ")
+    totals = [F.count("*").alias("code_count"), F.sum("value_count").alias("row_count")]
+    repeated, column = counts.where("value_count > 1"), [*by, "column_name"]
+    listed = totals_with_examples(repeated, column, totals, value="cell_value", limit=examples, separator=", ")
     return listed.withColumn("has_more", F.col("code_count") > examples)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.operators.joins import join_on
+from fieldlake.operators.reuse import shared
 
 EARTH_RADIUS_METRES = 6_371_000.0
 
@@ -76,6 +77,7 @@ def similar_neighbours(points: DataFrame, group: str, metres: float, edits: int)
     Points meet only in the grid cells that they can reach and, where a cell is crowded, only if their
     names also share a piece. Both filters are lossless, so there is no cap on partners.
     """
+    points = shared(points)
     width, reach = _CELL_RADII * metres, metres * 1.001
     axes = _position_in_space()
     cell = [group, *axes]

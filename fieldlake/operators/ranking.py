@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.functions.text import joined
+from fieldlake.operators.reuse import shared
 
 # The most copies of a row that `repeat_rows` makes in one piece.
 _COPIES_PER_PIECE = 10_000
@@ -21,7 +22,8 @@ def top_per_group(
     Spark applies such a limit (up to 1,000) in every task before the shuffle, so a hot group arrives
     as a few rows per task.
     """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    # The hash changes no group. It gives the sort a first key that tells nearly all rows apart.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= limit)
 
 
@@ -35,16 +37,17 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("r
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
-def with_examples(
-    summary: DataFrame, offenders: DataFrame, group: Sequence[str], value: str, limit: int, separator: str
+def totals_with_examples(
+    rows: DataFrame, group: Sequence[str], totals: Sequence[Column], *, value: str, limit: int, separator: str
 ) -> DataFrame:
-    """Add `examples`: each group's `limit` smallest offending values as one text, or null if it has none.
+    """Per group, the aggregates `totals` and `examples`: its `limit` smallest non-null `value`s as one text.
 
-    `offenders` must hold a value at most once per group.
+    The rows must hold each such value at most once per group.
     """
-    smallest = top_per_group(offenders, group, [value], limit, "_place")
+    rows = shared(rows)
+    smallest = top_per_group(rows.where(F.isnotnull(value)), group, [value], limit, "_place")
     examples = smallest.groupBy(*group).agg(joined(F.collect_list(value), separator).alias("examples"))
-    return summary.join(examples, list(group), "left")
+    return rows.groupBy(*group).agg(*totals).join(examples, list(group), "left")
 
 
 def running_totals(
@@ -56,7 +59,7 @@ def running_totals(
     into consecutive ranges of bounded size. Rows are summed within their band, and only the bands'
     totals are summed along the group, so a large group spreads over many tasks.
     """
-    banded, in_band = rows.withColumn("_band", band), [*group, "_band"]
+    banded, in_band = shared(rows).withColumn("_band", band), [*group, "_band"]
     whole_group = Window.partitionBy(*group)
     earlier_bands = whole_group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
     up_to_row = Window.partitionBy(*in_band).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

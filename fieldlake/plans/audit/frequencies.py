@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fieldlake.functions.casts import to_integer
 from fieldlake.functions.text import strip
 from fieldlake.operators.approval import is_approved, keep_approved
-from fieldlake.operators.columns import compute_once, long_cells, names_like
+from fieldlake.operators.columns import long_cells, names_like
+from fieldlake.operators.reuse import compute_once, shared
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.joins import lookup, stack_sheets, union_all
 from fieldlake.operators.profile import cleaned_counts, commonest_values, value_counts
@@ -63,9 +64,8 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
         sheet.name: long_cells(landing.rows(sheet, *questions, raw=True), questions, ["export_id"])
         for sheet, questions in audited.items()
     }
-    counts = cleaned_counts(stack_sheets(cells), by)
-    # Counting through `value_count` keeps both uses of `counts` alike, so that they share one scan and shuffle.
-    variety = counts.groupBy(*by, "column_name").agg(F.count_if(F.col("value_count") > 0).alias("distinct_values"))
+    counts = shared(cleaned_counts(stack_sheets(cells), by))
+    variety = counts.groupBy(*by, "column_name").agg(F.count("*").alias("distinct_values"))
     return commonest_values(counts, by, VALUES_SHOWN).join(variety, [*by, "column_name"])
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.text import clean, is_answered
-from fieldlake.operators.columns import compute_once, long_cells
+from fieldlake.operators.columns import long_cells
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.joins import join_on, lookup, stack_sheets
 from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sources.landing import Landing

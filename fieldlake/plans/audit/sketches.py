@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.text import clean
-from fieldlake.operators.columns import compute_once, long_cells
+from fieldlake.operators.reuse import compute_once
 from fieldlake.plans.fieldwork.timing import timed_interviews
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
@@ -59,7 +59,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_placeholder_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that are far too frequent in columns that should be nearly unique: placeholders and shared logins."""
-    raw = long_cells(Landing.at(spark, data_dir).table(HOUSEHOLDS.name), NEARLY_UNIQUE_QUESTIONS)
+    raw = Landing.at(spark, data_dir).long_cells(HOUSEHOLDS, NEARLY_UNIQUE_QUESTIONS)
     cells = compute_once(raw, cell_value=clean("cell_value")).where("cell_value IS NOT NULL")
     # No more values than this can reach even half of the suspect share.
     most_suspects = round(2 / SUSPECT_SHARE)

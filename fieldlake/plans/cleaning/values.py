@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import exceeds, rounded_clock_text, to_clock, to_date, to_integer, to_number
 from fieldlake.functions.text import BLANK_POLICIES, clean, is_digits, strip
-from fieldlake.operators.columns import long_cells
 from fieldlake.operators.joins import stack_sheets, union_all
 from fieldlake.operators.profile import cleaned_counts
 from fieldlake.sources.landing import Landing
@@ -33,7 +32,7 @@ def normalize_interview_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_numeric_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct answer to the numeric questions, as a double, as an exact integer and truncated."""
-    answers = cleaned_counts(long_cells(Landing.at(spark, data_dir).table(HOUSEHOLDS.name), NUMERIC_QUESTIONS))
+    answers = cleaned_counts(Landing.at(spark, data_dir).long_cells(HOUSEHOLDS, NUMERIC_QUESTIONS))
     return answers.withColumnRenamed("value_count", "row_count").withColumns(
         {
             "as_double": to_number("cell_value"),
@@ -49,7 +48,7 @@ def blank_policy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column of every sheet, how many cells each of the five blank policies calls missing."""
     landing = Landing.at(spark, data_dir)
     questions = {sheet.name: landing.questions(sheet) for sheet in ALL_SHEETS}
-    cells = stack_sheets({name: long_cells(landing.table(name), columns) for name, columns in questions.items()})
+    cells = stack_sheets({sheet.name: landing.long_cells(sheet, questions[sheet.name]) for sheet in ALL_SHEETS})
     # Text longer than every blank word is an answer under all policies, and is counted under one stand-in.
     longest = max(len(word) for policy in BLANK_POLICIES for word in policy.words)
     spelling = F.when(F.octet_length("cell_value") > longest, "an answer").otherwise(F.col("cell_value"))

@@ -16,7 +16,7 @@ from fieldlake.operators.rules import Rule
 from fieldlake.plans.coverage.extracts import partner_extract, rule_findings
 from fieldlake.plans.loads.gate import check_survey, empty_sheets
 from fieldlake.plans.loads.layers import link_survey, to_bronze, to_gold, to_silver, to_typed
-from fieldlake.plans.loads.load import publish_layers
+from fieldlake.plans.loads.load import batch_of, publish_layers
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import Landing
@@ -130,15 +130,16 @@ class CoverageRun:
         if dry_run:
             return
         blocked = blocked_exports(stopped.unionByName(self._saved(6, "findings")))
-        batch = {}
-        for sheet in self.survey.sheets:
-            layers = {
+        batch = {
+            sheet: {
                 "bronze": to_bronze(decoded[sheet], sheet, self.run, as_sent=False),
                 "silver": renamed[sheet].drop("_approved"),
                 **to_gold(typed[sheet], sheet, self.survey),
             }
-            batch[sheet] = {layer: rows.join(blocked, "export_id", "left_anti") for layer, rows in layers.items()}
-        publish_layers(batch, self.survey, self.warehouse, self.run)
+            for sheet in self.survey.sheets
+        }
+        passed = self.landing.of(self.survey).without(blocked)
+        publish_layers(batch_of(passed, batch), self.survey, self.warehouse, self.run)
 
     def _log(self, step: int, findings: DataFrame, dry_run: bool) -> None:
         with self.warehouse.publish(self.run.run_id) as publication:

@@ -17,7 +17,7 @@ from fieldlake.operators.approval import cascade_approval, keep_approved
 from fieldlake.operators.checks import overlong_values, unmatched_keys
 from fieldlake.operators.columns import cast_fields, cut_to_length, drop_like, field_cells, map_fields
 from fieldlake.operators.hierarchy import AS_SENT, TO_HOUSEHOLD, with_household_keys
-from fieldlake.operators.issues import as_findings, blocked_exports, stamp_findings
+from fieldlake.operators.issues import as_findings, stamp_findings
 from fieldlake.operators.joins import first_in_file, lookup, stack_sheets, union_all
 from fieldlake.operators.places import LISTED, decode_places
 from fieldlake.operators.ranking import last_per_key
@@ -95,8 +95,8 @@ def _renumbered(households: DataFrame, folder: str) -> DataFrame:
 def _refusals(landing: Landing, survey: Survey, stored: DataFrame | None, folder: str) -> DataFrame:
     keys = {sheet: landing.rows(sheet, *sheet.id_parts) for sheet in survey.sheets}
     faults = materialize(_own_faults(keys, landing.exports, stored), folder)
-    households = landing.rows(HOUSEHOLDS, *HOUSEHOLDS.id_parts, context=["exported_at"])
-    renumbered = _renumbered(households.join(blocked_exports(faults), "export_id", "left_anti"), folder)
+    households = landing.without(faults).rows(HOUSEHOLDS, *HOUSEHOLDS.id_parts, context=["exported_at"])
+    renumbered = _renumbered(households, folder)
     conflicts = _refusal(renumbered, "identity_conflict", "An older export gave submissions another index")
     return materialize(faults.unionByName(conflicts), folder)
 
@@ -118,7 +118,7 @@ def _approved_text(raw: Mapping[Sheet, DataFrame], survey: Survey) -> dict[Sheet
     """The approved rows under their published names, repeats with their household's columns."""
     households = map_fields(keep_approved(raw[HOUSEHOLDS], HOUSEHOLDS), survey.fields[HOUSEHOLDS], [*ROW_AGE, "_uuid", "_index"])
     mapped = {HOUSEHOLDS: households.drop("_uuid", "_index")}
-    for sheet in survey.sheets[1:]:
+    for sheet in survey.repeats:
         own = map_fields(cascade_approval(raw[sheet], sheet, households), survey.fields[sheet], [*ROW_AGE, *sheet.id_parts])
         keyed = with_household_keys(own, households, survey.key(sheet)[-1], survey.inherited)
         mapped[sheet] = keyed.drop(*sheet.id_parts, "raw_parent_key")
@@ -156,7 +156,8 @@ def sync_raw_and_clean(landing: Landing, warehouse: Warehouse, run: Run, survey:
             partial(_refusals, landing, survey, warehouse.find(survey.table("raw", HOUSEHOLDS)), scratch),
             partial(_decoded_sheets, landing, survey, scratch),
         )
-        raw = {sheet: rows.join(refusals, "export_id", "left_anti") for sheet, rows in sheets.items()}
+        accepted = landing.without(refusals)
+        raw = {sheet: accepted.keep(rows, sheet) for sheet, rows in sheets.items()}
         mapped = _approved_text(raw, survey)
         tables = {survey.table("raw", sheet): (rows, "raw_key") for sheet, rows in raw.items()}
         for sheet, rows in mapped.items():

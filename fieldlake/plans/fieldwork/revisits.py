@@ -9,7 +9,7 @@ from fieldlake.functions.casts import to_number
 from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import is_answered
 from fieldlake.operators.approval import is_approved
-from fieldlake.operators.columns import compute_once
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.components import connected_components
 from fieldlake.operators.joins import join_on, lookup
 from fieldlake.operators.proximity import similar_neighbours

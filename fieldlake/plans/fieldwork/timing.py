@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import clock_millis, to_clock
 from fieldlake.operators.approval import REJECTED
-from fieldlake.operators.columns import compute_once
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.joins import join_on
 from fieldlake.operators.ranking import exact_median, running_totals
 from fieldlake.sinks.folders import materialize
@@ -35,7 +35,7 @@ def enumerator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per interviewer and round: workload, rejections, rushed and night-time interviews, median duration."""
     login = ["round_name", "enum_id"]
     timed = timed_interviews(Landing.at(spark, data_dir).latest(), "enum_id", HOUSEHOLDS.status)
-    interviews = timed.fillna({"enum_id": "(blank)"})
+    interviews = materialize(timed.fillna({"enum_id": "(blank)"}).drop("row_id", "export_id", "end_local"))
     counts = interviews.groupBy(*login).agg(
         F.count("*").alias("interview_count"),
         F.count_if(F.col(HOUSEHOLDS.status) == REJECTED).alias("rejected_count"),

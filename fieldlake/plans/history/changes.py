@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import has_choice, is_answered
-from fieldlake.operators.columns import compute_once
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.issues import MASK
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.sources.landing import Landing

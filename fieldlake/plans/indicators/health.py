@@ -9,7 +9,7 @@ from fieldlake.functions.casts import to_integer
 from fieldlake.functions.recodes import is_ticked
 from fieldlake.functions.text import has_choice
 from fieldlake.operators.approval import keep_approved, keep_approved_roots
-from fieldlake.operators.columns import compute_once
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.hierarchy import SAME_ROOT, TO_HOUSEHOLD, inherit, with_household_root, with_root
 from fieldlake.operators.joins import join_on, union_all
 from fieldlake.operators.places import decode_places

@@ -65,8 +65,13 @@ def link_survey(landing: Landing, survey: Survey, store: Store, *, for_checks: b
             repeats can look it up without cleaning it again.
         for_checks: read only the columns that the quality gate looks at.
     """
-    sheets = {sheet: _cleaned_sheet(landing, survey, sheet, for_checks) for sheet in survey.sheets}
-    main = store(survey.main.name, _linked_main(sheets[survey.main], landing, survey, store))
+    clean = partial(_cleaned_sheet, landing, survey, for_checks=for_checks)
+
+    def link_main() -> DataFrame:
+        return store(survey.main.name, _linked_main(clean(survey.main), landing, survey, store))
+
+    main, *repeats = together(landing.spark, link_main, *(partial(clean, sheet) for sheet in survey.repeats))
+    sheets = dict(zip(survey.sheets, [main, *repeats]))
     inherited = [] if for_checks else survey.pick(survey.main, *survey.inherited)
     households = map_fields(main, inherited, [*SAME_ROOT, "row_id", "_approved"])
     summaries = {"_approved": F.max("_approved")}
@@ -80,7 +85,7 @@ def link_survey(landing: Landing, survey: Survey, store: Store, *, for_checks: b
             passes &= is_approved(sheet)
         return store(sheet.name, lookup(rows, households, SAME_ROOT, **summaries).withColumn("_approved", passes))
 
-    repeats = together(landing.spark, *(partial(link_repeat, sheet) for sheet in survey.sheets[1:]))
+    repeats = together(landing.spark, *(partial(link_repeat, sheet) for sheet in survey.repeats))
     return dict(zip(survey.sheets, [main, *repeats]))
 
 

@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold", "restricted")
 
+# Per sheet, the rows for each layer.
+Batch = Mapping[Sheet, Mapping[str, DataFrame]]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -70,15 +73,19 @@ def load_survey(
             found = stamp_findings(found if earlier_findings is None else found.unionByName(earlier_findings), run)
             return materialize(found, folder) if dry_run else warehouse.append(survey.issue_table, found, run.run_id)
 
-        findings, delivered = together(spark, check, lambda: materialize(delivered_rows(linked, chosen.exports), folder))
-        blocked = blocked_exports(findings)
+        def count() -> DataFrame:
+            return materialize(delivered_rows(linked, chosen.exports), folder)
 
-        def publish() -> None:
-            passed = {sheet: rows.join(blocked, "export_id", "left_anti") for sheet, rows in linked.items()}
-            batch = {sheet: to_layers(rows, sheet, survey, run) for sheet, rows in passed.items()}
-            publish_layers(batch, survey, warehouse, run)
+        def shape() -> Batch:
+            return {} if dry_run else {sheet: to_layers(rows, sheet, survey, run) for sheet, rows in linked.items()}
 
-        together(spark, partial(write_review_files, findings, f"{folder}/findings"), *([] if dry_run else [publish]))
+        findings, delivered, batch = together(spark, check, count, shape)
+        blocked = blocked_exports(findings)
+        together(
+            spark,
+            lambda: write_review_files(findings, f"{folder}/findings"),
+            lambda: publish_layers(batch_of(chosen.without(blocked), batch), survey, warehouse, run),
+        )
     return LoadReport(findings, _row_counts(delivered, blocked, survey), folder)
 
 
@@ -98,8 +105,15 @@ def _row_counts(delivered: DataFrame, blocked: DataFrame, survey: Survey) -> Dat
     )
 
 
+def batch_of(landing: Landing, batch: Batch) -> Batch:
+    """The part of a batch that belongs to the chosen exports."""
+    return {
+        sheet: {layer: landing.keep(rows, sheet) for layer, rows in layers.items()} for sheet, layers in batch.items()
+    }
+
+
 def publish_layers(
-    batch: Mapping[Sheet, Mapping[str, DataFrame]],
+    batch: Batch,
     survey: Survey,
     warehouse: Warehouse,
     run: Run,
@@ -107,7 +121,7 @@ def publish_layers(
     keep_newer: bool = True,
     on_written: Callable[[str], None] = partial(log.info, "Wrote %s"),
 ) -> None:
-    """Write each sheet's rows per layer. Layers are written side by side, and within each, parents first.
+    """Write a batch. Layers are written side by side, and within each, parents first.
 
     All upserted tables become visible together or not at all. An append-only bronze layer is published
     on its own and stays after a failure, because it records what was attempted.

@@ -9,7 +9,8 @@ from fieldlake.functions.casts import equals_number, to_integer
 from fieldlake.functions.recodes import is_ticked
 from fieldlake.functions.text import has_choice, is_answered
 from fieldlake.model import Sheet
-from fieldlake.operators.columns import compute_once, long_cells
+from fieldlake.operators.columns import long_cells
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.joins import lookup, stack_sheets, union_all
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.coverage import NET_UNUSED_REASONS, NOT_OFFERED_REASONS

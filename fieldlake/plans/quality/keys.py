@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.operators.checks import classify_identities, key_defects, unmatched_keys
-from fieldlake.operators.columns import long_cells
 from fieldlake.operators.hierarchy import TO_HOUSEHOLD
 from fieldlake.operators.joins import stack_sheets
 from fieldlake.operators.profile import cleaned_counts, repeated_values
-from fieldlake.operators.ranking import with_examples
+from fieldlake.operators.ranking import totals_with_examples
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import ALL_SHEETS, CHILDREN, HOUSEHOLDS, MOTHERS, PHARMACIES, PREGNANCIES, REPEAT_SHEETS
 
@@ -52,12 +51,12 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, by, uuid = Landing.at(spark, data_dir), ["export_id", "sheet"], MOTHERS.uuid
     repeats = stack_sheets({sheet.name: landing.cells(sheet, uuid) for sheet in REPEAT_SHEETS})
     unmatched = unmatched_keys(repeats, landing.cells(HOUSEHOLDS, HOUSEHOLDS.uuid), TO_HOUSEHOLD, ["sheet"])
-    totals = unmatched.groupBy(*by).agg(
+    totals = [
         F.count(uuid).alias("missing_keys"),
         _rows_where(f"{uuid} IS NOT NULL").alias("missing_rows"),
         _rows_where(f"{uuid} IS NULL").alias("blank_rows"),
-    )
-    return with_examples(totals, unmatched.where(F.isnotnull(uuid)), by, uuid, 10, ",")
+    ]
+    return totals_with_examples(unmatched, by, totals, value=uuid, limit=10, separator=",")
 
 
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +66,13 @@ def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = classify_identities(named, named, {"previous_export_id": "export_id", "_uuid": "_uuid"})
     conflicting = F.when(F.col("identity") == "conflict", F.col("_uuid")).alias("conflicting")
     tally = classified.groupBy("export_id", "identity", conflicting).agg(F.count("*").alias("row_count"))
-    totals = tally.groupBy("export_id").agg(
-        *(_rows_where(f"identity = '{kind}'").alias(f"{kind}_rows") for kind in ("new", "update", "conflict")),
-        (F.count("conflicting") > 0).alias("blocked"),
-    )
-    return with_examples(totals, tally.where("conflicting IS NOT NULL"), ["export_id"], "conflicting", 5, ",")
+    totals = [_rows_where(f"identity = '{kind}'").alias(f"{kind}_rows") for kind in ("new", "update", "conflict")]
+    totals.append((F.count("conflicting") > 0).alias("blocked"))
+    return totals_with_examples(tally, ["export_id"], totals, value="conflicting", limit=5, separator=",")
 
 
 def duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, sheet and code column, the codes that are used more than once, with the 25 smallest."""
     landing, by = Landing.at(spark, data_dir), ["export_id", "sheet"]
-    cells = {sheet.name: long_cells(landing.table(sheet.name), codes, ["export_id"]) for sheet, codes in FIELD_CODES.items()}
+    cells = {sheet.name: landing.long_cells(sheet, codes) for sheet, codes in FIELD_CODES.items()}
     return repeated_values(cleaned_counts(stack_sheets(cells), by), by)

@@ -28,6 +28,10 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def size(self, path: str) -> int:
+        """A file's length in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

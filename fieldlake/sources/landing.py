@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import to_integer
-from fieldlake.functions.names import ARTEFACT_PREFIX, header_column, quoted, sheet_headers
+from fieldlake.functions.names import ARTEFACT_PREFIX, header_column, sheet_headers
 from fieldlake.functions.text import strip
 from fieldlake.model import Sheet, Survey
-from fieldlake.operators.columns import drop_like, normalize_blanks, sanitize_names, text_columns
+from fieldlake.operators.columns import drop_like, long_cells, normalize_blanks, sanitize_names, text_columns
 from fieldlake.operators.hierarchy import link_sheets
+from fieldlake.sources.spread import select_spread
 from fieldlake.surveys.sheets import SURVEY_SHEETS
 
 # Exports are ordered from oldest to newest by these columns, and so are their rows, followed by file order.
@@ -50,10 +51,6 @@ MAX_PUSHED_EXPORTS = 1_000
 _IN_ROUND = "OVER (PARTITION BY round_name ORDER BY exported_at, export_id)"
 
 
-def _each_once(columns: Sequence[str]) -> list[str]:
-    return [quoted(name) for name in dict.fromkeys(columns)]
-
-
 @dataclass(frozen=True)
 class RoundSettings:
     """What a round says about all its exports, for exports that do not come with an `exports` table."""
@@ -143,6 +140,10 @@ class Landing:
         """Keep the exports that meet a condition on the columns of `exports`."""
         return self.narrowed(lambda exports: exports.where(condition))
 
+    def without(self, blocked: DataFrame) -> Landing:
+        """Leave out the exports whose `export_id` is in a table."""
+        return self.narrowed(lambda exports: exports.join(blocked.select("export_id"), "export_id", "left_anti"))
+
     def latest(self) -> Landing:
         """Keep the exports that are the newest of their round."""
         return self.where("next_export_id IS NULL")
@@ -180,24 +181,33 @@ class Landing:
         """The text columns that a sheet has, or those of them that are `among` some names."""
         return [name for name in text_columns(self.table(sheet.name)) if among is None or name in among]
 
+    def raw_cells(self, sheet: Sheet, *columns: str) -> DataFrame:
+        """`row_id`, `export_id` and the untouched `columns` of every row, without consulting the exports."""
+        return select_spread(self.table(sheet.name), ["row_id", "export_id", *dict.fromkeys(columns)], by="row_id")
+
     def cells(self, sheet: Sheet, *columns: str) -> DataFrame:
-        """`row_id`, `export_id` and the cleaned `columns` of every row, without consulting the exports."""
-        return normalize_blanks(self.table(sheet.name).selectExpr("row_id", "export_id", *_each_once(columns)))
+        """`raw_cells`, cleaned."""
+        return normalize_blanks(self.raw_cells(sheet, *columns))
+
+    def long_cells(self, sheet: Sheet, columns: Sequence[str]) -> DataFrame:
+        """`raw_cells` with one row per cell: `export_id`, `column_name` and `cell_value`."""
+        return long_cells(self.raw_cells(sheet, *columns), columns, ["export_id"])
 
     def rows(self, sheet: Sheet, *columns: str, context: Sequence[str] = (), raw: bool = False) -> DataFrame:
-        """As `cells`, for the chosen exports whose survey has the sheet, with the `context` columns of `exports`."""
-        rows, exports = self.table(sheet.name), self._all_exports
-        if self._chosen is None:
-            exports = self.exports_with(sheet)
-        else:
-            surveys = self._surveys_with(sheet)
-            ids = ", ".join(str(export_id) for export_id, survey in self._chosen.items() if survey in surveys)
-            rows = rows.where(f"export_id IN ({ids or 'NULL'})")
-        if context or self._chosen is None:
-            rows = rows.join(exports.select("export_id", *context), "export_id")
-        rows = rows.selectExpr("row_id", "export_id", *_each_once(columns), *context)
+        """The `cells` of the chosen exports whose survey has the sheet, with the `context` columns of `exports`."""
+        rows = self.keep(self.raw_cells(sheet, *columns), sheet)
+        if context:
+            rows = rows.join(self._all_exports.select("export_id", *context), "export_id")
         return rows if raw else normalize_blanks(rows, columns)
 
+    def keep(self, rows: DataFrame, sheet: Sheet) -> DataFrame:
+        """Those of some rows of a sheet that belong to `exports_with` it."""
+        if self._chosen is None:
+            return rows.join(self.exports_with(sheet), "export_id", "left_semi")
+        surveys = self._surveys_with(sheet)
+        ids = ", ".join(str(export_id) for export_id, survey in self._chosen.items() if survey in surveys)
+        return rows.where(f"export_id IN ({ids or 'NULL'})")
+
     def linked(self, sheets: Sequence[Sheet], context: Sequence[str] = ()) -> dict[Sheet, DataFrame]:
         """Just the keys, links and statuses of some sheets (parents first), with their roots resolved."""
         return link_sheets({sheet: self.rows(sheet, *sheet.link_columns, context=context) for sheet in sheets})

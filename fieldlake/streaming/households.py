@@ -11,7 +11,8 @@ from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import holds
 from fieldlake.model import Field, source_columns
 from fieldlake.operators.approval import keep_approved
-from fieldlake.operators.columns import cast_fields, compute_once, map_fields
+from fieldlake.operators.columns import cast_fields, map_fields
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.session import together
