@@ -77,10 +77,15 @@ class Sheet:
         return (self.uuid, self.root) if self.own_root or not self.parent else (self.uuid,)
 
     @property
-    def link_columns(self) -> tuple[str, ...]:
-        """All columns needed to key, link and approve the rows."""
+    def key_columns(self) -> tuple[str, ...]:
+        """The columns that a row's key and its parent are found from."""
         nested = ("_parent_index", self.code, self.parent_code) if self.parent else ()
-        return (*self.root_columns, self.status, "_index", *filter(None, nested))
+        return (*self.root_columns, "_index", *filter(None, nested))
+
+    @property
+    def link_columns(self) -> tuple[str, ...]:
+        """`key_columns` and the status."""
+        return (*self.key_columns, self.status)
 
 
 @dataclass(frozen=True)

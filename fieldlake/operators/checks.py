@@ -9,24 +9,15 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import to_type
 from fieldlake.functions.keys import shown
+from fieldlake.functions.recodes import look_up
 from fieldlake.model import Sheet
-from fieldlake.operators.reuse import compute_once, shared
 from fieldlake.operators.issues import MASK
-from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, union_all
-
-
-def _key_mentions(sheet: Sheet, rows: DataFrame) -> DataFrame:
-    """Each row names its own key and, in a repeat, its parent's. Keys without a code have an empty one."""
-
-    def mention(owner: Sheet, code: str | None) -> Column:
-        return F.struct(F.lit(owner.name).alias("owner"), (F.col(code) if code else F.lit("")).alias("code"))
-
-    mentions = [mention(sheet, sheet.code), *([mention(sheet.parent, sheet.parent_code)] if sheet.parent else [])]
-    return rows.select("export_id", "root_uuid", F.inline(F.array(*mentions)), F.lit(sheet.name).alias("named_by"))
+from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup
+from fieldlake.operators.reuse import compute_once, shared
 
 
-def key_defects(linked: Mapping[Sheet, DataFrame], *, blanks_match: bool = False) -> DataFrame:
-    """Every key that is blank, held by several rows, or named as a parent but held by none.
+def key_defects(keys: DataFrame, sheets: Sequence[Sheet], *, blanks_match: bool = False) -> DataFrame:
+    """Every one of the `stack_keys` that is blank, held by several rows, or named as a parent but held by none.
 
     Gives `export_id`, `sheet`, `check_type` (`blank_key`, `duplicate_key` or `no_parent`), `root_uuid`,
     `row_key` and `row_count`. With `blanks_match`, a parent whose key is blank in the same places
@@ -35,14 +26,16 @@ def key_defects(linked: Mapping[Sheet, DataFrame], *, blanks_match: bool = False
     All three checks on all sheets share one aggregation, which counts for each key how many rows hold
     it and how many point at it. There is no join, and a hot key is reduced before the shuffle.
     """
-    repeats = [sheet.name for sheet in linked if sheet.parent]
-    own = F.col("named_by") == F.col("owner")
+    parents = {sheet.name: sheet.parent.name for sheet in sheets if sheet.parent}
+    mentions = keys.withColumn("parent", look_up(F.col("sheet"), parents).cast("string")).selectExpr(
+        "export_id", "root_uuid", "stack(2, sheet, code, NULL, parent, parent_code, sheet) AS (owner, code, named_by)"
+    )
     census = (
-        union_all(_key_mentions(sheet, rows) for sheet, rows in linked.items())
+        mentions.where("owner IS NOT NULL")
         .groupBy("export_id", "owner", "root_uuid", "code")
         .agg(
-            F.count_if(own).alias("held"),
-            *(F.count_if(~own & (F.col("named_by") == name)).alias(f"from_{name}") for name in repeats),
+            F.count_if(F.isnull("named_by")).alias("held"),
+            *(F.count_if(F.col("named_by") == name).alias(f"from_{name}") for name in parents),
         )
     )
     held, complete = F.col("held"), F.isnotnull("root_uuid") & F.isnotnull("code")
@@ -55,7 +48,7 @@ def key_defects(linked: Mapping[Sheet, DataFrame], *, blanks_match: bool = False
     defects = F.array(
         defect(F.col("owner"), "blank_key", ~complete, held),
         defect(F.col("owner"), "duplicate_key", complete & (held > 1), held),
-        *(defect(F.lit(name), "no_parent", ~exists, F.col(f"from_{name}")) for name in repeats),
+        *(defect(F.lit(name), "no_parent", ~exists, F.col(f"from_{name}")) for name in parents),
     )
     row_key = F.concat_ws(" | ", shown("root_uuid"), F.nullif(shown("code"), F.lit("")))
     return (
@@ -65,9 +58,9 @@ def key_defects(linked: Mapping[Sheet, DataFrame], *, blanks_match: bool = False
     )
 
 
-def broken_exports(linked: Mapping[Sheet, DataFrame]) -> DataFrame:
+def broken_exports(keys: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     """The `export_id` of every export with a key defect. All others, even empty ones, are sound."""
-    return key_defects(linked).select("export_id").distinct()
+    return key_defects(keys, sheets).select("export_id").distinct()
 
 
 def unmatched_keys(rows: DataFrame, parents: DataFrame, on: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

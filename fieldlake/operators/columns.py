@@ -130,7 +130,7 @@ def cut_to_length(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
 def separate_identifiers(
     rows: DataFrame, shared: Sequence[str], identifiers: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows without their identifiers, and the identifiers with the `shared` key columns (None if there are none)."""
+    """The rows without their identifiers, and the identifiers, if there are any, with the `shared` key columns."""
     require_columns(rows, identifiers, "identifier columns")
     restricted = rows.select(*map(quoted, (*shared, *identifiers))) if identifiers else None
     return rows.drop(*identifiers), restricted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.keys import open_ended_id, root_id, shown
 from fieldlake.model import Sheet
-from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup
+from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, union_all
 from fieldlake.operators.ranking import totals_with_examples
 
 # From a repeat row to the household that it was submitted with, and to all rows of one submission.
@@ -70,13 +71,33 @@ def link_to_main(repeat: DataFrame, sheet: Sheet, parents: DataFrame, main: Data
     return with_household_root(repeat, main, trust_own=sheet.own_root)
 
 
-def link_sheets(sheets: Mapping[Sheet, DataFrame]) -> dict[Sheet, DataFrame]:
-    """Link the cleaned rows of some sheets, among which each repeat's ancestors must be."""
+def _keys_of(sheet: Sheet, rows: DataFrame, root_columns: Sequence[str] = ("root_uuid",)) -> DataFrame:
+    return rows.select(
+        F.lit(sheet.name).alias("sheet"),
+        "export_id",
+        *root_columns,
+        (F.col(sheet.code) if sheet.code else F.lit("")).alias("code"),
+        (F.col(sheet.parent_code) if sheet.parent_code else F.lit("")).alias("parent_code"),
+    )
+
+
+def stack_keys(linked: Mapping[Sheet, DataFrame]) -> DataFrame:
+    """`sheet`, `export_id`, `root_uuid`, `code` and `parent_code` of all rows. A sheet without a code has `''`."""
+    return union_all(_keys_of(sheet, rows) for sheet, rows in linked.items())
+
+
+def link_keys(sheets: Mapping[Sheet, DataFrame]) -> DataFrame:
+    """`stack_keys` of sheets that are cleaned but not linked yet. All repeats of a main sheet share one lookup."""
     mains = {sheet: with_root(rows) for sheet, rows in sheets.items() if sheet.parent is None}
-    return {
-        sheet: link_to_main(rows, sheet, sheets[sheet.parent], mains[sheet.main]) if sheet.parent else mains[sheet]
-        for sheet, rows in sheets.items()
-    }
+    repeats = defaultdict(list)
+    for sheet, rows in sheets.items():
+        if sheet.repairs_parent_code:
+            rows = repair_parent_code(rows, sheets[sheet.parent], sheet)
+        if sheet.parent:
+            repeats[sheet.main].append(_keys_of(sheet, rows, sheet.root_columns))
+    own = stack_keys(mains)
+    rooted = [with_household_root(union_all(keys), mains[main]).select(*own.columns) for main, keys in repeats.items()]
+    return union_all([own, *rooted])
 
 
 def inherit(rows: DataFrame, parents: DataFrame, on: JoinKeys, columns: Sequence[str]) -> DataFrame:

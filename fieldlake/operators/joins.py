@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fieldlake.functions.names import quoted
 
@@ -21,7 +23,7 @@ def _paired(on: JoinKeys) -> Mapping[str, str]:
 def join_on(
     left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner", *, blanks_match: bool = False
 ) -> DataFrame:
-    """An inner or left equi-join whose hot keys adaptive execution can split. The right-hand keys are dropped.
+    """An equi-join whose hot keys adaptive execution can split. The right-hand keys are dropped.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing after
     the join relies on its partitioning. An aggregate on the same key, on either end, rules that out.
@@ -63,6 +65,12 @@ def last_in_file(value: Column | str) -> Column:
     return F.max_by(value, "row_id")
 
 
+def constant_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """Declarations, such as a list of columns, as a table to join with. It lives in the plan and needs no Python."""
+    shape = ArrayType(StructType.fromDDL(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), shape)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, with null where one lacks a column. Repeated rows stay."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

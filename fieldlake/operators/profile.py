@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.names import quoted
-from fieldlake.functions.text import clean
-from fieldlake.operators.reuse import compute_once
+from fieldlake.functions.text import BLANK_POLICIES, clean, strip
 from fieldlake.operators.ranking import top_per_group, totals_with_examples
+from fieldlake.operators.reuse import compute_once
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -38,6 +38,21 @@ def cleaned_counts(raw_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return value_counts(compute_once(raw_cells, cell_value=clean("cell_value")), by)
 
 
+def blank_counts(raw_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per `by` and `column_name`: `row_count`, and `<policy>_blanks` for each of the blank policies."""
+    column, count = [*by, "column_name"], F.col("value_count")
+    # Text longer than every blank word is an answer under all policies, so it is counted under one
+    # stand-in, and the policies are applied only to the few spellings that remain.
+    longest = max(len(word) for policy in BLANK_POLICIES for word in policy.words)
+    spelling = F.when(F.octet_length("cell_value") > longest, "an answer").otherwise(F.col("cell_value"))
+    spelt = raw_cells.withColumn("cell_value", strip("cell_value")).withColumn("cell_value", spelling)
+    blanks = [
+        F.sum(F.when(clean("cell_value", policy).isNull(), count).otherwise(0)).alias(f"{policy.name}_blanks")
+        for policy in BLANK_POLICIES
+    ]
+    return value_counts(spelt, by, count_blanks=True).groupBy(*column).agg(F.sum(count).alias("row_count"), *blanks)
+
+
 def commonest_values(counts: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
     """The `limit` commonest of `value_counts` per column, with `value_rank`. Ties go to the smaller value."""
     return top_per_group(counts, [*by, "column_name"], [F.desc("value_count"), "cell_value"], limit, "value_rank")

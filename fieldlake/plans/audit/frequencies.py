@@ -9,10 +9,10 @@ from fieldlake.functions.casts import to_integer
 from fieldlake.functions.text import strip
 from fieldlake.operators.approval import is_approved, keep_approved
 from fieldlake.operators.columns import long_cells, names_like
-from fieldlake.operators.reuse import compute_once, shared
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.joins import lookup, stack_sheets, union_all
 from fieldlake.operators.profile import cleaned_counts, commonest_values, value_counts
+from fieldlake.operators.reuse import compute_once, shared
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.mortality import MORTALITY
@@ -72,11 +72,12 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round, how many current households stand out by community and by their head's sex and ten-year age band."""
     landing = Landing.at(spark, data_dir).latest().of(AMR)
-    traits = landing.rows(HOUSEHOLDS, HOUSEHOLDS.status, "community_label", "gender_hh", "age_hhead", context=["round_name"])
+    traits = ("community_label", "gender_hh", "age_hhead")
+    households = landing.rows(HOUSEHOLDS, HOUSEHOLDS.status, *traits, context=["round_name"])
     look_alikes = ["round_name", "community_label", F.lower("gender_hh"), F.floor(to_integer("age_hhead") / 10)]
     size = F.col("size")
     return (
-        keep_approved(traits, HOUSEHOLDS)
+        keep_approved(households, HOUSEHOLDS)
         .groupBy(*look_alikes)
         .agg(F.count("*").alias("size"))
         .groupBy("round_name")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.text import clean, is_answered
 from fieldlake.operators.columns import long_cells
-from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.joins import join_on, lookup, stack_sheets
+from fieldlake.operators.reuse import compute_once, shared
 from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, PHARMACIES, TREATMENTS
@@ -51,8 +51,9 @@ def _keywords(words: DataFrame) -> DataFrame:
     """
     shortened = F.expr("transform(sequence(1, length(word)), at -> overlay(word PLACING '' FROM at FOR 1))")
     forms = F.when(F.length("word").between(*MISSPELT_LENGTHS), shortened).otherwise(F.array())
-    variants = words.withColumn("form", F.explode(F.array_append(forms, F.col("word"))))
-    met = lookup(variants, variants, [*_QUESTION, "form"], keyword=_commonest("word", "uses"), keyword_uses=F.max("uses"))
+    variants = shared(words).withColumn("form", F.explode(F.array_append(forms, F.col("word"))))
+    same_form = [*_QUESTION, "form"]
+    met = lookup(variants, variants, same_form, keyword=_commonest("word", "uses"), keyword_uses=F.max("uses"))
     return met.groupBy(*_QUESTION, "word").agg(
         _commonest("keyword", "keyword_uses").alias("keyword"), F.max("keyword_uses").alias("keyword_uses")
     )
@@ -64,12 +65,11 @@ def categorize(answers: DataFrame) -> DataFrame:
     Answers are weighed by their `submission_count`. Adds `category` (null for an answer without words),
     the category's commonest answer as `suggested_label`, `category_submissions` and `is_candidate`.
     """
-    mentions = answers.select(*_QUESTION, "submission_count", F.explode(_words("answer")).alias("word"))
-    words = mentions.groupBy(*_QUESTION, "word").agg(F.sum("submission_count").alias("uses"))
     # A long answer travels as its digest, not once with each of its words.
     keyed = answers.withColumn("answer_key", F.md5("answer"))
-    used = keyed.select(*_QUESTION, "answer_key", F.explode(_words("answer")).alias("word"))
-    options = join_on(used, _keywords(words), [*_QUESTION, "word"])
+    mentions = keyed.withColumn("word", F.explode(_words("answer"))).drop("answer")
+    words = mentions.groupBy(*_QUESTION, "word").agg(F.sum("submission_count").alias("uses"))
+    options = join_on(mentions, _keywords(words), [*_QUESTION, "word"])
     coded = lookup(keyed, options, [*_QUESTION, "answer_key"], category=_commonest("keyword", "keyword_uses"))
     coded = materialize(coded.drop("answer_key"))
     described = lookup(
@@ -83,7 +83,7 @@ def categorize(answers: DataFrame) -> DataFrame:
 
 
 def code_other_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct "other" answer with its proposed category. A submission counts once, however many exports hold it."""
+    """Every distinct "other" answer with its proposed category. Re-exports of a submission add no weight."""
     landing, cells = Landing.at(spark, data_dir), {}
     for sheet, questions in OTHER_QUESTIONS.items():
         rows = landing.table(sheet.name).withColumnRenamed(sheet.uuid, "uuid")

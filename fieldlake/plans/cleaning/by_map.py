@@ -51,7 +51,7 @@ def cast_failures_by_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def truncate_long_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coverage answer that is longer than its map row allows, and what would be left of it."""
     landing = Landing.at(spark, data_dir).of(COVERAGE)
-    maps = maps_in_force(landing.table("field_maps")).where((F.col("survey") == COVERAGE.name) & (F.col("max_length") > 0))
+    maps = maps_in_force(landing.table("field_maps")).where(F.col("survey") == COVERAGE.name).where("max_length > 0")
     # Cleaning only shortens, so just the cells that are too long in bytes need it.
     suspects = mapped_cells(landing, maps).join(maps, _SOURCE).where("octet_length(cell_value) > max_length")
     cut = overlong_values(suspects.withColumn("cell_value", clean("cell_value")))

@@ -9,7 +9,7 @@ from fieldlake.operators.approval import is_approved
 from fieldlake.operators.hierarchy import (
     SAME_ROOT,
     TO_HOUSEHOLD,
-    link_sheets,
+    link_to_main,
     summarize_repairs,
     with_household_keys,
     with_household_root,
@@ -21,7 +21,7 @@ from fieldlake.surveys.sheets import HOUSEHOLDS, MAIN_SHEETS, MOTHERS, PREGNANCI
 
 
 def propagate_root_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stable submission id of every row of every sheet, and whether it is its `own`, `derived` or the `household`'s."""
+    """The stable submission id of every sheet row, and whether it is its `own`, `derived` or the `household`'s."""
     landing = Landing.at(spark, data_dir)
     mains = {sheet.name: with_root(landing.cells(sheet, *sheet.root_columns)) for sheet in MAIN_SHEETS}
     repeats = stack_sheets({sheet.name: landing.cells(sheet, *sheet.root_columns) for sheet in REPEAT_SHEETS})
@@ -42,7 +42,9 @@ def approval_policy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export and repeat sheet, how many rows each way of passing on a household's approval would keep."""
     landing = Landing.at(spark, data_dir)
     households = with_root(landing.cells(HOUSEHOLDS, *HOUSEHOLDS.root_columns, HOUSEHOLDS.status))
-    repeats = stack_sheets({sheet.name: landing.cells(sheet, *sheet.root_columns, sheet.status) for sheet in REPEAT_SHEETS})
+    repeats = stack_sheets(
+        {sheet.name: landing.cells(sheet, *sheet.root_columns, sheet.status) for sheet in REPEAT_SHEETS}
+    )
     approved, lenient = F.max(is_approved(HOUSEHOLDS)), F.max(is_approved(HOUSEHOLDS, blank_passes=True))
     by_uuid = lookup(repeats, households, TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"), uuid_approved=approved)
     rooted = by_uuid.withColumn("root_uuid", F.coalesce(MOTHERS.root, "root_uuid"))
@@ -71,11 +73,13 @@ def coverage_repeat_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         if sheet.parent
     }
     keyed = with_household_keys(stack_sheets(repeats), households, "code", list(wanted.values()))
-    return keyed.select("sheet", "row_id", "export_id", "row_key", "raw_parent_key", "concatenated_id", *wanted.values())
+    keys = ["row_key", "raw_parent_key", "concatenated_id"]
+    return keyed.select("sheet", "row_id", "export_id", *keys, *wanted.values())
 
 
 def mother_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, the mother codes typed on pregnancies that the load replaces, with examples for the field team."""
     landing = Landing.at(spark, data_dir)
-    linked = link_sheets({sheet: landing.cells(sheet, *sheet.link_columns) for sheet in SURVEY_SHEETS["mortality"]})
-    return summarize_repairs(linked[PREGNANCIES], PREGNANCIES).withColumnRenamed("row_count", "pregnancy_count")
+    keys = {sheet: landing.cells(sheet, *sheet.key_columns) for sheet in (HOUSEHOLDS, MOTHERS, PREGNANCIES)}
+    repaired = link_to_main(keys[PREGNANCIES], PREGNANCIES, keys[MOTHERS], with_root(keys[HOUSEHOLDS]))
+    return summarize_repairs(repaired, PREGNANCIES).withColumnRenamed("row_count", "pregnancy_count")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import exceeds, rounded_clock_text, to_clock, to_date, to_integer, to_number
-from fieldlake.functions.text import BLANK_POLICIES, clean, is_digits, strip
-from fieldlake.operators.joins import stack_sheets, union_all
-from fieldlake.operators.profile import cleaned_counts
+from fieldlake.functions.text import is_digits
+from fieldlake.operators.joins import constant_table, stack_sheets
+from fieldlake.operators.profile import blank_counts, cleaned_counts
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import ALL_SHEETS, HOUSEHOLDS
 
@@ -47,22 +47,9 @@ def parse_numeric_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def blank_policy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column of every sheet, how many cells each of the five blank policies calls missing."""
     landing = Landing.at(spark, data_dir)
-    questions = {sheet.name: landing.questions(sheet) for sheet in ALL_SHEETS}
-    cells = stack_sheets({sheet.name: landing.long_cells(sheet, questions[sheet.name]) for sheet in ALL_SHEETS})
-    # Text longer than every blank word is an answer under all policies, and is counted under one stand-in.
-    longest = max(len(word) for policy in BLANK_POLICIES for word in policy.words)
-    spelling = F.when(F.octet_length("cell_value") > longest, "an answer").otherwise(F.col("cell_value"))
-    spellings = (
-        cells.withColumn("cell_value", strip("cell_value"))
-        .groupBy("sheet", "column_name", spelling.alias("spelling"))
-        .agg(F.count("*").alias("cells"))
-    )
+    questions = {sheet: landing.questions(sheet) for sheet in ALL_SHEETS}
+    cells = stack_sheets({sheet.name: landing.long_cells(sheet, names) for sheet, names in questions.items()})
     # A sheet without rows still has columns to report.
-    listed = F.create_map(*(F.lit(part) for entry in questions.items() for part in entry))
-    no_cells = spark.range(1).select(F.explode(listed)).selectExpr("key AS sheet", "explode(value) AS column_name", "0L AS cells")
-    blanks = {policy.name: F.when(clean("spelling", policy).isNull(), F.col("cells")).otherwise(0) for policy in BLANK_POLICIES}
-    return (
-        union_all([spellings, no_cells])
-        .groupBy("sheet", "column_name")
-        .agg(F.sum("cells").alias("row_count"), *(F.sum(count).alias(f"{name}_blanks") for name, count in blanks.items()))
-    )
+    listed = [{"sheet": sheet.name, "column_name": name} for sheet, names in questions.items() for name in names]
+    columns = constant_table(spark, listed, "sheet STRING, column_name STRING")
+    return columns.join(blank_counts(cells, ["sheet"]), columns.columns, "left").fillna(0)

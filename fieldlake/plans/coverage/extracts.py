@@ -13,7 +13,7 @@ from fieldlake.operators.approval import cascade_approval, keep_approved
 from fieldlake.operators.columns import map_fields
 from fieldlake.operators.hierarchy import flatten_repeat
 from fieldlake.operators.issues import about_identifier, as_findings, mask_findings, stamp_findings
-from fieldlake.operators.joins import lookup, stack_sheets
+from fieldlake.operators.joins import lookup, union_all
 from fieldlake.operators.places import decode_places
 from fieldlake.operators.rules import Rule, evaluate_rules, rule_columns
 from fieldlake.plans.loads.layers import labels_of
@@ -40,7 +40,7 @@ def partner_extract(repeat: DataFrame, sheet: Sheet, households: DataFrame, colu
 def publish_partner_extracts(
     landing: Landing, folder: str, columns: Mapping[Sheet, Sequence[Field]] = PARTNER_COLUMNS
 ) -> dict[Sheet, DataFrame]:
-    """Write each extract as CSV under `<folder>/<sheet>`, in subfolders by state and cycle, and return them as written."""
+    """Write each extract as CSV under `<folder>/<sheet>`, by state and cycle, and return them as written."""
     spark, landing = landing.spark, landing.of(COVERAGE)
     sources = [name.removesuffix("_main") for fields in columns.values() for name in source_columns(fields)]
 
@@ -59,10 +59,10 @@ def publish_partner_extracts(
         return dict(zip(columns, together(spark, *(partial(write, sheet) for sheet in columns))))
 
 
-def rule_findings(sheets: Mapping[Sheet, DataFrame], rules: Mapping[Sheet, Sequence[Rule]]) -> DataFrame:
+def rule_findings(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
     """Every failure of the rules as a blocking finding, with the values of identifier columns masked."""
-    failures = stack_sheets({sheet.name: evaluate_rules(sheets[sheet], own) for sheet, own in rules.items()})
-    return as_findings(mask_findings(failures, about_identifier()), layer="extract", blocking=True)
+    masked = mask_findings(evaluate_rules(rows, rules), about_identifier())
+    return as_findings(masked, layer="extract", sheet=sheet.name, blocking=True)
 
 
 def validate_partner_rows(
@@ -75,12 +75,12 @@ def validate_partner_rows(
     """
     landing = landing.of(COVERAGE)
     households = keep_approved(landing.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns), HOUSEHOLDS)
-    sheets = {}
+    failures = []
     for sheet, own in rules.items():
         rows = landing.rows(sheet, sheet.uuid, sheet.status, *landing.questions(sheet, among=rule_columns(own)))
-        sheets[sheet] = cascade_approval(rows, sheet, households)
+        failures.append(rule_findings(cascade_approval(rows, sheet, households), sheet, own))
     with warehouse.publish(run.run_id) as publication:
-        findings = publication.append(COVERAGE.issue_table, stamp_findings(rule_findings(sheets, rules), run))
+        findings = publication.append(COVERAGE.issue_table, stamp_findings(union_all(failures), run))
 
         def counted(checked: DataFrame) -> DataFrame:
             return lookup(checked, findings, checked.columns, findings=F.count("*")).fillna({"findings": 0})

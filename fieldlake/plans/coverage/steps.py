@@ -118,8 +118,11 @@ class CoverageRun:
             blocking=True,
             issue="The sheet has no rows",
         )
-        extracts = {sheet: self._saved(3, sheet.name).withColumnRenamed("child_row_id", "row_id") for sheet in self.rules}
-        self._log(4, empty.unionByName(rule_findings(extracts, self.rules)) if self.rules else empty, dry_run)
+        findings = [empty]
+        for sheet, rules in self.rules.items():
+            extract = self._saved(3, sheet.name).withColumnRenamed("child_row_id", "row_id")
+            findings.append(rule_findings(extract, sheet, rules))
+        self._log(4, union_all(findings), dry_run)
 
     def _approve(self) -> None:
         self._save(5, {sheet: to_typed(rows, sheet, self.survey) for sheet, rows in self._sheets(2).items()})

@@ -116,10 +116,14 @@ def _decoded_sheets(landing: Landing, survey: Survey, folder: str) -> dict[Sheet
 
 def _approved_text(raw: Mapping[Sheet, DataFrame], survey: Survey) -> dict[Sheet, DataFrame]:
     """The approved rows under their published names, repeats with their household's columns."""
-    households = map_fields(keep_approved(raw[HOUSEHOLDS], HOUSEHOLDS), survey.fields[HOUSEHOLDS], [*ROW_AGE, "_uuid", "_index"])
-    mapped = {HOUSEHOLDS: households.drop("_uuid", "_index")}
+
+    def published(rows: DataFrame, sheet: Sheet) -> DataFrame:
+        return map_fields(rows, survey.fields[sheet], [*ROW_AGE, *sheet.id_parts])
+
+    households = published(keep_approved(raw[HOUSEHOLDS], HOUSEHOLDS), HOUSEHOLDS)
+    mapped = {HOUSEHOLDS: households.drop(*HOUSEHOLDS.id_parts)}
     for sheet in survey.repeats:
-        own = map_fields(cascade_approval(raw[sheet], sheet, households), survey.fields[sheet], [*ROW_AGE, *sheet.id_parts])
+        own = published(cascade_approval(raw[sheet], sheet, households), sheet)
         keyed = with_household_keys(own, households, survey.key(sheet)[-1], survey.inherited)
         mapped[sheet] = keyed.drop(*sheet.id_parts, "raw_parent_key")
     return mapped

@@ -31,8 +31,8 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     Those with the smallest SHA-256 digest of their root are drawn, so anyone can repeat the draw and no
     answer affects it. Digests are uniform, and their leading digits cut a large stratum into even bands.
     """
-    stratum = ["round_name", "enum_id"]
-    rows = Landing.at(spark, data_dir).latest().rows(HOUSEHOLDS, *HOUSEHOLDS.root_columns, "enum_id", context=["round_name"])
+    landing, stratum = Landing.at(spark, data_dir).latest(), ["round_name", "enum_id"]
+    rows = landing.rows(HOUSEHOLDS, *HOUSEHOLDS.root_columns, "enum_id", context=["round_name"])
     submissions = first_per_key(with_root(rows).where("root_uuid IS NOT NULL"), ["root_uuid", "export_id"])
     tickets = materialize(submissions.fillna({"enum_id": "(blank)"}).select("row_id", *stratum, "root_uuid"))
     digested = tickets.withColumns({"digest": F.sha2("root_uuid", 256), "tickets": F.lit(1)})
@@ -85,7 +85,7 @@ def train_rejection_model(interviews: DataFrame, model_path: str) -> None:
     )
     with scratch_folder(spark) as scratch:
         counted = materialize(observed.unionByName(neutral), scratch)
-        examples = counted.select(_features().alias("features"), F.col("rejected").cast("double").alias("label"), "weight")
+        examples = counted.withColumns({"features": _features(), "label": F.col("rejected").cast("double")})
         LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4).fit(examples).save(model_path)
 
 

@@ -9,10 +9,10 @@ from fieldlake.functions.casts import to_number
 from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import is_answered
 from fieldlake.operators.approval import is_approved
-from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.components import connected_components
 from fieldlake.operators.joins import join_on, lookup
 from fieldlake.operators.proximity import similar_neighbours
+from fieldlake.operators.reuse import compute_once
 from fieldlake.sinks.folders import materialize
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
@@ -22,9 +22,9 @@ SAME_NAME_EDITS = 2
 
 
 def _located_households(landing: Landing) -> DataFrame:
-    rows = landing.rows(HOUSEHOLDS, *HOUSEHOLDS.root_columns, "household_headname", "latitude", "longitude", "unique_code")
+    answers = ("household_headname", "latitude", "longitude", "unique_code")
     located = compute_once(
-        rows,
+        landing.rows(HOUSEHOLDS, *HOUSEHOLDS.root_columns, *answers),
         root_uuid=root_id(HOUSEHOLDS.root, HOUSEHOLDS.uuid),
         name=F.when(is_answered("household_headname"), F.lower("household_headname")),
         latitude=to_number("latitude"),

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import has_choice, is_answered
-from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.issues import MASK
 from fieldlake.operators.ranking import last_per_key
+from fieldlake.operators.reuse import compute_once
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
@@ -54,7 +54,10 @@ def export_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         values = {"column_name": F.lit(column), "change_type": F.lit(kind), "old_value": before, "new_value": after}
         return F.struct(*(value.alias(name) for name, value in values.items()))
 
-    edits = [F.when(~old[name].eqNullSafe(new[name]), change("updated", name, old[name], new[name])) for name in WATCHED_COLUMNS]
+    edits = [
+        F.when(~old[name].eqNullSafe(new[name]), change("updated", name, old[name], new[name]))
+        for name in WATCHED_COLUMNS
+    ]
     changes = (
         F.when(old.isNull(), F.array(change("inserted")))
         .when(new.isNull(), F.array(change("deleted")))

@@ -9,7 +9,7 @@ from fieldlake.functions.keys import lenient_id
 from fieldlake.operators.approval import is_approved, keep_approved, keep_approved_roots
 from fieldlake.operators.checks import broken_exports
 from fieldlake.operators.hierarchy import with_root
-from fieldlake.operators.joins import lookup, stack_sheets
+from fieldlake.operators.joins import lookup
 from fieldlake.operators.merge import first_arrivals
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.sinks.folders import materialize
@@ -23,21 +23,19 @@ COMPARED_SHOP_COLUMNS = ("_validation_status", "age", "lgas", "unique_code")
 def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows that their round's newest sound export no longer supplies, and why. Loads never delete them."""
     landing = Landing.at(spark, data_dir).of(AMR)
-    sound = landing.without(materialize(broken_exports(landing.linked(AMR.sheets))))
+    keys = materialize(landing.keys(AMR.sheets))
+    sound = landing.without(broken_exports(keys, AMR.sheets))
     newest_first = Window.partitionBy("round_name").orderBy(*map(F.desc, EXPORT_AGE))
     exports = sound.exports.select(*EXPORT_AGE, F.first("export_id").over(newest_first).alias("checked_export_id"))
-    linked, keys = sound.linked(AMR.sheets), {}
-    for sheet, rows in linked.items():
-        code = F.col(sheet.code) if sheet.code else F.lit("")
-        keys[sheet.name] = rows.select("export_id", "root_uuid", code.alias("row_code"))
-    supplied = keep_approved_roots(stack_sheets(keys), keep_approved(linked[HOUSEHOLDS], HOUSEHOLDS))
-    loaded = last_per_key(supplied.join(exports, "export_id"), ["root_uuid", "sheet", "row_code"], EXPORT_AGE)
+    households = with_root(landing.rows(HOUSEHOLDS, *HOUSEHOLDS.root_columns, HOUSEHOLDS.status))
+    supplied = keep_approved_roots(keys, keep_approved(households, HOUSEHOLDS))
+    loaded = last_per_key(supplied.join(exports, "export_id"), ["root_uuid", "sheet", "code"], EXPORT_AGE)
     stale = loaded.where("export_id != checked_export_id")
     in_checked_export = {"checked_export_id": "export_id", "root_uuid": "root_uuid"}
-    return lookup(stale, linked[HOUSEHOLDS], in_checked_export, approved=F.max(is_approved(HOUSEHOLDS))).selectExpr(
+    return lookup(stale, households, in_checked_export, approved=F.max(is_approved(HOUSEHOLDS))).selectExpr(
         "sheet",
         "root_uuid",
-        "row_code",
+        "code AS row_code",
         "export_id AS loaded_export_id",
         "checked_export_id",
         "CASE WHEN approved THEN 'entry_removed' WHEN NOT approved THEN 'withdrawn' ELSE 'deleted' END AS reason",
@@ -50,7 +48,7 @@ def legacy_layered_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = landing.rows(PHARMACIES, *PHARMACIES.link_columns, *COMPARED_SHOP_COLUMNS, context=["exported_at"])
     shops = with_root(rows)
     appended = first_arrivals(shops.withColumn("id", lenient_id(*PHARMACIES.id_parts)), "id", EXPORT_AGE)
-    upserted = landing.without(broken_exports({PHARMACIES: shops})).keep(shops, PHARMACIES)
+    upserted = landing.without(broken_exports(landing.keys([PHARMACIES]), [PHARMACIES])).keep(shops, PHARMACIES)
     newest = F.max_by(F.struct(*COMPARED_SHOP_COLUMNS), F.struct(*ROW_AGE))
     legacy = appended.groupBy("root_uuid").agg(newest.alias("legacy"), F.count("*").alias("legacy_rows"))
     both = legacy.join(upserted.groupBy("root_uuid").agg(newest.alias("silver")), "root_uuid", "full")

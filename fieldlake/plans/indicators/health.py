@@ -9,15 +9,16 @@ from fieldlake.functions.casts import to_integer
 from fieldlake.functions.recodes import is_ticked
 from fieldlake.functions.text import has_choice
 from fieldlake.operators.approval import keep_approved, keep_approved_roots
-from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.hierarchy import SAME_ROOT, TO_HOUSEHOLD, inherit, with_household_root, with_root
 from fieldlake.operators.joins import join_on, union_all
 from fieldlake.operators.places import decode_places
 from fieldlake.operators.ranking import first_per_key
+from fieldlake.operators.reuse import compute_once
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.mortality import MORTALITY
+from fieldlake.surveys.pharmacy import PHARMACY
 from fieldlake.surveys.sheets import CHILDREN, HOUSEHOLDS, PHARMACIES, PREGNANCIES, TREATMENTS
 
 PLAUSIBLE_BIRTH_YEARS = (1980, 2026)
@@ -27,79 +28,98 @@ COHORT_YEARS = 5
 DEATH_AGES = {"neonatal_deaths": 0, "infant_deaths": 11, "under_five_deaths": 59}
 
 
-def treatment_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unweighted share of children who were offered the drug and swallowed it, by ward, district and round."""
-    landing, place = Landing.at(spark, data_dir).latest().of(COVERAGE), ["lgas", "wards"]
-    households = landing.rows(HOUSEHOLDS, HOUSEHOLDS.uuid, HOUSEHOLDS.status, *place, context=["round_name"])
-    homes = first_per_key(keep_approved(households, HOUSEHOLDS), [HOUSEHOLDS.uuid, "export_id"]).drop("row_id")
-    children = keep_approved(landing.rows(TREATMENTS, TREATMENTS.uuid, TREATMENTS.status, "drug_offer", "swallow"), TREATMENTS)
+def _treatments_by_ward(landing: Landing) -> DataFrame:
+    """Children are counted by place code first, so that only the few resulting rows need decoding."""
+    codes = ["lgas", "wards"]
+    households = landing.rows(HOUSEHOLDS, HOUSEHOLDS.uuid, HOUSEHOLDS.status, *codes, context=["round_name"])
+    homes = first_per_key(keep_approved(households, HOUSEHOLDS), ["export_id", HOUSEHOLDS.uuid]).drop("row_id")
+    children = landing.rows(TREATMENTS, TREATMENTS.uuid, TREATMENTS.status, "drug_offer", "swallow")
     offered = has_choice("drug_offer", "yes")
-    counts = {
-        "child_count": F.count("*"),
-        "offered_count": F.count_if(offered),
-        "swallowed_count": F.count_if(offered & has_choice("swallow", "yes")),
-    }
     by_code = (
-        join_on(children, homes, TO_HOUSEHOLD)
-        .groupBy("round_name", *place)
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        join_on(keep_approved(children, TREATMENTS), homes, TO_HOUSEHOLD)
+        .groupBy("round_name", *codes)
+        .agg(
+            F.count("*").alias("child_count"),
+            F.count_if(offered).alias("offered_count"),
+            F.count_if(offered & has_choice("swallow", "yes")).alias("swallowed_count"),
+        )
     )
+    decoded = decode_places(by_code, landing.locations, codes)
+    return decoded.fillna("(blank)", codes).withColumnsRenamed({"lgas": "lga", "wards": "ward"})
+
+
+def treatment_coverage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unweighted share of children who were offered the drug and swallowed it, by ward, district and round."""
+    area, counts = ["round_name", "lga", "ward"], ["child_count", "offered_count", "swallowed_count"]
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'ward' WHEN 1 THEN 'lga' ELSE 'round' END AS area_level")
     return (
-        decode_places(by_code, landing.locations, place)
-        .fillna("(blank)", place)
-        .groupingSets([["round_name", *place], ["round_name", "lgas"], ["round_name"]], "round_name", *place)
+        _treatments_by_ward(Landing.at(spark, data_dir).latest().of(COVERAGE))
+        .groupingSets([area, area[:2], area[:1]], *area)
         .agg(level, *(F.sum(name).alias(name) for name in counts))
-        .fillna("(all)", place)
-        .selectExpr(
-            "area_level", "round_name", "lgas AS lga", "wards AS ward", *counts, "swallowed_count / child_count AS coverage_rate"
-        )
+        .fillna("(all)", area)
+        .selectExpr("area_level", *area, *counts, "swallowed_count / child_count AS coverage_rate")
     )
 
 
-def child_deaths_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live births and early deaths per round and birth cohort. The rate is crude: children not yet five count fully."""
-    landing = Landing.at(spark, data_dir).latest().of(MORTALITY)
+def _live_births(landing: Landing) -> DataFrame:
+    """The live births of approved households, with the year they were `born_in`, and whether and when they `died`."""
     outcome, year = "q114_pregnancy_outcome", "q120i_pregnancy_end_year"
-    alive, age_at_death = "q124_child_alive", "q127a_age_at_death_months"
-    households = with_root(landing.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns))
-    answers = landing.rows(PREGNANCIES, *PREGNANCIES.root_columns, outcome, year, alive, age_at_death, context=["round_name"])
+    alive, age = "q124_child_alive", "q127a_age_at_death_months"
+    answers = landing.rows(PREGNANCIES, *PREGNANCIES.root_columns, outcome, year, alive, age, context=["round_name"])
     births = compute_once(
         answers,
         born_in=F.when(has_choice(outcome, "alive"), to_integer(year)),
         died=has_choice(alive, "no"),
-        months=to_integer(age_at_death),
+        months_at_death=to_integer(age),
     ).where(F.col("born_in").between(*PLAUSIBLE_BIRTH_YEARS))
-    died = F.col("died")
+    households = with_root(landing.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns))
+    return keep_approved_roots(with_household_root(births, households), keep_approved(households, HOUSEHOLDS))
+
+
+def child_deaths_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live births and early deaths per round and birth cohort. The rate is crude: children not yet five count fully."""
+    died, months = F.col("died"), F.col("months_at_death")
     return (
-        keep_approved_roots(with_household_root(births, households), keep_approved(households, HOUSEHOLDS))
-        .groupBy("round_name", F.expr(f"int(born_in div {COHORT_YEARS} * {COHORT_YEARS}) AS cohort_start"))
+        _live_births(Landing.at(spark, data_dir).latest().of(MORTALITY))
+        .groupBy("round_name", F.expr(f"born_in - born_in % {COHORT_YEARS} AS cohort_start"))
         .agg(
             F.count("*").alias("birth_count"),
             F.count_if(died).alias("death_count"),
-            *(F.count_if(died & F.col("months").between(0, age)).alias(name) for name, age in DEATH_AGES.items()),
+            *(F.count_if(died & months.between(0, age)).alias(name) for name, age in DEATH_AGES.items()),
         )
         .withColumn("under_five_per_1000", F.expr("1000 * under_five_deaths / birth_count"))
     )
 
 
+def _antibiotic_use(landing: Landing) -> DataFrame:
+    """One row per child, in the district of its first approved household."""
+    answer = "given_child_antibiotics"
+    households = with_root(landing.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns, "lga_name"))
+    children = with_household_root(landing.rows(CHILDREN, *CHILDREN.root_columns, answer), households)
+    return inherit(children, keep_approved(households, HOUSEHOLDS), SAME_ROOT, ["lga_name"]).select(
+        F.lower("lga_name").alias("lga"),
+        has_choice(answer, "yes", "no").alias("asked"),
+        has_choice(answer, "yes").alias("dosed"),
+    )
+
+
+def _antibiotic_supply(landing: Landing) -> DataFrame:
+    """One row per shop that its export's policy approves."""
+    answers = (PHARMACIES.status, "lgas", "stock_azithromycin", "selling")
+    shops = landing.rows(PHARMACIES, *answers, context=["round_name", "blank_is_approved"])
+    approved = keep_approved(shops, PHARMACIES, F.col("blank_is_approved"))
+    return decode_places(approved, landing.locations, ["lgas"]).select(
+        F.lower("lgas").alias("lga"),
+        is_ticked("stock_azithromycin").alias("stocks"),
+        has_choice("selling", "no").alias("sells_freely"),
+    )
+
+
 def antibiotic_use_and_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district, how many children were given antibiotics, beside what its drug shops stock and how they sell."""
     landing = Landing.at(spark, data_dir).latest()
-    amr, answer = landing.of(AMR), "given_child_antibiotics"
-    households = with_root(amr.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns, "lga_name"))
-    children = with_household_root(amr.rows(CHILDREN, *CHILDREN.root_columns, answer), households)
-    use = inherit(children, keep_approved(households, HOUSEHOLDS), SAME_ROOT, ["lga_name"]).select(
-        F.lower("lga_name").alias("lga"), has_choice(answer, "yes", "no").alias("asked"), has_choice(answer, "yes").alias("dosed")
-    )
-    shops = landing.rows(
-        PHARMACIES, PHARMACIES.status, "lgas", "stock_azithromycin", "selling", context=["round_name", "blank_is_approved"]
-    )
-    supply = decode_places(keep_approved(shops, PHARMACIES, F.col("blank_is_approved")), landing.locations, ["lgas"]).select(
-        F.lower("lgas").alias("lga"), is_ticked("stock_azithromycin").alias("stocks"), has_choice("selling", "no").alias("sells_freely")
-    )
     return (
-        union_all([use, supply])
+        union_all([_antibiotic_use(landing.of(AMR)), _antibiotic_supply(landing.of(PHARMACY))])
         .where("lga IS NOT NULL")
         .groupBy("lga")
         .agg(

@@ -70,8 +70,10 @@ class WealthIndex:
 
     def score(self, households: DataFrame) -> DataFrame:
         """Add `wealth_score` and `quintile` (1 is poorest) to cleaned households."""
-        terms = zip(self.assets, self.means, self.deviations, self.loadings)
-        score = sum(((_owns(asset) - mean) * (loading / spread) for asset, mean, spread, loading in terms if spread), F.lit(0.0))
+        score = F.lit(0.0)
+        for asset, mean, deviation, loading in zip(self.assets, self.means, self.deviations, self.loadings):
+            if deviation:
+                score += (_owns(asset) - mean) * (loading / deviation)
         passed = [(F.col("wealth_score") > top + _SAME_SCORE).cast("int") for top in self.quintile_tops]
         return households.withColumn("wealth_score", score).withColumn("quintile", sum(passed, F.lit(1)))
 

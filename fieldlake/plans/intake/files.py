@@ -26,7 +26,8 @@ def structure_faults(blocks: DataFrame) -> DataFrame:
     """One row per structural fault of a file. `sheet_name` and `column_name` are empty where they do not apply."""
 
     def faults(check_type: str, columns: Column) -> Column:
-        return F.transform(columns, lambda name: F.struct(F.lit(check_type).alias("check_type"), name.alias("column_name")))
+        kind = F.lit(check_type).alias("check_type")
+        return F.transform(columns, lambda name: F.struct(kind, name.alias("column_name")))
 
     def once_if(condition: Column) -> Column:
         return F.array_repeat(F.lit(""), condition.cast("int"))

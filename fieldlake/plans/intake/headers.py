@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -13,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fieldlake.functions.names import column_of, header_column, is_artefact, sheet_headers
 from fieldlake.functions.text import joined
 from fieldlake.model import Run
+from fieldlake.operators.joins import constant_table
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.field_maps import configuration, is_in_force, map_action
 from fieldlake.sources.landing import Landing
@@ -29,7 +29,8 @@ def sanitize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.when(~is_artefact("header"), F.col("header"))
     bronze, undotted = header_column(kept), F.translate(kept, ".", "_")
     same_bronze = F.count(bronze).over(Window.partitionBy("export_id", "sheet_no", bronze))
-    earlier = F.row_number().over(Window.partitionBy("export_id", "sheet_no", F.lower(undotted)).orderBy("header_no")) - 1
+    same_silver = Window.partitionBy("export_id", "sheet_no", F.lower(undotted)).orderBy("header_no")
+    earlier = F.row_number().over(same_silver) - 1
     return (
         headers.where("header IS NOT NULL")
         .repartition("export_id", "sheet_no")
@@ -64,16 +65,13 @@ def resolve_column_maps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("source_header", usable).alias("source_header"), F.min("map_id").alias("declared_at")
     )
     in_order = Window.partitionBy("export_id", "sheet").orderBy("declared_at")
-    return resolved.withColumns(
-        {
-            "conform_position": F.row_number().over(in_order),
-            "strict_position": F.when(F.isnotnull("source_header"), F.count("source_header").over(in_order)).cast("int"),
-        }
-    ).drop("declared_at")
+    among_fed = F.when(F.isnotnull("source_header"), F.count("source_header").over(in_order)).cast("int")
+    positions = {"conform_position": F.row_number().over(in_order), "strict_position": among_fed}
+    return resolved.withColumns(positions).drop("declared_at")
 
 
 def mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a form and its map have drifted apart: columns without a source, unchecked mappings and unmapped headers."""
+    """Where a form has drifted from its map: columns without a source, unchecked mappings and unmapped headers."""
     landing = Landing.at(spark, data_dir)
     feed = F.struct("source_header", "db_name", (map_action() == "review").alias("unverified"))
     maps = (
@@ -116,10 +114,10 @@ def compare_with_tables(exports: DataFrame, warehouse: Warehouse, names: Mapping
     """
     stored = warehouse.tables()
     tables = [
-        {"survey": survey, "sheet": sheet, "stored": stored[name].schema.names} for (survey, sheet), name in names.items()
+        {"survey": survey, "sheet": sheet, "stored": stored[name].schema.names}
+        for (survey, sheet), name in names.items()
     ]
-    shape = "array<struct<survey: string, sheet: string, stored: array<string>>>"
-    schemas = exports.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(tables)), shape)))
+    schemas = constant_table(warehouse.spark, tables, "survey STRING, sheet STRING, stored ARRAY<STRING>")
     batch = F.transform(F.filter("headers", lambda header: ~is_artefact(header)), header_column)
     compared = _with_headers(exports, schemas).select(
         "export_id",

@@ -6,7 +6,6 @@ is a warning. Exports are judged one by one, so a broken one never holds up the
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,13 +13,13 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.names import header_column, sheet_headers
 from fieldlake.functions.recodes import look_up
-from fieldlake.functions.text import is_digits
+from fieldlake.functions.text import is_digits, joined
 from fieldlake.model import Sheet, Survey
 from fieldlake.operators.checks import cast_failures, key_defects
 from fieldlake.operators.columns import field_cells, long_cells, map_fields
-from fieldlake.operators.hierarchy import SAME_ROOT, summarize_repairs
+from fieldlake.operators.hierarchy import SAME_ROOT, stack_keys, summarize_repairs
 from fieldlake.operators.issues import as_findings
-from fieldlake.operators.joins import lookup, stack_sheets, union_all
+from fieldlake.operators.joins import constant_table, lookup, stack_sheets, union_all
 from fieldlake.operators.profile import value_counts
 from fieldlake.operators.ranking import repeat_rows
 from fieldlake.plans.loads.layers import EXPORT_CONTEXT, EXPORT_LABELS
@@ -32,12 +31,11 @@ _KEY_ISSUES = {
 }
 
 
-def key_findings(linked: Mapping[Sheet, DataFrame], survey: Survey) -> DataFrame:
+def key_findings(keys: DataFrame, approved_main: DataFrame, survey: Survey) -> DataFrame:
     """Blank keys, repeated keys and orphans. A defect of an approved submission is logged for silver and gold."""
-    defects = key_defects(linked, blanks_match=True)
-    approved = linked[survey.main].where("_approved")
-    layers = F.array_compact(F.array(F.lit("silver"), F.when(F.col("_approved"), "gold")))
-    in_layers = lookup(defects, approved, SAME_ROOT, _approved=F.max("_approved")).withColumn("layer", F.explode(layers))
+    defects = key_defects(keys, survey.sheets, blanks_match=True)
+    layer = F.expr("explode(if(approvals > 0, array('silver', 'gold'), array('silver')))")
+    in_layers = lookup(defects, approved_main, SAME_ROOT, approvals=F.count("*")).withColumn("layer", layer)
     per_row = F.col("check_type").isin(["blank_key", "no_parent"] if survey.orphans_per_row else ["blank_key"])
     return as_findings(
         repeat_rows(in_layers, F.when(per_row, F.col("row_count")).otherwise(1)),
@@ -77,19 +75,25 @@ def _empty_gold_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame)
 
 def missing_column_findings(exports: DataFrame, survey: Survey) -> DataFrame:
     """Per export and sheet, the fields for which its form has none of the source questions."""
-    mapped = [
-        {"sheet": sheet.name, "fields": [{"name": field.name, "columns": field.columns} for field in fields]}
+    provided = set(EXPORT_CONTEXT + EXPORT_LABELS)
+    asked = [
+        {"sheet": sheet.name, "name": field.name, "sources": field.columns}
         for sheet, fields in survey.fields.items()
+        for field in fields
+        if field.columns and provided.isdisjoint(field.columns)
     ]
-    shape = "array<struct<sheet: string, fields: array<struct<name: string, columns: array<string>>>>>"
+    shape = "sheet STRING, name STRING, sources ARRAY<STRING>"
+    names = F.explode(F.lit([sheet.name for sheet in survey.sheets]))
     delivered = F.transform(sheet_headers("sheets", F.col("sheet")), header_column)
     lacking = (
-        exports.select("export_id", "sheets", F.inline(F.from_json(F.lit(json.dumps(mapped)), shape)))
-        .withColumn("present", F.concat(delivered, F.lit([*EXPORT_CONTEXT, *EXPORT_LABELS])))
-        .withColumn("names", F.expr("filter(fields, f -> size(f.columns) > 0 AND !arrays_overlap(f.columns, present))"))
-        .where("size(names) > 0")
+        exports.withColumn("sheet", names)
+        .select("export_id", "sheet", delivered.alias("delivered"))
+        .join(constant_table(exports.sparkSession, asked, shape), "sheet")
+        .where(~F.arrays_overlap("sources", "delivered"))
+        .groupBy("export_id", "sheet")
+        .agg(joined(F.collect_list("name"), ", ").alias("names"))
     )
-    issue = F.concat(F.lit("Not in the export, so loaded as null: "), F.array_join("names.name", ", "))
+    issue = F.concat(F.lit("Not in the export, so loaded as null: "), "names")
     return as_findings(lacking, layer="silver", check_type="mapped_column_missing", issue=issue)
 
 
@@ -141,7 +145,11 @@ def _repair_findings(linked: DataFrame, sheet: Sheet) -> DataFrame:
 
 def check_survey(linked: Mapping[Sheet, DataFrame], exports: DataFrame, survey: Survey) -> DataFrame:
     """All findings about the linked sheets of some exports, blocking or not."""
-    findings = [key_findings(linked, survey), missing_column_findings(exports, survey), _type_findings(linked, survey)]
+    findings = [
+        key_findings(stack_keys(linked), linked[survey.main].where("_approved"), survey),
+        missing_column_findings(exports, survey),
+        _type_findings(linked, survey),
+    ]
     findings += [_repair_findings(linked[sheet], sheet) for sheet in survey.sheets if sheet.repairs_parent_code]
     if survey.place_codes:
         findings.append(unknown_code_findings(linked[survey.main], survey.main, survey.place_codes))

@@ -45,7 +45,7 @@ Store = Callable[[str, DataFrame], DataFrame]
 
 
 def labels_of(landing: Landing, main: Sheet) -> DataFrame:
-    """`export_labels` of the chosen exports. Store them before a join, so that the optimizer sees how small they are."""
+    """`export_labels` of the chosen exports. Store them before a join, so that the optimizer sees their size."""
     rows = landing.rows(main, "states", "unique_code", context=["round_name"])
     return export_labels(decode_places(rows, landing.locations, ["states"]))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.model import Run, Sheet, Survey, source_columns
-from fieldlake.operators.approval import is_approved, keep_approved
+from fieldlake.operators.approval import keep_approved
 from fieldlake.operators.columns import map_fields
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.issues import stamp_findings, summarize_findings
@@ -96,9 +96,9 @@ def layered_issue_log(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, warehouse, run = Landing.at(spark, data_dir), Warehouse.fresh(spark), Run()
     findings = []
     for survey in (AMR, MORTALITY):
-        linked = landing.of(survey).linked(survey.sheets)
-        linked[HOUSEHOLDS] = linked[HOUSEHOLDS].withColumn("_approved", is_approved(HOUSEHOLDS))
-        findings.append(key_findings(linked, survey))
+        chosen = landing.of(survey)
+        approved = keep_approved(with_root(chosen.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns)), HOUSEHOLDS)
+        findings.append(key_findings(chosen.keys(survey.sheets), approved, survey))
     logged = warehouse.append("issues/keys", stamp_findings(union_all(findings), run), run.run_id)
     write_review_files(logged, f"{warehouse.run_folder(run.run_id)}/findings")
     return logged.select("export_id", "layer", "sheet", "check_type", "row_key", "row_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import equals_number, to_integer
@@ -10,8 +10,8 @@ from fieldlake.functions.recodes import is_ticked
 from fieldlake.functions.text import has_choice, is_answered
 from fieldlake.model import Sheet
 from fieldlake.operators.columns import long_cells
-from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.joins import lookup, stack_sheets, union_all
+from fieldlake.operators.reuse import compute_once
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.coverage import NET_UNUSED_REASONS, NOT_OFFERED_REASONS
 from fieldlake.surveys.pharmacy import STOCK_CHOICES
@@ -35,28 +35,31 @@ MULTI_SELECTS = (
 )
 
 
+def _owner(sheet: Sheet, parent: Sheet, index: str) -> list[Column]:
+    """How rows of `sheet` name a row of `parent`: a household by its uuid alone, a woman also by her index."""
+    return [F.col(sheet.uuid).alias("uuid"), (F.col(index) if parent.parent else F.lit("")).alias("place")]
+
+
+def _declarations(landing: Landing, parent: Sheet) -> DataFrame:
+    questions = [question for sheet, question in DECLARED_IN.items() if sheet.parent == parent]
+    rows = landing.cells(parent, parent.uuid, "_index", *questions).select("*", *_owner(parent, parent, "_index"))
+    cells = long_cells(rows, questions, ["row_id", "export_id", "uuid", "place"])
+    return compute_once(cells, declared_count=to_integer("cell_value", "bigint")).where("declared_count IS NOT NULL")
+
+
+def _deliveries(landing: Landing, sheet: Sheet) -> DataFrame:
+    owner = _owner(sheet, sheet.parent, "_parent_index")
+    question = F.lit(DECLARED_IN[sheet]).alias("column_name")
+    return landing.cells(sheet, *sheet.id_parts).select("export_id", *owner, question)
+
+
 def declared_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households and women whose announced number of mothers, nets, children or pregnancies is not what was sent."""
-    landing, owner = Landing.at(spark, data_dir), ["export_id", "uuid", "place"]
-
-    def owned(rows: DataFrame, sheet: Sheet, place: str | None) -> DataFrame:
-        """A household is known by its uuid alone, a woman also by her place in the export."""
-        return rows.withColumns({"uuid": F.col(sheet.uuid), "place": F.col(place) if place else F.lit("")})
-
-    declarations = {}
-    for parent in dict.fromkeys(sheet.parent for sheet in DECLARED_IN):
-        questions = [question for sheet, question in DECLARED_IN.items() if sheet.parent == parent]
-        rows = owned(landing.cells(parent, parent.uuid, "_index", *questions), parent, parent.parent and "_index")
-        declarations[parent.name] = long_cells(rows, questions, ["row_id", *owner]).where("cell_value IS NOT NULL")
-    delivered = union_all(
-        owned(landing.cells(sheet, *sheet.id_parts), sheet, sheet.parent.parent and "_parent_index").select(
-            *owner, F.lit(question).alias("column_name")
-        )
-        for sheet, question in DECLARED_IN.items()
-    )
-    declared = compute_once(stack_sheets(declarations), declared_count=to_integer("cell_value", "bigint"))
+    landing = Landing.at(spark, data_dir)
+    declared = stack_sheets({parent.name: _declarations(landing, parent) for parent in (HOUSEHOLDS, MOTHERS)})
+    delivered = union_all(_deliveries(landing, sheet) for sheet in DECLARED_IN)
     return (
-        lookup(declared, delivered, [*owner, "column_name"], found_count=F.count("*"))
+        lookup(declared, delivered, delivered.columns, found_count=F.count("*"))
         .fillna({"found_count": 0})
         .where("declared_count != found_count")
         .select("sheet", "row_id", "column_name", "export_id", "declared_count", "found_count")
@@ -67,7 +70,8 @@ def roster_treatment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Children who were not asked about the drug exactly as often as the household's roster lists them as eligible."""
     landing = Landing.at(spark, data_dir)
     listed = landing.cells(ROSTERS, ROSTERS.uuid, "child_label", "is_eligible")
-    asked = landing.cells(TREATMENTS, TREATMENTS.uuid, "child_names11").withColumnRenamed("child_names11", "child_label")
+    treated = landing.cells(TREATMENTS, TREATMENTS.uuid, "child_names11")
+    asked = treated.withColumnRenamed("child_names11", "child_label")
     problem = (
         F.when(F.col("listed_count") == 0, "not_listed")
         .when(F.col("eligible_count") == 0, "not_eligible")
@@ -88,17 +92,18 @@ def roster_treatment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_select_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per export and choice, how often it is named in the answer, ticked in its option column, or only one of the two."""
+    """Per export and choice, how often it is named in the answer, ticked in its own column, or only one of them."""
     landing, answers = Landing.at(spark, data_dir), []
     for sheet, question, choices in MULTI_SELECTS:
-        rows = landing.cells(sheet, question, *(f"{question}_{choice}" for choice in choices)).where(is_answered(question))
+        options = {choice: f"{question}_{choice}" for choice in choices}
+        rows = landing.cells(sheet, question, *options.values()).where(is_answered(question))
         per_choice = [
             F.struct(
                 F.lit(choice).alias("choice"),
                 has_choice(question, choice).alias("chosen"),
-                is_ticked(f"{question}_{choice}").alias("flagged"),
+                is_ticked(option).alias("flagged"),
             )
-            for choice in choices
+            for choice, option in options.items()
         ]
         answers.append(rows.select("export_id", F.lit(question).alias("question"), F.inline(F.array(*per_choice))))
     chosen, flagged = F.col("chosen"), F.col("flagged")

@@ -36,7 +36,7 @@ def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "duplicate_rows": _rows_where("check_type = 'duplicate_key'"),
         "orphan_rows": _rows_where("check_type = 'no_parent'"),
     }
-    defects = key_defects(landing.linked(ALL_SHEETS))
+    defects = key_defects(landing.keys(ALL_SHEETS), ALL_SHEETS)
     broken = defects.groupBy("export_id").agg(*(count.alias(name) for name, count in counts.items()))
     return (
         landing.exports.select("export_id", "survey")

@@ -20,7 +20,7 @@ from fieldlake.functions.names import ARTEFACT_PREFIX, header_column, sheet_head
 from fieldlake.functions.text import strip
 from fieldlake.model import Sheet, Survey
 from fieldlake.operators.columns import drop_like, long_cells, normalize_blanks, sanitize_names, text_columns
-from fieldlake.operators.hierarchy import link_sheets
+from fieldlake.operators.hierarchy import link_keys
 from fieldlake.sources.spread import select_spread
 from fieldlake.surveys.sheets import SURVEY_SHEETS
 
@@ -208,9 +208,9 @@ class Landing:
         ids = ", ".join(str(export_id) for export_id, survey in self._chosen.items() if survey in surveys)
         return rows.where(f"export_id IN ({ids or 'NULL'})")
 
-    def linked(self, sheets: Sequence[Sheet], context: Sequence[str] = ()) -> dict[Sheet, DataFrame]:
-        """Just the keys, links and statuses of some sheets (parents first), with their roots resolved."""
-        return link_sheets({sheet: self.rows(sheet, *sheet.link_columns, context=context) for sheet in sheets})
+    def keys(self, sheets: Sequence[Sheet]) -> DataFrame:
+        """The `stack_keys` of some sheets, among which each repeat's ancestors must be."""
+        return link_keys({sheet: self.rows(sheet, *sheet.key_columns) for sheet in sheets})
 
     def _surveys_with(self, sheet: Sheet) -> list[str]:
         return [survey for survey, sheets in self.layout.items() if sheet in sheets]

@@ -11,7 +11,7 @@ from fieldlake.functions.names import quoted
 from fieldlake.sinks.folders import Files
 
 # Survey answers compress so well that this much Parquet is a second's work to clean and recode.
-BYTES_PER_TASK = 2**19
+BYTES_PER_TASK = 2**20
 
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 2**27

@@ -58,9 +58,10 @@ def _take_in(files: DataFrame, publication: Publication) -> None:
             )
         )
         entries = _merge_entries(union_all([arrived, contents, ledger.join(arrived, "sha256", "left_semi")]))
+        rows = workbooks.rows_of(blocks).withColumn("_run_id", F.lit(publication.run_id))
         together(
             spark,
-            partial(publication.append, BRONZE, workbooks.rows_of(blocks).withColumn("_run_id", F.lit(publication.run_id))),
+            partial(publication.append, BRONZE, rows),
             partial(publication.append, QUARANTINE, new_files.join(workbooks.unreadable_files(blocks), "workbook_id")),
             partial(publication.upsert, LEDGER, entries, ["sha256"]),
         )

@@ -8,13 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.functions.casts import to_clock
 from fieldlake.functions.keys import root_id
-from fieldlake.functions.text import holds
 from fieldlake.model import Field, source_columns
 from fieldlake.operators.approval import keep_approved
 from fieldlake.operators.columns import cast_fields, map_fields
-from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.ranking import last_per_key
+from fieldlake.operators.reuse import compute_once
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing
@@ -41,7 +40,9 @@ def _approved_rows(households: DataFrame) -> DataFrame:
     return cast_fields(map_fields(approved, LIVE_FIELDS, ["root_uuid", *ROW_AGE]), LIVE_FIELDS)
 
 
-def follow_gold(households: DataFrame, exports: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def follow_gold(
+    households: DataFrame, exports: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each root's newest approved row in `GOLD`, and put rows without a root in `ROOTLESS`.
 
     A stored row remembers its export's age, so a late row from an older export never overwrites it.
@@ -60,6 +61,18 @@ def follow_gold(households: DataFrame, exports: DataFrame, warehouse: Warehouse,
     return publish_batches(rooted, warehouse, "live_households", write, every)
 
 
+def _upload_facts(households: DataFrame) -> DataFrame:
+    """That a root was `submitted` on a day of a round, and in a second row that it was `late`, if it was."""
+    root, uploaded = root_id(HOUSEHOLDS.root, HOUSEHOLDS.uuid), F.col("uploaded")
+    late = uploaded - to_clock("endtime") > F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    fact = F.explode(F.when(late, F.lit(["submitted", "late"])).otherwise(F.lit(["submitted"])))
+    return (
+        compute_once(households, root_uuid=root, uploaded=to_clock("_submission_time"))
+        .where("root_uuid IS NOT NULL AND uploaded IS NOT NULL")
+        .select("round_name", uploaded.cast("date").alias("submission_day"), "root_uuid", fact.alias("fact"))
+    )
+
+
 def follow_daily_counts(
     households: DataFrame, exports: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -68,18 +81,12 @@ def follow_daily_counts(
     The state remembers each submission's day once, and once more if it was late, which is what lets a
     copy that arrives months later go uncounted.
     """
-    day = ["round_name", "submission_day"]
-    uploaded = F.col("uploaded")
-    late = holds(uploaded - to_clock("endtime") > F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS"))
-    facts = F.when(late, F.lit(["submitted", "late"])).otherwise(F.lit(["submitted"]))
-    in_round = households.join(exports.select("export_id", "round_name"), "export_id")
+    day, fact = ["round_name", "submission_day"], F.col("fact")
     counts = (
-        compute_once(in_round, root_uuid=root_id(HOUSEHOLDS.root, HOUSEHOLDS.uuid), uploaded=to_clock("_submission_time"))
-        .where("root_uuid IS NOT NULL AND uploaded IS NOT NULL")
-        .select("round_name", uploaded.cast("date").alias("submission_day"), "root_uuid", F.explode(facts).alias("fact"))
+        _upload_facts(households.join(exports.select("export_id", "round_name"), "export_id"))
         .dropDuplicates()
         .groupBy(*day)
-        .agg(F.expr("count_if(fact = 'submitted') AS submission_count"), F.expr("count_if(fact = 'late') AS late_count"))
+        .agg(F.count_if(fact == "submitted").alias("submission_count"), F.count_if(fact == "late").alias("late_count"))
     )
 
     def write(changed: DataFrame, publication: Publication) -> None:

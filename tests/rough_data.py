@@ -14,10 +14,11 @@ from tests.support import TABLES, schema_of
 AWKWARD_CELLS = (
     *(None, "", " ", "\t\n", "\N{EM SPACE}", "nan", " NaN", "None", "none", "NA", "null"),
     *("0", "1", "1.0", "1.00", "007", "99.0", "-3.7", "+7", ".5", "5.", "1e3", "1e999", "12f", "inf", "1,200"),
-    *("32768", "2147483648", "9007199254740993", "9223372036854775808", "\N{ARABIC-INDIC DIGIT THREE}", "x1099", "x300"),
+    *("32768", "2147483648", "9007199254740993", "9223372036854775808", "\N{ARABIC-INDIC DIGIT THREE}"),
     *("2025-02-30", "2025-3-7", "2019", "2025-03-09", "2025-03-09T02:30:00.500+01:00", "2025-03-09 02:30:01.5Z"),
     *("2025-11-02T01:30:00.123456-0300", "2025-03-09T24:00:00", "1500-01-01 00:00:00", "10:57:00.000Z", "25:00:00"),
-    *("YES", "No", '"yes"', "yes no", "no\N{NO-BREAK SPACE}other", "other_room", "alive", "[name] it's", "a-b-12", "-5 x"),
+    *("YES", "No", '"yes"', "yes no", "no\N{NO-BREAK SPACE}other", "other_room", "alive"),
+    *("x1099", "x300", "[name] it's", "a-b-12", "-5 x"),
     *('say "hi", twice', "two\nlines", "two\r\nlines", "back\\slash\\", "#1", "Émile 🙂", "a/b=c%", "long " * 300),
 )
 

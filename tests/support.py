@@ -44,7 +44,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 
 def texts(spark: SparkSession, *rows: Mapping) -> DataFrame:
-    """A cleaned sheet from dictionaries. Rows are numbered in order and belong to export 1 unless they say otherwise."""
+    """A cleaned sheet from dictionaries. Rows are numbered in order and by default belong to export 1."""
     numbered = [{"row_id": number, "export_id": 1, **row} for number, row in enumerate(rows, 1)]
     names = dict.fromkeys(name for row in numbered for name in row)
     schema = pa.schema({name: pa.int64() if name in ("row_id", "export_id") else pa.string() for name in names})

@@ -110,8 +110,12 @@ def test_near_duplicates_in_sparse_and_crowded_places_at_the_pole_and_the_date_l
                 same_code = one["unique_code"] == other["unique_code"] != ""
                 expected[first, second] = (pytest.approx(metres, abs=1e-6), edits, same_code)
     unusable = [("0", "0.0", "Ada"), ("91", "7", "Ada"), ("11.7N", "7", "Ada"), ("5", "5", "NA")]
-    rows += [submission(uuid, latitude=n, longitude=e, household_headname=who) for n, e, who in unusable for uuid in "xy"]
-    found = values(near_duplicate_households(spark, write_landing(tmp_path, exports=[export(1, "amr")], households=rows)))
+    rows += [
+        submission(uuid, latitude=n, longitude=e, household_headname=who) for n, e, who in unusable for uuid in "xy"
+    ]
+    found = values(
+        near_duplicate_households(spark, write_landing(tmp_path, exports=[export(1, "amr")], households=rows))
+    )
     assert len(expected) > 1000
     assert Counter(pair[:2] for pair in found) == Counter(list(expected))
     assert {pair[:2]: pair[3:] for pair in found} == expected

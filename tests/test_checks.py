@@ -3,6 +3,7 @@ from __future__ import annotations
 from fieldlake.model import Field
 from fieldlake.operators import checks, issues
 from fieldlake.operators.columns import field_cells
+from fieldlake.operators.hierarchy import stack_keys
 from fieldlake.surveys.sheets import CHILDREN, HOUSEHOLDS, MOTHERS
 from tests.support import submission, texts, values
 
@@ -15,14 +16,15 @@ def test_each_kind_of_key_defect_is_found_within_its_export(spark):
         MOTHERS: texts(spark, mother, {**mother, "mother_id": None}, {**mother, "export_id": 2}),
         CHILDREN: texts(spark, *children),
     }
+    keys, sheets = stack_keys(linked), list(linked)
     shown = ("export_id", "sheet", "check_type", "row_key", "row_count")
     always = [
         (1, "households", "duplicate_key", "b", 2),
         (1, "mothers", "blank_key", "a | None", 1),
         (2, "mothers", "no_parent", "a", 1),
     ]
-    assert values(checks.key_defects(linked, blanks_match=True), *shown) == always
-    assert values(checks.key_defects(linked), *shown) == [(1, "children", "no_parent", "a | None", 1), *always]
+    assert values(checks.key_defects(keys, sheets, blanks_match=True), *shown) == always
+    assert values(checks.key_defects(keys, sheets), *shown) == [(1, "children", "no_parent", "a | None", 1), *always]
 
 
 def test_cast_failures_show_the_first_value_unless_it_identifies(spark):
@@ -35,14 +37,18 @@ def test_cast_failures_show_the_first_value_unless_it_identifies(spark):
 def test_only_text_beyond_its_length_is_reported(spark):
     rows = texts(spark, {"note": "ééé", "who": "abcd"}, {"note": "éé é"})
     cells = field_cells(rows, [Field("note", max_length=3), Field("who", max_length=3, identifier=True)])
-    assert values(checks.overlong_values(cells), "row_id", "full_length", "stored_value") == [(1, 4, "***"), (2, 4, "éé ")]
+    assert values(checks.overlong_values(cells), "row_id", "full_length", "stored_value") == [
+        (1, 4, "***"), (2, 4, "éé ")
+    ]
 
 
 def test_a_known_uuid_under_another_index_is_a_conflict(spark):
     stored = texts(spark, submission("a", 9), submission("a", 1), submission("b", 2), {"_uuid": "c"})
     incoming = texts(spark, submission("a", 1), submission("b", 1), {"_uuid": "c"}, submission("d", 4))
     classified = checks.classify_identities(incoming, stored, ["_uuid"])
-    assert values(classified, "_uuid", "identity") == [("a", "update"), ("b", "conflict"), ("c", "update"), ("d", "new")]
+    assert values(classified, "_uuid", "identity") == [
+        ("a", "update"), ("b", "conflict"), ("c", "update"), ("d", "new")
+    ]
 
 
 def test_masking_leaves_nothing_of_a_value_with_apostrophes(spark):

@@ -55,7 +55,9 @@ def test_an_absent_source_is_null_when_conforming_and_left_out_when_strict(spark
     ]
     rows = texts(spark, {"lga_old": None, "lga": "mill", "unmapped": "x"})
     assert values(columns.map_fields(rows, fields)) == [("Mill", None, "mill", "MILL")]
-    assert columns.map_fields(rows, fields, ["row_id"], strict=True).columns == ["row_id", "district", "as_typed", "shouted"]
+    assert columns.map_fields(rows, fields, ["row_id"], strict=True).columns == [
+        "row_id", "district", "as_typed", "shouted"
+    ]
 
 
 def test_fields_are_cast_and_cut(spark):

@@ -44,7 +44,9 @@ def five_endings(tmp_path_factory):
 
 def test_extracts_are_filed_by_state_and_cycle(spark, five_endings, tmp_path):
     written = publish_partner_extracts(Landing.at(spark, five_endings), str(tmp_path))
-    assert values(written[NETS], "export_id", "household_code", "no_sleep_net_torn") == [(n, "c2-1", "yes") for n in (1, 3, 4, 5)]
+    assert values(written[NETS], "export_id", "household_code", "no_sleep_net_torn") == [
+        (n, "c2-1", "yes") for n in (1, 3, 4, 5)
+    ]
     assert {path.parent.relative_to(tmp_path).as_posix() for path in tmp_path.rglob("*.csv")} == {
         "nets/for_state=UPPER_VALE/for_cycle=C2",
         "treatments/for_state=UPPER_VALE/for_cycle=C2",
@@ -61,7 +63,9 @@ def test_validation_stores_masked_findings_and_stops_their_export(spark, five_en
 def test_a_dry_run_reports_fifteen_tables_per_export(spark, five_endings):
     report = coverage_dry_run(spark, five_endings)
     assert values(report.groupBy("export_id", "would_load").count()) == [(n, n in (1, 3), 15) for n in range(1, 6)]
-    assert values(report.where("export_id = 5 AND row_count = 0"), "sheet", "layer") == [("rosters", "gold"), ("rosters", "restricted")]
+    assert values(report.where("export_id = 5 AND row_count = 0"), "sheet", "layer") == [
+        ("rosters", "gold"), ("rosters", "restricted")
+    ]
 
 
 def test_steps_need_earlier_outputs_and_the_last_can_follow_a_dry_run(spark, five_endings, warehouse):
@@ -82,15 +86,21 @@ def test_steps_need_earlier_outputs_and_the_last_can_follow_a_dry_run(spark, fiv
     ]
     layered = [name for name in warehouse.tables() if not name.startswith(("steps/", "issues/"))]
     assert [values(warehouse.read(name), "export_id") for name in layered] == [[1]] * 15
-    assert values(warehouse.read("gold/coverage_treatments"), "cycle", "child_age", "concatenated_id") == [("Second", 14, "a_1")]
+    assert values(warehouse.read("gold/coverage_treatments"), "cycle", "child_age", "concatenated_id") == [
+        ("Second", 14, "a_1")
+    ]
 
 
 def test_a_renumbering_is_refused_only_against_accepted_exports(spark, warehouse, tmp_path):
     chain = [{"a": 1}, {"a": 2, "b": 1}, {"b": 2, "c": 1}, {"c": 2, "d": 1}, {"d": 2}]
     landing = Landing.at(spark, write_landing(tmp_path / "landing", **campaign(*chain, {"d": 3}, {"a": 1, "e": 2})))
     first = sync_raw_and_clean(landing.where("export_id <= 5"), warehouse, Run())
-    assert values(first.where("blocking"), "export_id", "check_type") == [(2, "identity_conflict"), (4, "identity_conflict")]
-    assert set(values(first.where("NOT blocking"), "check_type", "column_name", "cell_value")) == {("text_cut", "household_name", "***")}
+    assert values(first.where("blocking"), "export_id", "check_type") == [
+        (2, "identity_conflict"), (4, "identity_conflict")
+    ]
+    assert set(values(first.where("NOT blocking"), "check_type", "column_name", "cell_value")) == {
+        ("text_cut", "household_name", "***")
+    }
     everything = sync_raw_and_clean(landing, warehouse, Run())
     assert values(everything.where("blocking"), "export_id") == [2, 4, 6]
     stored = [("a_1", 7), ("b_2", 3), ("c_1", 3), ("d_2", 5), ("e_2", 7)]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
 import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,21 +9,13 @@ from pathlib import Path
 import pytest
 
 import fieldlake
+from fieldlake.cli import folder_jobs
 from fieldlake.expected_sql import expected_sql
 from tests.rough_data import write_rough_copy
 from tests.support import bag, duck, sample_dir
 
-PACKAGE = Path(fieldlake.__file__).parent
-
-
-def job_beside(statement: Path):
-    package = ".".join(statement.parent.relative_to(PACKAGE.parent).parts)
-    modules = [importlib.import_module(f"{package}.{path.stem}") for path in statement.parent.glob("[a-z]*.py")]
-    (job,) = {getattr(module, statement.stem) for module in modules if hasattr(module, statement.stem)}
-    return job
-
-
-JOBS = {statement.stem: job_beside(statement) for statement in sorted(PACKAGE.glob("*/**/*.sql"))}
+JOBS = folder_jobs()
+STATED = [statement.stem for statement in sorted(Path(fieldlake.__file__).parent.glob("*/**/*.sql"))]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +37,7 @@ def results(request, spark, rough):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_statement_without_python_or_cross_joins(results, rough, name):
     found, plan = results[name].result()
     expected = duck(rough, expected_sql(name))

@@ -29,7 +29,9 @@ def assert_maps(spark, function, expected: dict) -> None:
 )
 def test_each_blank_policy_keeps_its_own_spellings(spark, policy, kept):
     spellings = [None, "", " \t", "nan", "NaN", "None", "none", "NA", " x\n"]
-    cleaned = frame(spark, "`odd. name` STRING", [(cell,) for cell in spellings]).select(text.clean("odd. name", policy))
+    cleaned = frame(spark, "`odd. name` STRING", [(cell,) for cell in spellings]).select(
+        text.clean("odd. name", policy)
+    )
     assert [cell for (cell,) in cleaned.collect() if cell is not None] == kept
 
 
@@ -43,7 +45,9 @@ def test_stripping_agrees_with_python_on_random_text(spark):
 
 def test_numbers_are_decimal_text_only(spark):
     numbers = {"+7": 7.0, ".5": 0.5, "5.": 5.0, "1e3": 1000.0, "-3.7": -3.7, "019": 19.0}
-    junk = ["12f", "1d", "0x10", "inf", "NaN", "1e999", "1,200", "6_01_1_1", ".", "e3", "7\n", "\N{DEVANAGARI DIGIT ONE}"]
+    junk = [
+        "12f", "1d", "0x10", "inf", "NaN", "1e999", "1,200", "6_01_1_1", ".", "e3", "7\n", "\N{DEVANAGARI DIGIT ONE}"
+    ]
     assert_maps(spark, casts.to_number, numbers | dict.fromkeys([*junk, None]))
 
 

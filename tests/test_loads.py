@@ -30,7 +30,9 @@ def load(warehouse, folder, survey, **options):
 def amr(spark, tmp_path_factory):
     """Export 1 is sound, with an approved and a rejected household. Export 2 has an orphan, export 3 a repeated row."""
     home = {"meta_rootuuid": "uuid:ra", "state_name": "North", "lga_name": "Mill", "phonenumber": "08001234567"}
-    home |= {"q_western_quranic": "1", "starttime": "2026-03-01T09:15:00.000+01:00", "latitude": "11.7N", "bedroom": "two"}
+    home |= {
+        "q_western_quranic": "1", "starttime": "2026-03-01T09:15:00.000+01:00", "latitude": "11.7N", "bedroom": "two"
+    }
     households = [submission("ua", **home), submission("ub", 2, REJECTED, age_hhead="forty")]
     mothers = [entry("ua", mother_id="M1", mother_name="Ada"), entry("ub", 2, mother_id="M2")]
     children = [entry("ua", status=ON_HOLD, child_id="C1", motherid="M1"), entry("ub", 2, child_id="C2", motherid="M2")]
@@ -51,7 +53,9 @@ def amr(spark, tmp_path_factory):
 def test_bronze_and_silver_take_all_rows_of_sound_exports_and_gold_the_approved(amr):
     warehouse, _ = amr
     for sheet in AMR.sheets:
-        assert values(warehouse.read(AMR.table("bronze", sheet)), "export_id", sheet.root) == [(1, "uuid:ra"), (1, "uuid:ub")]
+        assert values(warehouse.read(AMR.table("bronze", sheet)), "export_id", sheet.root) == [
+            (1, "uuid:ra"), (1, "uuid:ub")
+        ]
         assert values(warehouse.read(AMR.table("silver", sheet)), "root_uuid") == ["uuid:ra", "uuid:ub"]
         gold, restricted = (warehouse.read(AMR.table(layer, sheet)) for layer in ("gold", "restricted"))
         assert values(gold, "root_uuid") == ["uuid:ra"]
@@ -93,9 +97,14 @@ def mortality_folder(tmp_path_factory):
     return write_landing(
         tmp_path_factory.mktemp("mortality"),
         exports=[export(1, "mortality", default_state=" North "), export(2, "mortality")],
-        households=[submission("ua", **home), submission("ub", 2, REJECTED, lga_confirm="ford"), submission("ua", export_id=2)],
+        households=[
+            submission("ua", **home), submission("ub", 2, REJECTED, lga_confirm="ford"), submission("ua", export_id=2)
+        ],
         mothers=[entry("ua", mother_id="W1", birth_month="3", female_position="1.0", mother_age="old")],
-        pregnancies=[entry("ua", preg_id="P1", motherid="W7", **answers), entry("ua", 9, preg_id="P1", motherid="W9", export_id=2)],
+        pregnancies=[
+            entry("ua", preg_id="P1", motherid="W7", **answers),
+            entry("ua", 9, preg_id="P1", motherid="W9", export_id=2),
+        ],
     )
 
 
@@ -107,7 +116,8 @@ def test_mortality_answers_are_recoded_and_mother_codes_repaired(warehouse, mort
         ("North", "Mill", "North Gate", "001 - 100", "8009999999"),
     ]
     assert values(warehouse.read("gold/mortality_mothers"), "lga", "birth_month", "female_id") == [("Mill", "March", 1)]
-    assert values(warehouse.read("gold/mortality_pregnancies"), "mother_code", "birth_form", "pregnancy_form", "day_ended") == [
+    pregnancies = warehouse.read("gold/mortality_pregnancies")
+    assert values(pregnancies, "mother_code", "birth_form", "pregnancy_form", "day_ended") == [
         ("W1", "Born Alive", "Twins", "Don't know")
     ]
     assert values(warehouse.read("bronze/mortality_pregnancies"), "motherid") == ["W7"]
@@ -125,7 +135,12 @@ def test_the_issue_summary_counts_blocking_findings_and_warnings(spark, mortalit
 @pytest.fixture
 def shops_folder(tmp_path):
     """Round `old` approves blank statuses. In the newer round `new`, shop a is edited and shop b withdrawn."""
-    old = [submission("a", lgas="02", age="34"), submission("b", lgas="77"), submission("c", status=""), submission("d", status=ON_HOLD)]
+    old = [
+        submission("a", lgas="02", age="34"),
+        submission("b", lgas="77"),
+        submission("c", status=""),
+        submission("d", status=ON_HOLD),
+    ]
     new = [submission("a2", meta_rootuuid="uuid:a"), submission("b", status=REJECTED), submission("e", status="")]
     return write_landing(
         tmp_path / "landing",
@@ -180,7 +195,9 @@ def test_a_dry_run_leaves_only_its_reports(warehouse, shops_folder):
 
 
 def test_one_export_can_be_loaded_from_frames_under_the_forms_own_headers(spark, warehouse):
-    shop = {"meta/rootUuid": "", "stock/azithromycin": "1.0", "starttime": "2025-06-02T23:15:00-05:00", "Unnamed: 9": ""}
+    shop = {
+        "meta/rootUuid": "", "stock/azithromycin": "1.0", "starttime": "2025-06-02T23:15:00-05:00", "Unnamed: 9": ""
+    }
     sheet = texts(spark, submission("a", status="", **shop)).drop("row_id", "export_id")
     survey, settings = replace(PHARMACY, place_codes=()), RoundSettings(default_cycle="Year 1", blank_is_approved=True)
     load_survey(Landing.of_one_export(survey, {PHARMACIES: sheet}, day(1), settings), survey, warehouse, Run())
@@ -204,7 +221,9 @@ def test_the_map_table_decides_what_is_published(spark, tmp_path):
         mapped("selling", "dropped", map_action="drop"),
         mapped("retired", "retired"),
     ]
-    shops = [submission("a", age="30", gender="Female", phonenumber="0800"), submission("b", experience="2", gender="x")]
+    shops = [
+        submission("a", age="30", gender="Female", phonenumber="0800"), submission("b", experience="2", gender="x")
+    ]
     folder = write_landing(tmp_path, exports=[export(1, "pharmacy")], pharmacies=shops, field_maps=maps)
     described = surveys.map_driven_load(spark, folder).where("column_name NOT RLIKE 'root|export|run'")
     assert values(described) == [

@@ -30,14 +30,18 @@ AS_IF_LARGE = {
 @pytest.fixture
 def a_third_on_one_key(spark):
     uuid = "string(if(id % 3 = 0, 0, id)) AS _submission__uuid"
-    return spark.range(60_000, numPartitions=8).selectExpr("id AS row_id", "1L AS export_id", uuid, "md5(string(id)) AS note")
+    return spark.range(60_000, numPartitions=8).selectExpr(
+        "id AS row_id", "1L AS export_id", uuid, "md5(string(id)) AS note"
+    )
 
 
 def test_a_lookup_splits_a_hot_key_even_before_an_aggregate_on_that_key(spark, a_third_on_one_key):
     main = spark.range(60_000).selectExpr("id AS row_id", "1L AS export_id", "string(id) AS _uuid", "'r' AS root_uuid")
     with settings(spark, AS_IF_LARGE):
         linked = with_household_root(a_third_on_one_key, main)
-        assert "skew=true" in final_plan(linked.groupBy("export_id", "_submission__uuid").agg(F.max("note"), F.max("root_uuid")))
+        assert "skew=true" in final_plan(
+            linked.groupBy("export_id", "_submission__uuid").agg(F.max("note"), F.max("root_uuid"))
+        )
 
 
 def test_appending_splits_a_hot_id(spark, a_third_on_one_key):

@@ -28,8 +28,18 @@ def every_combination(spark):
             CAUSES,
             {"007", *UNANSWERED},
         ),
-        ("If x = 'yes' then y must not be blank.", rules.required("r", "y", when=rules.has("x", "yes")), ["yes"], UNANSWERED),
-        ("if x=other then y should be blank", rules.forbidden("r", "y", when=rules.has("x", "other")), ["no other"], ANSWERED),
+        (
+            "If x = 'yes' then y must not be blank.",
+            rules.required("r", "y", when=rules.has("x", "yes")),
+            ["yes"],
+            UNANSWERED,
+        ),
+        (
+            "if x=other then y should be blank",
+            rules.forbidden("r", "y", when=rules.has("x", "other")),
+            ["no other"],
+            ANSWERED,
+        ),
         ("y must be blank if x = yes", rules.forbidden("r", "y", when=rules.has("x", "YES")), ["yes"], ANSWERED),
         (
             "y must not be blank if x = yes or x = no",
@@ -45,8 +55,18 @@ def every_combination(spark):
         ),
         ("x > 0 then y must not be blank", rules.required("r", "y", when=rules.above("x", 0)), ["1", "2"], UNANSWERED),
         ("x = 0 then y must not be blank", rules.required("r", "y", when=rules.equals("x", 0)), ["0.0"], UNANSWERED),
-        ("y must be blank except if x = yes", rules.forbidden("r", "y", when=~rules.has("x", "yes")), CAUSES[1:], ANSWERED),
-        ("y must not be blank if x has a response", rules.required("r", "y", when=rules.answered("x")), CAUSES[:5], UNANSWERED),
+        (
+            "y must be blank except if x = yes",
+            rules.forbidden("r", "y", when=~rules.has("x", "yes")),
+            CAUSES[1:],
+            ANSWERED,
+        ),
+        (
+            "y must not be blank if x has a response",
+            rules.required("r", "y", when=rules.answered("x")),
+            CAUSES[:5],
+            UNANSWERED,
+        ),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -58,7 +78,9 @@ def test_a_rule_and_its_sentence_fail_on_the_same_rows(every_combination, senten
 
 
 def test_parts_of_a_compound_sentence_are_independent():
-    parts = rules_from_sentence("r", "If a = x then b, c/d must not be blank else a = y then b must be blank. e must be blank")
+    parts = rules_from_sentence(
+        "r", "If a = x then b, c/d must not be blank else a = y then b must be blank. e must be blank"
+    )
     assert [(rule.rule_id, rule.targets) for rule in parts] == [("r.1", ("b", "c_d")), ("r.2", ("b",)), ("r.3", ("e",))]
 
 

@@ -88,7 +88,9 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
 
 def test_any_text_survives_a_review_file_under_any_label(spark, tmp_path):
     cells = [cell for cell in (*AWKWARD_CELLS, "lone\rreturn", '"', "x" * 50_000) if cell != ""]
-    rows = frame(spark, "note STRING, label STRING", [(cell, label) for cell in cells for label in ("a/É\n" * 99, "..")])
+    rows = frame(
+        spark, "note STRING, label STRING", [(cell, label) for cell in cells for label in ("a/É\n" * 99, "..")]
+    )
     assert values(write_review_files(rows, f"{tmp_path}/out", {"for_label": "label"})) == values(rows)
     assert values(read_review_files(spark, f"{tmp_path}/out")) == values(rows)
 

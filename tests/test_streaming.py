@@ -60,14 +60,17 @@ def exports(spark):
     return Landing.at(spark, str(sample_dir())).exports_with(HOUSEHOLDS)
 
 
-def test_gold_does_not_depend_on_batches_and_rootless_rows_are_kept_once(spark, exports, warehouse, tmp_path, monkeypatch):
+def test_gold_does_not_depend_on_batches_and_rootless_rows_are_kept_once(
+    spark, exports, warehouse, tmp_path, monkeypatch
+):
     def start():
         stream = arriving_sheet(spark, str(tmp_path), "households", households.GOLD_COLUMNS)
         wait_for(households.follow_gold(stream, exports, warehouse))
 
     feed_in_thirds(tmp_path, ["households"], start, monkeypatch)
     assert_like_statement(warehouse.read(households.GOLD).drop("exported_at"), "stream_gold_upsert")
-    rootless = Landing.at(spark, str(sample_dir())).linked([HOUSEHOLDS])[HOUSEHOLDS].where("root_uuid IS NULL")
+    ids = Landing.at(spark, str(sample_dir())).rows(HOUSEHOLDS, "_uuid", "meta_rootuuid")
+    rootless = ids.where("_uuid IS NULL AND meta_rootuuid IS NULL")
     assert values(warehouse.read(households.ROOTLESS), "row_id") == values(rootless, "row_id") != []
 
 

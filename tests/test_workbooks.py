@@ -71,7 +71,9 @@ def test_a_damaged_file_gives_no_cell_and_is_recorded_with_its_reason(spark, war
 
 
 def test_sheets_are_routed_by_headers_or_by_name(spark, tmp_path):
-    mortality = {"p": [["preg_id", "mother_id"]], "f": [["female_position", "_uuid", "_parent_index"]], "m": [["_uuid"]]}
+    mortality = {
+        "p": [["preg_id", "mother_id"]], "f": [["female_position", "_uuid", "_parent_index"]], "m": [["_uuid"]]
+    }
     books = [
         workbook(1, amr_file([["a"], [], ["b"]], notes=[["_UUID"]])),
         workbook(2, xlsx({"a": [["_uuid"]], "b": [["_uuid"]]})),
@@ -126,11 +128,16 @@ def test_the_archive_keeps_each_file_once_and_finds_the_first_copy(spark, wareho
 def test_later_files_overwrite_households_and_their_child_count(spark, tmp_path):
     mothers = [["M1", "a"], ["M1", "b"]]
     first = amr_file(
-        [["a", None, APPROVED, "H1", "Mill", 40], ["b", None, APPROVED, " H2 ", "nan", "3.5", "2025-03-01T09:15:00+01"]],
+        [
+            ["a", None, APPROVED, "H1", "Mill", 40],
+            ["b", None, APPROVED, " H2 ", "nan", "3.5", "2025-03-01T09:15:00+01"],
+        ],
         mothers,
         [["C1", "M1", "a"], ["C2", "M1", "a"], ["C1", "M1", "b"]],
     )
-    edited = amr_file([["a2", "uuid:a", APPROVED, "H1", None, "41.0"], ["b", None, REJECTED]], [["M1", "a2"]], [["C1", "M1", "a2"]])
+    edited = amr_file(
+        [["a2", "uuid:a", APPROVED, "H1", None, "41.0"], ["b", None, REJECTED]], [["M1", "a2"]], [["C1", "M1", "a2"]]
+    )
     with_orphan = amr_file([["a", None, APPROVED, "H9"]], children=[["C1", "M9", "a"]])
     assert values(workbook_layered_load(spark, landing_of(tmp_path, first, edited, with_orphan))) == [
         ("uuid:a", 2, "H1", None, 41, None, 1),
@@ -159,7 +166,9 @@ def test_bad_files_are_set_aside_with_a_reason_and_a_rerun_adds_no_gold(spark, w
     for _ in range(2):
         report = load_workbooks(books, AMR_SHORT_FORM, warehouse, Run())
     name_of = dict(values(books, "workbook_id", "file_name"))
-    refused = {(name_of[book], check) for book, check in values(report.findings.where("blocking"), "export_id", "check_type")}
+    refused = {
+        (name_of[book], check) for book, check in values(report.findings.where("blocking"), "export_id", "check_type")
+    }
     assert refused == {(name, name.removesuffix(".xlsx")) for name in name_of.values() if name != "good.xlsx"}
     assert archived_files(warehouse, "amr").count() == len(name_of)
     assert values(warehouse.read("gold/amr_households"), "root_uuid") == ["uuid:a"]
