@@ -35,7 +35,7 @@ def value_counts(cells: DataFrame, by: Sequence[str] = (), *, count_blanks: bool
 
 def cleaned_counts(raw_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`value_counts` of raw cells after cleaning, which in long form is one expression for all columns."""
-    return value_counts(compute_once(raw_cells, cell_value=clean("cell_value")), by)
+    return value_counts(compute_once(raw_cells.where("cell_value != ''"), cell_value=clean("cell_value")), by)
 
 
 def blank_counts(raw_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

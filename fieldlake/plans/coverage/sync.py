@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldlake.model import Run, Sheet, Survey, source_columns
@@ -56,39 +56,32 @@ def _own_faults(keys: Mapping[Sheet, DataFrame], exports: DataFrame, stored: Dat
     return union_all(faults)
 
 
-def _older_rivals(households: DataFrame) -> DataFrame:
-    """`export_id` and `rival`: an older export that gives one of its uuids another index.
-
-    Rows are first reduced to one per export and uuid, so however often a uuid is repeated, its history
-    is no longer than the list of exports.
-    """
-    indexes = F.struct(F.min("_index").alias("lowest"), F.max("_index").alias("highest"))
-    held = households.groupBy("_uuid", *EXPORT_AGE).agg(indexes.alias("indexes"))
-    before = Window.partitionBy("_uuid").orderBy(*EXPORT_AGE).rowsBetween(Window.unboundedPreceding, -1)
-    rivals = F.expr(
-        "filter(earlier, e -> e.indexes.lowest != indexes.highest OR e.indexes.highest != indexes.lowest).export_id"
-    )
-    return (
-        held.withColumn("earlier", F.collect_list(F.struct("export_id", "indexes")).over(before))
-        .select("export_id", F.explode(rivals).alias("rival"))
-        .distinct()
-    )
+def _contradicting(claims: DataFrame, counts: Column) -> DataFrame:
+    """The exports that give a uuid another index than one of the older exports for which `counts` holds."""
+    older = Window.partitionBy("_uuid").orderBy(*EXPORT_AGE).rowsBetween(Window.unboundedPreceding, -1)
+    lowest, highest = F.col("lowest"), F.col("highest")
+    lowest_before, highest_before = F.min(F.when(counts, lowest)), F.max(F.when(counts, highest))
+    differs = (lowest_before.over(older) != highest) | (highest_before.over(older) != lowest)
+    return claims.withColumn("differs", differs).where("differs").select("export_id").distinct()
 
 
 def _renumbered(households: DataFrame, folder: str) -> DataFrame:
-    """The exports that have an accepted older rival. A refused rival does not count.
+    """The exports that contradict an accepted older one. Contradicting a refused one does no harm.
 
-    Each pass accepts the exports that have no undecided rival left and refuses their younger rivals.
-    The passes work on export ids only, and there are at most half as many as one round has exports.
+    An export that contradicts no older one at all is certainly accepted, so each pass refuses those that
+    contradict such an export and then looks again without them. One pass is nearly always enough. Rows
+    are first reduced to one per export and uuid, so a uuid's history is no longer than the list of exports.
     """
-    undecided = materialize(_older_rivals(households), folder)
-    refused = [undecided.select("export_id").limit(0)]
-    while not undecided.isEmpty():
-        waiting = undecided.selectExpr("export_id AS rival")
-        losers = undecided.join(waiting, "rival", "left_anti").select("export_id").distinct()
-        refused.append(losers)
-        remaining = undecided.join(losers, "export_id", "left_anti").join(losers.toDF("rival"), "rival", "left_anti")
-        undecided = materialize(remaining, folder)
+    indexes = [F.min("_index").alias("lowest"), F.max("_index").alias("highest")]
+    history = Window.partitionBy("_uuid")
+    contested = F.min("lowest").over(history) != F.max("highest").over(history)
+    claims = households.groupBy("_uuid", *EXPORT_AGE).agg(*indexes).withColumn("contested", contested)
+    claims = materialize(claims.where("contested"), folder)
+    refused = [claims.select("export_id").limit(0)]
+    while not (doubtful := materialize(_contradicting(claims, F.lit(True)), folder)).isEmpty():
+        marked = claims.join(doubtful.withColumn("doubtful", F.lit(True)), "export_id", "left")
+        refused.append(materialize(_contradicting(marked, F.isnull("doubtful")), folder))
+        claims = claims.join(refused[-1], "export_id", "left_anti")
     return union_all(refused)
 
 

@@ -52,9 +52,24 @@ class Files:
             self._system.delete(draft, False)
             raise FileExistsError(path)
 
-    def discard(self, own_folder: str) -> None:
-        """Remove a uniquely named folder that this run has made itself."""
-        self._system.delete(self._path(own_folder), True)
+
+class OwnFolders(Files):
+    """Folders that one piece of work makes for itself. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self._made: list[str] = []
+
+    def new(self, prefix: str) -> str:
+        """A path that nothing has used before: `prefix` and a random ending."""
+        path = prefix + uuid.uuid4().hex
+        self._made.append(path)
+        return path
+
+    def discard(self) -> None:
+        """Remove the folders that `new` has given out."""
+        for path in self._made:
+            self._system.delete(self._path(path), True)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -81,11 +96,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new shared folder for intermediate tables, removed when the block ends."""
-    folder = new_folder(spark, "scratch")
+    root = shared_root(spark)
+    own = OwnFolders(spark, root)
     try:
-        yield folder
+        yield own.new(f"{root}/fieldlake/scratch-")
     finally:
-        Files(spark, folder).discard(folder)
+        own.discard()
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

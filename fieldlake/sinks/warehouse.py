@@ -8,6 +8,7 @@ DataFrame that they already hold stays valid. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import posixpath
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.operators.merge import upsert
-from fieldlake.sinks.folders import Files, new_folder
+from fieldlake.sinks.folders import Files, OwnFolders, new_folder
 
 
 class MissingTable(LookupError):
@@ -54,7 +55,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files = Files(spark, self.root)
+        self._files = Files(spark, self.root)
         self._committing = threading.Lock()
 
     @classmethod
@@ -103,17 +104,16 @@ class Warehouse:
         try:
             yield publication
         except BaseException:
-            for folder in publication.written:
-                self.files.discard(folder)
+            publication.written.discard()
             raise
         if publication.changed:
             self._commit(publication)
 
     def _newest_manifest(self) -> tuple[int, dict[str, StoredTable]]:
-        newest = self.files.last_name(f"{self.root}/manifests/*.json")
+        newest = self._files.last_name(f"{self.root}/manifests/*.json")
         if newest is None:
             return 0, {}
-        listed = json.loads(self.files.read_text(f"{self.root}/manifests/{newest}"))
+        listed = json.loads(self._files.read_text(f"{self.root}/manifests/{newest}"))
         return int(newest.removesuffix(".json")), {name: StoredTable(**table) for name, table in listed.items()}
 
     def _commit(self, publication: Publication) -> None:
@@ -122,7 +122,7 @@ class Warehouse:
             if raced := [name for name in publication.changed if tables.get(name) != publication.before.get(name)]:
                 raise ConcurrentWrite(f"{raced} changed during run {publication.run_id}; nothing was published")
             listed = {name: asdict(table) for name, table in (tables | publication.changed).items()}
-            self.files.create_text(f"{self.root}/manifests/{number + 1:010d}.json", json.dumps(listed))
+            self._files.create_text(f"{self.root}/manifests/{number + 1:010d}.json", json.dumps(listed))
 
 
 class Publication:
@@ -133,7 +133,7 @@ class Publication:
         self.run_id = run_id
         self.before = warehouse.tables()
         self.changed: dict[str, StoredTable] = {}
-        self.written: list[str] = []
+        self.written = OwnFolders(warehouse.spark, warehouse.root)
 
     def create(self, name: str, schema: StructType) -> StoredTable:
         """Declare an empty table if it is missing. A stored table is returned as it is."""
@@ -180,9 +180,8 @@ class Publication:
         return [row[0] for row in stored.join(rows, list(key), "left_semi").select("_folder").distinct().collect()]
 
     def _write(self, name: str, rows: DataFrame, schema: StructType, beside: Sequence[str]) -> DataFrame:
-        folder = uuid.uuid4().hex
-        path = f"{self.warehouse.root}/{name}/{folder}"
-        self.written.append(path)
+        path = self.written.new(f"{self.warehouse.root}/{name}/")
         rows.write.parquet(path)
+        folder = posixpath.basename(path)
         self.changed[name] = StoredTable(schema.jsonValue(), [*beside, folder], self.run_id)
         return self.warehouse.scan(name, schema, [folder])

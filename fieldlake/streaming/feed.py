@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,30 @@ from fieldlake.sinks.warehouse import Publication, Warehouse
 # Keeps the first batch after a long stop from being the whole backlog.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that starts in this block, where the session has none. A query keeps those it began with.
+
+    State is never evicted here, so it belongs on disk and not on the heap. Adaptive execution cannot
+    resize a stateful stage, so its partitions follow the size of the cluster.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def arriving(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     """A landing table as a stream of the Parquet files that appear in it, with a declared schema."""
@@ -59,7 +84,8 @@ def publish_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish_once).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+    with _state_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
