@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.operators.joins import lookup
-from fieldlake.sinks.folders import materialize, scratch_folder
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -33,9 +33,15 @@ def value_counts(cells: DataFrame, by: Sequence[str] = (), *, count_blanks: bool
     return counted.groupBy(*by, "column_name", "cell_value").agg(F.count("*").alias("value_count"))
 
 
+def filled_cells(raw_cells: DataFrame) -> DataFrame:
+    """Raw cells cleaned, without the blank ones. In long form that is one expression for all columns."""
+    cleaned = compute_once(raw_cells.where("cell_value != ''"), cell_value=clean("cell_value"))
+    return cleaned.where("cell_value IS NOT NULL")
+
+
 def cleaned_counts(raw_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`value_counts` of raw cells after cleaning, which in long form is one expression for all columns."""
-    return value_counts(compute_once(raw_cells.where("cell_value != ''"), cell_value=clean("cell_value")), by)
+    """The `value_counts` of `filled_cells`."""
+    return value_counts(filled_cells(raw_cells), by)
 
 
 def blank_counts(raw_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

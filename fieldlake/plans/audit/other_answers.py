@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize, scratch_folder
+from fieldlake.functions.recodes import capitalize_first
 from fieldlake.functions.text import clean, is_answered
 from fieldlake.operators.columns import long_cells
 from fieldlake.operators.joins import join_on, lookup, stack_sheets
 from fieldlake.operators.reuse import compute_once, shared
-from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, PHARMACIES, TREATMENTS
 
@@ -30,6 +31,9 @@ MISSPELT_LENGTHS = (6, 30)
 # A category is worth a label once this many submissions fall into it.
 CANDIDATE_SUBMISSIONS = 3
 
+# An answer that makes up this share of its category is the label for it. Otherwise the keyword is.
+TYPICAL_SHARE = 0.5
+
 _QUESTION = ["sheet", "column_name"]
 
 
@@ -63,7 +67,7 @@ def categorize(answers: DataFrame) -> DataFrame:
     """Put each distinct `answer` to a question (`sheet`, `column_name`) under the commonest keyword that it contains.
 
     Answers are weighed by their `submission_count`. Adds `category` (null for an answer without words),
-    the category's commonest answer as `suggested_label`, `category_submissions` and `is_candidate`.
+    its `suggested_label`, `category_submissions` and `is_candidate`.
     """
     # A long answer travels as its digest, not once with each of its words.
     keyed = answers.withColumn("answer_key", F.md5("answer"))
@@ -72,14 +76,13 @@ def categorize(answers: DataFrame) -> DataFrame:
     options = join_on(mentions, _keywords(words), [*_QUESTION, "word"])
     coded = lookup(keyed, options, [*_QUESTION, "answer_key"], category=_commonest("keyword", "keyword_uses"))
     coded = materialize(coded.drop("answer_key"))
-    described = lookup(
-        coded,
-        coded,
-        [*_QUESTION, "category"],
-        suggested_label=_commonest("answer", "submission_count"),
-        category_submissions=F.sum("submission_count"),
-    ).fillna({"category_submissions": 0})
-    return described.withColumn("is_candidate", F.col("category_submissions") >= CANDIDATE_SUBMISSIONS)
+    total = F.sum("submission_count")
+    typical = F.when(F.max("submission_count") >= TYPICAL_SHARE * total, _commonest("answer", "submission_count"))
+    label = capitalize_first(F.coalesce(typical, "category"))
+    described = lookup(coded, coded, [*_QUESTION, "category"], suggested_label=label, category_submissions=total)
+    return described.fillna({"category_submissions": 0}).withColumn(
+        "is_candidate", F.col("category_submissions") >= CANDIDATE_SUBMISSIONS
+    )
 
 
 def code_other_answers(spark: SparkSession, data_dir: str) -> DataFrame:

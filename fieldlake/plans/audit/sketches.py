@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.functions.text import clean
-from fieldlake.operators.reuse import compute_once
+from fieldlake.operators.columns import long_cells
+from fieldlake.operators.profile import filled_cells
 from fieldlake.plans.fieldwork.timing import timed_interviews
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
@@ -30,21 +30,22 @@ TRACKED_VALUES = 10_000
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per survey and household column, the filled cells and about how many different values they hold."""
     landing = Landing.at(spark, data_dir)
-    questions = landing.questions(HOUSEHOLDS)
-    sketched = [
-        F.struct(
-            F.count(name).alias("filled_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(name, HLL_BUCKET_BITS)).alias("distinct_estimate"),
-        ).alias(name)
-        for name in questions
-    ]
+    questions, surveys = landing.questions(HOUSEHOLDS), landing.surveys_with(HOUSEHOLDS)
+    raw = long_cells(landing.rows(HOUSEHOLDS, *questions, context=["survey"], raw=True), questions, ["survey"])
+
+    def sketch(survey: str) -> Column:
+        value = F.when(F.col("survey") == survey, F.col("cell_value"))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_BUCKET_BITS)).alias("distinct_estimate")
+        return F.struct(F.lit(survey).alias("survey"), F.count(value).alias("filled_rows"), estimate)
+
+    # Spark sorts a task's input once it holds more than 128 groups of sketches, so surveys share a group.
     return (
-        landing.rows(HOUSEHOLDS, *questions, context=["survey"])
-        .groupBy("survey")
-        .agg(*sketched)
-        .unpivot("survey", questions, "column_name", "summary")
-        .select("survey", "column_name", "summary.*")
+        filled_cells(raw)
+        .groupBy("column_name")
+        .agg(F.array(*map(sketch, surveys)).alias("sketches"))
+        .select("column_name", F.inline("sketches"))
         .where("filled_rows > 0")
+        .select("survey", "column_name", "filled_rows", "distinct_estimate")
     )
 
 
@@ -59,8 +60,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_placeholder_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that are far too frequent in columns that should be nearly unique: placeholders and shared logins."""
-    raw = Landing.at(spark, data_dir).long_cells(HOUSEHOLDS, NEARLY_UNIQUE_QUESTIONS)
-    cells = compute_once(raw, cell_value=clean("cell_value")).where("cell_value IS NOT NULL")
+    cells = filled_cells(Landing.at(spark, data_dir).long_cells(HOUSEHOLDS, NEARLY_UNIQUE_QUESTIONS))
     # No more values than this can reach even half of the suspect share.
     most_suspects = round(2 / SUSPECT_SHARE)
     frequent = F.expr(f"approx_top_k(cell_value, {most_suspects}, {TRACKED_VALUES})")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize, new_folder, scratch_folder
 from fieldlake.model import Field, Run, Sheet, source_columns
 from fieldlake.operators.approval import cascade_approval, keep_approved
 from fieldlake.operators.columns import map_fields
@@ -18,7 +19,6 @@ from fieldlake.operators.places import decode_places
 from fieldlake.operators.rules import Rule, evaluate_rules, rule_columns
 from fieldlake.plans.loads.layers import labels_of
 from fieldlake.session import together
-from fieldlake.sinks.folders import materialize, new_folder, scratch_folder
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing

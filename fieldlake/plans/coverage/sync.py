@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize, materialize_all, scratch_folder
 from fieldlake.model import Run, Sheet, Survey, source_columns
 from fieldlake.operators.approval import cascade_approval, keep_approved
 from fieldlake.operators.checks import overlong_values, unmatched_keys
@@ -24,7 +25,6 @@ from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.gate import empty_sheets
 from fieldlake.plans.loads.layers import labels_of
 from fieldlake.session import together
-from fieldlake.sinks.folders import materialize, materialize_all, scratch_folder
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, ROW_AGE, Landing
 from fieldlake.surveys.coverage import COVERAGE

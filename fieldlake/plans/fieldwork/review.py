@@ -7,13 +7,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize, new_folder, scratch_folder
 from fieldlake.functions.casts import to_number
 from fieldlake.functions.text import has_choice, holds, is_answered
 from fieldlake.operators.approval import APPROVED, REJECTED
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.ranking import first_per_key, running_totals
 from fieldlake.plans.fieldwork.timing import MINUTE_MS, WORKING_HOURS, timed_interviews
-from fieldlake.sinks.folders import materialize, new_folder, scratch_folder
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
 

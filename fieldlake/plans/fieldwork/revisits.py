@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize
 from fieldlake.functions.casts import to_number
 from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import is_answered
@@ -13,7 +14,6 @@ from fieldlake.operators.components import connected_components
 from fieldlake.operators.joins import join_on, lookup
 from fieldlake.operators.proximity import similar_neighbours
 from fieldlake.operators.reuse import compute_once
-from fieldlake.sinks.folders import materialize
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
 

@@ -7,12 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize
 from fieldlake.functions.casts import clock_millis, to_clock
 from fieldlake.operators.approval import REJECTED
 from fieldlake.operators.joins import join_on
 from fieldlake.operators.ranking import exact_median, running_totals
 from fieldlake.operators.reuse import compute_once
-from fieldlake.sinks.folders import materialize
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize
 from fieldlake.functions.keys import lenient_id
 from fieldlake.operators.approval import is_approved, keep_approved, keep_approved_roots
 from fieldlake.operators.checks import broken_exports
@@ -12,7 +13,6 @@ from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.joins import lookup
 from fieldlake.operators.merge import first_arrivals
 from fieldlake.operators.ranking import last_per_key
-from fieldlake.sinks.folders import materialize
 from fieldlake.sources.landing import EXPORT_AGE, ROW_AGE, Landing
 from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.sheets import HOUSEHOLDS, PHARMACIES

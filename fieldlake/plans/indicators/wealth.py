@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import Files, new_folder
 from fieldlake.functions.recodes import TICKED
 from fieldlake.functions.text import has_choice, holds
 from fieldlake.operators.approval import keep_approved
-from fieldlake.sinks.folders import Files, new_folder
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.common import ASSETS
 from fieldlake.surveys.sheets import HOUSEHOLDS

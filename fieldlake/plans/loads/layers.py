@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize
 from fieldlake.functions.text import holds
 from fieldlake.model import Approval, Run, Sheet, Survey, source_columns
 from fieldlake.operators.approval import is_approved
@@ -32,7 +33,6 @@ from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_to_main, with
 from fieldlake.operators.joins import first_in_file, lookup
 from fieldlake.operators.places import LISTED, decode_places, export_labels
 from fieldlake.session import together
-from fieldlake.sinks.folders import materialize
 from fieldlake.sources.landing import EXPORT_AGE, Landing
 
 # The export's own settings, which fields may name as sources beside the form's questions.

@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.issues import blocked_exports, stamp_findings
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.gate import check_survey, delivered_rows
 from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
 from fieldlake.session import together
-from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, Landing

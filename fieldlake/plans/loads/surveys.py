@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.model import Run, Sheet, Survey, source_columns
 from fieldlake.operators.approval import keep_approved
 from fieldlake.operators.columns import map_fields
@@ -19,7 +20,6 @@ from fieldlake.plans.loads.gate import key_findings
 from fieldlake.plans.loads.layers import EXPORT_CONTEXT, to_gold, to_silver, to_typed
 from fieldlake.plans.loads.load import load_survey
 from fieldlake.session import together
-from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.field_maps import with_maps

@@ -11,13 +11,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import new_folder
 from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.columns import cast_fields, drop_like
 from fieldlake.operators.joins import stack_sheets, union_all
 from fieldlake.operators.merge import first_arrivals
 from fieldlake.plans.staging.stage import REVIEW_ONLY, mapped_sheets, write_sheets
 from fieldlake.sinks.database import Database
-from fieldlake.sinks.folders import new_folder
 from fieldlake.sinks.review_files import read_review_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, Landing

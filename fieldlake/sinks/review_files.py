@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldlake.sinks.folders import Files
+from fieldlake.folders import Files
 
 # Standard CSV: a header line, doubled quotes inside quoted cells, and no trimming.
 CSV_DIALECT = {

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldlake.folders import Files, OwnFolders, new_folder
 from fieldlake.operators.merge import upsert
-from fieldlake.sinks.folders import Files, OwnFolders, new_folder
 
 
 class MissingTable(LookupError):

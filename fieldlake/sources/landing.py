@@ -169,7 +169,7 @@ class Landing:
 
     def exports_with(self, sheet: Sheet) -> DataFrame:
         """The chosen exports whose survey has the sheet."""
-        return self.exports.where(F.col("survey").isin(self._surveys_with(sheet)))
+        return self.exports.where(F.col("survey").isin(self.surveys_with(sheet)))
 
     def delivered_columns(self, sheet: Sheet) -> DataFrame:
         """`export_id` and `column_name` for every header that the export's own form has on the sheet."""
@@ -204,7 +204,7 @@ class Landing:
         """Those of some rows of a sheet that belong to `exports_with` it."""
         if self._chosen is None:
             return rows.join(self.exports_with(sheet), "export_id", "left_semi")
-        surveys = self._surveys_with(sheet)
+        surveys = self.surveys_with(sheet)
         ids = ", ".join(str(export_id) for export_id, survey in self._chosen.items() if survey in surveys)
         return rows.where(f"export_id IN ({ids or 'NULL'})")
 
@@ -212,7 +212,8 @@ class Landing:
         """The `stack_keys` of some sheets, among which each repeat's ancestors must be."""
         return link_keys({sheet: self.rows(sheet, *sheet.key_columns) for sheet in sheets})
 
-    def _surveys_with(self, sheet: Sheet) -> list[str]:
+    def surveys_with(self, sheet: Sheet) -> list[str]:
+        """Names of the surveys that have the sheet."""
         return [survey for survey, sheets in self.layout.items() if sheet in sheets]
 
     @cached_property

@@ -7,8 +7,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from fieldlake.folders import Files
 from fieldlake.functions.names import quoted
-from fieldlake.sinks.folders import Files
 
 # Survey answers compress so well that this much Parquet is a second's work to clean and recode.
 BYTES_PER_TASK = 2**20

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.functions.names import quoted
 from fieldlake.operators.columns import normalize_blanks
 from fieldlake.sinks.warehouse import Publication, Warehouse
@@ -84,8 +85,22 @@ def publish_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish_once).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
-        return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+    return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
+
+
+def publish_aggregate(
+    groups: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """Start a query that keeps a streaming aggregation in a table, by upserting the groups that each batch changed."""
+
+    def write(changed: DataFrame, publication: Publication) -> None:
+        # An upsert reads its rows more than once, and each reading would update the state again.
+        with scratch_folder(warehouse.spark) as scratch:
+            publication.upsert(table, materialize(changed, scratch), key)
+
+    warehouse.create(table, groups.schema)
+    with _state_defaults(groups.sparkSession):
+        return publish_batches(groups, warehouse, table, write, every, mode="update")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

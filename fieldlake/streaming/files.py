@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.operators.joins import union_all
 from fieldlake.session import together
-from fieldlake.sinks.folders import materialize, scratch_folder
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources import workbooks
 from fieldlake.sources.landing import SCHEMAS

@@ -17,7 +17,7 @@ from fieldlake.operators.reuse import compute_once
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing
-from fieldlake.streaming.feed import arriving_sheet, publish_batches, wait_for
+from fieldlake.streaming.feed import arriving_sheet, publish_aggregate, publish_batches, wait_for
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
 GOLD, ROOTLESS, DAILY = "gold/live_households", "quarantine/rootless_households", "monitor/daily_submissions"
@@ -88,12 +88,7 @@ def follow_daily_counts(
         .groupBy(*day)
         .agg(F.count_if(fact == "submitted").alias("submission_count"), F.count_if(fact == "late").alias("late_count"))
     )
-
-    def write(changed: DataFrame, publication: Publication) -> None:
-        publication.upsert(DAILY, changed, day)
-
-    warehouse.create(DAILY, counts.schema)
-    return publish_batches(counts, warehouse, "daily_submissions", write, every, mode="update")
+    return publish_aggregate(counts, warehouse, DAILY, day, every)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

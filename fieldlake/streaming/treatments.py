@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldlake.operators.approval import keep_approved
 from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.issues import as_findings, mask_findings
+from fieldlake.operators.joins import join_on, union_all
 from fieldlake.operators.rules import Rule, answered, evaluate_rules, has, required, rule_columns, tally_rules
 from fieldlake.sinks.warehouse import Publication, Warehouse
-from fieldlake.streaming.feed import arriving_sheet, publish_batches, wait_for
+from fieldlake.streaming.feed import arriving_sheet, publish_aggregate, publish_batches, wait_for
 from fieldlake.surveys.sheets import HOUSEHOLDS, TREATMENTS
 
-LINKED, FINDINGS, TALLIES = "gold/live_treatments", "issues/live_treatments", "monitor/treatment_rules"
+ARRIVED, LINKED = "silver/live_arrivals", "gold/live_treatments"
+FINDINGS, TALLIES = "issues/live_treatments", "monitor/treatment_rules"
 
 HOUSEHOLD_COLUMNS = (*HOUSEHOLDS.root_columns, HOUSEHOLDS.status, "unique_code", "community_name")
 CHILD_COLUMNS = (TREATMENTS.uuid, TREATMENTS.status, "child_idd", "drug_offer")
@@ -31,42 +33,55 @@ MONITORED_RULES = (
 RULE_COLUMNS = rule_columns(MONITORED_RULES)
 
 
-def follow_links(
-    households: DataFrame, treatments: DataFrame, warehouse: Warehouse, every: str | None = None, salts: int = 4
-) -> StreamingQuery:
-    """Append each approved child to `LINKED` with its approved household, as soon as both have arrived.
-
-    Whichever comes first waits in the join's state, across restarts too.
-
-    Args:
-        salts: over how many state partitions one household's children are spread; the household is kept
-            in each. Adaptive execution cannot split a hot key in a stream. Fixed once the query has run.
-    """
+def _arrivals(households: DataFrame, treatments: DataFrame) -> DataFrame:
+    """The approved rows of both sheets as one stream. Each has either a `household` or a `child`."""
     parents = with_root(keep_approved(households, HOUSEHOLDS)).selectExpr(
         "export_id",
         "_uuid AS uuid",
-        f"explode(sequence(0, {salts - 1})) AS salt",
-        "row_id AS household_row_id",
-        "root_uuid",
-        "unique_code AS household_code",
-        "community_name AS settlement_code",
+        "struct(row_id, root_uuid, unique_code AS household_code, community_name AS settlement_code) AS household",
     )
     children = keep_approved(treatments, TREATMENTS).selectExpr(
+        "export_id", "_submission__uuid AS uuid", "struct(row_id, child_idd AS child_id, drug_offer) AS child"
+    )
+    return union_all([parents, children])
+
+
+def _pairs(for_children: DataFrame, for_households: DataFrame) -> DataFrame:
+    children = for_children.where("child IS NOT NULL").drop("household")
+    households = for_households.where("household IS NOT NULL").drop("child")
+    return join_on(children, households, ["export_id", "uuid"]).selectExpr(
+        "child.row_id AS child_row_id",
+        "household.row_id AS household_row_id",
         "export_id",
-        "_submission__uuid AS uuid",
-        f"pmod(hash(row_id), {salts}) AS salt",
-        "row_id AS child_row_id",
-        "child_idd AS child_id",
-        "drug_offer",
+        "household.root_uuid",
+        "household.household_code",
+        "household.settlement_code",
+        "child.child_id",
+        "child.drug_offer",
     )
-    columns = "child_row_id household_row_id export_id root_uuid household_code settlement_code child_id drug_offer"
-    pairs = children.join(parents, ["export_id", "uuid", "salt"]).select(*columns.split())
 
-    def write(batch: DataFrame, publication: Publication) -> None:
-        publication.append(LINKED, batch)
 
-    warehouse.create(LINKED, pairs.schema)
-    return publish_batches(pairs, warehouse, "live_treatments", write, every)
+def _link_batch(batch: DataFrame, publication: Publication) -> None:
+    """A pair is written by the batch that brings its second half."""
+    new = publication.append(ARRIVED, batch)
+    exports_in_batch = F.col("export_id").between(*new.agg(F.min("export_id"), F.max("export_id")).first())
+    earlier = publication.warehouse.read(ARRIVED).where(exports_in_batch)
+    publication.append(LINKED, union_all([_pairs(new, union_all([earlier, new])), _pairs(earlier, new)]))
+
+
+def follow_links(
+    households: DataFrame, treatments: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append each approved child to `LINKED` with its approved household, as soon as both have arrived.
+
+    Either may come first by any length of time, so every row has to be remembered. A stream-stream join
+    would keep them all in its state store, with a hot household in a single partition. They wait in the
+    table `ARRIVED` instead, where a batch reads only its own exports and a hot key can be split.
+    """
+    arrivals = _arrivals(households, treatments)
+    warehouse.create(ARRIVED, arrivals.schema)
+    warehouse.create(LINKED, _pairs(arrivals, arrivals).schema)
+    return publish_batches(arrivals, warehouse, "live_treatments", _link_batch, every)
 
 
 def follow_rules(
@@ -74,18 +89,13 @@ def follow_rules(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Append every masked finding to `FINDINGS`, and keep running counts per export and rule in `TALLIES`."""
     findings = as_findings(mask_findings(evaluate_rules(treatments, rules)), layer="stream", sheet=TREATMENTS.name)
-    tallies = tally_rules(treatments, rules)
 
     def log(batch: DataFrame, publication: Publication) -> None:
         publication.append(FINDINGS, batch.withColumn("_run_id", F.lit(publication.run_id)))
 
-    def count(changed: DataFrame, publication: Publication) -> None:
-        publication.upsert(TALLIES, changed, ["export_id", "rule_id"])
-
-    warehouse.create(TALLIES, tallies.schema)
     return (
         publish_batches(findings, warehouse, "treatment_findings", log, every),
-        publish_batches(tallies, warehouse, "treatment_tallies", count, every, mode="update"),
+        publish_aggregate(tally_rules(treatments, rules), warehouse, TALLIES, ["export_id", "rule_id"], every),
     )
 
 

@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from fieldlake.model import Field, Run
+from fieldlake.functions.recodes import labels
+from fieldlake.model import Field, Run, Sheet, Survey
 from fieldlake.operators.approval import ON_HOLD, REJECTED
 from fieldlake.plans.loads import surveys
 from fieldlake.plans.loads.load import load_survey
@@ -208,6 +209,25 @@ def test_one_export_can_be_loaded_from_frames_under_the_forms_own_headers(spark,
         load_survey(without_status, survey, warehouse, Run())
 
 
+def test_a_survey_of_ones_own_needs_only_a_declaration(spark, warehouse):
+    farms = Sheet("farms")
+    plots = Sheet("plots", parent=farms, code="plot_no")
+    fields = {
+        farms: [
+            Field("district", ("district", "district_confirm")), Field("Farmer's phone no.", "phone", identifier=True)
+        ],
+        plots: [Field("plot_no"), Field("crop", recode=labels({"mz": "Maize"})), Field("size.ha", "ha", type="double")],
+    }
+    harvest = Survey("harvest", fields, inherited=("district",))
+    sheets = {
+        farms: texts(spark, submission("a", meta_rootuuid="", district_confirm="Mill", phone="0800")),
+        plots: texts(spark, entry("a", plot_no="1", crop="MZ", ha=".5")),
+    }
+    load_survey(Landing.of_one_export(harvest, sheets, day(1)), harvest, warehouse, Run())
+    assert values(warehouse.read("gold/harvest_plots"), "district", "crop", "`size.ha`") == [("Mill", "Maize", 0.5)]
+    assert [name for name in warehouse.tables() if name.startswith("restricted")] == ["restricted/harvest_farms"]
+
+
 def test_the_map_table_decides_what_is_published(spark, tmp_path):
     def mapped(source, name, **others):
         row = {"survey": "pharmacy", "sheet": "pharmacies", "map_action": " Keep", "is_identifier": False}

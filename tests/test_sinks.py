@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fieldlake.sinks import folders
+from fieldlake import folders
 from fieldlake.sinks.database import Database
 from fieldlake.sinks.review_files import read_review_files, write_review_files
 from fieldlake.sinks.stages import StageFolder

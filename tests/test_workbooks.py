@@ -11,9 +11,11 @@ from fieldlake.operators.approval import APPROVED, REJECTED
 from fieldlake.plans.intake import files
 from fieldlake.plans.loads.workbooks import load_workbooks, workbook_layered_load
 from fieldlake.sinks.archive import MANIFEST, archive_files, archived_files
+from fieldlake.sources.landing import RoundSettings
 from fieldlake.sources.workbooks import landed_files
 from fieldlake.sources.xlsx import ROWS_PER_BLOCK
 from fieldlake.surveys.amr import AMR_SHORT_FORM
+from fieldlake.surveys.coverage import COVERAGE
 from tests.support import Xml, day, landed, values, workbook, write_landing, xlsx
 
 MAIN = ["_uuid", "meta/rootUuid", "_validation_status", "unique_code", "lga_name", "age", "start"]
@@ -174,3 +176,17 @@ def test_bad_files_are_set_aside_with_a_reason_and_a_rerun_adds_no_gold(spark, w
     assert values(warehouse.read("gold/amr_households"), "root_uuid") == ["uuid:a"]
     unmapped = values(warehouse.read("bronze/amr_households"), "_other_cells")
     assert unmapped == ['[{"header":"New question","value":"kept"}]'] * 2
+
+
+def test_a_coverage_file_is_decoded_with_the_list_of_its_round(spark, warehouse):
+    links = ["_submission__uuid", "_submission__validation_status"]
+    sheets = {
+        name: [[code, *links], [1, "a", APPROVED]]
+        for name, code in {"child_info": "child_id", "net_repeat": "net_id", "child_infoo": "child_idd"}.items()
+    }
+    sheets["campaign"] = [[*MAIN[:4], "states", "lgas"], ["a", None, APPROVED, "C3-1", 2, 201]]
+    books = spark.createDataFrame(landed("workbooks", [workbook(1, xlsx(sheets), "coverage")]))
+    line = {"round_name": "north", "state_label": "North", "lga_code": "201", "lga_label": "Mill"}
+    locations = spark.createDataFrame(landed("locations", [line]))
+    load_workbooks(books, COVERAGE, warehouse, Run(), settings=RoundSettings("north"), locations=locations)
+    assert values(warehouse.read("gold/coverage_nets"), "state", "lga", "cycle") == [("North", "Mill", "Third")]
