@@ -17,9 +17,10 @@ SELECT *, coalesce(meta_rootuuid, 'uuid:' || _uuid) AS root,
        coalesce(_validation_status = 'validation_status_approved', false) AS approved
 FROM @cleaned_sheet($1)
 
--- expression repeat_sheet: a cleaned repeat with its root, given the column (or NULL) that comes first, and own approval
+-- expression repeat_sheet: a cleaned repeat with its root (from the given column first) and its own approval
 SELECT r.*,
-       coalesce($2, (SELECT h.root FROM household_rows h WHERE h.export_id = r.export_id AND h._uuid = r._submission__uuid
+       coalesce($2, (SELECT h.root FROM household_rows h
+           WHERE h.export_id = r.export_id AND h._uuid = r._submission__uuid
                      ORDER BY h.row_id DESC LIMIT 1)) AS root,
        coalesce(_submission__validation_status = 'validation_status_approved', false) AS approved
 FROM @cleaned_sheet($1) r
@@ -68,7 +69,8 @@ CASE @integer_text($1) WHEN '99' THEN 'Don''t know' ELSE @integer_text($1) END
 upper(left($1, 1)) || substr($1, 2)
 
 -- expression wall_clock: leading date and time, with a space between
-CASE WHEN regexp_matches($1, '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d') THEN left($1, 10) || ' ' || substr($1, 12, 8) ELSE $1 END
+CASE WHEN regexp_matches($1, '^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d') THEN left($1, 10) || ' ' || substr($1, 12, 8)
+    ELSE $1 END
 
 -- expression time_of_day: a real time with its zone's hours
 CASE WHEN regexp_full_match($1, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?')
@@ -121,7 +123,8 @@ FROM dated_exports e
 -- table export_headers: the non-null headers of each export's first entry for a sheet
 SELECT * FROM (
     SELECT export_id, entry.sheet AS sheet, unnest(entry.headers) AS header
-    FROM (SELECT export_id, entry FROM (SELECT export_id, unnest(sheets) AS entry, generate_subscripts(sheets, 1) AS place FROM exports)
+    FROM (SELECT export_id, entry
+        FROM (SELECT export_id, unnest(sheets) AS entry, generate_subscripts(sheets, 1) AS place FROM exports)
           QUALIFY place = min(place) OVER (PARTITION BY export_id, entry.sheet)))
 WHERE header IS NOT NULL
 
@@ -207,17 +210,20 @@ SELECT line_id, round_name, @clean(state_code) AS state_code, @clean(state_label
 FROM locations
 
 -- expression listed_label: as a list of one, the label of the round's last line with the cell of row h as its code
-SELECT [l.$2_label] FROM code_lines l WHERE l.round_name = h.round_name AND l.$2_code = h.$1 ORDER BY l.line_id DESC LIMIT 1
+SELECT [l.$2_label] FROM code_lines l WHERE l.round_name = h.round_name AND l.$2_code = h.$1
+ORDER BY l.line_id DESC LIMIT 1
 
 -- table decoded_households: coverage households with their place labels
 SELECT h.*,
        CASE WHEN @digits(h.states) THEN coalesce(
-           (SELECT arg_max(l.state_label, l.line_id) FROM code_lines l WHERE l.round_name = h.round_name AND l.state_code = h.states),
+           (SELECT arg_max(l.state_label, l.line_id) FROM code_lines l
+               WHERE l.round_name = h.round_name AND l.state_code = h.states),
            (SELECT arg_max(l.state_label, l.line_id) FROM code_lines l
             WHERE l.round_name = h.round_name AND @digits(l.lga_code) AND left(l.lga_code, -2) = h.states),
            h.states)
        ELSE coalesce(
-           (SELECT arg_min(l.state_label, l.line_id) FROM code_lines l WHERE l.round_name = h.round_name AND l.state_code = h.states),
+           (SELECT arg_min(l.state_label, l.line_id) FROM code_lines l
+               WHERE l.round_name = h.round_name AND l.state_code = h.states),
            h.states) END AS state_decoded,
        coalesce(@listed_label(lgas, lga), [h.lgas])[1] AS lga_decoded,
        coalesce(@listed_label(wards, ward), [h.wards])[1] AS ward_decoded,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.text import holds
 from fieldlake.model import Run
 from fieldlake.operators.ranking import top_per_group
+from fieldlake.operators.reuse import shared
 
 MASK = "***"
 
@@ -92,6 +93,8 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
 def digest(findings: DataFrame, per_check: int) -> DataFrame:
     """The first findings of each sheet and check, with `finding_no`, `total_findings` and `not_shown`."""
     check = ["sheet", "check_type"]
+    # Findings are few beside the rows that were checked, so shuffling them is cheaper than checking twice.
+    findings = shared(findings.repartition("row_id"))
     totals = findings.groupBy(*check).agg(F.count("*").alias("total_findings"))
     shown = top_per_group(findings, check, ["row_id"], per_check, "finding_no")
     return shown.join(totals, check).withColumn("not_shown", F.greatest(F.col("total_findings") - per_check, F.lit(0)))

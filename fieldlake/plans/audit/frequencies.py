@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import to_integer
@@ -10,7 +10,7 @@ from fieldlake.functions.text import strip
 from fieldlake.operators.approval import is_approved, keep_approved
 from fieldlake.operators.columns import long_cells, names_like
 from fieldlake.operators.hierarchy import with_root
-from fieldlake.operators.joins import lookup, stack_sheets, union_all
+from fieldlake.operators.joins import stack_sheets, union_all
 from fieldlake.operators.profile import cleaned_counts, commonest_values, value_counts
 from fieldlake.operators.reuse import compute_once, shared
 from fieldlake.sources.landing import Landing
@@ -36,12 +36,14 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions per export and validation status, beside the export's total and the distinct ones that pass."""
     landing, context = Landing.at(spark, data_dir), ["survey", "blank_is_approved"]
     rows = with_root(union_all(landing.rows(sheet, *sheet.link_columns, context=context) for sheet in MAIN_SHEETS))
-    passing = rows.where(is_approved(HOUSEHOLDS, F.col("blank_is_approved")))
     status = F.coalesce(HOUSEHOLDS.status, F.lit("(blank)")).alias("validation_status")
-    counts = rows.groupBy("export_id", status, "survey").agg(F.count("*").alias("row_count"))
-    totalled = counts.withColumn("total_rows", F.sum("row_count").over(Window.partitionBy("export_id")))
-    with_roots = lookup(totalled, passing, ["export_id"], approved_roots=F.count_distinct("root_uuid"))
-    return with_roots.fillna({"approved_roots": 0})
+    passing_root = F.when(is_approved(HOUSEHOLDS, F.col("blank_is_approved")), F.col("root_uuid")).alias("passing_root")
+    tally = shared(rows.groupBy("export_id", status, "survey", passing_root).count())
+    per_status = tally.groupBy("export_id", "validation_status", "survey").agg(F.sum("count").alias("row_count"))
+    per_export = tally.groupBy("export_id").agg(
+        F.sum("count").alias("total_rows"), F.count_distinct("passing_root").alias("approved_roots")
+    )
+    return per_status.join(per_export, "export_id")
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

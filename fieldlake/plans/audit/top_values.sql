@@ -1,5 +1,7 @@
+-- The rows that frequencies.top_values must return.
 SELECT export_id, sheet, column_name, cell_value, count(*) AS value_count,
-       row_number() OVER (PARTITION BY export_id, sheet, column_name ORDER BY count(*) DESC, cell_value)::INTEGER AS value_rank,
+       row_number() OVER (PARTITION BY export_id, sheet, column_name ORDER BY count(*) DESC, cell_value)::INTEGER
+           AS value_rank,
        count(*) OVER (PARTITION BY export_id, sheet, column_name) AS distinct_values
 FROM filled_cells JOIN export_sheets USING (export_id, sheet)
 WHERE survey = 'mortality' AND CASE sheet

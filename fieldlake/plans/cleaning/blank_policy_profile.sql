@@ -1,3 +1,4 @@
+-- The rows that values.blank_policy_profile must return.
 SELECT sheet, column_name, count(*) AS row_count, count(*) FILTER (cell_value IS NULL) AS raw_blanks,
        count(*) FILTER (spelling = '') AS audit_blanks,
        count(*) FILTER (spelling IN ('', 'nan', 'None')) AS cell_blanks,

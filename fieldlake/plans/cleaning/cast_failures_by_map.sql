@@ -1,3 +1,4 @@
+-- The rows that by_map.cast_failures_by_map must return.
 WITH recoded AS (
     SELECT export_id, row_id, map_id, db_name, db_type, is_identifier, @recoded(cell_value) AS answer
     FROM filled_cells

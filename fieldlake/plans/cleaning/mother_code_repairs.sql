@@ -1,3 +1,4 @@
+-- The rows that links.mother_code_repairs must return.
 SELECT export_id, count(*) AS pregnancy_count,
        count(*) FILTER (structural_code IS NOT NULL AND motherid IS NULL) AS blank_count,
        count(*) FILTER (structural_code <> motherid) AS different_count,

@@ -1,3 +1,4 @@
+-- The rows that values.parse_numeric_answers must return.
 SELECT column_name, cell_value, count(*) AS row_count, @number(cell_value) AS as_double,
        @whole(cell_value, INTEGER) AS exact_int, @truncated(cell_value, INTEGER) AS truncated_int,
        coalesce(@number(cell_value) > 0, false) AS is_positive, @digits(cell_value) AS all_digits

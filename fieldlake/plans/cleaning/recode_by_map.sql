@@ -1,3 +1,4 @@
+-- The rows that by_map.recode_by_map must return.
 WITH answers AS (
     SELECT survey, sheet, column_name, cell_value, count(*) AS row_count
     FROM filled_cells JOIN export_sheets USING (export_id, sheet) GROUP BY ALL

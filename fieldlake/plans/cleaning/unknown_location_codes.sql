@@ -1,3 +1,4 @@
+-- The rows that places.unknown_location_codes must return.
 WITH cells(export_id, column_name, cell, decoded, label) AS (
     SELECT export_id, 'lgas', lgas, lga_decoded, @listed_label(lgas, lga) FROM decoded_households h
     UNION ALL SELECT export_id, 'wards', wards, ward_decoded, @listed_label(wards, ward) FROM decoded_households h

@@ -1,3 +1,4 @@
+-- The rows that steps.coverage_full_run must return.
 WITH extracted AS (
     SELECT t.export_id, count(*) AS pairs,
            count(*) FILTER (NOT @answered(drug_offer) OR (@has(drug_offer, 'yes') AND NOT @answered(swallow))

@@ -1,3 +1,4 @@
+-- The rows that sync.coverage_raw_clean_sync must return.
 WITH RECURSIVE candidates AS (
     SELECT export_id, row_number() OVER (ORDER BY export_age) AS turn
     FROM checked_keys k

@@ -1,3 +1,4 @@
+-- The rows that extracts.export_labelled_stages must return.
 SELECT row_id, export_id,
        coalesce(replace(upper(arg_min(state_decoded, row_id) OVER (PARTITION BY export_id)), ' ', '_'), 'UNKNOWN_STATE')
            AS state_label,

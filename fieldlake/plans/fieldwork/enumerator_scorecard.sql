@@ -1,3 +1,4 @@
+-- The rows that timing.enumerator_scorecard must return.
 SELECT round_name, coalesce(h.enum_id, '(blank)') AS enum_id, count(*) AS interview_count,
        count(*) FILTER (_validation_status = 'validation_status_not_approved') AS rejected_count,
        count(duration_ms) AS timed_count, count(*) FILTER (duration_ms < 15 * 60000) AS rushed_count,

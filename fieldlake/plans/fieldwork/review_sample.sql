@@ -1,3 +1,4 @@
+-- The rows that review.review_sample must return.
 WITH firsts AS (
     SELECT row_id, round_name, coalesce(enum_id, '(blank)') AS enum_id, root AS root_uuid
     FROM exported_households WHERE is_latest AND root IS NOT NULL

@@ -1,3 +1,4 @@
+-- The rows that progress.sampling_frame_progress must return.
 WITH planned AS (
     SELECT * FROM code_lines
     WHERE settlement_code IS NOT NULL
@@ -9,7 +10,9 @@ WITH planned AS (
     FROM exported_households WHERE is_latest AND survey = 'coverage' AND community_name IS NOT NULL GROUP BY ALL
 )
 SELECT round_name, settlement_code, line_id IS NOT NULL AS on_list, settlement_label,
-       @whole(sample_count, BIGINT) AS planned_count, coalesce(sent, 0) AS submitted_count, coalesce(passed, 0) AS approved_count,
-       CASE WHEN planned_count > approved_count THEN planned_count - approved_count WHEN planned_count IS NOT NULL THEN 0 END
+       @whole(sample_count, BIGINT) AS planned_count, coalesce(sent, 0) AS submitted_count,
+       coalesce(passed, 0) AS approved_count,
+       CASE WHEN planned_count > approved_count THEN planned_count - approved_count
+           WHEN planned_count IS NOT NULL THEN 0 END
            AS shortfall
 FROM planned FULL JOIN visited USING (round_name, settlement_code)

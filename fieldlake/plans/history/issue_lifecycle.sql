@@ -1,3 +1,4 @@
+-- The rows that changes.issue_lifecycle must return.
 WITH shown AS (
     SELECT * FROM (
         SELECT round_name, root, export_id, export_age, is_latest,

@@ -1,7 +1,10 @@
+-- The rows that changes.submission_history must return.
 WITH lasts AS (
-    SELECT * FROM exported_households WHERE root IS NOT NULL QUALIFY row_id = max(row_id) OVER (PARTITION BY export_id, root)
+    SELECT * FROM exported_households WHERE root IS NOT NULL
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY export_id, root)
 ), runs AS (
-    SELECT *, export_no - row_number() OVER (PARTITION BY round_name, root, _uuid, _validation_status ORDER BY export_no) AS run
+    SELECT *, export_no - row_number() OVER (PARTITION BY round_name, root, _uuid, _validation_status
+               ORDER BY export_no) AS run
     FROM lasts
 )
 SELECT round_name, root AS root_uuid,

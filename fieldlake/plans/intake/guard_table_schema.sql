@@ -1,5 +1,7 @@
+-- The rows that headers.guard_table_schema must return.
 WITH declared AS (
-    SELECT survey, sheet, coalesce(list(DISTINCT @column(source_header)) FILTER (source_header <> ''), []) AS table_columns
+    SELECT survey, sheet, coalesce(list(DISTINCT @column(source_header)) FILTER (source_header <> ''), [])
+               AS table_columns
     FROM field_maps GROUP BY ALL
 ), batches AS (
     SELECT export_id, sheet, list(DISTINCT @column(header)) AS sent

@@ -1,6 +1,8 @@
+-- The rows that headers.mapping_drift must return.
 WITH fed AS (
     SELECT e.export_id, m.*, EXISTS (
-        SELECT 1 FROM export_headers h WHERE h.export_id = e.export_id AND h.sheet = m.sheet AND h.header = m.source_header
+        SELECT 1 FROM export_headers h
+        WHERE h.export_id = e.export_id AND h.sheet = m.sheet AND h.header = m.source_header
     ) AS present
     FROM exports e JOIN maps_in_force m USING (survey)
 ), entries(export_id, sheet, check_type, entry) AS (
@@ -12,5 +14,6 @@ WITH fed AS (
           WHERE NOT starts_with(header, 'Unnamed:') AND NOT EXISTS (
               SELECT 1 FROM field_maps m WHERE m.survey = e.survey AND m.sheet = h.sheet AND m.source_header = h.header)
 )
-SELECT export_id, sheet, check_type, count(*)::INTEGER AS name_count, string_agg(entry, ', ' ORDER BY entry) AS name_list
+SELECT export_id, sheet, check_type, count(*)::INTEGER AS name_count,
+       string_agg(entry, ', ' ORDER BY entry) AS name_list
 FROM entries GROUP BY ALL

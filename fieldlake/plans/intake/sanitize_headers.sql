@@ -1,3 +1,4 @@
+-- The rows that headers.sanitize_headers must return.
 WITH listed AS (
     SELECT export_id, sheet_no::INTEGER AS sheet_no, generate_subscripts(entry.headers, 1)::INTEGER AS header_no,
            unnest(entry.headers) AS header

@@ -1,3 +1,4 @@
+-- The rows that surveys.amr_layered_load must return.
 SELECT c.root AS root_uuid, c.child_id AS child_code, c.export_id, c.motherid AS mother_code,
        h.state_name AS state, h.lga_name AS lga, h.ward_name AS ward, h.community_label AS community,
        h.survey_cycle AS cycle, @date(c.child_dob) AS child_dob, @whole(c.ari_count, INTEGER) AS no_ari,

@@ -1,5 +1,7 @@
+-- The rows that surveys.coverage_layered_load must return.
 WITH filled AS (
-    SELECT export_id FROM checked_keys WHERE approved AND root_approved GROUP BY export_id HAVING count(DISTINCT sheet) = 4
+    SELECT export_id FROM checked_keys WHERE approved AND root_approved GROUP BY export_id
+    HAVING count(DISTINCT sheet) = 4
 )
 SELECT t.root AS root_uuid, t.child_idd AS child_id, t.export_id, h.unique_code AS household_code,
        h.lga_decoded AS lga, h.ward_decoded AS ward, h.community_decoded AS community,

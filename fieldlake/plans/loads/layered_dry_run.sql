@@ -1,3 +1,4 @@
+-- The rows that surveys.layered_dry_run must return.
 SELECT e.export_id, e.sheet, layer,
        (SELECT count(*) FROM checked_keys k
         WHERE k.export_id = e.export_id AND k.sheet = e.sheet AND (k.root_approved OR layer IN ('bronze', 'silver'))

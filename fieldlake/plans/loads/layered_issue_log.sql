@@ -1,3 +1,4 @@
+-- The rows that surveys.layered_issue_log must return.
 WITH layered AS (
     SELECT *, unnest(if(root_approved, ['silver', 'gold'], ['silver'])) AS layer,
            coalesce(root, 'None') || if(sheet = 'households', '', ' | ' || coalesce(code, 'None')) AS own_key,

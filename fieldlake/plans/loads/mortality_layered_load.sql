@@ -1,3 +1,4 @@
+-- The rows that surveys.mortality_layered_load must return.
 SELECT p.root AS root_uuid, p.preg_id AS pregnancy_code, p.export_id, p.repaired_code AS mother_code,
        h.state_placed AS state, h.lga_placed AS lga, h.ward_placed AS ward,
        CASE lower(p.q114_pregnancy_outcome) WHEN 'alive' THEN 'Born Alive' WHEN 'dead' THEN 'Born dead'

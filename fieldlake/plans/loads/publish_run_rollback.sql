@@ -1,3 +1,4 @@
+-- The rows that drills.publish_run_rollback must return.
 WITH runs AS (
     SELECT export_id, export_age > min(export_age) OVER (PARTITION BY round_name) AS in_run_two
     FROM sound_exports WHERE survey = 'amr'

@@ -1,3 +1,4 @@
+-- The rows that drills.upsert_by_root must return.
 WITH sides AS (
     SELECT * FROM exported_households WHERE root IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY root, export_no = 1 ORDER BY export_age DESC, row_id DESC) = 1

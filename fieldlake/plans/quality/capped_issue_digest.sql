@@ -1,3 +1,4 @@
+-- The rows that skip_logic.capped_issue_digest must return.
 WITH checked(sheet, row_id, export_id, code, amount) AS (
     SELECT 'households', row_id, export_id, unique_code, age_hhead FROM household_rows
     UNION ALL SELECT 'mothers', row_id, export_id, household_id, mother_age FROM mother_rows

@@ -1,3 +1,4 @@
+-- The rows that keys.duplicate_codes must return.
 WITH repeated AS (
     SELECT export_id, sheet, column_name, cell_value, count(*) AS holders
     FROM filled_cells

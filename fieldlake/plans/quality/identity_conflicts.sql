@@ -1,7 +1,9 @@
+-- The rows that keys.identity_conflicts must return.
 WITH known AS (SELECT * FROM exported_households QUALIFY row_id = max(row_id) OVER (PARTITION BY export_id, _uuid)),
 met AS (
     SELECT h.export_id, h._uuid,
-           CASE WHEN k.row_id IS NULL THEN 'new' WHEN k._index IS NOT DISTINCT FROM h._index THEN 'update' ELSE 'conflict' END AS kind
+           CASE WHEN k.row_id IS NULL THEN 'new' WHEN k._index IS NOT DISTINCT FROM h._index THEN 'update'
+               ELSE 'conflict' END AS kind
     FROM exported_households h LEFT JOIN known k ON k.export_id = h.previous_export_id AND k._uuid = h._uuid
     WHERE h._uuid IS NOT NULL
 )

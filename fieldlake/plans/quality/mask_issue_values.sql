@@ -1,3 +1,4 @@
+-- The rows that skip_logic.mask_issue_values must return.
 WITH findings AS (
     SELECT *, '[' || column_name || '] unexpected value ''' AS opening, '''' AS ending FROM filled_cells
     WHERE column_name IN ('household_head', 'own_phone', 'television')
@@ -7,7 +8,8 @@ WITH findings AS (
     WHERE column_name IN ('household_headname', 'name_questionnaire') AND @digits(cell_value)
 ), judged AS (
     SELECT *, regexp_matches(lower(opening || cell_value || ending),
-                             '\[[^\]]*(name|phone|gps|geopoint|latitude|longitude|altitude|precision|image)[^\]]*\]') AS value_masked,
+                             '\[[^\]]*(name|phone|gps|geopoint|latitude|longitude|altitude|precision|image)[^\]]*\]')
+                                 AS value_masked,
            if(value_masked, '***', cell_value) AS shown
     FROM findings
 )

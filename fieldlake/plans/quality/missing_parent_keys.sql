@@ -1,3 +1,4 @@
+-- The rows that keys.missing_parent_keys must return.
 SELECT export_id, sheet, count(DISTINCT uuid) AS missing_keys, count(uuid) AS missing_rows,
        count(*) FILTER (uuid IS NULL) AS blank_rows,
        array_to_string(list_sort(list(DISTINCT uuid) FILTER (uuid IS NOT NULL))[:10], ',') AS examples

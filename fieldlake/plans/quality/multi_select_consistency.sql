@@ -1,3 +1,4 @@
+-- The rows that consistency.multi_select_consistency must return.
 WITH answers AS (
     SELECT q.export_id, q.column_name AS question, substr(o.column_name, length(q.column_name) + 2) AS choice,
            @has(q.cell_value, choice) AS chosen, coalesce(@clean(o.cell_value) IN ('1', '1.0'), false) AS flagged

@@ -1,3 +1,4 @@
+-- The rows that keys.quality_gate_report must return.
 SELECT e.export_id, e.survey, count(*) FILTER (is_blank) AS blank_key_rows,
        count(DISTINCT (sheet, root, code)) FILTER (is_repeated) AS duplicate_keys,
        count(*) FILTER (is_repeated) AS duplicate_rows, count(*) FILTER (is_orphan) AS orphan_rows,

@@ -1,3 +1,4 @@
+-- The rows that consistency.roster_treatment_match must return.
 WITH listed AS (
     SELECT export_id, _submission__uuid AS submission_uuid, child_label, count(*) AS listed,
            count(*) FILTER (@number(is_eligible) = 1) AS eligible

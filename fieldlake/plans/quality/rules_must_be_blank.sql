@@ -1,3 +1,4 @@
+-- The rows that skip_logic.rules_must_be_blank must return.
 WITH ruled_out(row_id, export_id, rule_id, column_name, cell) AS (
     SELECT row_id, export_id, 'b1', 'witness_name', witness_name FROM exported_households WHERE @has(witness, 'no')
     UNION ALL SELECT row_id, export_id, 'b2', 'shared_toilet', shared_toilet FROM exported_households

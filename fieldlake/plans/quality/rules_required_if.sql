@@ -1,3 +1,4 @@
+-- The rows that skip_logic.rules_required_if must return.
 WITH due(row_id, export_id, rule_id, column_name, cell) AS (
     SELECT row_id, export_id, 'c1', 'witness_name', witness_name FROM exported_households WHERE @has(witness, 'yes')
     UNION ALL SELECT row_id, export_id, 'c2', 'other_water_source', other_water_source FROM exported_households
@@ -13,11 +14,13 @@ WITH due(row_id, export_id, rule_id, column_name, cell) AS (
               WHERE @number(no_eligible_children) = 0
     UNION ALL SELECT row_id, export_id, 'c7', 'hh_education_level', hh_education_level FROM exported_households
               WHERE @number(q_western_western) = 1
-    UNION ALL SELECT row_id, export_id, 'c8', 'max_amount', max_amount FROM exported_households WHERE @answered(min_amount)
+    UNION ALL SELECT row_id, export_id, 'c8', 'max_amount', max_amount FROM exported_households
+              WHERE @answered(min_amount)
     UNION ALL SELECT row_id, export_id, 'c9', unnest(['name_questionnaire', 'household_relationship']),
                      unnest([name_questionnaire, household_relationship]) FROM exported_households
               WHERE @has(household_head, 'no')
-    UNION ALL SELECT row_id, export_id, 'c9', 'age_hhead', age_hhead FROM exported_households WHERE @has(household_head, 'yes')
+    UNION ALL SELECT row_id, export_id, 'c9', 'age_hhead', age_hhead FROM exported_households
+              WHERE @has(household_head, 'yes')
 )
 SELECT row_id, rule_id, column_name, export_id
 FROM due SEMI JOIN asked_columns USING (export_id, column_name)

@@ -149,8 +149,8 @@ def capped_issue_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     misfit = F.isnotnull("amount") & F.isnull(to_integer("amount"))
     failed = F.array(F.when(F.isnull("code"), "blank_code"), F.when(misfit, "type"))
-    findings = stack_sheets(rows).withColumn("check_type", F.explode(failed)).where("check_type IS NOT NULL")
-    return digest(findings, FINDINGS_SHOWN_PER_CHECK).select(
+    checks = stack_sheets(rows).select("sheet", "row_id", "export_id", F.explode(failed).alias("check_type"))
+    return digest(checks.where("check_type IS NOT NULL"), FINDINGS_SHOWN_PER_CHECK).select(
         "sheet", "check_type", "finding_no", "row_id", "export_id", "total_findings", "not_shown"
     )
 

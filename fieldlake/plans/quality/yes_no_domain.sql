@@ -1,3 +1,4 @@
+-- The rows that skip_logic.yes_no_domain must return.
 SELECT sheet, row_id, column_name, export_id, cell_value
 FROM filled_cells
 WHERE lower(cell_value) NOT IN ('0', '1', '0.0', '1.0', 'yes', 'no', 'nan', 'none')

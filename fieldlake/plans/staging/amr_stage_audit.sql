@@ -1,3 +1,4 @@
+-- The rows that stage.amr_stage_audit must return.
 SELECT c.row_id, c.export_id, c.child_id AS child_code, m.mother_id AS mother_code, h.unique_code AS household_code,
        h.state_name AS state, h.lga_name AS lga, h.ward_name AS ward, h.survey_cycle AS cycle,
        @flag(c.current_feeding_mode_breastfeeding, 'Yes', 'No') AS breastfeeding,

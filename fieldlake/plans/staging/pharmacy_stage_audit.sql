@@ -1,3 +1,4 @@
+-- The rows that stage.pharmacy_stage_audit must return.
 WITH staged AS (
     SELECT export_id, column_name,
            CASE WHEN column_name IN ('signed_consent', 'antibiotics', 'selling') THEN @yes_no(cell_value)
@@ -11,7 +12,8 @@ WITH staged AS (
     WHERE sheet = 'pharmacies'
 )
 SELECT export_id, column_name, staged_value AS cell_value, count(*) AS value_count,
-       row_number() OVER (PARTITION BY export_id, column_name ORDER BY count(*) DESC, staged_value)::INTEGER AS value_rank
+       row_number() OVER (PARTITION BY export_id, column_name ORDER BY count(*) DESC, staged_value)::INTEGER
+           AS value_rank
 FROM staged WHERE staged_value IS NOT NULL
 GROUP BY export_id, column_name, staged_value
 QUALIFY value_rank <= 50

@@ -149,9 +149,15 @@ class Landing:
         return self.where("next_export_id IS NULL")
 
     def of(self, survey: Survey, rounds: Sequence[str] | None = None) -> Landing:
-        """Keep one survey's exports, in all rounds or the named ones."""
+        """Keep one survey's exports, in all rounds or the named ones. A named round without any is an error."""
         chosen = replace(self, layout={survey.name: survey.sheets}).where(F.col("survey") == survey.name)
-        return chosen if rounds is None else chosen.where(F.col("round_name").isin(list(rounds)))
+        if rounds is None:
+            return chosen
+        chosen = chosen.where(F.col("round_name").isin(list(rounds)))
+        known = {name for (name,) in chosen.exports.select("round_name").distinct().take(len(rounds))}
+        if unknown := sorted(set(rounds) - known):
+            raise ValueError(f"Survey {survey.name!r} has no exports in the rounds {unknown}")
+        return chosen
 
     @cached_property
     def exports(self) -> DataFrame:

@@ -25,7 +25,12 @@ def _numbered(*names: str) -> Recode:
     return labels({code: name for number, name in enumerate(names, 1) for code in (f"{number}", f"{number}.0")})
 
 
-month_name = _numbered(*"January February March April May June July August September October November December".split())
+# The published labels of the form's coded answers.
+month_name = _numbered(
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+babies_carried = _numbered("Single", "Twins", "Triplet", "Quadruplets")
 pregnancy_outcome = labels({"alive": "Born Alive", "dead": "Born dead", "miscarriage": "Miscarriage and Abortion"})
 school_level = labels({"no_school": "No school", "basic": "Basic", "middle": "Middle", "college": "College"})
 
@@ -68,7 +73,7 @@ MORTALITY = Survey(
             Field("mother_code", "motherid"),
             Field("pregnancy_code", "preg_id"),
             Field("pregnancy_id", "c_id", integer_text, "int"),
-            Field("pregnancy_form", "q113_pregnancy_type", _numbered("Single", "Twins", "Triplet", "Quadruplets")),
+            Field("pregnancy_form", "q113_pregnancy_type", babies_carried),
             Field("birth_form", "q114_pregnancy_outcome", pregnancy_outcome),
             Field("child_name", "q116_child_name", identifier=True),
             Field("child_gender", "q117_child_sex", capitalize_first),

@@ -189,6 +189,11 @@ def test_a_new_column_is_refused_before_any_layer_is_written(spark, warehouse, s
     assert not {"bronze", "silver", "gold"} & {path.name for path in Path(warehouse.root).iterdir()}
 
 
+def test_a_mistyped_round_is_an_error(warehouse, shops_folder):
+    with pytest.raises(ValueError, match="olde"):
+        load(warehouse, shops_folder, PHARMACY, rounds=["new", "olde"])
+
+
 def test_a_dry_run_leaves_only_its_reports(warehouse, shops_folder):
     report = load(warehouse, shops_folder, PHARMACY, dry_run=True)
     assert [path.name for path in Path(warehouse.root).iterdir()] == ["runs"]
