@@ -12,8 +12,8 @@ from fieldlake.functions.keys import shown
 from fieldlake.functions.recodes import look_up
 from fieldlake.model import Sheet
 from fieldlake.operators.issues import MASK
-from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup
-from fieldlake.operators.reuse import compute_once, shared
+from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, stack_sheets
+from fieldlake.operators.reuse import compute_once
 
 
 def key_defects(keys: DataFrame, sheets: Sequence[Sheet], *, blanks_match: bool = False) -> DataFrame:
@@ -63,12 +63,18 @@ def broken_exports(keys: DataFrame, sheets: Sequence[Sheet]) -> DataFrame:
     return key_defects(keys, sheets).select("export_id").distinct()
 
 
+def empty_sheets(sheets: Mapping[Sheet, DataFrame], exports: DataFrame) -> DataFrame:
+    """`export_id` and `sheet` wherever an export has no row in one of the sheets."""
+    expected = exports.select("export_id", F.explode(F.lit([sheet.name for sheet in sheets])).alias("sheet"))
+    filled = stack_sheets({sheet.name: rows.select("export_id") for sheet, rows in sheets.items()})
+    return expected.join(filled.distinct(), ["export_id", "sheet"], "left_anti")
+
+
 def unmatched_keys(rows: DataFrame, parents: DataFrame, on: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """The distinct foreign keys, per `by`, that no parent has, blank ones included, with their `row_count`."""
     used = rows.groupBy(*by, *on).agg(F.count("*").alias("row_count"))
     known = parents.select(*(F.col(theirs).alias(mine) for mine, theirs in on.items())).distinct()
-    # Without the fence the join would move below the aggregation, where a hot key is still many rows.
-    return shared(used).join(known, list(on), "left_anti")
+    return used.join(known, list(on), "left_anti")
 
 
 def cast_failures(cells: DataFrame, by: Sequence[str], types: Iterable[str], *, truncate: bool = False) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.model import Field, Run, Sheet, Survey
+from fieldlake.operators.checks import empty_sheets
 from fieldlake.operators.issues import as_findings, blocked_exports, stamp_findings
 from fieldlake.operators.joins import union_all
 from fieldlake.operators.rules import Rule
 from fieldlake.plans.coverage.extracts import partner_extract, rule_findings
-from fieldlake.plans.loads.gate import check_survey, empty_sheets
+from fieldlake.plans.loads.gate import check_survey
 from fieldlake.plans.loads.layers import link_survey, to_bronze, to_gold, to_silver, to_typed
 from fieldlake.plans.loads.load import batch_of, publish_layers
 from fieldlake.session import together

@@ -1,99 +1,32 @@
-"""Coverage exports as raw and clean tables keyed by uuid and position, for consumers that predate root ids.
-
-Such keys hold only while a submission keeps its position in the export. An export that has renumbered
-a stored submission would store it a second time, and is refused.
-"""
+"""Coverage exports as raw and clean tables keyed by uuid and position, for consumers that predate root ids."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize, materialize_all, scratch_folder
 from fieldlake.model import Run, Sheet, Survey, source_columns
 from fieldlake.operators.approval import cascade_approval, keep_approved
-from fieldlake.operators.checks import overlong_values, unmatched_keys
+from fieldlake.operators.checks import overlong_values
 from fieldlake.operators.columns import cast_fields, cut_to_length, drop_like, field_cells, map_fields
-from fieldlake.operators.hierarchy import AS_SENT, TO_HOUSEHOLD, with_household_keys
+from fieldlake.operators.hierarchy import AS_SENT, with_household_keys
 from fieldlake.operators.issues import as_findings, stamp_findings
-from fieldlake.operators.joins import first_in_file, lookup, stack_sheets, union_all
+from fieldlake.operators.joins import first_in_file, stack_sheets, union_all
 from fieldlake.operators.places import LISTED, decode_places
 from fieldlake.operators.ranking import last_per_key
-from fieldlake.plans.loads.gate import empty_sheets
+from fieldlake.plans.coverage.refusals import find_refusals
 from fieldlake.plans.loads.layers import labels_of
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Warehouse
-from fieldlake.sources.landing import EXPORT_AGE, ROW_AGE, Landing
+from fieldlake.sources.landing import ROW_AGE, Landing
 from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
 
-def _refusal(rows: DataFrame, check_type: str, issue: str) -> DataFrame:
-    return as_findings(rows, layer="raw", check_type=check_type, blocking=True, issue=issue)
-
-
-def _own_faults(keys: Mapping[Sheet, DataFrame], exports: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Reasons to refuse an export that do not depend on the other exports of the batch."""
-    households, count = keys[HOUSEHOLDS], F.count("*").alias("row_count")
-    repeats = stack_sheets({sheet.name: rows for sheet, rows in keys.items() if sheet.parent})
-    orphans = unmatched_keys(repeats, households, {**TO_HOUSEHOLD, "_parent_index": "_index"}, ["sheet"])
-    orphans = orphans.groupBy("export_id", "sheet").agg(F.sum("row_count").alias("row_count"))
-    unkeyed = households.where("_uuid IS NULL OR _index IS NULL").groupBy("export_id").agg(count)
-    faults = [
-        _refusal(empty_sheets(keys, exports), "empty_sheet", "The sheet has no rows"),
-        _refusal(unkeyed, "blank_key", "Households lack a uuid or an index"),
-        _refusal(orphans, "no_parent", "Rows match no household's uuid and index"),
-    ]
-    if stored is not None:
-        # An export that is already stored has passed this check, and is not held against itself.
-        arriving = households.join(stored.select("export_id").distinct(), "export_id", "left_anti")
-        met = lookup(arriving, stored, ["_uuid"], lowest=F.min("_index"), highest=F.max("_index"))
-        moved = met.where("_index != lowest OR _index != highest").groupBy("export_id").agg(count)
-        faults.append(_refusal(moved, "identity_conflict", "Submissions are stored under another index"))
-    return union_all(faults)
-
-
-def _contradicting(claims: DataFrame, counts: Column) -> DataFrame:
-    """The exports that give a uuid another index than one of the older exports for which `counts` holds."""
-    older = Window.partitionBy("_uuid").orderBy(*EXPORT_AGE).rowsBetween(Window.unboundedPreceding, -1)
-    lowest, highest = F.col("lowest"), F.col("highest")
-    lowest_before, highest_before = F.min(F.when(counts, lowest)), F.max(F.when(counts, highest))
-    differs = (lowest_before.over(older) != highest) | (highest_before.over(older) != lowest)
-    return claims.withColumn("differs", differs).where("differs").select("export_id").distinct()
-
-
-def _renumbered(households: DataFrame, folder: str) -> DataFrame:
-    """The exports that contradict an accepted older one. Contradicting a refused one does no harm.
-
-    An export that contradicts no older one at all is certainly accepted, so each pass refuses those that
-    contradict such an export and then looks again without them. One pass is nearly always enough. Rows
-    are first reduced to one per export and uuid, so a uuid's history is no longer than the list of exports.
-    """
-    indexes = [F.min("_index").alias("lowest"), F.max("_index").alias("highest")]
-    history = Window.partitionBy("_uuid")
-    contested = F.min("lowest").over(history) != F.max("highest").over(history)
-    claims = households.groupBy("_uuid", *EXPORT_AGE).agg(*indexes).withColumn("contested", contested)
-    claims = materialize(claims.where("contested"), folder)
-    refused = [claims.select("export_id").limit(0)]
-    while not (doubtful := materialize(_contradicting(claims, F.lit(True)), folder)).isEmpty():
-        marked = claims.join(doubtful.withColumn("doubtful", F.lit(True)), "export_id", "left")
-        refused.append(materialize(_contradicting(marked, F.isnull("doubtful")), folder))
-        claims = claims.join(refused[-1], "export_id", "left_anti")
-    return union_all(refused)
-
-
-def _refusals(landing: Landing, survey: Survey, stored: DataFrame | None, folder: str) -> DataFrame:
-    keys = {sheet: landing.rows(sheet, *sheet.id_parts) for sheet in survey.sheets}
-    faults = materialize(_own_faults(keys, landing.exports, stored), folder)
-    households = landing.without(faults).rows(HOUSEHOLDS, *HOUSEHOLDS.id_parts, context=["exported_at"])
-    renumbered = _renumbered(households, folder)
-    conflicts = _refusal(renumbered, "identity_conflict", "An older export gave submissions another index")
-    return materialize(faults.unionByName(conflicts), folder)
-
-
 def _decoded_sheets(landing: Landing, survey: Survey, folder: str) -> dict[Sheet, DataFrame]:
     """The mapped questions of each sheet as cleaned text, with the key of its raw table as `raw_key`."""
     sheets = {}
@@ -122,10 +55,13 @@ def _approved_text(raw: Mapping[Sheet, DataFrame], survey: Survey) -> dict[Sheet
     return mapped
 
 
-def _warnings(raw: Mapping[Sheet, DataFrame], mapped: Mapping[Sheet, DataFrame], survey: Survey) -> DataFrame:
-    counts = [F.count("*").alias("row_count"), F.min("row_id").alias("row_id")]
-    unkeyed = {sheet.name: rows.where("raw_key IS NULL").select("export_id", "row_id") for sheet, rows in raw.items()}
-    skipped = stack_sheets(unkeyed).groupBy("export_id", "sheet").agg(*counts)
+def _left_out_rows(raw: Mapping[Sheet, DataFrame]) -> DataFrame:
+    unkeyed = {sheet.name: rows.where("raw_key IS NULL").select("export_id") for sheet, rows in raw.items()}
+    counted = stack_sheets(unkeyed).groupBy("export_id", "sheet").agg(F.count("*").alias("row_count"))
+    return as_findings(counted, layer="raw", check_type="blank_key", issue="Rows without a code were left out")
+
+
+def _cut_text(mapped: Mapping[Sheet, DataFrame], survey: Survey) -> DataFrame:
     limited = {
         sheet.name: field_cells(rows, [field for field in survey.fields[sheet] if field.max_length])
         for sheet, rows in mapped.items()
@@ -133,11 +69,13 @@ def _warnings(raw: Mapping[Sheet, DataFrame], mapped: Mapping[Sheet, DataFrame],
     cut = (
         overlong_values(stack_sheets(limited))
         .groupBy("export_id", "sheet", "column_name", F.col("is_identifier").alias("value_masked"))
-        .agg(first_in_file("stored_value").alias("cell_value"), *counts)
-    )
-    return as_findings(skipped, layer="raw", check_type="blank_key", issue="Rows without a code were left out").union(
-        as_findings(cut, layer="clean", check_type="text_cut", issue="Text was cut to its declared length")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_id").alias("row_id"),
+            first_in_file("stored_value").alias("cell_value"),
+        )
     )
+    return as_findings(cut, layer="clean", check_type="text_cut", issue="Text was cut to its declared length")
 
 
 def sync_raw_and_clean(landing: Landing, warehouse: Warehouse, run: Run, survey: Survey = COVERAGE) -> DataFrame:
@@ -150,7 +88,7 @@ def sync_raw_and_clean(landing: Landing, warehouse: Warehouse, run: Run, survey:
     with scratch_folder(spark) as scratch, warehouse.publish(run.run_id) as publication:
         refusals, sheets = together(
             spark,
-            partial(_refusals, landing, survey, warehouse.find(survey.table("raw", HOUSEHOLDS)), scratch),
+            partial(find_refusals, landing, survey, warehouse.find(survey.table("raw", HOUSEHOLDS)), scratch),
             partial(_decoded_sheets, landing, survey, scratch),
         )
         accepted = landing.without(refusals)
@@ -168,7 +106,7 @@ def sync_raw_and_clean(landing: Landing, warehouse: Warehouse, run: Run, survey:
             publication.upsert(name, last_per_key(rows.where(F.isnotnull(key)), [key], ROW_AGE), [key], ROW_AGE)
 
         def log() -> DataFrame:
-            findings = refusals.unionByName(_warnings(raw, mapped, survey))
+            findings = union_all([refusals, _left_out_rows(raw), _cut_text(mapped, survey)])
             return publication.append(survey.issue_table, stamp_findings(findings, run))
 
         return together(spark, log, *(partial(write, name, *table) for name, table in tables.items()))[0]

@@ -15,7 +15,7 @@ from fieldlake.functions.names import header_column, sheet_headers
 from fieldlake.functions.recodes import look_up
 from fieldlake.functions.text import is_digits, joined
 from fieldlake.model import Sheet, Survey
-from fieldlake.operators.checks import cast_failures, key_defects
+from fieldlake.operators.checks import cast_failures, empty_sheets, key_defects
 from fieldlake.operators.columns import field_cells, long_cells, map_fields
 from fieldlake.operators.hierarchy import SAME_ROOT, stack_keys, summarize_repairs
 from fieldlake.operators.issues import as_findings
@@ -61,13 +61,6 @@ def delivered_rows(linked: Mapping[Sheet, DataFrame], exports: DataFrame) -> Dat
     )
 
 
-def empty_sheets(sheets: Mapping[Sheet, DataFrame], exports: DataFrame) -> DataFrame:
-    """`export_id` and `sheet` wherever an export has no row in one of the sheets."""
-    expected = exports.select("export_id", F.explode(F.lit([sheet.name for sheet in sheets])).alias("sheet"))
-    filled = stack_sheets({sheet.name: rows.select("export_id") for sheet, rows in sheets.items()})
-    return expected.join(filled.distinct(), ["export_id", "sheet"], "left_anti")
-
-
 def _empty_gold_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame) -> DataFrame:
     empty = empty_sheets({sheet: rows.where("_approved") for sheet, rows in linked.items()}, exports)
     return as_findings(empty, layer="gold", check_type="empty_gold", blocking=True, issue="No row is approved")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from fieldlake.functions.recodes import labels
 from fieldlake.model import Field, Run, Sheet, Survey
@@ -182,6 +183,20 @@ def test_a_failed_load_leaves_the_tables_as_they_were_and_can_be_run_again(wareh
     assert gold_shops(warehouse)[0] == ("uuid:a", 2, None, None)
 
 
+def test_tasks_that_die_and_are_run_again_change_nothing(spark, warehouse, shops_folder):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    landing = Landing.at(spark, shops_folder)
+    tables = {name: landing.table(name) for name in ("exports", "locations", "pharmacies")}
+    flaky = {name: rows.mapInArrow(die_at_the_end_of_the_first_attempt, rows.schema) for name, rows in tables.items()}
+    load_survey(Landing.of_tables(spark, flaky), PHARMACY, warehouse, Run())
+    assert gold_shops(warehouse) == [("uuid:a", 2, None, None), ("uuid:b", 1, "77", None), ("uuid:c", 1, None, None)]
+    assert warehouse.read("bronze/pharmacy_pharmacies").count() == 7
+
+
 def test_a_new_column_is_refused_before_any_layer_is_written(spark, warehouse, shops_folder):
     warehouse.create("gold/pharmacy_pharmacies", spark.range(0).schema)
     with pytest.raises(SchemaRefused):
