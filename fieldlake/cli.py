@@ -49,9 +49,9 @@ def _load(landing: Landing, options: argparse.Namespace) -> int:
     survey, warehouse = SURVEYS[options.survey], Warehouse(landing.spark, options.warehouse)
     if options.maps_from_table:
         survey = with_maps(survey, landing.table("field_maps"))
-    run = Run(options.run_id)
-    report = load_survey(landing, survey, warehouse, run, rounds=options.rounds, dry_run=options.dry_run)
-    summarize_findings(report.findings).show(100, truncate=False)
+    chosen, run = landing.latest() if options.latest else landing, Run(options.run_id)
+    report = load_survey(chosen, survey, warehouse, run, rounds=options.rounds, dry_run=options.dry_run)
+    summarize_findings(report.findings).orderBy("blocking", "sheet", "check_type", "layer").show(100, truncate=False)
     print(f"All findings: {report.folder}/findings")
     return 0 if report.findings.where("blocking").isEmpty() else EXPORTS_BLOCKED
 
@@ -105,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, writes_tables=True)
     load.add_argument("survey", choices=SURVEYS)
     load.add_argument("--maps-from-table", action="store_true", help="take the column maps from field_maps")
+    load.add_argument("--latest", action="store_true", help="only the newest export of each round")
     steps = command("steps", _steps, writes_tables=True)
     steps.add_argument("steps", type=int, nargs="*", default=ALL_STEPS)
     stage, append = command("stage", _stage), command("append", _append, writes_tables=True)

@@ -97,6 +97,11 @@ class Warehouse:
         with self.publish(run_id) as publication:
             return publication.append(name, rows)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small batches have scattered over many folders. Its rows do not change."""
+        with self.publish(self.tables()[name].run_id) as publication:
+            publication.replace(name, self.read(name))
+
     @contextmanager
     def publish(self, run_id: str) -> Iterator[Publication]:
         """Make the writes of a block visible when it ends, or remove them if it raises."""

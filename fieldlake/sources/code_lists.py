@@ -32,24 +32,39 @@ def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...],
     return groups
 
 
-def read_csv_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """All `.csv` files under a folder, each read by its own header and stacked by column name.
-
-    Cells stay text, so `01` keeps its zero and `NA` stays a word. They are stripped, and null only if
-    nothing is left. Files that share a header line share one scan.
-    """
+def _lists(spark: SparkSession, folder: str) -> list[DataFrame]:
     groups = _files_by_header(spark, folder)
     if not groups:
         raise FileNotFoundError(f"No CSV files in {folder}")
-    lists = [
+    return [
         spark.read.options(**CSV_DIALECT, multiLine=True).csv(paths, schema=text_schema(names))
         for names, paths in sorted(groups.items())
     ]
-    return normalize_blanks(union_all(lists), policy=AUDIT)
+
+
+def read_csv_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """All `.csv` files under a folder, each read by its own header and stacked by column name.
+
+    Cells stay text, so `01` keeps its zero and `NA` stays a word. They are stripped, and null only if
+    nothing is left. Files that share a header line share one scan.
+    """
+    return normalize_blanks(union_all(_lists(spark, folder)), policy=AUDIT)
+
+
+def _placed_in_round(lines: DataFrame) -> DataFrame:
+    if "round_name" not in lines.columns:
+        lines = lines.withColumn("round_name", F.url_decode(F.regexp_replace("_metadata.file_name", r"\.csv\z", "")))
+    # One task reads a file from its start to its end, so these ids rise with its lines.
+    in_file_order = F.monotonically_increasing_id().cast("string")
+    return lines if "line_id" in lines.columns else lines.withColumn("line_id", in_file_order)
 
 
 def read_location_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of place-code lists as a `locations` table. A level that no file has is null."""
+    """A folder of place-code lists, read like `read_csv_lists`, as a `locations` table.
+
+    A file without a `round_name` column is the list of the round that it is named after, and one without
+    `line_id` counts in the order of its lines. A level that it does not have is null.
+    """
     names = StructType.fromDDL(SCHEMAS["locations"]).names
-    lines = with_absent_as_null(read_csv_lists(spark, folder), names)
-    return lines.select(*names).withColumn("line_id", F.col("line_id").cast("bigint"))
+    lines = with_absent_as_null(union_all(map(_placed_in_round, _lists(spark, folder))), names)
+    return normalize_blanks(lines.select(*names), policy=AUDIT).withColumn("line_id", F.col("line_id").cast("bigint"))

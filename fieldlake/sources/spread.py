@@ -23,6 +23,7 @@ def select_spread(table: DataFrame, columns: Sequence[str], by: str) -> DataFram
     A table with a file or a row group for every core is never shuffled here.
     """
     spark, selected = table.sparkSession, table.selectExpr(*map(quoted, columns))
+    # The list stays in the JVM, because a large table has too many files to fetch their names.
     cores, files = spark.sparkContext.defaultParallelism, table._jdf.inputFiles()
     if not 0 < len(files) < cores / 2:
         return selected

@@ -62,6 +62,13 @@ def _rough_list(rows: list[dict], columns: list[str], draw: random.Random) -> No
                 row[name] = draw.choice([None, draw.choice(rows)[name], draw.choice(rows)[name]])
 
 
+def _write_scattered(table: pa.Table, folder: Path) -> None:
+    """Rows of one export end up in different files, so nothing can rely on the order in which they are read."""
+    folder.mkdir()
+    pq.write_table(table[: len(table) // 2], folder / "one.parquet")
+    pq.write_table(table[len(table) // 2 :], folder / "two.parquet")
+
+
 def write_rough_copy(source: Path, target: Path, seed: int = 7) -> str:
     draw = random.Random(seed)
     tables = {name: pq.read_table(source / f"{name}.parquet").to_pylist() for name in TABLES}
@@ -72,5 +79,7 @@ def write_rough_copy(source: Path, target: Path, seed: int = 7) -> str:
     _rough_list(tables["locations"], schema_of("locations").names[2:], draw)
     _rough_list(tables["field_maps"], schema_of("field_maps").names[3:-1], draw)
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows, schema_of(name)), target / f"{name}.parquet")
+        _write_scattered(
+            pa.Table.from_pylist(draw.sample(rows, len(rows)), schema_of(name)), target / f"{name}.parquet"
+        )
     return str(target)

@@ -16,7 +16,7 @@ def data(tmp_path):
 def test_the_exit_status_of_a_load_says_whether_exports_were_blocked(spark, warehouse, data):
     command = ["load", "pharmacy", *data, "--warehouse", warehouse.root]
     assert main([*command, "--dry-run"], spark) == EXPORTS_BLOCKED
-    assert main([*command, "--rounds", "sound", "--run-id", "nightly"], spark) == 0
+    assert main([*command, "--rounds", "sound", "--latest", "--run-id", "nightly"], spark) == 0
     assert values(warehouse.read("gold/pharmacy_pharmacies"), "root_uuid", "_run_id") == [("uuid:a", "nightly")]
 
 

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fieldlake import folders
+from fieldlake.operators.places import decode_places
 from fieldlake.sinks.database import Database
 from fieldlake.sinks.review_files import read_review_files, write_review_files
 from fieldlake.sinks.stages import StageFolder
 from fieldlake.sinks.warehouse import ConcurrentWrite, MissingTable, SchemaRefused, Warehouse
-from fieldlake.sources.code_lists import read_csv_lists
+from fieldlake.sources.code_lists import read_csv_lists, read_location_lists
 from tests.rough_data import AWKWARD_CELLS
 from tests.support import frame, settings, values
 
@@ -69,6 +70,14 @@ def test_a_stored_table_is_never_altered(spark, warehouse, schema):
     assert values(warehouse.read("t")) == [(1, None)]
 
 
+def test_compaction_keeps_the_rows_and_the_id_of_the_last_run(spark, warehouse):
+    for batch in range(3):
+        warehouse.append("t", spark.range(batch), f"batch-{batch}")
+    warehouse.compact("t")
+    table = warehouse.tables()["t"]
+    assert (len(table.folders), table.run_id, values(warehouse.read("t"), "id")) == (1, "batch-2", [0, 0, 1])
+
+
 def test_two_writers_of_one_table_do_not_lose_rows_silently(spark, warehouse):
     with pytest.raises(ConcurrentWrite), warehouse.publish("slow") as publication:
         publication.append("t", spark.range(5))
@@ -115,6 +124,14 @@ def test_each_code_list_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_place_list_takes_its_round_from_its_name_and_its_order_from_its_lines(spark, tmp_path):
+    (tmp_path / "north c2.csv").write_text("lga_label,lga_code\n" + "".join(f"name {n},01\n" for n in range(12)))
+    (tmp_path / "others.csv").write_text("round_name,lga_code,lga_label\nsouth,01,Ford\n")
+    rows = frame(spark, "round_name STRING, lgas STRING", [("north c2", "01"), ("south", "01")])
+    decoded = decode_places(rows, read_location_lists(spark, str(tmp_path)), ["lgas"])
+    assert values(decoded, "round_name", "lgas") == [("north c2", "name 11"), ("south", "Ford")]
+
+
 def test_a_stage_folder_gives_the_last_written_output_of_each_round(spark, tmp_path):
     stage, schema = StageFolder(spark, str(tmp_path)), "round_name STRING, export_id BIGINT, cell STRING"
     with pytest.raises(MissingTable):
