@@ -93,4 +93,6 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Each row `copies` times (at least once). A large count is dealt out to many tasks in pieces."""
     pieces = rows.select("*", F.explode(F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_PIECE))).alias("_left"))
     in_piece = F.sequence(F.lit(1), F.least("_left", F.lit(_COPIES_PER_PIECE)))
-    return pieces.repartition(*pieces.columns).select("*", F.explode(in_piece).alias("_copy")).drop("_left", "_copy")
+    # The pieces look tiny, so without a fixed number of tasks adaptive execution would gather them again.
+    dealt = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism, *pieces.columns)
+    return dealt.select("*", F.explode(in_piece).alias("_copy")).drop("_left", "_copy")
