@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.folders import materialize, scratch_folder
@@ -16,30 +16,6 @@ from fieldlake.sinks.warehouse import Publication, Warehouse
 # Keeps the first batch after a long stop from being the whole backlog.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a query that starts in this block, where the session has none. A query keeps those it began with.
-
-    State is never evicted here, so it belongs on disk and not on the heap. Adaptive execution cannot
-    resize a stateful stage, so its partitions follow the size of the cluster.
-    """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
 
 def arriving(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     """A landing table as a stream of the Parquet files that appear in it, with a declared schema."""
@@ -55,6 +31,11 @@ def arriving_sheet(spark: SparkSession, data_dir: str, sheet: str, columns: Iter
     return normalize_blanks(arriving(spark, data_dir, sheet, f"row_id BIGINT, export_id BIGINT{questions}"))
 
 
+def within_range_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The stored rows between a batch's least and greatest value of a column, as a filter that reaches the scan."""
+    return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
+
+
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -99,8 +80,7 @@ def publish_aggregate(
             publication.upsert(table, materialize(changed, scratch), key)
 
     warehouse.create(table, groups.schema)
-    with _state_defaults(groups.sparkSession):
-        return publish_batches(groups, warehouse, table, write, every, mode="update")
+    return publish_batches(groups, warehouse, table, write, every, mode="update")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -1,4 +1,9 @@
-"""Tables that follow the arriving household rows."""
+"""Tables that follow the arriving household rows.
+
+Both jobs know the `exports` as they stand at the start and skip rows of any other. They therefore stop
+once they have caught up, and are meant to be started again on a schedule. Land an export's entry in
+`exports` before its sheet rows.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.functions.casts import to_clock
 from fieldlake.functions.keys import root_id
 from fieldlake.model import Field, source_columns
@@ -17,10 +23,11 @@ from fieldlake.operators.reuse import compute_once
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing
-from fieldlake.streaming.feed import arriving_sheet, publish_aggregate, publish_batches, wait_for
+from fieldlake.streaming.feed import arriving_sheet, publish_batches, wait_for, within_range_of
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
-GOLD, ROOTLESS, DAILY = "gold/live_households", "quarantine/rootless_households", "monitor/daily_submissions"
+GOLD, ROOTLESS = "gold/live_households", "quarantine/rootless_households"
+UPLOADS, DAILY = "monitor/uploads", "monitor/daily_submissions"
 
 LIVE_FIELDS = (
     Field("submission_uuid", "_uuid"),
@@ -34,31 +41,31 @@ DAILY_COLUMNS = (*HOUSEHOLDS.root_columns, "_submission_time", "endtime")
 
 LATE_AFTER_HOURS = 72
 
+_DAY = ["round_name", "submission_day"]
+
 
 def _approved_rows(households: DataFrame) -> DataFrame:
     approved = keep_approved(households, HOUSEHOLDS).where("root_uuid IS NOT NULL")
     return cast_fields(map_fields(approved, LIVE_FIELDS, ["root_uuid", *ROW_AGE]), LIVE_FIELDS)
 
 
-def follow_gold(
-    households: DataFrame, exports: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def _upsert_batch(batch: DataFrame, publication: Publication) -> None:
+    newest = last_per_key(_approved_rows(batch), ["root_uuid"], ROW_AGE)
+    together(
+        batch.sparkSession,
+        lambda: publication.upsert(GOLD, newest, ["root_uuid"], ROW_AGE),
+        lambda: publication.append(ROOTLESS, batch.where("root_uuid IS NULL")),
+    )
+
+
+def follow_gold(households: DataFrame, exports: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Keep each root's newest approved row in `GOLD`, and put rows without a root in `ROOTLESS`.
 
     A stored row remembers its export's age, so a late row from an older export never overwrites it.
     """
     rooted = with_root(households.join(exports.select("export_id", "exported_at"), "export_id"))
-
-    def write(batch: DataFrame, publication: Publication) -> None:
-        newest = last_per_key(_approved_rows(batch), ["root_uuid"], ROW_AGE)
-        together(
-            batch.sparkSession,
-            lambda: publication.upsert(GOLD, newest, ["root_uuid"], ROW_AGE),
-            lambda: publication.append(ROOTLESS, batch.where("root_uuid IS NULL")),
-        )
-
     warehouse.create(GOLD, _approved_rows(rooted).schema)
-    return publish_batches(rooted, warehouse, "live_households", write, every)
+    return publish_batches(rooted, warehouse, "live_households", _upsert_batch)
 
 
 def _upload_facts(households: DataFrame) -> DataFrame:
@@ -73,22 +80,32 @@ def _upload_facts(households: DataFrame) -> DataFrame:
     )
 
 
-def follow_daily_counts(
-    households: DataFrame, exports: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
+def _increments(facts: DataFrame) -> DataFrame:
+    counts = ("bigint(fact = 'submitted') AS submission_count", "bigint(fact = 'late') AS late_count")
+    return facts.selectExpr(*_DAY, *counts)
+
+
+def _count_batch(facts: DataFrame, publication: Publication) -> None:
+    warehouse = publication.warehouse
+    with scratch_folder(warehouse.spark) as scratch:
+        distinct = materialize(facts.distinct(), scratch)
+        known = within_range_of(distinct, warehouse.read(UPLOADS), "submission_day")
+        new = publication.append(UPLOADS, distinct.join(known, distinct.columns, "left_anti"))
+    parts = _increments(new).unionByName(warehouse.read(DAILY))
+    totals = [F.sum(name).alias(name) for name in ("submission_count", "late_count")]
+    publication.replace(DAILY, parts.groupBy(*_DAY).agg(*totals))
+
+
+def follow_daily_counts(households: DataFrame, exports: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Keep the number of submissions, and of late uploads, per round and upload day in `DAILY`.
 
-    The state remembers each submission's day once, and once more if it was late, which is what lets a
-    copy that arrives months later go uncounted.
+    `UPLOADS` remembers what has been counted, so a copy that arrives months later adds nothing. Unlike a
+    streaming `dropDuplicates`, this reduces the copies of one submission before it shuffles them.
     """
-    day, fact = ["round_name", "submission_day"], F.col("fact")
-    counts = (
-        _upload_facts(households.join(exports.select("export_id", "round_name"), "export_id"))
-        .dropDuplicates()
-        .groupBy(*day)
-        .agg(F.count_if(fact == "submitted").alias("submission_count"), F.count_if(fact == "late").alias("late_count"))
-    )
-    return publish_aggregate(counts, warehouse, DAILY, day, every)
+    facts = _upload_facts(households.join(exports.select("export_id", "round_name"), "export_id"))
+    warehouse.create(UPLOADS, facts.schema)
+    warehouse.create(DAILY, _increments(facts).schema)
+    return publish_batches(facts, warehouse, "daily_submissions", _count_batch)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

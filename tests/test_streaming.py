@@ -25,10 +25,11 @@ def deliver(folder: Path, table: str, third: int) -> None:
     """Land one of three shuffled parts of a sample table. Each looks a year older than the one before."""
     rows = pq.read_table(sample_dir() / f"{table}.parquet")
     order = random.Random(table).sample(range(len(rows)), len(rows))
-    path = folder / f"{table}.parquet" / f"{third}.parquet"
-    path.parent.mkdir(exist_ok=True)
-    pq.write_table(rows.take(order[third::3]), path)
-    os.utime(path, (day(-365 * third).timestamp(),) * 2)
+    unfinished = folder / f"{table}.parquet" / f"_{third}.parquet"
+    unfinished.parent.mkdir(exist_ok=True)
+    pq.write_table(rows.take(order[third::3]), unfinished)
+    os.utime(unfinished, (day(-365 * third).timestamp(),) * 2)
+    unfinished.rename(unfinished.with_name(f"{third}.parquet"))
 
 
 def crash_after_publishing(start, monkeypatch) -> None:
@@ -105,6 +106,20 @@ def test_each_rule_failure_is_logged_and_counted_once(spark, warehouse, tmp_path
     assert values(logged) == values(tallies.where("failed_rows > 0"), "export_id", "rule_id", "failed_rows") != []
 
 
+def test_a_query_with_an_interval_goes_on_watching(spark, warehouse, tmp_path):
+    deliver(tmp_path, "treatments", 0)
+    stream = arriving_sheet(spark, str(tmp_path), "treatments", treatments.RULE_COLUMNS)
+    findings, tallies = treatments.follow_rules(stream, warehouse, every="200 milliseconds")
+    try:
+        for third in (1, 2):
+            deliver(tmp_path, "treatments", third)
+            tallies.processAllAvailable()
+    finally:
+        findings.stop()
+        tallies.stop()
+    assert_like_statement(warehouse.read(treatments.TALLIES), "stream_rule_monitor")
+
+
 def test_each_distinct_file_is_taken_in_once(spark, warehouse, tmp_path, monkeypatch):
     good, other = xlsx({"a": [["h"], ["1"], [], ["2"]], "b": [["h"]]}), xlsx({"a": [["h"], ["3"]]})
     damaged = good[:50]
