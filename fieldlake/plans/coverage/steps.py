@@ -15,7 +15,7 @@ from fieldlake.operators.issues import as_findings, blocked_exports, stamp_findi
 from fieldlake.operators.joins import union_all
 from fieldlake.operators.rules import Rule
 from fieldlake.plans.coverage.extracts import partner_extract, rule_findings
-from fieldlake.plans.loads.gate import check_survey
+from fieldlake.plans.loads.gate import blocking_findings, warning_findings
 from fieldlake.plans.loads.layers import link_survey, to_bronze, to_gold, to_silver, to_typed
 from fieldlake.plans.loads.load import batch_of, publish_layers
 from fieldlake.session import together
@@ -130,7 +130,8 @@ class CoverageRun:
 
     def _load(self, dry_run: bool) -> None:
         decoded, renamed, typed, stopped = self._sheets(1), self._sheets(2), self._sheets(5), self._saved(4, "findings")
-        self._log(6, check_survey(decoded, self._saved(1, "exports"), self.survey), dry_run)
+        exports, checks = self._saved(1, "exports"), (blocking_findings, warning_findings)
+        self._log(6, union_all(check(decoded, exports, self.survey) for check in checks), dry_run)
         if dry_run:
             return
         blocked = blocked_exports(stopped.unionByName(self._saved(6, "findings")))

@@ -136,16 +136,16 @@ def _repair_findings(linked: DataFrame, sheet: Sheet) -> DataFrame:
     )
 
 
-def check_survey(linked: Mapping[Sheet, DataFrame], exports: DataFrame, survey: Survey) -> DataFrame:
-    """All findings about the linked sheets of some exports, blocking or not."""
-    findings = [
-        key_findings(stack_keys(linked), linked[survey.main].where("_approved"), survey),
-        missing_column_findings(exports, survey),
-        _type_findings(linked, survey),
-    ]
+def blocking_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame, survey: Survey) -> DataFrame:
+    """Everything that keeps one of the exports from being loaded. Only keys and approvals are read."""
+    keys = key_findings(stack_keys(linked), linked[survey.main].where("_approved"), survey)
+    return keys.unionByName(_empty_gold_findings(linked, exports)) if survey.needs_every_sheet else keys
+
+
+def warning_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame, survey: Survey) -> DataFrame:
+    """Everything else that the data team should know about the exports, blocked or not."""
+    findings = [missing_column_findings(exports, survey), _type_findings(linked, survey)]
     findings += [_repair_findings(linked[sheet], sheet) for sheet in survey.sheets if sheet.repairs_parent_code]
     if survey.place_codes:
         findings.append(unknown_code_findings(linked[survey.main], survey.main, survey.place_codes))
-    if survey.needs_every_sheet:
-        findings.append(_empty_gold_findings(linked, exports))
     return union_all(findings)

@@ -14,7 +14,7 @@ from fieldlake.folders import materialize, scratch_folder
 from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.issues import blocked_exports, stamp_findings
 from fieldlake.operators.ranking import last_per_key
-from fieldlake.plans.loads.gate import check_survey, delivered_rows
+from fieldlake.plans.loads.gate import blocking_findings, delivered_rows, warning_findings
 from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
 from fieldlake.session import together
 from fieldlake.sinks.review_files import write_review_files
@@ -69,24 +69,28 @@ def load_survey(
         linked = link_survey(chosen, survey, stored_in(scratch), for_checks=dry_run)
 
         def check() -> DataFrame:
-            found = check_survey(linked, chosen.exports, survey)
-            found = stamp_findings(found if earlier_findings is None else found.unionByName(earlier_findings), run)
-            return materialize(found, folder) if dry_run else warehouse.append(survey.issue_table, found, run.run_id)
-
-        def count() -> DataFrame:
-            return materialize(delivered_rows(linked, chosen.exports), folder)
+            found = blocking_findings(linked, chosen.exports, survey)
+            return materialize(found if earlier_findings is None else found.unionByName(earlier_findings), scratch)
 
         def shape() -> Batch:
             return {} if dry_run else {sheet: to_layers(rows, sheet, survey, run) for sheet, rows in linked.items()}
 
-        findings, delivered, batch = together(spark, check, count, shape)
-        blocked = blocked_exports(findings)
-        together(
+        # Only the gate runs here. The layers and warnings are planned meanwhile, and run after it.
+        gate, batch, warnings = together(spark, check, shape, partial(warning_findings, linked, chosen.exports, survey))
+
+        def log_findings() -> DataFrame:
+            found = stamp_findings(gate.unionByName(warnings), run)
+            stored = materialize(found, folder) if dry_run else warehouse.append(survey.issue_table, found, run.run_id)
+            write_review_files(stored, f"{folder}/findings")
+            return stored
+
+        findings, delivered, _ = together(
             spark,
-            lambda: write_review_files(findings, f"{folder}/findings"),
-            lambda: publish_layers(batch_of(chosen.without(blocked), batch), survey, warehouse, run),
+            log_findings,
+            lambda: materialize(delivered_rows(linked, chosen.exports), folder),
+            lambda: publish_layers(batch_of(chosen.without(blocked_exports(gate)), batch), survey, warehouse, run),
         )
-    return LoadReport(findings, _row_counts(delivered, blocked, survey), folder)
+    return LoadReport(findings, _row_counts(delivered, blocked_exports(findings), survey), folder)
 
 
 def _row_counts(delivered: DataFrame, blocked: DataFrame, survey: Survey) -> DataFrame:

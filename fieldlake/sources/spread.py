@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from fieldlake.folders import Files
 from fieldlake.functions.names import quoted
 
-# Survey answers compress so well that this much Parquet is a second's work to clean and recode.
-BYTES_PER_TASK = 2**20
+# Survey answers compress so well that this much Parquet is worth a task of its own to clean and recode.
+BYTES_PER_TASK = 2**18
 
 # The usual size of a Parquet row group, which is the least that one task reads.
 ROW_GROUP_BYTES = 2**27

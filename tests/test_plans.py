@@ -14,6 +14,7 @@ from fieldlake.plans.audit.frequencies import gold_disclosure_risk, top_values
 from fieldlake.plans.cleaning.places import decode_locations
 from fieldlake.plans.quality.skip_logic import yes_no_domain
 from fieldlake.sources import landing
+from fieldlake.sources.spread import select_spread
 from fieldlake.surveys.sheets import MOTHERS
 from tests.support import final_plan, sample_dir, settings, values
 
@@ -77,5 +78,14 @@ def test_a_result_that_is_used_twice_is_computed_once(spark, job, table):
         assert final_plan(job(spark, str(sample_dir()))).count(f"{table}.parquet") == 1
 
 
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (8, False)])
+def test_only_a_table_in_too_few_files_is_spread_over_the_cores(spark, tmp_path, monkeypatch, files, shuffled):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = spark.range(50_000, numPartitions=files).selectExpr("id", "md5(string(id)) AS note")
+    rows.write.parquet(f"{tmp_path}/table")
+    selected = select_spread(spark.read.parquet(f"{tmp_path}/table"), ["id", "note"], by="id")
+    assert ("Exchange" in final_plan(selected)) is shuffled
+
+
 def test_rules_need_no_shuffle(spark):
     assert "Exchange" not in final_plan(yes_no_domain(spark, str(sample_dir())))
