@@ -28,6 +28,11 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def qualified(self, path: str) -> str:
+        """The path as `scheme://authority/path`, which means the same on every machine."""
+        uri = self._system.makeQualified(self._path(path)).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}"
+
     def size(self, path: str) -> int:
         """A file's length in bytes."""
         return self._system.getFileStatus(self._path(path)).getLen()
@@ -88,6 +93,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, spelt out for code that opens files without Spark."""
+    return Files(spark, path).qualified(path)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under `shared_root` that nothing has used before."""
     return f"{shared_root(spark)}/fieldlake/{purpose}-{uuid.uuid4().hex}"
@@ -104,16 +114,19 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         own.discard()
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a new Parquet table, and read that."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once into a Parquet table under `folder`, or under `shared_root`, and read that.
 
     Unlike a cache this survives lost executors. Unlike `checkpoint()` it lets each later reader prune
     columns, and tells the optimizer the table's true size.
     """
-    spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows, f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(rows.sparkSession, "table"))
 
 
 def materialize_all(spark: SparkSession, tables: Mapping[Key, DataFrame], folder: str) -> dict[Key, DataFrame]:
