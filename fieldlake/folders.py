@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
@@ -28,6 +29,14 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob pattern, in order."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
+
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
     def qualified(self, path: str) -> str:
         """The path as `scheme://authority/path`, which means the same on every machine."""
         uri = self._system.makeQualified(self._path(path)).toUri()
@@ -76,6 +85,16 @@ class OwnFolders(Files):
         for path in self._made:
             self._system.delete(self._path(path), True)
 
+    def discard_among(self, paths: Sequence[str]) -> list[str]:
+        """Remove those of the folders that `new` has given out, or that lie right inside one. Returns the others."""
+        made, others = set(self._made), []
+        for path in paths:
+            if made.isdisjoint([path, posixpath.dirname(path)]):
+                others.append(path)
+            else:
+                self._system.delete(self._path(path), True)
+        return others
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether this is a local session, whose tasks share one machine and one JVM."""

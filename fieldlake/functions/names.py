@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,14 @@ from pyspark.sql import functions as F
 # Spreadsheet tools give this name, and a number, to a column that has no header.
 ARTEFACT_PREFIX = "Unnamed:"
 
+# The column in which a row carries the `absent_headers` of its export.
+ABSENT_HEADERS = "_absent_headers"
+
+# The column in which a sheet from a file keeps, as JSON, the cells under headers that have no column of their own.
+OTHER_CELLS = "_other_cells"
+
+_LONGEST_FOLDER_NAME = 100
+
 _UNSAFE_CHARACTER = "[^0-9a-z_]"
 
 
@@ -42,3 +51,23 @@ def sheet_headers(sheets: Column | str, sheet: Column) -> Column:
     """An export's non-null headers for one sheet, from the first entry of that name; empty without one."""
     entry = F.get(F.filter(sheets, lambda listed: listed["sheet"] == sheet), 0)
     return F.coalesce(F.array_compact(entry["headers"]), F.array().cast("array<string>"))
+
+
+def absent_headers(sheet: str, headers: Iterable[str]) -> Column:
+    """Those of some headers that an export, a row of `exports`, does not have on a sheet."""
+    wanted = F.lit(list(headers)).cast("array<string>")
+    return F.array_except(wanted, sheet_headers("sheets", F.lit(sheet))).alias(ABSENT_HEADERS)
+
+
+def folder_name(label: str) -> Column:
+    """A name that any file system takes for the value of an SQL expression, and that no other value has.
+
+    Unsafe bytes are escaped as `~` and two hexadecimal digits. A name that would be too long is cut, and ends in
+    a digest of the whole value.
+    """
+    text = f"string({label})"
+    escaped = f"replace(replace(url_encode({text}), '%', '~'), '*', '~2A')"
+    return F.expr(f"""
+        CASE WHEN {text} IS NULL THEN '~null' WHEN {text} = '' THEN '~'
+             WHEN length({escaped}) <= {_LONGEST_FOLDER_NAME} THEN {escaped}
+             ELSE concat(left({escaped}, {_LONGEST_FOLDER_NAME} - 34), '~~', left(sha2({text}, 256), 32)) END""")

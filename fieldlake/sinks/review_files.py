@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldlake.folders import Files
+from fieldlake.functions.names import folder_name, quoted
 
 # Standard CSV: a header line, doubled quotes inside quoted cells, and no trimming.
 CSV_DIALECT = {
@@ -34,19 +34,15 @@ def text_schema(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _folder_name(label: str) -> Column:
-    """A label made safe for any file system. The files hold the label itself, unchanged."""
-    return F.substring(F.regexp_replace(F.col(label).cast("string"), "[^0-9A-Za-z_-]", "_"), 1, 100)
-
-
 def write_review_files(rows: DataFrame, folder: str, by: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to a new folder and return them as read back.
 
     Args:
         by: subfolders to make, outermost first: `{"for_state": "state_label"}` gives `for_state=<label>/`.
+            Different labels never share one, and the files hold the label itself, unchanged.
     """
     by = by or {}
-    labelled = rows.withColumns({level: _folder_name(label) for level, label in by.items()})
+    labelled = rows.withColumns({level: folder_name(quoted(label)) for level, label in by.items()})
     writer = labelled.write.options(**CSV_DIALECT, **_NO_CHECKSUMS, maxRecordsPerFile=ROWS_PER_FILE)
     writer.partitionBy(*by).csv(folder)
     Files(rows.sparkSession, folder).create_text(f"{folder}/{_COLUMN_LIST}", json.dumps(rows.columns))

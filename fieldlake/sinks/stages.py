@@ -14,7 +14,10 @@ _OUTPUT = ["round_name", "_save_no", "export_id"]
 
 
 class StageFolder:
-    """Keeps every output that a step has saved. An output is one export's rows, and belongs to its round."""
+    """Keeps every output that a step has saved, each in a partition of its own.
+
+    An output is one export's rows, and belongs to its round.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._store = Warehouse(spark, folder)
@@ -22,9 +25,10 @@ class StageFolder:
     def save(self, rows: DataFrame, run_id: str) -> None:
         """Save rows that have `round_name` and `export_id`. Exports saved together count as written in id order."""
         with self._store.publish(run_id) as publication:
-            earlier = publication.before.get("rows")
-            save_no = len(earlier.folders) if earlier else 0
-            saved = publication.append("rows", rows.withColumn("_save_no", F.lit(save_no)))
+            earlier = self._store.find("outputs")
+            save_no = 1 if earlier is None else 1 + (earlier.agg(F.max("_save_no")).first()[0] or 0)
+            numbered = rows.withColumn("_save_no", F.lit(save_no))
+            saved = publication.append("rows", numbered, partition="concat_ws('-', _save_no, export_id, round_name)")
             publication.append("outputs", saved.select(*_OUTPUT).distinct())
 
     def latest(self, rounds: Sequence[str] | None = None) -> DataFrame:
@@ -35,4 +39,4 @@ class StageFolder:
             saved_rounds = {output.round_name for output in outputs.take(len(rounds))}
             if unsaved := sorted(set(rounds) - saved_rounds):
                 raise MissingTable(f"{self._store.root} has no output for {unsaved}")
-        return self._store.read("rows").join(outputs, _OUTPUT, "left_semi").drop("_save_no")
+        return self._store.read("rows", partitions=outputs).drop("_save_no")

@@ -1,8 +1,8 @@
 """Parquet tables that change all together or not at all.
 
-Spark writes every batch to a new folder, and a run ends by adding one small manifest that lists the
-folders of each table. Readers follow the newest manifest, so they never see half a run, and a
-DataFrame that they already hold stays valid. A table has one writer at a time.
+Spark writes every batch to a new folder, with a subfolder per partition, and a run ends by adding one
+small manifest that lists the folders of each table. Readers follow the newest manifest, so they never
+see half a run, and a DataFrame that they already hold stays valid. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,17 +11,25 @@ import json
 import posixpath
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldlake.folders import Files, OwnFolders, new_folder
+from fieldlake.folders import Files, OwnFolders, materialize, new_folder, scratch_folder
+from fieldlake.functions.names import folder_name
 from fieldlake.operators.merge import upsert
 
+# Some partitions of a table, given by rows that belong in them or by their `partition_names`.
+Partitions = DataFrame | frozenset[str]
+
+_PARTITION = "_part"
+_ANY_BATCH = "[0-9a-f]" * 32
+
 
 class MissingTable(LookupError):
     """No run has published the table."""
@@ -35,19 +43,48 @@ class ConcurrentWrite(RuntimeError):
     """Another run published a table while this one was changing it."""
 
 
+def partition_names(rows: DataFrame, partition: str) -> frozenset[str]:
+    """The names of the partitions that some rows belong in. The rows need only the columns that decide that."""
+    return frozenset(name for (name,) in rows.select(folder_name(partition)).distinct().collect())
+
+
+def _batch_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A manifest entry: the table's columns, the folders with its rows, and the run that last changed it."""
+    """A manifest entry.
+
+    Attributes:
+        folders: where its rows are; each is a batch, or one partition of a batch.
+        run_id: the run that last changed it.
+        partition: the SQL expression that decides a row's partition, if it has any.
+        batch_sizes: how many folders each batch was written with.
+    """
 
     columns: dict
     folders: list[str]
     run_id: str
+    partition: str | None = None
+    batch_sizes: dict[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
         return StructType.fromJson(self.columns)
 
+    def folders_for(self, partitions: Partitions) -> list[str]:
+        """The folders of some partitions; all folders if the table has no partitions."""
+        if not (self.partition and self.folders):
+            return self.folders
+        wanted = partitions if isinstance(partitions, frozenset) else partition_names(partitions, self.partition)
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
 
 class Warehouse:
     """The tables under one root folder, named like `gold/amr_children`."""
@@ -56,6 +93,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
+        self._published: list[OwnFolders] = []
+        self._manifest_seen = 0
         self._committing = threading.Lock()
 
     @classmethod
@@ -67,40 +106,76 @@ class Warehouse:
         """What is published now."""
         return self._newest_manifest()[1]
 
-    def find(self, name: str) -> DataFrame | None:
-        """A table as published now, or None if there is none. Any other failure is raised."""
-        table = self.tables().get(name)
-        return None if table is None else self.scan(name, table.schema, table.folders)
+    def find(self, name: str, partitions: Partitions | None = None) -> DataFrame | None:
+        """A table as published now, or None if there is none. Any other failure is raised.
 
-    def read(self, name: str) -> DataFrame:
-        """A table as published now."""
-        rows = self.find(name)
+        If `partitions` are given, no others are listed or read.
+        """
+        if (table := self.tables().get(name)) is None:
+            return None
+        return self.scan(name, table, table.folders if partitions is None else table.folders_for(partitions))
+
+    def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
+        """Like `find`, but a missing table is an error."""
+        rows = self.find(name, partitions)
         if rows is None:
             raise MissingTable(f"{self.root} has no table {name!r}")
         return rows
 
-    def scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's folders."""
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{folder}" for folder in folders))
+    def scan(self, name: str, table: StoredTable, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders. A batch that is wanted whole is listed in one go."""
+        wanted = Counter(map(_batch_of, folders))
+        whole = {batch for batch, count in wanted.items() if count == table.batch_sizes.get(batch)}
+        paths = dict.fromkeys(_batch_of(folder) if _batch_of(folder) in whole else folder for folder in folders)
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.root}/{name}/{path}" for path in paths))
 
     def run_folder(self, run_id: str) -> str:
         """A new folder for the reports of one attempt at a run."""
         return f"{self.root}/runs/{run_id}/{uuid.uuid4().hex[:12]}"
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, partition: str | None = None) -> None:
         """Publish an empty table if it is missing, so that it can be read before the first rows come."""
         with self.publish("create") as publication:
-            publication.create(name, schema)
+            publication.create(name, schema, partition)
 
-    def append(self, name: str, rows: DataFrame, run_id: str) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, run_id: str, partition: str | None = None) -> DataFrame:
         """Add rows to one table and publish it at once. Returns the added rows as stored."""
         with self.publish(run_id) as publication:
-            return publication.append(name, rows)
+            return publication.append(name, rows, partition)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many small batches have scattered over many folders. Its rows do not change."""
+        """Rewrite the partitions that batches have scattered over several folders. No row changes."""
         with self.publish(self.tables()[name].run_id) as publication:
-            publication.replace(name, self.read(name))
+            publication.compact(name)
+
+    def superseded(self, names: Iterable[str] | None = None) -> list[str]:
+        """The paths of the folders that some or all tables no longer use, or that a crashed run left behind.
+
+        Ask while nothing is being written: an unfinished run's folders look the same.
+        """
+        tables, paths = self.tables(), []
+        for name in tables if names is None else names:
+            live, root = set(tables[name].folders), f"{self.root}/{name}"
+            in_use = Counter(map(_batch_of, live))
+            for batch in self._files.names(f"{root}/{_ANY_BATCH}"):
+                if not in_use[batch]:
+                    paths.append(f"{root}/{batch}")
+                elif in_use[batch] < tables[name].batch_sizes.get(batch, 1):
+                    folders = (f"{batch}/{part}" for part in self._files.names(f"{root}/{batch}/{_PARTITION}=*"))
+                    paths += [f"{root}/{folder}" for folder in folders if folder not in live]
+        return paths
+
+    def expire(self, names: Iterable[str] | None = None) -> list[str]:
+        """Remove the `superseded` folders that this very object wrote, and return the paths of the others.
+
+        What earlier runs wrote is left to the storage's own expiry rules or its administrator. DataFrames
+        that were read before their table last changed stop working.
+        """
+        paths = self.superseded(names)
+        for written in self._published:
+            paths = written.discard_among(paths)
+        return paths
 
     @contextmanager
     def publish(self, run_id: str) -> Iterator[Publication]:
@@ -114,24 +189,35 @@ class Warehouse:
         if publication.changed:
             self._commit(publication)
 
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.root}/manifests/{number:010d}.json"
+
     def _newest_manifest(self) -> tuple[int, dict[str, StoredTable]]:
-        newest = self._files.last_name(f"{self.root}/manifests/*.json")
-        if newest is None:
-            return 0, {}
-        listed = json.loads(self._files.read_text(f"{self.root}/manifests/{newest}"))
-        return int(newest.removesuffix(".json")), {name: StoredTable(**table) for name, table in listed.items()}
+        """Manifests are numbered without gaps, so only the first look has to list them."""
+        number = self._manifest_seen
+        if not number and (newest := self._files.last_name(f"{self.root}/manifests/*.json")):
+            number = int(newest.removesuffix(".json"))
+        while self._files.exists(self._manifest_path(number + 1)):
+            number += 1
+        self._manifest_seen = number
+        listed = json.loads(self._files.read_text(self._manifest_path(number))) if number else {}
+        return number, {name: StoredTable(**table) for name, table in listed.items()}
 
     def _commit(self, publication: Publication) -> None:
         with self._committing:
+            self._published.append(publication.written)
             number, tables = self._newest_manifest()
             if raced := [name for name in publication.changed if tables.get(name) != publication.before.get(name)]:
                 raise ConcurrentWrite(f"{raced} changed during run {publication.run_id}; nothing was published")
             listed = {name: asdict(table) for name, table in (tables | publication.changed).items()}
-            self._files.create_text(f"{self.root}/manifests/{number + 1:010d}.json", json.dumps(listed))
+            self._files.create_text(self._manifest_path(number + 1), json.dumps(listed))
 
 
 class Publication:
-    """The writes of one `Warehouse.publish` block. Different tables may be written from different threads."""
+    """The writes of one `Warehouse.publish` block. Different tables may be written from different threads.
+
+    A `partition` is an SQL expression over a table's columns. It counts only where the table is created.
+    """
 
     def __init__(self, warehouse: Warehouse, run_id: str) -> None:
         self.warehouse = warehouse
@@ -140,53 +226,105 @@ class Publication:
         self.changed: dict[str, StoredTable] = {}
         self.written = OwnFolders(warehouse.spark, warehouse.root)
 
-    def create(self, name: str, schema: StructType) -> StoredTable:
+    def read(self, name: str) -> DataFrame:
+        """A table as it will be published."""
+        table = self._table(name)
+        return self.warehouse.scan(name, table, table.folders)
+
+    def create(self, name: str, schema: StructType, partition: str | None = None) -> StoredTable:
         """Declare an empty table if it is missing. A stored table is returned as it is."""
-        if name not in self.before and name not in self.changed:
-            self.changed[name] = StoredTable(schema.toNullable().jsonValue(), [], self.run_id)
-        return self.changed.get(name) or self.before[name]
+        if self._table(name) is None:
+            self.changed[name] = StoredTable(schema.toNullable().jsonValue(), [], self.run_id, partition)
+        return self._table(name)
 
     def check_schema(self, name: str, rows: DataFrame) -> None:
         """Refuse a batch that its table, if there is one, cannot take. A batch may lack columns but not add any."""
-        table = self.changed.get(name) or self.before.get(name)
-        if table is None:
+        if (table := self._table(name)) is None:
             return
         stored = {column.name: column.dataType.simpleString() for column in table.schema}
         if refused := [f"{column} {kind}" for column, kind in rows.dtypes if stored.get(column) != kind]:
             raise SchemaRefused(f"Table {name!r} has no columns {refused}, and stored tables are never altered")
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Add rows without touching the stored ones. Returns the added rows as stored."""
-        self.check_schema(name, rows)
-        table = self.create(name, rows.schema)
-        return self._write(name, rows, table.schema, table.folders)
+        return self._write(name, rows, self._target(name, rows, partition), instead_of=[])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows, with their own columns, the whole table. Returns them as stored."""
-        return self._write(name, rows, rows.schema.toNullable(), [])
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], version: Sequence[str] = ()) -> None:
+        return self._write(name, rows, StoredTable(rows.schema.toNullable().jsonValue(), [], self.run_id), [])
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition: str, old: Partitions) -> DataFrame:
+        """Put these rows in place of the `old` partitions. Returns them as stored."""
+        table = self._target(name, rows, partition)
+        return self._write(name, rows, table, instead_of=table.folders_for(old))
+
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        version: Sequence[str] = (),
+        *,
+        partition: str | None = None,
+        action: str | None = None,
+        from_files: bool = False,
+    ) -> None:
         """Merge rows by key, as `operators.merge.upsert` does.
 
         Only folders that hold one of the batch's keys are rewritten, so loading one round costs a scan
-        of the other rounds' keys, not a copy of their rows.
+        of the other rounds' keys, not a copy of their rows. A merge reads the batch several times, so the
+        batch is stored first, unless it comes straight `from_files`.
         """
+        table = self._target(name, rows, partition)
+        with scratch_folder(self.warehouse.spark) as scratch:
+            if (table.folders or action) and not from_files:
+                rows = materialize(rows, scratch)
+            if (touched := self._folders_holding(name, table, rows, key)) or action:
+                rows = upsert(self.warehouse.scan(name, table, touched), rows, key, version=version, action=action)
+            self._write(name, rows, table, instead_of=touched)
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Take out the rows that match one of `keys` in all its columns, rewriting only the folders that hold any."""
+        table = self._table(name)
+        if touched := self._folders_holding(name, table, keys, keys.columns):
+            rest = self.warehouse.scan(name, table, touched).join(keys, keys.columns, "left_anti")
+            self._write(name, rest, table, instead_of=touched)
+
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite each partition that lies in more than `max_folders` folders."""
+        table = self._table(name)
+        spread = Counter(map(_partition_of, table.folders))
+        if scattered := [folder for folder in table.folders if spread[_partition_of(folder)] > max_folders]:
+            self._write(name, self.warehouse.scan(name, table, scattered), table, instead_of=scattered)
+
+    def _table(self, name: str) -> StoredTable | None:
+        return self.changed.get(name) or self.before.get(name)
+
+    def _target(self, name: str, rows: DataFrame, partition: str | None) -> StoredTable:
         self.check_schema(name, rows)
-        table = self.create(name, rows.schema)
-        touched = self._folders_holding(name, table, rows, key) if table.folders else []
-        if touched:
-            rows = upsert(self.warehouse.scan(name, table.schema, touched), rows, key, version=version)
-        self._write(name, rows, table.schema, [folder for folder in table.folders if folder not in touched])
+        return self.create(name, rows.schema, partition)
 
     def _folders_holding(self, name: str, table: StoredTable, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """At most the folders that the manifest lists, so the result is as small as the manifest."""
-        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("_folder")
-        stored = self.warehouse.scan(name, table.schema, table.folders).select(*key, folder)
+        if not table.folders:
+            return []
+        levels = 2 if table.partition else 1
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels), "/", levels)
+        stored = self.warehouse.scan(name, table, table.folders).select(*key, folder.alias("_folder"))
         return [row[0] for row in stored.join(rows, list(key), "left_semi").select("_folder").distinct().collect()]
 
-    def _write(self, name: str, rows: DataFrame, schema: StructType, beside: Sequence[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, table: StoredTable, instead_of: Sequence[str]) -> DataFrame:
         path = self.written.new(f"{self.warehouse.root}/{name}/")
-        rows.write.parquet(path)
-        folder = posixpath.basename(path)
-        self.changed[name] = StoredTable(schema.jsonValue(), [*beside, folder], self.run_id)
-        return self.warehouse.scan(name, schema, [folder])
+        batch = posixpath.basename(path)
+        if table.partition:
+            rows.withColumn(_PARTITION, folder_name(table.partition)).write.partitionBy(_PARTITION).parquet(path)
+            added = [f"{batch}/{part}" for part in self.written.names(f"{path}/{_PARTITION}=*")]
+        else:
+            rows.write.parquet(path)
+            added = [batch]
+        gone = set(instead_of)
+        folders = [*(folder for folder in table.folders if folder not in gone), *added]
+        sizes = table.batch_sizes | {batch: len(added)}
+        batch_sizes = {used: sizes.get(used, 1) for used in map(_batch_of, folders)}
+        self.changed[name] = replace(table, folders=folders, run_id=self.run_id, batch_sizes=batch_sizes)
+        return self.warehouse.scan(name, self.changed[name], added)

@@ -43,9 +43,12 @@ SCHEMAS = {
         recode STRING, code_labels ARRAY<STRUCT<code: STRING, label: STRING>>, db_type STRING,
         max_length INT, is_identifier BOOLEAN""",
     "workbooks": "workbook_id BIGINT, survey STRING, file_name STRING, landed_at TIMESTAMP, file_bytes BINARY",
+    "rule_sentences": "rule_id BIGINT, sheet STRING, check_type STRING, sentence STRING",
+    "partner_maps": "line_id BIGINT, sheet STRING, source_header STRING, partner_name STRING",
+    "other_answers": "answer_id BIGINT, question STRING, answer STRING",
 }
 
-# Up to this many chosen exports become a filter that reaches the sheet scans. More are joined instead.
+# Up to this many chosen exports reach the sheet scans as a list. More reach them as a range, and are then joined.
 MAX_PUSHED_EXPORTS = 1_000
 
 _IN_ROUND = "OVER (PARTITION BY round_name ORDER BY exported_at, export_id)"
@@ -199,8 +202,8 @@ class Landing:
         """`raw_cells` with one row per cell: `export_id`, `column_name` and `cell_value`."""
         return long_cells(self.raw_cells(sheet, *columns), columns, ["export_id"])
 
-    def rows(self, sheet: Sheet, *columns: str, context: Sequence[str] = (), raw: bool = False) -> DataFrame:
-        """The `cells` of the chosen exports whose survey has the sheet, with the `context` columns of `exports`."""
+    def rows(self, sheet: Sheet, *columns: str, context: Sequence[Column | str] = (), raw: bool = False) -> DataFrame:
+        """The `cells` of the chosen exports whose survey has the sheet, with the `context` taken from `exports`."""
         rows = self.keep(self.raw_cells(sheet, *columns), sheet)
         if context:
             rows = rows.join(self._all_exports.select("export_id", *context), "export_id")
@@ -209,7 +212,8 @@ class Landing:
     def keep(self, rows: DataFrame, sheet: Sheet) -> DataFrame:
         """Those of some rows of a sheet that belong to `exports_with` it."""
         if self._chosen is None:
-            return rows.join(self.exports_with(sheet), "export_id", "left_semi")
+            in_range = rows.where(F.col("export_id").between(*self._chosen_range))
+            return in_range.join(self.exports_with(sheet), "export_id", "left_semi")
         surveys = self.surveys_with(sheet)
         ids = ", ".join(str(export_id) for export_id, survey in self._chosen.items() if survey in surveys)
         return rows.where(f"export_id IN ({ids or 'NULL'})")
@@ -237,3 +241,7 @@ class Landing:
         """The survey of each chosen export, or None if there are too many to list."""
         found = self.exports.select("export_id", "survey").take(MAX_PUSHED_EXPORTS + 1)
         return dict(sorted(map(tuple, found))) if len(found) <= MAX_PUSHED_EXPORTS else None
+
+    @cached_property
+    def _chosen_range(self) -> tuple[int, int]:
+        return tuple(self.exports.agg(F.min("export_id"), F.max("export_id")).first())

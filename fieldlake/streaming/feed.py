@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldlake.folders import materialize, scratch_folder
 from fieldlake.functions.names import quoted
 from fieldlake.operators.columns import normalize_blanks
 from fieldlake.sinks.warehouse import Publication, Warehouse
@@ -16,6 +14,9 @@ from fieldlake.sinks.warehouse import Publication, Warehouse
 # Keeps the first batch after a long stop from being the whole backlog.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# Every batch adds a folder to the partitions that it touches. Beyond this many, a partition is compacted.
+MAX_FOLDERS_PER_PARTITION = 16
+
 
 def arriving(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
     """A landing table as a stream of the Parquet files that appear in it, with a declared schema."""
@@ -31,11 +32,6 @@ def arriving_sheet(spark: SparkSession, data_dir: str, sheet: str, columns: Iter
     return normalize_blanks(arriving(spark, data_dir, sheet, f"row_id BIGINT, export_id BIGINT{questions}"))
 
 
-def within_range_of(batch: DataFrame, stored: DataFrame, column: str) -> DataFrame:
-    """The stored rows between a batch's least and greatest value of a column, as a filter that reaches the scan."""
-    return stored.where(F.col(column).between(*batch.agg(F.min(column), F.max(column)).first()))
-
-
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -63,6 +59,8 @@ def publish_batches(
             return
         with warehouse.publish(run_id) as publication:
             write(batch, publication)
+            for table in [table for table, stored in publication.changed.items() if stored.partition]:
+                publication.compact(table, MAX_FOLDERS_PER_PARTITION)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish_once).trigger(**trigger)
@@ -75,9 +73,7 @@ def publish_aggregate(
     """Start a query that keeps a streaming aggregation in a table, by upserting the groups that each batch changed."""
 
     def write(changed: DataFrame, publication: Publication) -> None:
-        # An upsert reads its rows more than once, and each reading would update the state again.
-        with scratch_folder(warehouse.spark) as scratch:
-            publication.upsert(table, materialize(changed, scratch), key)
+        publication.upsert(table, changed, key)
 
     warehouse.create(table, groups.schema)
     return publish_batches(groups, warehouse, table, write, every, mode="update")

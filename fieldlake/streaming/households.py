@@ -23,7 +23,7 @@ from fieldlake.operators.reuse import compute_once
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing
-from fieldlake.streaming.feed import arriving_sheet, publish_batches, wait_for, within_range_of
+from fieldlake.streaming.feed import arriving_sheet, publish_batches, wait_for
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
 GOLD, ROOTLESS = "gold/live_households", "quarantine/rootless_households"
@@ -46,7 +46,7 @@ _DAY = ["round_name", "submission_day"]
 
 def _approved_rows(households: DataFrame) -> DataFrame:
     approved = keep_approved(households, HOUSEHOLDS).where("root_uuid IS NOT NULL")
-    return cast_fields(map_fields(approved, LIVE_FIELDS, ["root_uuid", *ROW_AGE]), LIVE_FIELDS)
+    return cast_fields(map_fields(approved, LIVE_FIELDS, ["root_uuid", "round_name", *ROW_AGE]), LIVE_FIELDS)
 
 
 def _upsert_batch(batch: DataFrame, publication: Publication) -> None:
@@ -54,7 +54,7 @@ def _upsert_batch(batch: DataFrame, publication: Publication) -> None:
     together(
         batch.sparkSession,
         lambda: publication.upsert(GOLD, newest, ["root_uuid"], ROW_AGE),
-        lambda: publication.append(ROOTLESS, batch.where("root_uuid IS NULL")),
+        lambda: publication.append(ROOTLESS, batch.where("root_uuid IS NULL"), partition="round_name"),
     )
 
 
@@ -63,8 +63,8 @@ def follow_gold(households: DataFrame, exports: DataFrame, warehouse: Warehouse)
 
     A stored row remembers its export's age, so a late row from an older export never overwrites it.
     """
-    rooted = with_root(households.join(exports.select("export_id", "exported_at"), "export_id"))
-    warehouse.create(GOLD, _approved_rows(rooted).schema)
+    rooted = with_root(households.join(exports.select("export_id", "exported_at", "round_name"), "export_id"))
+    warehouse.create(GOLD, _approved_rows(rooted).schema, partition="round_name")
     return publish_batches(rooted, warehouse, "live_households", _upsert_batch)
 
 
@@ -89,7 +89,7 @@ def _count_batch(facts: DataFrame, publication: Publication) -> None:
     warehouse = publication.warehouse
     with scratch_folder(warehouse.spark) as scratch:
         distinct = materialize(facts.distinct(), scratch)
-        known = within_range_of(distinct, warehouse.read(UPLOADS), "submission_day")
+        known = warehouse.read(UPLOADS, partitions=distinct)
         new = publication.append(UPLOADS, distinct.join(known, distinct.columns, "left_anti"))
     parts = _increments(new).unionByName(warehouse.read(DAILY))
     totals = [F.sum(name).alias(name) for name in ("submission_count", "late_count")]
@@ -99,11 +99,12 @@ def _count_batch(facts: DataFrame, publication: Publication) -> None:
 def follow_daily_counts(households: DataFrame, exports: DataFrame, warehouse: Warehouse) -> StreamingQuery:
     """Keep the number of submissions, and of late uploads, per round and upload day in `DAILY`.
 
-    `UPLOADS` remembers what has been counted, so a copy that arrives months later adds nothing. Unlike a
-    streaming `dropDuplicates`, this reduces the copies of one submission before it shuffles them.
+    `UPLOADS` remembers what has been counted, so a copy that arrives months later adds nothing. A batch reads
+    only the weeks that it has uploads in. Unlike a streaming `dropDuplicates`, this reduces the copies of one
+    submission before it shuffles them.
     """
     facts = _upload_facts(households.join(exports.select("export_id", "round_name"), "export_id"))
-    warehouse.create(UPLOADS, facts.schema)
+    warehouse.create(UPLOADS, facts.schema, partition="trunc(submission_day, 'week')")
     warehouse.create(DAILY, _increments(facts).schema)
     return publish_batches(facts, warehouse, "daily_submissions", _count_batch)
 
@@ -112,7 +113,7 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed households into the table of approved ones and return it."""
     warehouse, exports = Warehouse.fresh(spark), Landing.at(spark, data_dir).exports_with(HOUSEHOLDS)
     wait_for(follow_gold(arriving_sheet(spark, data_dir, HOUSEHOLDS.name, GOLD_COLUMNS), exports, warehouse))
-    return warehouse.read(GOLD).drop("exported_at")
+    return warehouse.read(GOLD).drop("exported_at", "round_name")
 
 
 def stream_daily_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

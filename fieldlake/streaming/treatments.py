@@ -14,7 +14,7 @@ from fieldlake.operators.issues import as_findings, mask_findings
 from fieldlake.operators.joins import join_on, union_all
 from fieldlake.operators.rules import Rule, answered, evaluate_rules, has, required, rule_columns, tally_rules
 from fieldlake.sinks.warehouse import Publication, Warehouse
-from fieldlake.streaming.feed import arriving_sheet, publish_aggregate, publish_batches, wait_for, within_range_of
+from fieldlake.streaming.feed import arriving_sheet, publish_aggregate, publish_batches, wait_for
 from fieldlake.surveys.sheets import HOUSEHOLDS, TREATMENTS
 
 ARRIVED, LINKED = "silver/live_arrivals", "gold/live_treatments"
@@ -64,7 +64,7 @@ def _pairs(for_children: DataFrame, for_households: DataFrame) -> DataFrame:
 def _link_batch(batch: DataFrame, publication: Publication) -> None:
     """A pair is written by the batch that brings its second half."""
     new = publication.append(ARRIVED, batch)
-    earlier = within_range_of(new, publication.warehouse.read(ARRIVED), "export_id")
+    earlier = publication.warehouse.read(ARRIVED, partitions=new)
     publication.append(LINKED, union_all([_pairs(new, union_all([earlier, new])), _pairs(earlier, new)]))
 
 
@@ -78,8 +78,8 @@ def follow_links(
     table `ARRIVED` instead, where a batch reads only its own exports and a hot key can be split.
     """
     arrivals = _arrivals(households, treatments)
-    warehouse.create(ARRIVED, arrivals.schema)
-    warehouse.create(LINKED, _pairs(arrivals, arrivals).schema)
+    warehouse.create(ARRIVED, arrivals.schema, partition="export_id")
+    warehouse.create(LINKED, _pairs(arrivals, arrivals).schema, partition="export_id")
     return publish_batches(arrivals, warehouse, "live_treatments", _link_batch, every)
 
 

@@ -78,6 +78,7 @@ def write_rough_copy(source: Path, target: Path, seed: int = 7) -> str:
         _rough_sheet(tables[sheet.name], copies, spoilt, draw)
     _rough_list(tables["locations"], schema_of("locations").names[2:], draw)
     _rough_list(tables["field_maps"], schema_of("field_maps").names[3:-1], draw)
+    _rough_list(tables["partner_maps"], ["source_header", "partner_name"], draw)
     for name, rows in tables.items():
         _write_scattered(
             pa.Table.from_pylist(draw.sample(rows, len(rows)), schema_of(name)), target / f"{name}.parquet"

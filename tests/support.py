@@ -113,6 +113,12 @@ def entry(uuid: str, parent_index: int = 1, index: int = 1, status: str = APPROV
     return {**links, "_submission__validation_status": status, **cells}
 
 
+def mapped(source: str, name: str, **others: object) -> dict:
+    """A row of `field_maps` for the drug-shop sheet."""
+    row = {"survey": "pharmacy", "sheet": "pharmacies", "map_action": " Keep", "is_identifier": False}
+    return {**row, "source_header": source, "db_name": name, **others}
+
+
 def landed(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """A landing table. Its first column numbers the rows, and sheet cells that are not given are empty."""
     schema = schema_of(table)

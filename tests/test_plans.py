@@ -70,6 +70,8 @@ def test_too_many_exports_to_list_are_joined_with_the_same_result(spark, monkeyp
     listed = values(rows())
     monkeypatch.setattr(landing, "MAX_PUSHED_EXPORTS", 2)
     assert values(rows()) == listed != []
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert re.search(r"mothers.parquet.*PushedFilters: \[.*LessThanOrEqual\(export_id", final_plan(rows()))
 
 
 @pytest.mark.parametrize(("job", "table"), [(decode_locations, "locations"), (top_values, "pregnancies")])

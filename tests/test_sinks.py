@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from fieldlake import folders
 from fieldlake.operators.places import decode_places
+from fieldlake.plans.loads.drills import resume_latest_stage
 from fieldlake.sinks.database import Database
 from fieldlake.sinks.review_files import read_review_files, write_review_files
 from fieldlake.sinks.stages import StageFolder
 from fieldlake.sinks.warehouse import ConcurrentWrite, MissingTable, SchemaRefused, Warehouse
 from fieldlake.sources.code_lists import read_csv_lists, read_location_lists
 from tests.rough_data import AWKWARD_CELLS
-from tests.support import frame, settings, values
+from tests.support import export, frame, schema_of, settings, values, write_landing
 
 
 def upsert(warehouse, schema, rows, version=()):
@@ -48,6 +49,22 @@ def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(warehouse):
     assert values(warehouse.read("t")) == [(1, "first round"), (2, "edited"), (3, "second round")]
 
 
+def test_only_superseded_folders_of_the_same_warehouse_object_are_expired(spark, warehouse):
+    def write(target, *rows):
+        with target.publish("run") as publication:
+            publication.upsert("t", frame(spark, "key INT, round STRING", rows), ["key"], partition="round")
+
+    write(warehouse, (1, "a"), (2, "b"), (3, None), (4, ""))
+    later = Warehouse(spark, warehouse.root)
+    write(later, (1, "a"))
+    write(later, (1, "moved"))
+    assert len(later.superseded()) == 2
+    (left,) = later.expire()
+    assert later.superseded() == [left] and left.endswith("=a")
+    assert warehouse.expire() == warehouse.superseded() == []
+    assert values(warehouse.read("t")) == [(1, "moved"), (2, "b"), (3, None), (4, "")]
+
+
 def test_a_failed_run_shows_nothing_and_leaves_no_files(spark, warehouse):
     warehouse.append("parents", spark.range(1), "first")
     with pytest.raises(PySparkException), warehouse.publish("second") as publication:
@@ -104,6 +121,13 @@ def test_any_text_survives_a_review_file_under_any_label(spark, tmp_path):
     assert values(read_review_files(spark, f"{tmp_path}/out")) == values(rows)
 
 
+def test_different_labels_never_share_a_folder(spark, tmp_path):
+    labels = ["ỌYỌ", "ÒYÓ", "_Y_", "a b", "a+b", "a~20b", "*", "", None, "~null", "x" * 300 + "1", "x" * 300 + "2"]
+    write_review_files(frame(spark, "n INT, label STRING", enumerate(labels)), f"{tmp_path}/out", {"for": "label"})
+    names = [path.name for path in (tmp_path / "out").glob("for=*")]
+    assert len(names) == len(labels) and all(name.isascii() and len(name) <= 104 for name in names)
+
+
 def test_a_review_file_with_swapped_columns_is_an_error(spark, tmp_path):
     write_review_files(frame(spark, "age STRING, code STRING", []), f"{tmp_path}/out")
     (tmp_path / "out" / "edited.csv").write_text("code,age\nC1,40\n")
@@ -140,10 +164,17 @@ def test_a_stage_folder_gives_the_last_written_output_of_each_round(spark, tmp_p
     stage.save(frame(spark, schema, [("01", 8, ""), ("01", 8, "")]), "two")
     assert values(stage.latest()) == [("01", 8, ""), ("01", 8, ""), ("b", 2, " NA ")]
     assert values(stage.latest(["b"]), "cell") == [" NA "]
+    assert {Path(file).parent.name for file in stage.latest().inputFiles()} == {"_part=2-8-01", "_part=1-2-b"}
     with pytest.raises(MissingTable, match="unsaved"):
         stage.latest(["b", "unsaved"])
 
 
+def test_a_resumed_stage_holds_the_whole_sheet(spark, tmp_path):
+    folder = write_landing(tmp_path, exports=[export(1, "coverage")], households=[{}])
+    saved = spark.read.parquet(*resume_latest_stage(spark, folder).inputFiles())
+    assert set(schema_of("households").names) <= set(saved.columns)
+
+
 @pytest.fixture
 def database(spark) -> Database:
     return Database.in_process(spark)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import uuid
 from functools import partial
 from pathlib import Path
 
@@ -15,10 +16,10 @@ from pyspark.errors import StreamingQueryException
 from fieldlake.expected_sql import expected_sql
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import SCHEMAS, Landing
-from fieldlake.streaming import files, households, treatments
+from fieldlake.streaming import feed, files, households, treatments
 from fieldlake.streaming.feed import arriving, arriving_sheet, wait_for
 from fieldlake.surveys.sheets import HOUSEHOLDS
-from tests.support import bag, day, duck, landed, sample_dir, values, workbook, xlsx
+from tests.support import bag, day, duck, entry, frame, landed, sample_dir, submission, values, workbook, xlsx
 
 
 def deliver(folder: Path, table: str, third: int) -> None:
@@ -69,7 +70,7 @@ def test_gold_does_not_depend_on_batches_and_rootless_rows_are_kept_once(
         wait_for(households.follow_gold(stream, exports, warehouse))
 
     feed_in_thirds(tmp_path, ["households"], start, monkeypatch)
-    assert_like_statement(warehouse.read(households.GOLD).drop("exported_at"), "stream_gold_upsert")
+    assert_like_statement(warehouse.read(households.GOLD).drop("exported_at", "round_name"), "stream_gold_upsert")
     ids = Landing.at(spark, str(sample_dir())).rows(HOUSEHOLDS, "_uuid", "meta_rootuuid")
     rootless = ids.where("_uuid IS NULL AND meta_rootuuid IS NULL")
     assert values(warehouse.read(households.ROOTLESS), "row_id") == values(rootless, "row_id") != []
@@ -94,6 +95,40 @@ def test_children_and_households_wait_for_each_other_across_restarts(spark, ware
     assert_like_statement(warehouse.read(treatments.LINKED), "stream_repeat_linking")
 
 
+def test_a_late_export_reads_only_its_own_history_and_crowded_partitions_are_compacted(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    exports = frame(spark, "export_id BIGINT, round_name STRING", [(n, "r") for n in range(1, 10)])
+    read, scanned = Warehouse.read, {}
+
+    def land_and_follow(*export_ids):
+        name = uuid.uuid4().hex
+        homes = [submission(f"{name}{n}", export_id=n, _submission_time=f"2025-0{n}-09") for n in export_ids]
+        children = [entry(home["_uuid"], export_id=home["export_id"]) for home in homes]
+        for table, rows in {"households": homes, "treatments": children}.items():
+            (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+            pq.write_table(landed(table, rows), tmp_path / f"{table}.parquet" / f"{name}.parquet")
+        sheet = partial(arriving_sheet, spark, str(tmp_path))
+        linking = sheet("households", treatments.HOUSEHOLD_COLUMNS), sheet("treatments", treatments.CHILD_COLUMNS)
+        wait_for(
+            treatments.follow_links(*linking, warehouse),
+            households.follow_daily_counts(sheet("households", households.DAILY_COLUMNS), exports, warehouse),
+        )
+
+    def note_partitions(self, name, *arguments, **options):
+        rows = read(self, name, *arguments, **options)
+        scanned[name] = {Path(file).parent.name.partition("=")[2] for file in rows.inputFiles()}
+        return rows
+
+    land_and_follow(*range(1, 9))
+    monkeypatch.setattr(Warehouse, "read", note_partitions)
+    monkeypatch.setattr(feed, "MAX_FOLDERS_PER_PARTITION", 1)
+    land_and_follow(1, 9)
+    assert (scanned[treatments.ARRIVED], scanned[households.UPLOADS]) == ({"1"}, {"2025-01-06"})
+    assert len(warehouse.tables()[treatments.LINKED].folders) == 9
+    assert warehouse.read(treatments.LINKED).count() == 10
+
+
 def test_each_rule_failure_is_logged_and_counted_once(spark, warehouse, tmp_path, monkeypatch):
     def start():
         stream = arriving_sheet(spark, str(tmp_path), "treatments", treatments.RULE_COLUMNS)
