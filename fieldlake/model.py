@@ -99,6 +99,9 @@ class Field:
         identifier: whether it identifies a person and so belongs in the restricted layer.
         max_length: its declared length, for targets that limit text.
         combine: how several sources become one value; by default the first that is not blank.
+        by_header: whether it is fed only in exports whose form has exactly its header.
+        fallback: with `by_header`, what feeds it in the other exports, with that field's own recode.
+        unverified: whether someone has yet to review the mapping, which every run then warns about.
     """
 
     name: str
@@ -108,6 +111,9 @@ class Field:
     identifier: bool = False
     max_length: int | None = None
     combine: Callable[..., Column] = F.coalesce
+    by_header: bool = False
+    fallback: Field | None = None
+    unverified: bool = False
 
     def __post_init__(self) -> None:
         if self.type not in TYPES:
@@ -124,6 +130,25 @@ class Field:
         """The sheet columns that feed it."""
         return tuple(map(column_of, self.headers))
 
+    @property
+    def choices(self) -> tuple[Field, ...]:
+        """The field itself and its fallbacks, in the order in which they are tried."""
+        return (self, *self.fallback.choices) if self.fallback else (self,)
+
+
+@dataclass(frozen=True)
+class Options:
+    """The 0/1 columns of a multiple-choice question, published under their own names whichever the sheet has.
+
+    Attributes:
+        pattern: a shell-style pattern for the columns, such as `stock_*`. Those that feed a `Field` are left to it.
+        unless: patterns for columns that only look like options.
+    """
+
+    pattern: str
+    recode: Recode
+    unless: tuple[str, ...] = ("*_specified",)
+
 
 class Approval(Enum):
     """Which rows reach gold."""
@@ -139,6 +164,8 @@ class Survey:
 
     Attributes:
         fields: the column map of each sheet, parents before children.
+        options: per sheet, columns that are published by pattern, so that a new choice needs no new field.
+        table_prefix: what the names of its tables start with; by default its own name.
         inherited: fields of the main sheet that are copied onto every repeat row.
         place_codes: main-sheet columns whose codes are replaced by labels from the round's list.
         labels_exports: whether the main sheet gets the columns of `places.export_labels` as sources.
@@ -150,6 +177,8 @@ class Survey:
 
     name: str
     fields: Mapping[Sheet, Sequence[Field]]
+    options: Mapping[Sheet, Sequence[Options]] = field(default_factory=dict)
+    table_prefix: str | None = None
     inherited: tuple[str, ...] = ()
     place_codes: tuple[str, ...] = ()
     approval: Approval = Approval.ROOT
@@ -210,17 +239,23 @@ class Survey:
 
     def table(self, layer: str, sheet: Sheet) -> str:
         """Name of a sheet's table in one layer, such as `gold/amr_children`."""
-        return f"{layer}/{self.name}_{sheet.name}"
+        return f"{layer}/{self.table_prefix or self.name}_{sheet.name}"
 
     @property
     def issue_table(self) -> str:
         """Name of the table that collects the survey's findings."""
-        return f"issues/{self.name}"
+        return f"issues/{self.table_prefix or self.name}"
+
+
+def source_headers(fields: Iterable[Field]) -> list[str]:
+    """The export headers that some fields read, each once."""
+    choices = (choice for published in fields for choice in published.choices)
+    return list(dict.fromkeys(header for choice in choices for header in choice.headers))
 
 
 def source_columns(fields: Iterable[Field]) -> list[str]:
     """The sheet columns that some fields read, each once."""
-    return list(dict.fromkeys(column for published in fields for column in published.columns))
+    return list(dict.fromkeys(map(column_of, source_headers(fields))))
 
 
 @dataclass(frozen=True)

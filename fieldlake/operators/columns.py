@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import to_type
-from fieldlake.functions.names import as_column, column_of, quoted
+from fieldlake.functions.names import ABSENT_HEADERS, as_column, column_of, quoted
 from fieldlake.functions.recodes import Recode, look_up
 from fieldlake.functions.text import CELL, BlankPolicy, cleaned_sql, stripped_sql, unless_blank_sql
-from fieldlake.model import Field, Run, repeated_names
+from fieldlake.model import Field, Options, Run, repeated_names, source_columns
 from fieldlake.operators.reuse import compute_once
 
 # With an expression for each of more columns than this, planning and compiling cost more than they save.
@@ -98,7 +98,11 @@ def field_value(field: Field, present: Iterable[str]) -> Column:
     blank = F.expr("CAST(NULL AS STRING)")
     sources = [as_column(name) if name in present else blank for name in field.columns]
     value = field.combine(*sources) if sources else blank
-    return (field.recode(value) if field.recode else value).alias(field.name)
+    value = field.recode(value) if field.recode else value
+    if field.by_header:
+        otherwise = field_value(field.fallback, present) if field.fallback else blank
+        value = F.when(F.array_contains(ABSENT_HEADERS, field.headers[0]), otherwise).otherwise(value)
+    return value.alias(field.name)
 
 
 def map_fields(
@@ -113,6 +117,17 @@ def map_fields(
     return rows.select(*keep, *(field_value(field, present) for field in mapped))
 
 
+def map_sheet(
+    rows: DataFrame, fields: Sequence[Field], options: Iterable[Options], keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """`map_fields`, and also the option columns that the rows have and no field accounts for, recoded."""
+    taken, published = [*source_columns(fields), *(field.name for field in fields)], []
+    for question in options:
+        names = names_like(rows, question.pattern, unless=[*question.unless, *taken, *published])
+        rows, published = recode_like(rows, question.recode, *names), published + names
+    return map_fields(rows, [*fields, *map(Field, published)], keep)
+
+
 def cast_fields(rows: DataFrame, fields: Iterable[Field], *, truncate: bool = False) -> DataFrame:
     """Give mapped text its declared types; values that do not fit become null."""
     return rows.withColumns(

@@ -7,26 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.functions.names import quoted
 from fieldlake.functions.text import BLANK_POLICIES, clean, strip
 from fieldlake.operators.ranking import top_per_group, totals_with_examples
 from fieldlake.operators.reuse import compute_once
 
 
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: `column_name`, `data_type`, the table's `row_count`, and `filled_rows` that are not null."""
-    described = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(quoted(name)).alias("filled_rows"),
-        )
-        for name, data_type in rows.dtypes
-    ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
-
-
 def value_counts(cells: DataFrame, by: Sequence[str] = (), *, count_blanks: bool = False) -> DataFrame:
     """`value_count` per `by`, `column_name` and `cell_value`."""
     counted = cells if count_blanks else cells.where("cell_value IS NOT NULL")

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fieldlake.functions.names import column_of, header_column, is_artefact, sheet_headers
+from fieldlake.functions.names import header_column, is_artefact, sheet_headers
 from fieldlake.functions.text import joined
 from fieldlake.model import Run
 from fieldlake.operators.joins import constant_table
 from fieldlake.sinks.warehouse import Warehouse
-from fieldlake.sources.field_maps import configuration, is_in_force, map_action
+from fieldlake.sources.field_maps import is_in_force, map_action
 from fieldlake.sources.landing import Landing
 
 
@@ -97,9 +96,9 @@ def mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_raw_tables(maps: DataFrame, warehouse: Warehouse, run: Run) -> dict[tuple[str, str], str]:
     """Create a text table for each survey and sheet of the maps, unless it exists. Returns the tables' names."""
-    declared: dict[tuple[str, str], set[str]] = defaultdict(set)
-    for survey, sheet, header in configuration(maps.select("survey", "sheet", "source_header")):
-        declared[survey, sheet].update([column_of(header)] if header else [])
+    column = header_column(F.nullif("source_header", F.lit("")))
+    tables = maps.groupBy("survey", "sheet").agg(F.collect_set(column))
+    declared = {(survey, sheet): columns for survey, sheet, columns in tables.collect()}
     names = {(survey, sheet): f"landed/{survey}/{sheet}" for survey, sheet in declared}
     with warehouse.publish(run.run_id) as publication:
         for table, columns in declared.items():

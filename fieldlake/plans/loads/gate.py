@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldlake.functions.names import header_column, sheet_headers
 from fieldlake.functions.recodes import look_up
 from fieldlake.functions.text import is_digits, joined
-from fieldlake.model import Sheet, Survey
+from fieldlake.model import Sheet, Survey, source_columns
 from fieldlake.operators.checks import cast_failures, empty_sheets, key_defects
 from fieldlake.operators.columns import field_cells, long_cells, map_fields
 from fieldlake.operators.hierarchy import SAME_ROOT, stack_keys, summarize_repairs
@@ -66,11 +66,11 @@ def _empty_gold_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame)
     return as_findings(empty, layer="gold", check_type="empty_gold", blocking=True, issue="No row is approved")
 
 
-def missing_column_findings(exports: DataFrame, survey: Survey) -> DataFrame:
+def _missing_column_findings(exports: DataFrame, survey: Survey) -> DataFrame:
     """Per export and sheet, the fields for which its form has none of the source questions."""
     provided = set(EXPORT_CONTEXT + EXPORT_LABELS)
     asked = [
-        {"sheet": sheet.name, "name": field.name, "sources": field.columns}
+        {"sheet": sheet.name, "name": field.name, "sources": source_columns([field])}
         for sheet, fields in survey.fields.items()
         for field in fields
         if field.columns and provided.isdisjoint(field.columns)
@@ -90,6 +90,32 @@ def missing_column_findings(exports: DataFrame, survey: Survey) -> DataFrame:
     return as_findings(lacking, layer="silver", check_type="mapped_column_missing", issue=issue)
 
 
+def _unverified_findings(exports: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
+    sheets = F.explode(F.lit(sorted({mapping["sheet"] for mapping in mappings})))
+    in_use = (
+        exports.withColumn("sheet", sheets)
+        .join(constant_table(exports.sparkSession, mappings, "sheet STRING, name STRING, header STRING"), "sheet")
+        .where(F.array_contains(sheet_headers("sheets", F.col("sheet")), F.col("header")))
+        .groupBy("export_id", "sheet")
+        .agg(joined(F.collect_set("name"), ", ").alias("names"))
+    )
+    issue = F.concat(F.lit("Mapped by rows that are still under review: "), "names")
+    return as_findings(in_use, layer="silver", check_type="unverified_mapping", issue=issue)
+
+
+def mapping_findings(exports: DataFrame, survey: Survey) -> DataFrame:
+    """Per export and sheet, the fields that its form cannot feed, and those whose mapping is not verified yet."""
+    unverified = [
+        {"sheet": sheet.name, "name": field.name, "header": choice.headers[0]}
+        for sheet, fields in survey.fields.items()
+        for field in fields
+        for choice in field.choices
+        if choice.unverified
+    ]
+    missing = _missing_column_findings(exports, survey)
+    return missing.unionByName(_unverified_findings(exports, unverified)) if unverified else missing
+
+
 def _type_findings(linked: Mapping[Sheet, DataFrame], survey: Survey) -> DataFrame:
     cells, types = {}, set()
     for sheet, rows in linked.items():
@@ -144,7 +170,7 @@ def blocking_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame, sur
 
 def warning_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame, survey: Survey) -> DataFrame:
     """Everything else that the data team should know about the exports, blocked or not."""
-    findings = [missing_column_findings(exports, survey), _type_findings(linked, survey)]
+    findings = [mapping_findings(exports, survey), _type_findings(linked, survey)]
     findings += [_repair_findings(linked[sheet], sheet) for sheet in survey.sheets if sheet.repairs_parent_code]
     if survey.place_codes:
         findings.append(unknown_code_findings(linked[survey.main], survey.main, survey.place_codes))

@@ -13,17 +13,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize
+from fieldlake.functions.names import ABSENT_HEADERS, absent_headers
 from fieldlake.functions.text import holds
-from fieldlake.model import Approval, Run, Sheet, Survey, source_columns
+from fieldlake.model import Approval, Run, Sheet, Survey, source_columns, source_headers
 from fieldlake.operators.approval import is_approved
 from fieldlake.operators.columns import (
     cast_fields,
     drop_like,
     map_fields,
+    map_sheet,
     names_like,
     require_columns,
     separate_identifiers,
@@ -39,7 +41,13 @@ from fieldlake.sources.landing import EXPORT_AGE, Landing
 EXPORT_CONTEXT = ("exported_at", "form_code", "round_name", "default_state", "default_cycle", "blank_is_approved")
 EXPORT_LABELS = ("state_label", "cycle_label", "export_cycle")
 
-_LINKS = ("root_uuid", "_approved", "_household", "_structural_code")
+# Every layer says which export of which round a row came from. The tables are partitioned by round.
+ORIGIN = (*EXPORT_AGE, "round_name")
+
+# The approved, typed rows of a sheet, before they are parted into gold and restricted.
+TYPED = "typed"
+
+_LINKS = ("root_uuid", "_approved", "_household", "_structural_code", ABSENT_HEADERS)
 
 Store = Callable[[str, DataFrame], DataFrame]
 
@@ -50,6 +58,12 @@ def labels_of(landing: Landing, main: Sheet) -> DataFrame:
     return export_labels(decode_places(rows, landing.locations, ["states"]))
 
 
+def sheet_context(sheet: Sheet, survey: Survey) -> list[Column | str]:
+    """What a sheet's fields may need to know about a row's export: `EXPORT_CONTEXT`, and which headers it lacks."""
+    tested = source_headers(field for field in survey.fields[sheet] if field.by_header)
+    return [*EXPORT_CONTEXT, *([absent_headers(sheet.name, tested)] if tested else [])]
+
+
 def stored_in(folder: str) -> Store:
     """A `Store` that keeps its tables in a scratch folder."""
     return lambda name, rows: materialize(rows, f"{folder}/{name}")
@@ -97,7 +111,7 @@ def _cleaned_sheet(landing: Landing, survey: Survey, sheet: Sheet, for_checks: b
     require_columns(landing.table(sheet.name), essential, f"key or status columns of {sheet.name}")
     typed = source_columns(field for field in survey.fields[sheet] if field.type != "string")
     wanted = {*sheet.link_columns, *survey.place_codes, *typed} if for_checks else None
-    return landing.rows(sheet, *landing.questions(sheet, among=wanted), context=EXPORT_CONTEXT)
+    return landing.rows(sheet, *landing.questions(sheet, among=wanted), context=sheet_context(sheet, survey))
 
 
 def _linked_main(rows: DataFrame, landing: Landing, survey: Survey, store: Store) -> DataFrame:
@@ -113,7 +127,7 @@ def to_bronze(linked: DataFrame, sheet: Sheet, run: Run, *, as_sent: bool = True
     """The sheet's own columns, with the root filled in and lineage. With `as_sent`, decoding and repairs are undone."""
     originals = {name.removeprefix(AS_SENT): F.col(name) for name in names_like(linked, AS_SENT + "*") if as_sent}
     stamped = stamp_lineage(linked, run, F.col("form_code")).withColumns({sheet.root: F.col("root_uuid"), **originals})
-    added = set(EXPORT_CONTEXT + EXPORT_LABELS + _LINKS).difference(EXPORT_AGE)
+    added = set(EXPORT_CONTEXT + EXPORT_LABELS + _LINKS).difference(ORIGIN)
     return drop_like(stamped, *added, AS_SENT + "*", LISTED + "*")
 
 
@@ -121,8 +135,9 @@ def to_silver(linked: DataFrame, sheet: Sheet, survey: Survey, run: Run) -> Data
     """The published columns as text. `_approved` is carried along for `to_typed` and is not stored."""
     inherited = survey.inherited if sheet.parent else ()
     own = [field for field in survey.fields[sheet] if field.name not in inherited]
-    lineage = ["root_uuid", *EXPORT_AGE, F.lit(run.run_id).alias("_run_id"), "_approved"]
-    return map_fields(linked, own, [*lineage, *(F.col("_household")[name].alias(name) for name in inherited)])
+    lineage = ["root_uuid", *ORIGIN, F.lit(run.run_id).alias("_run_id"), "_approved"]
+    from_household = [F.col("_household")[name].alias(name) for name in inherited]
+    return map_sheet(linked, own, survey.options.get(sheet, ()), [*lineage, *from_household])
 
 
 def to_typed(silver: DataFrame, sheet: Sheet, survey: Survey) -> DataFrame:
@@ -133,14 +148,13 @@ def to_typed(silver: DataFrame, sheet: Sheet, survey: Survey) -> DataFrame:
 
 def to_gold(typed: DataFrame, sheet: Sheet, survey: Survey) -> dict[str, DataFrame]:
     """Typed rows as the `gold` layer and, if the sheet has identifiers, the `restricted` one."""
-    shared = [*survey.key(sheet), *EXPORT_AGE, "_run_id"]
+    shared = [*survey.key(sheet), *ORIGIN, "_run_id"]
     gold, restricted = separate_identifiers(typed, shared, survey.identifiers(sheet))
     return {"gold": gold} if restricted is None else {"gold": gold, "restricted": restricted}
 
 
 def to_layers(linked: DataFrame, sheet: Sheet, survey: Survey, run: Run) -> dict[str, DataFrame]:
-    """A linked sheet's rows for every layer."""
+    """A linked sheet's rows for bronze and silver, and as `TYPED` those for gold and restricted."""
     bronze = to_bronze(linked, sheet, run, as_sent=not survey.upserts_bronze)
     silver = to_silver(linked, sheet, survey, run)
-    gold = to_gold(to_typed(silver, sheet, survey), sheet, survey)
-    return {"bronze": bronze, "silver": silver.drop("_approved"), **gold}
+    return {"bronze": bronze, "silver": silver.drop("_approved"), TYPED: to_typed(silver, sheet, survey)}

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, scratch_folder
+from fieldlake.folders import materialize, materialize_all, scratch_folder
 from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.issues import blocked_exports, stamp_findings
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.gate import blocking_findings, delivered_rows, warning_findings
-from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
+from fieldlake.plans.loads.layers import TYPED, link_survey, stored_in, to_gold, to_layers
 from fieldlake.session import together
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Publication, Warehouse
@@ -25,7 +26,10 @@ log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold", "restricted")
 
-# Per sheet, the rows for each layer.
+# A re-export repeats the submissions of one round, so an upsert then rewrites one partition.
+BY_ROUND = "round_name"
+
+# Per sheet, its rows as `layers.to_layers` gives them.
 Batch = Mapping[Sheet, Mapping[str, DataFrame]]
 
 
@@ -53,16 +57,19 @@ def load_survey(
     rounds: Sequence[str] | None = None,
     dry_run: bool = False,
     earlier_findings: DataFrame | None = None,
+    publication: Publication | None = None,
 ) -> LoadReport:
     """Load a survey's exports, of all rounds or the named ones, into its layered tables.
 
     The tables end as if the exports had been loaded one by one, oldest first, but all are handled in
     one pass: each key takes the row of the newest export that passed the gate. Findings are logged
-    for blocked exports too. A dry run makes the same checks and writes only to the run's folder.
+    for blocked exports too. The upserted tables are committed last, so a failure anywhere leaves them as
+    they were. A dry run makes the same checks and writes only to the run's folder.
 
     Args:
         survey: the column maps and policies. `sources.field_maps.with_maps` takes the maps from a table.
         earlier_findings: what the caller's own checks found. They are logged and gate like the others.
+        publication: one that the caller will commit, so that several loads become visible together.
     """
     spark, chosen, folder = landing.spark, landing.of(survey, rounds), warehouse.run_folder(run.run_id)
     with scratch_folder(spark) as scratch:
@@ -84,12 +91,13 @@ def load_survey(
             write_review_files(stored, f"{folder}/findings")
             return stored
 
-        findings, delivered, _ = together(
-            spark,
-            log_findings,
-            lambda: materialize(delivered_rows(linked, chosen.exports), folder),
-            lambda: publish_layers(batch_of(chosen.without(blocked_exports(gate)), batch), survey, warehouse, run),
-        )
+        with nullcontext(publication) if publication else warehouse.publish(run.run_id) as layers:
+            findings, delivered, _ = together(
+                spark,
+                log_findings,
+                lambda: materialize(delivered_rows(linked, chosen.exports), folder),
+                lambda: write_layers(batch_of(chosen.without(blocked_exports(gate)), batch), survey, layers),
+            )
     return LoadReport(findings, _row_counts(delivered, blocked_exports(findings), survey), folder)
 
 
@@ -116,44 +124,64 @@ def batch_of(landing: Landing, batch: Batch) -> Batch:
     }
 
 
-def publish_layers(
+def _sheets_of(batch: Batch, layer: str) -> dict[Sheet, DataFrame]:
+    return {sheet: layers[layer] for sheet, layers in batch.items() if layer in layers}
+
+
+def write_layers(
     batch: Batch,
     survey: Survey,
-    warehouse: Warehouse,
-    run: Run,
+    publication: Publication,
     *,
     keep_newer: bool = True,
     on_written: Callable[[str], None] = partial(log.info, "Wrote %s"),
 ) -> None:
-    """Write a batch. Layers are written side by side, and within each, parents first.
+    """Write a batch into a publication. Layers are written side by side, and within each, parents first.
 
-    All upserted tables become visible together or not at all. An append-only bronze layer is published
-    on its own and stays after a failure, because it records what was attempted.
+    An append-only bronze layer is published on its own and stays after a failure, because it records
+    what was attempted.
 
     Args:
         keep_newer: whether a stored row stays if it came from a newer export than the batch's row.
         on_written: called with each table's name once its rows are written.
     """
+    warehouse, version = publication.warehouse, EXPORT_AGE if keep_newer else ()
 
-    def write_layer(layer: str, publication: Publication) -> None:
-        for sheet in (sheet for sheet in batch if layer in batch[sheet]):
-            table, rows = survey.table(layer, sheet), batch[sheet][layer]
-            if layer == "bronze" and not survey.upserts_bronze:
-                publication.append(table, rows)
-            else:
-                key = [*filter(None, (sheet.root, sheet.code))] if layer == "bronze" else survey.key(sheet)
-                publication.upsert(table, last_per_key(rows, key, EXPORT_AGE), key, EXPORT_AGE if keep_newer else ())
-            on_written(table)
+    def key_of(layer: str, sheet: Sheet) -> Sequence[str]:
+        return [*filter(None, (sheet.root, sheet.code))] if layer == "bronze" else survey.key(sheet)
 
-    def write_history() -> None:
-        with warehouse.publish(run.run_id) as history:
-            write_layer("bronze", history)
+    def newest(layer: str) -> dict[Sheet, DataFrame]:
+        sheets = _sheets_of(batch, layer)
+        return {sheet: last_per_key(rows, key_of(layer, sheet), EXPORT_AGE) for sheet, rows in sheets.items()}
+
+    def upsert(layer: str, sheets: Mapping[Sheet, DataFrame], from_files: bool = False) -> None:
+        for sheet, rows in sheets.items():
+            table, key = survey.table(layer, sheet), key_of(layer, sheet)
+            publication.upsert(table, rows, key, version, partition=BY_ROUND, from_files=from_files)
+            on_written(table)
 
+    def append_bronze() -> None:
+        with warehouse.publish(publication.run_id) as history:
+            for sheet, rows in _sheets_of(batch, "bronze").items():
+                history.append(survey.table("bronze", sheet), rows, BY_ROUND)
+                on_written(survey.table("bronze", sheet))
+
+    def write_typed() -> None:
+        with scratch_folder(warehouse.spark) as scratch:
+            reduced = materialize_all(warehouse.spark, newest(TYPED), scratch)
+            parted = {sheet: to_gold(rows, sheet, survey) for sheet, rows in reduced.items()}
+            write = partial(upsert, from_files=True)
+            together(warehouse.spark, *(partial(write, layer, _sheets_of(parted, layer)) for layer in LAYERS[2:]))
+
+    for sheet, layers in batch.items():
+        parted = to_gold(layers[TYPED], sheet, survey) if TYPED in layers and publication.before else {}
+        for layer, rows in {**layers, **parted}.items():
+            publication.check_schema(survey.table(layer, sheet), rows)
+    write_bronze = (lambda: upsert("bronze", newest("bronze"))) if survey.upserts_bronze else append_bronze
+    together(warehouse.spark, write_typed, lambda: upsert("silver", newest("silver")), write_bronze)
+
+
+def publish_layers(batch: Batch, survey: Survey, warehouse: Warehouse, run: Run, **options: object) -> None:
+    """`write_layers` in a publication of its own: the upserted tables become visible together or not at all."""
     with warehouse.publish(run.run_id) as publication:
-        for sheet, layers in batch.items():
-            for layer, rows in layers.items():
-                publication.check_schema(survey.table(layer, sheet), rows)
-        writers = {layer: partial(write_layer, layer, publication) for layer in LAYERS}
-        if not survey.upserts_bronze:
-            writers["bronze"] = write_history
-        together(warehouse.spark, *writers.values())
+        write_layers(batch, survey, publication, **options)

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize, scratch_folder
+from fieldlake.functions.names import as_column
 from fieldlake.model import Run, Sheet, Survey, source_columns
 from fieldlake.operators.approval import keep_approved
-from fieldlake.operators.columns import map_fields
+from fieldlake.operators.columns import long_cells, map_fields
 from fieldlake.operators.hierarchy import with_root
-from fieldlake.operators.issues import stamp_findings, summarize_findings
-from fieldlake.operators.joins import stack_sheets, union_all
-from fieldlake.operators.profile import describe_columns
+from fieldlake.operators.issues import MASK, stamp_findings, summarize_findings
+from fieldlake.operators.joins import union_all
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.gate import key_findings
-from fieldlake.plans.loads.layers import EXPORT_CONTEXT, to_gold, to_silver, to_typed
+from fieldlake.plans.loads.layers import EXPORT_CONTEXT, ORIGIN, to_gold, to_silver, to_typed
 from fieldlake.plans.loads.load import load_survey
 from fieldlake.session import together
 from fieldlake.sinks.review_files import write_review_files
@@ -81,14 +81,31 @@ def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_findings(report.findings)
 
 
+def _published_cells(warehouse: Warehouse, survey: Survey, sheet: Sheet, layer: str) -> DataFrame:
+    rows, key = warehouse.read(survey.table(layer, sheet)), survey.key(sheet)
+    answers = {name: as_column(name).cast("string") for name in rows.columns if name not in (*key, *ORIGIN, "_run_id")}
+    as_text = rows.withColumns({**answers, "_code": as_column(key[-1]) if sheet.code else F.lit("")})
+    cells = long_cells(as_text, answers, ["root_uuid", "_code", "export_id"]).where("cell_value IS NOT NULL")
+    shown = F.lit(MASK) if layer == "restricted" else "cell_value"
+    return cells.select(*map(F.lit, (survey.name, sheet.name, layer)), *cells.columns[:-1], shown).toDF(
+        "survey", "sheet", "layer", "root_uuid", "row_code", "export_id", "db_name", "cell_value"
+    )
+
+
 def map_driven_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the drug shops by the maps in `field_maps`, and list each typed column with how many rows fill it."""
-    landing, warehouse = Landing.at(spark, data_dir), Warehouse.fresh(spark)
-    survey = with_maps(PHARMACY, landing.table("field_maps"))
-    load_survey(landing, survey, warehouse, Run())
-    tables = {layer: warehouse.find(survey.table(layer, PHARMACIES)) for layer in ("gold", "restricted")}
-    described = {layer: describe_columns(rows) for layer, rows in tables.items() if rows is not None}
-    return stack_sheets(described).withColumnRenamed("sheet", "layer")
+    """Load all four surveys by the maps in `field_maps`. Returns every filled gold cell, and restricted ones masked."""
+    landing, warehouse, run = Landing.at(spark, data_dir), Warehouse.fresh(spark), Run()
+
+    def load(declared: Survey) -> DataFrame:
+        survey = with_maps(declared, landing.table("field_maps"))
+        load_survey(landing, survey, warehouse, run)
+        return union_all(
+            _published_cells(warehouse, survey, sheet, layer)
+            for sheet in survey.sheets
+            for layer in (("gold", "restricted") if survey.identifiers(sheet) else ("gold",))
+        )
+
+    return union_all(together(spark, *(partial(load, survey) for survey in (AMR, MORTALITY, PHARMACY, COVERAGE))))
 
 
 def layered_issue_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from fieldlake.functions.keys import open_ended_id
 from fieldlake.functions.recodes import flags
 from fieldlake.functions.text import age_part, name_part
-from fieldlake.model import Approval, Field, Survey
+from fieldlake.model import Approval, Field, Options, Survey
 from fieldlake.operators.rules import forbidden, has, required, yes_no
 from fieldlake.surveys.common import HOUSEHOLD, REPEAT, form, options
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, ROSTERS, TREATMENTS
@@ -31,6 +31,7 @@ COVERAGE = Survey(
     truncates_numbers=True,
     upserts_bronze=True,
     needs_every_sheet=True,
+    options={NETS: [Options("no_sleep_net_*", _yes_no)], TREATMENTS: [Options("not_offered_*", _yes_no)]},
     fields={
         HOUSEHOLDS: form(
             *_PLACE,
@@ -64,7 +65,6 @@ COVERAGE = Survey(
             Field("other_net_location", "other_where_net", max_length=40),
             Field("net_sleep", "under_mosquito_net", max_length=20),
             Field("no_sleep_net"),
-            *options("no_sleep_net", NET_UNUSED_REASONS, _yes_no),
             Field("other_net"),
         ),
         TREATMENTS: (
@@ -76,7 +76,6 @@ COVERAGE = Survey(
             Field("child_gender", "sex_eligible"),
             Field("child_drug", "drug_offer"),
             Field("not_offered"),
-            *options("not_offered", NOT_OFFERED_REASONS, _yes_no),
             Field("other_not_offered"),
             Field("child_swallowed", "swallow"),
             Field("ns_reaction"),

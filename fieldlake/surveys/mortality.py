@@ -30,7 +30,7 @@ month_name = _numbered(
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
-babies_carried = _numbered("Single", "Twins", "Triplet", "Quadruplets")
+babies_carried = _numbered("One baby", "Two babies", "Three babies", "Four babies")
 pregnancy_outcome = labels({"alive": "Born Alive", "dead": "Born dead", "miscarriage": "Miscarriage and Abortion"})
 school_level = labels({"no_school": "No school", "basic": "Basic", "middle": "Middle", "college": "College"})
 

@@ -120,7 +120,7 @@ def test_mortality_answers_are_recoded_and_mother_codes_repaired(warehouse, mort
     assert values(warehouse.read("gold/mortality_mothers"), "lga", "birth_month", "female_id") == [("Mill", "March", 1)]
     pregnancies = warehouse.read("gold/mortality_pregnancies")
     assert values(pregnancies, "mother_code", "birth_form", "pregnancy_form", "day_ended") == [
-        ("W1", "Born Alive", "Twins", "Don't know")
+        ("W1", "Born Alive", "Two babies", "Don't know")
     ]
     assert values(warehouse.read("bronze/mortality_pregnancies"), "motherid") == ["W7"]
 
@@ -168,21 +168,45 @@ def test_a_failed_load_leaves_the_tables_as_they_were_and_can_be_run_again(wareh
     load(warehouse, shops_folder, PHARMACY, rounds=["old"])
     before, upsert = warehouse.tables(), Publication.upsert
 
-    def fail_on_restricted(self, name, *arguments):
-        if name.startswith("restricted"):
-            raise OSError("storage went away")
-        upsert(self, name, *arguments)
+    def fail(*_):
+        raise OSError("storage went away")
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
-        patch.setattr(Publication, "upsert", fail_on_restricted)
-        load(warehouse, shops_folder, PHARMACY)
-    changed = {name.split("/")[0] for name, table in warehouse.tables().items() if table != before[name]}
-    assert changed == {"bronze", "issues"}
+    def fail_on_restricted(self, name, *arguments, **options):
+        return fail() if name.startswith("restricted") else upsert(self, name, *arguments, **options)
+
+    failures = {
+        "fieldlake.sinks.warehouse.Publication.upsert": fail_on_restricted,
+        "fieldlake.sinks.warehouse.Warehouse.append": fail,
+        "fieldlake.plans.loads.load.write_review_files": fail,
+        "fieldlake.plans.loads.load.delivered_rows": fail,
+    }
+    for target, failure in failures.items():
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+            patch.setattr(target, failure)
+            load(warehouse, shops_folder, PHARMACY)
+        changed = {name.split("/")[0] for name, table in warehouse.tables().items() if table != before[name]}
+        assert changed == {"bronze", "issues"}, target
     assert gold_shops(warehouse)[0] == ("uuid:a", 1, "Mill", 34)
     load(warehouse, shops_folder, PHARMACY)
     assert gold_shops(warehouse)[0] == ("uuid:a", 2, None, None)
 
 
+def test_a_re_export_rewrites_only_the_files_of_its_own_round(warehouse, tmp_path):
+    exports = [export(number, "pharmacy", name) for number, name in enumerate(["north", "south", "west", "south"], 1)]
+    shops = [submission(uuid, export_id=number, age=str(number)) for number, uuid in enumerate("abcb", 1)]
+    landing = Landing.at(warehouse.spark, write_landing(tmp_path / "landing", exports=exports, pharmacies=shops))
+    tables = [PHARMACY.table(layer, PHARMACIES) for layer in ("silver", "gold", "restricted")]
+    files = []
+    for chosen in ("export_id < 4", "export_id = 4"):
+        load_survey(landing.where(chosen), PHARMACY, warehouse, Run())
+        files.append({file for table in tables for file in warehouse.read(table).inputFiles()})
+    assert files[0] & files[1] == {file for file in files[0] if "=south/" not in file} != set()
+    assert all("=south/" in file for file in files[1] - files[0])
+    assert values(
+        warehouse.read(tables[1]), "root_uuid", "pharmacist_age"
+    ) == [("uuid:a", 1), ("uuid:b", 4), ("uuid:c", 3)]
+
+
 def test_tasks_that_die_and_are_run_again_change_nothing(spark, warehouse, shops_folder):
     def die_at_the_end_of_the_first_attempt(batches):
         yield from batches
@@ -246,29 +270,3 @@ def test_a_survey_of_ones_own_needs_only_a_declaration(spark, warehouse):
     load_survey(Landing.of_one_export(harvest, sheets, day(1)), harvest, warehouse, Run())
     assert values(warehouse.read("gold/harvest_plots"), "district", "crop", "`size.ha`") == [("Mill", "Maize", 0.5)]
     assert [name for name in warehouse.tables() if name.startswith("restricted")] == ["restricted/harvest_farms"]
-
-
-def test_the_map_table_decides_what_is_published(spark, tmp_path):
-    def mapped(source, name, **others):
-        row = {"survey": "pharmacy", "sheet": "pharmacies", "map_action": " Keep", "is_identifier": False}
-        return {**row, "source_header": source, "db_name": name, **others}
-
-    maps = [
-        mapped("age", "years", db_type="INT"),
-        mapped("experience", "years", db_type="INT"),
-        mapped("gender", "woman", db_type="INT", recode="labels", code_labels=[{"code": "female", "label": "1"}]),
-        mapped("phonenumber", "phone_number", db_type="BIGINT", is_identifier=True),
-        mapped("selling", "dropped", map_action="drop"),
-        mapped("retired", "retired"),
-    ]
-    shops = [
-        submission("a", age="30", gender="Female", phonenumber="0800"), submission("b", experience="2", gender="x")
-    ]
-    folder = write_landing(tmp_path, exports=[export(1, "pharmacy")], pharmacies=shops, field_maps=maps)
-    described = surveys.map_driven_load(spark, folder).where("column_name NOT RLIKE 'root|export|run'")
-    assert values(described) == [
-        ("gold", "retired", "string", 2, 0),
-        ("gold", "woman", "int", 2, 1),
-        ("gold", "years", "int", 2, 2),
-        ("restricted", "phone_number", "string", 2, 1),
-    ]
