@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from fieldlake.functions.recodes import flag_to_yes_no
 from fieldlake.model import Field, Survey
 from fieldlake.surveys.common import FAMILY, HOUSEHOLD, REPEAT, WOMAN
@@ -54,37 +52,3 @@ AMR = Survey(
         ),
     },
 )
-
-_SHORT_FORM_MOTHERS = replace(MOTHERS, code="unique_code1")
-
-# The shorter questionnaire that small teams send in as spreadsheet files.
-AMR_SHORT_FORM = Survey(
-    name="amr",
-    inherited=("state", "lga"),
-    orphans_per_row=True,
-    fields={
-        HOUSEHOLDS: (
-            Field("submission_uuid", "_uuid"),
-            Field("submitted_at", "_submission_time", type="timestamp_ntz"),
-            Field("start_time", "start", type="timestamp_ntz"),
-            Field("enumerator_name", "username", identifier=True),
-            Field("state", "state_name"),
-            Field("lga", "lga_name"),
-            Field("household_code", "unique_code"),
-            Field("household_age", "age", type="int"),
-            Field("education_type_quranic", "q_western/quranic", flag_to_yes_no),
-            Field("remarks", "comment_end", identifier=True),
-        ),
-        _SHORT_FORM_MOTHERS: (
-            Field("mother_code", "unique_code1"),
-            Field("mother_name", identifier=True),
-            Field("mother_age", type="int"),
-        ),
-        replace(CHILDREN, parent=_SHORT_FORM_MOTHERS): (
-            Field("child_code", "child_id"),
-            Field("mother_code", "motherid"),
-            Field("child_name", identifier=True),
-            Field("child_dob", type="date"),
-        ),
-    },
-)

@@ -9,14 +9,24 @@ import pytest
 from fieldlake.model import Run
 from fieldlake.operators.approval import APPROVED, REJECTED
 from fieldlake.plans.intake import files
-from fieldlake.plans.loads.workbooks import load_workbooks, workbook_layered_load
+from fieldlake.plans.loads.load import load_survey
+from fieldlake.plans.loads.workbooks import (
+    STRAY_FILES,
+    landing_folder_load,
+    load_landed_files,
+    load_workbooks,
+    workbook_layered_load,
+)
 from fieldlake.sinks.archive import MANIFEST, archive_files, archived_files
-from fieldlake.sources.landing import RoundSettings
+from fieldlake.sinks.warehouse import SchemaRefused
+from fieldlake.sources.landing import Landing, RoundSettings
 from fieldlake.sources.workbooks import landed_files
 from fieldlake.sources.xlsx import ROWS_PER_BLOCK
-from fieldlake.surveys.amr import AMR_SHORT_FORM
+from fieldlake.streaming.files import stream_workbook_intake
+from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.coverage import COVERAGE
-from tests.support import Xml, day, landed, values, workbook, write_landing, xlsx
+from fieldlake.surveys.short_forms import AMR_SHORT_FORM, PHARMACY_SHORT_FORM
+from tests.support import Xml, day, export, landed, submission, values, workbook, write_landing, xlsx
 
 MAIN = ["_uuid", "meta/rootUuid", "_validation_status", "unique_code", "lga_name", "age", "start"]
 MOTHER = ["unique_code1", "_submission__uuid", "_parent_index"]
@@ -127,6 +137,29 @@ def test_the_archive_keeps_each_file_once_and_finds_the_first_copy(spark, wareho
     assert values(archived_files(warehouse, "amr", "20250102T000000Z_1"), "file_bytes") == [CUT_OFF]
 
 
+def test_an_archived_file_is_found_in_its_own_partition_and_new_files_rewrite_nothing(spark, warehouse):
+    books = [workbook(40 * at, bytes([at]), survey) for at, survey in enumerate(["amr", "amr", "pharmacy", "amr"])]
+    listings = []
+    for batch in (books[:3], books):
+        archive_files(spark.createDataFrame(landed("workbooks", batch)), warehouse, Run())
+        listings.append(set(warehouse.read(MANIFEST).inputFiles()))
+    assert listings[0] < listings[1]
+    (file,) = archived_files(warehouse, "amr", "20250210T000000Z_40").inputFiles()
+    assert "=amr-202502/" in file
+
+
+def test_the_archive_and_intake_jobs_describe_copies_and_damaged_files(spark, tmp_path):
+    good = xlsx({"a": [["h"], ["1"], ["2"]]})
+    folder, digest = landing_of(tmp_path, good, CUT_OFF, good), hashlib.sha256(good).hexdigest()
+    assert values(files.archive_workbooks(spark, folder))[2] == (
+        3, "amr", "3.xlsx", "20250104T000000Z_3", len(good), digest, 1
+    )
+    ledger = stream_workbook_intake(spark, folder)
+    assert values(
+        ledger, "first_workbook_id", "copy_count", "readable", "data_rows"
+    ) == [(1, 2, True, 2), (2, 1, False, 0)]
+
+
 def test_later_files_overwrite_households_and_their_child_count(spark, tmp_path):
     mothers = [["M1", "a"], ["M1", "b"]]
     first = amr_file(
@@ -163,7 +196,7 @@ def folder_of_files(tmp_path):
     return str(tmp_path)
 
 
-def test_bad_files_are_set_aside_with_a_reason_and_a_rerun_adds_no_gold(spark, warehouse, folder_of_files):
+def test_bad_files_are_set_aside_with_a_reason_and_a_rerun_adds_no_gold(spark, warehouse, folder_of_files, tmp_path):
     books = landed_files(spark, folder_of_files, "amr")
     for _ in range(2):
         report = load_workbooks(books, AMR_SHORT_FORM, warehouse, Run())
@@ -173,9 +206,56 @@ def test_bad_files_are_set_aside_with_a_reason_and_a_rerun_adds_no_gold(spark, w
     }
     assert refused == {(name, name.removesuffix(".xlsx")) for name in name_of.values() if name != "good.xlsx"}
     assert archived_files(warehouse, "amr").count() == len(name_of)
-    assert values(warehouse.read("gold/amr_households"), "root_uuid") == ["uuid:a"]
-    unmapped = values(warehouse.read("bronze/amr_households"), "_other_cells")
+    assert values(warehouse.read("gold/amr_short_households"), "root_uuid") == ["uuid:a"]
+    unmapped = values(warehouse.read("bronze/amr_short_households"), "_other_cells")
     assert unmapped == ['[{"header":"New question","value":"kept"}]'] * 2
+    assert values(warehouse.read("silver/amr_short_households"), "other_answers") == unmapped[:1]
+    sheets = write_landing(tmp_path / "landing", exports=[export(1, "amr")], households=[submission("z")])
+    load_survey(Landing.at(spark, sheets), AMR, warehouse, Run())
+    assert values(warehouse.read("gold/amr_households"), "root_uuid") == ["uuid:z"]
+
+
+def test_a_mixed_folder_loads_each_file_as_its_own_survey(spark, tmp_path):
+    link = "_submission__uuid"
+    home = [MAIN, ["a", None, APPROVED, "H1", "Mill", "40.0", "2025-03-01"], ["b", None, REJECTED]]
+    women = [["mother_id", "_index", link], ["W1", 1, "a"], ["W2", 2, "b"]]
+    births = [["preg_id", "motherid", "_parent_index", link], ["P1", "mistyped", 1, "a"]]
+    repeats = {"child_info": "child_id", "net_repeat": "net_id", "child_infoo": "child_idd"}
+    campaign = {"homes": home, **{name: [[code, link], [7, "a"]] for name, code in repeats.items()}}
+    books = [
+        workbook(1, amr_file(home[1:], [["M1", "a"]], [["C1", "M1", "a"]], notes=[["anything"]])),
+        workbook(2, xlsx({"births": births, "women": women, "homes": home}), "mortality"),
+        workbook(3, xlsx(campaign), "coverage"),
+        workbook(4, xlsx({**campaign, "extra": [["corner", "_parent_index"]]}), "coverage"),
+        workbook(5, xlsx({**campaign, "net_repeat": [["net_id", link], [7, "b"]]}), "coverage"),
+        workbook(6, xlsx({"shops": [["_uuid", "_validation_status"], ["s", APPROVED], ["t", None]]}), "pharmacy"),
+        workbook(7, xlsx({"homes": home}), "census"),
+        workbook(8, CUT_OFF, "pharmacy"),
+    ]
+    answers, none = ("Mill", 40, datetime(2025, 3, 1), None), (None, None, None)
+    assert values(landing_folder_load(spark, write_landing(tmp_path, workbooks=books))) == [
+        ("amr", "children", "uuid:a", "C1", 1, *none, "M1"),
+        ("amr", "households", "uuid:a", "", 1, *answers),
+        ("amr", "mothers", "uuid:a", "M1", 1, *none, None),
+        ("coverage", "households", "uuid:a", "", 3, *answers),
+        *(("coverage", sheet, "uuid:a", "7", 3, *none, None) for sheet in ("nets", "rosters", "treatments")),
+        ("mortality", "households", "uuid:a", "", 2, *answers),
+        ("mortality", "mothers", "uuid:a", "W1", 2, *none, None),
+        ("mortality", "pregnancies", "uuid:a", "P1", 2, *none, "W1"),
+        ("pharmacy", "pharmacies", "uuid:s", "", 6, *none, None),
+    ]
+
+
+def test_a_failure_in_one_survey_publishes_no_survey_and_stray_files_are_recorded(spark, warehouse):
+    content = amr_file([["a", None, APPROVED]])
+    books = [workbook(at, content, survey) for at, survey in enumerate(["amr", "pharmacy", "census"], 1)]
+    warehouse.create("gold/amr_short_children", spark.range(0).schema)
+    with pytest.raises(SchemaRefused):
+        landed_books = spark.createDataFrame(landed("workbooks", books))
+        load_landed_files(landed_books, [AMR_SHORT_FORM, PHARMACY_SHORT_FORM], warehouse, Run())
+    assert not [name for name in warehouse.tables() if name.startswith(("silver", "gold/pharmacy", "restricted"))]
+    assert values(warehouse.read(STRAY_FILES), "export_id", "issue") == [(3, "There is no survey census")]
+    assert values(archived_files(warehouse, "census"), "file_bytes") == [content]
 
 
 def test_a_coverage_file_is_decoded_with_the_list_of_its_round(spark, warehouse):
