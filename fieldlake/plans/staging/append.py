@@ -11,12 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import new_folder
+from fieldlake.folders import materialize, materialize_all, new_folder, scratch_folder
 from fieldlake.model import Run, Sheet, Survey
-from fieldlake.operators.columns import cast_fields, drop_like
+from fieldlake.operators.columns import cast_fields
 from fieldlake.operators.joins import stack_sheets, union_all
 from fieldlake.operators.merge import first_arrivals
-from fieldlake.plans.staging.stage import REVIEW_ONLY, mapped_sheets, write_sheets
+from fieldlake.plans.staging.stage import mapped_sheets, review_columns, write_sheets
 from fieldlake.sinks.database import Database
 from fieldlake.sinks.review_files import read_review_files
 from fieldlake.sinks.warehouse import Warehouse
@@ -32,9 +32,13 @@ DATABASE_URL = "spark.fieldlake.databaseUrl"
 _ID = "concatenated_id"
 
 
-def read_staged(spark: SparkSession, folder: str, sheet: Sheet) -> DataFrame:
-    """A sheet's checked files as text, without the columns that only served the review."""
-    text = drop_like(read_review_files(spark, f"{folder}/{sheet.name}"), *REVIEW_ONLY)
+def read_staged(spark: SparkSession, folder: str, sheet: Sheet, survey: Survey) -> DataFrame:
+    """A sheet's checked files as text, without the columns that only served the review.
+
+    Such files cannot be split and are slow to parse, so store the result before reading it more than once.
+    """
+    staged = read_review_files(spark, f"{folder}/{sheet.name}")
+    text = staged.drop(*review_columns(staged, sheet, survey))
     return text.withColumns({name: F.col(name).cast("bigint") for name in ("row_id", "export_id")})
 
 
@@ -53,20 +57,23 @@ def append_staged(
 
     Each table is committed on its own. A load that stopped half way is simply started again.
     """
-    for sheet in sheets or survey.sheets:
-        table = survey.table("reviewed", sheet)
-        staged = read_staged(warehouse.spark, folder, sheet)
-        warehouse.append(table, new_rows(staged, exports, warehouse.find(table)), run.run_id)
+    spark = warehouse.spark
+    files = {sheet: read_staged(spark, folder, sheet, survey) for sheet in sheets or survey.sheets}
+    with scratch_folder(spark) as scratch:
+        for sheet, staged in materialize_all(spark, files, scratch).items():
+            table = survey.table("reviewed", sheet)
+            warehouse.append(table, new_rows(staged, exports, warehouse.find(table)), run.run_id)
 
 
 def append_staged_to_database(
     folder: str, exports: DataFrame, survey: Survey, sheet: Sheet, database: Database, table: str
 ) -> None:
     """Append one staged sheet, in its declared types, to a relational table, which is created if missing."""
-    fresh = new_rows(read_staged(database.spark, folder, sheet), exports, database.find(table, "row_id"))
     # Staged clocks are text that ends in a zone, and that text is what these tables hold.
     typed = [field for field in survey.fields[sheet] if field.type != "timestamp_ntz"]
-    database.append(cast_fields(fresh, typed), table, "row_id")
+    with scratch_folder(database.spark) as scratch:
+        staged = materialize(read_staged(database.spark, folder, sheet, survey), scratch)
+        database.append(cast_fields(new_rows(staged, exports, database.find(table, "row_id")), typed), table, "row_id")
 
 
 def amr_reviewed_append(spark: SparkSession, data_dir: str) -> DataFrame:
