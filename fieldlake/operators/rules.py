@@ -12,9 +12,9 @@ streams too.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,14 +85,14 @@ class Problem:
     found_in: Callable[[Column], Column]
 
 
-def _unexpected(found_in: Callable[[Column], Column]) -> Problem:
-    return Problem("unexpected", "standardization", "unexpected value '{}'", found_in)
+def _unexpected(name: str, found_in: Callable[[Column], Column]) -> Problem:
+    return Problem(name, "standardization", "unexpected value '{}'", found_in)
 
 
 BLANK = Problem("blank", "completeness", "must not be blank", lambda cell: ~is_answered(cell))
 DIGITS = Problem("digits", "completeness", "must be text, not integer (got: '{}')", is_digits)
 ANSWERED = Problem("answered", "completeness", "must be blank", is_answered)
-NOT_YES_NO = _unexpected(lambda cell: holds(~F.lower(cell).isin(*YES_NO_SPELLINGS)))
+NOT_YES_NO = _unexpected("not_yes_no", lambda cell: holds(~F.lower(cell).isin(*YES_NO_SPELLINGS)))
 
 
 @dataclass(frozen=True)
@@ -138,19 +138,24 @@ def yes_no(rule_id: str, *targets: str) -> Rule:
 def one_of(rule_id: str, *targets: str, choices: Sequence[str]) -> Rule:
     """An answer in the targets must be one of the choices, in any case."""
     allowed = [choice.lower() for choice in choices]
-    return Rule(rule_id, targets, (_unexpected(lambda cell: is_answered(cell) & ~F.lower(cell).isin(allowed)),))
+    unlisted = _unexpected("unexpected", lambda cell: is_answered(cell) & ~F.lower(cell).isin(allowed))
+    return Rule(rule_id, targets, (unlisted,))
 
 
 def rule_targets(rules: Iterable[Rule]) -> list[str]:
     """The columns that some rules check, each once. Anything but a valid list of rules is refused."""
-    checks: Counter[tuple[str, str]] = Counter()
+    checks: dict[tuple[str, str, str], str | None] = {}
     for rule in rules:
         if not isinstance(rule, Rule):
             raise InvalidRule(f"{rule!r} is not a rule")
-        checks.update((rule.rule_id, target) for target in rule.targets)
-    if doubled := [check for check, count in checks.items() if count > 1]:
-        raise InvalidRule(f"The same rule id checks the same column twice: {doubled}")
-    return list(dict.fromkeys(target for _, target in checks))
+        for check in product([rule.rule_id], rule.targets, [problem.name for problem in rule.problems]):
+            if check in checks:
+                raise InvalidRule(f"The same rule id checks the same column twice: {check}")
+            checks[check] = rule.when and rule.when.wording
+    for (rule_id, target, problem), when in checks.items():
+        if problem == BLANK.name and checks.get((rule_id, target, ANSWERED.name), False) == when:
+            raise InvalidRule(f"Rule {rule_id!r} both requires and forbids {target!r}")
+    return list(dict.fromkeys(target for _, target, _ in checks))
 
 
 def rule_columns(rules: Sequence[Rule]) -> list[str]:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from importlib import resources
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake import surveys
 from fieldlake.functions.casts import to_integer
+from fieldlake.functions.text import joined
 from fieldlake.model import Sheet
-from fieldlake.operators.issues import digest, mask_findings
-from fieldlake.operators.joins import join_on, stack_sheets
+from fieldlake.operators.issues import as_findings, digest, mask_findings
+from fieldlake.operators.joins import constant_table, lookup, stack_sheets
 from fieldlake.operators.rules import (
     Rule,
     above,
@@ -25,11 +24,10 @@ from fieldlake.operators.rules import (
     required,
     required_text,
     rule_columns,
-    rule_targets,
     yes_no,
 )
 from fieldlake.sources.landing import Landing
-from fieldlake.sources.rule_sheet import read_rule_sheet
+from fieldlake.sources.rule_sheet import SheetRules, read_rule_file, rules_by_sheet
 from fieldlake.surveys.common import ASSETS
 from fieldlake.surveys.coverage import NET_UNUSED_REASONS, NOT_OFFERED_REASONS
 from fieldlake.surveys.sheets import CHILDREN, HOUSEHOLDS, MOTHERS, NETS, PREGNANCIES, TREATMENTS
@@ -82,6 +80,9 @@ CODE_AND_COUNT = {
 
 FINDINGS_SHOWN_PER_CHECK = 20
 
+# The sheets that the data team writes rule sentences for.
+RULED_SHEETS = {sheet.name: sheet for sheet in (HOUSEHOLDS, NETS, TREATMENTS)}
+
 
 def check_asked_questions(landing: Landing, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
     """The findings of `evaluate_rules`, except about questions that an export's form does not have."""
@@ -93,17 +94,25 @@ def _check_all_rows(landing: Landing, sheet: Sheet, rules: Sequence[Rule]) -> Da
     return evaluate_rules(landing.cells(sheet, *landing.questions(sheet, among=rule_columns(rules))), rules)
 
 
-def check_rule_sheet(landing: Landing, rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """Masked findings for rules by sheet name. A column that is null throughout an export was not on its form."""
-    findings, asked = {}, {}
-    for name, own in rules.items():
-        sheet = Sheet(name)
-        findings[name] = _check_all_rows(landing, sheet, own)
-        filled = [F.when(F.count(target) > 0, target) for target in landing.questions(sheet, among=rule_targets(own))]
-        columns = F.array(*filled).cast("array<string>")
-        asked[name] = landing.table(name).groupBy("export_id").agg(columns.alias("columns"))
-    on_form = stack_sheets(asked).select("sheet", "export_id", F.explode("columns").alias("column_name"))
-    return mask_findings(join_on(stack_sheets(findings), on_form, on_form.columns, "left_semi"))
+def check_rule_sheet(landing: Landing, sentences: DataFrame) -> DataFrame:
+    """The masked findings of a `rule_sentences` table, under a leading `sheet` column."""
+    findings = {}
+    for name, stated in rules_by_sheet(sentences, RULED_SHEETS).items():
+        sheet = RULED_SHEETS[name]
+        rows = landing.rows(sheet, *landing.questions(sheet, among=stated.columns))
+        findings[name] = stated.evaluate(rows, landing.exports)
+    return mask_findings(stack_sheets(findings))
+
+
+def unreadable_clauses(spark: SparkSession, sheets: Iterable[SheetRules]) -> DataFrame:
+    """A warning for each clause that checks nothing, with its text as `cell_value`."""
+    clauses = [
+        {"sheet": stated.sheet, "rule_id": rule_id, "cell_value": clause}
+        for stated in sheets
+        for rule_id, clause in stated.unreadable
+    ]
+    listed = constant_table(spark, clauses, "sheet STRING, rule_id STRING, cell_value STRING")
+    return as_findings(listed, layer="rules", check_type="unreadable_rule", issue="This wording checks nothing")
 
 
 def rules_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,10 +164,22 @@ def capped_issue_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentence_rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check households, nets and treatments against the sentences in `surveys/skip_logic.csv`."""
-    with (resources.files(surveys) / "skip_logic.csv").open(encoding="utf-8-sig", newline="") as lines:
-        rules = read_rule_sheet(lines)
-    return check_rule_sheet(Landing.at(spark, data_dir), rules).select(
+def sentence_rule_validation(spark: SparkSession, data_dir: str, *, rule_file: str | None = None) -> DataFrame:
+    """Check households, nets and treatments against the table `rule_sentences`, or against a CSV `rule_file`."""
+    landing = Landing.at(spark, data_dir)
+    sentences = read_rule_file(spark, rule_file) if rule_file else landing.table("rule_sentences")
+    return check_rule_sheet(landing, sentences).select(
         "sheet", "row_id", "rule_id", "column_name", "export_id", "problem", "cell_value", "value_masked", "issue"
     )
+
+
+def rule_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For whoever keeps the rule sheet: how often each sentence fails, and which of its clauses check nothing."""
+    landing = Landing.at(spark, data_dir)
+    sentences = landing.table("rule_sentences")
+    failures = check_rule_sheet(landing, sentences)
+    unreadable = unreadable_clauses(spark, rules_by_sheet(sentences, RULED_SHEETS).values())
+    rules, by_id = sentences.withColumn("id", F.col("rule_id").cast("string")), {"id": "rule_id"}
+    counted = lookup(rules, failures, by_id, failure_count=F.count("*"), export_count=F.count_distinct("export_id"))
+    listed = lookup(counted, unreadable, by_id, unreadable_clauses=joined(F.collect_list("cell_value"), " | "))
+    return listed.drop("id").fillna(0)

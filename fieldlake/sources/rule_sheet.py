@@ -1,76 +1,164 @@
-"""Skip-logic rules that the data team keeps as sentences in a CSV sheet.
+"""Skip-logic rules that the data team keeps as sentences, in the table `rule_sentences` or in a CSV file.
 
-A sentence makes a demand, optionally under a condition:
+A `standardization` sentence is the header of a yes/no question. A `completeness` sentence holds clauses,
+parted by `else` or by a full stop before `If`. X is a header, T one or more headers, and V a choice:
 
-    age, sex must not be blank
-    username must not be blank and must not have integer entries
-    If witness = yes then witness_name must not be blank
-    other_source must be blank except if source = others
+    T must not be blank [and must not have integer entries]
+    X > 0 then T must not be blank                  also X = 0 and X = 1, as numbers
+    [If] X = V then T must not be blank
+    T must not be blank if X = V [or X = V ...]     `and` means `or` too
+    T must not be blank if X is not blank           also `has a response` and `has an entry`
+    If X = V then T must be blank                   also `T must be blank if X = V`, both also with `should`
+    T must be blank except if X = V
 
-A condition is `question = choice`, `question = number`, `question > number` or `question is not
-blank`; several are joined by `or` or by `and`. Full stops and `else` separate independent demands.
+Headers are spelt exactly as exports spell them; the other words may be in any case. A clause in any
+other wording checks nothing, and is reported as `unreadable` so that nobody takes it for passed.
 """
 
 from __future__ import annotations
 
-import csv
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
-from fieldlake.functions.names import column_of
-from fieldlake.operators import rules
-from fieldlake.operators.rules import Condition, InvalidRule, Rule
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_QUESTION = r"[\w/]+"
-_DEMAND = re.compile(
-    rf"(?:(?:if )?(?P<before>.+) then )?(?P<targets>{_QUESTION}(?: ?, ?{_QUESTION})*)"
-    r" (?:must|should) (?:(?P<required>not be blank)(?P<text> and must not have integer entries)?|be blank)"
-    r"(?: (?:if|(?P<unless>except if|unless)) (?P<after>.+))?"
-)
-_TEST = re.compile(
-    rf"(?P<question>{_QUESTION}) ?(?:(?P<sign>[=>]) ?(?P<number>-?[0-9]+(?:\.[0-9]+)?)"
-    r"""|= ?["']?(?P<choice>\w+)["']?| (?:is not blank|has a response|has an entry))"""
+from fieldlake.functions.names import ABSENT_HEADERS, absent_headers, as_column, column_of
+from fieldlake.functions.recodes import flags, look_up
+from fieldlake.functions.text import WHITE_SPACE, clean
+from fieldlake.operators.columns import text_columns
+from fieldlake.operators.rules import (
+    ANSWERED,
+    BLANK,
+    DIGITS,
+    Condition,
+    Problem,
+    Rule,
+    above,
+    answered,
+    equals,
+    evaluate_rules,
+    has,
+    yes_no,
 )
+from fieldlake.sinks.review_files import CSV_DIALECT
+
+_HEADER = r"[\w/]+"
+_TARGETS = rf"(?P<targets>{_HEADER}(?: ?, ?{_HEADER})*)"
+_HAS = rf"""({_HEADER}) ?= ?(\w+|'\w+'|"\w+")"""
+_FILLED = rf"(?P<filled>{_HEADER}) (?:is not blank|has a response|has an entry)"
+
+# Each wording with the problems that it looks for. The first that fits a clause decides.
+_WORDINGS = {
+    rf"{_TARGETS} must not be blank": (BLANK,),
+    rf"{_TARGETS} must not be blank and must not have integer entries": (BLANK, DIGITS),
+    rf"(?P<above>{_HEADER}) ?> ?0 then {_TARGETS} must not be blank": (BLANK,),
+    rf"(?P<equals>{_HEADER}) ?= ?(?P<number>[01]) then {_TARGETS} must not be blank": (BLANK,),
+    rf"(?:if )?(?P<has>{_HAS}) then {_TARGETS} must not be blank": (BLANK,),
+    rf"{_TARGETS} must not be blank if (?P<has>{_HAS}(?: (?:or|and) {_HAS})*)": (BLANK,),
+    rf"{_TARGETS} must not be blank if {_FILLED}": (BLANK,),
+    rf"if (?P<has>{_HAS}) then {_TARGETS} (?:must|should) be blank": (ANSWERED,),
+    rf"{_TARGETS} (?:must|should) be blank if (?P<has>{_HAS})": (ANSWERED,),
+    rf"{_TARGETS} must be blank (?P<unless>except) if (?P<has>{_HAS})": (ANSWERED,),
+}
+_ANY_CASE = re.IGNORECASE | re.ASCII
+
+
+def _condition(parts: dict[str, str], name_of: Callable[[str], str]) -> Condition | None:
+    if "has" in parts:
+        tests = re.findall(_HAS, parts["has"], _ANY_CASE)
+        any_choice = reduce(or_, (has(name_of(header), choice.strip("'\"").lower()) for header, choice in tests))
+        return ~any_choice if "unless" in parts else any_choice
+    if "above" in parts:
+        return above(name_of(parts["above"]), 0)
+    if "equals" in parts:
+        return equals(name_of(parts["equals"]), int(parts["number"]))
+    return answered(name_of(parts["filled"])) if "filled" in parts else None
+
+
+@dataclass
+class SheetRules:
+    """The rules that the sentences about one sheet state.
+
+    Attributes:
+        names: the name under which the `rules` know each header: its column, numbered if two headers share that.
+        standardized: the headers whose 1 and 0 count as yes and no in all rules.
+        unreadable: the rule id and text of each clause that checks nothing.
+    """
+
+    sheet: str
+    rules: list[Rule] = field(default_factory=list)
+    names: dict[str, str] = field(default_factory=dict)
+    standardized: set[str] = field(default_factory=set)
+    unreadable: list[tuple[str, str]] = field(default_factory=list)
+
+    @property
+    def columns(self) -> set[str]:
+        """The sheet columns that the rules read."""
+        return set(map(column_of, self.names))
+
+    def add(self, rule_id: str, check_type: str, sentence: str) -> None:
+        """Take in one row of the rule sheet."""
+        if check_type == "standardization":
+            self.standardized.add(sentence)
+            self.rules.append(yes_no(rule_id, self._name_of(sentence)))
+        elif check_type == "completeness":
+            spaced = re.sub(f"[{WHITE_SPACE}]+", " ", sentence)
+            self._add_clauses(rule_id, re.split(r" else |\. (?=if )", spaced, flags=_ANY_CASE))
+        else:
+            self.unreadable.append((rule_id, sentence))
+
+    def evaluate(self, rows: DataFrame, exports: DataFrame, keep: Iterable[str] = ("row_id", "export_id")) -> DataFrame:
+        """`evaluate_rules` on cleaned rows. A header that a row's export lacks is no target, and blank as a cause."""
+        keep, present = [*keep, ABSENT_HEADERS], set(text_columns(rows))
+
+        def cell(header: str) -> Column:
+            value = as_column(column_of(header)) if column_of(header) in present else F.lit(None).cast("string")
+            value = flags("yes", "no")(value) if header in self.standardized else value
+            return F.when(~F.array_contains(ABSENT_HEADERS, header), value)
+
+        forms = exports.select("export_id", absent_headers(self.sheet, self.names))
+        formed = rows.drop(ABSENT_HEADERS).join(forms, "export_id")
+        by_header = formed.select(*keep, *(cell(header).alias(name) for header, name in self.names.items()))
+        target = look_up(F.col("column_name"), {name: header for header, name in self.names.items()}).cast("string")
+        failures = evaluate_rules(by_header, self.rules, keep)
+        return failures.where(~F.array_contains(ABSENT_HEADERS, target)).drop(ABSENT_HEADERS)
+
+    def _name_of(self, header: str) -> str:
+        name = column_of(header)
+        taken = name in self.names.values() or name in ("row_id", "export_id", "row_count")
+        return self.names.setdefault(header, f"{name}__{len(self.names)}" if taken else name)
+
+    def _add_clauses(self, rule_id: str, clauses: Iterable[str]) -> None:
+        causes: dict[tuple[str, Problem], list[Condition | None]] = defaultdict(list)
+        for clause in clauses:
+            fits = (re.fullmatch(wording, clause.removesuffix("."), _ANY_CASE) for wording in _WORDINGS)
+            if not (fit := next(filter(None, fits), None)):
+                self.unreadable.append((rule_id, clause))
+                continue
+            when = _condition(fit.groupdict(), self._name_of)
+            for target in re.findall(_HEADER, fit["targets"]):
+                for problem in _WORDINGS[fit.re.pattern]:
+                    causes[self._name_of(target), problem].append(when)
+        # Clauses that demand the same of one target become one rule, so that a row fails it only once.
+        for (target, problem), conditions in causes.items():
+            when = None if None in conditions else reduce(or_, conditions)
+            self.rules.append(Rule(rule_id, (target,), (problem,), when))
+
+
+def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file with the columns `rule_id`, `sheet`, `check_type` and `sentence`, in any order, as a rule table."""
+    return spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
 
 
-def _condition(wording: str) -> Condition:
-    for word, combine in ((" or ", or_), (" and ", and_)):
-        if word in wording:
-            return reduce(combine, map(_condition, wording.split(word)))
-    test = _TEST.fullmatch(wording)
-    if test is None:
-        raise InvalidRule(f"Cannot read the condition {wording!r}")
-    column = column_of(test["question"])
-    if test["number"]:
-        return (rules.above if test["sign"] == ">" else rules.equals)(column, float(test["number"]))
-    return rules.has(column, test["choice"]) if test["choice"] else rules.answered(column)
-
-
-def _demand(rule_id: str, wording: str) -> Rule:
-    demand = _DEMAND.fullmatch(wording)
-    if demand is None or (demand["before"] and demand["after"]):
-        raise InvalidRule(f"Cannot read rule {rule_id}: {wording!r}")
-    condition = demand["before"] or demand["after"]
-    when = _condition(condition) if condition else None
-    make = rules.required_text if demand["text"] else rules.required if demand["required"] else rules.forbidden
-    targets = map(column_of, re.findall(_QUESTION, demand["targets"]))
-    return make(rule_id, *targets, when=~when if demand["unless"] else when)
-
-
-def rules_from_sentence(rule_id: str, sentence: str) -> list[Rule]:
-    """The rules that one cell of the sheet states. Several demands are numbered `<rule_id>.1`, `<rule_id>.2`."""
-    demands = re.split(r"\. | else ", " ".join(sentence.lower().split()).rstrip("."))
-    if len(demands) == 1:
-        return [_demand(rule_id, demands[0])]
-    return [_demand(f"{rule_id}.{number}", demand) for number, demand in enumerate(demands, 1)]
-
-
-def read_rule_sheet(lines: Iterable[str]) -> dict[str, list[Rule]]:
-    """The rules per sheet in CSV lines with the columns `sheet`, `rule_id` and `sentence`."""
-    by_sheet = defaultdict(list)
-    for entry in csv.DictReader(lines):
-        by_sheet[entry["sheet"].strip()] += rules_from_sentence(entry["rule_id"].strip(), entry["sentence"])
-    return dict(by_sheet)
+def rules_by_sheet(sentences: DataFrame, sheets: Iterable[str]) -> dict[str, SheetRules]:
+    """The rules of each of some sheets. Their sentences are fetched, because the plan is built from them."""
+    by_sheet = {sheet: SheetRules(sheet) for sheet in sheets}
+    stated = sentences.select("rule_id", "sheet", "check_type", clean("sentence")).dropna()
+    for rule_id, sheet, check_type, sentence in sorted(stated.where(F.col("sheet").isin(*by_sheet)).collect()):
+        by_sheet[sheet].add(str(rule_id), check_type, sentence)
+    return by_sheet

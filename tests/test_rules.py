@@ -4,15 +4,21 @@ import pytest
 
 from fieldlake.operators import rules
 from fieldlake.operators.rules import InvalidRule, evaluate_rules
-from fieldlake.plans.quality.skip_logic import sentence_rule_validation
-from fieldlake.sources.rule_sheet import rules_from_sentence
-from tests.support import texts, values, write_landing
+from fieldlake.plans.quality.skip_logic import rule_sheet_review, sentence_rule_validation
+from fieldlake.sources.rule_sheet import SheetRules
+from tests.support import export, texts, values, write_landing
 
-CAUSES = ("yes", "no other", "0.0", "1", "2", "NA", None)
+CAUSES = ("yes", "no other", "0.0", "1", "2", "1 3", "NA", None)
 ANSWERS = ("text", "007", "na", None)
 UNANSWERED, ANSWERED = {"na", None}, {"text", "007"}
 
 
+def read_sentence(sentence):
+    stated = SheetRules("sheet")
+    stated.add("r", "completeness", sentence)
+    return stated
+
+
 @pytest.fixture(scope="module")
 def every_combination(spark):
     return texts(spark, *({"x": cause, "y": answer} for cause in CAUSES for answer in ANSWERS))
@@ -48,8 +54,20 @@ def every_combination(spark):
             UNANSWERED,
         ),
         (
-            "y must not be blank if x = no and x = other",
-            rules.required("r", "y", when=rules.has("x", "no") & rules.has("x", "other")),
+            "y MUST not be blank if x = yes and x = other",
+            rules.required("r", "y", when=rules.has("x", "yes") | (rules.has("x", "no") & rules.has("x", "other"))),
+            ["yes", "no other"],
+            UNANSWERED,
+        ),
+        (
+            "If x = 1 then y must not be blank",
+            rules.required("r", "y", when=rules.has("x", "1")),
+            ["1", "1 3"],
+            UNANSWERED,
+        ),
+        (
+            "If x = no then y, y must not be blank.\nIf x = other then y must not be blank",
+            rules.required("r", "y", when=rules.has("x", "no", "other")),
             ["no other"],
             UNANSWERED,
         ),
@@ -64,7 +82,7 @@ def every_combination(spark):
         (
             "y must not be blank if x has a response",
             rules.required("r", "y", when=rules.answered("x")),
-            CAUSES[:5],
+            CAUSES[:6],
             UNANSWERED,
         ),
     ],
@@ -72,16 +90,22 @@ def every_combination(spark):
 )
 def test_a_rule_and_its_sentence_fail_on_the_same_rows(every_combination, sentence, rule, causes, answers):
     expected = {(cause, answer) for cause in causes for answer in answers}
-    for stated in ([rule], rules_from_sentence("r", sentence)):
+    for stated in ([rule], read_sentence(sentence).rules):
         failures = values(evaluate_rules(every_combination, stated, ["x", "y"]), "x", "y")
         assert (set(failures), len(failures)) == (expected, len(expected))
 
 
 def test_parts_of_a_compound_sentence_are_independent():
-    parts = rules_from_sentence(
-        "r", "If a = x then b, c/d must not be blank else a = y then b must be blank. e must be blank"
-    )
-    assert [(rule.rule_id, rule.targets) for rule in parts] == [("r.1", ("b", "c_d")), ("r.2", ("b",)), ("r.3", ("e",))]
+    stated = read_sentence("If a = x then b, c/d must not be blank else ask again. If a = y then b must be blank")
+    assert [(*rule.targets, rule.problems[0].name) for rule in stated.rules] == [
+        ("b", "blank"), ("c_d", "blank"), ("b", "answered")
+    ]
+    assert stated.unreadable == [("r", "ask again")]
+
+
+@pytest.mark.parametrize("sentence", ["y ought to be there", "y must not be blank if x < 3", "y must be blank"])
+def test_an_unknown_wording_checks_nothing_and_is_reported(sentence):
+    assert (read_sentence(sentence).rules, read_sentence(sentence).unreadable) == ([], [("r", sentence)])
 
 
 def test_yes_no_columns_allow_only_their_spellings(spark):
@@ -110,8 +134,7 @@ def test_an_absent_target_is_skipped_and_an_absent_condition_is_blank(spark):
         lambda: rules.has("x"),
         lambda: rules.rule_columns(["y must not be blank"]),
         lambda: rules.rule_columns([rules.required("r", "y"), rules.forbidden("r", "y")]),
-        lambda: rules_from_sentence("r", "y ought to be there"),
-        lambda: rules_from_sentence("r", "y must not be blank if x < 3"),
+        lambda: rules.rule_columns([rules.required("r", "y", "y")]),
     ],
 )
 def test_an_invalid_rule_is_refused(declare):
@@ -119,16 +142,56 @@ def test_an_invalid_rule_is_refused(declare):
         declare()
 
 
-def test_the_rule_sheet_masks_identifiers_and_skips_questions_not_on_the_form(spark, tmp_path):
-    asked = {"child_names11": "Ada - 3", "drug_offer": "yes", "swallow": "yes"}
+@pytest.fixture(scope="module")
+def ruled(tmp_path_factory):
+    """Four treatments. The form of export 2 asks neither whether the drug was swallowed nor about the card."""
+    older = export(2, "coverage")
+    older["sheets"][3]["headers"] = ["drug_offer", "card_image"]
     treatments = [
-        asked,
-        {**asked, "swallow": " "},
-        {**asked, "card_avail": "no", "card_image": "ada.jpg", "card_image_url": "somewhere"},
-        {**asked, "export_id": 2, "swallow": None},
+        {"drug_offer": "yes", "swallow": "yes", "not_offered_away": "1.0"},
+        {"drug_offer": "yes", "swallow": " ", "not_offered_away": "2"},
+        {"card_avail": "no", "card_image": "ada.jpg"},
+        {"export_id": 2, "drug_offer": "yes", "card_avail": "yes", "card_image": "bo.jpg"},
+    ]
+    sentences = [
+        ("completeness", "If drug_offer = yes then swallow must not be blank else phone the team"),
+        ("completeness", " card_image must be blank except if card_avail = yes. "),
+        ("completeness", "If Drug_Offer = yes then swallow must not be blank"),
+        ("completeness", "not_offered must not be blank if not_offered_away = yes"),
+        ("standardization", "not_offered_away"),
+        ("completeness", None),
+    ]
+    return write_landing(
+        tmp_path_factory.mktemp("rules"),
+        exports=[export(1, "coverage"), older],
+        treatments=treatments,
+        rule_sentences=[{"sheet": "treatments", "check_type": kind, "sentence": text} for kind, text in sentences],
+    )
+
+
+def test_the_rule_table_goes_by_each_forms_headers_and_masks_identifiers(spark, ruled):
+    assert values(
+        sentence_rule_validation(spark, ruled), "row_id", "rule_id", "column_name", "problem", "cell_value"
+    ) == [
+        (1, "4", "not_offered", "blank", None),
+        (2, "1", "swallow", "blank", None),
+        (2, "5", "not_offered_away", "not_yes_no", "2"),
+        (3, "2", "card_image", "answered", "***"),
+        (4, "2", "card_image", "answered", "***"),
     ]
-    findings = sentence_rule_validation(spark, write_landing(tmp_path, treatments=treatments))
-    assert values(findings, "row_id", "rule_id", "column_name", "cell_value") == [
-        (2, "t2.1", "swallow", None),
-        (3, "t5", "card_image", "***"),
+
+
+def test_the_rules_may_come_from_a_file(spark, ruled, tmp_path):
+    path = tmp_path / "rules.csv"
+    path.write_text(
+        'sheet,rule_id,check_type,sentence\ntreatments,t1,completeness,"drug_offer,\nx must not be blank"\n'
+    )
+    assert values(sentence_rule_validation(spark, ruled, rule_file=str(path)), "row_id", "rule_id") == [(3, "t1")]
+
+
+def test_the_review_shows_what_each_sentence_finds_and_what_it_ignores(spark, ruled):
+    assert values(
+        rule_sheet_review(spark, ruled), "rule_id", "failure_count", "export_count", "unreadable_clauses"
+    ) == [
+        (1, 1, 1, "phone the team"), (2, 2, 2, None), (3, 0, 0, None), (4, 1, 1, None), (5, 1, 1, None), (6, 0, 0, None)
     ]
