@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize, new_folder, scratch_folder
+from fieldlake.functions.names import quoted
 from fieldlake.model import Field, Run, Sheet, source_columns
 from fieldlake.operators.approval import cascade_approval, keep_approved
 from fieldlake.operators.columns import map_fields
@@ -27,7 +28,7 @@ from fieldlake.surveys.sheets import HOUSEHOLDS, TREATMENTS
 
 VERDICTS = "validation/coverage_exports"
 
-_BY_STATE_AND_CYCLE = {"for_state": "state_label", "for_cycle": "cycle_label"}
+BY_STATE_AND_CYCLE = {"for_state": "state_label", "for_cycle": "cycle_label"}
 
 
 def partner_extract(repeat: DataFrame, sheet: Sheet, households: DataFrame, columns: Sequence[Field]) -> DataFrame:
@@ -53,16 +54,15 @@ def publish_partner_extracts(
 
         def write(sheet: Sheet) -> DataFrame:
             extract = partner_extract(read(sheet), sheet, households, columns[sheet])
-            labelled = extract.join(labels, "export_id").select(*extract.columns, *_BY_STATE_AND_CYCLE.values())
-            return write_review_files(labelled, f"{folder}/{sheet.name}", _BY_STATE_AND_CYCLE)
+            labelled = extract.join(labels, "export_id").select(*extract.columns, *BY_STATE_AND_CYCLE.values())
+            return write_review_files(labelled, f"{folder}/{sheet.name}", BY_STATE_AND_CYCLE)
 
         return dict(zip(columns, together(spark, *(partial(write, sheet) for sheet in columns))))
 
 
-def rule_findings(rows: DataFrame, sheet: Sheet, rules: Sequence[Rule]) -> DataFrame:
-    """Every failure of the rules as a blocking finding, with the values of identifier columns masked."""
-    masked = mask_findings(evaluate_rules(rows, rules), about_identifier())
-    return as_findings(masked, layer="extract", sheet=sheet.name, blocking=True)
+def rule_findings(failures: DataFrame, sheet: Sheet) -> DataFrame:
+    """Failures of rules as blocking findings, with the values of identifier columns masked."""
+    return as_findings(mask_findings(failures, about_identifier()), layer="extract", sheet=sheet.name, blocking=True)
 
 
 def validate_partner_rows(
@@ -78,7 +78,7 @@ def validate_partner_rows(
     failures = []
     for sheet, own in rules.items():
         rows = landing.rows(sheet, sheet.uuid, sheet.status, *landing.questions(sheet, among=rule_columns(own)))
-        failures.append(rule_findings(cascade_approval(rows, sheet, households), sheet, own))
+        failures.append(rule_findings(evaluate_rules(cascade_approval(rows, sheet, households), own), sheet))
     with warehouse.publish(run.run_id) as publication:
         findings = publication.append(COVERAGE.issue_table, stamp_findings(union_all(failures), run))
 
@@ -96,22 +96,22 @@ def validate_partner_rows(
     return findings
 
 
-def write_labelled_households(landing: Landing, folder: str, fields: Sequence[Field]) -> DataFrame:
-    """Write households as CSV, in a folder per state, cycle and export, and return them as read back."""
+def write_labelled_households(landing: Landing, folder: str) -> DataFrame:
+    """Write the whole decoded household sheet as CSV, in a folder per state, cycle and export, and read it back."""
     landing = landing.of(COVERAGE)
-    questions = landing.questions(HOUSEHOLDS, among=source_columns(fields))
+    questions = landing.questions(HOUSEHOLDS)
     rows = landing.rows(HOUSEHOLDS, *questions, context=["round_name"])
     decoded = decode_places(rows, landing.locations, COVERAGE.place_codes)
     with scratch_folder(landing.spark) as scratch:
         labelled = decoded.join(materialize(labels_of(landing, HOUSEHOLDS), scratch), "export_id")
-        staged = map_fields(labelled, fields, ["row_id", "export_id", *_BY_STATE_AND_CYCLE.values()])
-        return write_review_files(staged, folder, {**_BY_STATE_AND_CYCLE, "for_export": "export_id"})
+        staged = labelled.select("row_id", "export_id", *BY_STATE_AND_CYCLE.values(), *map(quoted, questions))
+        return write_review_files(staged, folder, {**BY_STATE_AND_CYCLE, "for_export": "export_id"})
 
 
 def coverage_partner_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the child and net extracts for partners and return the child extract as written."""
     written = publish_partner_extracts(Landing.at(spark, data_dir), new_folder(spark, "partners"))
-    return written[TREATMENTS].drop(*_BY_STATE_AND_CYCLE.values())
+    return written[TREATMENTS].drop(*BY_STATE_AND_CYCLE.values())
 
 
 def coverage_partner_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,8 @@ def coverage_partner_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def export_labelled_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """File each coverage export's household codes and remarks under its state and cycle, for people to read."""
-    fields = COVERAGE.pick(HOUSEHOLDS, "household_code", "remarks")
-    return write_labelled_households(Landing.at(spark, data_dir), new_folder(spark, "labelled"), fields)
+    """File each coverage export's households under its state and cycle, and return their codes and remarks."""
+    written = write_labelled_households(Landing.at(spark, data_dir), new_folder(spark, "labelled"))
+    return written.selectExpr(
+        "row_id", "export_id", *BY_STATE_AND_CYCLE.values(), "unique_code AS household_code", "comment_end AS remarks"
+    )

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize
-from fieldlake.model import Sheet, Survey
+from fieldlake.model import Sheet
 from fieldlake.operators.checks import empty_sheets, unmatched_keys
 from fieldlake.operators.hierarchy import TO_HOUSEHOLD
 from fieldlake.operators.issues import as_findings
 from fieldlake.operators.joins import lookup, stack_sheets, union_all
-from fieldlake.sources.landing import EXPORT_AGE, Landing
+from fieldlake.sources.landing import EXPORT_AGE
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
 
@@ -75,16 +75,18 @@ def _renumbered(households: DataFrame, folder: str) -> DataFrame:
     return union_all(refused)
 
 
-def find_refusals(landing: Landing, survey: Survey, stored: DataFrame | None, folder: str) -> DataFrame:
+def find_refusals(
+    sheets: Mapping[Sheet, DataFrame], exports: DataFrame, stored: DataFrame | None, folder: str
+) -> DataFrame:
     """One blocking finding per reason to refuse an export, as if the exports were synced oldest first.
 
     Args:
+        sheets: the cleaned rows of the `exports`, with `exported_at`.
         stored: the raw households that earlier runs have stored, if any.
         folder: a scratch folder, which must outlive the result.
     """
-    keys = {sheet: landing.rows(sheet, *sheet.id_parts) for sheet in survey.sheets}
-    faults = materialize(_own_faults(keys, landing.exports, stored), folder)
-    households = landing.without(faults).rows(HOUSEHOLDS, *HOUSEHOLDS.id_parts, context=["exported_at"])
-    renumbered = _renumbered(households, folder)
+    keys = {sheet: rows.select(*EXPORT_AGE, *sheet.id_parts) for sheet, rows in sheets.items()}
+    faults = materialize(_own_faults(keys, exports, stored), folder)
+    renumbered = _renumbered(keys[HOUSEHOLDS].join(faults, "export_id", "left_anti"), folder)
     conflicts = _refusal(renumbered, "identity_conflict", "An older export gave submissions another index")
     return materialize(faults.unionByName(conflicts), folder)

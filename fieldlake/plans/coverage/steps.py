@@ -4,42 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from enum import Flag, auto
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import scratch_folder
 from fieldlake.model import Field, Run, Sheet, Survey
 from fieldlake.operators.checks import empty_sheets
 from fieldlake.operators.issues import as_findings, blocked_exports, stamp_findings
-from fieldlake.operators.joins import union_all
-from fieldlake.operators.rules import Rule
-from fieldlake.plans.coverage.extracts import partner_extract, rule_findings
+from fieldlake.operators.joins import join_on, lookup, union_all
+from fieldlake.operators.rules import Rule, evaluate_rules
+from fieldlake.plans.coverage.extracts import BY_STATE_AND_CYCLE, partner_extract, rule_findings
+from fieldlake.plans.coverage.partner_maps import (
+    PartnerColumns,
+    as_lines,
+    missing_source_findings,
+    resolve_partner_maps,
+    write_extract,
+)
+from fieldlake.plans.coverage.saved_steps import INPUTS, SavedSteps
+from fieldlake.plans.coverage.sync import sync_sheets
 from fieldlake.plans.loads.gate import blocking_findings, warning_findings
-from fieldlake.plans.loads.layers import link_survey, to_bronze, to_gold, to_silver, to_typed
-from fieldlake.plans.loads.load import batch_of, publish_layers
+from fieldlake.plans.loads.layers import TYPED, link_survey, to_bronze, to_silver, to_typed
+from fieldlake.plans.loads.load import batch_of, write_layers
+from fieldlake.plans.quality.skip_logic import unreadable_clauses
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import Landing
-from fieldlake.surveys.coverage import COVERAGE, DRUG_RULES, PARTNER_COLUMNS
+from fieldlake.sources.rule_sheet import rules_by_sheet
+from fieldlake.surveys.coverage import COVERAGE, DRUG_RULES, PARTNER_COLUMNS, PARTNER_RULES
 from fieldlake.surveys.sheets import HOUSEHOLDS, TREATMENTS
 
-ALL_STEPS = (1, 2, 3, 4, 5, 6)
+ALL_STEPS = tuple(INPUTS)
 
+# What a failure of a rule keeps of its row. `row_count` is how many extract lines that row is in.
+_FAILED_ROW = ("row_id", "export_id", "row_count")
 
-def _store(publication: Publication, step: int, name: str, rows: DataFrame) -> DataFrame:
-    return publication.replace(f"steps/{step}/{name}", rows)
+
+class Target(Flag):
+    """The tables that step 6 loads."""
+
+    LAYERED = auto()
+    RAW_AND_CLEAN = auto()
+    BOTH = LAYERED | RAW_AND_CLEAN
 
 
 @dataclass(frozen=True)
 class CoverageRun:
-    """One run over the coverage exports of a landing zone.
+    """One run over the chosen coverage exports of a landing zone.
 
         1 decode and key ─┬─ 2 rename ── 5 approve and type ─┐
                           └─ 3 extract ─ 4 validate ─────────┴─ 6 check keys and load
 
-    Outputs are kept in the warehouse under `steps/`. A step always reads the last saved output of the
-    steps before it, and raises `MissingTable` if there is none.
+    A step reads what the steps before it last saved for these exports, and raises `MissingStep` if one of the
+    exports has no current output. So no target ever takes an export that has not passed step 4 as it now stands.
+
+    Attributes:
+        partner_maps: a `partner_maps` table. With it, step 3 takes the extracts' columns from there instead of
+            from `partner_columns`, and also writes the partners' files to the run's folder.
+        rule_sheet: a `rule_sentences` table. With it, step 4 checks its sentences instead of `rules`.
     """
 
     landing: Landing
@@ -47,14 +72,17 @@ class CoverageRun:
     run: Run
     survey: Survey = COVERAGE
     partner_columns: Mapping[Sheet, Sequence[Field]] = field(default_factory=lambda: PARTNER_COLUMNS)
-    rules: Mapping[Sheet, Sequence[Rule]] = field(default_factory=lambda: {TREATMENTS: DRUG_RULES})
+    rules: Mapping[Sheet, Sequence[Rule]] = field(default_factory=lambda: PARTNER_RULES)
+    partner_maps: DataFrame | None = None
+    rule_sheet: DataFrame | None = None
+    target: Target = Target.LAYERED
 
     def execute(self, steps: Iterable[int] = ALL_STEPS, *, dry_run: bool = False) -> None:
-        """Run some steps, in order. A dry run saves their outputs but touches no layered or issue table."""
+        """Run some steps, in order. A dry run saves their outputs but touches no target and no issue table."""
         actions = {
             1: self._decode,
             2: self._rename,
-            3: self._extract,
+            3: self._extract if self.partner_maps is None else partial(self._extract_by_maps, dry_run),
             4: partial(self._validate, dry_run),
             5: self._approve,
             6: partial(self._load, dry_run),
@@ -63,111 +91,199 @@ class CoverageRun:
         if unknown := [step for step in wanted if step not in actions]:
             raise ValueError(f"There are no steps {unknown}")
         for step in wanted:
-            actions[step]()
+            with self.saved.saving(step, self.run.run_id) as publication:
+                actions[step](publication)
 
     def outcomes(self) -> DataFrame:
-        """How each export ended after step 6: `extract_rows`, rule `findings`, `outcome` and `gold_households`."""
-        stopped = union_all([self._saved(4, "findings"), self._saved(6, "findings")]).where("blocking")
+        """How each export ended after step 6.
+
+        Gives `extract_rows` (of the child extract), rule `findings`, `failed_lines` (the findings counted once for
+        each extract line of their row), `approved_households`, and the `outcome`: the first that applies of
+        `empty_sheet`, `rule_findings`, `sync_refused`, `bad_keys`, `empty_gold` and `loaded`.
+        """
+        saved = self.saved
+        saved.require(*ALL_STEPS)
+        stopped = union_all([saved.read(4, "findings"), saved.read(6, "findings")]).where("blocking")
         reason = (
-            F.when(F.col("check_type").isin("empty_sheet", "empty_gold"), F.col("check_type"))
+            F.when(F.col("layer") == "raw", "sync_refused")
+            .when(F.col("check_type").isin("empty_sheet", "empty_gold"), F.col("check_type"))
             .when(F.isnotnull("rule_id"), "rule_findings")
             .otherwise("bad_keys")
         )
         facts = union_all(
             [
-                self._saved(1, "exports").select("export_id"),
-                self._saved(3, TREATMENTS.name).select("export_id", F.lit("extracted").alias("fact")),
-                self._saved(5, HOUSEHOLDS.name).select("export_id", F.lit("approved").alias("fact")),
-                stopped.select("export_id", reason.alias("fact")),
+                saved.exports.select("export_id"),
+                saved.read(3, TREATMENTS.name).select("export_id", F.lit("extracted").alias("fact")),
+                saved.read(5, HOUSEHOLDS.name).select("export_id", F.lit("approved").alias("fact")),
+                stopped.select("export_id", reason.alias("fact"), "row_count"),
             ]
         )
-        stops = ("empty_sheet", "rule_findings", "bad_keys", "empty_gold")
-        count = {fact: F.count_if(F.col("fact") == fact) for fact in ("extracted", "approved", *stops)}
-        outcome = F.coalesce(*(F.when(count[stop] > 0, stop) for stop in stops), F.lit("loaded"))
+
+        def count(fact: str) -> Column:
+            return F.count_if(F.col("fact") == fact)
+
+        stops = ("empty_sheet", "rule_findings", "sync_refused", "bad_keys", "empty_gold")
         return facts.groupBy("export_id").agg(
-            count["extracted"].alias("extract_rows"),
-            count["rule_findings"].alias("findings"),
-            outcome.alias("outcome"),
-            F.when(outcome == "loaded", count["approved"]).otherwise(0).alias("gold_households"),
+            count("extracted").alias("extract_rows"),
+            count("rule_findings").alias("findings"),
+            F.expr("sum(if(fact = 'rule_findings', row_count, 0))").alias("failed_lines"),
+            count("approved").alias("approved_households"),
+            F.coalesce(*(F.when(count(stop) > 0, stop) for stop in stops), F.lit("loaded")).alias("outcome"),
         )
 
-    def _decode(self) -> None:
-        landing = self.landing.of(self.survey)
-        with self.warehouse.publish(self.run.run_id) as publication:
-            store = partial(_store, publication, 1)
-            link = partial(link_survey, landing, self.survey, store)
-            together(landing.spark, link, partial(store, "exports", landing.exports))
+    @cached_property
+    def saved(self) -> SavedSteps:
+        """The saved outputs of this run's exports."""
+        return SavedSteps(self.warehouse, self.survey, self._chosen.exports)
+
+    @cached_property
+    def _chosen(self) -> Landing:
+        return self.landing.of(self.survey)
+
+    def _decode(self, publication: Publication) -> None:
+        store = partial(self.saved.write, publication, 1)
+        link = partial(link_survey, self._chosen, self.survey, store)
+        together(self.warehouse.spark, link, partial(store, "exports", self._chosen.exports))
 
-    def _rename(self) -> None:
-        decoded = self._sheets(1)
-        self._save(2, {sheet: to_silver(rows, sheet, self.survey, self.run) for sheet, rows in decoded.items()})
+    def _rename(self, publication: Publication) -> None:
+        renamed = {sheet: to_silver(rows, sheet, self.survey, self.run) for sheet, rows in self.saved.sheets(1).items()}
+        self._save(publication, 2, renamed)
 
-    def _extract(self) -> None:
-        decoded = self._sheets(1)
+    def _extract(self, publication: Publication) -> None:
+        decoded = self.saved.sheets(1)
         extracts = {
-            sheet: partner_extract(decoded[sheet], sheet, decoded[HOUSEHOLDS], columns)
+            sheet: as_lines(partner_extract(decoded[sheet], sheet, decoded[HOUSEHOLDS], columns))
             for sheet, columns in self.partner_columns.items()
         }
-        self._save(3, extracts)
-
-    def _validate(self, dry_run: bool) -> None:
-        needed = {sheet: self._saved(1, sheet.name) for sheet in (HOUSEHOLDS, *self.partner_columns)}
-        empty = as_findings(
-            empty_sheets(needed, self._saved(1, "exports")),
-            layer="extract",
-            check_type="empty_sheet",
-            blocking=True,
-            issue="The sheet has no rows",
-        )
-        findings = [empty]
-        for sheet, rules in self.rules.items():
-            extract = self._saved(3, sheet.name).withColumnRenamed("child_row_id", "row_id")
-            findings.append(rule_findings(extract, sheet, rules))
-        self._log(4, union_all(findings), dry_run)
-
-    def _approve(self) -> None:
-        self._save(5, {sheet: to_typed(rows, sheet, self.survey) for sheet, rows in self._sheets(2).items()})
-
-    def _load(self, dry_run: bool) -> None:
-        decoded, renamed, typed, stopped = self._sheets(1), self._sheets(2), self._sheets(5), self._saved(4, "findings")
-        exports, checks = self._saved(1, "exports"), (blocking_findings, warning_findings)
-        self._log(6, union_all(check(decoded, exports, self.survey) for check in checks), dry_run)
-        if dry_run:
+        self._save(publication, 3, extracts)
+
+    def _extract_by_maps(self, dry_run: bool, publication: Publication) -> None:
+        spark, folder = self.warehouse.spark, self.warehouse.run_folder(self.run.run_id)
+        decoded, exports = self.saved.sheets(1), self.saved.read(1, "exports")
+        labels = decoded[HOUSEHOLDS].select("export_id", *BY_STATE_AND_CYCLE.values()).distinct()
+
+        def publish(sheet: Sheet) -> DataFrame:
+            resolved = resolve_partner_maps(exports, self.partner_maps, sheet)
+            with scratch_folder(spark) as scratch:
+                columns = PartnerColumns.of(resolved, sheet, scratch)
+                extract = columns.extract(decoded[sheet], decoded[HOUSEHOLDS])
+                saved = self.saved.write(publication, 3, sheet.name, extract)
+                write_extract(saved, labels, f"{folder}/partners/{sheet.name}")
+            return missing_source_findings(resolved)
+
+        warnings = together(spark, *(partial(publish, sheet) for sheet in self.partner_columns))
+        self._log(publication, 3, union_all(warnings), dry_run)
+
+    def _extracted_rows(self, decoded: DataFrame, sheet: Sheet) -> DataFrame:
+        """The whole rows behind an extract's lines. The extract itself lacks columns that rules depend on."""
+        lines = self.saved.read(3, sheet.name).groupBy("export_id", "child_row_id").agg(F.count("*").alias("row_count"))
+        return join_on(decoded, lines, {"export_id": "export_id", "row_id": "child_row_id"})
+
+    def _validate(self, dry_run: bool, publication: Publication) -> None:
+        decoded, exports = self.saved.sheets(1), self.saved.read(1, "exports")
+        needed = self.survey.sheets if Target.RAW_AND_CLEAN in self.target else (HOUSEHOLDS, *self.partner_columns)
+        empty = empty_sheets({sheet: decoded[sheet] for sheet in needed}, exports)
+        findings = [as_findings(empty, layer="extract", check_type="empty_sheet", blocking=True, issue="No rows")]
+        checks = {sheet: partial(evaluate_rules, rules=rules) for sheet, rules in self.rules.items()}
+        if self.rule_sheet is not None:
+            stated = rules_by_sheet(self.rule_sheet, [sheet.name for sheet in self.partner_columns])
+            checks = {sheet: partial(stated[sheet.name].evaluate, exports=exports) for sheet in self.partner_columns}
+            if not dry_run:
+                unreadable = unreadable_clauses(self.warehouse.spark, stated.values())
+                publication.append(self.survey.issue_table, stamp_findings(unreadable, self.run))
+        for sheet, check in checks.items():
+            findings.append(rule_findings(check(self._extracted_rows(decoded[sheet], sheet), keep=_FAILED_ROW), sheet))
+        logged = self._log(publication, 4, union_all(findings), dry_run)
+        verdicts = lookup(exports.select("export_id"), logged, ["export_id"], stopped=F.max("blocking"))
+        self.saved.write(publication, 4, "verdicts", verdicts.fillna({"stopped": False}))
+
+    def _approve(self, publication: Publication) -> None:
+        typed = {sheet: to_typed(rows, sheet, self.survey) for sheet, rows in self.saved.sheets(2).items()}
+        self._save(publication, 5, typed)
+
+    def _load(self, dry_run: bool, publication: Publication) -> None:
+        """Raw and clean are committed on their own first, so they stay if the layered load then fails."""
+        survey, decoded, exports = self.survey, self.saved.sheets(1), self.saved.read(1, "exports")
+        verdicts = self.saved.read(4, "verdicts").where("NOT stopped")
+        passed = self._chosen.narrowed(lambda chosen: chosen.join(verdicts, "export_id", "left_semi"))
+        findings = []
+        if Target.RAW_AND_CLEAN in self.target:
+            findings.append(sync_sheets(passed, decoded, self.warehouse, self.run, survey, dry_run=dry_run))
+        if Target.LAYERED in self.target:
+            checks = (blocking_findings, warning_findings)
+            found = stamp_findings(union_all(check(decoded, exports, survey) for check in checks), self.run)
+            findings.append(found if dry_run else self.warehouse.append(survey.issue_table, found, self.run.run_id))
+        blocked = blocked_exports(self.saved.write(publication, 6, "findings", union_all(findings)))
+        if dry_run or Target.LAYERED not in self.target:
             return
-        blocked = blocked_exports(stopped.unionByName(self._saved(6, "findings")))
+        renamed, typed = self.saved.sheets(2), self.saved.sheets(5)
         batch = {
             sheet: {
                 "bronze": to_bronze(decoded[sheet], sheet, self.run, as_sent=False),
                 "silver": renamed[sheet].drop("_approved"),
-                **to_gold(typed[sheet], sheet, self.survey),
+                TYPED: typed[sheet],
             }
-            for sheet in self.survey.sheets
+            for sheet in survey.sheets
         }
-        passed = self.landing.of(self.survey).without(blocked)
-        publish_layers(batch_of(passed, batch), self.survey, self.warehouse, self.run)
-
-    def _log(self, step: int, findings: DataFrame, dry_run: bool) -> None:
-        with self.warehouse.publish(self.run.run_id) as publication:
-            saved = _store(publication, step, "findings", stamp_findings(findings, self.run))
-            if not dry_run:
-                publication.append(self.survey.issue_table, saved)
-
-    def _save(self, step: int, sheets: Mapping[Sheet, DataFrame]) -> None:
-        with self.warehouse.publish(self.run.run_id) as publication:
-            writes = [partial(_store, publication, step, sheet.name, rows) for sheet, rows in sheets.items()]
-            together(self.warehouse.spark, *writes)
+        write_layers(batch_of(passed.without(blocked), batch), survey, publication)
 
-    def _saved(self, step: int, name: str) -> DataFrame:
-        return self.warehouse.read(f"steps/{step}/{name}")
+    def _log(self, publication: Publication, step: int, findings: DataFrame, dry_run: bool) -> DataFrame:
+        saved = self.saved.write(publication, step, "findings", stamp_findings(findings, self.run))
+        if not dry_run:
+            publication.append(self.survey.issue_table, saved)
+        return saved
 
-    def _sheets(self, step: int) -> dict[Sheet, DataFrame]:
-        return {sheet: self._saved(step, sheet.name) for sheet in self.survey.sheets}
+    def _save(self, publication: Publication, step: int, sheets: Mapping[Sheet, DataFrame]) -> None:
+        writes = [partial(self.saved.write, publication, step, sheet.name, rows) for sheet, rows in sheets.items()]
+        together(self.warehouse.spark, *writes)
 
 
 def coverage_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run steps 1 to 3, resume with 4 to 6 in a second run that knows only the saved outputs, and report per export."""
-    landing, root = Landing.at(spark, data_dir), Warehouse.fresh(spark).root
-    CoverageRun(landing, Warehouse(spark, root), Run()).execute([1, 2, 3])
-    resumed = CoverageRun(landing, Warehouse(spark, root), Run())
+    """Run steps 1 to 3, resume with 4 to 6 in a second run that knows only the saved outputs, and report per export.
+
+    Only the answers that coverage itself is computed from are validated.
+    """
+    landing, root, rules = Landing.at(spark, data_dir), Warehouse.fresh(spark).root, {TREATMENTS: DRUG_RULES}
+    CoverageRun(landing, Warehouse(spark, root), Run(), rules=rules).execute([1, 2, 3])
+    resumed = CoverageRun(landing, Warehouse(spark, root), Run(), rules=rules)
     resumed.execute([4, 5, 6])
-    return resumed.outcomes()
+    return resumed.outcomes().selectExpr(
+        "export_id",
+        "extract_rows",
+        "failed_lines AS findings",
+        "outcome",
+        "if(outcome = 'loaded', approved_households, 0) AS gold_households",
+    )
+
+
+def households_by_target(warehouse: Warehouse, survey: Survey = COVERAGE) -> DataFrame:
+    """Per export, the stored `clean_households` and `gold_households` that it supplied last.
+
+    `clean_only` counts those clean ones whose uuid is nowhere in gold, which a switch-over would lose.
+    """
+
+    def stored(layer: str) -> DataFrame:
+        households = warehouse.read(survey.table(layer, HOUSEHOLDS))
+        return households.select("export_id", "submission_uuid", F.lit(layer).alias("layer"))
+
+    clean = lookup(stored("clean"), stored("gold"), ["submission_uuid"], in_gold=F.count("*"))
+    return (
+        union_all([clean, stored("gold")])
+        .groupBy("export_id")
+        .agg(
+            F.expr("count_if(layer = 'clean') AS clean_households"),
+            F.expr("count_if(layer = 'gold') AS gold_households"),
+            F.expr("count_if(layer = 'clean' AND in_gold IS NULL) AS clean_only"),
+        )
+    )
+
+
+def coverage_dual_target_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed both targets from one run by the editable partner maps and rules, and report what each export left there."""
+    landing, warehouse = Landing.at(spark, data_dir), Warehouse.fresh(spark)
+    maps, sentences = landing.table("partner_maps"), landing.table("rule_sentences")
+    run = CoverageRun(landing, warehouse, Run(), partner_maps=maps, rule_sheet=sentences, target=Target.BOTH)
+    run.execute()
+    ended = run.outcomes().select("export_id", "findings", "outcome")
+    named = ended.replace({"loaded": "both", "bad_keys": "sync_only", "empty_gold": "sync_only"}, subset="outcome")
+    return named.join(households_by_target(warehouse), "export_id", "left").fillna(0)

@@ -8,18 +8,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, materialize_all, scratch_folder
-from fieldlake.model import Run, Sheet, Survey, source_columns
+from fieldlake.folders import materialize, scratch_folder
+from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.approval import cascade_approval, keep_approved
 from fieldlake.operators.checks import overlong_values
-from fieldlake.operators.columns import cast_fields, cut_to_length, drop_like, field_cells, map_fields
-from fieldlake.operators.hierarchy import AS_SENT, with_household_keys
+from fieldlake.operators.columns import cast_fields, cut_to_length, field_cells, map_sheet
+from fieldlake.operators.hierarchy import with_household_keys
 from fieldlake.operators.issues import as_findings, stamp_findings
 from fieldlake.operators.joins import first_in_file, stack_sheets, union_all
-from fieldlake.operators.places import LISTED, decode_places
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.coverage.refusals import find_refusals
-from fieldlake.plans.loads.layers import labels_of
+from fieldlake.plans.loads.layers import ORIGIN, link_survey, stored_in, to_bronze
+from fieldlake.plans.loads.load import BY_ROUND
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing
@@ -27,38 +27,37 @@ from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
 
-def _decoded_sheets(landing: Landing, survey: Survey, folder: str) -> dict[Sheet, DataFrame]:
-    """The mapped questions of each sheet as cleaned text, with the key of its raw table as `raw_key`."""
-    sheets = {}
-    for sheet in survey.sheets:
-        questions = landing.questions(sheet, among={sheet.root, *source_columns(survey.fields[sheet])})
-        rows = landing.rows(sheet, *sheet.link_columns, *questions, context=["round_name", "exported_at"])
-        sheets[sheet] = rows.withColumn("raw_key", F.concat(sheet.code or "_index", sheet.uuid))
-    decoded = decode_places(sheets[HOUSEHOLDS], landing.locations, survey.place_codes)
-    cycles = materialize(labels_of(landing, HOUSEHOLDS).select("export_id", "export_cycle"), folder)
-    sheets[HOUSEHOLDS] = drop_like(decoded, AS_SENT + "*", LISTED + "*").join(cycles, "export_id")
-    return materialize_all(landing.spark, sheets, folder)
+def _with_raw_key(rows: DataFrame, sheet: Sheet) -> DataFrame:
+    """Add `raw_key`: a row's code, or a household's index, followed by its uuid.
+
+    A row without a code is known by its place instead. That key starts with a space, as no cleaned code does.
+    """
+    place = F.coalesce("_index", F.concat(F.lit(" row "), "row_id"))
+    by_place = F.concat(F.lit(" "), place, F.lit(" "), sheet.uuid)
+    return rows.withColumn("raw_key", F.coalesce(F.concat(sheet.code or "_index", sheet.uuid), by_place))
 
 
 def _approved_text(raw: Mapping[Sheet, DataFrame], survey: Survey) -> dict[Sheet, DataFrame]:
     """The approved rows under their published names, repeats with their household's columns."""
 
     def published(rows: DataFrame, sheet: Sheet) -> DataFrame:
-        return map_fields(rows, survey.fields[sheet], [*ROW_AGE, *sheet.id_parts])
+        keep = ["root_uuid", *ORIGIN, "row_id", "raw_key", *sheet.id_parts]
+        return map_sheet(rows, survey.fields[sheet], survey.options.get(sheet, ()), keep)
 
     households = published(keep_approved(raw[HOUSEHOLDS], HOUSEHOLDS), HOUSEHOLDS)
-    mapped = {HOUSEHOLDS: households.drop(*HOUSEHOLDS.id_parts)}
+    mapped = {HOUSEHOLDS: households.drop("raw_key", *HOUSEHOLDS.id_parts)}
     for sheet in survey.repeats:
         own = published(cascade_approval(raw[sheet], sheet, households), sheet)
         keyed = with_household_keys(own, households, survey.key(sheet)[-1], survey.inherited)
-        mapped[sheet] = keyed.drop(*sheet.id_parts, "raw_parent_key")
+        mapped[sheet] = keyed.withColumn("row_key", F.col("raw_key")).drop("raw_key", *sheet.id_parts, "raw_parent_key")
     return mapped
 
 
-def _left_out_rows(raw: Mapping[Sheet, DataFrame]) -> DataFrame:
-    unkeyed = {sheet.name: rows.where("raw_key IS NULL").select("export_id") for sheet, rows in raw.items()}
-    counted = stack_sheets(unkeyed).groupBy("export_id", "sheet").agg(F.count("*").alias("row_count"))
-    return as_findings(counted, layer="raw", check_type="blank_key", issue="Rows without a code were left out")
+def _rows_without_code(raw: Mapping[Sheet, DataFrame]) -> DataFrame:
+    repeats = {sheet: rows for sheet, rows in raw.items() if sheet.code}
+    lacking = {sheet.name: rows.where(F.isnull(sheet.code)).select("export_id") for sheet, rows in repeats.items()}
+    counted = stack_sheets(lacking).groupBy("export_id", "sheet").agg(F.count("*").alias("row_count"))
+    return as_findings(counted, layer="raw", check_type="blank_key", issue="Rows without a code are keyed by place")
 
 
 def _cut_text(mapped: Mapping[Sheet, DataFrame], survey: Survey) -> DataFrame:
@@ -78,40 +77,57 @@ def _cut_text(mapped: Mapping[Sheet, DataFrame], survey: Survey) -> DataFrame:
     return as_findings(cut, layer="clean", check_type="text_cut", issue="Text was cut to its declared length")
 
 
-def sync_raw_and_clean(landing: Landing, warehouse: Warehouse, run: Run, survey: Survey = COVERAGE) -> DataFrame:
-    """Upsert all rows into four raw text tables and the approved ones into four typed tables, in one commit.
+def sync_sheets(
+    landing: Landing,
+    linked: Mapping[Sheet, DataFrame],
+    warehouse: Warehouse,
+    run: Run,
+    survey: Survey = COVERAGE,
+    *,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Upsert all rows and columns into four raw text tables and the approved rows into four typed ones, in one commit.
 
     An export is refused whole if a sheet is empty, a household lacks its uuid or index, a repeat row has
-    no household, or it renumbers a submission. Returns the refusals and warnings as logged.
+    no household, or it renumbers a submission. Returns the refusals and warnings as logged. A dry run
+    only writes those, to the run's folder.
+
+    Args:
+        landing: says which exports to sync.
+        linked: their stored sheets, as `link_survey` gives them.
     """
-    spark, landing = landing.spark, landing.of(survey)
+    spark, sheets = landing.spark, {sheet: landing.keep(rows, sheet) for sheet, rows in linked.items()}
     with scratch_folder(spark) as scratch, warehouse.publish(run.run_id) as publication:
-        refusals, sheets = together(
-            spark,
-            partial(find_refusals, landing, survey, warehouse.find(survey.table("raw", HOUSEHOLDS)), scratch),
-            partial(_decoded_sheets, landing, survey, scratch),
-        )
+        refusals = find_refusals(sheets, landing.exports, warehouse.find(survey.table("raw", HOUSEHOLDS)), scratch)
         accepted = landing.without(refusals)
-        raw = {sheet: accepted.keep(rows, sheet) for sheet, rows in sheets.items()}
+        raw = {sheet: _with_raw_key(accepted.keep(rows, sheet), sheet) for sheet, rows in linked.items()}
         mapped = _approved_text(raw, survey)
-        tables = {survey.table("raw", sheet): (rows, "raw_key") for sheet, rows in raw.items()}
+        findings = stamp_findings(union_all([refusals, _rows_without_code(raw), _cut_text(mapped, survey)]), run)
+        if dry_run:
+            return materialize(findings, warehouse.run_folder(run.run_id))
+        tables = {}
         for sheet, rows in mapped.items():
             fields = survey.published(sheet)
             typed = cast_fields(cut_to_length(rows, fields), fields, truncate=survey.truncates_numbers)
+            tables[survey.table("raw", sheet)] = to_bronze(raw[sheet], sheet, run, as_sent=False), "raw_key"
             tables[survey.table("clean", sheet)] = typed, "row_key" if sheet.parent else "concatenated_id"
         for name, (rows, _) in tables.items():
             publication.check_schema(name, rows)
 
         def write(name: str, rows: DataFrame, key: str) -> None:
-            publication.upsert(name, last_per_key(rows.where(F.isnotnull(key)), [key], ROW_AGE), [key], ROW_AGE)
-
-        def log() -> DataFrame:
-            findings = union_all([refusals, _left_out_rows(raw), _cut_text(mapped, survey)])
-            return publication.append(survey.issue_table, stamp_findings(findings, run))
+            publication.upsert(name, last_per_key(rows, [key], ROW_AGE), [key], ROW_AGE, partition=BY_ROUND)
 
+        log = partial(publication.append, survey.issue_table, findings)
         return together(spark, log, *(partial(write, name, *table) for name, table in tables.items()))[0]
 
 
+def sync_raw_and_clean(landing: Landing, warehouse: Warehouse, run: Run, survey: Survey = COVERAGE) -> DataFrame:
+    """Decode a landing zone's exports and `sync_sheets` them, without the other steps of a coverage run."""
+    chosen = landing.of(survey)
+    with scratch_folder(landing.spark) as scratch:
+        return sync_sheets(chosen, link_survey(chosen, survey, stored_in(scratch)), warehouse, run, survey)
+
+
 def coverage_raw_clean_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync the coverage exports into the raw and clean tables and return the clean households."""
     warehouse = Warehouse.fresh(spark)

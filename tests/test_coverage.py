@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
 from fieldlake.model import Run
 from fieldlake.operators.approval import ON_HOLD
-from fieldlake.plans.coverage.extracts import VERDICTS, publish_partner_extracts, validate_partner_rows
-from fieldlake.plans.coverage.steps import CoverageRun
+from fieldlake.plans.coverage.extracts import (
+    VERDICTS,
+    publish_partner_extracts,
+    validate_partner_rows,
+    write_labelled_households,
+)
+from fieldlake.plans.coverage.partner_maps import coverage_child_extract, publish_mapped_extract
+from fieldlake.plans.coverage.saved_steps import MissingStep
+from fieldlake.plans.coverage.steps import CoverageRun, Target, coverage_dual_target_run
 from fieldlake.plans.coverage.sync import sync_raw_and_clean
 from fieldlake.plans.loads.surveys import coverage_dry_run
-from fieldlake.sinks.warehouse import MissingTable
+from fieldlake.sinks.review_files import read_review_files
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import NETS
-from tests.support import entry, export, submission, values, write_landing
+from tests.rough_data import AWKWARD_CELLS
+from tests.support import entry, export, schema_of, submission, values, write_landing
 
 
 def campaign(*exports: dict[str, int]) -> dict[str, list[dict]]:
@@ -70,19 +80,22 @@ def test_a_dry_run_reports_fifteen_tables_per_export(spark, five_endings):
 
 def test_steps_need_earlier_outputs_and_the_last_can_follow_a_dry_run(spark, five_endings, warehouse):
     run = CoverageRun(Landing.at(spark, five_endings), warehouse, Run())
-    with pytest.raises(MissingTable):
+    with pytest.raises(MissingStep):
         run.execute([4])
     with pytest.raises(ValueError, match="no steps"):
         run.execute([1, 7])
     run.execute(dry_run=True)
     assert all(name.startswith("steps/") for name in warehouse.tables())
+    assert values(run.saved.read(4, "findings").where("rule_id IS NOT NULL"), "rule_id", "cell_value") == [
+        ("t3", None), ("t6", "***")
+    ]
     run.execute([6])
-    assert values(run.outcomes()) == [
-        (1, 1, 0, "loaded", 1),
-        (2, 1, 0, "empty_sheet", 0),
-        (3, 1, 1, "rule_findings", 0),
-        (4, 1, 0, "bad_keys", 0),
-        (5, 1, 0, "empty_gold", 0),
+    assert values(run.outcomes(), "export_id", "extract_rows", "findings", "outcome") == [
+        (1, 1, 0, "loaded"),
+        (2, 1, 0, "empty_sheet"),
+        (3, 1, 2, "rule_findings"),
+        (4, 1, 0, "bad_keys"),
+        (5, 1, 0, "empty_gold"),
     ]
     layered = [name for name in warehouse.tables() if not name.startswith(("steps/", "issues/"))]
     assert [values(warehouse.read(name), "export_id") for name in layered] == [[1]] * 15
@@ -108,3 +121,105 @@ def test_a_renumbering_is_refused_only_against_accepted_exports(spark, warehouse
         assert values(warehouse.read(f"clean/coverage_{sheet}"), "concatenated_id", "export_id") == stored
         assert warehouse.read(f"raw/coverage_{sheet}").count() == len(stored)
     assert values(warehouse.read("clean/coverage_nets"), "row_key") == ["1a", "1b", "1c", "1d", "1e"]
+
+
+def test_raw_tables_keep_every_column_and_rows_without_a_code(spark, warehouse, tmp_path):
+    tables = campaign({"a": 1})
+    tables["nets"] += [entry("a", index=1), entry("a", index=2), entry("a", _index="")]
+    sync_raw_and_clean(Landing.at(spark, write_landing(tmp_path / "landing", **tables)), warehouse, Run())
+    assert values(
+        warehouse.read("raw/coverage_nets"), "row_id", "net_id"
+    ) == [(1, "1"), (2, None), (3, None), (4, None)]
+    assert warehouse.read("clean/coverage_nets").count() == 4
+    for sheet in ("households", "rosters", "nets", "treatments"):
+        assert set(schema_of(sheet).names) <= set(warehouse.read(f"raw/coverage_{sheet}").columns)
+
+
+def test_labelled_files_hold_the_whole_household_sheet(spark, five_endings, tmp_path):
+    write_labelled_households(Landing.at(spark, five_endings), f"{tmp_path}/out")
+    assert set(schema_of("households").names) <= set(read_review_files(spark, f"{tmp_path}/out").columns)
+
+
+def test_no_export_is_loaded_without_its_own_current_verdict(spark, warehouse, tmp_path):
+    tables = campaign({"a": 1}, {"b": 1})
+    tables["treatments"][1]["drug_offer"] = ""
+    landing = Landing.at(spark, write_landing(tmp_path / "landing", **tables))
+    good, faulty = (CoverageRun(landing.where(f"export_id = {number}"), warehouse, Run()) for number in (1, 2))
+    good.execute([1, 2, 3, 4])
+    with pytest.raises(MissingStep, match=r"2: \[3, 4]"):
+        faulty.execute([1, 2, 5, 6])
+    good.execute([5, 6])
+    assert values(good.outcomes(), "export_id", "outcome") == [(1, "loaded")]
+    assert values(warehouse.read("gold/coverage_households"), "export_id") == [1]
+    with pytest.raises(MissingStep, match=r"1: \[4]"):
+        good.execute([3, 6])
+
+
+def test_both_targets_are_fed_from_one_validated_run(spark, tmp_path):
+    tables = campaign({"a": 1, "b": 2}, {"a": 1}, {"a": 5}, {"b": 1}, {"a": 1, "c": 2}, {"a": 1, "d": 2})
+    tables["treatments"][3]["swallow"] = ""
+    tables["rosters"][5]["child_id"] = ""
+    del tables["rosters"][2]
+    sentence = "If drug_offer = yes then swallow, gone must not be blank"
+    tables["rule_sentences"] = [{"sheet": "treatments", "check_type": "completeness", "sentence": sentence}]
+    tables["partner_maps"] = [{"sheet": "nets", "source_header": "net_id", "partner_name": "Net"}]
+    assert values(coverage_dual_target_run(spark, write_landing(tmp_path, **tables))) == [
+        (1, 0, "both", 1, 1, 0),
+        (2, 0, "empty_sheet", 0, 0, 0),
+        (3, 1, "rule_findings", 0, 0, 0),
+        (4, 0, "sync_refused", 0, 0, 0),
+        (5, 0, "sync_only", 1, 0, 1),
+        (6, 0, "both", 2, 2, 0),
+    ]
+
+
+def test_raw_and_clean_stay_when_the_layered_load_fails_and_a_rerun_adds_no_rows(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise OSError("storage went away")
+
+    def row_counts(*layers):
+        return [warehouse.read(name).count() for name in warehouse.tables() if name.startswith(layers)]
+
+    landing = Landing.at(spark, write_landing(tmp_path / "landing", **campaign({"a": 1})))
+    run = CoverageRun(landing, warehouse, Run(), target=Target.BOTH)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
+        patch.setattr("fieldlake.plans.coverage.steps.write_layers", fail)
+        run.execute()
+    assert (row_counts("raw", "clean"), row_counts("bronze", "silver", "gold")) == ([1] * 8, [])
+    run.execute([6])
+    assert row_counts("raw", "clean", "gold") == [1] * 12
+
+
+def test_each_exports_extract_has_the_columns_that_its_form_can_feed(spark, tmp_path):
+    tables = campaign({"a": 3}, {"b": 4})
+    tables["exports"][1]["sheets"][2]["headers"] = ["net_id", "_index"]
+    texts = [cell for cell in AWKWARD_CELLS if cell and cell.strip() == cell and cell not in ("nan", "None")]
+    tables["nets"] = [entry("a", net_id="1", other_net=text) for text in texts] + tables["nets"][1:]
+    lines = [("retired", 'Why, "other"'), ("_index_main", "row"), ("net_id", "Row"), (
+        "other_net", ' Why, "other"'
+    ), ("fan", "")]
+    tables["partner_maps"] = [
+        {"sheet": "nets", "source_header": source, "partner_name": name} for source, name in lines
+    ]
+    landing, folder = Landing.at(spark, write_landing(tmp_path / "landing", **tables)), tmp_path / "out"
+    written = publish_mapped_extract(landing, landing.table("partner_maps"), NETS, str(folder))
+    expected = [[['Why, "other"', "row", "Row"], *([text, "3", "1"] for text in texts)], [["row", "Row"], ["4", "1"]]]
+    paths = sorted(folder.glob("files/for_state=UPPER_VALE/for_cycle=C2/for_export=*/*/part-*"))
+    assert [list(csv.reader(path.read_bytes().decode().splitlines(keepends=True))) for path in paths] == expected
+    assert [row[1:] for row in values(written, "child_row_id", "names", "cells")] == [
+        (names, cells) for names, *rows in expected for cells in rows
+    ]
+    assert values(read_review_files(spark, f"{folder}/findings"), "export_id", "issue") == [
+        ("1", "Not in the export: retired"), ("2", "Not in the export: other_net, retired")
+    ]
+
+
+def test_the_child_extract_parts_name_and_age(spark, tmp_path):
+    lines = {"child_names11": "Name", "agee_eligible": "Age", "states": "State", "card_avail": "Card"}
+    maps = [{"sheet": "treatments", "source_header": source, "partner_name": name} for source, name in lines.items()]
+    cells = coverage_child_extract(spark, write_landing(tmp_path, partner_maps=maps, **campaign({"a": 1})))
+    assert values(cells, "column_position", "partner_name", "cell_value") == [
+        (1, "Name", "Ada"), (2, "Age", "14"), (3, "State", "Upper Vale"), (4, "Card", None)
+    ]
