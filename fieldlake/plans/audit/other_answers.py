@@ -1,7 +1,18 @@
-"""Candidate categories for the free text under "other, please specify"."""
+"""Candidate categories for the free text under "other, please specify".
+
+Whole answers are grouped, so `child sick`, `child not sick` and `child travelled` stay apart:
+
+1. Case, combining accents and punctuation are dropped. Digits, short words and all scripts count.
+2. A rare word, and then a rare whole phrase, takes the spelling of a far commoner one that is one slip away.
+3. Filler words are dropped. What is left names the category.
+4. A rare category joins a candidate whose words it has, if those carry at least half of its information.
+   A word carries the more, the fewer categories use it. Numbers and negations have to agree.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +21,7 @@ from fieldlake.functions.recodes import capitalize_first
 from fieldlake.functions.text import clean, is_answered
 from fieldlake.operators.columns import long_cells
 from fieldlake.operators.joins import join_on, lookup, stack_sheets
-from fieldlake.operators.reuse import compute_once, shared
+from fieldlake.operators.reuse import compute_once
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, PHARMACIES, TREATMENTS
 
@@ -21,25 +32,41 @@ OTHER_QUESTIONS = {
     PHARMACIES: ("other_stock",),
 }
 
-# Common English words that say nothing about an answer. Words under three letters are ignored anyway.
-STOP_WORDS = """about after and are because been but did for from had has have her his its not other
-                she that the their there they this was were when with""".split()
-
-# Only words of these lengths are tested for misspelling: in shorter ones a letter changes the meaning.
-MISSPELT_LENGTHS = (6, 30)
+# English words that say nothing about an answer, and those that turn it into its opposite.
+FILLER_WORDS = """a an and are at because been did for from had has have her his in is it its of on she that the
+                  their there they this to was were with""".split()
+NEGATIONS = "cannot cant didnt doesnt dont isnt never no non none not wasnt without wont".split()
 
 # A category is worth a label once this many submissions fall into it.
 CANDIDATE_SUBMISSIONS = 3
 
-# An answer that makes up this share of its category is the label for it. Otherwise the keyword is.
-TYPICAL_SHARE = 0.5
+# A spelling counts as a slip only of one that is at least this many times as common.
+SLIP_RATIO = 3
+
+# One letter more or less makes another word of anything shorter, so nothing is taken for a slip of that.
+SHORTEST_MISSPELT = 4
+
+# A long text travels as its digest, not once with each of its words or letters.
+_BY_DIGEST = ["question", "digest"]
+
+
+def _words(text: Column | str) -> Column:
+    return F.split(text, " ")
+
+
+def _normalized(answer: str) -> Column:
+    """An answer's letters and digits as words; if it has none, such as `???`, the answer itself."""
+    plain = F.regexp_replace(F.lower(answer), r"[\p{InCombiningDiacriticalMarks}'’]", "")
+    words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.coalesce(F.nullif(words, F.lit("")), F.lower(answer))
 
-_QUESTION = ["sheet", "column_name"]
 
+def _numbers(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"\p{N}+"), 0)
 
-def _words(answer: str) -> Column:
-    letters = F.regexp_replace(F.lower(answer), r"\p{M}", "")
-    return F.array_except(F.regexp_extract_all(letters, F.lit(r"\p{L}{3,}"), 0), F.lit(STOP_WORDS))
+
+def _negations(text: str) -> Column:
+    return F.array_intersect(F.lit(NEGATIONS), _words(text))
 
 
 def _commonest(value: str, weight: str) -> Column:
@@ -47,42 +74,101 @@ def _commonest(value: str, weight: str) -> Column:
     return F.min_by(value, F.struct(-F.col(weight), value))
 
 
-def _keywords(words: DataFrame) -> DataFrame:
-    """Each word's `keyword`: the commonest word of its question that is a slip of one letter away, or itself.
+def _slips(mentions: DataFrame, folder: str) -> DataFrame:
+    """The rare `term`s of each `question` with the `spelling` that they are a slip of, given their `uses`.
 
-    Such words become equal when a letter is left out of one or both, so they meet in an aggregation over
-    those shortened forms and are never compared in pairs.
+    Terms that are one slip apart become equal when a letter is left out of one or both. So they meet in an
+    aggregation over the hashes of those shortened forms, and are never compared in pairs.
     """
-    shortened = F.expr("transform(sequence(1, length(word)), at -> overlay(word PLACING '' FROM at FOR 1))")
-    forms = F.when(F.length("word").between(*MISSPELT_LENGTHS), shortened).otherwise(F.array())
-    variants = shared(words).withColumn("form", F.explode(F.array_append(forms, F.col("word"))))
-    same_form = [*_QUESTION, "form"]
-    met = lookup(variants, variants, same_form, keyword=_commonest("word", "uses"), keyword_uses=F.max("uses"))
-    return met.groupBy(*_QUESTION, "word").agg(
-        _commonest("keyword", "keyword_uses").alias("keyword"), F.max("keyword_uses").alias("keyword_uses")
+    counted = mentions.groupBy("question", "term").agg(F.sum("uses").alias("uses"))
+    terms = materialize(counted.withColumn("digest", F.md5("term")), folder)
+    # With two bytes to the letter, one can be cut out without counting through the text.
+    wide = compute_once(terms, letters=F.encode("term", "UTF-16BE"), seed=F.xxhash64("question", _numbers("term")))
+    shortened = "transform(sequence(1, length(letters) + 1, 2), at -> xxhash64(seed, overlay(letters, x'', at, 2)))"
+    is_model = f"length(term) >= {SHORTEST_MISSPELT} AND uses >= {SLIP_RATIO} AS is_model"
+    forms = materialize(wide.selectExpr(*_BY_DIGEST, "uses", is_model, f"{shortened} AS forms"), folder)
+    forms = forms.withColumn("form", F.explode("forms")).drop("forms")
+    met = lookup(forms, forms.where("is_model"), ["form"], model=_commonest("digest", "uses"), model_uses=F.max("uses"))
+    slipped = met.where(f"model_uses >= {SLIP_RATIO} * uses")
+    chosen = lookup(terms, slipped, _BY_DIGEST, model=_commonest("model", "model_uses"))
+    spelt = join_on(chosen, terms.selectExpr("question", "digest AS model", "term AS spelling"), ["question", "model"])
+    keeps_negations = F.size(F.array_except(_negations("term"), _negations("spelling"))) == 0
+    return spelt.where(keeps_negations).select("question", "term", "spelling")
+
+
+def _with_words_respelt(phrases: DataFrame, folder: str) -> DataFrame:
+    keyed = phrases.withColumn("digest", F.md5("phrase"))
+    mentions = keyed.select(*_BY_DIGEST, "uses", F.explode(F.array_distinct(_words("phrase"))).alias("term"))
+    slips = join_on(mentions.drop("uses").distinct(), _slips(mentions, folder), ["question", "term"])
+    spellings = F.map_from_entries(F.collect_list(F.struct("term", "spelling")))
+    respelt = F.transform(_words("phrase"), lambda word: F.coalesce(F.try_element_at("spellings", word), word))
+    mended = lookup(keyed, slips, _BY_DIGEST, spellings=spellings)
+    return materialize(mended.withColumn("phrase", F.array_join(respelt, " ")).select(*phrases.columns), folder)
+
+
+def _with_categories(phrases: DataFrame, folder: str) -> DataFrame:
+    slips = _slips(phrases.withColumnRenamed("phrase", "term"), folder)
+    phrase = F.coalesce("spelling", "phrase")
+    content = F.array_join(F.filter(_words(phrase), lambda word: ~word.isin(FILLER_WORDS)), " ")
+    mended = join_on(phrases, slips, {"question": "question", "phrase": "term"}, "left")
+    named = mended.withColumn("category", F.coalesce(F.nullif(content, F.lit("")), phrase))
+    return materialize(named.drop("phrase", "spelling").withColumn("digest", F.md5("category")), folder)
+
+
+def _weighed(categories: DataFrame) -> DataFrame:
+    """Each category's hashed `words`, the `rarest` of them, and their `information` in whole units."""
+    mentions = categories.select(*_BY_DIGEST, F.explode(F.array_distinct(_words("category"))).alias("word"))
+    counted = lookup(mentions, mentions, ["question", "word"], users=F.count("*"))
+    return lookup(
+        categories,
+        lookup(counted, categories, ["question"], categories=F.count("*")),
+        _BY_DIGEST,
+        words=F.collect_list(F.xxhash64("word")),
+        rarest=F.xxhash64(F.min_by("word", F.struct("users", "word"))),
+        information=F.sum(F.round(1000 * F.log1p(F.col("categories") / F.col("users")))),
     )
 
 
-def categorize(answers: DataFrame) -> DataFrame:
-    """Put each distinct `answer` to a question (`sheet`, `column_name`) under the commonest keyword that it contains.
+def _broader_categories(coded: DataFrame, folder: str) -> DataFrame:
+    """For the `digest` of each rare category that joins a candidate, that `broader` category.
 
-    Answers are weighed by their `submission_count`. Adds `category` (null for an answer without words),
-    its `suggested_label`, `category_submissions` and `is_candidate`.
+    A candidate is looked up by its rarest word, so a word that many categories share makes no pairs.
     """
-    # A long answer travels as its digest, not once with each of its words.
-    keyed = answers.withColumn("answer_key", F.md5("answer"))
-    mentions = keyed.withColumn("word", F.explode(_words("answer"))).drop("answer")
-    words = mentions.groupBy(*_QUESTION, "word").agg(F.sum("submission_count").alias("uses"))
-    options = join_on(mentions, _keywords(words), [*_QUESTION, "word"])
-    coded = lookup(keyed, options, [*_QUESTION, "answer_key"], category=_commonest("keyword", "keyword_uses"))
-    coded = materialize(coded.drop("answer_key"))
-    total = F.sum("submission_count")
-    typical = F.when(F.max("submission_count") >= TYPICAL_SHARE * total, _commonest("answer", "submission_count"))
-    label = capitalize_first(F.coalesce(typical, "category"))
-    described = lookup(coded, coded, [*_QUESTION, "category"], suggested_label=label, category_submissions=total)
-    return described.fillna({"category_submissions": 0}).withColumn(
-        "is_candidate", F.col("category_submissions") >= CANDIDATE_SUBMISSIONS
+    is_candidate = (F.sum("uses") >= CANDIDATE_SUBMISSIONS).alias("is_candidate")
+    categories = materialize(coded.groupBy(*_BY_DIGEST, "category").agg(is_candidate), folder)
+    marks = F.xxhash64(_numbers("category"), _negations("category"))
+    weighed = materialize(_weighed(categories).withColumn("marks", marks), folder)
+    candidates = weighed.where("is_candidate").selectExpr(
+        "question", "marks", "rarest AS word", "category AS broader", "words AS needed", "information AS shared"
     )
+    rare = weighed.where("NOT is_candidate")
+    probes = rare.select(*_BY_DIGEST, "marks", F.explode("words").alias("word"))
+    options = join_on(join_on(probes, candidates, ["question", "marks", "word"]).drop("marks"), rare, _BY_DIGEST)
+    fitting = options.where("size(array_except(needed, words)) = 0 AND 2 * shared >= information")
+    return fitting.groupBy(*_BY_DIGEST).agg(_commonest("broader", "shared").alias("broader"))
+
+
+def categorize(answers: DataFrame, question: Sequence[str]) -> DataFrame:
+    """Put each distinct `answer` to a question into a category, weighing answers by their `submission_count`.
+
+    Adds `category`, its `suggested_label` (its commonest answer), `category_submissions` and `is_candidate`.
+
+    Args:
+        question: the columns that say which question was answered.
+    """
+    phrases = answers.select(
+        F.struct("*").alias("given"),
+        F.concat_ws("/", *question).alias("question"),
+        F.col("submission_count").alias("uses"),
+        _normalized("answer").alias("phrase"),
+    )
+    with scratch_folder(answers.sparkSession) as scratch:
+        named = _with_categories(_with_words_respelt(materialize(phrases, scratch), scratch), scratch)
+        widened = join_on(named, _broader_categories(named, scratch), _BY_DIGEST, "left")
+        coded = materialize(widened.select("given.*", F.coalesce("broader", "category").alias("category")), scratch)
+        label, total = capitalize_first(_commonest("answer", "submission_count")), F.sum("submission_count")
+        described = lookup(coded, coded, [*question, "category"], suggested_label=label, category_submissions=total)
+        return materialize(described.withColumn("is_candidate", F.col("category_submissions") >= CANDIDATE_SUBMISSIONS))
 
 
 def code_other_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +180,14 @@ def code_other_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = (
         compute_once(stack_sheets(cells), answer=clean("cell_value"), uuid=F.coalesce(clean("uuid"), F.lit("")))
         .where(is_answered("answer"))
-        .groupBy(*_QUESTION, "answer")
+        .groupBy("sheet", "column_name", "answer")
         .agg(F.count("*").alias("row_count"), F.count_distinct("uuid").alias("submission_count"))
     )
-    with scratch_folder(spark) as scratch:
-        return categorize(materialize(answers, scratch))
+    return categorize(answers, ["sheet", "column_name"])
+
+
+def code_gathered_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct answer in the table `other_answers`, from earlier fieldwork, with its proposed category."""
+    gathered = compute_once(Landing.at(spark, data_dir).table("other_answers"), answer=clean("answer"))
+    answers = gathered.where(is_answered("answer")).groupBy("question", "answer")
+    return categorize(answers.agg(F.count("*").alias("submission_count")), ["question"])
