@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, scratch_folder
+from fieldlake.folders import materialize
 from fieldlake.operators.joins import lookup
 
 
@@ -23,17 +23,16 @@ def _contract(links: DataFrame) -> DataFrame:
     return gathered.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
-def connected_components(links: DataFrame, one: str, other: str, folder: str | None = None) -> DataFrame:
+def connected_components(links: DataFrame, one: str, other: str, folder: str) -> DataFrame:
     """`node` and `component`, the lowest node that it is connected to, for every node but those lowest ones.
 
     Uses alternating large-star and small-star contraction (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014). A chain of n nodes takes about log n passes, no pass adds links, and
-    no component is gathered in one task. Each pass is written to shared storage, which cuts the
-    lineage and survives lost executors. The result is stored under `folder`, if that is given.
+    no component is gathered in one task. Each pass is written under the scratch `folder`, which cuts the
+    lineage and survives lost executors. The folder must outlive the result.
     """
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    with scratch_folder(links.sparkSession) as scratch:
-        current = materialize(ordered.where("high > low").distinct(), scratch)
-        while not _is_star_forest(current):
-            current = materialize(_contract(current), scratch)
-        return materialize(current.toDF("node", "component"), folder)
+    current = materialize(ordered.where("high > low").distinct(), folder)
+    while not _is_star_forest(current):
+        current = materialize(_contract(current), folder)
+    return current.toDF("node", "component")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.functions.casts import to_number
 from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import is_answered
@@ -20,6 +20,8 @@ from fieldlake.surveys.sheets import HOUSEHOLDS
 SAME_PLACE_METRES = 25.0
 SAME_NAME_EDITS = 2
 
+_SITE = ("export_id", "root_uuid", "latitude", "longitude", "name")
+
 
 def _located_households(landing: Landing) -> DataFrame:
     answers = ("household_headname", "latitude", "longitude", "unique_code")
@@ -35,18 +37,14 @@ def _located_households(landing: Landing) -> DataFrame:
     return located.where(f"root_uuid IS NOT NULL AND name IS NOT NULL AND {on_earth}")
 
 
-def near_duplicate_households(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of different submissions in a latest export with nearly the same position and head's name."""
-    site = ["export_id", "root_uuid", "latitude", "longitude", "name"]
-    located = _located_households(Landing.at(spark, data_dir).latest())
-    households = materialize(located.select(*site, "row_id", "unique_code"))
+def _similar_pairs(households: DataFrame) -> DataFrame:
     # Copies of one submission are searched for as one point, and get their rows back at the end.
-    points = households.groupBy(*site).agg(F.min("row_id").alias("point_id"))
+    points = households.groupBy(*_SITE).agg(F.min("row_id").alias("point_id"))
     pairs = similar_neighbours(points, "export_id", SAME_PLACE_METRES, SAME_NAME_EDITS)
     pairs = pairs.where("one.root_uuid != other.root_uuid")
     for side in ("one", "other"):
-        members = households.select(*site, F.struct("row_id", "unique_code").alias(f"{side}_row"))
-        pairs = join_on(pairs.withColumns({name: F.col(side)[name] for name in site}), members, site)
+        members = households.select(*_SITE, F.struct("row_id", "unique_code").alias(f"{side}_row"))
+        pairs = join_on(pairs.withColumns({name: F.col(side)[name] for name in _SITE}), members, _SITE)
     return pairs.selectExpr(
         "least(one_row.row_id, other_row.row_id) AS first_row_id",
         "greatest(one_row.row_id, other_row.row_id) AS second_row_id",
@@ -57,6 +55,23 @@ def near_duplicate_households(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of different submissions in a latest export with nearly the same position and head's name.
+
+    Names and positions are stored only while the job runs.
+    """
+    located = _located_households(Landing.at(spark, data_dir).latest())
+    with scratch_folder(spark) as scratch:
+        return materialize(_similar_pairs(materialize(located.select(*_SITE, "row_id", "unique_code"), scratch)))
+
+
+def _clusters(anchored: DataFrame, folder: str) -> DataFrame:
+    components = connected_components(anchored, "first_unique_code", "first_phone_no", folder)
+    members = join_on(anchored, components, ["node"], "left").withColumn("cluster_id", F.coalesce("component", "node"))
+    sized = lookup(members, members, ["cluster_id"], cluster_size=F.count("*"), approved_rows=F.count_if("approved"))
+    return sized.where("cluster_size > 1").select("row_id", "export_id", "cluster_id", "cluster_size", "approved_rows")
+
+
 def revisit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Households of a latest export that are chained together by shared household codes or phone numbers.
 
@@ -71,8 +86,5 @@ def revisit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in shared:
         rows = lookup(rows, values, ["export_id", name], **{f"first_{name}": F.min("row_id")})
     anchored = rows.withColumn("node", F.least("first_unique_code", "first_phone_no")).where("node IS NOT NULL")
-    anchored = materialize(anchored.drop(*shared, HOUSEHOLDS.status))
-    components = connected_components(anchored, "first_unique_code", "first_phone_no")
-    members = join_on(anchored, components, ["node"], "left").withColumn("cluster_id", F.coalesce("component", "node"))
-    sized = lookup(members, members, ["cluster_id"], cluster_size=F.count("*"), approved_rows=F.count_if("approved"))
-    return sized.where("cluster_size > 1").select("row_id", "export_id", "cluster_id", "cluster_size", "approved_rows")
+    with scratch_folder(spark) as scratch:
+        return materialize(_clusters(materialize(anchored.drop(*shared, HOUSEHOLDS.status), scratch), scratch))

@@ -56,7 +56,7 @@ def test_first_arrivals_equal_appending_one_delivery_at_a_time(spark):
     assert values(first_arrivals(table, "id", ["delivery"], already)) == sorted(appended)
 
 
-def test_components_of_a_shuffled_chain_a_star_and_random_links(spark):
+def test_components_of_a_shuffled_chain_a_star_and_random_links(spark, tmp_path):
     draw = random.Random(4)
     links = list(itertools.pairwise(draw.sample(range(-60, 60), 120)))
     links += [(999, leaf) for leaf in range(100, 200)] + [(7000, 7000)]
@@ -65,7 +65,7 @@ def test_components_of_a_shuffled_chain_a_star_and_random_links(spark):
     while any(lowest[one] != lowest[other] for one, other in links):
         for one, other in links:
             lowest[one] = lowest[other] = min(lowest[one], lowest[other])
-    found = connected_components(frame(spark, "a BIGINT, b BIGINT", [*links, (5, None)]), "a", "b")
+    found = connected_components(frame(spark, "a BIGINT, b BIGINT", [*links, (5, None)]), "a", "b", str(tmp_path))
     assert values(found) == sorted((node, low) for node, low in lowest.items() if node != low)
 
 
