@@ -7,31 +7,40 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake import plans, streaming
 from fieldlake.model import Run
 from fieldlake.operators.issues import summarize_findings
-from fieldlake.plans.coverage.steps import ALL_STEPS, CoverageRun
-from fieldlake.plans.loads.load import load_survey
+from fieldlake.plans.coverage.steps import ALL_STEPS, CoverageRun, Target
+from fieldlake.plans.loads.erasure import erase_roots
+from fieldlake.plans.loads.load import LoadReport, load_survey
+from fieldlake.plans.loads.workbooks import load_landed_files
 from fieldlake.plans.staging.append import append_staged
 from fieldlake.plans.staging.stage import AMR_STAGING, MORTALITY_STAGING, PHARMACY_STAGING, stage_exports
 from fieldlake.session import build_session
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.field_maps import with_maps
 from fieldlake.sources.landing import Landing
+from fieldlake.sources.rule_sheet import read_rule_file
 from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.mortality import MORTALITY
 from fieldlake.surveys.pharmacy import PHARMACY
+from fieldlake.surveys.short_forms import SHORT_FORMS
 
 SURVEYS = {survey.name: survey for survey in (AMR, MORTALITY, PHARMACY, COVERAGE)}
 STAGINGS = {staging.survey.name: staging for staging in (AMR_STAGING, MORTALITY_STAGING, PHARMACY_STAGING)}
+TARGETS = {"layered": Target.LAYERED, "raw-and-clean": Target.RAW_AND_CLEAN, "both": Target.BOTH}
 
 # The exit status of a load in which the gate held back at least one export. The others were loaded.
 EXPORTS_BLOCKED = 3
 
+# The exit status of an erasure after which folders of earlier runs are still to be removed.
+FOLDERS_LEFT = 4
+
 
 def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes `(spark, data_dir)`, by name."""
@@ -39,26 +48,43 @@ def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+                if not name.startswith("_") and inspect.getfullargspec(function).args == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
 
 
-def _load(landing: Landing, options: argparse.Namespace) -> int:
+def _show_findings(report: LoadReport) -> int:
+    summarize_findings(report.findings).orderBy("blocking", "sheet", "check_type", "layer").show(100, truncate=False)
+    print(f"All findings: {report.folder}/findings")
+    return 0 if report.findings.where("blocking").isEmpty() else EXPORTS_BLOCKED
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a survey into its bronze, silver, gold and restricted tables."""
-    survey, warehouse = SURVEYS[options.survey], Warehouse(landing.spark, options.warehouse)
+    landing, warehouse = Landing.at(spark, options.data), Warehouse(spark, options.warehouse)
+    survey = SURVEYS[options.survey]
     if options.maps_from_table:
         survey = with_maps(survey, landing.table("field_maps"))
     chosen, run = landing.latest() if options.latest else landing, Run(options.run_id)
-    report = load_survey(chosen, survey, warehouse, run, rounds=options.rounds, dry_run=options.dry_run)
-    summarize_findings(report.findings).orderBy("blocking", "sheet", "check_type", "layer").show(100, truncate=False)
-    print(f"All findings: {report.folder}/findings")
-    return 0 if report.findings.where("blocking").isEmpty() else EXPORTS_BLOCKED
+    return _show_findings(load_survey(chosen, survey, warehouse, run, rounds=options.rounds, dry_run=options.dry_run))
+
 
+def _files(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Archive the landed spreadsheet files of all surveys, and load those that are fit."""
+    files, warehouse = Landing.at(spark, options.data).table("workbooks"), Warehouse(spark, options.warehouse)
+    reports = load_landed_files(files, SHORT_FORMS, warehouse, Run(options.run_id), dry_run=options.dry_run)
+    return max(map(_show_findings, reports))
 
-def _steps(landing: Landing, options: argparse.Namespace) -> int:
+
+def _steps(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run some or all of the six coverage steps."""
-    run = CoverageRun(landing, Warehouse(landing.spark, options.warehouse), Run(options.run_id))
+    landing, warehouse = Landing.at(spark, options.data), Warehouse(spark, options.warehouse)
+    chosen = landing.of(COVERAGE, options.rounds)
+    run = CoverageRun(chosen, warehouse, Run(options.run_id), target=TARGETS[options.target])
+    if options.maps_from_table:
+        run = replace(run, partner_maps=landing.table("partner_maps"), rule_sheet=landing.table("rule_sentences"))
+    if options.rule_file:
+        run = replace(run, rule_sheet=read_rule_file(spark, options.rule_file))
     run.execute(options.steps, dry_run=options.dry_run)
     if ALL_STEPS[-1] not in options.steps:
         return 0
@@ -66,22 +92,45 @@ def _steps(landing: Landing, options: argparse.Namespace) -> int:
     return 0 if run.outcomes().where("outcome != 'loaded'").isEmpty() else EXPORTS_BLOCKED
 
 
-def _stage(landing: Landing, options: argparse.Namespace) -> int:
+def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
     """Write a survey's exports as CSV files to be checked, with an audit."""
-    stage_exports(landing, STAGINGS[options.survey], options.folder, options.rounds)
+    landing, staging = Landing.at(spark, options.data), STAGINGS[options.survey]
+    if options.maps_from_table:
+        staging = replace(staging, survey=with_maps(staging.survey, landing.table("field_maps")))
+    stage_exports(landing, staging, options.folder, options.rounds)
     return 0
 
 
-def _append(landing: Landing, options: argparse.Namespace) -> int:
+def _append(spark: SparkSession, options: argparse.Namespace) -> int:
     """Append the new rows of checked CSV files to their tables."""
-    warehouse = Warehouse(landing.spark, options.warehouse)
-    append_staged(options.folder, landing.exports, SURVEYS[options.survey], warehouse, Run(options.run_id))
+    landing, survey = Landing.at(spark, options.data), SURVEYS[options.survey]
+    if options.maps_from_table:
+        survey = with_maps(survey, landing.table("field_maps"))
+    append_staged(options.folder, landing.exports, survey, Warehouse(spark, options.warehouse), Run(options.run_id))
+    return 0
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take submissions out of all tables of a survey, and list the superseded folders that still have to go."""
+    roots, warehouse = spark.read.csv(options.roots, header=True), Warehouse(spark, options.warehouse)
+    erasure = erase_roots(warehouse, SURVEYS[options.survey], roots, Run(options.run_id), dry_run=options.dry_run)
+    erasure.receipt.groupBy("layer", "sheet").sum("rows_erased").show(100)
+    print(*erasure.left_to_remove, sep="\n")
+    return FOLDERS_LEFT if erasure.left_to_remove else 0
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Compact the scattered partitions of all tables, and list the superseded folders, which may be removed."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for name in warehouse.tables():
+        warehouse.compact(name)
+    print(*warehouse.superseded(), sep="\n")
     return 0
 
 
-def _report(landing: Landing, options: argparse.Namespace) -> int:
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run any one job, and write its result as Parquet or show its first rows."""
-    rows = folder_jobs()[options.job](landing.spark, options.data)
+    rows = folder_jobs()[options.job](spark, options.data)
     if options.out:
         rows.write.parquet(options.out)
     else:
@@ -93,30 +142,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fieldlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, action: Callable, *, writes_tables: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        added.add_argument("--data", required=True, help="folder of the landing zone")
-        if writes_tables:
-            added.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-            added.add_argument("--run-id", default=Run().run_id, help="stamped on every row; random by default")
         return added
 
-    load = command("load", _load, writes_tables=True)
-    load.add_argument("survey", choices=SURVEYS)
-    load.add_argument("--maps-from-table", action="store_true", help="take the column maps from field_maps")
-    load.add_argument("--latest", action="store_true", help="only the newest export of each round")
-    steps = command("steps", _steps, writes_tables=True)
-    steps.add_argument("steps", type=int, nargs="*", default=ALL_STEPS)
-    stage, append = command("stage", _stage), command("append", _append, writes_tables=True)
+    load, files, steps = command("load", _load), command("files", _files), command("steps", _steps)
+    stage, append = command("stage", _stage), command("append", _append)
+    erase, maintain = command("erase", _erase), command("maintain", _maintain)
+    report = command("report", _report)
+    for each in (load, erase):
+        each.add_argument("survey", choices=SURVEYS)
     for each in (stage, append):
         each.add_argument("survey", choices=STAGINGS)
         each.add_argument("--folder", required=True, help="folder of the staged files")
-    for each in (load, stage):
+    for each in (load, files, steps, stage, append, report):
+        each.add_argument("--data", required=True, help="folder of the landing zone")
+    for each in (load, files, steps, append, erase, maintain):
+        each.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    for each in (load, files, steps, append, erase):
+        each.add_argument("--run-id", default=Run().run_id, help="stamped on every row; random by default")
+    for each in (load, steps, stage, append):
+        each.add_argument("--maps-from-table", action="store_true", help="use the landing zone's maps and rules")
+    for each in (load, steps, stage):
         each.add_argument("--rounds", nargs="+", help="only these rounds")
-    for each in (load, steps):
-        each.add_argument("--dry-run", action="store_true", help="check, but load nothing")
-    report = command("report", _report)
+    for each in (load, files, steps, erase):
+        each.add_argument("--dry-run", action="store_true", help="check, but change no table")
+    load.add_argument("--latest", action="store_true", help="only the newest export of each round")
+    steps.add_argument("steps", type=int, nargs="*", default=ALL_STEPS)
+    steps.add_argument("--target", choices=TARGETS, default="layered", help="the tables that step 6 loads")
+    steps.add_argument("--rule-file", help="CSV file of rule sentences for step 4")
+    erase.add_argument("--roots", required=True, help="CSV file with the columns root_uuid and reason")
     report.add_argument("job", choices=sorted(folder_jobs()), metavar="job", help="one of: %(choices)s")
     report.add_argument("--out", help="new folder for the result")
     return parser
@@ -125,4 +181,4 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.action(Landing.at(spark or build_session(), options.data), options)
+    return options.action(spark or build_session(), options)
