@@ -39,7 +39,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, write them, and return every sequence as read back."""
     packing = Packing(read_ranks(vocabulary_file(RANK_FILE, tokenizer_dir)))
-    return read_sequences(pack_documents(read_table(spark, data_dir, "documents"), packing, new_folder(spark, "packed")))
+    manifest = pack_documents(read_table(spark, data_dir, "documents"), packing, new_folder(spark, "packed"))
+    return read_sequences(manifest)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the words and character spans that repeat ten words of a benchmark item, and those items."""
+    """For each document, how many words and characters repeat ten words of a benchmark item, and which items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.selectExpr(
         "doc_id",
@@ -57,8 +58,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(item_ids)) AS n_items",
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
-        "spans.start AS span_starts",
-        "spans.end AS span_ends",
+        "aggregate(spans, 0L, (characters, span) -> characters + span.end - span.start) AS n_hit_chars",
     )
 
 

@@ -53,7 +53,8 @@ def payload_digest(payload: bytes) -> str:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A compressed record. Fields that are None are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
+    complete = {**fields, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in complete.items() if value is not None]
     packer = zlib.compressobj(wbits=_GZIP)
     return packer.compress("\r\n".join(["WARC/1.1", *lines]).encode() + _END + block + _END) + packer.flush()
 
