@@ -2,7 +2,10 @@
 
 The result is that of testing every pair of every group. But a pair is tested only while its members are not
 known to be connected, tasks return spanning trees, and a large group is cut into tiles of bounded weight.
-A group of a million near copies therefore takes about two million tests, spread over many tasks.
+
+A first pass, in which each member takes part in at most two groups, finds nearly all connections. A second
+pass completes those groups that still hold several components. A million near copies therefore take a few
+million tests, spread over many tasks, however many groups they share.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from fieldlake.session import shuffle_partitions
 # Given the rows of some tiles, a function that tests pairs of row numbers. Pairs with one left row come together.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+_TILES_PER_TASK = 16
+
 
 def spanning_links(tiles: np.ndarray, passes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Two rows of row numbers: links that connect in each tile exactly what all passing pairs would connect.
@@ -69,50 +74,62 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], weight: int) -> Iterator[pa.
         yield held
 
 
-def _link_tiles(places: DataFrame, items: DataFrame, test: PairTest, tile_weight: int, tasks: int) -> DataFrame:
-    """Links between the components that meet in some tile. `places` holds `tile`, `node`, `weight` and `component`."""
+def _link_tiles(places: DataFrame, items: DataFrame, test: PairTest, tile_weight: int, weight: int) -> DataFrame:
+    """Links between the components that meet in some tile.
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches, tile_weight):
-            component, passes = rows["component"].to_numpy(), test(rows)
+    `places` holds `tile`, `node`, `weight` and `component`, and weighs about `weight` in all.
+    """
+
+    def link_rows(rows: pa.Table) -> pa.RecordBatch:
+        component, passes = rows["component"].to_numpy(), test(rows)
+
+        def connected(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            known = component[left] == component[right]
+            known[~known] = passes(left[~known], right[~known])
+            return known
 
-            def connected(left: np.ndarray, right: np.ndarray, component=component, passes=passes) -> np.ndarray:
-                known = component[left] == component[right]
-                known[~known] = passes(left[~known], right[~known])
-                return known
+        stars = as_stars(component[spanning_links(rows["tile"].to_numpy(), connected)])
+        return pa.record_batch(list(stars), ["node", "component"])
 
-            stars = as_stars(component[spanning_links(rows["tile"].to_numpy(), connected)])
-            yield pa.record_batch(list(stars), ["node", "component"])
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(link_rows, _whole_tiles(batches, tile_weight))
 
+    tasks = max(parts_for(weight, _TILES_PER_TASK * tile_weight), shuffle_partitions(places.sparkSession))
     tiles = join_on(places, items, ["node"]).repartition(tasks, "tile").sortWithinPartitions("tile", "node")
     return tiles.mapInArrow(link, "node long, component long")
 
 
-def _distinct_groups(members: DataFrame, tile_weight: int) -> DataFrame:
-    """The members of groups of two or more, with the `blocks` that their group needs. Equal groups count once."""
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("size"),
-        F.ceil(F.sum("weight") / tile_weight).alias("blocks"),
-        F.min("node").alias("lowest"),
-        F.bit_xor(F.xxhash64("node")).alias("checksum"),
-    )
-    distinct = groups.where("size > 1").groupBy("size", "blocks", "lowest", "checksum").agg(F.min("group").alias("group"))
-    return join_on(members, distinct.select("group", "blocks"), ["group"])
+def _leading_groups(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Each node in its heaviest group, and in one of its large groups at random.
+
+    Near copies differ in which of their many groups they are in. The random one ties their parts together,
+    which the second pass would otherwise compare block by block.
+    """
+    group = F.struct("group_weight", "group")
+    at_random = F.when(F.col("group_weight") > tile_weight, F.xxhash64("node", "group"))
+    chosen = F.array_distinct(F.array_compact(F.array(F.max(group), F.min_by(group, at_random))))
+    return members.groupBy("node", "weight").agg(chosen.alias("groups")).select("node", "weight", F.inline("groups"))
 
 
-def _overlapping_tiles(members: DataFrame) -> DataFrame:
-    """A small group is one tile. In a large one each member joins two, so what is connected in many tiles is one."""
-    chosen = F.array(*(F.pmod(F.xxhash64("group", "node", F.lit(draw)), "blocks") for draw in range(2)))
+def _first_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
+    """A small group is one tile. In a large one each member joins two, so that what many tiles connect is one."""
+    blocks = F.ceil(F.col("group_weight") / tile_weight)
+    chosen = F.array(*(F.pmod(F.xxhash64("group", "node", F.lit(draw)), blocks) for draw in range(2)))
     placed = members.withColumn("block", F.explode(F.array_distinct(chosen)))
     return placed.selectExpr("xxhash64(group, block) AS tile", "node", "weight", "node AS component")
 
 
+def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the `component` of each row's `node`. A node that `components` does not list is its own."""
+    return join_on(rows, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _remaining_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
     """Tiles in which every two members of a group meet, unless both are in its heaviest component.
 
     The other members fill the group's first blocks, and that component the rest. A tile is two blocks.
     """
-    labelled = join_on(members, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = with_components(members, components)
     parts = labelled.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     groups = parts.groupBy("group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
@@ -125,30 +142,31 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_weight: in
         "explode(sequence(0L, if(component = heaviest, open, open + settled) - 1)) AS partner",
     )
     tile = "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile"
-    return blocked.selectExpr(tile, "node", "weight", "component")
+    return blocked.where("block != partner").selectExpr(tile, "node", "weight", "component")
 
 
-def link_groups(members: DataFrame, items: DataFrame, test: PairTest, tile_weight: int, folder: str) -> DataFrame:
+def link_groups(
+    members: DataFrame, items: DataFrame, test: PairTest, tile_weight: int, folder: str, *, overlapping: bool
+) -> DataFrame:
     """`node` and `component`, the lowest node that passing pairs connect it to, for all but those lowest nodes.
 
-    `members` holds distinct longs `group` and `node`, and the node's positive `weight`. Groups may overlap.
-    `items` has one row per `node`, with the columns that `test` reads. Intermediate tables go under `folder`.
+    Args:
+        members: distinct longs `group` and `node`, with the node's `weight` (from 1 to half of
+            `tile_weight`) and the `group_weight`.
+        items: one row per `node`, with the columns that `test` reads.
+        folder: where intermediate tables and the result are stored.
+        overlapping: whether a node may be in several groups.
     """
-    spark = members.sparkSession
-    # No member needs more than a block to itself, however heavy it is.
-    block_weight = parts_for(tile_weight, 2)
-    members = members.withColumn("weight", F.least("weight", F.lit(block_weight)))
-    members = materialize(_distinct_groups(members, tile_weight), folder)
-    weight, most_blocks = members.agg(F.sum("weight"), F.max("blocks")).first()
-
-    def links_in(places: DataFrame, weight: int | None) -> DataFrame:
-        tasks = max(parts_for(weight or 0, 16 * tile_weight), shuffle_partitions(spark))
-        return _link_tiles(places, items, test, tile_weight, tasks)
-
-    components = connected_components(links_in(_overlapping_tiles(members), weight), "node", "component", folder)
-    if (most_blocks or 1) == 1:
+    weight, heaviest = members.agg(F.sum("weight"), F.max("group_weight")).fillna(0).first()
+    leading = _leading_groups(members, tile_weight) if overlapping else members
+    links = _link_tiles(_first_tiles(leading, tile_weight), items, test, tile_weight, weight)
+    components = connected_components(links, "node", "component", folder)
+    if not overlapping and heaviest <= tile_weight:
         return components
-    remaining = materialize(_remaining_tiles(members.where("blocks > 1"), components, block_weight), folder)
+    unfinished = members if overlapping else members.where(F.col("group_weight") > tile_weight)
+    remaining = materialize(_remaining_tiles(unfinished, components, tile_weight // 2), folder)
     if not (weight := remaining.agg(F.sum("weight")).first()[0]):
         return components
-    return connected_components(components.union(links_in(remaining, weight)), "node", "component", folder)
+    merged = connected_components(_link_tiles(remaining, items, test, tile_weight, weight), "node", "component", folder)
+    followed = with_components(components.toDF("member", "node"), merged).select("member", "component")
+    return merged.union(followed)

@@ -33,9 +33,9 @@ from fieldlake.llm.corpus import (
     whole_text,
 )
 from fieldlake.llm.key_counts import join_key_totals
-from fieldlake.llm.linkage import link_groups
+from fieldlake.llm.linkage import link_groups, with_components
 from fieldlake.llm.signatures import Similarity, distances
-from fieldlake.operators.joins import join_on
+from fieldlake.operators.joins import join_on, lookup
 from fieldlake.operators.ranking import first_per_key
 
 # A task compares about this many signatures or short texts with each other. Longer texts count as several.
@@ -55,7 +55,7 @@ def _sign(similarity: Similarity, texts: pa.Array) -> pa.Array:
 
 
 def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """`group` (an index key) and `node` for the keys that several nodes share. Most keys are a single node's."""
+    """The index keys that several nodes share, as groups for `link_groups`. Most keys are a single node's."""
 
     def keys_of(block: pa.Table) -> np.ndarray:
         return similarity.index_keys(similarity.signature_matrix(block["signature"]))
@@ -66,13 +66,16 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     def shared_keys(block: pa.Table, totals: np.ndarray) -> pa.Table:
         keys = keys_of(block)
         _, entry = np.unique(keys, return_inverse=True)
-        rows, places = np.nonzero(totals[entry].reshape(keys.shape) > 1)
-        return pa.table({"group": keys[rows, places].view(np.int64), "node": block["node"].take(rows)})
+        holders = totals[entry].reshape(keys.shape)
+        shared = holders > 1
+        node = block["node"].take(shared.nonzero()[0])
+        return pa.table({"group": keys[shared].view(np.int64), "node": node, "group_weight": holders[shared]})
 
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     blocks = max(parts_for(nodes.count() * len(similarity.error_patterns()), _KEYS_PER_BLOCK), cores)
     blocked = nodes.selectExpr(f"int(pmod(xxhash64(node), {blocks})) AS block", "node", "signature")
-    return join_key_totals(blocked, tally, shared_keys, "group long, node long", partitions=blocks)
+    schema = "group long, node long, group_weight long"
+    return join_key_totals(blocked, tally, shared_keys, schema, partitions=blocks).withColumn("weight", F.lit(1))
 
 
 def _close_signatures(similarity: Similarity, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -103,11 +106,12 @@ def _similar_sets(similarity: Similarity, rows: pa.Table) -> Callable[[np.ndarra
 
 def _families(nodes: DataFrame, similarity: Similarity, tile_rows: int, scratch: str) -> DataFrame:
     """The nodes that have a close signature, with the `group` that such pairs chain them into."""
-    buckets = materialize(_buckets(nodes, similarity), scratch).withColumn("weight", F.lit(1))
-    test = partial(_close_signatures, similarity)
-    chained = link_groups(buckets, nodes.select("node", "signature"), test, tile_rows, scratch)
+    buckets, test = materialize(_buckets(nodes, similarity), scratch), partial(_close_signatures, similarity)
+    chained = link_groups(buckets, nodes.select("node", "signature"), test, tile_rows, scratch, overlapping=True)
     members = chained.selectExpr("explode(array(node, component)) AS node", "component AS group").distinct()
-    return materialize(join_on(nodes, members, ["node"]), scratch)
+    # No text needs more than half a tile to itself, however long it is.
+    weight = F.least(F.ceil(F.col("n_shingles") / _SHORT_TEXT_SHINGLES), F.lit(tile_rows // 2))
+    return materialize(join_on(nodes, members, ["node"]).withColumn("weight", weight), scratch)
 
 
 def _components(
@@ -117,11 +121,10 @@ def _components(
     wanted = broadcast_if_small(families.select(*ROW_IDENTITY, "node"), families.count())
     found = first_per_key(join_on(texts, wanted, ROW_IDENTITY, blanks_match=True), ["node"], ["text_hash"])
     items = materialize(found.select("node", "text"), scratch).join(families.select("node", "signature"), "node")
-    members = families.select("group", "node", F.ceil(F.col("n_shingles") / _SHORT_TEXT_SHINGLES).alias("weight"))
-    chained = link_groups(members, items, partial(_similar_sets, similarity), tile_rows, scratch)
-    labelled = join_on(families, chained, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    names = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return join_on(labelled, names, ["component"]).select("set_digest", "component_id")
+    members = lookup(families.select("group", "node", "weight"), families, ["group"], group_weight=F.sum("weight"))
+    chained = link_groups(members, items, partial(_similar_sets, similarity), tile_rows, scratch, overlapping=False)
+    labelled = with_components(families, chained)
+    return lookup(labelled, labelled, ["component"], component_id=F.min("doc_id")).select("set_digest", "component_id")
 
 
 def find_near_duplicates(
@@ -141,7 +144,8 @@ def find_near_duplicates(
     sign = batch_function(lambda: partial(_sign, similarity), _SIGNED)
     with scratch_folder(docs.sparkSession) as scratch:
         signed = materialize(texts.withColumn("signed", sign("text")).select(*ROW_IDENTITY, "signed.*"), scratch)
-        firsts = first_per_key(signed.where("n_shingles > 0"), ["set_digest"], [F.asc_nulls_last("doc_id"), "text_hash"])
+        by_id = [F.asc_nulls_last("doc_id"), "text_hash"]
+        firsts = first_per_key(signed.where("n_shingles > 0"), ["set_digest"], by_id)
         nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()), scratch)
         linked = _components(texts, _families(nodes, similarity, tile_rows, scratch), similarity, tile_rows, scratch)
         per_set = nodes.join(linked, "set_digest", "left").selectExpr(
