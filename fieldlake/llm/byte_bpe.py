@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +14,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fieldlake.llm.arrays import binary_array, bounds_of, flat_bytes, list_array
 from fieldlake.llm.corpus import batch_function, document_id, whole_text
-from fieldlake.llm.fragments import FragmentMemo, safe_cuts
+from fieldlake.llm.fragments import FragmentEncoder
 from fieldlake.llm.vocabulary import spell, unspell
 
-# The library takes this many fragments per call. More at once is slower and takes more memory.
-_FRAGMENTS_PER_CALL = 256
-
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 _INTEGERS = pa.list_(pa.int32())
 
@@ -52,27 +48,10 @@ class Codec:
     """Encodes and decodes Arrow arrays inside one task. Ids are ragged: all of them end to end, and bounds."""
 
     def __init__(self, vocabulary: ByteBpe) -> None:
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokens = vocabulary.token_bytes()
         self._token_lengths = np.diff(flat_bytes(self._tokens)[1])
-        self._memo = FragmentMemo(self._encode_fragments, pa.binary())
-
-    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
-        """Each fragment's ids, as bytes. The library gets fragments joined wherever that changes no token."""
-        joined, bounds = b"".join(fragments), bounds_of([*map(len, fragments)])
-        apart = bounds[~safe_cuts(np.frombuffer(joined, np.uint8))[bounds]]
-        calls = pairwise(np.union1d(apart, bounds[::_FRAGMENTS_PER_CALL]).tolist())
-        encodings = (self._tokenizer.encode(joined[start:end].decode()).ids for start, end in calls)
-        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
-        packed, cuts = ids.tobytes(), np.searchsorted(bounds_of(self._token_lengths[ids]), bounds) * ids.itemsize
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and each text's bounds among them."""
-        encoded, fragment_bounds = self._memo(texts)
-        packed, byte_bounds = flat_bytes(encoded)
-        ids = packed.view(np.int32)
-        return ids, byte_bounds[fragment_bounds] // ids.itemsize
+        self.encode = FragmentEncoder(lambda text: tokenizer.encode(text).ids, self._token_lengths)
 
     def offsets(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's first character and the one after its last. Tokens that split a character all cover it."""

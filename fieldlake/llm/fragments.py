@@ -7,12 +7,13 @@ only where every match of `SPLIT_PATTERN` ends anyway, and so they never change
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import chain, pairwise
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 
-from fieldlake.llm.arrays import binary_array, flat_bytes
+from fieldlake.llm.arrays import binary_array, bounds_of, flat_bytes
 
 Result = TypeVar("Result")
 
@@ -23,6 +24,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_BYTES = 2**27
 _BYTES_PER_ENTRY = 140
 
+# A tokenizer library gets this many fragments per call. More at once is slower and takes more memory.
+_FRAGMENTS_PER_CALL = 256
+
 _OTHER, _ALPHANUMERIC, _PUNCTUATION, _NOT_ASCII, _WHITE_SPACE = range(5)
 
 # The last byte but one of each white-space character outside ASCII, in UTF-8.
@@ -86,3 +90,28 @@ class FragmentMemo(Generic[Result]):
             results[at] = self._known[fragment] = result
         self._bytes += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
         return pa.array(results, self._result_type).take(coded.indices), bounds
+
+
+class FragmentEncoder:
+    """Encodes Arrow arrays with a library's `encode_text`, which sees each distinct fragment only once."""
+
+    def __init__(self, encode_text: Callable[[str], Iterable[int]], token_lengths: np.ndarray) -> None:
+        self._encode_text, self._token_lengths = encode_text, token_lengths
+        self._memo = FragmentMemo(self._encode_fragments, pa.binary())
+
+    def _encode_fragments(self, fragments: list[bytes]) -> list[bytes]:
+        """Each fragment's ids, as bytes. The library gets fragments joined wherever that changes no token."""
+        joined, bounds = b"".join(fragments), bounds_of([*map(len, fragments)])
+        apart = bounds[~safe_cuts(np.frombuffer(joined, np.uint8))[bounds]]
+        calls = pairwise(np.union1d(apart, bounds[::_FRAGMENTS_PER_CALL]).tolist())
+        encodings = (self._encode_text(joined[start:end].decode()) for start, end in calls)
+        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+        packed, cuts = ids.tobytes(), np.searchsorted(bounds_of(self._token_lengths[ids]), bounds) * ids.itemsize
+        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's bounds among them."""
+        encoded, fragment_bounds = self._memo(texts)
+        packed, byte_bounds = flat_bytes(encoded)
+        ids = packed.view(np.int32)
+        return ids, byte_bounds[fragment_bounds] // ids.itemsize

@@ -13,18 +13,20 @@ from __future__ import annotations
 import io
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from fieldlake.folders import qualified, store
-from fieldlake.llm.arrays import bounds_of, list_array, ranges, row_of_each
+from fieldlake.llm.arrays import bounds_of, list_array, ranges, row_of_each, slices
 from fieldlake.llm.best_fit import best_fit_decreasing
-from fieldlake.llm.byte_bpe import ByteBpe, Codec
+from fieldlake.llm.byte_bpe import ByteBpe
 from fieldlake.llm.corpus import parts_for, text_blocks, text_bytes
-from fieldlake.llm.fragments import SPLIT_PATTERN
+from fieldlake.llm.fragments import SPLIT_PATTERN, FragmentEncoder
 from fieldlake.llm.storage import create_file, fresh_name, open_file
 
 # The text that one task packs into one shard. That makes thousands of sequences, of which only a few stay part empty.
@@ -58,18 +60,24 @@ class Packing:
         return max(self.ranks.values()) + 1
 
 
+def _encoder(packing: Packing) -> FragmentEncoder:
+    fast = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(packing.ranks), special_tokens={})
+    sturdy = cache(lambda: Tokenizer.from_str(ByteBpe.from_ranks(packing.ranks).definition))
+    token_lengths = np.zeros(packing.end_id, np.int64)
+    token_lengths[list(packing.ranks.values())] = list(map(len, packing.ranks))
+
+    def encode_text(text: str) -> list[int]:
+        return fast.encode_ordinary(text) if len(text) <= _LONGEST_FOR_TIKTOKEN else sturdy().encode(text).ids
+
+    return FragmentEncoder(encode_text, token_lengths)
+
+
 def _tokenize(texts: pa.ChunkedArray, packing: Packing) -> list[np.ndarray]:
     """Each text's ids and the end id, in the narrowest type that holds them."""
-    end_id = packing.end_id
-    fast = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=dict(packing.ranks), special_tokens={})
-    codec, documents = None, []
-    for text in (text.as_py() for text in texts):
-        if len(text) <= _LONGEST_FOR_TIKTOKEN:
-            ids = fast.encode_to_numpy(text, disallowed_special=())
-        else:
-            codec = codec or Codec(ByteBpe.from_ranks(packing.ranks))
-            ids, _ = codec.encode(pa.array([text]))
-        documents.append(np.append(ids, end_id).astype(np.min_scalar_type(end_id)))
+    encode, end_id, documents = _encoder(packing), packing.end_id, []
+    for ids, bounds in map(encode, slices(texts.combine_chunks())):
+        ended = np.insert(ids.astype(np.min_scalar_type(end_id)), bounds[1:], end_id)
+        documents += np.split(ended, (bounds + np.arange(len(bounds)))[1:-1])
     return documents
 
 
@@ -126,7 +134,8 @@ def pack_documents(
         counts = {"n_documents": [len(rows)], "n_sequences": [len(ids)], "n_tokens": [n_tokens]}
         return pa.table({"shard": pa.array([shard], pa.int32()), "path": [path], **counts})
 
-    shards = text_blocks(docs, parts_for(text_bytes(docs), shard_text_bytes))
+    n_shards = parts_for(text_bytes(docs), shard_text_bytes)
+    shards = text_blocks(docs, n_shards).repartitionById(n_shards, "block")
     return store(shards.groupBy("block").applyInArrow(write_shard, _MANIFEST), f"{folder}/manifest")
 
 
