@@ -30,8 +30,9 @@ SCHEMAS = {
 
 _TRICKY_PIECES = [
     *("a", "The", "s", "re", "ll", "7", "42", "'", "'s", ".", "!?", "_", "<|endoftext|>", "<|"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\v", "\x00", "\x1c", "\x7f", "\x85", "\xa0", " ", " ", " ", "　"),
-    *("é", "ß", "©", "́", "中文", "一", "–", "٣", "½", "🙂", "​"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\v", "\x00", "\x1c", "\x7f"),
+    *("\x85", "\xa0", "\u1680", "\u2009", "\u205f", "\u3000"),
+    *("é", "ß", "©", "\u0301", "中文", "一", "–", "٣", "½", "🙂", "\u200b"),
 ]
 tricky_texts = strategies.lists(strategies.sampled_from(_TRICKY_PIECES), max_size=14).map("".join)
 

@@ -54,8 +54,8 @@ def test_split_characters_and_unknown_ids(spark, vocabulary, ranks):
     rows = [(1, ids), (2, ids[:3]), (3, [ids[0], None, -1, 10**6]), (4, None)]
     assert values(decode_documents(frame(spark, "doc_id INT, token_ids ARRAY<INT>", rows), vocabulary)) == [
         (1, "a🙂".encode(), "a🙂"),
-        (2, b"a\xf0\x9f", "a�"),
-        (3, "a���".encode(), "a���"),
+        (2, b"a\xf0\x9f", "a\ufffd"),
+        (3, "a\ufffd\ufffd\ufffd".encode(), "a\ufffd\ufffd\ufffd"),
         (4, b"", ""),
     ]
 
