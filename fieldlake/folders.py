@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
@@ -151,3 +151,9 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def materialize_all(spark: SparkSession, tables: Mapping[Key, DataFrame], folder: str) -> dict[Key, DataFrame]:
     """`materialize` several tables side by side."""
     return dict(zip(tables, together(spark, *(partial(materialize, rows, folder) for rows in tables.values()))))
+
+
+def derive(rows: DataFrame, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored result of `build`, which reads the rows several times. The rows are stored only meanwhile."""
+    with scratch_folder(rows.sparkSession) as scratch:
+        return materialize(build(materialize(rows, scratch)))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, new_folder, scratch_folder
+from fieldlake.folders import derive, materialize, new_folder, scratch_folder
 from fieldlake.functions.casts import to_number
 from fieldlake.functions.text import has_choice, holds, is_answered
 from fieldlake.operators.approval import APPROVED, REJECTED
@@ -18,6 +18,7 @@ from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
 ONE_IN = 10
+_STRATUM = ("round_name", "enum_id")
 
 # Steps at which the model may learn that risk changes.
 DURATION_STEPS_MINUTES = (5, 10, 15, 20, 30, 240)
@@ -25,21 +26,24 @@ PRECISION_STEPS_METRES = (10, 30, 100)
 CORE_QUESTIONS = ("unique_code", "household_headname", "age_hhead", "settlement_type")
 
 
+def _draw(tickets: DataFrame) -> DataFrame:
+    digested = tickets.withColumns({"digest": F.sha2("root_uuid", 256), "tickets": F.lit(1)})
+    ranked = running_totals(digested, _STRATUM, "digest", F.substring("digest", 1, 3), ["tickets"])
+    return ranked.where(f"(tickets_so_far - 1) * {ONE_IN} < tickets_in_group").selectExpr(
+        *tickets.columns, "tickets_in_group AS stratum_size", "tickets_so_far AS draw_no"
+    )
+
+
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of each interviewer's submissions in each round, rounded up.
 
     Those with the smallest SHA-256 digest of their root are drawn, so anyone can repeat the draw and no
     answer affects it. Digests are uniform, and their leading digits cut a large stratum into even bands.
     """
-    landing, stratum = Landing.at(spark, data_dir).latest(), ["round_name", "enum_id"]
+    landing = Landing.at(spark, data_dir).latest()
     rows = landing.rows(HOUSEHOLDS, *HOUSEHOLDS.root_columns, "enum_id", context=["round_name"])
     submissions = first_per_key(with_root(rows).where("root_uuid IS NOT NULL"), ["root_uuid", "export_id"])
-    tickets = materialize(submissions.fillna({"enum_id": "(blank)"}).select("row_id", *stratum, "root_uuid"))
-    digested = tickets.withColumns({"digest": F.sha2("root_uuid", 256), "tickets": F.lit(1)})
-    ranked = running_totals(digested, stratum, "digest", F.substring("digest", 1, 3), ["tickets"])
-    return ranked.where(f"(tickets_so_far - 1) * {ONE_IN} < tickets_in_group").selectExpr(
-        *tickets.columns, "tickets_in_group AS stratum_size", "tickets_so_far AS draw_no"
-    )
+    return derive(submissions.fillna({"enum_id": "(blank)"}).select("row_id", *_STRATUM, "root_uuid"), _draw)
 
 
 def _signals() -> list[Column]:

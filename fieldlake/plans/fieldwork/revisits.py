@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, scratch_folder
+from fieldlake.folders import derive, materialize, scratch_folder
 from fieldlake.functions.casts import to_number
 from fieldlake.functions.keys import root_id
 from fieldlake.functions.text import is_answered
@@ -61,8 +61,7 @@ def near_duplicate_households(spark: SparkSession, data_dir: str) -> DataFrame:
     Names and positions are stored only while the job runs.
     """
     located = _located_households(Landing.at(spark, data_dir).latest())
-    with scratch_folder(spark) as scratch:
-        return materialize(_similar_pairs(materialize(located.select(*_SITE, "row_id", "unique_code"), scratch)))
+    return derive(located.select(*_SITE, "row_id", "unique_code"), _similar_pairs)
 
 
 def _clusters(anchored: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize
+from fieldlake.folders import derive
 from fieldlake.functions.casts import clock_millis, to_clock
 from fieldlake.operators.approval import REJECTED
 from fieldlake.operators.joins import join_on
@@ -31,11 +31,8 @@ def timed_interviews(landing: Landing, *columns: str) -> DataFrame:
     return clocked.withColumn("duration_ms", duration).drop("starttime", "endtime")
 
 
-def enumerator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line per interviewer and round: workload, rejections, rushed and night-time interviews, median duration."""
+def _scorecard(interviews: DataFrame) -> DataFrame:
     login = ["round_name", "enum_id"]
-    timed = timed_interviews(Landing.at(spark, data_dir).latest(), "enum_id", HOUSEHOLDS.status)
-    interviews = materialize(timed.fillna({"enum_id": "(blank)"}).drop("row_id", "export_id", "end_local"))
     counts = interviews.groupBy(*login).agg(
         F.count("*").alias("interview_count"),
         F.count_if(F.col(HOUSEHOLDS.status) == REJECTED).alias("rejected_count"),
@@ -44,7 +41,8 @@ def enumerator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~F.hour("start_local").between(*WORKING_HOURS)).alias("night_count"),
         F.count_distinct(F.col("start_local").cast("date")).alias("days_worked"),
     )
-    return counts.join(exact_median(interviews, login, "duration_ms", 10 * MINUTE_MS), login, "left").selectExpr(
+    medians = exact_median(interviews, login, "duration_ms", 10 * MINUTE_MS)
+    return counts.join(medians, login, "left").selectExpr(
         *login,
         "interview_count",
         "rejected_count",
@@ -56,15 +54,14 @@ def enumerator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def overlapping_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interviews that ran at the same time as others of the same login, with the exact number of those others.
+def enumerator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per interviewer and round: workload, rejections, rushed and night-time interviews, median duration."""
+    timed = timed_interviews(Landing.at(spark, data_dir).latest(), "enum_id", HOUSEHOLDS.status)
+    return derive(timed.fillna({"enum_id": "(blank)"}).drop("row_id", "export_id", "end_local"), _scorecard)
 
-    That number is how many began before this one ended, less how many had ended when it began, less
-    itself. Two running counts give it, so no pair of interviews is ever formed.
-    """
-    login, interview = ["export_id", "enum_id"], ["row_id", "export_id", "enum_id", "start_local", "end_local"]
-    timed = timed_interviews(Landing.at(spark, data_dir).latest(), "enum_id")
-    interviews = materialize(timed.where("enum_id IS NOT NULL AND end_local > start_local").select(*interview))
+
+def _overlaps(interviews: DataFrame) -> DataFrame:
+    login = ["export_id", "enum_id"]
     events = interviews.selectExpr("*", "stack(2, start_local, true, end_local, false) AS (moment, is_start)")
     moments = events.groupBy(*login, "moment").agg(
         F.count_if("is_start").alias("starts"), F.count_if(~F.col("is_start")).alias("ends")
@@ -73,7 +70,18 @@ def overlapping_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = running_totals(moments, login, "moment", hour, ["starts", "ends"])
     return (
         join_on(events, counted, [*login, "moment"])
-        .groupBy(*interview)
+        .groupBy(*interviews.columns)
         .agg(F.expr("sum(if(is_start, -ends_so_far, starts_so_far - starts)) - 1").alias("overlap_count"))
         .where("overlap_count > 0")
     )
+
+
+def overlapping_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interviews that ran at the same time as others of the same login, with the exact number of those others.
+
+    That number is how many began before this one ended, less how many had ended when it began, less
+    itself. Two running counts give it, so no pair of interviews is ever formed.
+    """
+    timed = timed_interviews(Landing.at(spark, data_dir).latest(), "enum_id")
+    interviews = timed.where("enum_id IS NOT NULL AND end_local > start_local")
+    return derive(interviews.select("row_id", "export_id", "enum_id", "start_local", "end_local"), _overlaps)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize
+from fieldlake.folders import derive
 from fieldlake.functions.keys import lenient_id
 from fieldlake.operators.approval import is_approved, keep_approved, keep_approved_roots
 from fieldlake.operators.checks import broken_exports
@@ -20,10 +22,7 @@ from fieldlake.surveys.sheets import HOUSEHOLDS, PHARMACIES
 COMPARED_SHOP_COLUMNS = ("_validation_status", "age", "lgas", "unique_code")
 
 
-def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold rows that their round's newest sound export no longer supplies, and why. Loads never delete them."""
-    landing = Landing.at(spark, data_dir).of(AMR)
-    keys = materialize(landing.keys(AMR.sheets))
+def _stale_keys(landing: Landing, keys: DataFrame) -> DataFrame:
     sound = landing.without(broken_exports(keys, AMR.sheets))
     newest_first = Window.partitionBy("round_name").orderBy(*map(F.desc, EXPORT_AGE))
     exports = sound.exports.select(*EXPORT_AGE, F.first("export_id").over(newest_first).alias("checked_export_id"))
@@ -42,6 +41,12 @@ def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows that their round's newest sound export no longer supplies, and why. Loads never delete them."""
+    landing = Landing.at(spark, data_dir).of(AMR)
+    return derive(landing.keys(AMR.sheets), partial(_stale_keys, landing))
+
+
 def legacy_layered_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per drug-shop submission, whether the append-only table and the upserted silver table agree."""
     landing = Landing.at(spark, data_dir)
