@@ -32,6 +32,7 @@ from fieldlake.surveys.pharmacy import PHARMACY
 from fieldlake.surveys.short_forms import SHORT_FORMS
 
 SURVEYS = {survey.name: survey for survey in (AMR, MORTALITY, PHARMACY, COVERAGE)}
+ALL_FORMS = SURVEYS | {form.table_prefix: form for form in SHORT_FORMS}
 STAGINGS = {staging.survey.name: staging for staging in (AMR_STAGING, MORTALITY_STAGING, PHARMACY_STAGING)}
 TARGETS = {"layered": Target.LAYERED, "raw-and-clean": Target.RAW_AND_CLEAN, "both": Target.BOTH}
 
@@ -113,7 +114,7 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> int:
 def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take submissions out of all tables of a survey, and list the superseded folders that still have to go."""
     roots, warehouse = spark.read.csv(options.roots, header=True), Warehouse(spark, options.warehouse)
-    erasure = erase_roots(warehouse, SURVEYS[options.survey], roots, Run(options.run_id), dry_run=options.dry_run)
+    erasure = erase_roots(warehouse, ALL_FORMS[options.survey], roots, Run(options.run_id), dry_run=options.dry_run)
     erasure.receipt.groupBy("layer", "sheet").sum("rows_erased").show(100)
     print(*erasure.left_to_remove, sep="\n")
     return FOLDERS_LEFT if erasure.left_to_remove else 0
@@ -151,8 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     stage, append = command("stage", _stage), command("append", _append)
     erase, maintain = command("erase", _erase), command("maintain", _maintain)
     report = command("report", _report)
-    for each in (load, erase):
-        each.add_argument("survey", choices=SURVEYS)
+    load.add_argument("survey", choices=SURVEYS)
+    erase.add_argument("survey", choices=ALL_FORMS)
     for each in (stage, append):
         each.add_argument("survey", choices=STAGINGS)
         each.add_argument("--folder", required=True, help="folder of the staged files")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.functions.text import AUDIT
-from fieldlake.operators.columns import normalize_blanks, with_absent_as_null
+from fieldlake.operators.columns import normalize_blanks, number_repeated_names, with_absent_as_null
 from fieldlake.operators.joins import union_all
 from fieldlake.sinks.review_files import CSV_DIALECT, text_schema
 from fieldlake.sources.landing import SCHEMAS
@@ -36,17 +36,18 @@ def _lists(spark: SparkSession, folder: str) -> list[DataFrame]:
     groups = _files_by_header(spark, folder)
     if not groups:
         raise FileNotFoundError(f"No CSV files in {folder}")
-    return [
-        spark.read.options(**CSV_DIALECT, multiLine=True).csv(paths, schema=text_schema(names))
-        for names, paths in sorted(groups.items())
-    ]
+    reader, lists = spark.read.options(**CSV_DIALECT, multiLine=True), []
+    for names, paths in sorted(groups.items()):
+        by_place = reader.csv(paths, schema=text_schema(map(str, range(len(names)))))
+        lists.append(number_repeated_names(by_place.toDF(*names)))
+    return lists
 
 
 def read_csv_lists(spark: SparkSession, folder: str) -> DataFrame:
     """All `.csv` files under a folder, each read by its own header and stacked by column name.
 
     Cells stay text, so `01` keeps its zero and `NA` stays a word. They are stripped, and null only if
-    nothing is left. Files that share a header line share one scan.
+    nothing is left. A name that a header has twice is numbered. Files that share a header line share one scan.
     """
     return normalize_blanks(union_all(_lists(spark, folder)), policy=AUDIT)
 

@@ -27,6 +27,8 @@ TABLES = (*SCHEMAS, *(sheet.name for sheet in ALL_SHEETS))
 
 
 def sample_dir(scale: str = "sf0.001") -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 

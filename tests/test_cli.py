@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from fieldlake.cli import EXPORTS_BLOCKED, main
+from fieldlake.cli import EXPORTS_BLOCKED, FOLDERS_LEFT, main
 from tests.support import export, submission, values, write_landing
 
 
@@ -30,3 +30,14 @@ def test_stage_then_append(spark, warehouse, data, tmp_path):
 def test_any_job_can_be_written_as_a_report(spark, data, tmp_path):
     assert main(["report", "status_counts", *data, "--out", str(tmp_path / "out")], spark) == 0
     assert values(spark.read.parquet(str(tmp_path / "out")), "export_id", "row_count") == [(1, 1), (2, 2)]
+
+
+def test_an_erasure_and_upkeep_list_the_superseded_folders(spark, warehouse, data, tmp_path, capsys):
+    roots, tables = tmp_path / "roots.csv", ["--warehouse", warehouse.root]
+    roots.write_text("root_uuid,reason\nuuid:a,asked\n")
+    main(["load", "pharmacy", *data, *tables], spark)
+    assert main(["erase", "pharmacy", "--roots", str(roots), *tables], spark) == FOLDERS_LEFT
+    assert warehouse.read("gold/pharmacy_pharmacies").count() == 0
+    capsys.readouterr()
+    assert main(["maintain", *tables], spark) == 0
+    assert capsys.readouterr().out.split() == warehouse.superseded() != []

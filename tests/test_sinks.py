@@ -148,6 +148,11 @@ def test_each_code_list_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_name_that_a_code_list_has_twice_is_numbered(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("code,Code,lga.name\n1,2,Mill\n")
+    assert read_csv_lists(spark, str(tmp_path)).first().asDict() == {"code": "1", "Code_1": "2", "lga_name": "Mill"}
+
+
 def test_a_place_list_takes_its_round_from_its_name_and_its_order_from_its_lines(spark, tmp_path):
     (tmp_path / "north c2.csv").write_text("lga_label,lga_code\n" + "".join(f"name {n},01\n" for n in range(12)))
     (tmp_path / "others.csv").write_text("round_name,lga_code,lga_label\nsouth,01,Ford\n")
