@@ -21,7 +21,7 @@ from fieldlake.folders import materialize
 from fieldlake.llm.arrays import bounds_of, run_starts
 from fieldlake.llm.corpus import parts_for
 from fieldlake.operators.components import connected_components
-from fieldlake.operators.joins import join_on
+from fieldlake.operators.joins import join_on, lookup
 from fieldlake.session import shuffle_partitions
 
 # Given the rows of some tiles, a function that tests pairs of row numbers. Pairs with one left row come together.
@@ -29,6 +29,9 @@ PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 _TILES_PER_TASK = 16
 
+# Only groups that hold more than this share of a component are pooled, which bounds the groups in a pool.
+_POOLED_SHARE = 0.1
+
 
 def spanning_links(tiles: np.ndarray, passes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Two rows of row numbers: links that connect in each tile exactly what all passing pairs would connect.
@@ -124,25 +127,47 @@ def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     return join_on(rows, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which every two members of a group meet, unless both are in its heaviest component.
-
-    The other members fill the group's first blocks, and that component the rest. A tile is two blocks.
-    """
-    labelled = with_components(members, components)
+def _unsettled_groups(labelled: DataFrame) -> DataFrame:
+    """The groups that hold several components: the `heaviest` one, the `settled` weight in it and the `open` rest."""
     parts = labelled.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     groups = parts.groupBy("group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("open"),
-        F.ceil(F.max("weight") / block_weight).alias("settled"),
+        F.max("weight").alias("settled"),
+        (F.sum("weight") - F.max("weight")).alias("open"),
     )
-    blocked = join_on(labelled, groups.where("open > 0"), ["group"]).selectExpr(
+    return groups.where("open > 0")
+
+
+def _remaining_tiles(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles in which every two members of a group meet, unless both are in its heaviest component.
+
+    The other members fill the group's first blocks, and that component the rest. A tile is two blocks.
+    """
+    in_blocks = {name: F.ceil(F.col(name) / block_weight) for name in ("open", "settled")}
+    blocked = join_on(labelled, _unsettled_groups(labelled).withColumns(in_blocks), ["group"]).selectExpr(
         "*",
         "if(component = heaviest, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open)) AS block",
-        "explode(sequence(0L, if(component = heaviest, open, open + settled) - 1)) AS partner",
+        "if(component = heaviest, open, open + settled) AS partners",
     )
+    paired = blocked.selectExpr("*", "explode(array_remove(sequence(0L, partners - 1), block)) AS partner")
     tile = "xxhash64(group, least(block, partner), greatest(block, partner)) AS tile"
-    return blocked.where("block != partner").selectExpr(tile, "node", "weight", "component")
+    return paired.selectExpr(tile, "node", "weight", "component")
+
+
+def _pooled_tiles(members: DataFrame, components: DataFrame, tile_weight: int, folder: str) -> DataFrame:
+    """`_remaining_tiles` for groups that overlap. Those that are mostly the same component are made one first.
+
+    A few outsiders would otherwise draw a large component into tiles once for every group that it fills.
+    """
+    labelled = with_components(members, components)
+    groups = lookup(_unsettled_groups(labelled), components, {"heaviest": "component"}, size=F.count("*"))
+    dominated = f"(settled >= greatest(2, open, {_POOLED_SHARE} * size))"
+    fits = f"NOT {dominated} AND open + settled <= {tile_weight} AS fits"
+    pools = groups.selectExpr("group", f"if({dominated}, xxhash64(heaviest), group) AS pool", fits)
+    pooled = join_on(labelled, pools, ["group"]).selectExpr("pool AS group", "node", "weight", "component", "fits")
+    pooled = materialize(pooled.distinct(), folder)
+    whole = pooled.where("fits").selectExpr("group AS tile", "node", "weight", "component")
+    return whole.union(materialize(_remaining_tiles(pooled.where("NOT fits"), tile_weight // 2), folder))
 
 
 def link_groups(
@@ -163,8 +188,11 @@ def link_groups(
     components = connected_components(links, "node", "component", folder)
     if not overlapping and heaviest <= tile_weight:
         return components
-    unfinished = members if overlapping else members.where(F.col("group_weight") > tile_weight)
-    remaining = materialize(_remaining_tiles(unfinished, components, tile_weight // 2), folder)
+    if overlapping:
+        remaining = _pooled_tiles(members, components, tile_weight, folder)
+    else:
+        split = with_components(members.where(F.col("group_weight") > tile_weight), components)
+        remaining = materialize(_remaining_tiles(split, tile_weight // 2), folder)
     if not (weight := remaining.agg(F.sum("weight")).first()[0]):
         return components
     merged = connected_components(_link_tiles(remaining, items, test, tile_weight, weight), "node", "component", folder)
