@@ -7,7 +7,7 @@ letters and digits becomes one space. A change of case, spacing or ASCII punctua
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import ahocorasick
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize
-from fieldlake.llm.corpus import batch_function, parts_for, whole_text
+from fieldlake.llm.corpus import batch_function, document_id, parts_for, whole_text
 from fieldlake.llm.words import LETTERS_AND_DIGITS, word_spans
+from fieldlake.operators.joins import join_on, lookup, union_all
 
 # An automaton takes up to 500 times the size of the benchmark text in it, in every task.
 AUTOMATON_TEXT_BYTES = 2**20
@@ -82,30 +83,39 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.sort_array(spans), F.slice(spans, 1, 0), add)
 
 
-def _combined(earlier: Column, later: Column) -> Column:
-    both = later.withField("item_ids", F.array_union(earlier["item_ids"], later["item_ids"]))
-    return both.withField("spans", _merged(F.concat(earlier["spans"], later["spans"])))
-
-
-def _scanned(
-    rows: DataFrame, benchmark: DataFrame, window: int, text_columns: Sequence[str], automaton_bytes: int
-) -> DataFrame:
-    """Each of `rows` as the struct `row`, beside what was `found` in it."""
+def _scans(benchmark: DataFrame, window: int, text_columns: Sequence[str], automaton_bytes: int) -> Iterator[Column]:
+    """For each part of the benchmark, what its automaton finds in a row's `text`. Parts are fetched one at a time."""
     if window < 1:
         raise ValueError("A window has at least one word")
     item_texts = F.explode(F.array(*map(whole_text, text_columns))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), item_texts).where("text != ''").distinct()
     parts = parts_for(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0, automaton_bytes)
-
-    def scan(part: int) -> Column:
+    for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        return batch_function(partial(_Scanner, list(map(tuple, chosen)), window), _FINDINGS)(whole_text("row.text"))
+        yield batch_function(partial(_Scanner, list(map(tuple, chosen)), window), _FINDINGS)(whole_text())
+
+
+def _row_key() -> Column:
+    """Equal only for rows with one id and text. The id keeps the copies of a text apart in a join."""
+    return F.struct(document_id(), F.sha2(whole_text(), 256).alias("digest")).alias("row_key")
+
+
+def _stored_hits(docs: DataFrame, scan: Column) -> DataFrame:
+    """`row_key`, `item_ids` and `spans` of the rows in which a scan finds anything. No text is stored."""
+    found = docs.select(_row_key(), scan.alias("found")).where("size(found.spans) > 0")
+    return materialize(found.select("row_key", "found.item_ids", "found.spans").distinct())
+
+
+def _with_hits(scanned: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add to what was `found` in each row the `_stored_hits` of other scans, of which it has at most one each."""
+
+    def with_more(name: str) -> Column:
+        return F.concat(F.col("found")[name], F.coalesce(name, F.array()))
 
-    scanned = rows.select(F.struct("*").alias("row")).withColumn("found", scan(0))
-    for part in range(1, parts):
-        rescanned = materialize(scanned).withColumn("more", scan(part))
-        scanned = rescanned.select("row", _combined(F.col("found"), F.col("more")).alias("found"))
-    return scanned
+    gathered = {name: F.flatten(F.collect_list(name)) for name in ("item_ids", "spans")}
+    both = F.col("found").withField("item_ids", F.array_distinct(with_more("item_ids")))
+    both = both.withField("spans", _merged(with_more("spans")))
+    return lookup(scanned, hits, ["row_key"], **gathered).withColumn("found", both)
 
 
 def find_contamination(
@@ -120,7 +130,8 @@ def find_contamination(
 
     `benchmark` has `item_id` and the `text_columns`, such as a question and its answer; no window reaches
     from one into the next. The corpus is scanned once and never shuffled. A benchmark of more than
-    `automaton_bytes` is taken in parts of that size, one scan each, with the same result.
+    `automaton_bytes` is taken in parts of that size, one scan each, with the same result. Only the hits of
+    those scans are stored, never the texts.
 
     Returns for every row `doc_id`, `n_words`, `n_hit` (words inside any occurrence), `item_ids` (distinct,
     as sorted text) and `spans`: the longest runs of hit words, with their `start` and `end` character in
@@ -130,9 +141,12 @@ def find_contamination(
     and a repeated item counts once. Repeated rows and null ids of `docs` are answered like any other, other
     columns are ignored, an empty corpus gives no rows, and an empty benchmark hits nothing.
     """
-    scanned = _scanned(docs.select("doc_id", "text"), benchmark, window, text_columns, automaton_bytes)
+    scans = _scans(benchmark, window, text_columns, automaton_bytes)
+    scanned = docs.select(document_id(), _row_key(), next(scans).alias("found"))
+    if hits := [_stored_hits(docs, scan) for scan in scans]:
+        scanned = _with_hits(scanned, union_all(hits))
     return scanned.selectExpr(
-        "bigint(row.doc_id) AS doc_id",
+        "doc_id",
         "found.n_words",
         "aggregate(found.spans, 0L, (words, span) -> words + span.end_word - span.first_word) AS n_hit",
         "sort_array(found.item_ids) AS item_ids",
@@ -149,5 +163,8 @@ def drop_contaminated(
     automaton_bytes: int = AUTOMATON_TEXT_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` hits no word."""
-    scanned = _scanned(docs, benchmark, window, text_columns, automaton_bytes)
-    return scanned.where("size(found.spans) = 0").select("row.*")
+    scans = _scans(benchmark, window, text_columns, automaton_bytes)
+    clean = docs.where(F.size(next(scans)["spans"]) == 0).select(F.struct("*").alias("row"), _row_key())
+    if hits := [_stored_hits(docs, scan).select("row_key") for scan in scans]:
+        clean = join_on(clean, union_all(hits), ["row_key"], "left_anti")
+    return clean.select("row.*")

@@ -72,6 +72,15 @@ def test_clean_rows_stay_with_all_their_columns_after_one_scan(spark):
     assert final_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_a_benchmark_in_parts_gives_the_same_rows_without_storing_texts(spark):
+    docs, benchmark = documents(spark, ODD_ROWS * 2), frame(spark, "item_id BIGINT, text STRING", ITEMS)
+    for operator in (find_contamination, drop_contaminated):
+        in_parts = operator(docs, benchmark, automaton_bytes=60)
+        assert sorted(map(repr, in_parts.collect())) == sorted(map(repr, operator(docs, benchmark).collect()))
+        stored = spark.read.option("mergeSchema", True).parquet(*in_parts.inputFiles())
+        assert stored.columns == ["row_key", "item_ids", "spans"] and not stored.isEmpty()
+
+
 def test_empty_tables(spark, tmp_path):
     assert values(jobs.benchmark_overlap(spark, write_corpus(tmp_path, benchmark=ITEMS))) == []
     unchecked = jobs.benchmark_overlap(spark, write_corpus(tmp_path, documents=[(1, "two words")]))
