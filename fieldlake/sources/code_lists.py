@@ -3,61 +3,69 @@
 from __future__ import annotations
 
 import csv
-import re
-from collections import defaultdict
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.functions.text import AUDIT
 from fieldlake.operators.columns import normalize_blanks, number_repeated_names, with_absent_as_null
-from fieldlake.operators.joins import union_all
+from fieldlake.operators.joins import join_on
 from fieldlake.sinks.review_files import CSV_DIALECT, text_schema
 from fieldlake.sources.landing import SCHEMAS
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """The folder's files by the names in their first line, which is all of a file that leaves the executors."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    first_line = F.regexp_extract("value", rf"[^\r\n{BYTE_ORDER_MARK}]+", 0)
-    groups = defaultdict(list)
-    for path, line in files.select("_metadata.file_path", first_line).collect():
-        if names := tuple(name.strip() for name in next(csv.reader([line]))):
-            # Readers take a path as a glob pattern.
-            groups[names].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)))
-    return groups
 
+def _located(lines: DataFrame, content: Column) -> DataFrame:
+    """Each line's `file`, `file_name` and `content`, and a `place` that rises as one task reads through a file."""
+    file, place = F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place")
+    return lines.select(file, "_metadata.file_name", place, content.alias("content"))
 
-def _lists(spark: SparkSession, folder: str) -> list[DataFrame]:
-    groups = _files_by_header(spark, folder)
-    if not groups:
+
+def _header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `header` of each `file`: its first line that is not empty."""
+    beginnings = spark.read.options(**_CSV_FILES).text(folder).where("_metadata.file_block_start = 0")
+    lines = _located(beginnings, F.regexp_extract("value", f"[^{BYTE_ORDER_MARK}]+", 0))
+    return lines.where("content != ''").groupBy("file").agg(F.min_by("content", "place").alias("header"))
+
+
+def _stacked(spark: SparkSession, folder: str, **defaults: Column) -> DataFrame:
+    """The cells of all files under their own headers. A file that lacks a column gives its default, or null.
+
+    Cells are parsed by place in one scan, and joined to their file's header. Only distinct headers are collected.
+    """
+    headers = _header_lines(spark, folder)
+    distinct = sorted(header for (header,) in headers.select("header").distinct().collect())
+    if not distinct:
         raise FileNotFoundError(f"No CSV files in {folder}")
-    reader, lists = spark.read.options(**CSV_DIALECT, multiLine=True), []
-    for names, paths in sorted(groups.items()):
-        by_place = reader.csv(paths, schema=text_schema(map(str, range(len(names)))))
-        lists.append(number_repeated_names(by_place.toDF(*names)))
-    return lists
+    typed = [[name.strip() for name in next(csv.reader([header]))] for header in distinct]
+    places = [str(place) for place in range(max(map(len, typed)))]
+    cells = spark.read.options(**CSV_DIALECT, **_CSV_FILES, multiLine=True).csv(folder, schema=text_schema(places))
+    layouts = [number_repeated_names(cells.select(places[: len(names)]).toDF(*names)).columns for names in typed]
+    place_of = [{name.lower(): place for place, name in enumerate(names)} for names in layouts]
+    spellings = {name: name for name in defaults}
+    for names in layouts:
+        spellings |= {name.lower(): name for name in names if name.lower() not in spellings}
+
+    def cell(name: str) -> Column:
+        place = F.get(F.lit([layout.get(name, -1) for layout in place_of]), "layout")
+        return F.when(place >= 0, F.get("content", place)).otherwise(defaults.get(name))
+
+    layout = (F.array_position(F.lit(distinct), F.col("header")) - 1).cast("int").alias("layout")
+    lines = join_on(_located(cells, F.array(places)), headers.select("file", layout), ["file"])
+    return lines.select(*(cell(name).alias(spelling) for name, spelling in spellings.items()))
 
 
 def read_csv_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """All `.csv` files under a folder, each read by its own header and stacked by column name.
+    """All `.csv` files under a folder, each read by its own header and stacked by column name, in any case.
 
     Cells stay text, so `01` keeps its zero and `NA` stays a word. They are stripped, and null only if
-    nothing is left. A name that a header has twice is numbered. Files that share a header line share one scan.
+    nothing is left. A name that a header has twice is numbered, and an empty file adds nothing.
     """
-    return normalize_blanks(union_all(_lists(spark, folder)), policy=AUDIT)
-
-
-def _placed_in_round(lines: DataFrame) -> DataFrame:
-    if "round_name" not in lines.columns:
-        lines = lines.withColumn("round_name", F.url_decode(F.regexp_replace("_metadata.file_name", r"\.csv\z", "")))
-    # One task reads a file from its start to its end, so these ids rise with its lines.
-    in_file_order = F.monotonically_increasing_id().cast("string")
-    return lines if "line_id" in lines.columns else lines.withColumn("line_id", in_file_order)
+    return normalize_blanks(_stacked(spark, folder), policy=AUDIT)
 
 
 def read_location_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,5 +75,8 @@ def read_location_lists(spark: SparkSession, folder: str) -> DataFrame:
     `line_id` counts in the order of its lines. A level that it does not have is null.
     """
     names = StructType.fromDDL(SCHEMAS["locations"]).names
-    lines = with_absent_as_null(union_all(map(_placed_in_round, _lists(spark, folder))), names)
-    return normalize_blanks(lines.select(*names), policy=AUDIT).withColumn("line_id", F.col("line_id").cast("bigint"))
+    # File names come escaped as in a URI, where a plus sign stands for itself and not for a space.
+    named_after = F.url_decode(F.replace(F.regexp_replace("file_name", r"\.csv\z", ""), F.lit("+"), F.lit("%2B")))
+    lines = _stacked(spark, folder, round_name=named_after, line_id=F.col("place").cast("string"))
+    lines = with_absent_as_null(lines, names).select(*names)
+    return normalize_blanks(lines, policy=AUDIT).withColumn("line_id", F.col("line_id").cast("bigint"))

@@ -17,7 +17,7 @@ from fieldlake.sinks.stages import StageFolder
 from fieldlake.sinks.warehouse import ConcurrentWrite, MissingTable, SchemaRefused, Warehouse
 from fieldlake.sources.code_lists import read_csv_lists, read_location_lists
 from tests.rough_data import AWKWARD_CELLS
-from tests.support import export, frame, schema_of, settings, values, write_landing
+from tests.support import export, final_plan, frame, schema_of, settings, values, write_landing
 
 
 def upsert(warehouse, schema, rows, version=()):
@@ -153,6 +153,21 @@ def test_a_name_that_a_code_list_has_twice_is_numbered(spark, tmp_path):
     assert read_csv_lists(spark, str(tmp_path)).first().asDict() == {"code": "1", "Code_1": "2", "lga_name": "Mill"}
 
 
+def test_code_lists_of_any_layout_are_parsed_in_one_scan(spark, tmp_path):
+    lists = {"a": "CODE,label\n1,Mill,stray\n", "b": "note,Label,code\nx,Ford,2\ny\n", "bare": "code\n", "empty": ""}
+    for name, content in lists.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    stacked = read_csv_lists(spark, str(tmp_path))
+    assert stacked.columns == ["CODE", "label", "note"]
+    assert values(stacked) == [("1", "Mill", None), ("2", "Ford", "x"), (None, None, "y")]
+    assert final_plan(stacked).count("FileScan csv") == 1
+
+
+def test_a_round_keeps_the_signs_in_the_name_of_its_place_list(spark, tmp_path):
+    (tmp_path / "west c1+2 100%.csv").write_text("lga_code\n01\n")
+    assert values(read_location_lists(spark, str(tmp_path)), "round_name") == ["west c1+2 100%"]
+
+
 def test_a_place_list_takes_its_round_from_its_name_and_its_order_from_its_lines(spark, tmp_path):
     (tmp_path / "north c2.csv").write_text("lga_label,lga_code\n" + "".join(f"name {n},01\n" for n in range(12)))
     (tmp_path / "others.csv").write_text("round_name,lga_code,lga_label\nsouth,01,Ford\n")
