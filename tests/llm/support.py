@@ -22,8 +22,8 @@ CLASHING = """row key block bucket slot shard kept keep_id text_hash score found
               n_tokens token_ids n_words label features encoded place rows a.b""".split()
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string()}),
-    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
+    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}),
+    "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
 }
@@ -85,10 +85,25 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def query_documents(folder: Path | str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        connection.register("documents", pq.read_table(f"{folder}/documents.parquet"))
+        for name in ("documents", "labels"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         return in_order(connection.sql(sql).fetchall())
 
 
+def sample_rows(folder: Path) -> list[tuple]:
+    """The id and text of every document in a corpus folder."""
+    return list(zip(*pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+
+
+def lowest_connected(nodes: Iterable, links: Iterable[tuple]) -> dict:
+    """For each node, the lowest one that the links connect it to."""
+    components = {node: {node} for node in nodes}
+    for one, other in links:
+        if components[one] is not components[other]:
+            components.update(dict.fromkeys(joined := components[one] | components[other], joined))
+    return {node: min(component) for node, component in components.items()}
+
+
 def sha256(text: str | None) -> str:
     return hashlib.sha256((text or "").encode()).hexdigest()
 

@@ -12,20 +12,12 @@ from fieldlake.llm.expected_sql import NEAR_DUPLICATES_SQL
 from fieldlake.llm.linkage import as_stars, link_groups, spanning_links
 from fieldlake.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from fieldlake.llm.signatures import Similarity, distances
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_order, prose, query_documents
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_order, lowest_connected, prose, query_documents
 from tests.support import frame, sample_dir, values
 
 THREE_WORDS = Similarity(shingle_words=3, threshold=0.85)
 
 
-def lowest_connected(nodes, links):
-    components = {node: {node} for node in nodes}
-    for one, other in links:
-        if components[one] is not components[other]:
-            components.update(dict.fromkeys(joined := components[one] | components[other], joined))
-    return {node: min(component) for node, component in components.items()}
-
-
 def plain_components(rows, similarity):
     def shingles(text):
         words, width = tuple((text or "").encode().lower().split()), similarity.shingle_words
