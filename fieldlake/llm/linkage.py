@@ -64,7 +64,7 @@ def as_stars(links: np.ndarray) -> np.ndarray:
     return np.stack([nodes, nodes[lowest]])[:, nodes != nodes[lowest]]
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], weight: int) -> Iterator[pa.Table]:
+def whole_tiles(batches: Iterator[pa.RecordBatch], weight: int) -> Iterator[pa.Table]:
     """Rows that are sorted by tile, about `weight` at a time and never cut inside a tile."""
     held = None
     for batch in batches:
@@ -95,7 +95,7 @@ def _link_tiles(places: DataFrame, items: DataFrame, test: PairTest, tile_weight
         return pa.record_batch(list(stars), ["node", "component"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(link_rows, _whole_tiles(batches, tile_weight))
+        return map(link_rows, whole_tiles(batches, tile_weight))
 
     tasks = max(parts_for(weight, _TILES_PER_TASK * tile_weight), shuffle_partitions(places.sparkSession))
     tiles = join_on(places, items, ["node"]).repartition(tasks, "tile").sortWithinPartitions("tile", "node")
