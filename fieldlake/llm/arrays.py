@@ -94,11 +94,11 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive rows of strings or lists, about `SLICE_BYTES` values at a time. A longer row comes alone."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive rows of strings or lists, about `size` values at a time. A longer row comes alone."""
     bounds = values.offsets.to_numpy().astype(np.int64) if pa.types.is_nested(values.type) else flat_bytes(values)[1]
     start = 0
     while start < len(values):
-        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
         yield values[start:end]
         start = end

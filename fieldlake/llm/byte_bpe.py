@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,20 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(tokenizer.to_str(), max(ids.values()) + 1)
 
+    @classmethod
+    def from_json(cls, path: str | Path) -> ByteBpe:
+        """Read a file of the tokenizers library, without its special tokens, whose strings are then plain text."""
+        definition = json.loads(Path(path).read_bytes())
+        splitter = definition["pre_tokenizer"] or {}
+        if definition["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+            raise ValueError(f"{path} is not a byte-level tokenizer that leaves its texts as they are")
+        plain = definition | {"added_tokens": [], "post_processor": None, "truncation": None, "padding": None}
+        return cls(json.dumps(plain, ensure_ascii=False), max(plain["model"]["vocab"].values()) + 1)
+
+    def codec(self) -> Codec:
+        """What one task encodes and decodes with."""
+        return Codec(self)
+
     def token_bytes(self) -> pa.Array:
         """The bytes of each id, followed by those that stand for an unknown id."""
         tokens = {number: unspell(token) for token, number in json.loads(self.definition)["model"]["vocab"].items()}
@@ -45,12 +60,16 @@ class ByteBpe:
 
 
 class Codec:
-    """Encodes and decodes Arrow arrays inside one task. Ids are ragged: all of them end to end, and bounds."""
+    """Encodes and decodes Arrow arrays inside one task. Ids are ragged: all of them end to end, and bounds.
+
+    Attributes:
+        tokens: the bytes of each id.
+    """
 
     def __init__(self, vocabulary: ByteBpe) -> None:
         tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokens = vocabulary.token_bytes()
-        self._token_lengths = np.diff(flat_bytes(self._tokens)[1])
+        self.tokens = vocabulary.token_bytes()
+        self._token_lengths = np.diff(flat_bytes(self.tokens)[1])
         self.encode = FragmentEncoder(lambda text: tokenizer.encode(text).ids, self._token_lengths)
 
     def offsets(self, texts: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,8 +83,8 @@ class Codec:
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes of each row of ids. Tokens are joined as bytes, which puts split characters together again."""
-        unknown = len(self._tokens) - 1
-        data, token_bounds = flat_bytes(self._tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        unknown = len(self.tokens) - 1
+        data, token_bounds = flat_bytes(self.tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
         return binary_array(data, token_bounds[bounds])
 
 

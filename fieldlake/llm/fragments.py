@@ -17,6 +17,9 @@ from fieldlake.llm.arrays import binary_array, bounds_of, flat_bytes
 
 Result = TypeVar("Result")
 
+# Like `safe_cuts`, for any one tokenizer.
+Cuts = Callable[[np.ndarray], np.ndarray]
+
 # How byte-level BPE vocabularies of the GPT-2 family split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,10 +62,10 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def cut_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_fragments(texts: pa.Array, find_cuts: Cuts = safe_cuts) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts in order, as UTF-8, and each text's bounds among them."""
     data, bounds = flat_bytes(texts)
-    cuts = safe_cuts(data)
+    cuts = find_cuts(data)
     cuts[bounds] = True
     places = np.flatnonzero(cuts)
     return binary_array(data, places), np.searchsorted(places, bounds)
@@ -71,8 +74,10 @@ def cut_fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class FragmentMemo(Generic[Result]):
     """Applies `compute` to the fragments of texts, and remembers its results within `MEMO_BYTES`."""
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[Result]], result_type: pa.DataType) -> None:
-        self._compute, self._result_type = compute, result_type
+    def __init__(
+        self, compute: Callable[[list[bytes]], Iterable[Result]], result_type: pa.DataType, cuts: Cuts = safe_cuts
+    ) -> None:
+        self._compute, self._result_type, self._cuts = compute, result_type, cuts
         self._known: dict[bytes, Result] = {}
         self._bytes = 0
 
@@ -80,7 +85,7 @@ class FragmentMemo(Generic[Result]):
         """The result for every fragment in order, and each text's bounds among them."""
         if self._bytes > MEMO_BYTES:
             self._known, self._bytes = {}, 0
-        fragments, bounds = cut_fragments(texts)
+        fragments, bounds = cut_fragments(texts, self._cuts)
         coded = fragments.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         results = list(map(self._known.get, distinct))

@@ -1,6 +1,6 @@
 """Each operator applied to a whole corpus folder, as a function of `(spark, data_dir)`.
 
-The folder holds `documents.parquet` (`doc_id`, `text`), `labels.parquet` (`doc_id`, `quality`),
+The folder holds `documents.parquet` (`doc_id`, `text`, `source`), `labels.parquet` (`doc_id`, `quality`, `toxic`),
 `benchmark.parquet` (`item_id`, `text`) and `pages.parquet` (`page_id`, `url`, `html`). Bulky outputs are
 reported as digests, so that two runs are cheap to compare. Files go under `spark.checkpoint.dir`.
 """
@@ -10,24 +10,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, new_folder
+from fieldlake.folders import materialize, new_folder, scratch_folder
 from fieldlake.llm.additive_model import AdditiveModel
+from fieldlake.llm.alignment import align_tokens, count_links
 from fieldlake.llm.backoff import backoff_scores
 from fieldlake.llm.byte_bpe import ByteBpe, encode_documents
 from fieldlake.llm.corpus import document_id, read_table
 from fieldlake.llm.decontamination import find_contamination
 from fieldlake.llm.exact_dedup import find_exact_duplicates
+from fieldlake.llm.filter_audit import audit_filters
 from fieldlake.llm.near_dedup import find_near_duplicates
 from fieldlake.llm.packing import Packing, pack_documents, read_sequences
+from fieldlake.llm.pieces import PieceModel
 from fieldlake.llm.quality import score_quality, train_quality_model
 from fieldlake.llm.sharding import ShardTree, assign_shards
 from fieldlake.llm.signatures import Similarity
+from fieldlake.llm.simhash import find_simhash_duplicates
 from fieldlake.llm.token_counts import MergeRules, count_tokens
 from fieldlake.llm.vocabulary import read_ranks, vocabulary_file
 from fieldlake.llm.warc import write_collection
 from fieldlake.operators.joins import lookup
 
-RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+RANK_FILE, TOKENIZER_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 
 
@@ -143,3 +147,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "capture_no",
         "position AS index_position",
     )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual those links are."""
+    byte_level = ByteBpe.from_json(vocabulary_file(TOKENIZER_FILE, tokenizer_dir))
+    pieces = PieceModel.from_file(vocabulary_file(PIECE_FILE, tokenizer_dir))
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), byte_level, pieces, ("groups", "id_pairs"))
+    digest = F.expr("if(n_groups > 0, sha2(groups, 256), '')")
+    with scratch_folder(spark) as scratch:
+        rows = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), scratch).rows
+        return materialize(rows.select(*"doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256".split()))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint over four-word shingles, and its component under links of at most four bits."""
+    found = find_simhash_duplicates(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what the filters for length, repetition, capitals, symbols and copies remove in every order."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
