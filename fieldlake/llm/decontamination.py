@@ -1,121 +1,97 @@
 """Finds passages of benchmark questions and answers in a corpus, with one Aho-Corasick automaton.
 
-Benchmark and corpus are normalised alike: A-Z is lower-cased, and whatever lies between two runs of
-letters and digits becomes one space. A change of case, spacing or ASCII punctuation hides nothing.
+Benchmark and corpus are normalised alike: A-Z is lower-cased, and only the runs of letters and digits
+count. A change of case, spacing or ASCII punctuation hides nothing. Words are compared whole, never by a hash.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize
-from fieldlake.llm.corpus import batch_function, document_id, parts_for, whole_text
+from fieldlake.llm.arrays import binary_array, bounds_of, flat_bytes
+from fieldlake.llm.automaton import NO_WORD, Automaton, Matches, build_automaton, with_gaps
+from fieldlake.llm.corpus import batch_function, document_id, whole_text
 from fieldlake.llm.words import LETTERS_AND_DIGITS, word_spans
-from fieldlake.operators.joins import join_on, lookup, union_all
 
-# An automaton takes up to 500 times the size of the benchmark text in it, in every task.
-AUTOMATON_TEXT_BYTES = 2**20
+# The automaton is broadcast, and takes about six times the size of the benchmark's text in every Python worker.
+MAX_BENCHMARK_BYTES = 2**26
 
 # Words are counted from 0 and characters of the original text from 0. Ends are exclusive.
 _SPAN = pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 _FINDINGS = pa.struct({"n_words": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": pa.list_(_SPAN)})
 
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """Words with a space on either side of each, so that only whole words match. A character stands for a byte."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
+class _Words:
+    """The normalised `words` of some texts, each text's `bounds` among them, and where they lie in the bytes."""
 
+    def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
+        self._data, self._byte_bounds = flat_bytes(texts)
+        folded = self._data.tobytes().translate(LETTERS_AND_DIGITS)
+        self._starts, self._ends = word_spans(folded, self._byte_bounds)
+        self.words = binary_array(folded.translate(None, b" "), bounds_of(self._ends - self._starts))
+        self.bounds = np.searchsorted(self._starts, self._byte_bounds)
+        self._gaps = self.bounds + np.arange(len(self.bounds))
 
-class _Scanner:
-    """An automaton over every window of some benchmark items."""
-
-    def __init__(self, items: Sequence[tuple[str | None, str]], window: int) -> None:
-        owners: dict[str, set[str | None]] = defaultdict(set)
-        for item_id, text in items:
-            words = text.encode().translate(LETTERS_AND_DIGITS).split()
-            for start in range(max(len(words) - window, 0) + 1 if words else 0):
-                owners[_spaced(words[start : start + window])].add(item_id)
-        self._owners = [item_ids - {None} for item_ids in owners.values()]
-        self._window_words = np.array([pattern.count(" ") - 1 for pattern in owners])
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(owners):
-            self._automaton.add_word(pattern, number)
-        self._automaton.make_automaton()
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._scan(text) for text in texts.cast(pa.binary()).to_pylist()], _FINDINGS)
-
-    def _scan(self, text: bytes) -> tuple[int, list[str], list[tuple]]:
-        folded = text.translate(LETTERS_AND_DIGITS)
-        words = folded.split()
-        matches = list(self._automaton.iter(_spaced(words))) if self._owners else []
-        if not matches:
-            return len(words), [], []
-        closing_spaces, windows = np.array(matches).T
-        starts, ends = word_spans(folded, np.array([0, len(folded)]))
-        end_words = np.searchsorted(np.cumsum(ends - starts + 1), closing_spaces) + 1
-        opened = np.bincount(end_words - self._window_words[windows], minlength=len(words) + 1)
-        hit = np.cumsum(opened - np.bincount(end_words, minlength=len(words) + 1)) > 0
-        first, end = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
-        characters = np.append(0, np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80))
-        spans = zip(first, end, characters[starts[first]], characters[ends[end - 1]])
-        return len(words), list(set().union(*(self._owners[number] for number in set(windows)))), list(spans)
-
-
-def _merged(spans: Column) -> Column:
-    """Spans in order, with those that overlap or touch made one."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last["end_word"], span["end_word"]))
-        longer = longer.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["first_word"] <= last["end_word"], extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(F.sort_array(spans), F.slice(spans, 1, 0), add)
-
-
-def _scans(benchmark: DataFrame, window: int, text_columns: Sequence[str], automaton_bytes: int) -> Iterator[Column]:
-    """For each part of the benchmark, what its automaton finds in a row's `text`. Parts are fetched one at a time."""
-    if window < 1:
-        raise ValueError("A window has at least one word")
-    item_texts = F.explode(F.array(*map(whole_text, text_columns))).alias("text")
-    items = benchmark.select(F.col("item_id").cast("string"), item_texts).where("text != ''").distinct()
-    parts = parts_for(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0, automaton_bytes)
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        yield batch_function(partial(_Scanner, list(map(tuple, chosen)), window), _FINDINGS)(whole_text())
-
+    def text_at(self, places: np.ndarray) -> np.ndarray:
+        """The text that each place of the words `with_gaps` lies in."""
+        return self._gaps.searchsorted(places) - 1
 
-def _row_key() -> Column:
-    """Equal only for rows with one id and text. The id keeps the copies of a text apart in a join."""
-    return F.struct(document_id(), F.sha2(whole_text(), 256).alias("digest")).alias("row_key")
+    def by_text(self, text: np.ndarray, values: pa.Array) -> pa.Array:
+        """A list for each text, of values that are sorted by their `text`."""
+        return pa.ListArray.from_arrays(pa.array(text.searchsorted(np.arange(len(self.bounds))), pa.int32()), values)
 
+    def spans(self, matches: Matches) -> pa.Array:
+        """For each text, its longest runs of words inside any match."""
+        size = self._gaps[-1] + 1
+        opened, closed = (np.bincount(matches.end + 1 - back, minlength=size) for back in (matches.length, 0))
+        first, end = np.flatnonzero(np.diff(np.cumsum(opened - closed) > 0, prepend=False)).reshape(-1, 2).T
+        text, continued = self.text_at(first), np.flatnonzero(self._data & 0xC0 == 0x80)
+        first, end = first - text - 1, end - text - 1
+        in_bytes = np.stack([self._byte_bounds[text], self._starts[first], self._ends[end - 1]])
+        characters = in_bytes - continued.searchsorted(in_bytes)
+        columns = [first - self.bounds[text], end - self.bounds[text], *(characters[1:] - characters[0])]
+        return self.by_text(text, pa.StructArray.from_arrays(columns, fields=_SPAN))
 
-def _stored_hits(docs: DataFrame, scan: Column) -> DataFrame:
-    """`row_key`, `item_ids` and `spans` of the rows in which a scan finds anything. No text is stored."""
-    found = docs.select(_row_key(), scan.alias("found")).where("size(found.spans) > 0")
-    return materialize(found.select("row_key", "found.item_ids", "found.spans").distinct())
 
+class _Scanner:
+    """Runs the automaton over arrays of texts. `item_ids` names its sequences, and `vocabulary` its word ids."""
 
-def _with_hits(scanned: DataFrame, hits: DataFrame) -> DataFrame:
-    """Add to what was `found` in each row the `_stored_hits` of other scans, of which it has at most one each."""
-
-    def with_more(name: str) -> Column:
-        return F.concat(F.col("found")[name], F.coalesce(name, F.array()))
+    def __init__(self, item_ids: pa.Array, vocabulary: pa.Array, automaton: tuple) -> None:
+        self._items, self._vocabulary, self._automaton = item_ids.dictionary_encode(), vocabulary, Automaton(*automaton)
+        self._item_of_sequence = self._items.indices.fill_null(-1).to_numpy()
 
-    gathered = {name: F.flatten(F.collect_list(name)) for name in ("item_ids", "spans")}
-    both = F.col("found").withField("item_ids", F.array_distinct(with_more("item_ids")))
-    both = both.withField("spans", _merged(with_more("spans")))
-    return lookup(scanned, hits, ["row_key"], **gathered).withColumn("found", both)
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        found = _Words(texts)
+        ids = pc.index_in(found.words, self._vocabulary).fill_null(NO_WORD).to_numpy()
+        matches = self._automaton.find(with_gaps(ids, found.bounds))
+        text, pattern = np.unique([found.text_at(matches.end), matches.pattern], axis=1)
+        sequences, counts = self._automaton.owners_of(pattern)
+        items = self._item_of_sequence[sequences]
+        text, item = np.divmod(np.unique((np.repeat(text, counts) << 32 | items)[items >= 0]), 2**32)
+        item_ids = found.by_text(text, self._items.dictionary.take(item))
+        return pa.StructArray.from_arrays([np.diff(found.bounds), item_ids, found.spans(matches)], fields=_FINDINGS)
+
+
+def _findings(benchmark: DataFrame, window: int, text_columns: Sequence[str], max_benchmark_bytes: int) -> Column:
+    """What the benchmark's automaton finds in a row's `text`. It is built once, after the benchmark was measured."""
+    item_texts = F.explode(F.array(*map(whole_text, text_columns))).alias("text")
+    items = benchmark.select(F.col("item_id").cast("string"), item_texts).where("text != ''").distinct()
+    size = items.selectExpr("sum(octet_length(text) + coalesce(octet_length(item_id), 0))").first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise ValueError(f"The benchmark has {size} bytes; raise max_benchmark_bytes if workers hold six times that")
+    item_ids, texts = items.toArrow().columns
+    sequences = _Words(texts)
+    coded = sequences.words.dictionary_encode()
+    automaton = build_automaton(coded.indices.to_numpy(), sequences.bounds, window)
+    item_ids = item_ids.cast(pa.string()).combine_chunks()
+    shared = benchmark.sparkSession.sparkContext.broadcast((item_ids, coded.dictionary, tuple(automaton)))
+    return batch_function(lambda: _Scanner(*shared.value), _FINDINGS)(whole_text())
 
 
 def find_contamination(
@@ -124,28 +100,23 @@ def find_contamination(
     *,
     window: int = 10,
     text_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = AUTOMATON_TEXT_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Where each text repeats `window` consecutive words of a benchmark item, or the whole of a shorter item.
 
     `benchmark` has `item_id` and the `text_columns`, such as a question and its answer; no window reaches
-    from one into the next. The corpus is scanned once and never shuffled. A benchmark of more than
-    `automaton_bytes` is taken in parts of that size, one scan each, with the same result. Only the hits of
-    those scans are stored, never the texts.
+    from one into the next. The corpus is scanned once, whatever the size of the benchmark, and never shuffled.
 
     Returns for every row `doc_id`, `n_words`, `n_hit` (words inside any occurrence), `item_ids` (distinct,
     as sorted text) and `spans`: the longest runs of hit words, with their `start` and `end` character in
     the original text.
 
-    A null or empty text has no words, in either table. An item with a null id hits words but is not listed,
-    and a repeated item counts once. Repeated rows and null ids of `docs` are answered like any other, other
-    columns are ignored, an empty corpus gives no rows, and an empty benchmark hits nothing.
+    A null or empty text has no words, in either table, and a long one is searched whole. An item with a null id
+    hits words but is not listed, and a repeated item counts once. Repeated rows and null ids of `docs` are answered
+    like any other, other columns are ignored, an empty corpus gives no rows, and an empty benchmark hits nothing.
     """
-    scans = _scans(benchmark, window, text_columns, automaton_bytes)
-    scanned = docs.select(document_id(), _row_key(), next(scans).alias("found"))
-    if hits := [_stored_hits(docs, scan) for scan in scans]:
-        scanned = _with_hits(scanned, union_all(hits))
-    return scanned.selectExpr(
+    found = _findings(benchmark, window, text_columns, max_benchmark_bytes)
+    return docs.select(document_id(), found.alias("found")).selectExpr(
         "doc_id",
         "found.n_words",
         "aggregate(found.spans, 0L, (words, span) -> words + span.end_word - span.first_word) AS n_hit",
@@ -160,11 +131,7 @@ def drop_contaminated(
     *,
     window: int = 10,
     text_columns: Sequence[str] = ("text",),
-    automaton_bytes: int = AUTOMATON_TEXT_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` hits no word."""
-    scans = _scans(benchmark, window, text_columns, automaton_bytes)
-    clean = docs.where(F.size(next(scans)["spans"]) == 0).select(F.struct("*").alias("row"), _row_key())
-    if hits := [_stored_hits(docs, scan).select("row_key") for scan in scans]:
-        clean = join_on(clean, union_all(hits), ["row_key"], "left_anti")
-    return clean.select("row.*")
+    return docs.where(F.size(_findings(benchmark, window, text_columns, max_benchmark_bytes)["spans"]) == 0)

@@ -1,13 +1,18 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings, strategies
 
 from fieldlake.llm import jobs
-from fieldlake.llm.decontamination import AUTOMATON_TEXT_BYTES, drop_contaminated, find_contamination
+from fieldlake.llm.arrays import bounds_of
+from fieldlake.llm.automaton import NO_WORD, build_automaton
+from fieldlake.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_order, sha256, write_corpus
 from tests.support import final_plan, frame, sample_dir, values
 
@@ -50,15 +55,38 @@ def test_the_sample_matches_a_plain_search(spark):
     assert values(jobs.benchmark_overlap(spark, str(folder)).drop("n_hit_chars")) == expected
 
 
-@pytest.mark.parametrize("automaton_bytes", [AUTOMATON_TEXT_BYTES, 15], ids=["one automaton", "in parts"])
-def test_spans_point_into_the_original_text(spark, automaton_bytes):
+few_words = strategies.lists(strategies.integers(0, 2), max_size=12)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(strategies.lists(few_words, max_size=5), strategies.lists(few_words, max_size=9), strategies.integers(1, 5))
+def test_the_automaton_finds_every_occurrence_however_patterns_overlap(sequences, texts, window):
+    known = sorted(set(sum(sequences, [])))
+    ids = np.array([known.index(word) for word in sum(sequences, [])], np.int32)
+    automaton, stream = build_automaton(ids, bounds_of([*map(len, sequences)]), window), sum(texts, [])
+    matches = automaton.find(np.array([known.index(word) if word in known else NO_WORD for word in stream], np.int32))
+    owners, counts = automaton.owners_of(matches.pattern)
+    assert set(zip(np.repeat(matches.end, counts), np.repeat(matches.length, counts), owners)) == {
+        (at + len(pattern) - 1, len(pattern), owner)
+        for owner, words in enumerate(sequences)
+        for pattern in (words[start : start + window] for start in range(max(len(words) - window, 0) + 1))
+        for at in range(len(stream))
+        if pattern and stream[at : at + len(pattern)] == pattern
+    }
+
+
+def test_the_automaton_takes_a_few_bytes_per_word():
+    ids = np.unique_inverse(np.random.default_rng(1).zipf(1.2, 200_000)).inverse_indices
+    automaton = build_automaton(ids, np.arange(0, len(ids) + 1, 50), 10)
+    assert sum(array.nbytes for array in automaton[1:]) < 35 * len(ids)
+
+
+def test_spans_point_into_the_original_text(spark):
     items = [("q1", "What is the café called?", "Le Zéro"), ("q2", "café called by locals", None)]
     benchmark = frame(spark, "item_id STRING, question STRING, answer STRING", items)
     text = "🙂 So... WHAT is\n\nthe (café) called by locals? Ça, somewhat is the answer: le--zéro."
     docs = documents(spark, [(1, text), (2, "called le")])
-    found = find_contamination(
-        docs, benchmark, window=3, text_columns=("question", "answer"), automaton_bytes=automaton_bytes
-    )
+    found = find_contamination(docs, benchmark, window=3, text_columns=("question", "answer"))
     (_, _, n_hit, item_ids, spans), clean = values(found)
     assert [text[span.start : span.end] for span in spans] == ["WHAT is\n\nthe (café) called by locals", "le--zéro"]
     assert (n_hit, item_ids, clean) == (9, ["q1", "q2"], (2, 2, 0, [], []))
@@ -72,13 +100,18 @@ def test_clean_rows_stay_with_all_their_columns_after_one_scan(spark):
     assert final_plan(kept).count("ArrowEvalPython") == 1
 
 
-def test_a_benchmark_in_parts_gives_the_same_rows_without_storing_texts(spark):
-    docs, benchmark = documents(spark, ODD_ROWS * 2), frame(spark, "item_id BIGINT, text STRING", ITEMS)
-    for operator in (find_contamination, drop_contaminated):
-        in_parts = operator(docs, benchmark, automaton_bytes=60)
-        assert sorted(map(repr, in_parts.collect())) == sorted(map(repr, operator(docs, benchmark).collect()))
-        stored = spark.read.option("mergeSchema", True).parquet(*in_parts.inputFiles())
-        assert stored.columns == ["row_key", "item_ids", "spans"] and not stored.isEmpty()
+def test_a_benchmark_of_several_megabytes_takes_one_scan_and_matches_a_plain_search(spark, tmp_path):
+    draw = random.Random(2)
+    items = [(start, LONG_TEXT[start : start + draw.randrange(40, 600)]) for start in range(0, 2_400_000, 250)]
+    rows = ODD_ROWS * 2 + [(100 + at, f"so {text[20:]} they say") for at, text in draw.sample(items, 200)]
+    found = jobs.benchmark_overlap(spark, write_corpus(tmp_path, documents=rows, benchmark=items)).drop("n_hit_chars")
+    assert values(found) == in_order(plain_overlap(rows, items))
+    assert final_plan(found).count("FileScan") == 1
+
+
+def test_a_benchmark_beyond_the_bound_is_refused_before_it_is_fetched(spark):
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        drop_contaminated(documents(spark, []), frame(spark, "item_id INT, text STRING", ITEMS), max_benchmark_bytes=60)
 
 
 def test_empty_tables(spark, tmp_path):
