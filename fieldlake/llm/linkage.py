@@ -27,8 +27,14 @@ from fieldlake.session import shuffle_partitions
 # Given the rows of some tiles, a function that tests pairs of row numbers. Pairs with one left row come together.
 PairTest = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+# Given some `node`s, their `group`, `node` and `weight` in other groups, of which two that must be linked share one.
+Regroup = Callable[[DataFrame], DataFrame]
+
 _TILES_PER_TASK = 16
 
+# A group is crowded if the first pass leaves more than this share of a tile outside its heaviest component.
+_CROWDED_SHARE = 1 / 32
+
 # Only groups that hold more than this share of a component are pooled, which bounds the groups in a pool.
 _POOLED_SHARE = 0.1
 
@@ -170,8 +176,27 @@ def _pooled_tiles(members: DataFrame, components: DataFrame, tile_weight: int, f
     return whole.union(materialize(_remaining_tiles(pooled.where("NOT fits"), tile_weight // 2), folder))
 
 
+def _uncrowded(members: DataFrame, components: DataFrame, regroup: Regroup, tile_weight: int, folder: str) -> DataFrame:
+    """The members, with the crowded groups replaced. Completing those would compare strangers in all pairs."""
+    limit = tile_weight * _CROWDED_SHARE
+    unsettled = _unsettled_groups(with_components(members.where(F.col("group_weight") > limit), components))
+    crowded = materialize(unsettled.where(F.col("open") > limit).select("group"), folder)
+    if crowded.isEmpty():
+        return members
+    regrouped = regroup(join_on(members, crowded, ["group"], "left_semi").select("node").distinct())
+    others = join_on(members, crowded, ["group"], "left_anti")
+    return materialize(others.select("group", "node", "weight").unionByName(regrouped), folder)
+
+
 def link_groups(
-    members: DataFrame, items: DataFrame, test: PairTest, tile_weight: int, folder: str, *, overlapping: bool
+    members: DataFrame,
+    items: DataFrame,
+    test: PairTest,
+    tile_weight: int,
+    folder: str,
+    *,
+    overlapping: bool,
+    regroup: Regroup | None = None,
 ) -> DataFrame:
     """`node` and `component`, the lowest node that passing pairs connect it to, for all but those lowest nodes.
 
@@ -181,6 +206,7 @@ def link_groups(
         items: one row per `node`, with the columns that `test` reads.
         folder: where intermediate tables and the result are stored.
         overlapping: whether a node may be in several groups.
+        regroup: with `overlapping`, a better way to group the members of groups that turn out to be crowded.
     """
     weight, heaviest = members.agg(F.sum("weight"), F.max("group_weight")).fillna(0).first()
     leading = _leading_groups(members, tile_weight) if overlapping else members
@@ -189,6 +215,7 @@ def link_groups(
     if not overlapping and heaviest <= tile_weight:
         return components
     if overlapping:
+        members = _uncrowded(members, components, regroup, tile_weight, folder) if regroup else members
         remaining = _pooled_tiles(members, components, tile_weight, folder)
     else:
         split = with_components(members.where(F.col("group_weight") > tile_weight), components)

@@ -5,7 +5,9 @@
 3. In the buckets, close signatures are chained into *families*.
 4. In the families, pairs with close signatures are confirmed on their full sets and chained into components.
 
-Only step 4 moves texts, and only those of families.
+A passage that many texts share fills buckets with texts that are not alike. The members of such a bucket are
+grouped again by their rarest shingles (the prefix filter of Chaudhuri et al., 2006), which loses no link.
+Only their texts and those of families are ever moved.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize, scratch_folder
-from fieldlake.llm.arrays import binary_array, bounds_of, ranges, row_sums, run_starts
+from fieldlake.llm.arrays import binary_array, bounds_of, ranges, row_of_each, row_sums, run_starts
 from fieldlake.llm.corpus import (
     ROW_IDENTITY,
     batch_function,
@@ -104,10 +106,45 @@ def _similar_sets(similarity: Similarity, rows: pa.Table) -> Callable[[np.ndarra
     return similar
 
 
-def _families(nodes: DataFrame, similarity: Similarity, tile_rows: int, scratch: str) -> DataFrame:
+def _texts_of(texts: DataFrame, nodes: DataFrame, scratch: str) -> DataFrame:
+    """`node` and `text` for a stored table of some nodes."""
+    wanted = broadcast_if_small(nodes.select(*ROW_IDENTITY, "node"), nodes.count())
+    found = first_per_key(join_on(texts, wanted, ROW_IDENTITY, blanks_match=True), ["node"], ["text_hash"])
+    return materialize(found.select("node", "text"), scratch)
+
+
+def _by_rare_shingles(
+    texts: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: str, chosen: DataFrame
+) -> DataFrame:
+    """The `chosen` nodes, grouped by the shingles in their prefixes.
+
+    With all shingles ordered from rare to common, a set's prefix is so long that the rest could not reach the
+    threshold. Two alike sets therefore share a shingle of their prefixes. A common passage comes last.
+    """
+
+    def tally(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(similarity.shingle_sets(block["text"].combine_chunks())[0], return_counts=True)
+
+    def shared_prefixes(block: pa.Table, totals: np.ndarray) -> pa.Table:
+        shingles, bounds = similarity.shingle_sets(block["text"].combine_chunks())
+        holders, row = totals[np.unique(shingles, return_inverse=True)[1]], row_of_each(bounds)
+        size, order = np.diff(bounds)[row], np.lexsort((shingles, holders, row))
+        prefix = order[similarity.reaches(size - ranges(0, np.diff(bounds)), size) & (holders[order] > 1)]
+        return pa.table({"group": shingles[prefix].view(np.int64), "node": block["node"].take(row[prefix])})
+
+    chosen = materialize(join_on(nodes, chosen, ["node"], "left_semi").drop("signature"), scratch)
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    blocks = max(parts_for(chosen.agg(F.sum("n_shingles")).first()[0], _KEYS_PER_BLOCK), cores)
+    blocked = _texts_of(texts, chosen, scratch).selectExpr(f"int(pmod(xxhash64(node), {blocks})) AS block", "*")
+    groups = join_key_totals(blocked, tally, shared_prefixes, "group long, node long", partitions=blocks)
+    return groups.withColumn("weight", F.lit(1))
+
+
+def _families(texts: DataFrame, nodes: DataFrame, similarity: Similarity, tile_rows: int, scratch: str) -> DataFrame:
     """The nodes that have a close signature, with the `group` that such pairs chain them into."""
     buckets, test = materialize(_buckets(nodes, similarity), scratch), partial(_close_signatures, similarity)
-    chained = link_groups(buckets, nodes.select("node", "signature"), test, tile_rows, scratch, overlapping=True)
+    items, regroup = nodes.select("node", "signature"), partial(_by_rare_shingles, texts, nodes, similarity, scratch)
+    chained = link_groups(buckets, items, test, tile_rows, scratch, overlapping=True, regroup=regroup)
     members = chained.selectExpr("explode(array(node, component)) AS node", "component AS group").distinct()
     # No text needs more than half a tile to itself, however long it is.
     weight = F.least(F.ceil(F.col("n_shingles") / _SHORT_TEXT_SHINGLES), F.lit(tile_rows // 2))
@@ -118,9 +155,7 @@ def _components(
     texts: DataFrame, families: DataFrame, similarity: Similarity, tile_rows: int, scratch: str
 ) -> DataFrame:
     """`set_digest` and `component_id` of the nodes in families."""
-    wanted = broadcast_if_small(families.select(*ROW_IDENTITY, "node"), families.count())
-    found = first_per_key(join_on(texts, wanted, ROW_IDENTITY, blanks_match=True), ["node"], ["text_hash"])
-    items = materialize(found.select("node", "text"), scratch).join(families.select("node", "signature"), "node")
+    items = _texts_of(texts, families, scratch).join(families.select("node", "signature"), "node")
     members = lookup(families.select("group", "node", "weight"), families, ["group"], group_weight=F.sum("weight"))
     chained = link_groups(members, items, partial(_similar_sets, similarity), tile_rows, scratch, overlapping=False)
     labelled = with_components(families, chained)
@@ -147,7 +182,8 @@ def find_near_duplicates(
         by_id = [F.asc_nulls_last("doc_id"), "text_hash"]
         firsts = first_per_key(signed.where("n_shingles > 0"), ["set_digest"], by_id)
         nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()), scratch)
-        linked = _components(texts, _families(nodes, similarity, tile_rows, scratch), similarity, tile_rows, scratch)
+        families = _families(texts, nodes, similarity, tile_rows, scratch)
+        linked = _components(texts, families, similarity, tile_rows, scratch)
         per_set = nodes.join(linked, "set_digest", "left").selectExpr(
             "set_digest", "coalesce(component_id, doc_id) AS component_id"
         )

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fieldlake.llm import corpus, jobs
+from fieldlake.llm import corpus, jobs, linkage
 from fieldlake.llm.expected_sql import NEAR_DUPLICATES_SQL
 from fieldlake.llm.linkage import as_stars, link_groups, spanning_links
 from fieldlake.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -117,6 +117,25 @@ def test_large_groups_and_a_common_passage_match_brute_force_in_small_tiles(spar
     assert values(found) == plain_components(rows, Similarity())
 
 
+def test_a_passage_in_all_texts_is_far_from_making_all_pairs_meet_and_hides_no_link(spark, monkeypatch):
+    rows = [(at, f"{numbered(0, 100)} {numbered(0, 50, f'own{at}_')}") for at in range(4000)]
+    twins = [(4000 + at, " ".join(text.split()[:-22])) for at, text in rows[:200]]
+    link_tiles, pairs = linkage._link_tiles, []
+
+    def count_pairs(places, *others):
+        pairs.append(places.groupBy("tile").count().selectExpr("sum(count * (count - 1) div 2)").first()[0])
+        return link_tiles(places, *others)
+
+    monkeypatch.setattr(linkage, "_link_tiles", count_pairs)
+    found = find_near_duplicates(documents(spark, rows + twins), THREE_WORDS).where("NOT kept")
+    assert values(found, "doc_id", "component_id") == [(doc_id, doc_id - 4000) for doc_id, _ in twins]
+    assert sum(pairs[1:]) < 100 * len(rows)
+
+
+def test_an_empty_table(spark):
+    assert values(find_near_duplicates(documents(spark, []))) == []
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     docs = documents(spark, [*ODD_ROWS[:-1], (30, numbered(0, 100)), (20, numbered(1, 101))])
     kept = drop_near_duplicates(docs)
