@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import accumulate
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,11 @@ class Files:
         """The names of the files and folders that match a glob pattern, in order."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
 
+    def paths_in(self, folder: str, pattern: str) -> list[str]:
+        """What matches a glob pattern of one or more levels inside a folder, relative to that folder."""
+        levels, found = pattern.count("/") + 1, self._system.globStatus(self._path(f"{folder}/{pattern}")) or ()
+        return ["/".join(status.getPath().toString().split("/")[-levels:]) for status in found]
+
     def exists(self, path: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(path))
@@ -86,10 +91,10 @@ class OwnFolders(Files):
             self._system.delete(self._path(path), True)
 
     def discard_among(self, paths: Sequence[str]) -> list[str]:
-        """Remove those of the folders that `new` has given out, or that lie right inside one. Returns the others."""
+        """Remove those of the folders that `new` has given out, or that lie inside one. Returns the others."""
         made, others = set(self._made), []
         for path in paths:
-            if made.isdisjoint([path, posixpath.dirname(path)]):
+            if made.isdisjoint(accumulate(path.split("/"), "{}/{}".format)):
                 others.append(path)
             else:
                 self._system.delete(self._path(path), True)

@@ -3,6 +3,9 @@
 Spark writes every batch to a new folder, with a subfolder per partition, and a run ends by adding one
 small manifest that lists the folders of each table. Readers follow the newest manifest, so they never
 see half a run, and a DataFrame that they already hold stays valid. A table has one writer at a time.
+
+The partitions of a table that is merged by key are cut into hash buckets (`buckets`). A merge reads only the
+buckets that its keys fall in, and rewrites only those that hold one of them.
 """
 
 from __future__ import annotations
@@ -12,17 +15,19 @@ import posixpath
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldlake.folders import Files, OwnFolders, materialize, new_folder, scratch_folder
-from fieldlake.functions.names import folder_name
+from fieldlake.functions.names import as_column, folder_name
 from fieldlake.operators.merge import upsert
+from fieldlake.session import together
+from fieldlake.sinks.buckets import BUCKET, bucket_name, bucket_of, buckets_for, folders_for_keys
 
 # Some partitions of a table, given by rows that belong in them or by their `partition_names`.
 Partitions = DataFrame | frozenset[str]
@@ -53,7 +58,7 @@ def _batch_of(folder: str) -> str:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
+    return folder.partition(f"/{_PARTITION}=")[2]
 
 
 @dataclass(frozen=True)
@@ -61,10 +66,11 @@ class StoredTable:
     """A manifest entry.
 
     Attributes:
-        folders: where its rows are; each is a batch, or one partition of a batch.
+        folders: where its rows are; each is a batch, or one partition or bucket of a batch.
         run_id: the run that last changed it.
         partition: the SQL expression that decides a row's partition, if it has any.
         batch_sizes: how many folders each batch was written with.
+        bucket_by: the column whose hash decides a row's bucket: the first of the key that it is merged by.
     """
 
     columns: dict
@@ -72,12 +78,29 @@ class StoredTable:
     run_id: str
     partition: str | None = None
     batch_sizes: dict[str, int] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     @property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
         return StructType.fromJson(self.columns)
 
+    @property
+    def partition_name(self) -> Column:
+        """The name of each row's partition; empty if the table has none."""
+        return folder_name(self.partition) if self.partition else F.lit("")
+
+    def sizes(self, rows: DataFrame) -> dict[str, int]:
+        """How many of some rows belong in each partition."""
+        return dict(map(tuple, rows.groupBy(self.partition_name).count().collect()))
+
+    def folders_for_keys(self, keys: DataFrame) -> list[str]:
+        """The folders whose buckets some keys fall in; all folders if the keys do not decide the bucket."""
+        if self.bucket_by not in keys.columns:
+            return self.folders
+        typed = keys.select(as_column(self.bucket_by).try_cast(self.schema[self.bucket_by].dataType).alias("key"))
+        return folders_for_keys(self.folders, typed, "key")
+
     def folders_for(self, partitions: Partitions) -> list[str]:
         """The folders of some partitions; all folders if the table has no partitions."""
         if not (self.partition and self.folders):
@@ -115,6 +138,11 @@ class Warehouse:
             return None
         return self.scan(name, table, table.folders if partitions is None else table.folders_for(partitions))
 
+    def find_keys(self, name: str, keys: DataFrame) -> DataFrame | None:
+        """Like `find`, for a join with `keys`: only the buckets that they fall in are listed or read."""
+        table = self.tables().get(name)
+        return None if table is None else self.scan(name, table, table.folders_for_keys(keys))
+
     def read(self, name: str, partitions: Partitions | None = None) -> DataFrame:
         """Like `find`, but a missing table is an error."""
         rows = self.find(name, partitions)
@@ -158,11 +186,12 @@ class Warehouse:
         for name in tables if names is None else names:
             live, root = set(tables[name].folders), f"{self.root}/{name}"
             in_use = Counter(map(_batch_of, live))
+            layouts = [f"{_PARTITION}=*", f"{BUCKET}=*/{_PARTITION}=*"] if tables[name].partition else [f"{BUCKET}=*"]
             for batch in self._files.names(f"{root}/{_ANY_BATCH}"):
                 if not in_use[batch]:
                     paths.append(f"{root}/{batch}")
                 elif in_use[batch] < tables[name].batch_sizes.get(batch, 1):
-                    folders = (f"{batch}/{part}" for part in self._files.names(f"{root}/{batch}/{_PARTITION}=*"))
+                    folders = (found for inner in layouts for found in self._files.paths_in(root, f"{batch}/{inner}"))
                     paths += [f"{root}/{folder}" for folder in folders if folder not in live]
         return paths
 
@@ -177,6 +206,9 @@ class Warehouse:
             paths = written.discard_among(paths)
         return paths
 
+    def check_new_table(self, name: str) -> None:
+        """Raise `SchemaRefused` if no table may be created under this name. Here any may."""
+
     @contextmanager
     def publish(self, run_id: str) -> Iterator[Publication]:
         """Make the writes of a block visible when it ends, or remove them if it raises."""
@@ -225,6 +257,14 @@ class Publication:
         self.before = warehouse.tables()
         self.changed: dict[str, StoredTable] = {}
         self.written = OwnFolders(warehouse.spark, warehouse.root)
+        self._observed: list[tuple[str, Observation]] = []
+
+    def rows_written(self) -> dict[str, int]:
+        """How many rows have gone into each table's new files, stored rows that a merge had to rewrite included."""
+        written: Counter[str] = Counter()
+        for name, observation in list(self._observed):
+            written[name] += observation.get["rows"]
+        return dict(written)
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be published."""
@@ -234,12 +274,14 @@ class Publication:
     def create(self, name: str, schema: StructType, partition: str | None = None) -> StoredTable:
         """Declare an empty table if it is missing. A stored table is returned as it is."""
         if self._table(name) is None:
+            self.warehouse.check_new_table(name)
             self.changed[name] = StoredTable(schema.toNullable().jsonValue(), [], self.run_id, partition)
         return self._table(name)
 
     def check_schema(self, name: str, rows: DataFrame) -> None:
         """Refuse a batch that its table, if there is one, cannot take. A batch may lack columns but not add any."""
         if (table := self._table(name)) is None:
+            self.warehouse.check_new_table(name)
             return
         stored = {column.name: column.dataType.simpleString() for column in table.schema}
         if refused := [f"{column} {kind}" for column, kind in rows.dtypes if stored.get(column) != kind]:
@@ -268,20 +310,30 @@ class Publication:
         partition: str | None = None,
         action: str | None = None,
         from_files: bool = False,
+        sizes: Mapping[str, int] | None = None,
     ) -> None:
         """Merge rows by key, as `operators.merge.upsert` does.
 
-        Only folders that hold one of the batch's keys are rewritten, so loading one round costs a scan
-        of the other rounds' keys, not a copy of their rows. A merge reads the batch several times, so the
-        batch is stored first, unless it comes straight `from_files`.
+        A key may move between partitions, so its bucket is searched in all of them, by reading the key columns.
+        Only the folders that hold one of the batch's keys are rewritten. A merge reads the batch several times, so
+        the batch is stored first, unless it comes straight `from_files`.
+
+        Args:
+            sizes: about how many rows each partition has, by its name. By default the batch is counted.
         """
         table = self._target(name, rows, partition)
+        table = replace(table, bucket_by=table.bucket_by or key[0])
         with scratch_folder(self.warehouse.spark) as scratch:
-            if (table.folders or action) and not from_files:
+            if (table.folders or action or sizes is None) and not from_files:
                 rows = materialize(rows, scratch)
-            if (touched := self._folders_holding(name, table, rows, key)) or action:
+            sizes, touched = together(
+                self.warehouse.spark,
+                lambda: table.sizes(rows) if sizes is None else sizes,
+                lambda: self._folders_holding(name, table, rows, key),
+            )
+            if touched or action:
                 rows = upsert(self.warehouse.scan(name, table, touched), rows, key, version=version, action=action)
-            self._write(name, rows, table, instead_of=touched)
+            self._write(name, rows, table, instead_of=touched, sizes=sizes)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that match one of `keys` in all its columns, rewriting only the folders that hold any."""
@@ -291,11 +343,13 @@ class Publication:
             self._write(name, rest, table, instead_of=touched)
 
     def compact(self, name: str, max_folders: int = 1) -> None:
-        """Rewrite each partition that lies in more than `max_folders` folders."""
-        table = self._table(name)
-        spread = Counter(map(_partition_of, table.folders))
+        """Rewrite each partition in which a key may lie in more than `max_folders` folders on average."""
+        table, spread = self._table(name), Counter()
+        for folder in table.folders:
+            spread[_partition_of(folder)] += 1 / bucket_of(folder)[1]
         if scattered := [folder for folder in table.folders if spread[_partition_of(folder)] > max_folders]:
-            self._write(name, self.warehouse.scan(name, table, scattered), table, instead_of=scattered)
+            rows = self.warehouse.scan(name, table, scattered)
+            self._write(name, rows, table, instead_of=scattered, sizes=table.sizes(rows) if table.bucket_by else None)
 
     def _table(self, name: str) -> StoredTable | None:
         return self.changed.get(name) or self.before.get(name)
@@ -306,22 +360,41 @@ class Publication:
 
     def _folders_holding(self, name: str, table: StoredTable, rows: DataFrame, key: Sequence[str]) -> list[str]:
         """At most the folders that the manifest lists, so the result is as small as the manifest."""
-        if not table.folders:
+        keys = rows.select(*map(as_column, key))
+        if not (candidates := table.folders_for_keys(keys)):
             return []
-        levels = 2 if table.partition else 1
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels), "/", levels)
-        stored = self.warehouse.scan(name, table, table.folders).select(*key, folder.alias("_folder"))
-        return [row[0] for row in stored.join(rows, list(key), "left_semi").select("_folder").distinct().collect()]
-
-    def _write(self, name: str, rows: DataFrame, table: StoredTable, instead_of: Sequence[str]) -> DataFrame:
-        path = self.written.new(f"{self.warehouse.root}/{name}/")
-        batch = posixpath.basename(path)
-        if table.partition:
-            rows.withColumn(_PARTITION, folder_name(table.partition)).write.partitionBy(_PARTITION).parquet(path)
-            added = [f"{batch}/{part}" for part in self.written.names(f"{path}/{_PARTITION}=*")]
-        else:
-            rows.write.parquet(path)
-            added = [batch]
+        folder = F.regexp_extract("_metadata.file_path", r"/([0-9a-f]{32}(?:/_\w+=[^/]*)*)/[^/]*$", 1)
+        stored = self.warehouse.scan(name, table, candidates).select(*map(as_column, key), "_metadata")
+        return [row[0] for row in stored.join(keys, list(key), "left_semi").select(folder).distinct().collect()]
+
+    @staticmethod
+    def _levels(table: StoredTable, sizes: Mapping[str, int]) -> dict[str, Column]:
+        """The subfolders of each row, outermost first. A partition never gets fewer buckets than it has."""
+        levels = {_PARTITION: table.partition_name} if table.partition else {}
+        if not table.bucket_by:
+            return levels
+        buckets = Counter({partition: buckets_for(rows) for partition, rows in sizes.items()})
+        for folder in table.folders:
+            buckets[_partition_of(folder)] = max(buckets[_partition_of(folder)], bucket_of(folder)[1])
+        return {BUCKET: bucket_name(table.bucket_by, table.partition_name, buckets), **levels}
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        table: StoredTable,
+        instead_of: Sequence[str],
+        sizes: Mapping[str, int] | None = None,
+    ) -> DataFrame:
+        path, levels = self.written.new(f"{self.warehouse.root}/{name}/"), self._levels(table, sizes or {})
+        (root, batch), observation = posixpath.split(path), Observation()
+        placed = rows.withColumns(levels)
+        if table.bucket_by:
+            # Each bucket then goes to one task, or to a few if it is large, and not to a file from every task.
+            placed = placed.hint("rebalance", *levels)
+        placed.observe(observation, F.count("*").alias("rows")).write.partitionBy(*levels).parquet(path)
+        self._observed.append((name, observation))
+        added = self.written.paths_in(root, "/".join([batch, *(f"{level}=*" for level in levels)]))
         gone = set(instead_of)
         folders = [*(folder for folder in table.folders if folder not in gone), *added]
         sizes = table.batch_sizes | {batch: len(added)}
