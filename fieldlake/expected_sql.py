@@ -31,9 +31,14 @@ def _expanded(sql: str) -> str:
 
 
 def expected_sql(job: str) -> str:
-    """One self-contained SELECT over views that are named like the landing tables."""
+    """A job's statement, `with_terms`."""
     (path,) = _PACKAGE.rglob(f"{job}.sql")
-    statement, needed = f"SELECT * FROM (\n{_expanded(path.read_text('utf-8'))})", []
+    return with_terms(path.read_text("utf-8"))
+
+
+def with_terms(sql: str) -> str:
+    """One self-contained SELECT over views that are named like the landing tables."""
+    statement, needed = f"SELECT * FROM (\n{_expanded(sql)})", []
     for name, body in reversed(_terms("table").items()):
         if re.search(rf"\b{name}\b", " ".join([statement, *needed])):
             needed.insert(0, f"{name} AS MATERIALIZED (\n{_expanded(body)}\n)")

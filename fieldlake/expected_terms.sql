@@ -277,3 +277,20 @@ QUALIFY export_age = min(export_age) OVER (PARTITION BY survey, sheet, concatena
 
 -- table asked_columns: the household columns that each export's form has
 SELECT DISTINCT export_id, @column(header) AS column_name FROM export_headers WHERE sheet = 'households'
+
+-- table loaded_keys: the rows of sound amr, mortality and pharmacy exports, and whether they are fit for gold
+SELECT k.*, m.approved OR (m.status IS NULL AND e.blank_is_approved) AS is_gold
+FROM checked_keys k
+JOIN sound_exports e USING (export_id)
+JOIN checked_keys m ON m.export_id = k.export_id AND m.root = k.root AND m.parent_sheet IS NULL
+WHERE k.survey <> 'coverage'
+
+-- table gold_keys: of those, the row that each gold key ends with
+SELECT * FROM loaded_keys WHERE is_gold
+QUALIFY export_age = max(export_age) OVER (PARTITION BY survey, sheet, root, code)
+
+-- table followed_maps: the map row that each published name follows in each export
+SELECT export_id, m.*
+FROM export_headers h JOIN exports e USING (export_id)
+JOIN maps_in_force m ON m.survey = e.survey AND m.sheet = h.sheet AND m.source_header = h.header
+QUALIFY row_number() OVER (PARTITION BY export_id, m.sheet, db_name ORDER BY map_id DESC) = 1

@@ -14,7 +14,7 @@ ARTEFACT_PREFIX = "Unnamed:"
 # The column in which a row carries the `absent_headers` of its export.
 ABSENT_HEADERS = "_absent_headers"
 
-# The column in which a sheet from a file keeps, as JSON, the cells under headers that have no column of their own.
+# The map from header to cell in which bronze keeps the answers that have no column of their own.
 OTHER_CELLS = "_other_cells"
 
 _LONGEST_FOLDER_NAME = 100

@@ -16,6 +16,7 @@ from fieldlake import __version__
 from fieldlake.functions.casts import TYPES
 from fieldlake.functions.names import column_of
 from fieldlake.functions.recodes import Recode
+from fieldlake.operators.encryption import Cipher
 
 
 def repeated_names(names: Iterable[str]) -> list[str]:
@@ -173,6 +174,10 @@ class Survey:
         upserts_bronze: whether bronze keeps one row per key instead of every delivery.
         needs_every_sheet: whether an export that leaves a gold sheet empty is blocked.
         orphans_per_row: whether a missing parent is logged for each row instead of once per key.
+        standardized: per sheet, the headers whose 1 and 0 are published as `yes` and `no`.
+        private_columns: per sheet, columns that identify people although no identifier is published from them.
+        cipher: what encrypts the identifiers and their sources in every layer; by default they are stored in clear.
+        accepts_new_headers: whether bronze takes columns that it lacks into its map of other cells, or refuses them.
     """
 
     name: str
@@ -187,6 +192,10 @@ class Survey:
     upserts_bronze: bool = False
     needs_every_sheet: bool = False
     orphans_per_row: bool = False
+    standardized: Mapping[Sheet, Sequence[str]] = field(default_factory=dict)
+    private_columns: Mapping[Sheet, Sequence[str]] = field(default_factory=dict)
+    cipher: Cipher | None = None
+    accepts_new_headers: bool = False
 
     def __post_init__(self) -> None:
         for place, sheet in enumerate(self.sheets):
@@ -214,12 +223,14 @@ class Survey:
 
     def key(self, sheet: Sheet) -> tuple[str, ...]:
         """Published names of a sheet's key. The code stays as typed: a cast could merge `1` and `01`."""
-        if sheet.code is None:
-            return ("root_uuid",)
+        return ("root_uuid", self.plain_name(sheet, sheet.code)) if sheet.code else ("root_uuid",)
+
+    def plain_name(self, sheet: Sheet, source: str) -> str:
+        """The name under which a sheet's column is published unchanged."""
         for column in self.fields[sheet]:
-            if column.columns == (sheet.code,) and column.type == "string" and not (column.recode or column.identifier):
-                return "root_uuid", column.name
-        raise ValueError(f"{self.name}: sheet {sheet.name!r} must publish its code {sheet.code!r} as plain text")
+            if column.columns == (source,) and column.type == "string" and not (column.recode or column.identifier):
+                return column.name
+        raise ValueError(f"{self.name}: sheet {sheet.name!r} must publish its column {source!r} as plain text")
 
     def pick(self, sheet: Sheet, *names: str) -> list[Field]:
         """Some of a sheet's fields, in the order asked for."""
@@ -237,6 +248,12 @@ class Survey:
         """Names of the published columns that identify people."""
         return [column.name for column in self.published(sheet) if column.identifier]
 
+    def identifying_columns(self, sheet: Sheet) -> list[str]:
+        """The sheet's own columns that identify people. Those that link rows never count, as they must be joined."""
+        sources = source_columns(column for column in self.fields[sheet] if column.identifier)
+        joined = (*sheet.link_columns, sheet.root, *self.place_codes)
+        return [name for name in dict.fromkeys([*sources, *self.private_columns.get(sheet, ())]) if name not in joined]
+
     def table(self, layer: str, sheet: Sheet) -> str:
         """Name of a sheet's table in one layer, such as `gold/amr_children`."""
         return f"{layer}/{self.table_prefix or self.name}_{sheet.name}"
@@ -244,7 +261,16 @@ class Survey:
     @property
     def issue_table(self) -> str:
         """Name of the table that collects the survey's findings."""
-        return f"issues/{self.table_prefix or self.name}"
+        return self.log_table("issues")
+
+    def log_table(self, kind: str) -> str:
+        """Name of a table about all of the survey's sheets, such as `counts/amr`."""
+        return f"{kind}/{self.table_prefix or self.name}"
+
+    @property
+    def receipt_table(self) -> str:
+        """Name of the table that lists the erased submissions, which all forms of the survey share."""
+        return f"receipts/{self.name}"
 
 
 def source_headers(fields: Iterable[Field]) -> list[str]:

@@ -81,8 +81,9 @@ def cast_failures(cells: DataFrame, by: Sequence[str], types: Iterable[str], *,
     """Per `by`: `failure_count`, `first_row_id`, `first_value` and `value_masked` of the values that misfit.
 
     `cells` has a row per value: `row_id`, `cell_value`, its `data_type` (one of `types`) and
-    `is_identifier`, which hides the value.
+    `is_identifier`, which hides the value. If it has `root_uuid`, that of the first value is given as `first_root`.
     """
+    root = [first_in_file("root_uuid").alias("first_root")] if "root_uuid" in cells.columns else []
     misfit = F.when(F.isnull("cell_value"), False)
     for data_type in sorted(types):
         typed = to_type("cell_value", data_type, truncate=truncate)
@@ -97,6 +98,7 @@ def cast_failures(cells: DataFrame, by: Sequence[str], types: Iterable[str], *,
             F.min("row_id").alias("first_row_id"),
             first_in_file(reported).alias("first_value"),
             F.max("is_identifier").alias("value_masked"),
+            *root,
         )
     )
 

@@ -173,10 +173,10 @@ def long_cells(rows: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()
     return rows.selectExpr(*map(quoted, keep), cells).select(*map(quoted, keep), name, "cell_value")
 
 
-def field_cells(mapped: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def field_cells(mapped: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ()) -> DataFrame:
     """`long_cells` of mapped rows, each with its field's `data_type`, `max_length` and `is_identifier`."""
     column = F.col("column_name")
-    return long_cells(mapped, [field.name for field in fields], ["export_id", "row_id"]).withColumns(
+    return long_cells(mapped, [field.name for field in fields], ["export_id", "row_id", *keep]).withColumns(
         {
             "data_type": look_up(column, {field.name: field.type for field in fields}),
             "max_length": look_up(column, {field.name: field.max_length for field in fields if field.max_length}),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.keys import open_ended_id, root_id, shown
@@ -28,9 +28,14 @@ def with_root(main: DataFrame) -> DataFrame:
     return main.withColumn("root_uuid", root_id("meta_rootuuid", "_uuid"))
 
 
-def with_household_root(repeat: DataFrame, main: DataFrame, *, trust_own: bool = True) -> DataFrame:
-    """Add `root_uuid` to repeat rows: their own copy if they have one, else that of the last matching household."""
-    linked = lookup(repeat, main, TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"))
+def with_household_root(
+    repeat: DataFrame, main: DataFrame, *, trust_own: bool = True, **summaries: Column
+) -> DataFrame:
+    """Add `root_uuid` to repeat rows: their own copy if they have one, else that of the last matching household.
+
+    The same join adds any other `summaries` of the matching households.
+    """
+    linked = lookup(repeat, main, TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"), **summaries)
     if trust_own and _ROOT_COPY in repeat.columns:
         return linked.withColumn("root_uuid", F.coalesce(_ROOT_COPY, "root_uuid"))
     return linked
@@ -64,11 +69,13 @@ def summarize_repairs(repaired: DataFrame, sheet: Sheet, examples: int = 5) -> D
     return totals_with_examples(per_repair, ["export_id"], totals, value="repair", limit=examples, separator="; ")
 
 
-def link_to_main(repeat: DataFrame, sheet: Sheet, parents: DataFrame, main: DataFrame) -> DataFrame:
+def link_to_main(
+    repeat: DataFrame, sheet: Sheet, parents: DataFrame, main: DataFrame, **summaries: Column
+) -> DataFrame:
     """Give a repeat's cleaned rows their root and, if the sheet asks for that, their repaired parent code."""
     if sheet.repairs_parent_code:
         repeat = repair_parent_code(repeat, parents, sheet)
-    return with_household_root(repeat, main, trust_own=sheet.own_root)
+    return with_household_root(repeat, main, trust_own=sheet.own_root, **summaries)
 
 
 def _keys_of(sheet: Sheet, rows: DataFrame, root_columns: Sequence[str] = ("root_uuid",)) -> DataFrame:

@@ -65,10 +65,14 @@ def last_in_file(value: Column | str) -> Column:
     return F.max_by(value, "row_id")
 
 
+def constant_rows(rows: Sequence[Mapping], schema: str) -> Column:
+    """A generator that gives every row a copy of some declarations, such as a list of columns."""
+    return F.inline(F.from_json(F.lit(json.dumps(rows)), ArrayType(StructType.fromDDL(schema))))
+
+
 def constant_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """Declarations, such as a list of columns, as a table to join with. It lives in the plan and needs no Python."""
-    shape = ArrayType(StructType.fromDDL(schema))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), shape)))
+    """Declarations as a table to join with. It lives in the plan and needs no Python."""
+    return spark.range(1, numPartitions=1).select(constant_rows(rows, schema))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -19,10 +19,10 @@ from fieldlake.operators.checks import cast_failures, empty_sheets, key_defects
 from fieldlake.operators.columns import field_cells, long_cells, map_fields
 from fieldlake.operators.hierarchy import SAME_ROOT, stack_keys, summarize_repairs
 from fieldlake.operators.issues import as_findings
-from fieldlake.operators.joins import constant_table, lookup, stack_sheets, union_all
+from fieldlake.operators.joins import constant_rows, constant_table, lookup, stack_sheets, union_all
 from fieldlake.operators.profile import value_counts
 from fieldlake.operators.ranking import repeat_rows
-from fieldlake.plans.loads.layers import EXPORT_CONTEXT, EXPORT_LABELS
+from fieldlake.plans.loads.layers import EXPORT_CONTEXT, EXPORT_LABELS, answers_of
 
 _KEY_ISSUES = {
     "blank_key": "The row's root or code is blank",
@@ -45,22 +45,6 @@ def key_findings(keys: DataFrame, approved_main: DataFrame, survey: Survey) -> D
     )
 
 
-def delivered_rows(linked: Mapping[Sheet, DataFrame], exports: DataFrame) -> DataFrame:
-    """`all_rows` and `gold_rows` per export and sheet, zeros included."""
-    groups = {}
-    for sheet, rows in linked.items():
-        # One approved submission takes all main rows with its root into gold.
-        alike = rows.groupBy("export_id", "_approved" if sheet.parent else "root_uuid")
-        counted = alike.agg(F.count("*").alias("all_rows"), F.max("_approved").alias("passes"))
-        groups[sheet.name] = counted.selectExpr("export_id", "all_rows", "if(passes, all_rows, 0) AS gold_rows")
-    expected = exports.select("export_id", F.explode(F.lit(list(groups))).alias("sheet"))
-    return (
-        union_all([stack_sheets(groups), expected])
-        .groupBy("export_id", "sheet")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("all_rows", "gold_rows")))
-    )
-
-
 def _empty_gold_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame) -> DataFrame:
     empty = empty_sheets({sheet: rows.where("_approved") for sheet, rows in linked.items()}, exports)
     return as_findings(empty, layer="gold", check_type="empty_gold", blocking=True, issue="No row is approved")
@@ -116,18 +100,28 @@ def mapping_findings(exports: DataFrame, survey: Survey) -> DataFrame:
     return missing.unionByName(_unverified_findings(exports, unverified)) if unverified else missing
 
 
+def _unstandardized_findings(exports: DataFrame, survey: Survey) -> DataFrame:
+    named = [{"sheet": sheet.name, "column_name": name} for sheet, own in survey.standardized.items() for name in own]
+    asked = exports.select("export_id", "sheets", constant_rows(named, "sheet STRING, column_name STRING"))
+    lacking = asked.where(~F.array_contains(sheet_headers("sheets", F.col("sheet")), F.col("column_name")))
+    issue = "A rule standardises this header, but the export lacks it"
+    return as_findings(lacking, layer="silver", check_type="standardized_header_missing", issue=issue)
+
+
 def _type_findings(linked: Mapping[Sheet, DataFrame], survey: Survey) -> DataFrame:
     cells, types = {}, set()
     for sheet, rows in linked.items():
         typed = [field for field in survey.fields[sheet] if field.type != "string"]
         types.update(field.type for field in typed)
-        cells[sheet.name] = field_cells(map_fields(rows.where("_approved"), typed, ["export_id", "row_id"]), typed)
+        mapped = map_fields(answers_of(rows.where("_approved"), sheet, survey), typed, [*SAME_ROOT, "row_id"])
+        cells[sheet.name] = field_cells(mapped, typed, ["root_uuid"])
     by = ["export_id", "sheet", "column_name", "data_type"]
     return as_findings(
         cast_failures(stack_sheets(cells), by, types, truncate=survey.truncates_numbers),
         layer="gold",
         check_type="type",
         row_id=F.col("first_row_id"),
+        row_key=F.col("first_root"),
         row_count=F.col("failure_count"),
         cell_value=F.col("first_value"),
         issue=F.concat(F.lit("Loaded as null, because the type is "), "data_type"),
@@ -172,6 +166,8 @@ def warning_findings(linked: Mapping[Sheet, DataFrame], exports: DataFrame, surv
     """Everything else that the data team should know about the exports, blocked or not."""
     findings = [mapping_findings(exports, survey), _type_findings(linked, survey)]
     findings += [_repair_findings(linked[sheet], sheet) for sheet in survey.sheets if sheet.repairs_parent_code]
+    if survey.standardized:
+        findings.append(_unstandardized_findings(exports, survey))
     if survey.place_codes:
         findings.append(unknown_code_findings(linked[survey.main], survey.main, survey.place_codes))
     return union_all(findings)

@@ -10,26 +10,29 @@ Linking does all the joins. Every layer is then a plain projection of the linked
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize
-from fieldlake.functions.names import ABSENT_HEADERS, absent_headers
+from fieldlake.functions.names import ABSENT_HEADERS, OTHER_CELLS, absent_headers, as_column, column_of
+from fieldlake.functions.recodes import flags
 from fieldlake.functions.text import holds
-from fieldlake.model import Approval, Run, Sheet, Survey, source_columns, source_headers
+from fieldlake.model import Approval, Field, Options, Run, Sheet, Survey, source_columns, source_headers
 from fieldlake.operators.approval import is_approved
 from fieldlake.operators.columns import (
     cast_fields,
     drop_like,
-    map_fields,
     map_sheet,
     names_like,
+    normalize_blanks,
     require_columns,
     separate_identifiers,
     stamp_lineage,
+    text_columns,
 )
 from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_to_main, with_root
 from fieldlake.operators.joins import first_in_file, lookup
@@ -47,11 +50,56 @@ ORIGIN = (*EXPORT_AGE, "round_name")
 # The approved, typed rows of a sheet, before they are parted into gold and restricted.
 TYPED = "typed"
 
-_LINKS = ("root_uuid", "_approved", "_household", "_structural_code", ABSENT_HEADERS)
+# What tells the stored rows of all surveys apart.
+ROW_IDENTITY = ("survey", "sheet", "root_uuid", "row_code")
+
+_LINKS = ("root_uuid", "_approved", "_matched", "_household", "_structural_code", ABSENT_HEADERS)
+
+# The columns that a load adds to a sheet for good or for a moment, as shell-style patterns.
+_RESERVED = (
+    *("row_id", "export_id", OTHER_CELLS, *EXPORT_CONTEXT, *EXPORT_LABELS, *_LINKS, AS_SENT + "*", LISTED + "*"),
+    *"_run_id _ingested_at _source_* _pipeline_version _part _bucket _version _folder _metadata".split(),
+    *"_book_* _cleaned _key _key_hash _labels _place _right_* _row _stored".split(),
+)
 
 Store = Callable[[str, DataFrame], DataFrame]
 
 
+def is_reserved(column: str) -> bool:
+    """Whether a load needs this column name for itself, so that no question can have it."""
+    return any(fnmatchcase(column, pattern) for pattern in _RESERVED)
+
+
+def row_identity(survey: Survey, sheet: Sheet, *, bronze: bool = False) -> list[Column]:
+    """The `ROW_IDENTITY` of a sheet's stored rows. The code is empty on a main sheet."""
+    root, code = (sheet.root, sheet.code) if bronze else ("root_uuid", survey.key(sheet)[-1])
+    values = F.lit(survey.name), F.lit(sheet.name), as_column(root), as_column(code) if sheet.code else F.lit("")
+    return [value.alias(name) for name, value in zip(ROW_IDENTITY, values)]
+
+
+def answers_of(linked: DataFrame, sheet: Sheet, survey: Survey) -> DataFrame:
+    """A linked sheet as its fields read it: decrypted, and with the standardised 1 and 0 as `yes` and `no`."""
+    rows, as_words = survey.cipher.decrypt(linked) if survey.cipher else linked, flags("yes", "no")
+    names = set(map(column_of, survey.standardized.get(sheet, ()))).difference(sheet.link_columns)
+    if not names:
+        return rows
+    return rows.withColumns({name: as_words(as_column(name)) for name in text_columns(rows) if name in names})
+
+
+def _published_text(
+    linked: DataFrame,
+    sheet: Sheet,
+    survey: Survey,
+    fields: Sequence[Field],
+    options: Sequence[Options],
+    keep: Sequence[Column | str],
+) -> DataFrame:
+    """`map_sheet` in one projection, which encrypted identifiers both enter and leave encrypted."""
+    mapped = map_sheet(answers_of(linked, sheet, survey), fields, options, keep)
+    identifiers = [field.name for field in fields if field.identifier]
+    return survey.cipher.encrypt(mapped, identifiers) if survey.cipher else mapped
+
+
 def labels_of(landing: Landing, main: Sheet) -> DataFrame:
     """`export_labels` of the chosen exports. Store them before a join, so that the optimizer sees their size."""
     rows = landing.rows(main, "states", "unique_code", context=["round_name"])
@@ -72,7 +120,8 @@ def stored_in(folder: str) -> Store:
 def link_survey(landing: Landing, survey: Survey, store: Store, *, for_checks: bool = False) -> dict[Sheet, DataFrame]:
     """Clean and decode a survey's sheets, tie every row to its submission, and return the sheets as stored.
 
-    Each row gets `root_uuid` and `_approved`; repeat rows get their inherited fields as `_household`.
+    Each row gets `root_uuid` and `_approved`; repeat rows get their inherited fields as `_household`, and
+    whether they were submitted with an approved household as `_matched`.
 
     Args:
         store: writes a table under a name and reads it back. The main sheet goes first, so that the
@@ -87,13 +136,13 @@ def link_survey(landing: Landing, survey: Survey, store: Store, *, for_checks: b
     main, *repeats = together(landing.spark, link_main, *(partial(clean, sheet) for sheet in survey.repeats))
     sheets = dict(zip(survey.sheets, [main, *repeats]))
     inherited = [] if for_checks else survey.pick(survey.main, *survey.inherited)
-    households = map_fields(main, inherited, [*SAME_ROOT, "row_id", "_approved"])
+    households = _published_text(main, survey.main, survey, inherited, (), [*SAME_ROOT, "row_id", "_approved"])
     summaries = {"_approved": F.max("_approved")}
     if inherited:
         summaries["_household"] = first_in_file(F.struct(*survey.inherited))
 
     def link_repeat(sheet: Sheet) -> DataFrame:
-        rows = link_to_main(sheets[sheet], sheet, sheets[sheet.parent], main)
+        rows = link_to_main(sheets[sheet], sheet, sheets[sheet.parent], main, _matched=F.max("_approved"))
         passes = holds(F.col("_approved"))
         if survey.approval is Approval.CASCADE:
             passes &= is_approved(sheet)
@@ -110,8 +159,16 @@ def _cleaned_sheet(landing: Landing, survey: Survey, sheet: Sheet, for_checks: b
     essential = [name for name in sheet.link_columns if name not in optional]
     require_columns(landing.table(sheet.name), essential, f"key or status columns of {sheet.name}")
     typed = source_columns(field for field in survey.fields[sheet] if field.type != "string")
-    wanted = {*sheet.link_columns, *survey.place_codes, *typed} if for_checks else None
-    return landing.rows(sheet, *landing.questions(sheet, among=wanted), context=sheet_context(sheet, survey))
+    checked = {*sheet.link_columns, *survey.place_codes, *typed, *map(column_of, survey.standardized.get(sheet, ()))}
+    columns = landing.questions(sheet, among=checked if for_checks else None)
+    if OTHER_CELLS in landing.table(sheet.name).columns and not for_checks:
+        columns.append(OTHER_CELLS)
+
+    def encrypt(rows: DataFrame) -> DataFrame:
+        private = survey.identifying_columns(sheet)
+        return survey.cipher.encrypt(normalize_blanks(rows, private), private)
+
+    return landing.rows(sheet, *columns, context=sheet_context(sheet, survey), at_scan=survey.cipher and encrypt)
 
 
 def _linked_main(rows: DataFrame, landing: Landing, survey: Survey, store: Store) -> DataFrame:
@@ -127,23 +184,37 @@ def to_bronze(linked: DataFrame, sheet: Sheet, run: Run, *, as_sent: bool = True
     """The sheet's own columns, with the root filled in and lineage. With `as_sent`, decoding and repairs are undone."""
     originals = {name.removeprefix(AS_SENT): F.col(name) for name in names_like(linked, AS_SENT + "*") if as_sent}
     stamped = stamp_lineage(linked, run, F.col("form_code")).withColumns({sheet.root: F.col("root_uuid"), **originals})
+    if OTHER_CELLS not in linked.columns:
+        stamped = stamped.withColumn(OTHER_CELLS, F.lit(None).cast("map<string, string>"))
     added = set(EXPORT_CONTEXT + EXPORT_LABELS + _LINKS).difference(ORIGIN)
     return drop_like(stamped, *added, AS_SENT + "*", LISTED + "*")
 
 
+def fit_bronze(bronze: DataFrame, stored: Collection[str], sheet: Sheet, survey: Survey) -> DataFrame:
+    """Move the filled cells of text columns that the `stored` table lacks into `OTHER_CELLS`."""
+    if not (new := [name for name in text_columns(bronze) if name not in stored]):
+        return bronze
+    headers = {column_of(header): header for header in source_headers(survey.fields[sheet])}
+    cells = F.map_from_arrays(F.lit([headers.get(name, name) for name in new]), F.array(*map(as_column, new)))
+    filled = F.map_filter(cells, lambda _, cell: cell.isNotNull())
+    others = F.coalesce(F.map_concat(OTHER_CELLS, filled), F.when(F.size(filled) > 0, filled))
+    return bronze.withColumn(OTHER_CELLS, others).drop(*new)
+
+
 def to_silver(linked: DataFrame, sheet: Sheet, survey: Survey, run: Run) -> DataFrame:
     """The published columns as text. `_approved` is carried along for `to_typed` and is not stored."""
     inherited = survey.inherited if sheet.parent else ()
     own = [field for field in survey.fields[sheet] if field.name not in inherited]
     lineage = ["root_uuid", *ORIGIN, F.lit(run.run_id).alias("_run_id"), "_approved"]
     from_household = [F.col("_household")[name].alias(name) for name in inherited]
-    return map_sheet(linked, own, survey.options.get(sheet, ()), [*lineage, *from_household])
+    return _published_text(linked, sheet, survey, own, survey.options.get(sheet, ()), [*lineage, *from_household])
 
 
 def to_typed(silver: DataFrame, sheet: Sheet, survey: Survey) -> DataFrame:
-    """The approved silver rows in their declared types, still with their identifiers."""
+    """The approved silver rows in their declared types, still with their identifiers. Encrypted ones stay text."""
     approved = silver.where("_approved").drop("_approved")
-    return cast_fields(approved, survey.published(sheet), truncate=survey.truncates_numbers)
+    fields = [field for field in survey.published(sheet) if not (field.identifier and survey.cipher)]
+    return cast_fields(approved, fields, truncate=survey.truncates_numbers)
 
 
 def to_gold(typed: DataFrame, sheet: Sheet, survey: Survey) -> dict[str, DataFrame]:

@@ -11,12 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, materialize_all, scratch_folder
+from fieldlake.folders import materialize, materialize_all, scratch_folder, store
+from fieldlake.functions.names import folder_name
 from fieldlake.model import Run, Sheet, Survey
+from fieldlake.operators.hierarchy import SAME_ROOT
 from fieldlake.operators.issues import blocked_exports, stamp_findings
+from fieldlake.operators.joins import join_on, stack_sheets
 from fieldlake.operators.ranking import last_per_key
-from fieldlake.plans.loads.gate import blocking_findings, delivered_rows, warning_findings
-from fieldlake.plans.loads.layers import TYPED, link_survey, stored_in, to_gold, to_layers
+from fieldlake.plans.loads.changes import compare_with_silver, count_deliveries
+from fieldlake.plans.loads.counts import COUNT_KEY, FIT_FOR_GOLD, ObservedStore, step_counts
+from fieldlake.plans.loads.gate import blocking_findings, warning_findings
+from fieldlake.plans.loads.layers import TYPED, fit_bronze, link_survey, stored_in, to_gold, to_layers
 from fieldlake.session import together
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Publication, Warehouse
@@ -32,6 +37,8 @@ BY_ROUND = "round_name"
 # Per sheet, its rows as `layers.to_layers` gives them.
 Batch = Mapping[Sheet, Mapping[str, DataFrame]]
 
+_log_written = partial(log.info, "Wrote %s")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -41,11 +48,19 @@ class LoadReport:
         findings: blocking findings and warnings, in the schema of `operators.issues`.
         row_counts: `row_count` per `export_id`, `sheet` and `layer`, and whether the export `would_load`.
         folder: where the run left its reports, among them the findings as CSV.
+        counts: what each step did to each export, as `counts.step_counts` gives it.
+        totals: the same for all exports together, as observed while the sheets were linked.
+        rows_written: by merged table, the rows that went into new files. That is what the merge cost.
+        deliveries: with `only_changed`, `roots_delivered` and `roots_skipped` for each export that passed.
     """
 
     findings: DataFrame
     row_counts: DataFrame
     folder: str
+    counts: DataFrame
+    totals: Mapping[tuple[str, str, str], tuple[int, int]]
+    rows_written: Mapping[str, int]
+    deliveries: DataFrame | None
 
 
 def load_survey(
@@ -56,6 +71,9 @@ def load_survey(
     *,
     rounds: Sequence[str] | None = None,
     dry_run: bool = False,
+    only_changed: bool = False,
+    keep_newer: bool = True,
+    on_written: Callable[[str], None] = _log_written,
     earlier_findings: DataFrame | None = None,
     publication: Publication | None = None,
 ) -> LoadReport:
@@ -64,16 +82,21 @@ def load_survey(
     The tables end as if the exports had been loaded one by one, oldest first, but all are handled in
     one pass: each key takes the row of the newest export that passed the gate. Findings are logged
     for blocked exports too. The upserted tables are committed last, so a failure anywhere leaves them as
-    they were. A dry run makes the same checks and writes only to the run's folder.
+    they were. A dry run makes the same checks and writes only to the run's folder. Submissions that have been
+    erased from this warehouse are passed over.
 
     Args:
         survey: the column maps and policies. `sources.field_maps.with_maps` takes the maps from a table.
+        only_changed: merge only the submissions that silver lacks, or holds with another uuid or status. Whole
+            exports are still checked and kept in bronze, and all other stored rows keep their run id.
+        keep_newer, on_written: as for `write_layers`.
         earlier_findings: what the caller's own checks found. They are logged and gate like the others.
         publication: one that the caller will commit, so that several loads become visible together.
     """
     spark, chosen, folder = landing.spark, landing.of(survey, rounds), warehouse.run_folder(run.run_id)
     with scratch_folder(spark) as scratch:
-        linked = link_survey(chosen, survey, stored_in(scratch), for_checks=dry_run)
+        observed = ObservedStore(stored_in(scratch), survey)
+        linked = without_erased(link_survey(chosen, survey, observed, for_checks=dry_run), survey, warehouse)
 
         def check() -> DataFrame:
             found = blocking_findings(linked, chosen.exports, survey)
@@ -82,8 +105,12 @@ def load_survey(
         def shape() -> Batch:
             return {} if dry_run else {sheet: to_layers(rows, sheet, survey, run) for sheet, rows in linked.items()}
 
-        # Only the gate runs here. The layers and warnings are planned meanwhile, and run after it.
-        gate, batch, warnings = together(spark, check, shape, partial(warning_findings, linked, chosen.exports, survey))
+        def measure() -> dict[Sheet, dict[str, int]]:
+            return {} if dry_run else _round_sizes(linked)
+
+        # Only the first two run here. The layers and warnings are planned meanwhile, and run after it.
+        warn = partial(warning_findings, linked, chosen.exports, survey)
+        gate, sizes, batch, warnings = together(spark, check, measure, shape, warn)
 
         def log_findings() -> DataFrame:
             found = stamp_findings(gate.unionByName(warnings), run)
@@ -91,27 +118,52 @@ def load_survey(
             write_review_files(stored, f"{folder}/findings")
             return stored
 
+        def keep_counts() -> DataFrame:
+            counted = step_counts(linked, chosen.exports, survey, blocked_exports(gate))
+            stored = store(stamp_findings(counted, run), f"{folder}/counts")
+            if not dry_run:
+                layers.upsert(survey.log_table("counts"), stored, ["_run_id", *COUNT_KEY], from_files=True, sizes={})
+            return stored
+
+        def write() -> DataFrame | None:
+            passed, deliveries = chosen.without(blocked_exports(gate)), None
+            rows = batch_of(passed, batch)
+            if only_changed and rows:
+                compared = compare_with_silver(rows[survey.main]["silver"], survey, warehouse, keep_newer)
+                sightings = materialize(compared, scratch)
+                deliveries = store(count_deliveries(sightings, passed.exports), f"{folder}/deliveries")
+                rows = _delivered(rows, sightings.where("delivered"))
+            write_layers(rows, survey, layers, keep_newer=keep_newer, on_written=on_written, sizes=sizes)
+            return deliveries
+
         with nullcontext(publication) if publication else warehouse.publish(run.run_id) as layers:
-            findings, delivered, _ = together(
-                spark,
-                log_findings,
-                lambda: materialize(delivered_rows(linked, chosen.exports), folder),
-                lambda: write_layers(batch_of(chosen.without(blocked_exports(gate)), batch), survey, layers),
-            )
-    return LoadReport(findings, _row_counts(delivered, blocked_exports(findings), survey), folder)
+            findings, counts, deliveries = together(spark, log_findings, keep_counts, write)
+    own = {survey.table(layer, sheet) for layer in LAYERS for sheet in survey.sheets}
+    written = {table: rows for table, rows in layers.rows_written().items() if table in own}
+    row_counts = _row_counts(counts, blocked_exports(findings), survey)
+    return LoadReport(findings, row_counts, folder, counts, observed.totals(), written, deliveries)
+
+
+def without_erased(linked: Mapping[Sheet, DataFrame], survey: Survey, warehouse: Warehouse) -> dict[Sheet, DataFrame]:
+    """Linked sheets without the submissions that the warehouse has an erasure receipt for."""
+    if (receipts := warehouse.find(survey.receipt_table)) is None:
+        return dict(linked)
+    erased = receipts.select("root_uuid").distinct()
+    return {sheet: join_on(rows, erased, ["root_uuid"], "left_anti") for sheet, rows in linked.items()}
 
 
-def _row_counts(delivered: DataFrame, blocked: DataFrame, survey: Survey) -> DataFrame:
+def _row_counts(counts: DataFrame, blocked: DataFrame, survey: Survey) -> DataFrame:
     layer, restricted = F.col("layer"), [sheet.name for sheet in survey.sheets if survey.identifiers(sheet)]
     return (
-        delivered.join(blocked.withColumn("blocked", F.lit(True)), "export_id", "left")
+        counts.where(F.col("measure") == FIT_FOR_GOLD)
+        .join(blocked.withColumn("blocked", F.lit(True)), "export_id", "left")
         .withColumn("layer", F.explode(F.lit(list(LAYERS))))
         .where((layer != "restricted") | F.col("sheet").isin(restricted))
         .selectExpr(
             "export_id",
             "sheet",
             "layer",
-            "if(layer IN ('bronze', 'silver'), all_rows, gold_rows) AS row_count",
+            "if(layer IN ('bronze', 'silver'), rows_in, rows_hit) AS row_count",
             "blocked IS NULL AS would_load",
         )
     )
@@ -124,6 +176,23 @@ def batch_of(landing: Landing, batch: Batch) -> Batch:
     }
 
 
+def _delivered(batch: Batch, roots: DataFrame) -> Batch:
+    """A batch with only some submissions of its exports, except in bronze."""
+
+    def narrow(layer: str, rows: DataFrame) -> DataFrame:
+        return rows if layer == "bronze" else join_on(rows, roots, SAME_ROOT, "left_semi")
+
+    return {sheet: {layer: narrow(layer, rows) for layer, rows in layers.items()} for sheet, layers in batch.items()}
+
+
+def _round_sizes(linked: Mapping[Sheet, DataFrame]) -> dict[Sheet, dict[str, int]]:
+    """The rows of each sheet by partition. An export holds its whole round, so the largest one says how many."""
+    rounds = {sheet.name: rows.select("export_id", BY_ROUND) for sheet, rows in linked.items()}
+    counted = stack_sheets(rounds).groupBy("sheet", "export_id", BY_ROUND).count()
+    largest = counted.groupBy("sheet", folder_name(BY_ROUND)).max("count").collect()
+    return {sheet: {part: rows for name, part, rows in largest if name == sheet.name} for sheet in linked}
+
+
 def _sheets_of(batch: Batch, layer: str) -> dict[Sheet, DataFrame]:
     return {sheet: layers[layer] for sheet, layers in batch.items() if layer in layers}
 
@@ -134,7 +203,8 @@ def write_layers(
     publication: Publication,
     *,
     keep_newer: bool = True,
-    on_written: Callable[[str], None] = partial(log.info, "Wrote %s"),
+    on_written: Callable[[str], None] = _log_written,
+    sizes: Mapping[Sheet, Mapping[str, int]] | None = None,
 ) -> None:
     """Write a batch into a publication. Layers are written side by side, and within each, parents first.
 
@@ -144,7 +214,9 @@ def write_layers(
     Args:
         keep_newer: whether a stored row stays if it came from a newer export than the batch's row.
         on_written: called with each table's name once its rows are written.
+        sizes: each sheet's rows by partition, which decide its buckets. By default they are counted here.
     """
+    sizes = _round_sizes(_sheets_of(batch, "silver")) if sizes is None else sizes
     warehouse, version = publication.warehouse, EXPORT_AGE if keep_newer else ()
 
     def key_of(layer: str, sheet: Sheet) -> Sequence[str]:
@@ -157,7 +229,7 @@ def write_layers(
     def upsert(layer: str, sheets: Mapping[Sheet, DataFrame], from_files: bool = False) -> None:
         for sheet, rows in sheets.items():
             table, key = survey.table(layer, sheet), key_of(layer, sheet)
-            publication.upsert(table, rows, key, version, partition=BY_ROUND, from_files=from_files)
+            publication.upsert(table, rows, key, version, partition=BY_ROUND, from_files=from_files, sizes=sizes[sheet])
             on_written(table)
 
     def append_bronze() -> None:
@@ -173,8 +245,14 @@ def write_layers(
             write = partial(upsert, from_files=True)
             together(warehouse.spark, *(partial(write, layer, _sheets_of(parted, layer)) for layer in LAYERS[2:]))
 
+    def fitted(bronze: DataFrame, sheet: Sheet) -> DataFrame:
+        stored = publication.before.get(survey.table("bronze", sheet))
+        return fit_bronze(bronze, stored.schema.names, sheet, survey) if stored else bronze
+
+    if survey.accepts_new_headers:
+        batch = {sheet: {**layers, "bronze": fitted(layers["bronze"], sheet)} for sheet, layers in batch.items()}
     for sheet, layers in batch.items():
-        parted = to_gold(layers[TYPED], sheet, survey) if TYPED in layers and publication.before else {}
+        parted = to_gold(layers[TYPED], sheet, survey) if TYPED in layers else {}
         for layer, rows in {**layers, **parted}.items():
             publication.check_schema(survey.table(layer, sheet), rows)
     write_bronze = (lambda: upsert("bronze", newest("bronze"))) if survey.upserts_bronze else append_bronze

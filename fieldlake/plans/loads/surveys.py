@@ -16,14 +16,17 @@ from fieldlake.operators.hierarchy import with_root
 from fieldlake.operators.issues import MASK, stamp_findings, summarize_findings
 from fieldlake.operators.joins import union_all
 from fieldlake.operators.ranking import last_per_key
+from fieldlake.plans.loads.counts import COUNT_KEY, FIT_FOR_GOLD
 from fieldlake.plans.loads.gate import key_findings
 from fieldlake.plans.loads.layers import EXPORT_CONTEXT, ORIGIN, to_gold, to_silver, to_typed
 from fieldlake.plans.loads.load import load_survey
+from fieldlake.plans.quality.skip_logic import RULED_SHEETS
 from fieldlake.session import together
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.field_maps import with_maps
 from fieldlake.sources.landing import Landing
+from fieldlake.sources.rule_sheet import with_standardization
 from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.mortality import MORTALITY
@@ -63,6 +66,19 @@ def coverage_layered_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_gold(spark, data_dir, COVERAGE, TREATMENTS, columns)
 
 
+def coverage_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the coverage survey under the rule sheet's standardisation, and return the load's own account.
+
+    Per export, stopped ones included, and sheet: the rows that each step examined, and those that it `decoded`,
+    found `approved`, `matched` to an approved household, `standardized` and `loaded`.
+    """
+    landing, warehouse = Landing.at(spark, data_dir), Warehouse.fresh(spark)
+    survey = with_standardization(COVERAGE, landing.table("rule_sentences"), RULED_SHEETS)
+    load_survey(landing, survey, warehouse, Run())
+    steps = warehouse.read(survey.log_table("counts")).where(F.col("measure") != FIT_FOR_GOLD)
+    return steps.select(*COUNT_KEY, "rows_in", "rows_hit")
+
+
 def layered_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check three surveys without loading them, and report the rows that each export would hand to each table."""
     check = partial(load_survey, Landing.at(spark, data_dir), warehouse=Warehouse.fresh(spark), run=Run(), dry_run=True)

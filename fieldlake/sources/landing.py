@@ -51,6 +51,8 @@ SCHEMAS = {
 # Up to this many chosen exports reach the sheet scans as a list. More reach them as a range, and are then joined.
 MAX_PUSHED_EXPORTS = 1_000
 
+Step = Callable[[DataFrame], DataFrame]
+
 _IN_ROUND = "OVER (PARTITION BY round_name ORDER BY exported_at, export_id)"
 
 
@@ -190,9 +192,13 @@ class Landing:
         """The text columns that a sheet has, or those of them that are `among` some names."""
         return [name for name in text_columns(self.table(sheet.name)) if among is None or name in among]
 
-    def raw_cells(self, sheet: Sheet, *columns: str) -> DataFrame:
-        """`row_id`, `export_id` and the untouched `columns` of every row, without consulting the exports."""
-        return select_spread(self.table(sheet.name), ["row_id", "export_id", *dict.fromkeys(columns)], by="row_id")
+    def raw_cells(self, sheet: Sheet, *columns: str, at_scan: Step | None = None) -> DataFrame:
+        """`row_id`, `export_id` and the untouched `columns` of every row, without consulting the exports.
+
+        `at_scan` changes the rows as they are read, before any of them is shuffled.
+        """
+        table = at_scan(self.table(sheet.name)) if at_scan else self.table(sheet.name)
+        return select_spread(table, ["row_id", "export_id", *dict.fromkeys(columns)], by="row_id")
 
     def cells(self, sheet: Sheet, *columns: str) -> DataFrame:
         """`raw_cells`, cleaned."""
@@ -202,9 +208,16 @@ class Landing:
         """`raw_cells` with one row per cell: `export_id`, `column_name` and `cell_value`."""
         return long_cells(self.raw_cells(sheet, *columns), columns, ["export_id"])
 
-    def rows(self, sheet: Sheet, *columns: str, context: Sequence[Column | str] = (), raw: bool = False) -> DataFrame:
+    def rows(
+        self,
+        sheet: Sheet,
+        *columns: str,
+        context: Sequence[Column | str] = (),
+        raw: bool = False,
+        at_scan: Step | None = None,
+    ) -> DataFrame:
         """The `cells` of the chosen exports whose survey has the sheet, with the `context` taken from `exports`."""
-        rows = self.keep(self.raw_cells(sheet, *columns), sheet)
+        rows = self.keep(self.raw_cells(sheet, *columns, at_scan=at_scan), sheet)
         if context:
             rows = rows.join(self._all_exports.select("export_id", *context), "export_id")
         return rows if raw else normalize_blanks(rows, columns)

@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from operator import or_
 
@@ -29,12 +29,15 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.names import ABSENT_HEADERS, absent_headers, as_column, column_of
 from fieldlake.functions.recodes import flags, look_up
-from fieldlake.functions.text import WHITE_SPACE, clean
+from fieldlake.functions.text import WHITE_SPACE, clean, matches
+from fieldlake.model import Survey
 from fieldlake.operators.columns import text_columns
+from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.rules import (
     ANSWERED,
     BLANK,
     DIGITS,
+    NOT_YES_NO,
     Condition,
     Problem,
     Rule,
@@ -65,6 +68,7 @@ _WORDINGS = {
     rf"{_TARGETS} (?:must|should) be blank if (?P<has>{_HAS})": (ANSWERED,),
     rf"{_TARGETS} must be blank (?P<unless>except) if (?P<has>{_HAS})": (ANSWERED,),
 }
+_BETWEEN_CLAUSES = r" else |\. (?=if )"
 _ANY_CASE = re.IGNORECASE | re.ASCII
 
 
@@ -108,7 +112,7 @@ class SheetRules:
             self.rules.append(yes_no(rule_id, self._name_of(sentence)))
         elif check_type == "completeness":
             spaced = re.sub(f"[{WHITE_SPACE}]+", " ", sentence)
-            self._add_clauses(rule_id, re.split(r" else |\. (?=if )", spaced, flags=_ANY_CASE))
+            self._add_clauses(rule_id, re.split(_BETWEEN_CLAUSES, spaced, flags=_ANY_CASE))
         else:
             self.unreadable.append((rule_id, sentence))
 
@@ -150,6 +154,47 @@ class SheetRules:
             self.rules.append(Rule(rule_id, (target,), (problem,), when))
 
 
+def _clause_reading(wording: str) -> Column:
+    """The `targets`, `problems` and `causes` of a row's `clause`; null unless it fits the wording."""
+    pattern, groups = "(?i)" + wording.replace("(?P<", "(?<"), re.compile(wording).groupindex
+
+    def part(name: str) -> Column:
+        return F.regexp_extract("clause", rf"\A(?:{pattern})\z", groups[name])
+
+    def cause(header: Column, test: str, operand: Column) -> Column:
+        return F.struct(header.alias("header"), F.lit(test).alias("test"), operand.alias("operand"))
+
+    def choice(header: Column, value: Column) -> Column:
+        return cause(header, "lacks" if "unless" in groups else "has", F.lower(F.translate(value, "'\"", "")))
+
+    if "has" in groups:
+        causes = F.zip_with(*(F.regexp_extract_all(part("has"), F.lit(_HAS), side) for side in (1, 2)), choice)
+    else:
+        operand, tests = part("number") if "number" in groups else F.lit("0"), {"filled": "answered"}
+        named = [name for name in ("above", "equals", "filled") if name in groups]
+        causes = F.array(*(cause(part(name), tests.get(name, name), operand) for name in named))
+    targets, problems = F.regexp_extract_all(part("targets"), F.lit(_HEADER), 0), [p.name for p in _WORDINGS[wording]]
+    reading = F.struct(targets.alias("targets"), F.lit(problems).alias("problems"), causes.alias("causes"))
+    return F.when(matches("clause", pattern), reading)
+
+
+def sentence_checks(sentences: DataFrame) -> DataFrame:
+    """A `rule_sentences` table as the checks of `operators.rule_table`, each with its `sheet`. Nothing is fetched."""
+    stated = sentences.select("sheet", F.col("rule_id").cast("string"), "check_type", clean("sentence")).dropna()
+    parts = F.split(F.regexp_replace("sentence", f"[{WHITE_SPACE}]+", " "), "(?i)" + _BETWEEN_CLAUSES)
+    clauses = stated.where("check_type = 'completeness'").withColumn("clause", F.explode(parts))
+    clauses = compute_once(clauses, clause=F.regexp_replace("clause", r"\.\z", ""))
+    completeness = (
+        compute_once(clauses, reading=F.coalesce(*map(_clause_reading, _WORDINGS)))
+        .withColumn("target", F.explode("reading.targets"))
+        .select("sheet", "rule_id", "target", F.explode("reading.problems").alias("problem"), "reading.causes")
+    )
+    standardization = stated.where("check_type = 'standardization'").selectExpr(
+        "sheet", "rule_id", "sentence AS target", f"'{NOT_YES_NO.name}' AS problem"
+    )
+    return completeness.unionByName(standardization, allowMissingColumns=True)
+
+
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with the columns `rule_id`, `sheet`, `check_type` and `sentence`, in any order, as a rule table."""
     return spark.read.options(**CSV_DIALECT, multiLine=True).csv(path)
@@ -162,3 +207,10 @@ def rules_by_sheet(sentences: DataFrame, sheets: Iterable[str]) -> dict[str, She
     for rule_id, sheet, check_type, sentence in sorted(stated.where(F.col("sheet").isin(*by_sheet)).collect()):
         by_sheet[sheet].add(str(rule_id), check_type, sentence)
     return by_sheet
+
+
+def with_standardization(survey: Survey, sentences: DataFrame, sheets: Iterable[str]) -> Survey:
+    """The survey, set to publish `yes` and `no` under the headers that the sentences standardise on some sheets."""
+    stated = rules_by_sheet(sentences.where("check_type = 'standardization'"), sheets)
+    headers = {sheet: sorted(stated[sheet.name].standardized) for sheet in survey.sheets if sheet.name in stated}
+    return replace(survey, standardized=headers)

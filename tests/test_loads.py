@@ -178,7 +178,7 @@ def test_a_failed_load_leaves_the_tables_as_they_were_and_can_be_run_again(wareh
         "fieldlake.sinks.warehouse.Publication.upsert": fail_on_restricted,
         "fieldlake.sinks.warehouse.Warehouse.append": fail,
         "fieldlake.plans.loads.load.write_review_files": fail,
-        "fieldlake.plans.loads.load.delivered_rows": fail,
+        "fieldlake.plans.loads.load.step_counts": fail,
     }
     for target, failure in failures.items():
         with monkeypatch.context() as patch, pytest.raises(OSError, match="went away"):
