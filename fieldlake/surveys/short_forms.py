@@ -1,7 +1,8 @@
 """The shorter questionnaires that small teams send in as spreadsheet files, one for each survey.
 
-They ask other questions under other headers than the full forms, so they have tables of their own, such
-as `gold/amr_short_households`, and can share a warehouse with them.
+They ask some questions under other headers than the full forms, so they have tables of their own, such
+as `gold/amr_short_households`, and can share a warehouse with them. Any other question of the full form is
+published too wherever a team has asked it.
 """
 
 from __future__ import annotations
@@ -9,20 +10,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from fieldlake.functions.names import OTHER_CELLS
 from fieldlake.functions.recodes import flag_to_yes_no
-from fieldlake.functions.text import age_part, name_part
 from fieldlake.model import Field, Sheet, Survey
+from fieldlake.surveys.amr import AMR
+from fieldlake.surveys.common import form
+from fieldlake.surveys.coverage import COVERAGE
+from fieldlake.surveys.mortality import MORTALITY
+from fieldlake.surveys.pharmacy import PHARMACY
 from fieldlake.surveys.sheets import CHILDREN, HOUSEHOLDS, MOTHERS, NETS, PHARMACIES, PREGNANCIES, ROSTERS, TREATMENTS
 
 _AMR_MOTHERS = replace(MOTHERS, code="unique_code1")
 
 _INTERVIEW = (
-    Field("submission_uuid", "_uuid"),
-    Field("validation_status", "_validation_status"),
-    Field("submitted_at", "_submission_time", type="timestamp_ntz"),
     Field("start_time", "start", type="timestamp_ntz"),
-    Field("enumerator_name", "username", identifier=True),
     Field("state", "state_name"),
     Field("lga", "lga_name"),
     Field("unique_code"),
@@ -31,67 +31,44 @@ _INTERVIEW = (
     Field("remarks", "comment_end", identifier=True),
 )
 
-# Teams add questions of their own. Nobody has vetted those, so their answers count as identifiers.
-_OTHER_ANSWERS = Field("other_answers", OTHER_CELLS, identifier=True)
 
-
-def _short_form(name: str, fields: Mapping[Sheet, Sequence[Field]], **policies: bool) -> Survey:
-    complete = {sheet: (*own, _OTHER_ANSWERS) for sheet, own in fields.items()}
-    return Survey(name, complete, table_prefix=f"{name}_short", inherited=("state", "lga"), **policies)
+def _short_form(full: Survey, changes: Mapping[Sheet, Sequence[Field]], **policies: bool) -> Survey:
+    """The full form's fields, with `changes` added or put in the place of those of their name."""
+    asked = {sheet.name: fields for sheet, fields in full.fields.items()}
+    fields = {sheet: form(*asked[sheet.name], *changed) for sheet, changed in changes.items()}
+    return Survey(full.name, fields, full.options, f"{full.name}_short", inherited=("state", "lga"), **policies)
 
 
 AMR_SHORT_FORM = _short_form(
-    "amr",
+    AMR,
     {
         HOUSEHOLDS: _INTERVIEW,
-        _AMR_MOTHERS: (
-            Field("mother_code", "unique_code1"),
-            Field("mother_name", identifier=True),
-            Field("mother_age", type="int"),
-        ),
-        replace(CHILDREN, parent=_AMR_MOTHERS): (
-            Field("child_code", "child_id"),
-            Field("mother_code", "motherid"),
-            Field("child_name", identifier=True),
-            Field("child_dob", type="date"),
-        ),
+        _AMR_MOTHERS: [Field("mother_code", "unique_code1")],
+        replace(CHILDREN, parent=_AMR_MOTHERS): [],
     },
     orphans_per_row=True,
 )
 
 MORTALITY_SHORT_FORM = _short_form(
-    "mortality",
+    MORTALITY,
     {
         HOUSEHOLDS: _INTERVIEW,
-        MOTHERS: (
-            Field("mother_code", "mother_id"),
-            Field("mother_name", "female_name", identifier=True),
-            Field("female_id", "female_position", type="int"),
-        ),
-        PREGNANCIES: (
-            Field("pregnancy_code", "preg_id"),
-            Field("mother_code", "motherid"),
-            Field("child_name", "q116_child_name", identifier=True),
-            Field("birth_date", "date_birth12", type="date"),
-        ),
+        MOTHERS: [Field("mother_name", ("female_name", "mother_name"), identifier=True)],
+        PREGNANCIES: [Field("birth_date", "date_birth12", type="date")],
     },
 )
 
 COVERAGE_SHORT_FORM = _short_form(
-    "coverage",
+    COVERAGE,
     {
         HOUSEHOLDS: _INTERVIEW,
-        ROSTERS: (Field("child_id"), Field("child_name", identifier=True)),
-        NETS: (Field("net_id"), Field("no_sleep_net_undisclosed", "no_sleep_net/won’t_say", flag_to_yes_no)),
-        TREATMENTS: (
-            Field("child_id", "child_idd"),
-            Field("child_name", "child_names11", name_part, identifier=True),
-            Field("child_age", "child_names11", age_part, "smallint"),
-        ),
+        ROSTERS: [],
+        NETS: [Field("no_sleep_net_undisclosed", "no_sleep_net/won’t_say", flag_to_yes_no)],
+        TREATMENTS: [],
     },
     needs_every_sheet=True,
 )
 
-PHARMACY_SHORT_FORM = _short_form("pharmacy", {PHARMACIES: _INTERVIEW})
+PHARMACY_SHORT_FORM = _short_form(PHARMACY, {PHARMACIES: _INTERVIEW})
 
 SHORT_FORMS = (AMR_SHORT_FORM, MORTALITY_SHORT_FORM, COVERAGE_SHORT_FORM, PHARMACY_SHORT_FORM)

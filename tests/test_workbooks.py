@@ -207,9 +207,7 @@ def test_bad_files_are_set_aside_with_a_reason_and_a_rerun_adds_no_gold(spark, w
     assert refused == {(name, name.removesuffix(".xlsx")) for name in name_of.values() if name != "good.xlsx"}
     assert archived_files(warehouse, "amr").count() == len(name_of)
     assert values(warehouse.read("gold/amr_short_households"), "root_uuid") == ["uuid:a"]
-    unmapped = values(warehouse.read("bronze/amr_short_households"), "_other_cells")
-    assert unmapped == ['[{"header":"New question","value":"kept"}]'] * 2
-    assert values(warehouse.read("silver/amr_short_households"), "other_answers") == unmapped[:1]
+    assert values(warehouse.read("bronze/amr_short_households"), "new_question", "_other_cells") == [("kept", None)] * 2
     sheets = write_landing(tmp_path / "landing", exports=[export(1, "amr")], households=[submission("z")])
     load_survey(Landing.at(spark, sheets), AMR, warehouse, Run())
     assert values(warehouse.read("gold/amr_households"), "root_uuid") == ["uuid:z"]
