@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize
 from fieldlake.model import Sheet
+from fieldlake.operators.bloom import near_matches
 from fieldlake.operators.checks import empty_sheets, unmatched_keys
 from fieldlake.operators.hierarchy import TO_HOUSEHOLD
 from fieldlake.operators.issues import as_findings
@@ -40,7 +41,8 @@ def _own_faults(keys: Mapping[Sheet, DataFrame], exports: DataFrame, stored: Dat
     if stored is not None:
         # An export that is already stored has passed this check, and is not held against itself.
         arriving = households.join(stored.select("export_id").distinct(), "export_id", "left_anti")
-        met = lookup(arriving, stored, ["_uuid"], lowest=F.min("_index"), highest=F.max("_index"))
+        known = near_matches(stored, households, ["_uuid"])
+        met = lookup(arriving, known, ["_uuid"], lowest=F.min("_index"), highest=F.max("_index"))
         moved = met.where("_index != lowest OR _index != highest").groupBy("export_id").agg(count)
         faults.append(_refusal(moved, "identity_conflict", "Submissions are stored under another index"))
     return union_all(faults)

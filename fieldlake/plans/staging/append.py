@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize, materialize_all, new_folder, scratch_folder
 from fieldlake.model import Run, Sheet, Survey
+from fieldlake.operators.bloom import near_matches
 from fieldlake.operators.columns import cast_fields
 from fieldlake.operators.joins import stack_sheets, union_all
 from fieldlake.operators.merge import first_arrivals
@@ -43,11 +44,15 @@ def read_staged(spark: SparkSession, folder: str, sheet: Sheet, survey: Survey)
 
 
 def new_rows(staged: DataFrame, exports: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The staged rows that a table lacks, if their exports are appended oldest first; all, if they have no id."""
+    """The staged rows that a table lacks, if their exports are appended oldest first; all, if they have no id.
+
+    Of the stored ids, only the `near_matches` of the staged ones are shuffled.
+    """
     if _ID not in staged.columns:
         return staged
     dated = staged.join(exports.select(*EXPORT_AGE), "export_id")
-    return first_arrivals(dated, _ID, EXPORT_AGE, stored).select(*staged.columns)
+    known = None if stored is None else near_matches(stored, staged, [_ID])
+    return first_arrivals(dated, _ID, EXPORT_AGE, known).select(*staged.columns)
 
 
 def append_staged(
@@ -117,6 +122,19 @@ def mortality_append_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def latest_exports_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the latest mortality exports to tables that hold all earlier ones, and return the rows that were new."""
+    landing, warehouse = Landing.at(spark, data_dir).of(MORTALITY), Warehouse.fresh(spark)
+    latest = landing.latest()
+    for batch in (landing.without(latest.exports), latest):
+        with scratch_folder(spark) as folder:
+            write_sheets(spark, mapped_sheets(batch, MORTALITY), folder)
+            append_staged(folder, batch.exports, MORTALITY, warehouse, Run())
+    tables = {sheet: warehouse.read(MORTALITY.table("reviewed", sheet)) for sheet in MORTALITY.sheets}
+    added = {sheet.name: latest.keep(rows, sheet).select("row_id", "export_id", _ID) for sheet, rows in tables.items()}
+    return stack_sheets(added)
+
+
 def pharmacy_relational_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged drug shops to the database at `DATABASE_URL`, or an in-process one, and read them back."""
     url, folder = spark.conf.get(DATABASE_URL, None), new_folder(spark, "staging")
