@@ -7,11 +7,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import materialize
 from fieldlake.functions.casts import to_integer
 from fieldlake.functions.text import joined
 from fieldlake.model import Sheet
 from fieldlake.operators.issues import as_findings, digest, mask_findings
 from fieldlake.operators.joins import constant_table, lookup, stack_sheets
+from fieldlake.operators.rule_table import checked_columns, evaluate_checks
 from fieldlake.operators.rules import (
     Rule,
     above,
@@ -27,7 +29,7 @@ from fieldlake.operators.rules import (
     yes_no,
 )
 from fieldlake.sources.landing import Landing
-from fieldlake.sources.rule_sheet import SheetRules, read_rule_file, rules_by_sheet
+from fieldlake.sources.rule_sheet import SheetRules, read_rule_file, rules_by_sheet, sentence_checks
 from fieldlake.surveys.common import ASSETS
 from fieldlake.surveys.coverage import NET_UNUSED_REASONS, NOT_OFFERED_REASONS
 from fieldlake.surveys.sheets import CHILDREN, HOUSEHOLDS, MOTHERS, NETS, PREGNANCIES, TREATMENTS
@@ -95,12 +97,12 @@ def _check_all_rows(landing: Landing, sheet: Sheet, rules: Sequence[Rule]) -> Da
 
 
 def check_rule_sheet(landing: Landing, sentences: DataFrame) -> DataFrame:
-    """The masked findings of a `rule_sentences` table, under a leading `sheet` column."""
-    findings = {}
-    for name, stated in rules_by_sheet(sentences, RULED_SHEETS).items():
-        sheet = RULED_SHEETS[name]
-        rows = landing.rows(sheet, *landing.questions(sheet, among=stated.columns))
-        findings[name] = stated.evaluate(rows, landing.exports)
+    """The masked findings of a `rule_sentences` table of any length, under a leading `sheet` column."""
+    checks, findings = materialize(sentence_checks(sentences)), {}
+    for name, sheet in RULED_SHEETS.items():
+        own = checks.where(F.col("sheet") == name)
+        rows = landing.rows(sheet, *checked_columns(own, landing.questions(sheet)))
+        findings[name] = evaluate_checks(rows, own, landing.exports, name)
     return mask_findings(stack_sheets(findings))
 
 
