@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldlake.folders import qualified
 from fieldlake.model import Run
 from fieldlake.sinks.archive import MANIFEST, archive_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources import workbooks
 from fieldlake.sources.landing import Landing
+from fieldlake.sources.xlsx_format import register_xlsx_format
 
 DECODED, UNREADABLE = "intake/blocks", "intake/unreadable"
 
@@ -45,6 +49,25 @@ def structure_faults(blocks: DataFrame) -> DataFrame:
     return blocks.where("block_no = 0").select("workbook_id", "sheet_name", F.inline(found)).fillna({"sheet_name": ""})
 
 
+def sheet_inventory(spark: SparkSession, folder: str, sheet_names: Sequence[str] = ()) -> DataFrame:
+    """What a folder of XLSX files holds, before anything is loaded: the size of every sheet, or of the named ones.
+
+    Gives `data_rows`, `filled_columns`, `filled_cells` and `headerless_cells` per `file_name` and `sheet_name`, and
+    the `error` of a damaged sheet or file. A sheet with nothing below its headers is not listed.
+    """
+    register_xlsx_format(spark)
+    cells = spark.read.format("xlsx").load(qualified(spark, folder))
+    if sheet_names:
+        cells = cells.where(F.col("sheet_name").isin(*sheet_names))
+    return cells.groupBy("file_name", "sheet_name").agg(
+        F.count_distinct("row_no").alias("data_rows"),
+        F.count_distinct("column_no").alias("filled_columns"),
+        F.count("cell_value").alias("filled_cells"),
+        (F.count("cell_value") - F.count("header")).alias("headerless_cells"),
+        F.max("error").alias("error"),
+    )
+
+
 def _outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.read_blocks(Landing.at(spark, data_dir).table("workbooks"), with_rows=False)
 
