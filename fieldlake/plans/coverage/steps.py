@@ -27,8 +27,8 @@ from fieldlake.plans.coverage.partner_maps import (
 from fieldlake.plans.coverage.saved_steps import INPUTS, SavedSteps
 from fieldlake.plans.coverage.sync import sync_sheets
 from fieldlake.plans.loads.gate import blocking_findings, warning_findings
-from fieldlake.plans.loads.layers import TYPED, link_survey, to_bronze, to_silver, to_typed
-from fieldlake.plans.loads.load import batch_of, write_layers
+from fieldlake.plans.loads.layers import TYPED, link_survey, stored_in, to_bronze, to_silver, to_typed
+from fieldlake.plans.loads.load import batch_of, without_erased, write_layers
 from fieldlake.plans.quality.skip_logic import unreadable_clauses
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
@@ -142,7 +142,16 @@ class CoverageRun:
 
     def _decode(self, publication: Publication) -> None:
         store = partial(self.saved.write, publication, 1)
-        link = partial(link_survey, self._chosen, self.survey, store)
+
+        def link() -> None:
+            if self.survey.receipt_table not in publication.before:
+                link_survey(self._chosen, self.survey, store)
+                return
+            # An erased household has to give its repeat rows their root before all of them can be left out.
+            with scratch_folder(self.warehouse.spark) as scratch:
+                linked = link_survey(self._chosen, self.survey, stored_in(scratch))
+                self._save(publication, 1, without_erased(linked, self.survey, self.warehouse))
+
         together(self.warehouse.spark, link, partial(store, "exports", self._chosen.exports))
 
     def _rename(self, publication: Publication) -> None:

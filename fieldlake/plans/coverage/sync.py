@@ -19,7 +19,7 @@ from fieldlake.operators.joins import first_in_file, stack_sheets, union_all
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.coverage.refusals import find_refusals
 from fieldlake.plans.loads.layers import ORIGIN, link_survey, stored_in, to_bronze
-from fieldlake.plans.loads.load import BY_ROUND
+from fieldlake.plans.loads.load import BY_ROUND, without_erased
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing
@@ -125,7 +125,8 @@ def sync_raw_and_clean(landing: Landing, warehouse: Warehouse, run: Run, survey:
     """Decode a landing zone's exports and `sync_sheets` them, without the other steps of a coverage run."""
     chosen = landing.of(survey)
     with scratch_folder(landing.spark) as scratch:
-        return sync_sheets(chosen, link_survey(chosen, survey, stored_in(scratch)), warehouse, run, survey)
+        linked = without_erased(link_survey(chosen, survey, stored_in(scratch)), survey, warehouse)
+        return sync_sheets(chosen, linked, warehouse, run, survey)
 
 
 def coverage_raw_clean_sync(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,16 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, scratch_folder
+from fieldlake.folders import Files, materialize, scratch_folder
 from fieldlake.functions.text import has_choice
 from fieldlake.model import Run, Survey
-from fieldlake.operators.checks import broken_exports
-from fieldlake.operators.hierarchy import stack_keys
 from fieldlake.operators.issues import stamp_findings
-from fieldlake.operators.joins import join_on, lookup, union_all
+from fieldlake.operators.joins import constant_table, join_on, lookup, union_all
 from fieldlake.operators.ranking import last_per_key
-from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
-from fieldlake.plans.loads.load import batch_of, publish_layers
+from fieldlake.plans.loads.load import load_survey
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import MissingTable, Publication, Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, ROW_AGE, Landing
@@ -36,49 +34,96 @@ class Erasure:
         left_to_remove: folders of earlier runs that no table uses any more, but that may still hold erased
             rows. The library never removes what another run made, so the erasure is complete only once
             the storage's administrator has removed these.
+        may_still_hold: folders that are in use but cannot be searched by root: the survey's archived files,
+            partner extracts, and the reports of runs whose findings quoted an erased row. Someone has to go
+            through these. Every later erasure lists them again for as long as they exist.
     """
 
     receipt: DataFrame
     left_to_remove: list[str]
+    may_still_hold: list[str]
 
 
 class _RootedTable(NamedTuple):
     layer: str
     sheet: str
     root_column: str
+    sheet_in_findings: str
+
+
+def _any_form(survey: Survey) -> str:
+    """A pattern for what the table names of all forms of a survey start with, such as `amr` and `amr_short`."""
+    return rf"(?:{re.escape(survey.table_prefix or survey.name)}|{re.escape(survey.name)}(?:_\w+)?)"
 
 
 def _rooted_tables(warehouse: Warehouse, survey: Survey) -> dict[str, _RootedTable]:
-    """The survey's tables whose rows name their root, saved step outputs included."""
+    """The tables of all forms of the survey whose rows name their root, saved step outputs included."""
     found = {}
     for name, table in warehouse.tables().items():
-        layer = name.rpartition("/")[0]
+        layer, _, own_name = name.rpartition("/")
         for sheet in survey.sheets:
             roots = [column for column in ("root_uuid", sheet.root) if column in table.schema.names]
-            if name == survey.table(layer, sheet) and roots:
-                found[name] = _RootedTable(layer, sheet.name, roots[0])
+            if re.fullmatch(f"{_any_form(survey)}_{re.escape(sheet.name)}", own_name) and roots:
+                found[name] = _RootedTable(layer, own_name.removeprefix(f"{survey.name}_"), roots[0], sheet.name)
     if not found:
         raise MissingTable(f"{warehouse.root} has no tables of the survey {survey.name!r}")
     return found
 
 
+def _finding_tables(warehouse: Warehouse, survey: Survey) -> list[str]:
+    pattern = rf"issues/{_any_form(survey)}|steps/\d/{_any_form(survey)}_findings"
+    return [name for name in warehouse.tables() if re.fullmatch(pattern, name)]
+
+
 def _roots_in(publication: Publication, tables: Mapping[str, _RootedTable]) -> DataFrame:
     """`root_uuid`, `layer` and `sheet` of every row of the tables."""
     return union_all(
         publication.read(name).select(root, F.lit(layer), F.lit(sheet)).toDF("root_uuid", "layer", "sheet")
-        for name, (layer, sheet, root) in tables.items()
+        for name, (layer, sheet, root, _) in tables.items()
     )
 
 
+def _erase_findings(
+    publication: Publication, survey: Survey, tables: Mapping[str, _RootedTable], roots: DataFrame, scratch: str
+) -> set[str]:
+    """Take out the findings that name one of the roots, or point at one of their rows. Returns those findings' runs."""
+    warehouse, runs, pointers = publication.warehouse, set(), [roots.selectExpr("root_uuid AS row_key")]
+    numbered = [
+        warehouse.read(name).select("export_id", "row_id", F.lit(table.sheet_in_findings), table.root_column)
+        for name, table in tables.items()
+        if "row_id" in publication.before[name].schema.names
+    ]
+    if numbered:
+        rows = union_all(rows.toDF("export_id", "row_id", "sheet", "root_uuid") for rows in numbered)
+        pointers.append(materialize(join_on(rows, roots, ["root_uuid"], "left_semi").drop("root_uuid"), scratch))
+    for name in _finding_tables(warehouse, survey):
+        for keys in pointers:
+            quoting = publication.read(name).join(keys, keys.columns, "left_semi")
+            if found := {run_id for (run_id,) in quoting.select("_run_id").distinct().collect()}:
+                publication.delete(name, keys)
+                runs |= found
+    return runs
+
+
+def _unsearchable_copies(warehouse: Warehouse, survey: Survey, runs: set[str]) -> list[str]:
+    """The folders of `Erasure.may_still_hold`, relative to the warehouse."""
+    archive, files = warehouse.tables().get(FILES), Files(warehouse.spark, warehouse.root)
+    archived = [f"{FILES}/{folder}" for folder in (archive.folders if archive else ()) if f"={survey.name}-" in folder]
+    patterns = (f"runs/*/*/partners/{sheet.name}" for sheet in survey.sheets)
+    extracts = [path for pattern in patterns for path in files.paths_in(warehouse.root, pattern)]
+    return [*archived, *extracts, *(f"runs/{run_id}" for run_id in runs)]
+
+
 def erase_roots(warehouse: Warehouse, survey: Survey, roots: DataFrame, run: Run, *, dry_run: bool = False) -> Erasure:
-    """Take all rows of some submissions out of every table of a survey, whichever export supplied them.
+    """Take all rows of some submissions, and the findings about them, out of every table of all forms of a survey.
 
     `roots` holds `root_uuid` and `reason`. Only the folders that hold such rows are rewritten. The tables and
     the receipt, which is appended to `receipts/<survey>`, are published together, and then the superseded
     folders are expired. After a stop at any point, running it again completes it. A dry run changes nothing.
+    Later loads pass over the roots that have a receipt, so an old export does not bring them back.
 
-    What does not name its rows' roots is not touched: archived spreadsheet files, staged files and the tables
-    appended from them, partner extracts, and the masked findings.
+    Staged files lie outside the warehouse, and neither they nor the tables appended from them name their roots.
+    They are not touched.
     """
     spark, tables = warehouse.spark, _rooted_tables(warehouse, survey)
     with scratch_folder(spark) as scratch, warehouse.publish(run.run_id) as publication:
@@ -94,9 +139,15 @@ def erase_roots(warehouse: Warehouse, survey: Survey, roots: DataFrame, run: Run
         counted = erased.groupBy(*erased.columns).agg(F.count("*").alias("rows_erased"))
         receipt = lookup(counted, after, ["layer", "sheet"], table_rows_left=F.count("*")).fillna(0)
         if dry_run:
-            return Erasure(materialize(receipt, warehouse.run_folder(run.run_id)), [])
-        stored = publication.append(f"receipts/{survey.name}", stamp_findings(receipt, run))
-    return Erasure(stored.select(*receipt.columns), warehouse.expire(tables))
+            return Erasure(materialize(receipt, warehouse.run_folder(run.run_id)), [], [])
+        stored = publication.append(survey.receipt_table, stamp_findings(receipt, run))
+        copies = _unsearchable_copies(warehouse, survey, _erase_findings(publication, survey, tables, roots, scratch))
+        listed = constant_table(spark, [{"path": f"{warehouse.root}/{path}"} for path in copies], "path STRING")
+        publication.upsert(f"{survey.receipt_table}_copies", listed, ["path"], from_files=True, sizes={})
+    paths = sorted(path for (path,) in warehouse.read(f"{survey.receipt_table}_copies").collect())
+    still_there = list(filter(Files(spark, warehouse.root).exists, paths))
+    superseded = warehouse.expire([*tables, *_finding_tables(warehouse, survey)])
+    return Erasure(stored.select(*receipt.columns), superseded, still_there)
 
 
 def roots_to_erase(bronze: DataFrame) -> DataFrame:
@@ -117,9 +168,5 @@ def roots_to_erase(bronze: DataFrame) -> DataFrame:
 def erase_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound antibiotic-use exports, erase what was deleted or lacks consent, and return the receipt."""
     landing, warehouse, run = Landing.at(spark, data_dir).of(AMR), Warehouse.fresh(spark), Run()
-    with scratch_folder(spark) as scratch:
-        linked = link_survey(landing, AMR, stored_in(scratch))
-        sound = landing.without(materialize(broken_exports(stack_keys(linked), AMR.sheets), scratch))
-        batch = {sheet: to_layers(rows, sheet, AMR, run) for sheet, rows in linked.items()}
-        publish_layers(batch_of(sound, batch), AMR, warehouse, run)
+    load_survey(landing, AMR, warehouse, run)
     return erase_roots(warehouse, AMR, roots_to_erase(warehouse.read(AMR.table("bronze", HOUSEHOLDS))), run).receipt

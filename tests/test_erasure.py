@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldlake.model import Run
-from fieldlake.operators.approval import REJECTED
+from fieldlake.operators.approval import APPROVED, REJECTED
 from fieldlake.plans.loads.erasure import erase_roots, erase_submissions
 from fieldlake.plans.loads.load import load_survey
+from fieldlake.plans.loads.workbooks import load_landed_files
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.pharmacy import PHARMACY
-from tests.support import entry, export, frame, submission, values, write_landing
+from fieldlake.surveys.short_forms import PHARMACY_SHORT_FORM
+from tests.support import entry, export, frame, submission, values, workbook, write_landing, xlsx
 
 
 def test_the_receipt_names_deleted_and_unconsented_submissions(spark, tmp_path):
@@ -86,3 +88,27 @@ def test_folders_of_earlier_runs_are_listed_and_not_removed(spark, loaded_twice)
     assert all(any(map(path.is_relative_to, erasure.left_to_remove)) for path in held)
     live = [file for name in loaded_twice.tables() for file in loaded_twice.read(name).inputFiles()]
     assert not any(folder in file for folder in erasure.left_to_remove for file in live)
+
+
+def test_one_erasure_covers_both_forms_and_the_findings_and_no_later_load_undoes_it(spark, warehouse, tmp_path):
+    answers = {"name_pharmacist": "Adalaide", "age": "Adalaide's secret"}
+    sent = xlsx({"shops": [["_uuid", "_validation_status", *answers], ["a", APPROVED, *answers.values()]]})
+    tables = {"pharmacies": [submission("a", **answers), submission("b")], "workbooks": [workbook(9, sent, "pharmacy")]}
+    landing = Landing.at(spark, write_landing(tmp_path / "landing", exports=[export(1, "pharmacy")], **tables))
+
+    def load(run):
+        load_survey(landing, PHARMACY, warehouse, run)
+        load_landed_files(landing.table("workbooks"), [PHARMACY_SHORT_FORM], warehouse, run)
+
+    def content(path):
+        return str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes())
+
+    load(Run("first"))
+    erasure = erase_ada(warehouse)
+    assert set(values(erasure.receipt, "sheet")) == {"pharmacies", "short_pharmacies"}
+    archive, reports = erasure.may_still_hold
+    assert (erasure.left_to_remove, reports) == ([], f"{warehouse.root}/runs/first") and "/archive/files/" in archive
+    load(Run("again"))
+    holding = [path for path in Path(warehouse.root).rglob("*") if path.is_file() and "Adalaide" in content(path)]
+    assert holding and all(any(map(path.is_relative_to, erasure.may_still_hold)) for path in holding)
+    assert values(warehouse.read("gold/pharmacy_pharmacies"), "root_uuid") == ["uuid:b"]
