@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldlake.functions.names import quoted
 from fieldlake.operators.columns import normalize_blanks
+from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 
 # Keeps the first batch after a long stop from being the whole backlog.
@@ -67,6 +68,36 @@ def publish_batches(
     return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()
 
 
+def publish_with_exports(
+    rows: DataFrame,
+    exports: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: Callable[[DataFrame, Publication], object],
+) -> StreamingQuery:
+    """`publish_batches` of sheet rows joined with the columns of `exports`.
+
+    A row that lands before its export's entry waits in the table `waiting/<name>`. The first start that knows the
+    export writes it, even if no new file has come.
+    """
+    waiting = f"waiting/{name}"
+
+    def write_or_park(batch: DataFrame, publication: Publication) -> None:
+        together(
+            warehouse.spark,
+            lambda: write(batch.join(exports, "export_id"), publication),
+            lambda: publication.append(waiting, batch.join(exports, "export_id", "left_anti"), partition="export_id"),
+        )
+
+    if (parked := warehouse.tables().get(waiting)) and (folders := parked.folders_for(exports)):
+        # Under the id of the last batch, which must still count as published if Spark repeats it.
+        with warehouse.publish(parked.run_id) as publication:
+            ready = warehouse.scan(waiting, parked, folders)
+            write(ready.join(exports, "export_id"), publication)
+            publication.replace_partitions(waiting, ready.limit(0), "export_id", old=exports)
+    return publish_batches(rows, warehouse, name, write_or_park)
+
+
 def publish_aggregate(
     groups: DataFrame, warehouse: Warehouse, table: str, key: Sequence[str], every: str | None = None
 ) -> StreamingQuery:

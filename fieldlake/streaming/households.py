@@ -1,8 +1,7 @@
 """Tables that follow the arriving household rows.
 
-Both jobs know the `exports` as they stand at the start and skip rows of any other. They therefore stop
-once they have caught up, and are meant to be started again on a schedule. Land an export's entry in
-`exports` before its sheet rows.
+Both jobs know the `exports` as they stand at the start, and put rows of any other aside for a later start.
+They therefore stop once they have caught up, and are meant to be started again on a schedule.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from fieldlake.operators.reuse import compute_once
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing
-from fieldlake.streaming.feed import arriving_sheet, publish_batches, wait_for
+from fieldlake.streaming.feed import arriving_sheet, publish_with_exports, wait_for
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
 GOLD, ROOTLESS = "gold/live_households", "quarantine/rootless_households"
@@ -63,9 +62,9 @@ def follow_gold(households: DataFrame, exports: DataFrame, warehouse: Warehouse)
 
     A stored row remembers its export's age, so a late row from an older export never overwrites it.
     """
-    rooted = with_root(households.join(exports.select("export_id", "exported_at", "round_name"), "export_id"))
-    warehouse.create(GOLD, _approved_rows(rooted).schema, partition="round_name")
-    return publish_batches(rooted, warehouse, "live_households", _upsert_batch)
+    rooted, known = with_root(households), exports.select("export_id", "exported_at", "round_name")
+    warehouse.create(GOLD, _approved_rows(rooted.join(known, "export_id")).schema, partition="round_name")
+    return publish_with_exports(rooted, known, warehouse, "live_households", _upsert_batch)
 
 
 def _upload_facts(households: DataFrame) -> DataFrame:
@@ -85,10 +84,10 @@ def _increments(facts: DataFrame) -> DataFrame:
     return facts.selectExpr(*_DAY, *counts)
 
 
-def _count_batch(facts: DataFrame, publication: Publication) -> None:
+def _count_batch(households: DataFrame, publication: Publication) -> None:
     warehouse = publication.warehouse
     with scratch_folder(warehouse.spark) as scratch:
-        distinct = materialize(facts.distinct(), scratch)
+        distinct = materialize(_upload_facts(households).distinct(), scratch)
         known = warehouse.read(UPLOADS, partitions=distinct)
         new = publication.append(UPLOADS, distinct.join(known, distinct.columns, "left_anti"))
     parts = _increments(new).unionByName(warehouse.read(DAILY))
@@ -103,10 +102,11 @@ def follow_daily_counts(households: DataFrame, exports: DataFrame, warehouse: Wa
     only the weeks that it has uploads in. Unlike a streaming `dropDuplicates`, this reduces the copies of one
     submission before it shuffles them.
     """
-    facts = _upload_facts(households.join(exports.select("export_id", "round_name"), "export_id"))
+    known = exports.select("export_id", "round_name")
+    facts = _upload_facts(households.join(known, "export_id"))
     warehouse.create(UPLOADS, facts.schema, partition="trunc(submission_day, 'week')")
     warehouse.create(DAILY, _increments(facts).schema)
-    return publish_batches(facts, warehouse, "daily_submissions", _count_batch)
+    return publish_with_exports(households, known, warehouse, "daily_submissions", _count_batch)
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,20 @@ def test_daily_counts_do_not_depend_on_batches(spark, exports, warehouse, tmp_pa
     assert_like_statement(warehouse.read(households.DAILY), "stream_daily_submissions")
 
 
+def test_rows_that_land_before_their_exports_entry_count_once_after_a_restart(spark, exports, warehouse):
+    def start(known):
+        sheet = partial(arriving_sheet, spark, str(sample_dir()), "households")
+        wait_for(households.follow_gold(sheet(households.GOLD_COLUMNS), known, warehouse))
+        wait_for(households.follow_daily_counts(sheet(households.DAILY_COLUMNS), known, warehouse))
+
+    start(exports.where("export_id % 2 = 0"))
+    assert not warehouse.read("waiting/live_households").isEmpty()
+    start(exports)
+    assert_like_statement(warehouse.read(households.GOLD).drop("exported_at", "round_name"), "stream_gold_upsert")
+    assert_like_statement(warehouse.read(households.DAILY), "stream_daily_submissions")
+    assert warehouse.read("waiting/live_households").join(exports, "export_id").isEmpty()
+
+
 def test_children_and_households_wait_for_each_other_across_restarts(spark, warehouse, tmp_path, monkeypatch):
     def start():
         homes = arriving_sheet(spark, str(tmp_path), "households", treatments.HOUSEHOLD_COLUMNS)
