@@ -4,9 +4,10 @@ Whole answers are grouped, so `child sick`, `child not sick` and `child travelle
 
 1. Case, combining accents and punctuation are dropped. Digits, short words and all scripts count.
 2. A rare word, and then a rare whole phrase, takes the spelling of a far commoner one that is one slip away.
+   No slip changes a number or a lone letter, so `vitamin a` and `vitamin c` stay apart.
 3. Filler words are dropped. What is left names the category.
 4. A rare category joins a candidate whose words it has, if those carry at least half of its information.
-   A word carries the more, the fewer categories use it. Numbers and negations have to agree.
+   A word carries the more, the fewer categories use it. Numbers, lone letters and negations have to agree.
 """
 
 from __future__ import annotations
@@ -33,18 +34,19 @@ OTHER_QUESTIONS = {
 }
 
 # English words that say nothing about an answer, and those that turn it into its opposite.
-FILLER_WORDS = """a an and are at because been did for from had has have her his in is it its of on she that the
+FILLER_WORDS = """an and are at because been did for from had has have her his in is it its of on she that the
                   their there they this to was were with""".split()
 NEGATIONS = "cannot cant didnt doesnt dont isnt never no non none not wasnt without wont".split()
 
 # A category is worth a label once this many submissions fall into it.
 CANDIDATE_SUBMISSIONS = 3
 
-# A spelling counts as a slip only of one that is at least this many times as common.
-SLIP_RATIO = 3
+# A spelling counts as a slip only of one that is at least `SLIP_RATIO` times as common. People seldom make the
+# same slip twice, so each further use of it takes `USES_PER_REPEATED_SLIP` more uses of the right spelling.
+SLIP_RATIO, USES_PER_REPEATED_SLIP = 3, 20
 
-# One letter more or less makes another word of anything shorter, so nothing is taken for a slip of that.
-SHORTEST_MISSPELT = 4
+# The word `a` is an article where it comes first or after a filler word, and another word follows.
+_ARTICLE = rf"(^|\b(?:{'|'.join(FILLER_WORDS)}) )a (?=\p{{L}}{{2}})"
 
 # A long text travels as its digest, not once with each of its words or letters.
 _BY_DIGEST = ["question", "digest"]
@@ -61,8 +63,13 @@ def _normalized(answer: str) -> Column:
     return F.coalesce(F.nullif(words, F.lit("")), F.lower(answer))
 
 
-def _numbers(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(r"\p{N}+"), 0)
+def _without_articles(text: Column | str) -> Column:
+    return F.regexp_replace(text, _ARTICLE, "$1")
+
+
+def _marks(text: str) -> Column:
+    """A text's numbers and lone letters, which tell answers apart however alike they are otherwise."""
+    return F.regexp_extract_all(_without_articles(text), F.lit(r"\p{N}+|(?<!\S)\p{L}(?!\S)"), 0)
 
 
 def _negations(text: str) -> Column:
@@ -78,18 +85,20 @@ def _slips(mentions: DataFrame, folder: str) -> DataFrame:
     """The rare `term`s of each `question` with the `spelling` that they are a slip of, given their `uses`.
 
     Terms that are one slip apart become equal when a letter is left out of one or both. So they meet in an
-    aggregation over the hashes of those shortened forms, and are never compared in pairs.
+    aggregation over the hashes of those shortened forms, and are never compared in pairs. A form must keep
+    most of its term, or any two short words would pass for slips of each other.
     """
     counted = mentions.groupBy("question", "term").agg(F.sum("uses").alias("uses"))
     terms = materialize(counted.withColumn("digest", F.md5("term")), folder)
     # With two bytes to the letter, one can be cut out without counting through the text.
-    wide = compute_once(terms, letters=F.encode("term", "UTF-16BE"), seed=F.xxhash64("question", _numbers("term")))
-    shortened = "transform(sequence(1, length(letters) + 1, 2), at -> xxhash64(seed, overlay(letters, x'', at, 2)))"
-    is_model = f"length(term) >= {SHORTEST_MISSPELT} AND uses >= {SLIP_RATIO} AS is_model"
+    wide = compute_once(terms, letters=F.encode("term", "UTF-16BE"), seed=F.xxhash64("question", _marks("term")))
+    places = "sequence(if(2 * (length(term) - 1) > length(term), 1, length(letters) + 1), length(letters) + 1, 2)"
+    shortened = f"transform({places}, at -> xxhash64(seed, overlay(letters, x'', at, 2)))"
+    is_model = f"uses >= {SLIP_RATIO} AS is_model"
     forms = materialize(wide.selectExpr(*_BY_DIGEST, "uses", is_model, f"{shortened} AS forms"), folder)
     forms = forms.withColumn("form", F.explode("forms")).drop("forms")
     met = lookup(forms, forms.where("is_model"), ["form"], model=_commonest("digest", "uses"), model_uses=F.max("uses"))
-    slipped = met.where(f"model_uses >= {SLIP_RATIO} * uses")
+    slipped = met.where(f"model_uses >= {SLIP_RATIO} + {USES_PER_REPEATED_SLIP} * (uses - 1)")
     chosen = lookup(terms, slipped, _BY_DIGEST, model=_commonest("model", "model_uses"))
     spelt = join_on(chosen, terms.selectExpr("question", "digest AS model", "term AS spelling"), ["question", "model"])
     keeps_negations = F.size(F.array_except(_negations("term"), _negations("spelling"))) == 0
@@ -99,7 +108,9 @@ def _slips(mentions: DataFrame, folder: str) -> DataFrame:
 def _with_words_respelt(phrases: DataFrame, folder: str) -> DataFrame:
     keyed = phrases.withColumn("digest", F.md5("phrase"))
     mentions = keyed.select(*_BY_DIGEST, "uses", F.explode(F.array_distinct(_words("phrase"))).alias("term"))
-    slips = join_on(mentions.drop("uses").distinct(), _slips(mentions, folder), ["question", "term"])
+    # Only a whole phrase is evidence enough that `hot` was meant to be `not`.
+    safe = _slips(mentions, folder).where(~F.col("term").isin(FILLER_WORDS) & ~F.col("spelling").isin(NEGATIONS))
+    slips = join_on(mentions.drop("uses").distinct(), safe, ["question", "term"])
     spellings = F.map_from_entries(F.collect_list(F.struct("term", "spelling")))
     respelt = F.transform(_words("phrase"), lambda word: F.coalesce(F.try_element_at("spellings", word), word))
     mended = lookup(keyed, slips, _BY_DIGEST, spellings=spellings)
@@ -109,7 +120,7 @@ def _with_words_respelt(phrases: DataFrame, folder: str) -> DataFrame:
 def _with_categories(phrases: DataFrame, folder: str) -> DataFrame:
     slips = _slips(phrases.withColumnRenamed("phrase", "term"), folder)
     phrase = F.coalesce("spelling", "phrase")
-    content = F.array_join(F.filter(_words(phrase), lambda word: ~word.isin(FILLER_WORDS)), " ")
+    content = F.array_join(F.filter(_words(_without_articles(phrase)), lambda word: ~word.isin(FILLER_WORDS)), " ")
     mended = join_on(phrases, slips, {"question": "question", "phrase": "term"}, "left")
     named = mended.withColumn("category", F.coalesce(F.nullif(content, F.lit("")), phrase))
     return materialize(named.drop("phrase", "spelling").withColumn("digest", F.md5("category")), folder)
@@ -136,7 +147,7 @@ def _broader_categories(coded: DataFrame, folder: str) -> DataFrame:
     """
     is_candidate = (F.sum("uses") >= CANDIDATE_SUBMISSIONS).alias("is_candidate")
     categories = materialize(coded.groupBy(*_BY_DIGEST, "category").agg(is_candidate), folder)
-    marks = F.xxhash64(_numbers("category"), _negations("category"))
+    marks = F.xxhash64(_marks("category"), _negations("category"))
     weighed = materialize(_weighed(categories).withColumn("marks", marks), folder)
     candidates = weighed.where("is_candidate").selectExpr(
         "question", "marks", "rarest AS word", "category AS broader", "words AS needed", "information AS shared"

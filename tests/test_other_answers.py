@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from fieldlake.plans.audit.other_answers import code_gathered_answers, code_other_answers
-from tests.support import submission, values, write_landing
+from fieldlake.plans.audit.other_answers import categorize, code_gathered_answers, code_other_answers
+from tests.support import frame, submission, values, write_landing
 
 LONG_NAME = "tetrahydroxanthophyllopyranocyclamycin"
 
@@ -52,3 +52,12 @@ def test_re_exports_add_no_weight_and_questions_stay_apart(spark, tmp_path):
         ("other_water_source", "card", 2, "card", 1, False),
         ("other_water_source", "cart", 2, "cart", 2, False),
     ]
+
+
+def test_real_words_and_lone_letters_stay_apart_and_rare_slips_of_short_words_do_not(spark):
+    uses = {"sold": 60, "cold": 15, "old": 12, "well": 90, "wall": 20, "tap": 30, "井水": 30, "河水": 1}
+    uses |= {"vitamin a": 40, "vitamin c": 9, "vitamin d": 1, "vitamin a syrup": 3, "not home": 9, "too hot": 1}
+    slips = {"tapp": "tap", "a well": "well", "from a wel": "well", "vitamn a": "vitamin a"}
+    rows = [("q", answer, count) for answer, count in (uses | dict.fromkeys(slips, 1)).items()]
+    coded = categorize(frame(spark, "question STRING, answer STRING, submission_count BIGINT", rows), ["question"])
+    assert dict(values(coded, "answer", "category")) == {answer: answer for answer in uses} | slips
