@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -15,16 +16,22 @@ from fieldlake import plans, streaming
 from fieldlake.model import Run
 from fieldlake.operators.issues import summarize_findings
 from fieldlake.plans.coverage.steps import ALL_STEPS, CoverageRun, Target
+from fieldlake.plans.intake.files import sheet_inventory
+from fieldlake.plans.loads.encrypted import encrypted
 from fieldlake.plans.loads.erasure import erase_roots
+from fieldlake.plans.loads.export_folder import load_export_folder
 from fieldlake.plans.loads.load import LoadReport, load_survey
 from fieldlake.plans.loads.workbooks import load_landed_files
+from fieldlake.plans.quality.skip_logic import RULED_SHEETS
 from fieldlake.plans.staging.append import append_staged
 from fieldlake.plans.staging.stage import AMR_STAGING, MORTALITY_STAGING, PHARMACY_STAGING, stage_exports
 from fieldlake.session import build_session
+from fieldlake.sinks.catalog import NamedWarehouse
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.field_maps import with_maps
 from fieldlake.sources.landing import Landing
-from fieldlake.sources.rule_sheet import read_rule_file
+from fieldlake.sources.rule_sheet import read_rule_file, with_standardization
+from fieldlake.sources.workbooks import read_rounds_file
 from fieldlake.surveys.amr import AMR
 from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.mortality import MORTALITY
@@ -39,7 +46,7 @@ TARGETS = {"layered": Target.LAYERED, "raw-and-clean": Target.RAW_AND_CLEAN, "bo
 # The exit status of a load in which the gate held back at least one export. The others were loaded.
 EXPORTS_BLOCKED = 3
 
-# The exit status of an erasure after which folders of earlier runs are still to be removed.
+# The exit status of an erasure after which folders of earlier runs are still to be removed or gone through.
 FOLDERS_LEFT = 4
 
 
@@ -54,32 +61,63 @@ def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return jobs
 
 
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    if options.catalog_prefix:
+        return NamedWarehouse(spark, options.warehouse, options.catalog_prefix)
+    return Warehouse(spark, options.warehouse)
+
+
 def _show_findings(report: LoadReport) -> int:
     summarize_findings(report.findings).orderBy("blocking", "sheet", "check_type", "layer").show(100, truncate=False)
+    if report.deliveries is not None:
+        report.deliveries.orderBy("export_id").show(100)
+    for (sheet, measure, header), (rows_in, rows_hit) in report.totals.items():
+        print(f"{sheet}: {measure} {rows_hit} of {rows_in} rows", header)
     print(f"All findings: {report.folder}/findings")
     return 0 if report.findings.where("blocking").isEmpty() else EXPORTS_BLOCKED
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a survey into its bronze, silver, gold and restricted tables."""
-    landing, warehouse = Landing.at(spark, options.data), Warehouse(spark, options.warehouse)
+    landing, warehouse = Landing.at(spark, options.data), _warehouse(spark, options)
     survey = SURVEYS[options.survey]
     if options.maps_from_table:
         survey = with_maps(survey, landing.table("field_maps"))
+    if options.standardize:
+        survey = with_standardization(survey, landing.table("rule_sentences"), RULED_SHEETS)
+    if options.encrypt_with:
+        survey = encrypted(survey, warehouse, os.environ[options.encrypt_with])
     chosen, run = landing.latest() if options.latest else landing, Run(options.run_id)
-    return _show_findings(load_survey(chosen, survey, warehouse, run, rounds=options.rounds, dry_run=options.dry_run))
+    settings = {"rounds": options.rounds, "dry_run": options.dry_run, "only_changed": options.only_changed}
+    return _show_findings(load_survey(chosen, survey, warehouse, run, **settings))
+
+
+def _folder(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Archive a folder of full-width spreadsheet exports, and load them by the landing zone's maps and code lists."""
+    landing, rounds = Landing.at(spark, options.data), read_rounds_file(spark, options.rounds_file)
+    warehouse, run = _warehouse(spark, options), Run(options.run_id)
+    settings = {"locations": landing.table("locations"), "dry_run": options.dry_run}
+    reports = load_export_folder(options.folder, landing.table("field_maps"), rounds, warehouse, run, **settings)
+    return max(map(_show_findings, reports), default=0)
+
+
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show the size of each sheet in a folder of spreadsheet files, and which files are damaged."""
+    inventory = sheet_inventory(spark, options.folder, options.sheets)
+    inventory.orderBy("file_name", "sheet_name").show(1_000, truncate=False)
+    return 0
 
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> int:
     """Archive the landed spreadsheet files of all surveys, and load those that are fit."""
-    files, warehouse = Landing.at(spark, options.data).table("workbooks"), Warehouse(spark, options.warehouse)
+    files, warehouse = Landing.at(spark, options.data).table("workbooks"), _warehouse(spark, options)
     reports = load_landed_files(files, SHORT_FORMS, warehouse, Run(options.run_id), dry_run=options.dry_run)
     return max(map(_show_findings, reports))
 
 
 def _steps(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run some or all of the six coverage steps."""
-    landing, warehouse = Landing.at(spark, options.data), Warehouse(spark, options.warehouse)
+    landing, warehouse = Landing.at(spark, options.data), _warehouse(spark, options)
     chosen = landing.of(COVERAGE, options.rounds)
     run = CoverageRun(chosen, warehouse, Run(options.run_id), target=TARGETS[options.target])
     if options.maps_from_table:
@@ -107,24 +145,28 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> int:
     landing, survey = Landing.at(spark, options.data), SURVEYS[options.survey]
     if options.maps_from_table:
         survey = with_maps(survey, landing.table("field_maps"))
-    append_staged(options.folder, landing.exports, survey, Warehouse(spark, options.warehouse), Run(options.run_id))
+    append_staged(options.folder, landing.exports, survey, _warehouse(spark, options), Run(options.run_id))
     return 0
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> int:
     """Take submissions out of all tables of a survey, and list the superseded folders that still have to go."""
-    roots, warehouse = spark.read.csv(options.roots, header=True), Warehouse(spark, options.warehouse)
+    roots, warehouse = spark.read.csv(options.roots, header=True), _warehouse(spark, options)
     erasure = erase_roots(warehouse, ALL_FORMS[options.survey], roots, Run(options.run_id), dry_run=options.dry_run)
     erasure.receipt.groupBy("layer", "sheet").sum("rows_erased").show(100)
     print(*erasure.left_to_remove, sep="\n")
-    return FOLDERS_LEFT if erasure.left_to_remove else 0
+    if erasure.may_still_hold:
+        print("These are in use, and may still hold erased answers:", *erasure.may_still_hold, sep="\n")
+    return FOLDERS_LEFT if erasure.left_to_remove or erasure.may_still_hold else 0
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> int:
     """Compact the scattered partitions of all tables, and list the superseded folders, which may be removed."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = _warehouse(spark, options)
     for name in warehouse.tables():
         warehouse.compact(name)
+    if isinstance(warehouse, NamedWarehouse):
+        warehouse.forget_versions()
     print(*warehouse.superseded(), sep="\n")
     return 0
 
@@ -151,25 +193,33 @@ def _parser() -> argparse.ArgumentParser:
     load, files, steps = command("load", _load), command("files", _files), command("steps", _steps)
     stage, append = command("stage", _stage), command("append", _append)
     erase, maintain = command("erase", _erase), command("maintain", _maintain)
-    report = command("report", _report)
+    folder, inventory, report = command("folder", _folder), command("inventory", _inventory), command("report", _report)
+    for each in (folder, inventory):
+        each.add_argument("folder", help="folder of .xlsx files")
     load.add_argument("survey", choices=SURVEYS)
     erase.add_argument("survey", choices=ALL_FORMS)
     for each in (stage, append):
         each.add_argument("survey", choices=STAGINGS)
         each.add_argument("--folder", required=True, help="folder of the staged files")
-    for each in (load, files, steps, stage, append, report):
+    for each in (load, files, folder, steps, stage, append, report):
         each.add_argument("--data", required=True, help="folder of the landing zone")
-    for each in (load, files, steps, append, erase, maintain):
+    for each in (load, files, folder, steps, append, erase, maintain):
         each.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    for each in (load, files, steps, append, erase):
+        each.add_argument("--catalog-prefix", help="also name the tables in the catalog, as PREFIX_gold.amr_children")
+    for each in (load, files, folder, steps, append, erase):
         each.add_argument("--run-id", default=Run().run_id, help="stamped on every row; random by default")
     for each in (load, steps, stage, append):
         each.add_argument("--maps-from-table", action="store_true", help="use the landing zone's maps and rules")
     for each in (load, steps, stage):
         each.add_argument("--rounds", nargs="+", help="only these rounds")
-    for each in (load, files, steps, erase):
+    for each in (load, files, folder, steps, erase):
         each.add_argument("--dry-run", action="store_true", help="check, but change no table")
     load.add_argument("--latest", action="store_true", help="only the newest export of each round")
+    load.add_argument("--only-changed", action="store_true", help="merge only new, edited and re-reviewed submissions")
+    load.add_argument("--standardize", action="store_true", help="publish 1 and 0 as yes and no where the rules say so")
+    load.add_argument("--encrypt-with", metavar="VARIABLE", help="environment variable that holds the secret")
+    folder.add_argument("--rounds-file", required=True, help="CSV file that gives each subfolder its survey and round")
+    inventory.add_argument("--sheets", nargs="+", default=(), help="only the sheets of these names")
     steps.add_argument("steps", type=int, nargs="*", default=ALL_STEPS)
     steps.add_argument("--target", choices=TARGETS, default="layered", help="the tables that step 6 loads")
     steps.add_argument("--rule-file", help="CSV file of rule sentences for step 4")

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
+import uuid
+
 import pytest
 
 from fieldlake.cli import EXPORTS_BLOCKED, FOLDERS_LEFT, main
-from tests.support import export, submission, values, write_landing
+from tests.support import export, mapped, submission, values, write_landing, xlsx
 
 
 @pytest.fixture
 def data(tmp_path):
     shops = [submission("a"), *[submission("b", export_id=2)] * 2]
     exports = [export(1, "pharmacy", "sound"), export(2, "pharmacy", "broken")]
-    return ["--data", write_landing(tmp_path / "landing", exports=exports, pharmacies=shops)]
+    maps = [mapped("age", "age", db_type="INT")]
+    return ["--data", write_landing(tmp_path / "landing", exports=exports, pharmacies=shops, field_maps=maps)]
 
 
 def test_the_exit_status_of_a_load_says_whether_exports_were_blocked(spark, warehouse, data):
@@ -41,3 +44,25 @@ def test_an_erasure_and_upkeep_list_the_superseded_folders(spark, warehouse, dat
     capsys.readouterr()
     assert main(["maintain", *tables], spark) == 0
     assert capsys.readouterr().out.split() == warehouse.superseded() != []
+
+
+def test_a_load_may_be_named_encrypted_and_limited_to_changes_at_once(spark, warehouse, data, monkeypatch, capsys):
+    # A made-up secret.
+    monkeypatch.setenv("FIELD_SECRET", "open sesame")
+    prefix = f"test_{uuid.uuid4().hex}"
+    options = ["--catalog-prefix", prefix, "--encrypt-with", "FIELD_SECRET", "--only-changed", "--standardize"]
+    assert main(["load", "pharmacy", *data, "--warehouse", warehouse.root, "--rounds", "sound", *options], spark) == 0
+    restricted = spark.table(f"{prefix}_restricted.pharmacy_pharmacies")
+    assert (values(restricted, "root_uuid"), dict(restricted.dtypes)["latitude"]) == (["uuid:a"], "binary")
+    assert "pharmacies: approved 1 of 1 rows" in capsys.readouterr().out
+
+
+def test_a_folder_of_exports_is_listed_and_loaded(spark, warehouse, data, tmp_path, capsys):
+    folder, rounds = tmp_path / "exports", tmp_path / "rounds.csv"
+    (folder / "north").mkdir(parents=True)
+    (folder / "north" / "june.xlsx").write_bytes(xlsx({"shops": [["_uuid", "age"], ["a", 30]]}))
+    rounds.write_text("survey,entry,blank_is_approved\npharmacy,north,true\n")
+    assert main(["inventory", str(folder)], spark) == 0
+    assert "north/june.xlsx" in capsys.readouterr().out
+    assert main(["folder", str(folder), "--rounds-file", str(rounds), *data, "--warehouse", warehouse.root], spark) == 0
+    assert values(warehouse.read("gold/pharmacy_pharmacies"), "root_uuid", "age") == [("uuid:a", 30)]
