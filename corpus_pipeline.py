@@ -1,8 +1,9 @@
 """From raw documents to token ids that are fit to train on.
 
 Each stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. The four filters
-return the rows that stay, with every column as it came. A null text counts as empty, a null id is carried
-along, and an empty table gives an empty result. `data_dir` is a corpus folder as `fieldlake.llm.jobs` reads it.
+return the rows that stay, with every column as it came. In every stage a null text counts as empty, a very long
+one is judged and encoded whole, a null id is carried along, and an empty table gives an empty result. `data_dir` is
+a corpus folder as `fieldlake.llm.jobs` reads it.
 """
 
 from __future__ import annotations
@@ -37,12 +38,12 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that repeat ten consecutive words of a benchmark item, or the whole of a shorter item."""
+    """Drop texts that repeat ten consecutive words of a benchmark item, or all of a shorter one. Clean repeats stay."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens` and `token_ids`, and the `text` that those ids decode to."""
+    """Each row's `doc_id`, `n_tokens` and `token_ids`, and the `text` that those ids decode to; a repeated row's twice."""
     vocabulary = ByteBpe.from_ranks(read_ranks(vocabulary_file(RANK_FILE)))
     encoded = encode_documents(docs, vocabulary, offsets=False, round_trip=True)
     return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "string(decoded) AS text")
