@@ -189,7 +189,8 @@ def write_collection(
 
     A null `html` is an empty payload. A page with a null or empty URL is filed under its record id. A null page
     id is left out of its record and is below all others. Repeated rows give records that are alike, with one
-    record id. Other columns are ignored, and an empty table gives an empty index and no archive.
+    record id. A very long page is stored whole, even where that makes its archive outgrow `archive_bytes`. Other
+    columns are ignored, and an empty table gives an empty index and no archive.
     """
     spark = pages.sparkSession
     folder = qualified(spark, folder)

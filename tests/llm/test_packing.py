@@ -79,6 +79,13 @@ def test_ties_pack_alike_in_any_row_order_and_after_lost_tasks(spark, ranks, tmp
     assert all(np.array_equal(first[name], second[name]) for name in first)
 
 
+def test_very_long_unbroken_runs_get_the_same_tokens_from_the_sturdier_library(spark, ranks, plain_encoder, tmp_path):
+    letters = "".join(random.Random(3).choices("thequickbrownfox", k=140_000))
+    rows = [(1, f"before {letters} after"), (2, "!" * 140_000)]
+    manifest = pack_documents(documents(spark, rows), Packing(ranks), f"{tmp_path}/packed")
+    assert segments_of(read_sequences(manifest).toArrow().to_pylist()) == expected_segments(rows, plain_encoder, 2048)
+
+
 def test_an_empty_table_gives_no_shards(spark, ranks, tmp_path):
     assert values(read_sequences(pack_documents(documents(spark, []), Packing(ranks), f"{tmp_path}/packed"))) == []
 

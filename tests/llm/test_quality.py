@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
@@ -51,6 +52,45 @@ def test_a_pair_table_learns_what_no_single_feature_shows():
     assert accuracy(without) < 0.6 and accuracy(with_pair) > 0.95
 
 
+def plain_boosting(bins, labels, pair, rounds, rate):
+    """Each row's probability after boosting trees that were found by trying every cut on the rows themselves."""
+    rows = range(len(labels))
+    log_odds = [math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 1))] * len(labels)
+
+    def sums(leaf):
+        chances = [1 / (1 + math.exp(-log_odds[row])) for row in leaf]
+        return sum(labels[row] for row in leaf) - sum(chances), 5 + sum(chance * (1 - chance) for chance in chances)
+
+    def fit(leaves):
+        return sum(residual**2 / weight for residual, weight in map(sums, leaves))
+
+    def cuts(leaf, feature):
+        for last in range(max(map(max, bins)) + 1):
+            yield [[row for row in leaf if (bins[row][feature] <= last) is below] for below in (True, False)]
+
+    def deepened(halves, feature):
+        return [leaf for half in halves for leaf in max(cuts(half, feature), key=fit)]
+
+    for term in [(feature,) for feature in range(len(bins[0]))] * rounds + [pair] * rounds:
+        if len(term) == 1:
+            leaves = deepened(max(cuts(rows, *term), key=fit), *term)
+        else:
+            leaves = max((deepened(halves, b) for a, b in (term, term[::-1]) for halves in cuts(rows, a)), key=fit)
+        for leaf, (residual, weight) in list(zip(leaves, map(sums, leaves))):
+            for row in leaf:
+                log_odds[row] += rate * residual / weight
+    return [1 / (1 + math.exp(-value)) for value in log_odds]
+
+
+def test_the_lookup_tables_equal_trees_grown_by_brute_force():
+    draw = np.random.default_rng(2)
+    features = draw.normal(size=(150, 3))
+    labels = 1.0 * (features[:, 0] * features[:, 2] + features[:, 1] / 2 + draw.normal(size=150) / 3 > 0)
+    model = fit_additive_model(features, labels, Boosting(bins=8, rounds=3, pairs=1, pair_rounds=3, learning_rate=0.5))
+    bins = [[int(sum(edges < value)) for edges, value in zip(model.edges, row)] for row in features]
+    assert model.probability(features) == pytest.approx(plain_boosting(bins, labels.tolist(), (0, 2), 3, 0.5))
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark):
     folder = sample_dir("sf0.1")
     labels = pq.read_table(folder / "labels.parquet").to_pydict()

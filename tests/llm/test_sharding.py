@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from fieldlake.llm import jobs
 from fieldlake.llm.sharding import Shard, ShardTree, assign_shards, write_shards
@@ -31,6 +33,28 @@ def assert_gapless(assigned):
     assert slots == [(shard, slot) for shard, n in sorted(Counter(s for s, _ in slots).items()) for slot in range(n)]
 
 
+def plain_descent(doc_id, shards):
+    """One id's shard, by a weighted draw among the children at each level."""
+    key = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seed=42)
+    paths = {(s.generation, s.region, s.rack, s.number): s.weight for s in shards if s.weight}
+
+    def draw(child):
+        mixed = key ^ xxhash.xxh3_64_intdigest(repr(list(child)).encode())
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        return math.log(mixed / 2**64) / sum(weight for path, weight in paths.items() if path[: len(child)] == child)
+
+    chosen = ()
+    for depth in (2, 3, 4):
+        chosen = max({path[:depth] for path in paths if path[: len(chosen)] == chosen}, key=draw)
+    return chosen[-1]
+
+
+def test_every_id_lands_where_a_plain_descent_takes_it(spark):
+    tree = reweighted({0: 3.0, 7: 0.0, 39: 0.5}).with_shard("region1", "rack2", 2.0)
+    assert placed(spark, tree)[:3000] == [(plain_descent(doc_id, tree.shards),) for doc_id in range(3000)]
+
+
 def test_shards_fill_in_proportion_to_their_weights(spark):
     tree = reweighted({0: 3.0, 7: 0.0, 39: 0.5})
     counts, total = Counter(shard for (shard,) in placed(spark, tree)), sum(shard.weight for shard in tree.shards)
