@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -9,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 # Array code works on about this much text at a time, which bounds its temporary memory.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -102,3 +105,11 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
         yield values[start:end]
         start = end
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep the most it ever held."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -22,12 +22,21 @@ _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 _INTEGERS = pa.list_(pa.int32())
 
 
+def _token_bytes(ids: Mapping[str, int]) -> pa.Array:
+    tokens = {number: unspell(token) for token, number in ids.items()}
+    return pa.array([tokens.get(number, _UNKNOWN) for number in range(max(tokens) + 2)], pa.binary())
+
+
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary in the JSON form of the tokenizers library. Tasks get it with their code, not from a file."""
+    """A vocabulary in the JSON form of the tokenizers library. Tasks get it with their code, not from a file.
+
+    Attributes:
+        tokens: the bytes of each id, followed by those that stand for an unknown id.
+    """
 
     definition: str
-    size: int
+    tokens: pa.Array
 
     @classmethod
     def from_ranks(cls, ranks: Mapping[bytes, int]) -> ByteBpe:
@@ -37,7 +46,7 @@ class ByteBpe:
         merges = [(left, right) for left, right in halves if left in ids and right in ids]
         tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        return cls(tokenizer.to_str(), max(ids.values()) + 1)
+        return cls(tokenizer.to_str(), _token_bytes(ids))
 
     @classmethod
     def from_json(cls, path: str | Path) -> ByteBpe:
@@ -47,17 +56,12 @@ class ByteBpe:
         if definition["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
             raise ValueError(f"{path} is not a byte-level tokenizer that leaves its texts as they are")
         plain = definition | {"added_tokens": [], "post_processor": None, "truncation": None, "padding": None}
-        return cls(json.dumps(plain, ensure_ascii=False), max(plain["model"]["vocab"].values()) + 1)
+        return cls(json.dumps(plain, ensure_ascii=False), _token_bytes(plain["model"]["vocab"]))
 
     def codec(self) -> Codec:
         """What one task encodes and decodes with."""
         return Codec(self)
 
-    def token_bytes(self) -> pa.Array:
-        """The bytes of each id, followed by those that stand for an unknown id."""
-        tokens = {number: unspell(token) for token, number in json.loads(self.definition)["model"]["vocab"].items()}
-        return pa.array([tokens.get(number, _UNKNOWN) for number in range(self.size + 1)], pa.binary())
-
 
 class Codec:
     """Encodes and decodes Arrow arrays inside one task. Ids are ragged: all of them end to end, and bounds.
@@ -68,7 +72,7 @@ class Codec:
 
     def __init__(self, vocabulary: ByteBpe) -> None:
         tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self.tokens = vocabulary.token_bytes()
+        self.tokens = vocabulary.tokens
         self._token_lengths = np.diff(flat_bytes(self.tokens)[1])
         self.encode = FragmentEncoder(lambda text: tokenizer.encode(text).ids, self._token_lengths)
 

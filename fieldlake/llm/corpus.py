@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fieldlake.folders import materialize
-from fieldlake.llm.arrays import slices
+from fieldlake.llm.arrays import release_memory, slices
 from fieldlake.operators.joins import join_on
 from fieldlake.operators.ranking import first_per_key
 from fieldlake.sources.spread import select_spread
@@ -65,7 +65,10 @@ def batch_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
+            release_memory()
             yield from map(compute, slices(batch))
+        compute = batch = None
+        release_memory()
 
     return F.arrow_udf(apply, from_arrow_type(result))
 

@@ -23,9 +23,8 @@ Cuts = Callable[[np.ndarray], np.ndarray]
 # How byte-level BPE vocabularies of the GPT-2 family split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task forgets what it has tokenized once that takes about this much memory.
-MEMO_BYTES = 2**27
-_BYTES_PER_ENTRY = 140
+# A task forgets the later half of what it has tokenized once that takes this much memory.
+MEMO_BYTES = 2**23
 
 # A tokenizer library gets this many fragments per call. More at once is slower and takes more memory.
 _FRAGMENTS_PER_CALL = 256
@@ -77,24 +76,20 @@ class FragmentMemo(Generic[Result]):
     def __init__(
         self, compute: Callable[[list[bytes]], Iterable[Result]], result_type: pa.DataType, cuts: Cuts = safe_cuts
     ) -> None:
-        self._compute, self._result_type, self._cuts = compute, result_type, cuts
-        self._known: dict[bytes, Result] = {}
-        self._bytes = 0
+        self._compute, self._cuts = compute, cuts
+        self._known, self._results = pa.array([], pa.binary()), pa.array([], result_type)
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every fragment in order, and each text's bounds among them."""
-        if self._bytes > MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        fragments, bounds = cut_fragments(texts, self._cuts)
-        coded = fragments.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        missing = [at for at, result in enumerate(results) if result is None]
-        new = [distinct[at] for at in missing]
-        for at, fragment, result in zip(missing, new, self._compute(new), strict=True):
-            results[at] = self._known[fragment] = result
-        self._bytes += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
-        return pa.array(results, self._result_type).take(coded.indices), bounds
+        # The commonest fragments are those that were met first.
+        while len(self._known) and self._known.nbytes + self._results.nbytes > MEMO_BYTES:
+            self._known, self._results = (values[: len(values) // 2] for values in (self._known, self._results))
+        (fragments, bounds), n_known = cut_fragments(texts, self._cuts), len(self._known)
+        coded = pa.concat_arrays([self._known, fragments]).dictionary_encode()
+        new = coded.dictionary[n_known:].to_numpy(zero_copy_only=False).tolist()
+        results = pa.array(list(self._compute(new)), self._results.type)
+        self._known, self._results = coded.dictionary, pa.concat_arrays([self._results, results])
+        return self._results.take(coded.indices[n_known:]), bounds
 
 
 class FragmentEncoder:

@@ -44,7 +44,7 @@ from fieldlake.operators.ranking import first_per_key
 TILE_ROWS = 2048
 _SHORT_TEXT_SHINGLES = 256
 
-_KEYS_PER_BLOCK = 2**21
+_KEYS_PER_BLOCK = 2**20
 
 _SIGNED = pa.struct({"n_shingles": pa.int64(), "set_digest": pa.binary(), "signature": pa.binary()})
 

@@ -43,6 +43,12 @@ def test_a_full_memo_is_emptied_without_changing_a_token(codec, plain_encoder, m
         assert codec.encode(pa.array([text]))[0].tolist() == plain_encoder.encode_ordinary(text)
 
 
+def test_a_very_long_unbroken_run(codec, library):
+    text = "ab" * 150_000 + " " * 200_000 + "!"
+    ids, bounds = codec.encode(pa.array([text]))
+    assert (ids.tolist(), codec.decode(ids, bounds).to_pylist()) == (library.encode(text).ids, [text.encode()])
+
+
 def test_odd_rows_make_the_round_trip(spark, vocabulary):
     decoded = decode_documents(encode_documents(documents(spark, ODD_ROWS), vocabulary), vocabulary)
     assert values(decoded, "doc_id", "text") == in_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
