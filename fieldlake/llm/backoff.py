@@ -1,21 +1,26 @@
 """Scores texts with a stupid-backoff n-gram model whose counts come from a whole corpus.
 
 See Brants et al., "Large Language Models in Machine Translation", 2007. The model is never gathered in
-one place: its count table is partitioned by hash and joined to the n-grams of the texts (`key_counts`).
+one place: its count table is partitioned by hash and joined to the n-grams of the texts. A model of another
+corpus is a stored table (`ngram_table`). A corpus that is scored by itself needs its counts only once, and as Spark
+rows they would take many times its size, so there they travel as packed columns (`key_counts`).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldlake.folders import scratch_folder
 from fieldlake.llm.arrays import ranges, row_of_each, row_sums
 from fieldlake.llm.corpus import parts_for, text_blocks, text_bytes
 from fieldlake.llm.key_counts import join_key_totals
+from fieldlake.llm.ngram_table import check_model, count_ngrams, score_with_counts, with_perplexity
 from fieldlake.llm.words import LETTERS_AND_DIGITS, hashed_words, ngram_hashes
 
 # A task needs about thirty times this much memory for the n-grams of one block of text.
@@ -24,55 +29,66 @@ BLOCK_BYTES = 2**23
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double"
 
 
-@dataclass(frozen=True)
-class _Model:
-    """What tasks do with a block of texts. Key 0 is the empty n-gram, whose count is the number of words."""
+class _Block:
+    """The n-grams of a block of texts, and how often the other texts of the corpus hold them.
 
-    order: int
-    backoff: float
-    leave_own_out: bool
-
-    def _explode(self, block: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each n, the key of the n-gram that ends at each word (0 if there is none); and the texts' bounds."""
-        words, bounds = hashed_words(block["text"].combine_chunks(), LETTERS_AND_DIGITS)
-        place = ranges(0, np.diff(bounds))
-        return [np.where(place >= n, grams, 0) for n, grams in enumerate(ngram_hashes(words, self.order))], bounds
+    Words and pairs of words are counted in the first turn, and each longer order in a turn of its own. An n-gram
+    can be in another text only if its two shorter parts are, which most are not, so only those are asked for.
+    Key 0 stands for no n-gram, and its total is the number of words.
+    """
 
-    @staticmethod
-    def _distinct(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = np.unique(np.concatenate([np.zeros(1, np.uint64), *grams]), return_counts=True)
-        counts[0] = len(grams[0])
+    def __init__(self, rows: pa.Table, totals: Sequence[np.ndarray], order: int) -> None:
+        words, self.bounds = hashed_words(rows["text"].combine_chunks(), LETTERS_AND_DIGITS)
+        self.text, self.place = row_of_each(self.bounds), ranges(1, np.diff(self.bounds))
+        self._grams = dict(enumerate(ngram_hashes(words, min(order, len(totals) + 2)), 1))
+        self._totals, self._seen = totals, {}
+
+    def _asked(self, n: int) -> np.ndarray:
+        """Marks the words at which an n-gram ends that is worth asking for."""
+        if n <= 2:
+            return self.place >= n
+        shorter = self.seen(n - 1) > 0
+        return (self.place >= n) & shorter & np.roll(shorter, 1)
+
+    def tally(self, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys of a turn, and how often each occurs here."""
+        asked = [grams[self._asked(n)] for n, grams in self._grams.items() if max(n - 2, 0) == turn]
+        keys, counts = np.unique(np.concatenate([np.zeros(1, np.uint64), *asked]), return_counts=True)
+        counts[0] = len(self.text)
         return keys, counts
 
-    def tally(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return self._distinct(self._explode(block)[0])
-
-    def _counts(self, grams: np.ndarray, text: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """How often the model has seen each of these n-grams, from the point of view of its `text`."""
-        distinct, entry = np.unique(grams, return_inverse=True)
-        counts = totals[np.searchsorted(keys, distinct)][entry]
-        if self.leave_own_out:
-            _, own_entry, own = np.unique(text * len(distinct) + entry, return_inverse=True, return_counts=True)
-            counts -= own[own_entry]
-        return counts
-
-    def score(self, block: pa.Table, totals: np.ndarray) -> pa.Table:
-        grams, bounds = self._explode(block)
-        keys, n_words, text = self._distinct(grams)[0], np.diff(bounds), row_of_each(bounds)
-        corpus_words = (totals[0] - n_words * self.leave_own_out)[text]
-        counts = self._counts(grams[0], text, keys, totals)
-        unknown = backed_off = counts == 0
-        scores = np.where(unknown, self.backoff, counts) / (corpus_words + unknown)
-        for longer in grams[1:]:
-            contexts, counts = np.roll(counts, 1), self._counts(longer, text, keys, totals)
-            seen, unseen = (longer != 0) & (counts > 0), (longer != 0) & (counts == 0)
-            scores[unseen] *= self.backoff
-            # A context is at least as frequent as its n-gram, unless fingerprints have collided.
-            scores[seen] = counts[seen] / np.maximum(contexts[seen], counts[seen])
-            backed_off = backed_off | unseen
-        sums = {"n_backed_off": backed_off, "n_unknown": unknown, "log10_score": np.log10(scores)}
-        per_text = {name: row_sums(values, bounds) for name, values in sums.items()}
-        return pa.table({"doc_id": block["doc_id"], "n_words": n_words, **per_text})
+    def seen(self, n: int) -> np.ndarray:
+        """For each word, how often other texts hold the n-gram that ends in it."""
+        if n not in self._seen:
+            asked, turn = self._asked(n), max(n - 2, 0)
+            distinct, entry = np.unique(self._grams[n][asked], return_inverse=True)
+            in_corpus = self._totals[turn][np.searchsorted(self.tally(turn)[0], distinct)][entry]
+            in_text = self.text[asked] * len(distinct) + entry
+            _, own_entry, own = np.unique(in_text, return_inverse=True, return_counts=True)
+            self._seen[n] = np.zeros(len(asked), np.int64)
+            self._seen[n][asked] = in_corpus - own[own_entry]
+        return self._seen[n]
+
+
+def _tally(order: int, rows: pa.Table, *totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return _Block(rows, totals, order).tally(len(totals))
+
+
+def _score(order: int, backoff: float, rows: pa.Table, *totals: np.ndarray) -> pa.Table:
+    block = _Block(rows, totals, order)
+    n_words, counts = np.diff(block.bounds), block.seen(1)
+    unknown = backed_off = counts == 0
+    scores = np.where(unknown, backoff, counts) / ((totals[0][0] - n_words)[block.text] + unknown)
+    for n in range(2, order + 1):
+        contexts, counts = np.roll(counts, 1), block.seen(n)
+        seen, unseen = counts > 0, (block.place >= n) & (counts == 0)
+        scores[unseen] *= backoff
+        # A context is at least as frequent as its n-gram, unless two hashes have collided.
+        scores[seen] = counts[seen] / np.maximum(contexts[seen], counts[seen])
+        backed_off = backed_off | unseen
+    sums = {"n_backed_off": backed_off, "n_unknown": unknown, "log10_score": np.log10(scores)}
+    per_text = {name: row_sums(values, block.bounds) for name, values in sums.items()}
+    return pa.table({"doc_id": rows["doc_id"], "n_words": n_words, **per_text})
 
 
 def backoff_scores(
@@ -97,18 +113,10 @@ def backoff_scores(
     `perplexity` for every row. A null, empty or wordless text scores 0 and has a null perplexity. A null
     id is carried along, other columns are ignored, and an empty table gives no rows.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("The order must be at least 1, and the backoff factor above 0 and at most 1")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(parts_for(text_bytes(docs), block_bytes), 2 * cores)
-    corpus_blocks = 0 if corpus is None else max(parts_for(text_bytes(corpus), block_bytes), 2 * cores)
-    model = _Model(order, backoff, leave_own_out=corpus is None)
-    scores = join_key_totals(
-        text_blocks(docs, blocks),
-        model.tally,
-        model.score,
-        _SCORES,
-        partitions=blocks + corpus_blocks,
-        counted=None if corpus is None else text_blocks(corpus, corpus_blocks),
-    )
-    return scores.withColumn("perplexity", F.pow(10, -F.try_divide("log10_score", "n_words")))
+    check_model(order, backoff)
+    if corpus is not None:
+        with scratch_folder(docs.sparkSession) as folder:
+            return score_with_counts(docs, count_ngrams(corpus, folder, order), order=order, backoff=backoff)
+    blocks = max(parts_for(text_bytes(docs), block_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    tallies, score = [partial(_tally, order)] * max(order - 1, 1), partial(_score, order, backoff)
+    return with_perplexity(join_key_totals(text_blocks(docs, blocks), tallies, score, _SCORES, partitions=blocks))

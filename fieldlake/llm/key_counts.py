@@ -8,12 +8,12 @@ travel as packed columns, one Spark row for each block and partition of the coun
 2. Each partition sums what it got into its part of the count table, and joins that to every block's keys.
 3. The totals return to their block, in the order of its keys.
 
-A key leaves a block once, however frequent it is, so no key is hot.
+A key leaves a block once, however frequent it is, so no key is hot. Keys are compared whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame
 
 from fieldlake.llm.arrays import binary_array, flat_bytes
 
-# Bits of a key that are kept besides those that choose its partition. A partition holds a million or two
-# keys at any corpus size, so about one key in ten million shares its count with another.
-FINGERPRINT_BITS = 44
+# The low bytes of a key travel as they are. Its high bytes differ little from those of the key before it.
+_LOW_BYTES = 5
 
-# The sorted distinct keys of a block, and how often each occurs in it.
-Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+# The sorted distinct keys of a block, and how often each occurs in it. The totals of earlier tallies follow the block.
+Tally = Callable[..., tuple[np.ndarray, np.ndarray]]
 
 
 def pack_numbers(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -54,60 +53,67 @@ def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.n
 
 
 def _deal(block: int, keys: np.ndarray, counts: np.ndarray, partition_bits: int) -> pa.Table:
-    """A block's keys by partition, each written as its distance from the one before."""
+    """A block's keys by partition, with the high bytes of each written as their distance from those before."""
     partitions, starts = np.unique((keys >> (64 - partition_bits)).astype(np.int32), return_index=True)
-    fingerprints = keys >> max(0, 64 - partition_bits - FINGERPRINT_BITS)
-    gaps = np.diff(fingerprints, prepend=np.uint64(0))
-    gaps[starts] = fingerprints[starts]
+    high, low = keys >> 8 * _LOW_BYTES, keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES].flatten()
+    gaps = np.diff(high, prepend=np.uint64(0))
+    gaps[starts] = high[starts]
     bounds = np.append(starts, len(keys))
-    packed = {"keys": pack_numbers(gaps, bounds), "counts": pack_numbers(counts, bounds)}
-    return pa.table({"partition": partitions, "block": np.full(len(starts), block, np.int32), **packed})
+    packed = {"gaps": pack_numbers(gaps, bounds), "low": binary_array(low, _LOW_BYTES * bounds)}
+    blocks = np.full(len(starts), block, np.int32)
+    return pa.table({"partition": partitions, "block": blocks, **packed, "counts": pack_numbers(counts, bounds)})
 
 
 def _dealt_keys(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    gaps, bounds = unpack_numbers(cells["keys"])
+    gaps, bounds = unpack_numbers(cells["gaps"])
     running = np.append(np.uint64(0), np.cumsum(gaps))
-    return running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)), bounds
+    keys = (running[1:] - np.repeat(running[bounds[:-1]], np.diff(bounds)) << 8 * _LOW_BYTES).astype("<u8", copy=False)
+    keys.view(np.uint8).reshape(-1, 8)[:, :_LOW_BYTES] = flat_bytes(cells["low"])[0].reshape(-1, _LOW_BYTES)
+    return keys, bounds
 
 
 def _count_and_join(cells: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and look up the keys of the blocks that ask."""
+    """Build one partition of the count table, and look up every block's keys in it."""
     keys, bounds = _dealt_keys(cells)
     _, entry = np.unique(keys, return_inverse=True)
     count_table = np.bincount(entry, unpack_numbers(cells["counts"])[0])
     totals = pack_numbers(count_table[entry], bounds)
-    return cells.select(["block", "partition"]).append_column("totals", totals).filter(cells["asks"])
+    return cells.select(["block", "partition"]).append_column("totals", totals)
+
+
+def _totals_of(answers: pa.Table, turns: int) -> list[np.ndarray]:
+    in_order = answers.sort_by("partition")
+    packed = (in_order["totals"].filter(in_order["turn"].to_numpy() == turn) for turn in range(turns))
+    return [unpack_numbers(totals)[0].astype(np.int64) for totals in packed]
 
 
 def join_key_totals(
-    blocks: DataFrame,
-    tally: Tally,
-    finish: Callable[[pa.Table, np.ndarray], pa.Table],
-    schema: str,
-    *,
-    partitions: int,
-    counted: DataFrame | None = None,
+    blocks: DataFrame, tallies: Sequence[Tally], finish: Callable[..., pa.Table], schema: str, *, partitions: int
 ) -> DataFrame:
-    """Call `finish` with each block's rows and the totals of the keys that `tally` finds in them.
+    """Call `finish` with each block's rows, followed for each of the `tallies` by its keys' totals over all blocks.
 
-    `blocks` has an integer column `block` that cuts it into pieces that fit in memory. The totals are
-    over all of its blocks, or over those of `counted` if that is given. The count table gets at least
-    `partitions` partitions; about one per block keeps them as small as the blocks.
+    `blocks` has an integer column `block` that cuts it into pieces that fit in memory. They are shuffled once,
+    however many tallies take their turn. Each count table gets at least `partitions` partitions; about one per
+    block keeps them as small as the blocks.
     """
-    partition_bits = max(1, (partitions - 1).bit_length())
-
-    def cells_of(rows: DataFrame, counts: bool) -> DataFrame:
-        def deal(block: pa.Table) -> pa.Table:
-            keys, occurrences = tally(block)
-            return _deal(block["block"][0].as_py(), keys, occurrences * counts, partition_bits)
-
-        return rows.groupBy("block").applyInArrow(deal, "partition int, block int, keys binary, counts binary")
-
-    def gather(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(block, unpack_numbers(answers.sort_by("partition")["totals"])[0].astype(np.int64))
-
-    cells = cells_of(blocks, counts=counted is None).selectExpr("*", "true AS asks")
-    if counted is not None:
-        cells = cells.unionByName(cells_of(counted, counts=True).selectExpr("*", "false AS asks"))
-    answers = cells.groupBy("partition").applyInArrow(_count_and_join, "block int, partition int, totals binary")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(gather, schema)
+    partition_bits, grouped, answers = max(1, (partitions - 1).bit_length()), blocks.groupBy("block"), None
+
+    def answered(turn: int) -> DataFrame:
+        def deal(block: pa.Table, earlier: pa.Table | None) -> pa.Table:
+            totals = _totals_of(earlier, turn) if turn else ()
+            return _deal(block["block"][0].as_py(), *tallies[turn](block, *totals), partition_bits)
+
+        shape = "partition int, block int, gaps binary, low binary, counts binary"
+        if turn:
+            cells = grouped.cogroup(answers.groupBy("block")).applyInArrow(deal, shape)
+        else:
+            cells = grouped.applyInArrow(lambda block: deal(block, None), shape)
+        totals = cells.groupBy("partition").applyInArrow(_count_and_join, "block int, partition int, totals binary")
+        return totals.selectExpr("*", f"{turn} AS turn")
+
+    def gather(block: pa.Table, found: pa.Table) -> pa.Table:
+        return finish(block, *_totals_of(found, len(tallies)))
+
+    for turn in range(len(tallies)):
+        answers = answers.union(answered(turn)) if turn else answered(turn)
+    return grouped.cogroup(answers.groupBy("block")).applyInArrow(gather, schema)

@@ -77,7 +77,7 @@ def _buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = max(parts_for(nodes.count() * len(similarity.error_patterns()), _KEYS_PER_BLOCK), cores)
     blocked = nodes.selectExpr(f"int(pmod(xxhash64(node), {blocks})) AS block", "node", "signature")
     schema = "group long, node long, group_weight long"
-    return join_key_totals(blocked, tally, shared_keys, schema, partitions=blocks).withColumn("weight", F.lit(1))
+    return join_key_totals(blocked, [tally], shared_keys, schema, partitions=blocks).withColumn("weight", F.lit(1))
 
 
 def _close_signatures(similarity: Similarity, rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -136,7 +136,7 @@ def _by_rare_shingles(
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     blocks = max(parts_for(chosen.agg(F.sum("n_shingles")).first()[0], _KEYS_PER_BLOCK), cores)
     blocked = _texts_of(texts, chosen, scratch).selectExpr(f"int(pmod(xxhash64(node), {blocks})) AS block", "*")
-    groups = join_key_totals(blocked, tally, shared_prefixes, "group long, node long", partitions=blocks)
+    groups = join_key_totals(blocked, [tally], shared_prefixes, "group long, node long", partitions=blocks)
     return groups.withColumn("weight", F.lit(1))
 
 

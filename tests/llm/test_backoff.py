@@ -6,14 +6,17 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 
 from fieldlake.llm import jobs
 from fieldlake.llm.arrays import bounds_of
 from fieldlake.llm.backoff import backoff_scores
 from fieldlake.llm.expected_sql import LANGUAGE_MODEL_SCORES_SQL
-from fieldlake.llm.key_counts import pack_numbers, unpack_numbers
+from fieldlake.llm.key_counts import join_key_totals, pack_numbers, unpack_numbers
+from fieldlake.llm.ngram_table import count_ngrams, ngram_key, score_with_counts
 from tests.llm.support import ODD_ROWS, documents, in_order, prose, query_documents
 from tests.support import sample_dir, values
 
@@ -63,6 +66,26 @@ def test_odd_rows_score_as_by_brute_force_without_their_own_ngrams(spark, order)
     assert values(scored, "doc_id", "n_words", "log10_score") == [pytest.approx(row) for row in in_order(expected)]
 
 
+def test_a_stored_table_can_be_inspected_and_scores_another_corpus_as_brute_force_does(spark, tmp_path):
+    draw = random.Random(2)
+    corpus, others = ([*ODD_ROWS[:-1], *((100 + at, prose(draw, 60, 30)) for at in range(40))] for _ in range(2))
+    count_ngrams(documents(spark, corpus), f"{tmp_path}/model")
+    table, counts = spark.read.parquet(f"{tmp_path}/model"), ngram_counts([text for _, text in corpus], 3)
+    assert values(table, "order", "count") == sorted((len(gram), count) for gram, count in counts.items())
+    assert values(table.where(F.col("key") == ngram_key(F.lit(["one", "two"]))), "count") == [3]
+    others += [(7, "one two unheard three"), ODD_ROWS[-1]]
+    expected = [(doc_id, len(words_of(text)), plain_score(text, counts, Counter(), 3)) for doc_id, text in others]
+    scored = score_with_counts(documents(spark, others), table)
+    assert values(scored, "doc_id", "n_words", "log10_score") == [pytest.approx(row) for row in in_order(expected)]
+
+
+def test_keys_that_differ_in_any_one_bit_are_counted_apart(spark):
+    keys = np.unique(np.uint64(0x9E3779B97F4A7C15) ^ np.uint64(1) << np.arange(64, dtype=np.uint64))
+    blocks, tally = spark.range(3).selectExpr("int(id) AS block"), lambda _: (keys, np.arange(64))
+    found = join_key_totals(blocks, [tally], lambda _, totals: pa.table({"total": totals}), "total long", partitions=4)
+    assert values(found, "total") == sorted([3 * count for count in range(64)] * 3)
+
+
 def test_empty_tables_and_wordless_texts(spark):
     nothing = documents(spark, [])
     assert values(backoff_scores(nothing)) == []
