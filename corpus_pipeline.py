@@ -43,7 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens` and `token_ids`, and the `text` that those ids decode to; a repeated row's twice."""
+    """`doc_id`, `n_tokens` and `token_ids` of each row, repeated or not, and the `text` that those ids decode to."""
     vocabulary = ByteBpe.from_ranks(read_ranks(vocabulary_file(RANK_FILE)))
     encoded = encode_documents(docs, vocabulary, offsets=False, round_trip=True)
     return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "string(decoded) AS text")

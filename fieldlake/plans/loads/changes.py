@@ -29,7 +29,8 @@ def compare_with_silver(silver: DataFrame, survey: Survey, warehouse: Warehouse,
     seen = silver.select(*SAME_ROOT, state.alias("state"), age.alias("age")).join(held, "root_uuid", "left")
     late = F.expr("coalesce(age < since, false)") if keep_newer else F.lit(False)
     previous = F.lag(F.when(~late, F.col("state"))).over(Window.partitionBy("root_uuid").orderBy("age"))
-    return seen.select(*SAME_ROOT, (~late & ~F.col("state").eqNullSafe(F.coalesce(previous, "held"))).alias("delivered"))
+    unchanged = F.col("state").eqNullSafe(F.coalesce(previous, "held"))
+    return seen.select(*SAME_ROOT, (~late & ~unchanged).alias("delivered"))
 
 
 def count_deliveries(sightings: DataFrame, exports: DataFrame) -> DataFrame:

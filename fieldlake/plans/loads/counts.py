@@ -28,7 +28,7 @@ FIT_FOR_GOLD = "fit_for_gold"
 
 
 class Measure(NamedTuple):
-    """One step's work on a linked sheet, as SQL conditions: the rows that it `examined`, and of those the ones `hit`."""
+    """One step's work on a linked sheet, as SQL: the rows that it `examined`, and of those, which it `hit`."""
 
     name: str
     header: str
@@ -102,7 +102,7 @@ def _sheet_counts(linked: DataFrame, sheet: Sheet, measures: list[Measure]) -> D
 
 
 def step_counts(linked: Mapping[Sheet, DataFrame], exports: DataFrame, survey: Survey, blocked: DataFrame) -> DataFrame:
-    """`rows_in` and `rows_hit` per `COUNT_KEY`, zeros included. A header is counted only in the exports that have it."""
+    """`rows_in` and `rows_hit` per `COUNT_KEY`, zeros included. A header is counted only in exports that have it."""
     measures = {sheet: measures_of(rows, sheet, survey) for sheet, rows in linked.items()}
     counted = stack_sheets({sheet.name: _sheet_counts(linked[sheet], sheet, own) for sheet, own in measures.items()})
     listed = [

@@ -24,7 +24,7 @@ _USUAL_BUCKETS, MAX_BUCKETS = 64, 2**14
 
 
 def buckets_for(rows: int) -> int:
-    """How many buckets suit a partition of so many rows. It is a power of two, so finer buckets nest in coarser ones."""
+    """How many buckets suit a partition of so many rows: a power of two, so that finer ones nest in coarser."""
     wanted = max(1, min(rows // _LEAST_ROWS, _USUAL_BUCKETS), min(rows // _MOST_ROWS, MAX_BUCKETS))
     return 1 << wanted.bit_length() - 1
 

@@ -71,6 +71,11 @@ def bag(table: pa.Table) -> Counter:
     return Counter(zip(*([comparable(value) for value in column.to_pylist()] for column in table.columns)))
 
 
+def file_content(path: Path) -> str:
+    """All that a file holds, as text to search in. Parquet is unpacked."""
+    return str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes())
+
+
 def duck(folder: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -19,7 +19,8 @@ def stored(spark):
 @pytest.fixture(scope="module")
 def batch(spark):
     """A thousand of its ids are stored, and five hundred are new."""
-    return spark.range(0, 300_000, 200).selectExpr("id AS row_id", "1L AS export_id", "concat('id_', id) AS concatenated_id")
+    ids = spark.range(0, 300_000, 200)
+    return ids.selectExpr("id AS row_id", "1L AS export_id", "concat('id_', id) AS concatenated_id")
 
 
 def test_every_match_gets_through_and_few_strangers_do(stored, batch):
@@ -33,7 +34,8 @@ def test_stored_ids_are_filtered_before_their_shuffle_with_the_same_result(spark
     exports = frame(spark, "export_id BIGINT, exported_at TIMESTAMP", [(1, day(1))])
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         filtered = new_rows(batch, exports, stored)
-        assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*Range \(0, 200000", final_plan(filtered))
+        right_above_the_scan = r"BroadcastHashJoin.*LeftSemi.*\n(?:(?!.*Exchange).*\n)*?.*Range \(0, 200000"
+        assert re.search(right_above_the_scan, final_plan(filtered))
         monkeypatch.setattr(bloom, "MAX_KEYS", 100)
         unfiltered = new_rows(batch, exports, stored)
         assert "Broadcast" not in final_plan(unfiltered)

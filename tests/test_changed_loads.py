@@ -33,10 +33,15 @@ def test_new_edited_and_reviewed_submissions_are_merged_and_all_others_keep_thei
         mothers=[entry(uuid, mother_id="M1", export_id=2) for uuid in ("same", "edited again")],
     )
     for run_id, exports in {"one": "export_id = 1", "two": "export_id > 1"}.items():
-        report = load_survey(Landing.at(spark, folder).where(exports), SURVEY, warehouse, Run(run_id), only_changed=True)
+        chosen = Landing.at(spark, folder).where(exports)
+        report = load_survey(chosen, SURVEY, warehouse, Run(run_id), only_changed=True)
     assert values(report.deliveries) == [(2, 3, 2), (3, 0, 0)]
     assert values(warehouse.read("silver/amr_households"), "uuid", "age", "_run_id") == [
-        ("edited again", "2", "two"), ("new", "2", "two"), ("open", "1", "one"), ("same", "1", "one"), ("withdrawn", "2", "two")
+        ("edited again", "2", "two"),
+        ("new", "2", "two"),
+        ("open", "1", "one"),
+        ("same", "1", "one"),
+        ("withdrawn", "2", "two"),
     ]
     assert values(warehouse.read("gold/amr_households").where("_run_id = 'one'"), "uuid") == ["same", "withdrawn"]
     assert values(warehouse.read("gold/amr_mothers"), "root_uuid") == ["uuid:edited"]
@@ -63,9 +68,10 @@ def test_a_full_export_with_one_edit_rewrites_a_small_part_and_a_repeat_nothing(
 @pytest.mark.parametrize(("keep_newer", "delivering"), [(True, [5, 7]), (False, [1, 4, 5, 7])])
 def test_exports_apply_one_by_one_against_what_silver_holds(spark, warehouse, keep_newer, delivering):
     def sightings(uuids):
-        rows = [(number, day(number), "root", uuid, None) for number, uuid in uuids.items()]
-        return frame(spark, "export_id BIGINT, exported_at TIMESTAMP, root_uuid STRING, uuid STRING, status STRING", rows)
+        schema = "export_id BIGINT, exported_at TIMESTAMP, root_uuid STRING, uuid STRING, status STRING"
+        return frame(spark, schema, [(number, day(number), "root", uuid, None) for number, uuid in uuids.items()])
 
     warehouse.append("silver/amr_households", sightings({3: "held"}), "run")
     batch = sightings({1: "late", 4: "held", 5: "edited", 6: "edited", 7: "held"})
-    assert values(compare_with_silver(batch, SURVEY, warehouse, keep_newer).where("delivered"), "export_id") == delivering
+    compared = compare_with_silver(batch, SURVEY, warehouse, keep_newer)
+    assert values(compared.where("delivered"), "export_id") == delivering

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +20,7 @@ from fieldlake.plans.loads.workbooks import load_landed_files
 from fieldlake.sinks.warehouse import SchemaRefused, Warehouse
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.sheets import HOUSEHOLDS, MOTHERS
-from tests.support import entry, export, final_plan, frame, submission, values, write_landing
+from tests.support import entry, export, file_content, final_plan, frame, submission, values, write_landing
 
 SECRET = "a made-up secret"
 PRIVATE = ("dalaide", "08001234567", "11.7654", "8.5432N", "Bolanle", "ring Chidi", SECRET)
@@ -74,9 +73,7 @@ def locked(spark, landing, tmp_path_factory):
 
 def test_no_file_holds_an_identifier_or_the_secret(locked):
     files = [path for path in Path(locked.root).parent.rglob("*") if path.is_file()]
-    content = "".join(
-        str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes()) for path in files
-    )
+    content = "".join(map(file_content, files))
     assert "uuid:a" in content and any("scratch-" in str(path) for path in files)
     assert [text for text in PRIVATE if text in content] == []
 

@@ -16,7 +16,7 @@ from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.pharmacy import PHARMACY
 from fieldlake.surveys.short_forms import PHARMACY_SHORT_FORM
-from tests.support import entry, export, frame, submission, values, workbook, write_landing, xlsx
+from tests.support import entry, export, file_content, frame, submission, values, workbook, write_landing, xlsx
 
 
 def test_the_receipt_names_deleted_and_unconsented_submissions(spark, tmp_path):
@@ -100,15 +100,12 @@ def test_one_erasure_covers_both_forms_and_the_findings_and_no_later_load_undoes
         load_survey(landing, PHARMACY, warehouse, run)
         load_landed_files(landing.table("workbooks"), [PHARMACY_SHORT_FORM], warehouse, run)
 
-    def content(path):
-        return str(pq.ParquetFile(path).read().to_pylist() if path.suffix == ".parquet" else path.read_bytes())
-
     load(Run("first"))
     erasure = erase_ada(warehouse)
     assert set(values(erasure.receipt, "sheet")) == {"pharmacies", "short_pharmacies"}
     archive, reports = erasure.may_still_hold
     assert (erasure.left_to_remove, reports) == ([], f"{warehouse.root}/runs/first") and "/archive/files/" in archive
     load(Run("again"))
-    holding = [path for path in Path(warehouse.root).rglob("*") if path.is_file() and "Adalaide" in content(path)]
+    holding = [path for path in Path(warehouse.root).rglob("*") if path.is_file() and "Adalaide" in file_content(path)]
     assert holding and all(any(map(path.is_relative_to, erasure.may_still_hold)) for path in holding)
     assert values(warehouse.read("gold/pharmacy_pharmacies"), "root_uuid") == ["uuid:b"]

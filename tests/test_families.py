@@ -17,7 +17,8 @@ from tests.support import entry, export, final_plan, settings, submission, value
 def linked(spark):
     """A third of the nets belong to root 0, some to no household and some to no root. Roots 0 to 9 occur twice."""
     ids = ["id AS row_id", "1L AS export_id"]
-    households = spark.range(1_010).selectExpr(*ids, "string(id % 1000) AS root_uuid", "id AS ward", "id % 3 > 0 AS _approved")
+    answers = ["string(id % 1000) AS root_uuid", "id AS ward", "id % 3 > 0 AS _approved"]
+    households = spark.range(1_010).selectExpr(*ids, *answers)
     nets = spark.range(9_000).selectExpr(*ids, "string(if(id % 3 = 0, 0, nullif(1 + id % 1100, 7))) AS root_uuid")
     return {HOUSEHOLDS: households, NETS: nets}
 

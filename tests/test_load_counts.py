@@ -31,6 +31,7 @@ def loaded(spark, tmp_path_factory):
         entry("c", net_id="1", under_mosquito_net="1"),
     ]
     sentences = [("households", "radio"), ("households", " radio"), ("nets", "under_mosquito_net")]
+    codes = [{"lga_code": "201", "lga_label": "Mill"}, {"lga_code": "202"}]
     folder = write_landing(
         tmp_path_factory.mktemp("coverage"),
         exports=exports,
@@ -38,10 +39,11 @@ def loaded(spark, tmp_path_factory):
         nets=nets,
         rosters=[entry("a", child_id="1")],
         treatments=[entry("b", child_idd="1")],
-        locations=[{"round_name": "first", "lga_code": "201", "lga_label": "Mill"}, {"round_name": "first", "lga_code": "202"}],
-        rule_sentences=[{"sheet": sheet, "check_type": "standardization", "sentence": text} for sheet, text in sentences],
+        locations=[{"round_name": "first", **line} for line in codes],
+        rule_sentences=[{"sheet": on, "check_type": "standardization", "sentence": text} for on, text in sentences],
     )
-    tables, nets_read = {name: Landing.at(spark, folder).table(name) for name in TABLES}, spark.sparkContext.accumulator(0)
+    tables = {name: Landing.at(spark, folder).table(name) for name in TABLES}
+    nets_read = spark.sparkContext.accumulator(0)
 
     def count_and_die_once(batches):
         for batch in batches:
@@ -73,7 +75,10 @@ def test_each_step_is_counted_per_export_under_the_run_id(loaded):
         ("standardized", "radio", 2, 1),
     ]
     assert of(1, "nets") == [
-        ("approved", "", 3, 2), ("loaded", "", 1, 1), ("matched", "", 2, 1), ("standardized", "under_mosquito_net", 1, 1)
+        ("approved", "", 3, 2),
+        ("loaded", "", 1, 1),
+        ("matched", "", 2, 1),
+        ("standardized", "under_mosquito_net", 1, 1),
     ]
     assert of(2, "households") == [("approved", "", 1, 1), ("decoded", "lgas", 1, 1), ("loaded", "", 1, 0)]
     assert of(2, "rosters") == [("approved", "", 0, 0), ("loaded", "", 0, 0), ("matched", "", 0, 0)]

@@ -41,7 +41,7 @@ def test_two_thousand_rules_over_a_wide_sheet_take_the_plan_of_ten(spark):
     rules = [(draw.choice(list(WORDINGS)), *draw.sample(columns, 2)) for _ in range(2_000)]
     sheet, exports = texts(spark, *rows), frame(spark, FORMS, [(1, [("nets", columns)])])
     sentences = [wording.format(x=x, t=t) for wording, x, t in rules]
-    few, many = (evaluate_checks(sheet, checks_of(spark, some), exports, "nets") for some in (sentences[:10], sentences))
+    few, many = (evaluate_checks(sheet, checks_of(spark, sentences[:count]), exports, "nets") for count in (10, 2_000))
     assert values(many, "row_id", "rule_id", "column_name") == sorted(
         (row_id, str(rule_id), t)
         for row_id, row in enumerate(rows, 1)
