@@ -251,7 +251,7 @@ class Survey:
     def identifying_columns(self, sheet: Sheet) -> list[str]:
         """The sheet's own columns that identify people. Those that link rows never count, as they must be joined."""
         sources = source_columns(column for column in self.fields[sheet] if column.identifier)
-        joined = (*sheet.link_columns, sheet.root, *self.place_codes)
+        joined = (*sheet.link_columns, sheet.root)
         return [name for name in dict.fromkeys([*sources, *self.private_columns.get(sheet, ())]) if name not in joined]
 
     def table(self, layer: str, sheet: Sheet) -> str:

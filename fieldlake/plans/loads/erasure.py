@@ -19,6 +19,7 @@ from fieldlake.operators.joins import constant_table, join_on, lookup, union_all
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.load import load_survey
 from fieldlake.session import together
+from fieldlake.sinks.archive import FILES
 from fieldlake.sinks.warehouse import MissingTable, Publication, Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, ROW_AGE, Landing
 from fieldlake.surveys.amr import AMR

@@ -16,7 +16,7 @@ from fieldlake.functions.recodes import look_up
 from fieldlake.functions.text import is_digits, joined
 from fieldlake.model import Sheet, Survey, source_columns
 from fieldlake.operators.checks import cast_failures, empty_sheets, key_defects
-from fieldlake.operators.columns import field_cells, long_cells, map_fields
+from fieldlake.operators.columns import field_cells, long_cells, map_fields, text_columns
 from fieldlake.operators.hierarchy import SAME_ROOT, stack_keys, summarize_repairs
 from fieldlake.operators.issues import as_findings
 from fieldlake.operators.joins import constant_rows, constant_table, lookup, stack_sheets, union_all
@@ -130,7 +130,7 @@ def _type_findings(linked: Mapping[Sheet, DataFrame], survey: Survey) -> DataFra
 
 def unknown_code_findings(decoded: DataFrame, sheet: Sheet, columns: Sequence[str]) -> DataFrame:
     """Place codes that are still numbers after decoding, which points to a stale or swapped code list."""
-    present = [name for name in columns if name in decoded.columns]
+    present = [name for name in columns if name in text_columns(decoded)]
     cells = long_cells(decoded, present, ["export_id"]).where(is_digits("cell_value"))
     return as_findings(
         value_counts(cells, ["export_id"]),

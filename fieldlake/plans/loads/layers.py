@@ -172,8 +172,9 @@ def _cleaned_sheet(landing: Landing, survey: Survey, sheet: Sheet, for_checks: b
 
 
 def _linked_main(rows: DataFrame, landing: Landing, survey: Survey, store: Store) -> DataFrame:
-    if survey.place_codes:
-        rows = decode_places(rows, landing.locations, survey.place_codes)
+    # A code that is encrypted cannot be looked up.
+    if codes := [name for name in survey.place_codes if name in text_columns(rows)]:
+        rows = decode_places(rows, landing.locations, codes)
     if survey.labels_exports:
         rows = rows.join(store("labels", labels_of(landing, survey.main)), "export_id", "left")
     blank_passes = F.col("blank_is_approved") if survey.approval is Approval.LENIENT else False
