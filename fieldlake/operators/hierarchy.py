@@ -12,6 +12,7 @@ from fieldlake.functions.keys import open_ended_id, root_id, shown
 from fieldlake.model import Sheet
 from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, union_all
 from fieldlake.operators.ranking import totals_with_examples
+from fieldlake.operators.reuse import shared
 
 # From a repeat row to the household that it was submitted with, and to all rows of one submission.
 TO_HOUSEHOLD = {"export_id": "export_id", "_submission__uuid": "_uuid"}
@@ -28,14 +29,9 @@ def with_root(main: DataFrame) -> DataFrame:
     return main.withColumn("root_uuid", root_id("meta_rootuuid", "_uuid"))
 
 
-def with_household_root(
-    repeat: DataFrame, main: DataFrame, *, trust_own: bool = True, **summaries: Column
-) -> DataFrame:
-    """Add `root_uuid` to repeat rows: their own copy if they have one, else that of the last matching household.
-
-    The same join adds any other `summaries` of the matching households.
-    """
-    linked = lookup(repeat, main, TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"), **summaries)
+def with_household_root(repeat: DataFrame, main: DataFrame, *, trust_own: bool = True) -> DataFrame:
+    """Add `root_uuid` to repeat rows: their own copy if they have one, else that of the last matching household."""
+    linked = lookup(repeat, main, TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"))
     if trust_own and _ROOT_COPY in repeat.columns:
         return linked.withColumn("root_uuid", F.coalesce(_ROOT_COPY, "root_uuid"))
     return linked
@@ -72,10 +68,25 @@ def summarize_repairs(repaired: DataFrame, sheet: Sheet, examples: int = 5) -> D
 def link_to_main(
     repeat: DataFrame, sheet: Sheet, parents: DataFrame, main: DataFrame, **summaries: Column
 ) -> DataFrame:
-    """Give a repeat's cleaned rows their root and, if the sheet asks for that, their repaired parent code."""
+    """Give a repeat's cleaned rows their root and, if the sheet asks for that, their repaired parent code.
+
+    They also get `summaries` of the main rows with that root, `_approved` if one of those is, and `_matched` if a
+    main row that they name themselves is. A row names its root or else its uuid. Both kinds of name are
+    resolved among the narrow main rows first, so that the wide repeat rows are joined only once.
+    """
     if sheet.repairs_parent_code:
         repeat = repair_parent_code(repeat, parents, sheet)
-    return with_household_root(repeat, main, trust_own=sheet.own_root, **summaries)
+    approved, last_root = F.max("_approved"), last_in_file("root_uuid")
+    summaries = [value.alias(name) for name, value in {"_approved": approved, **summaries}.items()]
+    roots = shared(main.where("root_uuid IS NOT NULL").groupBy(*SAME_ROOT).agg(*summaries))
+    uuids = main.groupBy("export_id", "_uuid").agg(last_root.alias("root_uuid"), approved.alias("_matched"))
+    names = join_on(uuids, roots, SAME_ROOT).withColumn("_name", F.concat(F.lit("uuid "), "_uuid")).drop("_uuid")
+    name, own = F.concat(F.lit("uuid "), sheet.uuid), F.lit(None)
+    if sheet.own_root and _ROOT_COPY in repeat.columns:
+        names = names.unionByName(roots.selectExpr("*", "_approved AS _matched", "concat('root ', root_uuid) AS _name"))
+        name, own = F.coalesce(F.concat(F.lit("root "), _ROOT_COPY), name), F.col(_ROOT_COPY)
+    linked = join_on(repeat.withColumn("_name", name), names, ["export_id", "_name"], "left")
+    return linked.withColumn("root_uuid", F.coalesce(own, "root_uuid")).drop("_name")
 
 
 def _keys_of(sheet: Sheet, rows: DataFrame, root_columns: Sequence[str] = ("root_uuid",)) -> DataFrame:

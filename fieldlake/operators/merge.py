@@ -26,12 +26,16 @@ def upsert(
     """
     key = list(key)
     unsupplied = [name for name in stored.columns if name not in batch.columns and name != action]
+    state = F.struct(*(version or key))
+    if version:
+        offered = stored.join(batch.select(*key, state.alias("_offered")), key, "left")
+        kept = offered.where(F.isnull("_offered") | (F.col("_offered") < state)).drop("_offered")
+    else:
+        kept = stored.join(batch, key, "left_anti")
     if unsupplied or version or action:
-        state = F.struct(*(version or key))
         batch = batch.join(stored.select(*key, *map(quoted, unsupplied), state.alias("_stored")), key, "left")
         if version:
             batch = batch.where(F.isnull("_stored") | (state >= F.col("_stored")))
-    kept = stored.join(batch, key, "left_anti")
     if action:
         kept = kept.withColumn(action, F.lit("kept"))
         batch = batch.withColumn(action, F.when(F.isnull("_stored"), "inserted").otherwise("updated"))

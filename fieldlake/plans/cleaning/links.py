@@ -9,7 +9,7 @@ from fieldlake.operators.approval import is_approved
 from fieldlake.operators.hierarchy import (
     SAME_ROOT,
     TO_HOUSEHOLD,
-    link_to_main,
+    repair_parent_code,
     summarize_repairs,
     with_household_keys,
     with_household_root,
@@ -81,5 +81,6 @@ def mother_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export, the mother codes typed on pregnancies that the load replaces, with examples for the field team."""
     landing = Landing.at(spark, data_dir)
     keys = {sheet: landing.cells(sheet, *sheet.key_columns) for sheet in (HOUSEHOLDS, MOTHERS, PREGNANCIES)}
-    repaired = link_to_main(keys[PREGNANCIES], PREGNANCIES, keys[MOTHERS], with_root(keys[HOUSEHOLDS]))
+    coded = repair_parent_code(keys[PREGNANCIES], keys[MOTHERS], PREGNANCIES)
+    repaired = with_household_root(coded, with_root(keys[HOUSEHOLDS]))
     return summarize_repairs(repaired, PREGNANCIES).withColumnRenamed("row_count", "pregnancy_count")

@@ -35,7 +35,7 @@ from fieldlake.operators.columns import (
     text_columns,
 )
 from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_to_main, with_root
-from fieldlake.operators.joins import first_in_file, lookup
+from fieldlake.operators.joins import first_in_file
 from fieldlake.operators.places import LISTED, decode_places, export_labels
 from fieldlake.session import together
 from fieldlake.sources.landing import EXPORT_AGE, Landing
@@ -59,7 +59,7 @@ _LINKS = ("root_uuid", "_approved", "_matched", "_household", "_structural_code"
 _RESERVED = (
     *("row_id", "export_id", OTHER_CELLS, *EXPORT_CONTEXT, *EXPORT_LABELS, *_LINKS, AS_SENT + "*", LISTED + "*"),
     *"_run_id _ingested_at _source_* _pipeline_version _part _bucket _version _folder _metadata".split(),
-    *"_book_* _cleaned _key _key_hash _labels _place _right_* _row _stored".split(),
+    *"_book_* _cleaned _key _key_hash _labels _name _newest* _offered _place _right_* _row _stored".split(),
 )
 
 Store = Callable[[str, DataFrame], DataFrame]
@@ -136,17 +136,15 @@ def link_survey(landing: Landing, survey: Survey, store: Store, *, for_checks: b
     main, *repeats = together(landing.spark, link_main, *(partial(clean, sheet) for sheet in survey.repeats))
     sheets = dict(zip(survey.sheets, [main, *repeats]))
     inherited = [] if for_checks else survey.pick(survey.main, *survey.inherited)
-    households = _published_text(main, survey.main, survey, inherited, (), [*SAME_ROOT, "row_id", "_approved"])
-    summaries = {"_approved": F.max("_approved")}
-    if inherited:
-        summaries["_household"] = first_in_file(F.struct(*survey.inherited))
+    households = _published_text(main, survey.main, survey, inherited, (), [*SAME_ROOT, "row_id", "_uuid", "_approved"])
+    summaries = {"_household": first_in_file(F.struct(*survey.inherited))} if inherited else {}
 
     def link_repeat(sheet: Sheet) -> DataFrame:
-        rows = link_to_main(sheets[sheet], sheet, sheets[sheet.parent], main, _matched=F.max("_approved"))
+        rows = link_to_main(sheets[sheet], sheet, sheets[sheet.parent], households, **summaries)
         passes = holds(F.col("_approved"))
         if survey.approval is Approval.CASCADE:
             passes &= is_approved(sheet)
-        return store(sheet.name, lookup(rows, households, SAME_ROOT, **summaries).withColumn("_approved", passes))
+        return store(sheet.name, rows.withColumn("_approved", passes))
 
     repeats = together(landing.spark, *(partial(link_repeat, sheet) for sheet in survey.repeats))
     return dict(zip(survey.sheets, [main, *repeats]))
@@ -226,7 +224,6 @@ def to_gold(typed: DataFrame, sheet: Sheet, survey: Survey) -> dict[str, DataFra
 
 
 def to_layers(linked: DataFrame, sheet: Sheet, survey: Survey, run: Run) -> dict[str, DataFrame]:
-    """A linked sheet's rows for bronze and silver, and as `TYPED` those for gold and restricted."""
+    """A linked sheet's rows for bronze and silver. Gold and restricted are made from the newest silver rows."""
     bronze = to_bronze(linked, sheet, run, as_sent=not survey.upserts_bronze)
-    silver = to_silver(linked, sheet, survey, run)
-    return {"bronze": bronze, "silver": silver.drop("_approved"), TYPED: to_typed(silver, sheet, survey)}
+    return {"bronze": bronze, "silver": to_silver(linked, sheet, survey, run)}

@@ -17,16 +17,16 @@ from fieldlake.functions.names import as_column
 
 BUCKET = "_bucket"
 
-# A partition is cut into buckets of at least `_LEAST_ROWS` until it has `_USUAL_BUCKETS`. It gets more
-# only where they would outgrow `_MOST_ROWS`.
+# A partition is not cut until it fills `_FEWEST_BUCKETS` of `_LEAST_ROWS`. It gets more of those up to
+# `_USUAL_BUCKETS`, and beyond that only where they would outgrow `_MOST_ROWS`.
 _LEAST_ROWS, _MOST_ROWS = 512, 1_000_000
-_USUAL_BUCKETS, MAX_BUCKETS = 64, 2**14
+_FEWEST_BUCKETS, _USUAL_BUCKETS, MAX_BUCKETS = 8, 64, 2**14
 
 
 def buckets_for(rows: int) -> int:
     """How many buckets suit a partition of so many rows: a power of two, so that finer ones nest in coarser."""
-    wanted = max(1, min(rows // _LEAST_ROWS, _USUAL_BUCKETS), min(rows // _MOST_ROWS, MAX_BUCKETS))
-    return 1 << wanted.bit_length() - 1
+    wanted = max(min(rows // _LEAST_ROWS, _USUAL_BUCKETS), min(rows // _MOST_ROWS, MAX_BUCKETS))
+    return 1 << wanted.bit_length() - 1 if wanted >= _FEWEST_BUCKETS else 1
 
 
 def bucket_of(folder: str) -> tuple[int, int]:

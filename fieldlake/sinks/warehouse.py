@@ -371,11 +371,11 @@ class Publication:
     def _levels(table: StoredTable, sizes: Mapping[str, int]) -> dict[str, Column]:
         """The subfolders of each row, outermost first. A partition never gets fewer buckets than it has."""
         levels = {_PARTITION: table.partition_name} if table.partition else {}
-        if not table.bucket_by:
-            return levels
         buckets = Counter({partition: buckets_for(rows) for partition, rows in sizes.items()})
         for folder in table.folders:
             buckets[_partition_of(folder)] = max(buckets[_partition_of(folder)], bucket_of(folder)[1])
+        if max(buckets.values(), default=1) == 1:
+            return levels
         return {BUCKET: bucket_name(table.bucket_by, table.partition_name, buckets), **levels}
 
     def _write(

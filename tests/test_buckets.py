@@ -25,8 +25,8 @@ def two_rounds(spark, tasks=4):
 
 
 def test_a_partition_gets_more_buckets_as_it_grows():
-    sizes = (0, 1_023, 1_024, 10_000, 10**6, 10**9, 10**13)
-    assert list(map(buckets_for, sizes)) == [1, 1, 2, 16, 64, 512, MAX_BUCKETS]
+    sizes = (0, 4_095, 4_096, 10_000, 10**6, 10**9, 10**13)
+    assert list(map(buckets_for, sizes)) == [1, 1, 8, 16, 64, 512, MAX_BUCKETS]
 
 
 def test_one_row_into_a_large_round_reads_and_rewrites_one_of_its_buckets(spark, warehouse, monkeypatch):
@@ -53,11 +53,11 @@ def test_a_bucket_is_one_file_however_many_tasks_hold_its_rows(spark, warehouse,
 def test_keys_are_found_as_they_move_between_rounds_that_grow_and_are_compacted(spark, warehouse):
     draw, expected = random.Random(1), {key: (key, "a", "appended") for key in range(50)}
     warehouse.append("t", frame(spark, ROWS, expected.values()), "run", partition="round")
-    for turn, (size, rounds) in enumerate([(1_500, "a"), (3_000, ["b"] * 9 + [None]), (5_000, "a"), (5, "abc")]):
-        batch = {key: (key, draw.choice(rounds), f"batch {turn}") for key in draw.sample(range(8_000), size)}
+    for turn, (size, rounds) in enumerate([(5_000, "a"), (6_000, ["b"] * 9 + [None]), (9_000, "a"), (5, "abc")]):
+        batch = {key: (key, draw.choice(rounds), f"batch {turn}") for key in draw.sample(range(15_000), size)}
         merge(warehouse, frame(spark, ROWS, batch.values()))
         expected |= batch
-    assert {bucket_of(folder)[1] for folder in warehouse.tables()["t"].folders} == {1, 4, 8}
+    assert {bucket_of(folder)[1] for folder in warehouse.tables()["t"].folders} == {1, 8, 16}
     with warehouse.publish("run") as publication:
         publication.delete("t", frame(spark, "key INT", [(expected.pop(key)[0],) for key in (3, 4)]))
     warehouse.compact("t")
