@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Flag, auto
 from functools import cached_property, partial
@@ -10,11 +10,13 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import scratch_folder
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.model import Field, Run, Sheet, Survey
 from fieldlake.operators.checks import empty_sheets
+from fieldlake.operators.columns import text_columns
 from fieldlake.operators.issues import as_findings, blocked_exports, stamp_findings
 from fieldlake.operators.joins import join_on, lookup, union_all
+from fieldlake.operators.rule_table import checked_columns, evaluate_checks
 from fieldlake.operators.rules import Rule, evaluate_rules
 from fieldlake.plans.coverage.extracts import BY_STATE_AND_CYCLE, partner_extract, rule_findings
 from fieldlake.plans.coverage.partner_maps import (
@@ -29,11 +31,10 @@ from fieldlake.plans.coverage.sync import sync_sheets
 from fieldlake.plans.loads.gate import blocking_findings, warning_findings
 from fieldlake.plans.loads.layers import TYPED, link_survey, stored_in, to_bronze, to_silver, to_typed
 from fieldlake.plans.loads.load import batch_of, without_erased, write_layers
-from fieldlake.plans.quality.skip_logic import unreadable_clauses
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import Landing
-from fieldlake.sources.rule_sheet import rules_by_sheet
+from fieldlake.sources.rule_sheet import sentence_checks, unreadable_clauses
 from fieldlake.surveys.coverage import COVERAGE, DRUG_RULES, PARTNER_COLUMNS, PARTNER_RULES
 from fieldlake.surveys.sheets import HOUSEHOLDS, TREATMENTS
 
@@ -188,21 +189,31 @@ class CoverageRun:
         lines = self.saved.read(3, sheet.name).groupBy("export_id", "child_row_id").agg(F.count("*").alias("row_count"))
         return join_on(decoded, lines, {"export_id": "export_id", "row_id": "child_row_id"})
 
+    def _failures(
+        self, decoded: Mapping[Sheet, DataFrame], exports: DataFrame, scratch: str
+    ) -> Iterator[tuple[Sheet, DataFrame]]:
+        """Each extract's failures of the `rules`, or of the `rule_sheet` if there is one."""
+        if self.rule_sheet is None:
+            for sheet, rules in self.rules.items():
+                yield sheet, evaluate_rules(self._extracted_rows(decoded[sheet], sheet), rules, _FAILED_ROW)
+            return
+        checks = materialize(sentence_checks(self.rule_sheet), scratch)
+        for sheet in self.partner_columns:
+            own, rows = checks.where(F.col("sheet") == sheet.name), self._extracted_rows(decoded[sheet], sheet)
+            narrow = rows.select(*_FAILED_ROW, *checked_columns(own, text_columns(rows)))
+            yield sheet, evaluate_checks(narrow, own, exports, sheet.name, _FAILED_ROW)
+
     def _validate(self, dry_run: bool, publication: Publication) -> None:
         decoded, exports = self.saved.sheets(1), self.saved.read(1, "exports")
         needed = self.survey.sheets if Target.RAW_AND_CLEAN in self.target else (HOUSEHOLDS, *self.partner_columns)
         empty = empty_sheets({sheet: decoded[sheet] for sheet in needed}, exports)
         findings = [as_findings(empty, layer="extract", check_type="empty_sheet", blocking=True, issue="No rows")]
-        checks = {sheet: partial(evaluate_rules, rules=rules) for sheet, rules in self.rules.items()}
-        if self.rule_sheet is not None:
-            stated = rules_by_sheet(self.rule_sheet, [sheet.name for sheet in self.partner_columns])
-            checks = {sheet: partial(stated[sheet.name].evaluate, exports=exports) for sheet in self.partner_columns}
-            if not dry_run:
-                unreadable = unreadable_clauses(self.warehouse.spark, stated.values())
-                publication.append(self.survey.issue_table, stamp_findings(unreadable, self.run))
-        for sheet, check in checks.items():
-            findings.append(rule_findings(check(self._extracted_rows(decoded[sheet], sheet), keep=_FAILED_ROW), sheet))
-        logged = self._log(publication, 4, union_all(findings), dry_run)
+        if self.rule_sheet is not None and not dry_run:
+            sentences = self.rule_sheet.where(F.col("sheet").isin([sheet.name for sheet in self.partner_columns]))
+            publication.append(self.survey.issue_table, stamp_findings(unreadable_clauses(sentences), self.run))
+        with scratch_folder(self.warehouse.spark) as scratch:
+            findings += [rule_findings(rows, sheet) for sheet, rows in self._failures(decoded, exports, scratch)]
+            logged = self._log(publication, 4, union_all(findings), dry_run)
         verdicts = lookup(exports.select("export_id"), logged, ["export_id"], stopped=F.max("blocking"))
         self.saved.write(publication, 4, "verdicts", verdicts.fillna({"stopped": False}))
 
@@ -229,7 +240,7 @@ class CoverageRun:
         batch = {
             sheet: {
                 "bronze": to_bronze(decoded[sheet], sheet, self.run, as_sent=False),
-                "silver": renamed[sheet].drop("_approved"),
+                "silver": renamed[sheet],
                 TYPED: typed[sheet],
             }
             for sheet in survey.sheets

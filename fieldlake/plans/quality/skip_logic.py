@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from fieldlake.folders import materialize
 from fieldlake.functions.casts import to_integer
 from fieldlake.functions.text import joined
 from fieldlake.model import Sheet
-from fieldlake.operators.issues import as_findings, digest, mask_findings
-from fieldlake.operators.joins import constant_table, lookup, stack_sheets
+from fieldlake.operators.issues import digest, mask_findings
+from fieldlake.operators.joins import lookup, stack_sheets
 from fieldlake.operators.rule_table import checked_columns, evaluate_checks
 from fieldlake.operators.rules import (
     Rule,
@@ -29,7 +29,7 @@ from fieldlake.operators.rules import (
     yes_no,
 )
 from fieldlake.sources.landing import Landing
-from fieldlake.sources.rule_sheet import SheetRules, read_rule_file, rules_by_sheet, sentence_checks
+from fieldlake.sources.rule_sheet import read_rule_file, sentence_checks, unreadable_clauses
 from fieldlake.surveys.common import ASSETS
 from fieldlake.surveys.coverage import NET_UNUSED_REASONS, NOT_OFFERED_REASONS
 from fieldlake.surveys.sheets import CHILDREN, HOUSEHOLDS, MOTHERS, NETS, PREGNANCIES, TREATMENTS
@@ -106,17 +106,6 @@ def check_rule_sheet(landing: Landing, sentences: DataFrame) -> DataFrame:
     return mask_findings(stack_sheets(findings))
 
 
-def unreadable_clauses(spark: SparkSession, sheets: Iterable[SheetRules]) -> DataFrame:
-    """A warning for each clause that checks nothing, with its text as `cell_value`."""
-    clauses = [
-        {"sheet": stated.sheet, "rule_id": rule_id, "cell_value": clause}
-        for stated in sheets
-        for rule_id, clause in stated.unreadable
-    ]
-    listed = constant_table(spark, clauses, "sheet STRING, rule_id STRING, cell_value STRING")
-    return as_findings(listed, layer="rules", check_type="unreadable_rule", issue="This wording checks nothing")
-
-
 def rules_required(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household answers that are always due but missing, and names entered as bare digits."""
     findings = check_asked_questions(Landing.at(spark, data_dir), HOUSEHOLDS, ALWAYS_REQUIRED)
@@ -180,7 +169,7 @@ def rule_sheet_review(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing.at(spark, data_dir)
     sentences = landing.table("rule_sentences")
     failures = check_rule_sheet(landing, sentences)
-    unreadable = unreadable_clauses(spark, rules_by_sheet(sentences, RULED_SHEETS).values())
+    unreadable = unreadable_clauses(sentences.where(F.col("sheet").isin(*RULED_SHEETS)))
     rules, by_id = sentences.withColumn("id", F.col("rule_id").cast("string")), {"id": "rule_id"}
     counted = lookup(rules, failures, by_id, failure_count=F.count("*"), export_count=F.count_distinct("export_id"))
     listed = lookup(counted, unreadable, by_id, unreadable_clauses=joined(F.collect_list("cell_value"), " | "))

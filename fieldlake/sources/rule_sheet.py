@@ -32,6 +32,7 @@ from fieldlake.functions.recodes import flags, look_up
 from fieldlake.functions.text import WHITE_SPACE, clean, matches
 from fieldlake.model import Survey
 from fieldlake.operators.columns import text_columns
+from fieldlake.operators.issues import as_findings
 from fieldlake.operators.reuse import compute_once
 from fieldlake.operators.rules import (
     ANSWERED,
@@ -155,11 +156,11 @@ class SheetRules:
 
 
 def _clause_reading(wording: str) -> Column:
-    """The `targets`, `problems` and `causes` of a row's `clause`; null unless it fits the wording."""
+    """The `targets`, `problems` and `causes` of a clause's `words`; null unless they fit the wording."""
     pattern, groups = "(?i)" + wording.replace("(?P<", "(?<"), re.compile(wording).groupindex
 
     def part(name: str) -> Column:
-        return F.regexp_extract("clause", rf"\A(?:{pattern})\z", groups[name])
+        return F.regexp_extract("words", rf"\A(?:{pattern})\z", groups[name])
 
     def cause(header: Column, test: str, operand: Column) -> Column:
         return F.struct(header.alias("header"), F.lit(test).alias("test"), operand.alias("operand"))
@@ -173,26 +174,36 @@ def _clause_reading(wording: str) -> Column:
         operand, tests = part("number") if "number" in groups else F.lit("0"), {"filled": "answered"}
         named = [name for name in ("above", "equals", "filled") if name in groups]
         causes = F.array(*(cause(part(name), tests.get(name, name), operand) for name in named))
-    targets, problems = F.regexp_extract_all(part("targets"), F.lit(_HEADER), 0), [p.name for p in _WORDINGS[wording]]
+    targets = F.regexp_extract_all(part("targets"), F.lit(_HEADER), 0)
+    problems = [problem.name for problem in _WORDINGS[wording]]
     reading = F.struct(targets.alias("targets"), F.lit(problems).alias("problems"), causes.alias("causes"))
-    return F.when(matches("clause", pattern), reading)
+    return F.when(matches("words", pattern), reading)
 
 
-def sentence_checks(sentences: DataFrame) -> DataFrame:
-    """A `rule_sentences` table as the checks of `operators.rule_table`, each with its `sheet`. Nothing is fetched."""
+def _clauses(sentences: DataFrame) -> DataFrame:
+    """Each `clause` of each sentence, with its `reading` if it is in a known wording."""
     stated = sentences.select("sheet", F.col("rule_id").cast("string"), "check_type", clean("sentence")).dropna()
+    is_worded = F.col("check_type") == "completeness"
     parts = F.split(F.regexp_replace("sentence", f"[{WHITE_SPACE}]+", " "), "(?i)" + _BETWEEN_CLAUSES)
-    clauses = stated.where("check_type = 'completeness'").withColumn("clause", F.explode(parts))
-    clauses = compute_once(clauses, clause=F.regexp_replace("clause", r"\.\z", ""))
-    completeness = (
-        compute_once(clauses, reading=F.coalesce(*map(_clause_reading, _WORDINGS)))
-        .withColumn("target", F.explode("reading.targets"))
-        .select("sheet", "rule_id", "target", F.explode("reading.problems").alias("problem"), "reading.causes")
-    )
-    standardization = stated.where("check_type = 'standardization'").selectExpr(
-        "sheet", "rule_id", "sentence AS target", f"'{NOT_YES_NO.name}' AS problem"
-    )
-    return completeness.unionByName(standardization, allowMissingColumns=True)
+    clauses = stated.withColumn("clause", F.explode(F.when(is_worded, parts).otherwise(F.array("sentence"))))
+    clauses = compute_once(clauses, words=F.regexp_replace("clause", r"\.\z", ""))
+    return compute_once(clauses, reading=F.when(is_worded, F.coalesce(*map(_clause_reading, _WORDINGS))))
+
+
+def sentence_checks(sentences: DataFrame) -> DataFrame:
+    """A `rule_sentences` table as the checks of `operators.rule_table`, each with its `sheet`. Nothing is fetched."""
+    is_header = F.col("check_type") == "standardization"
+    targets = F.when(is_header, F.array("clause")).otherwise(F.col("reading.targets"))
+    problems = F.when(is_header, F.lit([NOT_YES_NO.name])).otherwise(F.col("reading.problems"))
+    checks = _clauses(sentences).withColumn("target", F.explode(targets))
+    return checks.select("sheet", "rule_id", "target", F.explode(problems).alias("problem"), "reading.causes")
+
+
+def unreadable_clauses(sentences: DataFrame) -> DataFrame:
+    """A warning for each clause that checks nothing, with its text as `cell_value`."""
+    clauses = _clauses(sentences).where("check_type != 'standardization' AND reading IS NULL")
+    issue = "This wording checks nothing"
+    return as_findings(clauses, layer="rules", check_type="unreadable_rule", cell_value=F.col("clause"), issue=issue)
 
 
 def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
@@ -201,7 +212,7 @@ def read_rule_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rules_by_sheet(sentences: DataFrame, sheets: Iterable[str]) -> dict[str, SheetRules]:
-    """The rules of each of some sheets. Their sentences are fetched, because the plan is built from them."""
+    """The rules of each of some sheets as expressions, which a stream needs. For that their sentences are fetched."""
     by_sheet = {sheet: SheetRules(sheet) for sheet in sheets}
     stated = sentences.select("rule_id", "sheet", "check_type", clean("sentence")).dropna()
     for rule_id, sheet, check_type, sentence in sorted(stated.where(F.col("sheet").isin(*by_sheet)).collect()):
@@ -211,6 +222,7 @@ def rules_by_sheet(sentences: DataFrame, sheets: Iterable[str]) -> dict[str, She
 
 def with_standardization(survey: Survey, sentences: DataFrame, sheets: Iterable[str]) -> Survey:
     """The survey, set to publish `yes` and `no` under the headers that the sentences standardise on some sheets."""
-    stated = rules_by_sheet(sentences.where("check_type = 'standardization'"), sheets)
-    headers = {sheet: sorted(stated[sheet.name].standardized) for sheet in survey.sheets if sheet.name in stated}
+    own = sentences.where((F.col("check_type") == "standardization") & F.col("sheet").isin(list(sheets)))
+    stated = sorted(own.select("sheet", clean("sentence")).dropna().distinct().collect())
+    headers = {sheet: [header for name, header in stated if name == sheet.name] for sheet in survey.sheets}
     return replace(survey, standardized=headers)
