@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fieldlake.folders import scratch_folder
 from fieldlake.llm.arrays import ranges, row_of_each, row_sums

@@ -18,12 +18,15 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fieldlake.llm.arrays import binary_array, flat_bytes
 
 # The low bytes of a key travel as they are. Its high bytes differ little from those of the key before it.
 _LOW_BYTES = 5
 
+_TOTALS = pa.schema({"block": pa.int32(), "partition": pa.int32(), "turn": pa.int32(), "totals": pa.binary()})
+
 # The sorted distinct keys of a block, and how often each occurs in it. The totals of earlier tallies follow the block.
 Tally = Callable[..., tuple[np.ndarray, np.ndarray]]
 
@@ -72,13 +75,13 @@ def _dealt_keys(cells: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, bounds
 
 
-def _count_and_join(cells: pa.Table) -> pa.Table:
+def _count_and_join(turn: int, cells: pa.Table) -> pa.Table:
     """Build one partition of the count table, and look up every block's keys in it."""
     keys, bounds = _dealt_keys(cells)
     _, entry = np.unique(keys, return_inverse=True)
     count_table = np.bincount(entry, unpack_numbers(cells["counts"])[0])
     totals = pack_numbers(count_table[entry], bounds)
-    return cells.select(["block", "partition"]).append_column("totals", totals)
+    return pa.table([cells["block"], cells["partition"], np.full(len(cells), turn, np.int32), totals], schema=_TOTALS)
 
 
 def _totals_of(answers: pa.Table, turns: int) -> list[np.ndarray]:
@@ -108,8 +111,10 @@ def join_key_totals(
             cells = grouped.cogroup(answers.groupBy("block")).applyInArrow(deal, shape)
         else:
             cells = grouped.applyInArrow(lambda block: deal(block, None), shape)
-        totals = cells.groupBy("partition").applyInArrow(_count_and_join, "block int, partition int, totals binary")
-        return totals.selectExpr("*", f"{turn} AS turn")
+        parts = cells.groupBy("partition")
+        totals = parts.applyInArrow(lambda part: _count_and_join(turn, part), from_arrow_schema(_TOTALS))
+        # With a shuffle of their own, the totals are computed once and read by every later turn.
+        return totals.repartition("block")
 
     def gather(block: pa.Table, found: pa.Table) -> pa.Table:
         return finish(block, *_totals_of(found, len(tallies)))
