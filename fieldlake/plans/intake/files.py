@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import qualified
+from fieldlake.folders import materialize, qualified
 from fieldlake.model import Run
 from fieldlake.sinks.archive import MANIFEST, archive_files
 from fieldlake.sinks.warehouse import Warehouse
@@ -56,16 +56,17 @@ def sheet_inventory(spark: SparkSession, folder: str, sheet_names: Sequence[str]
     the `error` of a damaged sheet or file. A sheet with nothing below its headers is not listed.
     """
     register_xlsx_format(spark)
-    cells = spark.read.format("xlsx").load(qualified(spark, folder))
+    cells = spark.read.format("xlsx").option("pushDown", True).load(qualified(spark, folder))
     if sheet_names:
         cells = cells.where(F.col("sheet_name").isin(*sheet_names))
-    return cells.groupBy("file_name", "sheet_name").agg(
+    inventory = cells.groupBy("file_name", "sheet_name").agg(
         F.count_distinct("row_no").alias("data_rows"),
         F.count_distinct("column_no").alias("filled_columns"),
         F.count("cell_value").alias("filled_cells"),
         (F.count("cell_value") - F.count("header")).alias("headerless_cells"),
         F.max("error").alias("error"),
     )
+    return materialize(inventory)
 
 
 def _outlines(spark: SparkSession, data_dir: str) -> DataFrame:

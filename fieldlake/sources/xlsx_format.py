@@ -1,17 +1,20 @@
 """XLSX files as a Spark data source, with a task for each sheet.
 
     register_xlsx_format(spark)
-    cells = spark.read.format("xlsx").load("/data/exports").where("sheet_name = 'nets'")
+    cells = spark.read.format("xlsx").option("sheetName", "nets").load("/data/exports")
 
-Conditions on `file_name` and `sheet_name` are pushed down, so other files are not opened and other sheets not
-decoded. This suits a folder of large files; many small ones are cheaper through `workbooks.read_blocks`. Files are
-opened by pyarrow, so they must lie on a store that it reaches. Tasks get this module by value.
+No other sheet is then decoded. With the option `pushDown`, conditions on `file_name` and `sheet_name` do the same.
+Set that only for a DataFrame that is used once: Spark 4.1 keeps what it pushed into a Python source, so a condition
+on one use would narrow all others.
+
+This suits a folder of large files; many small ones are cheaper through `workbooks.read_blocks`. Files are opened by
+pyarrow, so they must lie on a store that it reaches. Tasks get this module by value.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import islice
@@ -60,16 +63,17 @@ class SheetPart:
 class XlsxReader(DataSourceReader):
     """Reads every `.xlsx` file in and below a folder. A `file_name` is relative to that folder."""
 
-    def __init__(self, folder: str, bytes_per_task: int) -> None:
+    def __init__(self, options: Mapping[str, str]) -> None:
         # Spark takes a location literally, whereas pyarrow undoes the percent escapes in one that has a scheme.
-        location = quote(folder, safe=":/@") if "://" in folder else folder
-        self._system, self._folder = FileSystem.from_uri(location.rstrip("/"))
-        self._bytes_per_task = bytes_per_task
-        self._wanted: dict[str, set] = {}
+        folder = options["path"].rstrip("/")
+        self._system, self._folder = FileSystem.from_uri(quote(folder, safe=":/@") if "://" in folder else folder)
+        self._bytes_per_task = int(options.get("bytesPerTask", BYTES_PER_TASK))
+        self._pushes_down = options.get("pushDown", "").lower() == "true"
+        self._wanted = {"sheet_name": {options["sheetName"]}} if "sheetName" in options else {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         """Note the names that are asked for. Spark still tests every condition on what is read."""
-        for condition in filters:
+        for condition in filters if self._pushes_down else ():
             if isinstance(condition, (EqualTo, In)) and condition.attribute in [("file_name",), ("sheet_name",)]:
                 names = set(condition.value) if isinstance(condition, In) else {condition.value}
                 self._wanted[condition.attribute[0]] = self._wanted.get(condition.attribute[0], names) & names
@@ -135,7 +139,7 @@ class XlsxFormat(DataSource):
         return from_arrow_schema(CELL_SCHEMA)
 
     def reader(self, schema: StructType) -> XlsxReader:
-        return XlsxReader(self.options["path"], int(self.options.get("bytesPerTask", BYTES_PER_TASK)))
+        return XlsxReader(self.options)
 
 
 def register_xlsx_format(spark: SparkSession) -> None:

@@ -38,15 +38,24 @@ def test_a_large_file_takes_a_task_per_sheet_and_gives_the_cells_of_the_whole_fi
 
 
 def test_asking_for_one_sheet_decodes_no_other(spark, folder, monkeypatch):
-    chosen = spark.read.format("xlsx").option("bytesPerTask", 1).load(folder).where("sheet_name = 'c'")
-    assert values(chosen.select(F.spark_partition_id().alias("task")).distinct(), "task") == [1]
-    reader, rows, decoded = XlsxReader(folder, 1), Workbook.rows, []
+    def read(**options):
+        return spark.read.format("xlsx").load(folder, bytesPerTask=1, **options)
+
+    # One task is that of the file that cannot be opened.
+    for chosen in (read(sheetName="c"), read(pushDown=True).where("sheet_name = 'c'")):
+        assert chosen.rdd.getNumPartitions() == 2
+    reader, rows, decoded = XlsxReader({"path": folder, "pushDown": "true"}), Workbook.rows, []
     reader.pushFilters([EqualTo(("sheet_name",), "b"), In(("file_name",), ("large.xlsx", "small.xlsx"))])
     monkeypatch.setattr(Workbook, "rows", lambda self, name: decoded.append(name) or rows(self, name))
     assert sum(len(batch) for task in reader.partitions() for batch in reader.read(task)) == 400
     assert decoded == ["b"]
 
 
+def test_a_condition_on_one_use_of_the_cells_does_not_narrow_another(spark, folder):
+    cells = spark.read.format("xlsx").load(folder)
+    assert [rows.count() for rows in (cells.where("sheet_name = 'c'"), cells)] == [400, 1_205]
+
+
 def test_the_inventory_sizes_sheets_and_names_damage(spark, folder, tmp_path):
     inventory = sheet_inventory(spark, folder).withColumn("error", F.substring_index("error", ":", 1))
     assert values(inventory) == [
