@@ -71,7 +71,7 @@ def _show_findings(report: LoadReport) -> int:
     summarize_findings(report.findings).orderBy("blocking", "sheet", "check_type", "layer").show(100, truncate=False)
     if report.deliveries is not None:
         report.deliveries.orderBy("export_id").show(100)
-    for (sheet, measure, header), (rows_in, rows_hit) in report.totals.items():
+    for (sheet, measure, header), (rows_in, rows_hit) in report.totals().items():
         print(f"{sheet}: {measure} {rows_hit} of {rows_in} rows", header)
     print(f"All findings: {report.folder}/findings")
     return 0 if report.findings.where("blocking").isEmpty() else EXPORTS_BLOCKED

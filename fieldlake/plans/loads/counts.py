@@ -17,7 +17,7 @@ from fieldlake.functions.recodes import TICKED, UNTICKED
 from fieldlake.model import Approval, Sheet, Survey
 from fieldlake.operators.approval import APPROVED
 from fieldlake.operators.columns import text_columns
-from fieldlake.operators.hierarchy import AS_SENT
+from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT
 from fieldlake.operators.joins import constant_rows, stack_sheets
 from fieldlake.plans.loads.layers import Store
 
@@ -91,14 +91,14 @@ class ObservedStore:
 
 def _sheet_counts(linked: DataFrame, sheet: Sheet, measures: list[Measure]) -> DataFrame:
     """Per export, the rows in and hit at the `place` of each measure, followed by those for `FIT_FOR_GOLD`."""
-    tallies, last = _tallies(measures), len(measures)
-    # One approved submission takes all main rows with its root into gold.
-    alike = linked.groupBy("export_id", "_approved" if sheet.parent else "root_uuid").agg(
-        *tallies.values(), F.count("*").alias(f"in_{last}"), F.expr(f"if(max(_approved), count(*), 0) AS hit_{last}")
-    )
-    sums = ", ".join(f"struct(sum(in_{at}) AS rows_in, sum(hit_{at}) AS rows_hit)" for at in range(last + 1))
-    summed = alike.groupBy("export_id").agg(F.expr(f"array({sums}) AS sums"))
-    return summed.selectExpr("export_id", "posexplode(sums) AS (place, sum)").select("export_id", "place", "sum.*")
+    tallies, rows, last = _tallies([*measures, Measure(FIT_FOR_GOLD, "", "true", "_approved")]), linked, len(measures)
+    if not sheet.parent:
+        # One approved submission takes all main rows with its root into gold.
+        tallies[f"hit_{last}"] = F.expr(f"if(max(_approved), count(*), 0) AS hit_{last}")
+        rows = linked.groupBy(*SAME_ROOT).agg(*tallies.values())
+        tallies = {name: F.expr(f"sum({name}) AS {name}") for name in tallies}
+    pairs = ", ".join(f"({at} AS place, in_{at} AS rows_in, hit_{at} AS rows_hit)" for at in range(last + 1))
+    return rows.groupBy("export_id").agg(*tallies.values()).selectExpr("export_id", f"inline(array({pairs}))")
 
 
 def step_counts(linked: Mapping[Sheet, DataFrame], exports: DataFrame, survey: Survey, blocked: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize, materialize_all, scratch_folder, store
-from fieldlake.functions.names import folder_name
+from fieldlake.functions.names import OTHER_CELLS, folder_name
 from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.hierarchy import SAME_ROOT
 from fieldlake.operators.issues import blocked_exports, stamp_findings
@@ -49,8 +49,8 @@ class LoadReport:
         row_counts: `row_count` per `export_id`, `sheet` and `layer`, and whether the export `would_load`.
         folder: where the run left its reports, among them the findings as CSV.
         counts: what each step did to each export, as `counts.step_counts` gives it.
-        totals: the same for all exports together, as observed while the sheets were linked.
-        rows_written: by merged table, the rows that went into new files. That is what the merge cost.
+        totals: gives the same for all exports together, as observed while the sheets were linked.
+        rows_written: gives, by merged table, the rows that went into new files. That is what the merge cost.
         deliveries: with `only_changed`, `roots_delivered` and `roots_skipped` for each export that passed.
     """
 
@@ -58,8 +58,8 @@ class LoadReport:
     row_counts: DataFrame
     folder: str
     counts: DataFrame
-    totals: Mapping[tuple[str, str, str], tuple[int, int]]
-    rows_written: Mapping[str, int]
+    totals: Callable[[], Mapping[tuple[str, str, str], tuple[int, int]]]
+    rows_written: Callable[[], Mapping[str, int]]
     deliveries: DataFrame | None
 
 
@@ -137,10 +137,9 @@ def load_survey(
             return deliveries
 
         findings, counts, deliveries = together(spark, log_findings, keep_counts, write)
-    own = {survey.table(layer, sheet) for layer in LAYERS for sheet in survey.sheets}
-    written = {table: rows for table, rows in layers.rows_written().items() if table in own}
+    written = partial(layers.rows_written, {survey.table(layer, sheet) for layer in LAYERS for sheet in survey.sheets})
     row_counts = _row_counts(counts, blocked_exports(findings), survey)
-    return LoadReport(findings, row_counts, folder, counts, observed.totals(), written, deliveries)
+    return LoadReport(findings, row_counts, folder, counts, observed.totals, written, deliveries)
 
 
 def without_erased(linked: Mapping[Sheet, DataFrame], survey: Survey, warehouse: Warehouse) -> dict[Sheet, DataFrame]:
@@ -230,6 +229,8 @@ def _fitted(batch: Batch, survey: Survey, publication: Publication) -> Batch:
         bronze, stored = layers["bronze"], publication.before.get(names["bronze"])
         if stored and survey.accepts_new_headers:
             bronze = fit_bronze(bronze, stored.schema.names, sheet, survey)
+        elif stored and OTHER_CELLS not in stored.schema.names:
+            bronze = bronze.drop(OTHER_CELLS)
         fitted[sheet] = {**layers, "bronze": bronze}
         if publication.before.keys().isdisjoint(names.values()):
             for name in names.values():

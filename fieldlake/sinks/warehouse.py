@@ -15,7 +15,7 @@ import posixpath
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -259,11 +259,12 @@ class Publication:
         self.written = OwnFolders(warehouse.spark, warehouse.root)
         self._observed: list[tuple[str, Observation]] = []
 
-    def rows_written(self) -> dict[str, int]:
-        """How many rows have gone into each table's new files, stored rows that a merge had to rewrite included."""
+    def rows_written(self, tables: Container[str]) -> dict[str, int]:
+        """How many rows have gone into the new files of some tables, those that a merge had to rewrite included."""
         written: Counter[str] = Counter()
-        for name, observation in list(self._observed):
-            written[name] += observation.get["rows"]
+        for name, observation in self._observed:
+            if name in tables:
+                written[name] += observation.get["rows"]
         return dict(written)
 
     def read(self, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ ROWS = "key BIGINT, round STRING, note STRING"
 def merge(warehouse, rows):
     with warehouse.publish("run") as publication:
         publication.upsert("t", rows, ["key"], partition="round")
-    return publication.rows_written()["t"]
+    return publication.rows_written(["t"])["t"]
 
 
 def two_rounds(spark, tasks=4):

@@ -59,8 +59,10 @@ def test_a_full_export_with_one_edit_rewrites_a_small_part_and_a_repeat_nothing(
         "'' AS _index",
     )
     landing = Landing.of_tables(spark, {"exports": spark.createDataFrame(exports), "households": households})
-    loads = (landing.where(f"export_id = {export_id}") for export_id in (1, 2, 2))
-    first, edit, repeat = (load_survey(one, survey, warehouse, Run(), only_changed=True).rows_written for one in loads)
+    first, edit, repeat = (
+        load_survey(landing.where(f"export_id = {number}"), survey, warehouse, Run(), only_changed=True).rows_written()
+        for number in (1, 2, 2)
+    )
     for table in ("silver/amr_households", "gold/amr_households"):
         assert (first[table], edit[table], repeat[table]) == (20_000, pytest.approx(20_000 / 32, rel=0.2), 0)
 

@@ -87,11 +87,11 @@ def test_each_step_is_counted_per_export_under_the_run_id(loaded):
 def test_totals_are_observed_in_the_one_scan_of_a_sheet_and_a_retry_counts_nothing_twice(loaded):
     _, report, nets_read = loaded
     assert nets_read.value == 3
-    assert {measure: counts for (sheet, measure, _), counts in report.totals.items() if sheet == "nets"} == {
+    assert {measure: counts for (sheet, measure, _), counts in report.totals().items() if sheet == "nets"} == {
         "approved": (3, 2), "matched": (2, 1), "standardized": (1, 1), "kept": (1, 1)
     }
-    assert report.totals["households", "decoded", "lgas"] == (4, 3)
-    assert [report.rows_written[f"{layer}/coverage_nets"] for layer in ("bronze", "silver", "gold")] == [3, 3, 1]
+    assert report.totals()["households", "decoded", "lgas"] == (4, 3)
+    assert [report.rows_written()[f"{layer}/coverage_nets"] for layer in ("bronze", "silver", "gold")] == [3, 3, 1]
 
 
 def test_the_counted_values_are_standardised_and_a_lacking_header_is_reported(loaded):
