@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize
 from fieldlake.llm.arrays import bounds_of, ranges, run_starts
-from fieldlake.llm.corpus import broadcast_if_small, parts_for
+from fieldlake.llm.corpus import parts_for
 from fieldlake.llm.linkage import as_stars, whole_tiles
+from fieldlake.operators.bloom import near_matches
 from fieldlake.operators.components import connected_components
 from fieldlake.operators.joins import join_on
 from fieldlake.session import shuffle_partitions
@@ -137,12 +138,12 @@ def connect_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE} bits")
-    homes = _at_home(fingerprints, 0).union(_at_home(fingerprints, 1)).selectExpr("home AS anchor").distinct()
-    inhabited = broadcast_if_small(homes, 2 * fingerprints.count())
-    visits = materialize(join_on(anchor_visits(fingerprints, max_distance), inhabited, ["anchor"], "left_semi"), folder)
+    homes = _at_home(fingerprints, 0).union(_at_home(fingerprints, 1)).selectExpr("home AS anchor")
+    # Until a corpus has millions of fingerprints, most anchors are nobody's home, and copies to those go nowhere.
+    visits = materialize(near_matches(anchor_visits(fingerprints, max_distance), homes, ["anchor"]), folder)
     counted = visits.groupBy("anchor").agg(F.count_if("resident").alias("hosts"), F.count("*").alias("guests"))
     blocks = {f"{side}_blocks": F.ceil(F.col(f"{side}s") / tile_rows) for side in ("host", "guest")}
-    loads = materialize(counted.where("guests > 1").withColumns(blocks), folder)
+    loads = materialize(counted.where("hosts > 0 AND guests > 1").withColumns(blocks), folder)
     rows = loads.selectExpr("sum(hosts * guest_blocks + guests * host_blocks)").first()[0] or 0
     tasks = max(parts_for(rows, _ROWS_PER_TASK), shuffle_partitions(fingerprints.sparkSession))
     tiles = _tiles(visits, loads).repartition(tasks, "tile").sortWithinPartitions("tile").withColumn("weight", F.lit(1))

@@ -10,9 +10,10 @@ import pytest
 import xxhash
 from hypothesis import given, settings, strategies
 
-from fieldlake.llm import corpus, jobs
+from fieldlake.llm import jobs
 from fieldlake.llm.anchors import COVERING_RADIUS, anchor_visits, close_links, connect_fingerprints, corrections
 from fieldlake.llm.simhash import SimHash, drop_simhash_duplicates
+from fieldlake.operators import bloom
 from tests.llm.support import (
     ODD_ROWS,
     documents,
@@ -72,7 +73,7 @@ def test_pairs_are_linked_up_to_the_distance_however_the_bits_fall(spark, tmp_pa
 
 
 def test_crowded_anchors_lose_no_link_in_small_tiles(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(bloom, "MAX_KEYS", 0)
     draw = random.Random(2)
     fingerprints = {flipped(12345, draw.sample(range(20, 64), draw.randrange(9))) for _ in range(700)}
     found = connect_fingerprints(frame(spark, "fingerprint BIGINT", zip(fingerprints)), 4, str(tmp_path), tile_rows=16)
