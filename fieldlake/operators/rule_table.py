@@ -1,4 +1,4 @@
-"""Skip-logic rules as rows of a table, joined to a sheet's cells.
+"""Skip-logic rules as rows of a table, joined to a sheet's rows of cells.
 
 `rules.evaluate_rules` makes an expression of each rule, which suits a few dozen and needs no shuffle. Here the plan
 is the same for any number of rules, and none of them is fetched from the executors. A table of *checks* has:
@@ -14,21 +14,21 @@ Several checks of one rule, target and problem give one finding. The 1 and 0 und
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldlake.functions.casts import to_number
-from fieldlake.functions.names import header_column, quoted, sheet_headers
+from fieldlake.functions.names import as_column, header_column, sheet_headers
 from fieldlake.functions.recodes import flags, look_up
-from fieldlake.functions.text import holds, joined
+from fieldlake.functions.text import holds, is_answered, joined
 from fieldlake.operators.columns import text_columns
 from fieldlake.operators.joins import join_on
 from fieldlake.operators.rules import ANSWERED, BLANK, DIGITS, NOT_YES_NO
 
 _PROBLEMS = (BLANK, DIGITS, ANSWERED, NOT_YES_NO)
-_CHECK = ("rule_id", "target", "problem")
+_CHECK = ("export_id", "rule_id", "target", "target_source", "problem")
 _WORDINGS = {
     "has": "%s has %s",
     "lacks": "not (%s has %s)",
@@ -45,39 +45,44 @@ def checked_columns(checks: DataFrame, columns: Sequence[str]) -> list[str]:
     return sorted(name for (name,) in named.where(F.col("name").isin(list(columns))).distinct().collect())
 
 
-def _tests_by_export(checks: DataFrame, exports: DataFrame, sheet: str, columns: Sequence[str]) -> DataFrame:
-    """Per `export_id` and `place` among the `columns` (from 1), the tests that its cells get, as targets or as causes.
+def _checks_by_export(checks: DataFrame, exports: DataFrame, sheet: str, columns: Sequence[str]) -> DataFrame:
+    """One row per export and check of a header that it has. The target and each cause get the `source` of their cell.
 
-    A header that an export lacks is no target, and is blank as a cause. One without a column gets the place 0.
+    That is a place among the `columns`. A header without a column, or a cause that the export lacks, has none.
     """
     header = F.explode(F.array_distinct(sheet_headers("sheets", F.lit(sheet))))
-    headers = exports.select("export_id", header.alias("header"))
+    place = F.array_position(F.lit(list(columns)).cast("array<string>"), header_column("header")).cast("int") - 1
     yes_no = checks.where(F.col("problem") == NOT_YES_NO.name).selectExpr("target AS header", "true AS is_flag")
-    asked = headers.join(yes_no.distinct(), "header", "left").withColumn("is_asked", F.lit(True))
-    due = checks.join(headers.withColumnRenamed("header", "target"), "target")
+    asked = (
+        exports.select("export_id", header.alias("header"))
+        .join(yes_no.distinct(), "header", "left")
+        .select("export_id", "header", F.struct(place.alias("place"), "is_flag").alias("source"))
+    )
+    due = checks.join(asked.toDF("export_id", "target", "target_source"), "target")
+    causes = due.select(*_CHECK, F.inline_outer("causes")).join(asked, ["export_id", "header"], "left")
     wordings = F.collect_set(F.printf(look_up(F.col("test"), _WORDINGS), header_column("header"), "operand"))
-    causes = due.select("export_id", *_CHECK, F.inline_outer("causes")).join(asked, ["export_id", "header"], "left")
-    targets = causes.groupBy("export_id", *_CHECK).agg(
-        F.expr("bool_or(test IS NULL OR test = 'lacks' AND is_asked IS NULL) AS makes_due"),
-        F.when(F.bool_and(F.isnotnull("test")), joined(wordings, " or ")).alias("why"),
+    is_conditional = F.bool_and(F.isnotnull("test"))
+    return causes.groupBy(*_CHECK).agg(
+        F.when(is_conditional, F.collect_set(F.struct("test", "operand", "source"))).alias("causes"),
+        F.when(is_conditional, joined(wordings, " or ")).alias("why"),
     )
-    as_targets = targets.selectExpr("*", "target AS header", "problem AS test", "true AS is_target")
-    as_causes = causes.where("is_asked").selectExpr("*", "true AS makes_due", "false AS is_target")
-    tests = as_targets.join(asked, ["export_id", "header"]).unionByName(as_causes, allowMissingColumns=True)
-    place = F.array_position(F.lit(list(columns)).cast("array<string>"), header_column("header")).cast("int")
-    return tests.withColumn("place", place).drop("header", "is_asked")
 
 
-def _passes(cell: Column) -> Column:
-    """Whether a row's `test` is true of a cell."""
-    words = F.split(F.btrim(F.lower(cell), F.lit('"')), r"(?U)\s+")
-    has, operand = holds(F.array_contains(words, F.lower("operand"))), F.col("operand").try_cast("double")
-    outcomes = {problem.name: problem.found_in(cell) for problem in _PROBLEMS}
-    outcomes |= {"lacks": ~has, "above": to_number(cell) > operand, "equals": to_number(cell) == operand}
-    passes = F.when(F.col("test") == "has", has)
-    for test, outcome in outcomes.items():
-        passes = passes.when(F.col("test") == test, outcome)
-    return passes
+def _cell(source: Column) -> Column:
+    cell = F.get("cells", source["place"])
+    return F.when(source["is_flag"], flags("yes", "no")(cell)).otherwise(cell)
+
+
+def _chosen(name: Column, outcomes: Mapping[str, Column]) -> Column:
+    return holds(F.coalesce(*(F.when(name == known, outcome) for known, outcome in outcomes.items())))
+
+
+def _applies(cause: Column) -> Column:
+    cell, number = _cell(cause["source"]), cause["operand"].try_cast("double")
+    choices = F.split(F.btrim(F.lower(cell), F.lit('"')), r"(?U)\s+")
+    has = holds(F.array_contains(choices, F.lower(cause["operand"])))
+    outcomes = {"has": has, "lacks": ~has, "above": to_number(cell) > number, "equals": to_number(cell) == number}
+    return _chosen(cause["test"], outcomes | {"answered": is_answered(cell)})
 
 
 def evaluate_checks(
@@ -85,24 +90,18 @@ def evaluate_checks(
 ) -> DataFrame:
     """One finding per cleaned row, rule, failing target and problem, in the columns of `rules.evaluate_rules`.
 
-    The sheet is scanned once. Each cell meets the tests of its export and column, and only the tests that come out
-    true are shuffled, by row. `keep` must tell the rows apart, and `exports` says which headers each export has.
+    Each row becomes an array of cells, and meets the checks of its export in one join, whose condition is that the
+    check fails. So the sheet is scanned once, and is shuffled only if the checks are too many to broadcast.
+    `exports` says which headers each export has.
     """
     columns = [name for name in text_columns(rows) if name not in keep]
-    cells = f"posexplode(CAST(array({', '.join(['NULL', *map(quoted, columns)])}) AS ARRAY<STRING>)) AS (place, cell)"
-    long = rows.selectExpr(f"struct({', '.join(map(quoted, keep))}) AS kept", "export_id", cells)
-    met = join_on(long, _tests_by_export(checks, exports, sheet, columns), ["export_id", "place"])
-    read = met.withColumn("cell", F.when(F.col("is_flag"), flags("yes", "no")(F.col("cell"))).otherwise(F.col("cell")))
-    failures = (
-        read.where(_passes(F.col("cell")))
-        .groupBy("kept", *_CHECK)
-        .agg(
-            F.expr("bool_or(is_target) AND bool_or(makes_due) AS fails"),
-            F.expr("max(if(is_target, cell, NULL)) AS cell_value"),
-            F.max("why").alias("why"),
-        )
-        .where("fails")
-    )
+    cells = F.array(*map(as_column, columns)).cast("array<string>")
+    arrayed = rows.select(F.struct(*map(as_column, keep)).alias("kept"), "export_id", cells.alias("cells"))
+    met = join_on(arrayed, _checks_by_export(checks, exports, sheet, columns), ["export_id"])
+    target = _cell(F.col("target_source"))
+    has_problem = _chosen(F.col("problem"), {known.name: known.found_in(target) for known in _PROBLEMS})
+    is_due = F.isnull("causes") | F.exists("causes", _applies)
+    failures = met.where(has_problem & is_due).withColumn("cell_value", target)
     problem, column = F.col("problem"), header_column("target")
     message = look_up(problem, {known.name: known.message for known in _PROBLEMS})
     said = F.replace(message, F.lit("{}"), F.coalesce("cell_value", F.lit("")))
