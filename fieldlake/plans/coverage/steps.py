@@ -30,7 +30,8 @@ from fieldlake.plans.coverage.saved_steps import INPUTS, SavedSteps
 from fieldlake.plans.coverage.sync import sync_sheets
 from fieldlake.plans.loads.gate import blocking_findings, warning_findings
 from fieldlake.plans.loads.layers import TYPED, link_survey, stored_in, to_bronze, to_silver, to_typed
-from fieldlake.plans.loads.load import batch_of, without_erased, write_layers
+from fieldlake.plans.loads.load import without_erased
+from fieldlake.plans.loads.writing import batch_of, write_layers
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Publication, Warehouse
 from fieldlake.sources.landing import Landing

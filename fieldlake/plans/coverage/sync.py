@@ -19,7 +19,8 @@ from fieldlake.operators.joins import first_in_file, stack_sheets, union_all
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.coverage.refusals import find_refusals
 from fieldlake.plans.loads.layers import ORIGIN, link_survey, stored_in, to_bronze
-from fieldlake.plans.loads.load import BY_ROUND, without_erased
+from fieldlake.plans.loads.load import without_erased
+from fieldlake.plans.loads.writing import BY_ROUND
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.landing import ROW_AGE, Landing

@@ -2,42 +2,28 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldlake.folders import materialize, materialize_all, scratch_folder, store
-from fieldlake.functions.names import OTHER_CELLS, folder_name
+from fieldlake.folders import materialize, scratch_folder, store
 from fieldlake.model import Run, Sheet, Survey
 from fieldlake.operators.hierarchy import SAME_ROOT
 from fieldlake.operators.issues import blocked_exports, stamp_findings
-from fieldlake.operators.joins import join_on, stack_sheets
-from fieldlake.operators.ranking import last_per_key
+from fieldlake.operators.joins import join_on
 from fieldlake.plans.loads.changes import compare_with_silver, count_deliveries
 from fieldlake.plans.loads.counts import COUNT_KEY, FIT_FOR_GOLD, ObservedStore, step_counts
 from fieldlake.plans.loads.gate import blocking_findings, warning_findings
-from fieldlake.plans.loads.layers import TYPED, fit_bronze, link_survey, stored_in, to_gold, to_layers, to_typed
+from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
+from fieldlake.plans.loads.writing import LAYERS, Batch, batch_of, fit_to_tables, log_written, round_sizes, write_fitted
 from fieldlake.session import together
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Publication, Warehouse
-from fieldlake.sources.landing import EXPORT_AGE, Landing
-
-log = logging.getLogger(__name__)
-
-LAYERS = ("bronze", "silver", "gold", "restricted")
-
-# A re-export repeats the submissions of one round, so an upsert then rewrites one partition.
-BY_ROUND = "round_name"
-
-# Per sheet, its rows as `layers.to_layers` gives them. Rows that are `TYPED` already, if given, go to gold instead.
-Batch = Mapping[Sheet, Mapping[str, DataFrame]]
-
-_log_written = partial(log.info, "Wrote %s")
+from fieldlake.sources.landing import Landing
 
 
 @dataclass(frozen=True)
@@ -73,7 +59,7 @@ def load_survey(
     dry_run: bool = False,
     only_changed: bool = False,
     keep_newer: bool = True,
-    on_written: Callable[[str], None] = _log_written,
+    on_written: Callable[[str], None] = log_written,
     earlier_findings: DataFrame | None = None,
     publication: Publication | None = None,
 ) -> LoadReport:
@@ -89,7 +75,7 @@ def load_survey(
         survey: the column maps and policies. `sources.field_maps.with_maps` takes the maps from a table.
         only_changed: merge only the submissions that silver lacks, or holds with another uuid or status. Whole
             exports are still checked and kept in bronze, and all other stored rows keep their run id.
-        keep_newer, on_written: as for `write_layers`.
+        keep_newer, on_written: as for `writing.write_layers`.
         earlier_findings: what the caller's own checks found. They are logged and gate like the others.
         publication: one that the caller will commit, so that several loads become visible together.
     """
@@ -98,19 +84,19 @@ def load_survey(
     with scratch_folder(spark) as scratch, publishing as layers:
         observed = ObservedStore(stored_in(scratch), survey)
         linked = without_erased(link_survey(chosen, survey, observed, for_checks=dry_run), survey, warehouse)
+        to_write = {} if dry_run else linked
 
         def check() -> DataFrame:
             found = blocking_findings(linked, chosen.exports, survey)
             return materialize(found if earlier_findings is None else found.unionByName(earlier_findings), scratch)
 
         def shape() -> Batch:
-            rows = {} if dry_run else {sheet: to_layers(rows, sheet, survey, run) for sheet, rows in linked.items()}
-            return _fitted(rows, survey, layers)
+            shaped = {sheet: to_layers(rows, sheet, survey, run) for sheet, rows in to_write.items()}
+            return fit_to_tables(shaped, survey, layers)
 
         # The layers and warnings are only planned here, and run after the gate.
-        measure = partial(_round_sizes, {} if dry_run else linked)
         warn = partial(warning_findings, linked, chosen.exports, survey)
-        gate, sizes, batch, warnings = together(spark, check, measure, shape, warn)
+        gate, sizes, batch, warnings = together(spark, check, partial(round_sizes, to_write), shape, warn)
 
         def log_findings() -> DataFrame:
             found = stamp_findings(gate.unionByName(warnings), run)
@@ -133,7 +119,7 @@ def load_survey(
                 sightings = materialize(compared, scratch)
                 deliveries = store(count_deliveries(sightings, passed.exports), f"{folder}/deliveries")
                 rows = _delivered(rows, sightings.where("delivered"))
-            _write_fitted(rows, survey, layers, sizes, keep_newer, on_written)
+            write_fitted(rows, survey, layers, sizes, keep_newer, on_written)
             return deliveries
 
         findings, counts, deliveries = together(spark, log_findings, keep_counts, write)
@@ -167,13 +153,6 @@ def _row_counts(counts: DataFrame, blocked: DataFrame, survey: Survey) -> DataFr
     )
 
 
-def batch_of(landing: Landing, batch: Batch) -> Batch:
-    """The part of a batch that belongs to the chosen exports."""
-    return {
-        sheet: {layer: landing.keep(rows, sheet) for layer, rows in layers.items()} for sheet, layers in batch.items()
-    }
-
-
 def _delivered(batch: Batch, roots: DataFrame) -> Batch:
     """A batch with only some submissions of its exports, except in bronze."""
 
@@ -181,133 +160,3 @@ def _delivered(batch: Batch, roots: DataFrame) -> Batch:
         return rows if layer == "bronze" else join_on(rows, roots, SAME_ROOT, "left_semi")
 
     return {sheet: {layer: narrow(layer, rows) for layer, rows in layers.items()} for sheet, layers in batch.items()}
-
-
-def _round_sizes(linked: Mapping[Sheet, DataFrame]) -> dict[Sheet, dict[str, int]]:
-    """The rows of each sheet by partition. An export holds its whole round, so the largest one says how many."""
-    if not linked:
-        return {}
-    rounds = {sheet.name: rows.select("export_id", BY_ROUND) for sheet, rows in linked.items()}
-    counted = stack_sheets(rounds).groupBy("sheet", "export_id", BY_ROUND).count()
-    largest = counted.groupBy("sheet", folder_name(BY_ROUND)).max("count").collect()
-    return {sheet: {part: rows for name, part, rows in largest if name == sheet.name} for sheet in linked}
-
-
-def _sheets_of(batch: Batch, layer: str) -> dict[Sheet, DataFrame]:
-    return {sheet: layers[layer] for sheet, layers in batch.items() if layer in layers}
-
-
-def _newest(silver: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's `_newest` row and its `_newest_approved` one, in one shuffle. A key has at most a row per export."""
-    history = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*map(F.desc, EXPORT_AGE))
-    approvals = F.count_if("_approved").over(history.rowsBetween(Window.unboundedPreceding, 0))
-    marks = {"_newest": F.row_number().over(history) == 1, "_newest_approved": F.col("_approved") & (approvals == 1)}
-    return silver.withColumns(marks).where("_newest OR _newest_approved")
-
-
-def _ranked(batch: Batch, survey: Survey) -> dict[tuple[Sheet, str], DataFrame]:
-    """By sheet and layer, the `_newest` silver rows of a batch, and the newest of its `TYPED` ones."""
-    ranked = {(sheet, "silver"): _newest(layers["silver"], survey.key(sheet)) for sheet, layers in batch.items()}
-    for sheet, rows in _sheets_of(batch, TYPED).items():
-        ranked[sheet, TYPED] = last_per_key(rows, survey.key(sheet), EXPORT_AGE)
-    return ranked
-
-
-def _parted(ranked: Mapping[tuple[Sheet, str], DataFrame], sheet: Sheet, survey: Survey) -> dict[str, DataFrame]:
-    """A sheet's `_ranked` rows as the batches for silver, gold and restricted."""
-    marks = ("_newest", "_newest_approved")
-    silver, approved = (ranked[sheet, "silver"].where(mark).drop(*marks) for mark in marks)
-    typed = ranked[sheet, TYPED] if (sheet, TYPED) in ranked else to_typed(approved, sheet, survey)
-    return {"silver": silver.drop("_approved"), **to_gold(typed, sheet, survey)}
-
-
-def _fitted(batch: Batch, survey: Survey, publication: Publication) -> Batch:
-    """The batch as its stored tables take it. Raises `SchemaRefused` if they cannot."""
-    fitted = {}
-    for sheet, layers in batch.items():
-        names = {layer: survey.table(layer, sheet) for layer in LAYERS}
-        bronze, stored = layers["bronze"], publication.before.get(names["bronze"])
-        if stored and survey.accepts_new_headers:
-            bronze = fit_bronze(bronze, stored.schema.names, sheet, survey)
-        elif stored and OTHER_CELLS not in stored.schema.names:
-            bronze = bronze.drop(OTHER_CELLS)
-        fitted[sheet] = {**layers, "bronze": bronze}
-        if publication.before.keys().isdisjoint(names.values()):
-            for name in names.values():
-                publication.warehouse.check_new_table(name)
-            continue
-        typed = layers[TYPED] if TYPED in layers else to_typed(layers["silver"], sheet, survey)
-        offered = {"bronze": bronze, "silver": layers["silver"].drop("_approved"), **to_gold(typed, sheet, survey)}
-        for layer, rows in offered.items():
-            publication.check_schema(names[layer], rows)
-    return fitted
-
-
-def _write_fitted(
-    batch: Batch,
-    survey: Survey,
-    publication: Publication,
-    sizes: Mapping[Sheet, Mapping[str, int]],
-    keep_newer: bool,
-    on_written: Callable[[str], None],
-) -> None:
-    spark, version = publication.warehouse.spark, EXPORT_AGE if keep_newer else ()
-
-    def parents_first(layer: str, sheets: Mapping[Sheet, DataFrame], write: Callable[[str, Sheet], object]) -> None:
-        def descend(sheet: Sheet) -> None:
-            if sheet in sheets:
-                write(survey.table(layer, sheet), sheet)
-                on_written(survey.table(layer, sheet))
-            together(spark, *(partial(descend, child) for child in survey.sheets if child.parent == sheet))
-
-        descend(survey.main)
-
-    def upsert(layer: str, sheets: Mapping[Sheet, DataFrame]) -> None:
-        def write(table: str, sheet: Sheet) -> None:
-            rows, key, stored = sheets[sheet], survey.key(sheet), layer != "bronze"
-            if not stored:
-                key = [*filter(None, (sheet.root, sheet.code))]
-                rows = last_per_key(rows, key, EXPORT_AGE)
-            publication.upsert(table, rows, key, version, partition=BY_ROUND, from_files=stored, sizes=sizes[sheet])
-
-        parents_first(layer, sheets, write)
-
-    def append(layer: str, sheets: Mapping[Sheet, DataFrame]) -> None:
-        with publication.warehouse.publish(publication.run_id) as history:
-            parents_first(layer, sheets, lambda table, sheet: history.append(table, sheets[sheet], BY_ROUND))
-
-    def write_others() -> None:
-        with scratch_folder(spark) as scratch:
-            ranked = materialize_all(spark, _ranked(batch, survey), scratch)
-            parted = dict(zip(batch, together(spark, *(partial(_parted, ranked, sheet, survey) for sheet in batch))))
-            together(spark, *(partial(upsert, layer, _sheets_of(parted, layer)) for layer in LAYERS[1:]))
-
-    write_bronze = partial(upsert if survey.upserts_bronze else append, "bronze", _sheets_of(batch, "bronze"))
-    together(spark, write_others, write_bronze)
-
-
-def write_layers(
-    batch: Batch,
-    survey: Survey,
-    publication: Publication,
-    *,
-    keep_newer: bool = True,
-    on_written: Callable[[str], None] = _log_written,
-) -> None:
-    """Write a batch into a publication, unless a table refuses it. Layers go side by side, in each parents first.
-
-    An append-only bronze layer is published on its own and stays after a failure, because it records
-    what was attempted.
-
-    Args:
-        keep_newer: whether a stored row stays if it came from a newer export than the batch's row.
-        on_written: called with each table's name once its rows are written.
-    """
-    fitted = _fitted(batch, survey, publication)
-    _write_fitted(fitted, survey, publication, _round_sizes(_sheets_of(batch, "silver")), keep_newer, on_written)
-
-
-def publish_layers(batch: Batch, survey: Survey, warehouse: Warehouse, run: Run, **options: object) -> None:
-    """`write_layers` in a publication of its own: the upserted tables become visible together or not at all."""
-    with warehouse.publish(run.run_id) as publication:
-        write_layers(batch, survey, publication, **options)
