@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from fieldlake.folders import Files, materialize, scratch_folder
 from fieldlake.functions.text import has_choice
 from fieldlake.model import Run, Survey
-from fieldlake.operators.issues import stamp_findings
+from fieldlake.operators.issues import FINDING_DEFAULTS, stamp_findings
 from fieldlake.operators.joins import constant_table, join_on, lookup, union_all
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.load import load_survey
 from fieldlake.session import together
 from fieldlake.sinks.archive import FILES
+from fieldlake.sinks.review_files import CSV_DIALECT, text_schema
 from fieldlake.sinks.warehouse import MissingTable, Publication, Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, ROW_AGE, Landing
 from fieldlake.surveys.amr import AMR
@@ -35,9 +37,9 @@ class Erasure:
         left_to_remove: folders of earlier runs that no table uses any more, but that may still hold erased
             rows. The library never removes what another run made, so the erasure is complete only once
             the storage's administrator has removed these.
-        may_still_hold: folders that are in use but cannot be searched by root: the survey's archived files,
-            partner extracts, and the reports of runs whose findings quoted an erased row. Someone has to go
-            through these. Every later erasure lists them again for as long as they exist.
+        may_still_hold: folders that someone has to go through: the survey's archived files and partner extracts,
+            which cannot be searched by root, and the reports of earlier runs that quote an erased row. Every
+            later erasure lists them again for as long as they exist.
     """
 
     receipt: DataFrame
@@ -84,35 +86,39 @@ def _roots_in(publication: Publication, tables: Mapping[str, _RootedTable]) -> D
     )
 
 
-def _erase_findings(
-    publication: Publication, survey: Survey, tables: Mapping[str, _RootedTable], roots: DataFrame, scratch: str
-) -> set[str]:
-    """Take out the findings that name one of the roots, or point at one of their rows. Returns those findings' runs."""
-    warehouse, runs, pointers = publication.warehouse, set(), [roots.selectExpr("root_uuid AS row_key")]
-    numbered = [
-        warehouse.read(name).select("export_id", "row_id", F.lit(table.sheet_in_findings), table.root_column)
-        for name, table in tables.items()
-        if "row_id" in publication.before[name].schema.names
-    ]
+def _finding_keys(warehouse: Warehouse, tables: Mapping[str, _RootedTable], roots: DataFrame) -> list[DataFrame]:
+    """The two ways in which a finding is about one of the roots: by its `row_key`, or by pointing at a row."""
+    keys, numbered = [roots.selectExpr("root_uuid AS row_key")], []
+    for name, table in tables.items():
+        if "row_id" in (rows := warehouse.read(name)).columns:
+            places = rows.select("export_id", "row_id", F.lit(table.sheet_in_findings), table.root_column)
+            numbered.append(places.toDF("export_id", "row_id", "sheet", "root_uuid"))
     if numbered:
-        rows = union_all(rows.toDF("export_id", "row_id", "sheet", "root_uuid") for rows in numbered)
-        pointers.append(materialize(join_on(rows, roots, ["root_uuid"], "left_semi").drop("root_uuid"), scratch))
-    for name in _finding_tables(warehouse, survey):
-        for keys in pointers:
-            quoting = publication.read(name).join(keys, keys.columns, "left_semi")
-            if found := {run_id for (run_id,) in quoting.select("_run_id").distinct().collect()}:
-                publication.delete(name, keys)
-                runs |= found
-    return runs
-
-
-def _unsearchable_copies(warehouse: Warehouse, survey: Survey, runs: set[str]) -> list[str]:
-    """The folders of `Erasure.may_still_hold`, relative to the warehouse."""
+        keys.append(join_on(union_all(numbered), roots, ["root_uuid"], "left_semi").drop("root_uuid"))
+    return keys
+
+
+def _quoting_reports(warehouse: Warehouse, finding_keys: Sequence[DataFrame]) -> list[str]:
+    """The run folders, those of dry and failed runs included, whose findings have one of the keys."""
+    spark, reports = warehouse.spark, "runs/*/*/findings"
+    if not Files(spark, warehouse.root).paths_in(warehouse.root, reports):
+        return []
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True)
+    findings = reader.csv(f"{warehouse.root}/{reports}", text_schema(["_run_id", "logged_at", *FINDING_DEFAULTS]))
+    placed = findings.withColumn("attempt", F.expr("split_part(_metadata.file_path, '/', -3)"))
+    placed = placed.withColumns({name: F.col(name).try_cast("bigint") for name in ("export_id", "row_id")})
+    quoting = union_all(placed.join(keys, keys.columns, "left_semi").select("attempt") for keys in finding_keys)
+    attempts = {attempt for (attempt,) in quoting.distinct().collect()}
+    folders = Files(spark, warehouse.root).paths_in(warehouse.root, "runs/*/*")
+    return [folder for folder in folders if folder.rpartition("/")[2] in attempts]
+
+
+def _unsearchable_copies(warehouse: Warehouse, survey: Survey) -> list[str]:
+    """The folders of the survey's archived files and partner extracts."""
     archive, files = warehouse.tables().get(FILES), Files(warehouse.spark, warehouse.root)
     archived = [f"{FILES}/{folder}" for folder in (archive.folders if archive else ()) if f"={survey.name}-" in folder]
     patterns = (f"runs/*/*/partners/{sheet.name}" for sheet in survey.sheets)
-    extracts = [path for pattern in patterns for path in files.paths_in(warehouse.root, pattern)]
-    return [*archived, *extracts, *(f"runs/{run_id}" for run_id in runs)]
+    return [*archived, *(path for pattern in patterns for path in files.paths_in(warehouse.root, pattern))]
 
 
 def erase_roots(warehouse: Warehouse, survey: Survey, roots: DataFrame, run: Run, *, dry_run: bool = False) -> Erasure:
@@ -142,11 +148,14 @@ def erase_roots(warehouse: Warehouse, survey: Survey, roots: DataFrame, run: Run
         if dry_run:
             return Erasure(materialize(receipt, warehouse.run_folder(run.run_id)), [], [])
         stored = publication.append(survey.receipt_table, stamp_findings(receipt, run))
-        copies = _unsearchable_copies(warehouse, survey, _erase_findings(publication, survey, tables, roots, scratch))
+        finding_keys = [materialize(keys, scratch) for keys in _finding_keys(warehouse, tables, roots)]
+        for name, keys in product(_finding_tables(warehouse, survey), finding_keys):
+            publication.delete(name, keys)
+        copies = [*_unsearchable_copies(warehouse, survey), *_quoting_reports(warehouse, finding_keys)]
         listed = constant_table(spark, [{"path": f"{warehouse.root}/{path}"} for path in copies], "path STRING")
         publication.upsert(f"{survey.receipt_table}_copies", listed, ["path"], from_files=True, sizes={})
     paths = sorted(path for (path,) in warehouse.read(f"{survey.receipt_table}_copies").collect())
-    still_there = list(filter(Files(spark, warehouse.root).exists, paths))
+    still_there = list(filter(Files(spark, warehouse.root).exists, warehouse.discard_reports(paths)))
     superseded = warehouse.expire([*tables, *_finding_tables(warehouse, survey)])
     return Erasure(stored.select(*receipt.columns), superseded, still_there)
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import posixpath
 import threading
-import uuid
 from collections import Counter
 from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -117,6 +116,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
         self._published: list[OwnFolders] = []
+        self._reports = OwnFolders(spark, self.root)
         self._manifest_seen = 0
         self._committing = threading.Lock()
 
@@ -160,7 +160,11 @@ class Warehouse:
 
     def run_folder(self, run_id: str) -> str:
         """A new folder for the reports of one attempt at a run."""
-        return f"{self.root}/runs/{run_id}/{uuid.uuid4().hex[:12]}"
+        return self._reports.new(f"{self.root}/runs/{run_id}/")
+
+    def discard_reports(self, paths: Sequence[str]) -> list[str]:
+        """Remove those of some folders that this very object gave out as a `run_folder`, and return the others."""
+        return self._reports.discard_among(paths)
 
     def create(self, name: str, schema: StructType, partition: str | None = None) -> None:
         """Publish an empty table if it is missing, so that it can be read before the first rows come."""

@@ -101,10 +101,11 @@ def test_one_erasure_covers_both_forms_and_the_findings_and_no_later_load_undoes
         load_landed_files(landing.table("workbooks"), [PHARMACY_SHORT_FORM], warehouse, run)
 
     load(Run("first"))
+    rehearsal = load_survey(landing, PHARMACY, Warehouse(spark, warehouse.root), Run("someone else's"), dry_run=True)
     erasure = erase_ada(warehouse)
     assert set(values(erasure.receipt, "sheet")) == {"pharmacies", "short_pharmacies"}
     archive, reports = erasure.may_still_hold
-    assert (erasure.left_to_remove, reports) == ([], f"{warehouse.root}/runs/first") and "/archive/files/" in archive
+    assert (erasure.left_to_remove, reports) == ([], rehearsal.folder) and "/archive/files/" in archive
     load(Run("again"))
     holding = [path for path in Path(warehouse.root).rglob("*") if path.is_file() and "Adalaide" in file_content(path)]
     assert holding and all(any(map(path.is_relative_to, erasure.may_still_hold)) for path in holding)
