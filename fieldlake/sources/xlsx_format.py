@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldlake.sources import xlsx
-from fieldlake.sources.xlsx import DAMAGE, Workbook
+from fieldlake.sources.xlsx import DAMAGE, Workbook, describe
 
 # A row for each non-empty cell below the headers. A file or sheet that is damaged gives one with only its `error`.
 CELL_SCHEMA = pa.schema(
@@ -125,7 +125,7 @@ class XlsxReader(DataSourceReader):
                     else:
                         yield from ((*place, row_no, at, headers.get(at), cell, None) for at, cell in filled.items())
         except DAMAGE as damage:
-            yield *place, None, None, None, None, f"{type(damage).__name__}: {damage}"
+            yield *place, None, None, None, None, describe(damage)
 
 
 class XlsxFormat(DataSource):
