@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldlake import plans, streaming
 from fieldlake.model import Run
+from fieldlake.operators.encryption import Cipher
 from fieldlake.operators.issues import summarize_findings
 from fieldlake.plans.coverage.steps import ALL_STEPS, CoverageRun, Target
 from fieldlake.plans.intake.files import sheet_inventory
-from fieldlake.plans.loads.encrypted import encrypted
+from fieldlake.plans.loads.encrypted import unlock
 from fieldlake.plans.loads.erasure import erase_roots
 from fieldlake.plans.loads.export_folder import load_export_folder
 from fieldlake.plans.loads.load import LoadReport, load_survey
@@ -67,6 +68,10 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
 
+def _cipher(warehouse: Warehouse, options: argparse.Namespace) -> Cipher | None:
+    return unlock(warehouse, os.environ[options.encrypt_with]) if options.encrypt_with else None
+
+
 def _show_findings(report: LoadReport) -> int:
     summarize_findings(report.findings).orderBy("blocking", "sheet", "check_type", "layer").show(100, truncate=False)
     if report.deliveries is not None:
@@ -85,8 +90,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
         survey = with_maps(survey, landing.table("field_maps"))
     if options.standardize:
         survey = with_standardization(survey, landing.table("rule_sentences"), RULED_SHEETS)
-    if options.encrypt_with:
-        survey = encrypted(survey, warehouse, os.environ[options.encrypt_with])
+    survey = replace(survey, cipher=_cipher(warehouse, options))
     chosen, run = landing.latest() if options.latest else landing, Run(options.run_id)
     settings = {"rounds": options.rounds, "dry_run": options.dry_run, "only_changed": options.only_changed}
     return _show_findings(load_survey(chosen, survey, warehouse, run, **settings))
@@ -96,8 +100,9 @@ def _folder(spark: SparkSession, options: argparse.Namespace) -> int:
     """Archive a folder of full-width spreadsheet exports, and load them by the landing zone's maps and code lists."""
     landing, rounds = Landing.at(spark, options.data), read_rounds_file(spark, options.rounds_file)
     warehouse, run = _warehouse(spark, options), Run(options.run_id)
-    settings = {"locations": landing.table("locations"), "dry_run": options.dry_run}
-    reports = load_export_folder(options.folder, landing.table("field_maps"), rounds, warehouse, run, **settings)
+    maps, locations = landing.table("field_maps"), landing.table("locations")
+    settings = {"locations": locations, "cipher": _cipher(warehouse, options), "dry_run": options.dry_run}
+    reports = load_export_folder(options.folder, maps, rounds, warehouse, run, **settings)
     return max(map(_show_findings, reports), default=0)
 
 
@@ -111,7 +116,8 @@ def _inventory(spark: SparkSession, options: argparse.Namespace) -> int:
 def _files(spark: SparkSession, options: argparse.Namespace) -> int:
     """Archive the landed spreadsheet files of all surveys, and load those that are fit."""
     files, warehouse = Landing.at(spark, options.data).table("workbooks"), _warehouse(spark, options)
-    reports = load_landed_files(files, SHORT_FORMS, warehouse, Run(options.run_id), dry_run=options.dry_run)
+    settings = {"cipher": _cipher(warehouse, options), "dry_run": options.dry_run}
+    reports = load_landed_files(files, SHORT_FORMS, warehouse, Run(options.run_id), **settings)
     return max(map(_show_findings, reports))
 
 
@@ -214,10 +220,11 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--rounds", nargs="+", help="only these rounds")
     for each in (load, files, folder, steps, erase):
         each.add_argument("--dry-run", action="store_true", help="check, but change no table")
+    for each in (load, files, folder):
+        each.add_argument("--encrypt-with", metavar="VARIABLE", help="environment variable that holds the secret")
     load.add_argument("--latest", action="store_true", help="only the newest export of each round")
     load.add_argument("--only-changed", action="store_true", help="merge only new, edited and re-reviewed submissions")
     load.add_argument("--standardize", action="store_true", help="publish 1 and 0 as yes and no where the rules say so")
-    load.add_argument("--encrypt-with", metavar="VARIABLE", help="environment variable that holds the secret")
     folder.add_argument("--rounds-file", required=True, help="CSV file that gives each subfolder its survey and round")
     inventory.add_argument("--sheets", nargs="+", default=(), help="only the sheets of these names")
     steps.add_argument("steps", type=int, nargs="*", default=ALL_STEPS)

@@ -1,15 +1,32 @@
-"""Encrypts and decrypts text columns with AES-256-GCM, by Spark's built-in functions."""
+"""Encrypts and decrypts columns with AES-256-GCM, by Spark's built-in functions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from fieldlake.functions.names import as_column
 
+# A function of a value and the key.
+_Keyed = Callable[[Column, Column], Column]
+
+
+def _as_text(cell: Column, key: Column) -> Column:
+    return F.aes_decrypt(cell, key).cast("string")
+
+
+def _for_cells_of(data_type: str, function: _Keyed) -> dict[str, _Keyed]:
+    """By column type, how to apply a function to cells of one type: on their own, or as the values of a map."""
+
+    def each_value(cells: Column, key: Column) -> Column:
+        return F.transform_values(cells, lambda _, cell: function(cell, key))
+
+    return {data_type: function, f"map<string,{data_type}>": each_value}
+
 
 class Cipher:
     """A key of 32 bytes. It reaches the tasks as a row of data, so no plan, event log or error message prints it.
@@ -24,16 +41,27 @@ class Cipher:
         self._key = spark.createDataFrame(pa.table({"key": [key]}))
 
     def encrypt(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-        """Encrypt those of the `columns` that the rows hold as text."""
-        return self._apply(rows, columns, "string", F.aes_encrypt)
+        """Encrypt those of the `columns` that the rows hold as text or as a map of texts. A map's keys stay clear."""
+        return self._apply(rows, columns, _for_cells_of("string", F.aes_encrypt))
 
     def decrypt(self, rows: DataFrame) -> DataFrame:
-        """Turn all binary columns back into text. Those that nothing reads afterwards cost nothing."""
-        return self._apply(rows, rows.columns, "binary", lambda cell, key: F.aes_decrypt(cell, key).cast("string"))
-
-    def _apply(
-        self, rows: DataFrame, columns: Iterable[str], data_type: str, function: Callable[[Column, Column], Column]
-    ) -> DataFrame:
-        types = dict(rows.dtypes)
-        changed = {name: function(as_column(name), F.col("_key")) for name in columns if types.get(name) == data_type}
+        """Turn all binary cells back into text. Those that nothing reads afterwards cost nothing."""
+        return self._apply(rows, rows.columns, _for_cells_of("binary", _as_text))
+
+    def encrypt_bytes(self, rows: DataFrame, column: str) -> DataFrame:
+        """Encrypt a column that is binary in clear too, such as the content of files."""
+        return self._apply(rows, [column], {"binary": F.aes_encrypt})
+
+    def decrypt_bytes(self, rows: DataFrame, column: str) -> DataFrame:
+        """Undo `encrypt_bytes`."""
+        return self._apply(rows, [column], {"binary": F.aes_decrypt})
+
+    def _apply(self, rows: DataFrame, columns: Iterable[str], by_type: Mapping[str, _Keyed]) -> DataFrame:
+        functions = {name: by_type[kind] for name, kind in rows.dtypes if kind in by_type}
+        changed = {name: functions[name](as_column(name), F.col("_key")) for name in columns if name in functions}
         return rows.withColumn("_key", self._key.scalar()).withColumns(changed).drop("_key") if changed else rows
+
+
+def encrypted_columns(schema: StructType) -> list[str]:
+    """The names of the columns that a table of answers holds encrypted."""
+    return [column.name for column in schema if column.dataType == BinaryType()]

@@ -1,7 +1,8 @@
 """Loads that leave no name, phone number, position or media link in clear, in any layer.
 
 Identifier columns are encrypted as they are scanned, before anything is shuffled or stored. They are in clear
-again only inside the projection that recodes them. Gold has none, and is read without the secret.
+again only inside the projection that recodes them. Gold has none, and is read without the secret. A load
+from spreadsheet files also encrypts the archived files, and every answer that no map names.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from fieldlake.folders import Files
 from fieldlake.functions.casts import to_number
 from fieldlake.model import Run, Sheet, Survey, source_columns
 from fieldlake.operators.columns import cast_fields, long_cells
-from fieldlake.operators.encryption import Cipher
+from fieldlake.operators.encryption import Cipher, encrypted_columns
 from fieldlake.operators.joins import lookup, union_all
 from fieldlake.plans.loads.layers import ROW_IDENTITY, row_identity
 from fieldlake.plans.loads.load import load_survey
 from fieldlake.plans.loads.refresh import HISTORY_SURVEYS
+from fieldlake.plans.loads.workbooks import load_landed_files
 from fieldlake.session import together
 from fieldlake.sinks.warehouse import Warehouse
 from fieldlake.sources.field_maps import maps_followed, with_maps
 from fieldlake.sources.landing import Landing
+from fieldlake.surveys.short_forms import SHORT_FORMS
 
 # The cost of stretching a secret, which makes guessing it slow.
 _SCRYPT = {"n": 2**15, "r": 8, "p": 1, "maxmem": 2**26, "dklen": 64}
@@ -84,20 +87,16 @@ def identifier_values(warehouse: Warehouse, survey: Survey, followed: DataFrame,
     Args:
         followed: the `maps_followed` by the loaded exports.
     """
-    restricted, bronze = [], []
+    bronze = []
     for sheet in survey.sheets:
         fields = [field for field in survey.published(sheet) if field.identifier]
-        # A sheet without identifiers has no restricted table, and its gold one gives no cell.
-        stored = cipher.decrypt(warehouse.read(survey.table("restricted" if fields else "gold", sheet)))
-        stored = stored.withColumn("_row", F.struct(*row_identity(survey, sheet), "export_id"))
-        restricted.append(long_cells(stored, [field.name for field in fields], ["_row"]))
         sent = cipher.decrypt(warehouse.read(survey.table("bronze", sheet)))
         sent = sent.withColumn("_row", F.struct(*row_identity(survey, sheet, bronze=True)))
         bronze.append(long_cells(sent, [name for name in source_columns(fields) if name in sent.columns], ["_row"]))
     is_number = F.col("db_type").eqNullSafe("DOUBLE")
     values = (
-        union_all(restricted)
-        .selectExpr("_row.*", "column_name AS db_name", "cell_value")
+        restricted_cells(warehouse, survey, cipher)
+        .withColumnRenamed("column_name", "db_name")
         .join(followed.where("is_identifier"), ["export_id", "survey", "sheet", "db_name"])
         .withColumn("text_value", F.when(~is_number, F.col("cell_value")))
         .withColumn("number_value", F.when(is_number, to_number("cell_value")))
@@ -125,3 +124,28 @@ def encrypted_identifier_load(spark: SparkSession, data_dir: str, *, secret: str
         surveys = together(spark, *(partial(load, survey) for survey in HISTORY_SURVEYS))
     followed = maps_followed(landing.exports, maps)
     return union_all(identifier_values(warehouse, survey, followed, cipher) for survey in surveys)
+
+
+def restricted_cells(warehouse: Warehouse, survey: Survey, cipher: Cipher) -> DataFrame:
+    """Every filled identifier of a survey, decrypted: its row, `export_id`, `column_name` and `cell_value`."""
+
+    def cells(sheet: Sheet) -> DataFrame:
+        # A sheet without identifiers has no restricted table, and its gold one gives no cell.
+        stored = warehouse.read(survey.table("restricted" if survey.identifiers(sheet) else "gold", sheet))
+        rows = cipher.decrypt(stored).withColumn("_row", F.struct(*row_identity(survey, sheet), "export_id"))
+        return long_cells(rows, encrypted_columns(stored.schema), ["_row"])
+
+    filled = union_all(map(cells, survey.sheets)).where("cell_value IS NOT NULL")
+    return filled.select("_row.*", "column_name", "cell_value")
+
+
+def encrypted_workbook_load(spark: SparkSession, data_dir: str, *, secret: str | None = None) -> DataFrame:
+    """Archive and load the landed files of all four surveys encrypted, and return the `restricted_cells`.
+
+    Without a `secret` a random one is used, so nothing but the returned DataFrame can read the identifiers again.
+    """
+    warehouse = Warehouse.fresh(spark)
+    cipher = unlock(warehouse, secret or secrets.token_urlsafe())
+    load_landed_files(Landing.at(spark, data_dir).table("workbooks"), SHORT_FORMS, warehouse, Run(), cipher=cipher)
+    cells = union_all(restricted_cells(warehouse, survey, cipher) for survey in SHORT_FORMS)
+    return cells.withColumnRenamed("export_id", "workbook_id")

@@ -10,12 +10,13 @@ Linking does all the joins. Every layer is then a plain projection of the linked
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from fnmatch import fnmatchcase
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldlake.folders import materialize
 from fieldlake.functions.names import ABSENT_HEADERS, OTHER_CELLS, absent_headers, as_column, column_of
@@ -34,6 +35,7 @@ from fieldlake.operators.columns import (
     stamp_lineage,
     text_columns,
 )
+from fieldlake.operators.encryption import encrypted_columns
 from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_to_main, with_root
 from fieldlake.operators.joins import first_in_file
 from fieldlake.operators.places import LISTED, decode_places, export_labels
@@ -164,7 +166,7 @@ def _cleaned_sheet(landing: Landing, survey: Survey, sheet: Sheet, for_checks: b
 
     def encrypt(rows: DataFrame) -> DataFrame:
         private = survey.identifying_columns(sheet)
-        return survey.cipher.encrypt(normalize_blanks(rows, private), private)
+        return survey.cipher.encrypt(normalize_blanks(rows, private), [*private, OTHER_CELLS])
 
     return landing.rows(sheet, *columns, context=sheet_context(sheet, survey), at_scan=survey.cipher and encrypt)
 
@@ -189,10 +191,13 @@ def to_bronze(linked: DataFrame, sheet: Sheet, run: Run, *, as_sent: bool = True
     return drop_like(stamped, *added, AS_SENT + "*", LISTED + "*")
 
 
-def fit_bronze(bronze: DataFrame, stored: Collection[str], sheet: Sheet, survey: Survey) -> DataFrame:
-    """Move the filled cells of text columns that the `stored` table lacks into `OTHER_CELLS`."""
-    if not (new := [name for name in text_columns(bronze) if name not in stored]):
+def fit_bronze(bronze: DataFrame, stored: StructType, sheet: Sheet, survey: Survey) -> DataFrame:
+    """Move the filled cells of questions that the `stored` table lacks into `OTHER_CELLS`."""
+    questions = (*text_columns(bronze), *encrypted_columns(bronze.schema))
+    if not (new := [name for name in questions if name not in stored.names]):
         return bronze
+    if survey.cipher:
+        bronze = survey.cipher.encrypt(bronze, new)
     headers = {column_of(header): header for header in source_headers(survey.fields[sheet])}
     cells = F.map_from_arrays(F.lit([headers.get(name, name) for name in new]), F.array(*map(as_column, new)))
     filled = F.map_filter(cells, lambda _, cell: cell.isNotNull())
@@ -226,4 +231,6 @@ def to_gold(typed: DataFrame, sheet: Sheet, survey: Survey) -> dict[str, DataFra
 def to_layers(linked: DataFrame, sheet: Sheet, survey: Survey, run: Run) -> dict[str, DataFrame]:
     """A linked sheet's rows for bronze and silver. Gold and restricted are made from the newest silver rows."""
     bronze = to_bronze(linked, sheet, run, as_sent=not survey.upserts_bronze)
+    if survey.cipher:
+        bronze = survey.cipher.encrypt(bronze, [OTHER_CELLS])
     return {"bronze": bronze, "silver": to_silver(linked, sheet, survey, run)}

@@ -19,7 +19,16 @@ from fieldlake.plans.loads.changes import compare_with_silver, count_deliveries
 from fieldlake.plans.loads.counts import COUNT_KEY, FIT_FOR_GOLD, ObservedStore, step_counts
 from fieldlake.plans.loads.gate import blocking_findings, warning_findings
 from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
-from fieldlake.plans.loads.writing import LAYERS, Batch, batch_of, fit_to_tables, log_written, round_sizes, write_fitted
+from fieldlake.plans.loads.writing import (
+    LAYERS,
+    Batch,
+    as_private_as_stored,
+    batch_of,
+    fit_to_tables,
+    log_written,
+    round_sizes,
+    write_fitted,
+)
 from fieldlake.session import together
 from fieldlake.sinks.review_files import write_review_files
 from fieldlake.sinks.warehouse import Publication, Warehouse
@@ -82,6 +91,7 @@ def load_survey(
     spark, chosen, folder = landing.spark, landing.of(survey, rounds), warehouse.run_folder(run.run_id)
     publishing = nullcontext(publication) if publication else warehouse.publish(run.run_id)
     with scratch_folder(spark) as scratch, publishing as layers:
+        survey = as_private_as_stored(survey, layers)
         observed = ObservedStore(stored_in(scratch), survey)
         linked = without_erased(link_survey(chosen, survey, observed, for_checks=dry_run), survey, warehouse)
         to_write = {} if dry_run else linked

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from fieldlake.folders import materialize_all, scratch_folder
 from fieldlake.functions.names import OTHER_CELLS, folder_name
 from fieldlake.model import Run, Sheet, Survey
+from fieldlake.operators.encryption import encrypted_columns
 from fieldlake.operators.joins import stack_sheets
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.layers import TYPED, fit_bronze, to_gold, to_typed
 from fieldlake.session import together
-from fieldlake.sinks.warehouse import Publication, Warehouse
+from fieldlake.sinks.warehouse import Publication, SchemaRefused, Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, Landing
 
 log = logging.getLogger(__name__)
@@ -77,6 +79,18 @@ def _parted(ranked: Mapping[tuple[Sheet, str], DataFrame], sheet: Sheet, survey:
     return {"silver": silver.drop("_approved"), **to_gold(typed, sheet, survey)}
 
 
+def as_private_as_stored(survey: Survey, publication: Publication) -> Survey:
+    """The survey, set to encrypt whatever its bronze tables hold encrypted. Raises `SchemaRefused` if it cannot."""
+    private = dict(survey.private_columns)
+    for sheet in survey.sheets:
+        name = survey.table("bronze", sheet)
+        if name in publication.before and (hidden := encrypted_columns(publication.before[name].schema)):
+            if not survey.cipher:
+                raise SchemaRefused(f"Table {name!r} holds {hidden} encrypted, so a load needs its secret")
+            private[sheet] = [*private.get(sheet, ()), *hidden]
+    return replace(survey, private_columns=private)
+
+
 def fit_to_tables(batch: Batch, survey: Survey, publication: Publication) -> Batch:
     """The batch as its stored tables take it. Raises `SchemaRefused` if they cannot."""
     fitted = {}
@@ -84,7 +98,7 @@ def fit_to_tables(batch: Batch, survey: Survey, publication: Publication) -> Bat
         names = {layer: survey.table(layer, sheet) for layer in LAYERS}
         bronze, stored = layers["bronze"], publication.before.get(names["bronze"])
         if stored and survey.accepts_new_headers:
-            bronze = fit_bronze(bronze, stored.schema.names, sheet, survey)
+            bronze = fit_bronze(bronze, stored.schema, sheet, survey)
         elif stored and OTHER_CELLS not in stored.schema.names:
             bronze = bronze.drop(OTHER_CELLS)
         fitted[sheet] = {**layers, "bronze": bronze}
