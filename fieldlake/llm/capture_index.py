@@ -1,24 +1,23 @@
 """One ordered index over many archives, by an external k-way merge of the sorted runs that their writers leave.
 
-A run is a sorted list of index lines, stored in pages. Sampled lines cut the key space into ranges of about
+A run is a sorted list of index lines, stored in pages. Spark cuts the key space into ranges of about
 equal size. A task merges its range of every run with a loser tree (Knuth, "The Art of Computer Programming",
 5.4.1). A range may end in the middle of a URL's history, so even the most captured URL spreads over tasks.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby
+from itertools import groupby
+from operator import itemgetter
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize
 from fieldlake.llm.corpus import broadcast_if_small, parts_for
-from fieldlake.operators.joins import constant_table
 
 Item = TypeVar("Item")
 
@@ -26,10 +25,8 @@ Item = TypeVar("Item")
 RANGE_LINES = 250_000
 
 _PAGE_LINES = 4096
-_SAMPLES_PER_RANGE = 32
 
 RUN_PAGES = pa.schema({"run": pa.string(), "page": pa.int32(), "lines": pa.list_(pa.string())})
-_CUT_PAGES = RUN_PAGES.append(pa.field("range", pa.int32()))
 
 
 def index_line(url_key: str, timestamp: str, page_id: int | None, file: str, offset: int, length: int) -> str:
@@ -70,51 +67,43 @@ def merge_sorted(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
                 winner, losers[node] = losers[node], winner
 
 
-def _splitters(runs: DataFrame, range_lines: int) -> list[str]:
-    """The first line of each range but the first. The sample has a few dozen lines for each range."""
-    n_lines = runs.agg(F.sum(F.size("lines"))).first()[0] or 0
-    n_ranges = max(parts_for(n_lines, range_lines), runs.sparkSession.sparkContext.defaultParallelism)
-    one_in = parts_for(n_lines, n_ranges * _SAMPLES_PER_RANGE)
-    sampled = runs.selectExpr(f"explode(filter(lines, line -> pmod(xxhash64(line), {one_in}) = 0)) AS line")
-    sample = sorted(sampled.toArrow()["line"].to_pylist())
-    return sorted({sample[len(sample) * number // n_ranges] for number in range(1, n_ranges) if sample})
-
-
-def _cut_pages(runs: DataFrame, splitters: list[str]) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in (page.as_py() for batch in batches for page in batch.to_struct_array()):
-            by_range = groupby(page["lines"], lambda line: bisect_right(splitters, line))
-            parts = [{**page, "lines": list(lines), "range": number} for number, lines in by_range]
-            yield pa.RecordBatch.from_pylist(parts, _CUT_PAGES)
+def _cut_runs(runs: DataFrame, n_ranges: int) -> DataFrame:
+    """A partition for each `range`, with its part of one run after the other, each in the order of its writer."""
+    lines = runs.select("run", "page", F.posexplode("lines").alias("place", "line"))
+    in_ranges = lines.repartitionByRange(n_ranges, "line").sortWithinPartitions("run", "page", "place")
+    return in_ranges.select(F.spark_partition_id().alias("range"), "run", "line")
 
-    return runs.mapInArrow(cut, "run string, page int, lines array<string>, range int")
 
-
-def _merge_range(pages: pa.Table) -> pa.Table:
+def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A range's lines in order, numbered within the range and within each URL key."""
-    in_order = pages.sort_by([("run", "ascending"), ("page", "ascending")]).to_pylist()
-    runs = [chain(*[page["lines"] for page in run]) for _, run in groupby(in_order, lambda page: page["run"])]
-    lines = list(merge_sorted(runs))
+    if not (received := list(batches)):
+        return
+    part = pa.Table.from_batches(received)
+    by_run = groupby(zip(part["run"].to_pylist(), part["line"].to_pylist()), itemgetter(0))
+    lines = list(merge_sorted([[line for _, line in run] for _, run in by_run]))
     histories = groupby(lines, lambda line: line.partition(" ")[0])
-    return pa.table(
-        {
-            "range": pa.repeat(pages["range"][0], len(lines)),
-            "line": lines,
-            "position": pa.array(range(len(lines))),
-            "capture_no": [number for _, history in histories for number, _ in enumerate(history)],
-        }
-    )
+    merged = {
+        "range": part["range"],
+        "line": lines,
+        "position": pa.array(range(len(lines))),
+        "capture_no": [number for _, history in histories for number, _ in enumerate(history)],
+    }
+    yield from pa.table(merged).to_batches()
 
 
-def _carried_over(merged: DataFrame) -> list[dict]:
-    """For each range, the lines before it, and how many of those have the URL key that the last of them has."""
+def _carried_over(merged: DataFrame) -> DataFrame:
+    """For each range, the lines before it, and how many of those have the URL key that the last of them has.
+
+    The windows see one row for each range, however many lines there are.
+    """
     ends = merged.groupBy("range").agg(F.count("*").alias("n"), F.max(F.struct("url_key", "capture_no")).alias("last"))
-    carried, lines, url_key, captures = [], 0, None, 0
-    for number, n_lines, last in sorted(ends.collect()):
-        carried.append({"range": number, "lines_before": lines, "key_before": url_key, "captures_before": captures})
-        captures = last.capture_no + 1 + (captures if last.url_key == url_key else 0)
-        lines, url_key = lines + n_lines, last.url_key
-    return carried
+    in_order, in_history = Window.orderBy("range"), Window.partitionBy("last.url_key").orderBy("range")
+    return ends.withColumn("captures", F.sum(F.col("last.capture_no") + 1).over(in_history)).select(
+        "range",
+        (F.sum("n").over(in_order) - F.col("n")).alias("lines_before"),
+        F.lag("last.url_key").over(in_order).alias("key_before"),
+        F.lag("captures").over(in_order).alias("captures_before"),
+    )
 
 
 def merge_runs(runs: DataFrame, folder: str, *, range_lines: int = RANGE_LINES) -> DataFrame:
@@ -123,8 +112,9 @@ def merge_runs(runs: DataFrame, folder: str, *, range_lines: int = RANGE_LINES)
     Returns `position` (gapless from 0), `url_key`, `timestamp` (yyyyMMddHHmmss in UTC), `capture_no` (from 0
     in each URL key's history), and the `file`, `offset` and `length` of the record.
     """
-    ranges = _cut_pages(runs, _splitters(runs, range_lines)).groupBy("range")
-    lines = ranges.applyInArrow(_merge_range, "range int, line string, position long, capture_no long")
+    n_lines = runs.agg(F.sum(F.size("lines"))).first()[0] or 0
+    n_ranges = max(parts_for(n_lines, range_lines), runs.sparkSession.sparkContext.defaultParallelism)
+    lines = _cut_runs(runs, n_ranges).mapInArrow(_merge_range, "range int, line string, position long, capture_no long")
     fields = lines.withColumn("field", F.split("line", " ")).selectExpr(
         "range",
         "position",
@@ -136,9 +126,7 @@ def merge_runs(runs: DataFrame, folder: str, *, range_lines: int = RANGE_LINES)
         "bigint(field[5]) AS length",
     )
     merged = materialize(fields, folder)
-    carried = _carried_over(merged)
-    schema = "range int, lines_before long, key_before string, captures_before long"
-    before = broadcast_if_small(constant_table(runs.sparkSession, carried, schema), len(carried))
+    before = broadcast_if_small(_carried_over(merged), n_ranges)
     in_whole = {
         "position": F.expr("position + lines_before"),
         "capture_no": F.expr("capture_no + if(url_key = key_before, captures_before, 0)"),
