@@ -27,7 +27,7 @@ from fieldlake.llm.best_fit import best_fit_decreasing
 from fieldlake.llm.byte_bpe import ByteBpe
 from fieldlake.llm.corpus import parts_for, text_blocks, text_bytes
 from fieldlake.llm.fragments import SPLIT_PATTERN, FragmentEncoder
-from fieldlake.llm.storage import create_file, fresh_name, open_file
+from fieldlake.llm.storage import Locate, by_uri, create_file, fresh_name, open_file
 
 # The text that one task packs into one shard. That makes thousands of sequences, of which only a few stay part empty.
 SHARD_TEXT_BYTES = 2**24
@@ -109,13 +109,13 @@ def _pack(rows: pa.Table, packing: Packing) -> tuple[np.ndarray, dict[str, np.nd
 
 
 def pack_documents(
-    docs: DataFrame, packing: Packing, folder: str, *, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame, packing: Packing, folder: str, *, shard_text_bytes: int = SHARD_TEXT_BYTES, locate: Locate = by_uri
 ) -> DataFrame:
     """Tokenize all texts, pack each shard by best-fit decreasing, and write the shards into the new `folder`.
 
     Rows are dealt to shards by a hash of their content, and ties in length go by id, so the same rows always
     give the same matrices. Returns the manifest, which is also stored as `<folder>/manifest`: `shard`, `path`,
-    `n_documents`, `n_sequences` and `n_tokens`.
+    `n_documents`, `n_sequences` and `n_tokens`. Tasks open the shards' files through `locate`.
 
     A null or empty text is a segment of the end id alone. Repeated rows are each packed, a null id is recorded
     as such, other columns are ignored, and an empty table gives no shards.
@@ -127,8 +127,9 @@ def pack_documents(
         ids, layout = _pack(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), packing)
         path, compressed = f"{folder}/shards/{fresh_name(shard)}", io.BytesIO()
         np.savez_compressed(compressed, **layout)
-        with create_file(f"{path}.ids.npy") as ids_file, create_file(f"{path}.layout.npz") as layout_file:
+        with create_file(f"{path}.ids.npy", locate) as ids_file:
             np.save(ids_file, ids)
+        with create_file(f"{path}.layout.npz", locate) as layout_file:
             layout_file.write(compressed.getbuffer())
         n_tokens = int(layout["segment_ends"][layout["sequence_bounds"][1:] - 1].sum())
         counts = {"n_documents": [len(rows)], "n_sequences": [len(ids)], "n_tokens": [n_tokens]}
@@ -139,9 +140,9 @@ def pack_documents(
     return store(shards.groupBy("block").applyInArrow(write_shard, _MANIFEST), f"{folder}/manifest")
 
 
-def load_shard(path: str) -> dict[str, np.ndarray]:
+def load_shard(path: str, locate: Locate = by_uri) -> dict[str, np.ndarray]:
     """The arrays of the shard at a manifest's `path`: `input_ids` and those of its layout."""
-    with open_file(f"{path}.ids.npy") as ids_file, open_file(f"{path}.layout.npz") as layout_file:
+    with open_file(f"{path}.ids.npy", locate) as ids_file, open_file(f"{path}.layout.npz", locate) as layout_file:
         return {"input_ids": np.load(ids_file), **np.load(io.BytesIO(layout_file.read()))}
 
 
@@ -166,7 +167,7 @@ def _sequence_rows(shard: int, arrays: Mapping[str, np.ndarray], positions: bool
         yield batch
 
 
-def read_sequences(manifest: DataFrame, *, positions: bool = False) -> DataFrame:
+def read_sequences(manifest: DataFrame, *, positions: bool = False, locate: Locate = by_uri) -> DataFrame:
     """The written shards as a table with a row for each sequence.
 
     Segment `i` of a row is `input_ids[cu_seqlens[i]:cu_seqlens[i + 1]]`, and starts at token `doc_offsets[i]` of
@@ -177,7 +178,7 @@ def read_sequences(manifest: DataFrame, *, positions: bool = False) -> DataFrame
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                yield from _sequence_rows(entry["shard"], load_shard(entry["path"]), positions)
+                yield from _sequence_rows(entry["shard"], load_shard(entry["path"], locate), positions)
 
     # A manifest looks tiny, so without a fixed number of tasks adaptive execution would read all shards in one.
     dealt = manifest.select("shard", "path").repartitionByRange(max(manifest.count(), 1), "shard")

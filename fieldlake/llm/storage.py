@@ -2,6 +2,8 @@
 
 Every attempt of a task writes under a fresh name, and reports that name in a table that Spark commits.
 Readers follow only that table, so the leftovers of a lost or speculative attempt are never read.
+
+A store that needs credentials or a file system of its own is reached through the caller's `Locate` function.
 """
 
 from __future__ import annotations
@@ -9,13 +11,18 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+# Gives the file system and path of a location as Spark spells it. It is called inside the tasks.
+Locate = Callable[[str], tuple[FileSystem, str]]
+
 
-def _resolve(location: str) -> tuple[FileSystem, str]:
+def by_uri(location: str) -> tuple[FileSystem, str]:
+    """The `Locate` that lets pyarrow choose by the scheme, with the credentials of the task's environment."""
     # Spark takes a location literally, whereas pyarrow undoes percent escapes. They also name S3 differently.
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(location, safe=":/@")))
 
@@ -25,14 +32,14 @@ def fresh_name(number: int) -> str:
     return f"{number:06d}-{uuid.uuid4().hex}"
 
 
-def create_file(location: str) -> pa.NativeFile:
+def create_file(location: str, locate: Locate = by_uri) -> pa.NativeFile:
     """Open a new file for writing. The location is spelt as `fieldlake.folders.qualified` gives it."""
-    system, path = _resolve(location)
+    system, path = locate(location)
     system.create_dir(posixpath.dirname(path))
     return system.open_output_stream(path, compression=None, buffer_size=2**20)
 
 
-def open_file(location: str) -> pa.NativeFile:
+def open_file(location: str, locate: Locate = by_uri) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    system, path = _resolve(location)
+    system, path = locate(location)
     return system.open_input_file(path)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fieldlake.folders import materialize, qualified, scratch_folder, store
 from fieldlake.llm.capture_index import RANGE_LINES, RUN_PAGES, index_line, merge_runs, sorted_run
 from fieldlake.llm.corpus import whole_text
-from fieldlake.llm.storage import create_file, fresh_name, open_file
+from fieldlake.llm.storage import Locate, by_uri, create_file, fresh_name, open_file
 from fieldlake.llm.warc_records import (
     REVISIT_PROFILE,
     format_record,
@@ -95,12 +95,14 @@ def _opening_record(file: str) -> bytes:
     return format_record(fields, b"software: fieldlake\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _write_archives(folder: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_archives(
+    folder: str, locate: Locate, archive_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Write a task's pages, and give one sorted run for each archive once that is closed."""
     pages = (page.as_py() for batch in batches for page in batch.to_struct_array())
     for first in pages:
         file, lines = f"{fresh_name(TaskContext.get().partitionId())}.warc.gz", []
-        with create_file(f"{folder}/archives/{file}") as archive:
+        with create_file(f"{folder}/archives/{file}", locate) as archive:
             offset = archive.write(_opening_record(file))
             for page in chain([first], pages):
                 record, key, timestamp = _page_record(page)
@@ -111,10 +113,10 @@ def _write_archives(folder: str, archive_bytes: int, batches: Iterator[pa.Record
         yield sorted_run(file, lines)
 
 
-def _read_stretch(folder: str, entries: pa.Table) -> pa.Table:
+def _read_stretch(folder: str, locate: Locate, entries: pa.Table) -> pa.Table:
     entries = entries.sort_by("offset").to_pylist()
     start, end, records = entries[0]["offset"], entries[-1]["offset"] + entries[-1]["length"], []
-    with open_file(f"{folder}/archives/{entries[0]['file']}") as archive:
+    with open_file(f"{folder}/archives/{entries[0]['file']}", locate) as archive:
         stretch = memoryview(archive.read_at(end - start, start))
     for entry in entries:
         fields, payload = parse_record(stretch[entry["offset"] - start :][: entry["length"]])
@@ -152,20 +154,22 @@ class Collection:
 
     folder: str
     index: DataFrame
+    locate: Locate = by_uri
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> Collection:
+    def at(cls, spark: SparkSession, folder: str, locate: Locate = by_uri) -> Collection:
         """A collection that `write_collection` wrote earlier."""
-        return cls(qualified(spark, folder), spark.read.parquet(f"{folder}/index"))
+        return cls(qualified(spark, folder), spark.read.parquet(f"{folder}/index"), locate)
 
     def records(self, wanted: Column | None = None) -> DataFrame:
         """The records whose index entries meet `wanted`, or all, with their payloads checked against their digests.
 
         A revisit has a null `payload`, and names the `record_id` of its response in `refers_to_record`.
         """
-        folder, entries = self.folder, self.index if wanted is None else self.index.where(wanted)
+        read = partial(_read_stretch, self.folder, self.locate)
+        entries = self.index if wanted is None else self.index.where(wanted)
         stretches = entries.withColumn("stretch", F.expr(f"offset div {_STRETCH_BYTES}")).groupBy("file", "stretch")
-        return stretches.applyInArrow(lambda entries: _read_stretch(folder, entries), from_arrow_schema(_RECORDS))
+        return stretches.applyInArrow(lambda stretch: read(stretch), from_arrow_schema(_RECORDS))
 
     def history(self, url: str) -> DataFrame:
         """The records of one page, however its URL was spelt, oldest first."""
@@ -180,12 +184,14 @@ def write_collection(
     min_revisit_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
     range_lines: int = RANGE_LINES,
+    locate: Locate = by_uri,
 ) -> Collection:
     """Write a record for every row of `page_id`, `url` and `html` into the new `folder`, and index the records.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a response, and
     the others are revisit records that refer to it. `captured_at` gives each page's time; where it is absent or
     null, the start of 1970 stands for an unknown time. Captures that tie in URL key and time go by page id.
+    Tasks open the archives through `locate`.
 
     A null `html` is an empty payload. A page with a null or empty URL is filed under its record id. A null page
     id is left out of its record and is below all others. Repeated rows give records that are alike, with one
@@ -201,6 +207,7 @@ def write_collection(
     captures = pages.select(F.struct(*facts, identity.alias("identity")).alias("capture"), payload.alias("payload"))
     with scratch_folder(spark) as scratch:
         decided = _with_originals(captures, min_revisit_bytes, scratch)
-        written = decided.mapInArrow(partial(_write_archives, folder, archive_bytes), from_arrow_schema(RUN_PAGES))
+        write = partial(_write_archives, folder, locate, archive_bytes)
+        written = decided.mapInArrow(write, from_arrow_schema(RUN_PAGES))
         index = merge_runs(store(written, f"{folder}/runs"), scratch, range_lines=range_lines)
-        return Collection(folder, store(index, f"{folder}/index"))
+        return Collection(folder, store(index, f"{folder}/index"), locate)
