@@ -32,7 +32,12 @@ def with_root(main: DataFrame) -> DataFrame:
 def with_household_root(repeat: DataFrame, main: DataFrame, *, trust_own: bool = True) -> DataFrame:
     """Add `root_uuid` to repeat rows: their own copy if they have one, else that of the last matching household."""
     linked = lookup(repeat, main, TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"))
-    if trust_own and _ROOT_COPY in repeat.columns:
+    return prefer_own_root(linked) if trust_own else linked
+
+
+def prefer_own_root(linked: DataFrame) -> DataFrame:
+    """Put a repeat row's own copy of the root, where it has one, in the place of its household's `root_uuid`."""
+    if _ROOT_COPY in linked.columns:
         return linked.withColumn("root_uuid", F.coalesce(_ROOT_COPY, "root_uuid"))
     return linked
 

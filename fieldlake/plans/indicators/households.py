@@ -9,8 +9,8 @@ from fieldlake.folders import materialize, materialize_all, scratch_folder
 from fieldlake.functions.recodes import is_ticked
 from fieldlake.functions.text import has_choice
 from fieldlake.operators.approval import is_approved
-from fieldlake.operators.hierarchy import SAME_ROOT, with_household_root, with_root
-from fieldlake.sinks.families import temporary_families
+from fieldlake.operators.hierarchy import SAME_ROOT, with_root
+from fieldlake.sinks.families import temporary_families, temporary_root_index
 from fieldlake.sources.landing import Landing
 from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, ROSTERS, TREATMENTS
@@ -25,9 +25,7 @@ def household_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = Landing.at(spark, data_dir).latest().of(COVERAGE)
     households = with_root(landing.rows(HOUSEHOLDS, *HOUSEHOLDS.link_columns, "unique_code"))
-    linked = {HOUSEHOLDS: households.withColumn("_approved", is_approved(HOUSEHOLDS))}
-    for sheet, questions in _QUESTIONS.items():
-        linked[sheet] = with_household_root(landing.rows(sheet, sheet.uuid, *questions), households)
+    repeats = {sheet: landing.rows(sheet, sheet.uuid, *questions) for sheet, questions in _QUESTIONS.items()}
     counted = {
         "eligible_children": (ROSTERS, is_ticked("is_eligible")),
         "children_offered": (TREATMENTS, has_choice("drug_offer", "yes")),
@@ -35,7 +33,10 @@ def household_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         "nets_owned": (NETS, F.lit(True)),
         "nets_used": (NETS, has_choice("under_mosquito_net", "yes")),
     }
-    with scratch_folder(spark) as scratch, temporary_families(materialize_all(spark, linked, scratch)) as families:
-        shares = families.with_counts(**counted).where("_approved")
-        whole = shares.groupBy(*SAME_ROOT, F.col("unique_code").alias("household_code"))
-        return materialize(whole.agg(*(F.sum(name).alias(name) for name in counted)))
+    with scratch_folder(spark) as scratch, temporary_root_index(households, repeats.values()) as index:
+        linked = {HOUSEHOLDS: households.withColumn("_approved", is_approved(HOUSEHOLDS))}
+        linked |= {sheet: index.with_root(rows) for sheet, rows in repeats.items()}
+        with temporary_families(materialize_all(spark, linked, scratch)) as families:
+            shares = families.with_counts(**counted).where("_approved")
+            whole = shares.groupBy(*SAME_ROOT, F.col("unique_code").alias("household_code"))
+            return materialize(whole.agg(*(F.sum(name).alias(name) for name in counted)))

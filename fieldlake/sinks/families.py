@@ -2,13 +2,14 @@
 
 All sheets are bucketed and sorted by export and root, as catalog tables. A bucket is one task, so a root with very
 many rows would fill one. Its repeat rows are therefore dealt into shares that hash to different buckets, and its
-submission is stored once for each share.
+submission is stored once for each share. Repeat rows find their root in the first place in a `RootIndex`, which is
+laid out in the same way by uuid.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from fieldlake.folders import materialize, scratch_folder
 from fieldlake.model import Sheet
-from fieldlake.operators.hierarchy import SAME_ROOT
-from fieldlake.operators.joins import join_on, lookup, union_all
+from fieldlake.operators.hierarchy import SAME_ROOT, TO_HOUSEHOLD, prefer_own_root
+from fieldlake.operators.joins import join_on, last_in_file, lookup, union_all
 from fieldlake.operators.ranking import first_per_key
 from fieldlake.session import shuffle_partitions, together
 
@@ -28,6 +29,65 @@ FAMILY_KEY = (*SAME_ROOT, "_share")
 # A root gets another share for every so many repeat rows.
 ROWS_PER_SHARE = 100_000
 
+_SENT_WITH = tuple(TO_HOUSEHOLD)
+_EVERY_SHARE, _ONE_SHARE = "explode(sequence(0L, _shares - 1))", "pmod(xxhash64(row_id), _shares)"
+
+# The index has one key column, because Spark folds a constant export id out of a join and then ignores the buckets.
+_INDEX_KEY = "concat_ws(' ', coalesce(string(export_id), '-'), _share, _submission__uuid) AS _key"
+
+
+def _crowded(sheets: Iterable[DataFrame], key: Sequence[str], rows_per_share: int) -> DataFrame:
+    """The keys that have too many rows for one share, with their number of `_shares`."""
+    sizes = union_all(rows.select(*key) for rows in sheets).groupBy(*key)
+    return sizes.agg(F.ceil(F.count("*") / rows_per_share).alias("_shares")).where("_shares > 1")
+
+
+def _dealt(rows: DataFrame, crowded: DataFrame, key: Sequence[str], share: str) -> DataFrame:
+    counted = join_on(rows, crowded, key, "left", blanks_match=True).fillna({"_shares": 1})
+    return counted.withColumn("_share", F.expr(share)).drop("_shares")
+
+
+def _save_in_buckets(rows: DataFrame, key: Sequence[str], buckets: int, table: str, path: str) -> None:
+    writer = rows.repartition(buckets, *key).write.format("parquet")
+    writer.bucketBy(buckets, *key).sortBy(*key).saveAsTable(table, path=path)
+
+
+@dataclass(frozen=True)
+class RootIndex:
+    """The root of every uuid, stored so that any number of repeats are linked without shuffling it again.
+
+    Attributes:
+        table: its name in the catalog.
+        crowded: the uuids that it holds in several shares.
+    """
+
+    table: str
+    crowded: DataFrame
+
+    @classmethod
+    def write(
+        cls,
+        main: DataFrame,
+        repeats: Iterable[DataFrame],
+        table: str,
+        folder: str,
+        buckets: int,
+        rows_per_share: int = ROWS_PER_SHARE,
+    ) -> RootIndex:
+        """Index a main sheet that has `root_uuid`, in a new folder. The `repeats` show which uuids are crowded."""
+        named = main.select("row_id", "root_uuid", *(F.col(own).alias(sent) for sent, own in TO_HOUSEHOLD.items()))
+        crowded = materialize(_crowded([named, *repeats], _SENT_WITH, rows_per_share), folder)
+        roots = named.dropna(subset=_SENT_WITH).groupBy(*_SENT_WITH).agg(last_in_file("root_uuid").alias("root_uuid"))
+        shares = _dealt(roots, crowded, _SENT_WITH, _EVERY_SHARE).selectExpr(_INDEX_KEY, "root_uuid")
+        _save_in_buckets(shares, ["_key"], buckets, table, f"{folder}/roots")
+        return cls(table, crowded)
+
+    def with_root(self, repeat: DataFrame, *, trust_own: bool = True) -> DataFrame:
+        """The same rows as `with_household_root` gives with the indexed sheet."""
+        rows = _dealt(repeat, self.crowded, _SENT_WITH, _ONE_SHARE).selectExpr("*", _INDEX_KEY)
+        linked = rows.join(repeat.sparkSession.table(self.table), "_key", "left").drop("_key", "_share")
+        return prefer_own_root(linked) if trust_own else linked
+
 
 @dataclass(frozen=True)
 class Families:
@@ -49,22 +109,18 @@ class Families:
         Of several main rows with one root the first is kept, and is approved if any is. Those without a root are not.
         """
 
-        def save(sheet: Sheet, rows: DataFrame, share: Column) -> None:
-            shared = join_on(rows, crowded, SAME_ROOT, "left", blanks_match=True).fillna({"_shares": 1})
-            placed = shared.withColumn("_share", share).drop("_shares").repartition(buckets, *FAMILY_KEY)
-            writer = placed.write.format("parquet").bucketBy(buckets, *FAMILY_KEY).sortBy(*FAMILY_KEY)
-            writer.saveAsTable(self.table_of(sheet), path=f"{folder}/{sheet.name}")
+        def save(sheet: Sheet, rows: DataFrame, share: str) -> None:
+            shares = _dealt(rows, crowded, SAME_ROOT, share)
+            _save_in_buckets(shares, FAMILY_KEY, buckets, self.table_of(sheet), f"{folder}/{sheet.name}")
 
         main, repeats = linked[self.main].where("root_uuid IS NOT NULL"), [sheet for sheet in linked if sheet.parent]
         heads = lookup(first_per_key(main, SAME_ROOT).drop("_approved"), main, SAME_ROOT, _approved=F.max("_approved"))
-        sizes = union_all(rows.select(*SAME_ROOT) for rows in linked.values()).groupBy(*SAME_ROOT)
         with scratch_folder(self.spark) as scratch:
-            shares = sizes.agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
-            crowded = materialize(shares.where("_shares > 1"), scratch)
+            crowded = materialize(_crowded(linked.values(), SAME_ROOT, rows_per_share), scratch)
             together(
                 self.spark,
-                partial(save, self.main, heads, F.expr("explode(sequence(0L, _shares - 1))")),
-                *(partial(save, sheet, linked[sheet], F.expr("pmod(xxhash64(row_id), _shares)")) for sheet in repeats),
+                partial(save, self.main, heads, _EVERY_SHARE),
+                *(partial(save, sheet, linked[sheet], _ONE_SHARE) for sheet in repeats),
             )
 
     def rows(self, sheet: Sheet) -> DataFrame:
@@ -89,6 +145,19 @@ class Families:
         return rows.fillna(0, list(counted))
 
 
+@contextmanager
+def temporary_root_index(
+    main: DataFrame, repeats: Iterable[DataFrame], rows_per_share: int = ROWS_PER_SHARE
+) -> Iterator[RootIndex]:
+    """A `RootIndex` for the length of a block, with a bucket for each shuffle partition."""
+    spark, table = main.sparkSession, f"roots_{uuid.uuid4().hex}"
+    with scratch_folder(spark) as folder:
+        try:
+            yield RootIndex.write(main, repeats, table, folder, shuffle_partitions(spark), rows_per_share)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 @contextmanager
 def temporary_families(linked: Mapping[Sheet, DataFrame], rows_per_share: int = ROWS_PER_SHARE) -> Iterator[Families]:
     """`Families` of some sheets for the length of a block, with a bucket for each shuffle partition."""

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldlake.operators.approval import REJECTED, keep_approved_roots
-from fieldlake.operators.hierarchy import SAME_ROOT, inherit
+from fieldlake.operators.hierarchy import SAME_ROOT, inherit, with_household_root
 from fieldlake.plans.indicators.households import household_campaign_reach
-from fieldlake.sinks.families import temporary_families
+from fieldlake.sinks.families import temporary_families, temporary_root_index
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS
 from tests.support import entry, export, final_plan, settings, submission, values, write_landing
 
@@ -50,6 +50,26 @@ def test_a_hot_root_is_spread_over_the_tasks(spark, families):
     assert sum(hot_rows) == 3_000 and max(hot_rows) < 1_000
 
 
+def test_repeats_find_their_roots_without_an_exchange_of_the_index_and_a_hot_uuid_spreads(spark, linked):
+    main = linked[HOUSEHOLDS].selectExpr("row_id", "export_id", "root_uuid AS _uuid", "'root ' || row_id AS root_uuid")
+    own_copy = F.when(F.col("row_id") == 1, "own").alias("_submission_meta_rootuuid")
+    nets = linked[NETS].withColumnRenamed("root_uuid", "_submission__uuid").select("*", own_copy)
+    shuffling = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with temporary_root_index(main, [nets], rows_per_share=100) as index, shuffling:
+        found, expected = index.with_root(nets), with_household_root(nets, main)
+        assert values(found, *expected.columns) == values(expected)
+        assert values(found.where("row_id < 3"), "root_uuid") == ["own", "root 1000", "root 1003"]
+        # The index is the last input of the topmost join, so its branch is the last that starts at that depth.
+        below_join = final_plan(found).split("Join [", 1)[1]
+        indent = below_join.splitlines()[1].partition(":-")[0]
+        stored_side = below_join.split(f"\n{indent}+-")[1]
+        assert "Bucketed: true" in stored_side and "Exchange" not in stored_side
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.expr("count_if(root_uuid = 'root 1000') AS hot"))
+        hot_rows = values(tasks, "hot")
+    assert sum(hot_rows) == 3_000 and max(hot_rows) < 1_000
+    assert not spark.catalog.tableExists(index.table)
+
+
 def test_the_campaign_reach_of_two_households(spark, tmp_path):
     folder = write_landing(
         tmp_path,
