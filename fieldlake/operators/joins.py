@@ -20,6 +20,15 @@ def _paired(on: JoinKeys) -> Mapping[str, str]:
     return on if isinstance(on, Mapping) else {name: name for name in on}
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the sheets, so that neither is broadcast.
+
+    Spark estimates a few columns of a wide table as their share of its packed files. Keys take far more than that
+    share and answers pack very well, so it would take millions of rows for small and gather them in the driver.
+    """
+    return rows.hint("merge")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner", *, blanks_match: bool = False
 ) -> DataFrame:

@@ -24,9 +24,12 @@ from fieldlake.functions.names import as_column, header_column, sheet_headers
 from fieldlake.functions.recodes import flags, look_up
 from fieldlake.functions.text import holds, is_answered, joined
 from fieldlake.operators.columns import text_columns
-from fieldlake.operators.joins import join_on
+from fieldlake.operators.joins import join_on, shuffled
 from fieldlake.operators.rules import ANSWERED, BLANK, DIGITS, NOT_YES_NO
 
+# Up to this many checks, counted once for each export, are broadcast. More are shuffled together with the sheet.
+MAX_BROADCAST_CHECKS = 100_000
+
 _PROBLEMS = (BLANK, DIGITS, ANSWERED, NOT_YES_NO)
 _CHECK = ("export_id", "rule_id", "target", "target_source", "problem")
 _WORDINGS = {
@@ -97,7 +100,9 @@ def evaluate_checks(
     columns = [name for name in text_columns(rows) if name not in keep]
     cells = F.array(*map(as_column, columns)).cast("array<string>")
     arrayed = rows.select(F.struct(*map(as_column, keep)).alias("kept"), "export_id", cells.alias("cells"))
-    met = join_on(arrayed, _checks_by_export(checks, exports, sheet, columns), ["export_id"])
+    due = _checks_by_export(checks, exports, sheet, columns)
+    # Left to its estimates, Spark takes the arrays of cells for the smaller side and broadcasts the sheet.
+    met = join_on(arrayed, F.broadcast(due) if due.count() <= MAX_BROADCAST_CHECKS else shuffled(due), ["export_id"])
     target = _cell(F.col("target_source"))
     has_problem = _chosen(F.col("problem"), {known.name: known.found_in(target) for known in _PROBLEMS})
     is_due = F.isnull("causes") | F.exists("causes", _applies)

@@ -6,12 +6,13 @@ import random
 
 import pytest
 
+from fieldlake.operators import rule_table
 from fieldlake.operators.rule_table import evaluate_checks
 from fieldlake.plans.quality.skip_logic import RULED_SHEETS
 from fieldlake.sources.landing import SCHEMAS, Landing
 from fieldlake.sources.rule_sheet import rules_by_sheet, sentence_checks
 from tests.rough_data import write_rough_copy
-from tests.support import frame, sample_dir, texts, values
+from tests.support import final_plan, frame, sample_dir, texts, values
 
 FORMS = "export_id BIGINT, sheets ARRAY<STRUCT<sheet: STRING, headers: ARRAY<STRING>>>"
 FINDING = ("row_id", "rule_id", "check_type", "column_name", "problem", "cell_value")
@@ -62,6 +63,20 @@ def test_clauses_that_demand_the_same_give_one_finding_with_their_reasons(spark)
     ]
 
 
+def test_the_checks_are_broadcast_if_few_and_the_sheet_never(spark, tmp_path, monkeypatch):
+    texts(spark, {"a": "x"}, {"a": None}).write.parquet(f"{tmp_path}/nets")
+    rows, exports = spark.read.parquet(f"{tmp_path}/nets"), frame(spark, FORMS, [(1, [("nets", ["a"])])])
+
+    def join_with_the_sheet():
+        found = evaluate_checks(rows, checks_of(spark, ["a must not be blank"]), exports, "nets")
+        assert values(found, "row_id") == [2]
+        return next(line for line in final_plan(found).splitlines() if "Join" in line)
+
+    assert "BuildRight" in join_with_the_sheet()
+    monkeypatch.setattr(rule_table, "MAX_BROADCAST_CHECKS", 0)
+    assert "Broadcast" not in join_with_the_sheet()
+
+
 @pytest.fixture(scope="module")
 def rough(spark, tmp_path_factory):
     return Landing.at(spark, write_rough_copy(sample_dir(), tmp_path_factory.mktemp("rough")))
