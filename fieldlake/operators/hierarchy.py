@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldlake.functions.keys import open_ended_id, root_id, shown
 from fieldlake.model import Sheet
-from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, union_all
+from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, shuffled, union_all
 from fieldlake.operators.ranking import totals_with_examples
 from fieldlake.operators.reuse import shared
 
@@ -152,4 +152,4 @@ def flatten_repeat(repeat: DataFrame, main: DataFrame) -> DataFrame:
     """One wide row per repeat row and matching household. Household columns that clash end in `_main`."""
     clashing = set(repeat.columns).intersection(main.columns).difference(TO_HOUSEHOLD.values())
     renamed = main.toDF(*(f"{name}_main" if name in clashing else name for name in main.columns))
-    return join_on(repeat, renamed, TO_HOUSEHOLD)
+    return join_on(repeat, shuffled(renamed), TO_HOUSEHOLD)

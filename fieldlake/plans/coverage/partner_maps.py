@@ -19,7 +19,7 @@ from fieldlake.operators.approval import keep_approved
 from fieldlake.operators.columns import text_columns
 from fieldlake.operators.hierarchy import TO_HOUSEHOLD
 from fieldlake.operators.issues import as_findings
-from fieldlake.operators.joins import join_on
+from fieldlake.operators.joins import join_on, shuffled
 from fieldlake.operators.places import decode_places
 from fieldlake.plans.coverage.extracts import BY_STATE_AND_CYCLE
 from fieldlake.plans.loads.layers import labels_of
@@ -114,7 +114,7 @@ class PartnerColumns:
         children = keep_approved(repeat, self.sheet).withColumnRenamed("row_id", "child_row_id")
         if self.sheet == TREATMENTS and CHILD_LABEL in repeat.columns:
             children = children.withColumns({CHILD_LABEL: name_part(CHILD_LABEL), CHILD_AGE: age_part(CHILD_LABEL)})
-        homes = keep_approved(households, HOUSEHOLDS).withColumnRenamed("row_id", "household_row_id")
+        homes = shuffled(keep_approved(households, HOUSEHOLDS).withColumnRenamed("row_id", "household_row_id"))
         pairs = join_on(
             children.select("child_row_id", *TO_HOUSEHOLD, self._cells(children, self.sheet).alias("own")),
             homes.select("household_row_id", *TO_HOUSEHOLD.values(), self._cells(homes, HOUSEHOLDS).alias("main")),

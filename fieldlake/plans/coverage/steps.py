@@ -15,7 +15,7 @@ from fieldlake.model import Field, Run, Sheet, Survey
 from fieldlake.operators.checks import empty_sheets
 from fieldlake.operators.columns import text_columns
 from fieldlake.operators.issues import as_findings, blocked_exports, stamp_findings
-from fieldlake.operators.joins import join_on, lookup, union_all
+from fieldlake.operators.joins import join_on, lookup, shuffled, union_all
 from fieldlake.operators.rule_table import checked_columns, evaluate_checks
 from fieldlake.operators.rules import Rule, evaluate_rules
 from fieldlake.plans.coverage.extracts import BY_STATE_AND_CYCLE, partner_extract, rule_findings
@@ -179,7 +179,7 @@ class CoverageRun:
                 columns = PartnerColumns.of(resolved, sheet, scratch)
                 extract = columns.extract(decoded[sheet], decoded[HOUSEHOLDS])
                 saved = self.saved.write(publication, 3, sheet.name, extract)
-                write_extract(saved, labels, f"{folder}/partners/{sheet.name}")
+                write_extract(saved, materialize(labels, scratch), f"{folder}/partners/{sheet.name}")
             return missing_source_findings(resolved)
 
         warnings = together(spark, *(partial(publish, sheet) for sheet in self.partner_columns))
@@ -188,7 +188,7 @@ class CoverageRun:
     def _extracted_rows(self, decoded: DataFrame, sheet: Sheet) -> DataFrame:
         """The whole rows behind an extract's lines. The extract itself lacks columns that rules depend on."""
         lines = self.saved.read(3, sheet.name).groupBy("export_id", "child_row_id").agg(F.count("*").alias("row_count"))
-        return join_on(decoded, lines, {"export_id": "export_id", "row_id": "child_row_id"})
+        return join_on(decoded, shuffled(lines), {"export_id": "export_id", "row_id": "child_row_id"})
 
     def _failures(
         self, decoded: Mapping[Sheet, DataFrame], exports: DataFrame, scratch: str
@@ -287,7 +287,7 @@ def households_by_target(warehouse: Warehouse, survey: Survey = COVERAGE) -> Dat
         households = warehouse.read(survey.table(layer, HOUSEHOLDS))
         return households.select("export_id", "submission_uuid", F.lit(layer).alias("layer"))
 
-    clean = lookup(stored("clean"), stored("gold"), ["submission_uuid"], in_gold=F.count("*"))
+    clean = lookup(stored("clean"), shuffled(stored("gold")), ["submission_uuid"], in_gold=F.count("*"))
     return (
         union_all([clean, stored("gold")])
         .groupBy("export_id")
