@@ -31,7 +31,7 @@ def with_root(main: DataFrame) -> DataFrame:
 
 def with_household_root(repeat: DataFrame, main: DataFrame, *, trust_own: bool = True) -> DataFrame:
     """Add `root_uuid` to repeat rows: their own copy if they have one, else that of the last matching household."""
-    linked = lookup(repeat, main, TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"))
+    linked = lookup(repeat, shuffled(main), TO_HOUSEHOLD, root_uuid=last_in_file("root_uuid"))
     return prefer_own_root(linked) if trust_own else linked
 
 
@@ -49,7 +49,8 @@ def repair_parent_code(rows: DataFrame, parents: DataFrame, sheet: Sheet) -> Dat
     """
     typed, code = sheet.parent_code, sheet.parent.code
     by_position = {"export_id": "export_id", "_parent_index": "_index"}
-    linked = lookup(rows, parents.where(F.isnotnull(code)), by_position, _structural_code=last_in_file(code))
+    coded = shuffled(parents.where(F.isnotnull(code)))
+    linked = lookup(rows, coded, by_position, _structural_code=last_in_file(code))
     return linked.withColumns({AS_SENT + typed: F.col(typed), typed: F.coalesce("_structural_code", typed)})
 
 
@@ -85,12 +86,13 @@ def link_to_main(
     summaries = [value.alias(name) for name, value in {"_approved": approved, **summaries}.items()]
     roots = shared(main.where("root_uuid IS NOT NULL").groupBy(*SAME_ROOT).agg(*summaries))
     uuids = main.groupBy("export_id", "_uuid").agg(last_root.alias("root_uuid"), approved.alias("_matched"))
-    names = join_on(uuids, roots, SAME_ROOT).withColumn("_name", F.concat(F.lit("uuid "), "_uuid")).drop("_uuid")
+    rooted = join_on(uuids, shuffled(roots), SAME_ROOT)
+    names = rooted.withColumn("_name", F.concat(F.lit("uuid "), "_uuid")).drop("_uuid")
     name, own = F.concat(F.lit("uuid "), sheet.uuid), F.lit(None)
     if sheet.own_root and _ROOT_COPY in repeat.columns:
         names = names.unionByName(roots.selectExpr("*", "_approved AS _matched", "concat('root ', root_uuid) AS _name"))
         name, own = F.coalesce(F.concat(F.lit("root "), _ROOT_COPY), name), F.col(_ROOT_COPY)
-    linked = join_on(repeat.withColumn("_name", name), names, ["export_id", "_name"], "left")
+    linked = join_on(repeat.withColumn("_name", name), shuffled(names), ["export_id", "_name"], "left")
     return linked.withColumn("root_uuid", F.coalesce(own, "root_uuid")).drop("_name")
 
 

@@ -19,7 +19,7 @@ from fieldlake.operators.checks import cast_failures, empty_sheets, key_defects
 from fieldlake.operators.columns import field_cells, long_cells, map_fields, text_columns
 from fieldlake.operators.hierarchy import SAME_ROOT, stack_keys, summarize_repairs
 from fieldlake.operators.issues import as_findings
-from fieldlake.operators.joins import constant_rows, constant_table, lookup, stack_sheets, union_all
+from fieldlake.operators.joins import constant_rows, constant_table, lookup, shuffled, stack_sheets, union_all
 from fieldlake.operators.profile import value_counts
 from fieldlake.operators.ranking import repeat_rows
 from fieldlake.plans.loads.layers import EXPORT_CONTEXT, EXPORT_LABELS, answers_of
@@ -35,7 +35,7 @@ def key_findings(keys: DataFrame, approved_main: DataFrame, survey: Survey) -> D
     """Blank keys, repeated keys and orphans. A defect of an approved submission is logged for silver and gold."""
     defects = key_defects(keys, survey.sheets, blanks_match=True)
     layer = F.expr("explode(if(approvals > 0, array('silver', 'gold'), array('silver')))")
-    in_layers = lookup(defects, approved_main, SAME_ROOT, approvals=F.count("*")).withColumn("layer", layer)
+    in_layers = lookup(defects, shuffled(approved_main), SAME_ROOT, approvals=F.count("*")).withColumn("layer", layer)
     per_row = F.col("check_type").isin(["blank_key", "no_parent"] if survey.orphans_per_row else ["blank_key"])
     return as_findings(
         repeat_rows(in_layers, F.when(per_row, F.col("row_count")).otherwise(1)),

@@ -8,8 +8,9 @@ from fieldlake.folders import materialize
 from fieldlake.operators import hierarchy
 from fieldlake.plans.coverage.partner_maps import PartnerColumns
 from fieldlake.plans.coverage.steps import households_by_target
+from fieldlake.plans.loads.gate import key_findings
 from fieldlake.surveys.coverage import COVERAGE
-from fieldlake.surveys.sheets import HOUSEHOLDS, NETS
+from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, PREGNANCIES
 from tests.support import entry, final_plan, frame, submission, texts, values
 
 
@@ -43,3 +44,13 @@ def test_comparing_the_targets_broadcasts_neither(warehouse, households):
     compared = households_by_target(warehouse)
     assert values(compared) == [(1, 1, 1, 0)]
     assert not broadcast_joins(compared)
+
+
+def test_linking_and_the_gate_broadcast_no_sheet(spark, households, nets):
+    linked = hierarchy.link_to_main(nets, NETS, households, households)
+    assert values(linked, "net_id", "root_uuid") == [("1", "r"), ("2", None)]
+    keys = hierarchy.stack_keys({HOUSEHOLDS: households, NETS: linked})
+    assert not broadcast_joins(key_findings(keys, households, COVERAGE))
+    assert not broadcast_joins(hierarchy.with_household_root(nets, households))
+    pregnancies, mothers = texts(spark, entry("u", motherid="typed")), texts(spark, entry("u", mother_id="m"))
+    assert not broadcast_joins(hierarchy.repair_parent_code(pregnancies, mothers, PREGNANCIES))
