@@ -15,6 +15,7 @@ from xml.sax.saxutils import escape, quoteattr
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -104,6 +105,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def noted_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that from now on receives the physical plan of everything that is written or collected."""
+    plans, frames = [], type(spark.range(0))
+    write, collect = frames.write.fget, frames.collect
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frames, "collect", lambda rows: collect(noted(rows)))
+    return plans
+
+
 def export(export_id: int, survey: str, round_name: str = "first", **others: object) -> dict:
     """An export whose form has every column of its sheets. Later ids are newer."""
     sheets = [{"sheet": sheet.name, "headers": schema_of(sheet.name).names[2:]} for sheet in SURVEY_SHEETS[survey]]

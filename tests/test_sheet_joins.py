@@ -6,12 +6,13 @@ import pytest
 
 from fieldlake.folders import materialize
 from fieldlake.operators import hierarchy
+from fieldlake.operators.merge import upsert
 from fieldlake.plans.coverage.partner_maps import PartnerColumns
 from fieldlake.plans.coverage.steps import households_by_target
 from fieldlake.plans.loads.gate import key_findings
 from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, PREGNANCIES
-from tests.support import entry, final_plan, frame, submission, texts, values
+from tests.support import entry, final_plan, frame, noted_plans, submission, texts, values
 
 
 @pytest.fixture
@@ -54,3 +55,18 @@ def test_linking_and_the_gate_broadcast_no_sheet(spark, households, nets):
     assert not broadcast_joins(hierarchy.with_household_root(nets, households))
     pregnancies, mothers = texts(spark, entry("u", motherid="typed")), texts(spark, entry("u", mother_id="m"))
     assert not broadcast_joins(hierarchy.repair_parent_code(pregnancies, mothers, PREGNANCIES))
+
+
+def test_a_merge_broadcasts_neither_the_table_nor_the_batch(spark, warehouse, monkeypatch):
+    shape, plans = "key STRING, age INT, note STRING", noted_plans(spark, monkeypatch)
+    for batch in ([("a", 2, "first"), ("b", 2, "first")], [("a", 1, "older"), ("b", 2, None), ("c", 1, "new")]):
+        with warehouse.publish("run") as publication:
+            publication.upsert("t", frame(spark, shape, batch), ["key"], ["age"])
+    assert values(warehouse.read("t")) == [("a", 2, "first"), ("b", 2, None), ("c", 1, "new")]
+    assert "Broadcast" not in "".join(plans)
+
+
+def test_a_blank_key_matches_nothing_in_a_merge(spark):
+    stored = frame(spark, "key STRING, note STRING", [(None, "stored"), ("a", "stored")])
+    merged = upsert(stored, frame(spark, "key STRING", [(None,), ("a",)]), ["key"], action="action")
+    assert values(merged) == [("a", "stored", "updated"), (None, "stored", "kept"), (None, None, "inserted")]
