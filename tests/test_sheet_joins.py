@@ -5,14 +5,18 @@ from __future__ import annotations
 import pytest
 
 from fieldlake.folders import materialize
+from fieldlake.model import Run
 from fieldlake.operators import hierarchy
 from fieldlake.operators.merge import upsert
 from fieldlake.plans.coverage.partner_maps import PartnerColumns
 from fieldlake.plans.coverage.steps import households_by_target
 from fieldlake.plans.loads.gate import key_findings
+from fieldlake.plans.loads.load import load_survey
+from fieldlake.sources.landing import Landing
 from fieldlake.surveys.coverage import COVERAGE
+from fieldlake.surveys.pharmacy import PHARMACY
 from fieldlake.surveys.sheets import HOUSEHOLDS, NETS, PREGNANCIES
-from tests.support import entry, final_plan, frame, noted_plans, submission, texts, values
+from tests.support import entry, export, final_plan, frame, noted_plans, submission, texts, values, write_landing
 
 
 @pytest.fixture
@@ -70,3 +74,14 @@ def test_a_blank_key_matches_nothing_in_a_merge(spark):
     stored = frame(spark, "key STRING, note STRING", [(None, "stored"), ("a", "stored")])
     merged = upsert(stored, frame(spark, "key STRING", [(None,), ("a",)]), ["key"], action="action")
     assert values(merged) == [("a", "stored", "updated"), (None, "stored", "kept"), (None, None, "inserted")]
+
+
+def test_a_refresh_broadcasts_no_submissions(spark, warehouse, tmp_path, monkeypatch):
+    shops = [submission("a"), submission("a", export_id=2), submission("b", 2, export_id=2)]
+    folder = write_landing(tmp_path / "in", exports=[export(1, "pharmacy"), export(2, "pharmacy")], pharmacies=shops)
+    landing = Landing.at(spark, folder)
+    load_survey(landing.where("export_id = 1"), PHARMACY, warehouse, Run())
+    plans = noted_plans(spark, monkeypatch)
+    report = load_survey(landing.latest(), PHARMACY, warehouse, Run(), only_changed=True)
+    assert values(report.deliveries) == [(2, 1, 1)]
+    assert not [line for line in "".join(plans).splitlines() if "BroadcastHashJoin" in line and "root_uuid" in line]
