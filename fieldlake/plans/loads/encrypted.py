@@ -18,12 +18,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldlake.folders import Files
+from fieldlake.folders import Files, materialize
 from fieldlake.functions.casts import to_number
+from fieldlake.functions.names import as_column
 from fieldlake.model import Run, Sheet, Survey, source_columns
 from fieldlake.operators.columns import cast_fields, long_cells
 from fieldlake.operators.encryption import Cipher, encrypted_columns
-from fieldlake.operators.joins import lookup, union_all
+from fieldlake.operators.joins import shuffled, union_all
 from fieldlake.plans.loads.layers import ROW_IDENTITY, row_identity
 from fieldlake.plans.loads.load import load_survey
 from fieldlake.plans.loads.refresh import HISTORY_SURVEYS
@@ -79,6 +80,37 @@ def read_restricted(warehouse: Warehouse, survey: Survey, sheet: Sheet, secret:
     return cast_fields(text, identifiers, truncate=survey.truncates_numbers)
 
 
+def _restricted_rows(warehouse: Warehouse, survey: Survey, sheet: Sheet) -> DataFrame:
+    """A sheet without identifiers has no restricted table, and its gold one gives no cell."""
+    return warehouse.read(survey.table("restricted" if survey.identifiers(sheet) else "gold", sheet))
+
+
+def _cells_with_history(warehouse: Warehouse, survey: Survey, sheet: Sheet, cipher: Cipher) -> DataFrame:
+    """A sheet's filled identifiers, each with its row's `_history`: the number of different bronze cells by source.
+
+    Whole rows are counted and joined, and only then cut into cells, so a key is not shuffled once for each
+    identifier. It has one bronze row for each delivery, which bounds its versions.
+    """
+    sent, key = cipher.decrypt(warehouse.read(survey.table("bronze", sheet))), ["root_uuid", "row_code"]
+    fields = [field for field in survey.published(sheet) if field.identifier]
+    sources = [name for name in dict.fromkeys(source_columns(fields)) if name in sent.columns]
+    version = F.struct(*(as_column(name).cast("string").alias(name) for name in sources))
+    versions = sent.select(*row_identity(survey, sheet, bronze=True), version.alias("version"))
+    # A key's deliveries lie in different files, so aggregating before the shuffle would only sort them twice.
+    by_key = versions.repartition(*key).groupBy(*key).agg(F.collect_set("version").alias("versions"))
+    counts = (F.size(F.array_compact(F.array_distinct(F.col("versions")[name]))) for name in sources)
+    counted = by_key.select(*key, F.array(*counts).cast("array<bigint>").alias("counts"))
+    stored = _restricted_rows(warehouse, survey, sheet)
+    names = encrypted_columns(stored.schema)
+    answers = F.array(*map(as_column, names)).cast("array<string>")
+    rows = cipher.decrypt(stored).select(*row_identity(survey, sheet), "export_id", answers.alias("answers"))
+    history = F.map_from_arrays(F.lit(sources).cast("array<string>"), "counts")
+    met = rows.join(shuffled(counted), key, "left").withColumn("_history", history)
+    cells = met.select(*ROW_IDENTITY, "export_id", "_history", F.posexplode("answers").alias("place", "cell_value"))
+    named = cells.withColumn("db_name", F.get(F.lit(names).cast("array<string>"), "place"))
+    return named.where("cell_value IS NOT NULL")
+
+
 def identifier_values(warehouse: Warehouse, survey: Survey, followed: DataFrame, cipher: Cipher) -> DataFrame:
     """One row per restricted row and filled identifier, decrypted, with its number of different `bronze_values`.
 
@@ -87,24 +119,18 @@ def identifier_values(warehouse: Warehouse, survey: Survey, followed: DataFrame,
     Args:
         followed: the `maps_followed` by the loaded exports.
     """
-    bronze = []
-    for sheet in survey.sheets:
-        fields = [field for field in survey.published(sheet) if field.identifier]
-        sent = cipher.decrypt(warehouse.read(survey.table("bronze", sheet)))
-        sent = sent.withColumn("_row", F.struct(*row_identity(survey, sheet, bronze=True)))
-        bronze.append(long_cells(sent, [name for name in source_columns(fields) if name in sent.columns], ["_row"]))
-    is_number = F.col("db_type").eqNullSafe("DOUBLE")
+    by_name, is_number = ["export_id", "survey", "sheet", "db_name"], F.col("db_type").eqNullSafe("DOUBLE")
+    # Stored, so that the optimizer sees how few they are and leaves the cells where they lie.
+    maps = materialize(followed.where("is_identifier").select(*by_name, "db_type", "column_name"))
     values = (
-        restricted_cells(warehouse, survey, cipher)
-        .withColumnRenamed("column_name", "db_name")
-        .join(followed.where("is_identifier"), ["export_id", "survey", "sheet", "db_name"])
+        union_all(_cells_with_history(warehouse, survey, sheet, cipher) for sheet in survey.sheets)
+        .join(maps, by_name)
         .withColumn("text_value", F.when(~is_number, F.col("cell_value")))
         .withColumn("number_value", F.when(is_number, to_number("cell_value")))
+        .withColumn("bronze_values", F.try_element_at("_history", "column_name"))
         .dropna("all", subset=["text_value", "number_value"])
     )
-    history = union_all(bronze).select("_row.*", "column_name", "cell_value")
-    counted = lookup(values, history, [*ROW_IDENTITY, "column_name"], bronze_values=F.count_distinct("cell_value"))
-    return counted.select(*ROW_IDENTITY, "db_name", "export_id", "text_value", "number_value", "bronze_values")
+    return values.select(*ROW_IDENTITY, "db_name", "export_id", "text_value", "number_value", "bronze_values")
 
 
 def encrypted_identifier_load(spark: SparkSession, data_dir: str, *, secret: str | None = None) -> DataFrame:
@@ -130,8 +156,7 @@ def restricted_cells(warehouse: Warehouse, survey: Survey, cipher: Cipher) -> Da
     """Every filled identifier of a survey, decrypted: its row, `export_id`, `column_name` and `cell_value`."""
 
     def cells(sheet: Sheet) -> DataFrame:
-        # A sheet without identifiers has no restricted table, and its gold one gives no cell.
-        stored = warehouse.read(survey.table("restricted" if survey.identifiers(sheet) else "gold", sheet))
+        stored = _restricted_rows(warehouse, survey, sheet)
         rows = cipher.decrypt(stored).withColumn("_row", F.struct(*row_identity(survey, sheet), "export_id"))
         return long_cells(rows, encrypted_columns(stored.schema), ["_row"])
 
