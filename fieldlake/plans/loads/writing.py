@@ -18,6 +18,7 @@ from fieldlake.operators.joins import stack_sheets
 from fieldlake.operators.ranking import last_per_key
 from fieldlake.plans.loads.layers import TYPED, fit_bronze, to_gold, to_typed
 from fieldlake.session import together
+from fieldlake.sinks.buckets import BUCKET, gather
 from fieldlake.sinks.warehouse import Publication, SchemaRefused, Warehouse
 from fieldlake.sources.landing import EXPORT_AGE, Landing
 
@@ -31,6 +32,9 @@ BY_ROUND = "round_name"
 # Per sheet, its rows as `layers.to_layers` gives them. Rows that are `TYPED` already, if given, go to gold instead.
 Batch = Mapping[Sheet, Mapping[str, DataFrame]]
 
+# Per sheet, about how many keys each partition has.
+Sizes = Mapping[Sheet, Mapping[str, int]]
+
 log_written = partial(log.info, "Wrote %s")
 
 
@@ -55,19 +59,26 @@ def _sheets_of(batch: Batch, layer: str) -> dict[Sheet, DataFrame]:
     return {sheet: layers[layer] for sheet, layers in batch.items() if layer in layers}
 
 
-def _newest(silver: DataFrame, key: Sequence[str]) -> DataFrame:
+def _newest(silver: DataFrame, key: Sequence[str], sizes: Mapping[str, int]) -> DataFrame:
     """Each key's `_newest` row and its `_newest_approved` one, in one shuffle. A key has at most a row per export."""
-    history = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*map(F.desc, EXPORT_AGE))
+    history = Window.partitionBy(F.xxhash64(*key), BUCKET, *key).orderBy(*map(F.desc, EXPORT_AGE))
     approvals = F.count_if("_approved").over(history.rowsBetween(Window.unboundedPreceding, 0))
     marks = {"_newest": F.row_number().over(history) == 1, "_newest_approved": F.col("_approved") & (approvals == 1)}
-    return silver.withColumns(marks).where("_newest OR _newest_approved")
+    marked = gather(silver, key[0], sum(sizes.values())).withColumns(marks)
+    return marked.where("_newest OR _newest_approved").drop(BUCKET)
+
+
+def _last_exported(rows: DataFrame, key: Sequence[str], sizes: Mapping[str, int]) -> DataFrame:
+    """Each key's row from the newest export, in one shuffle."""
+    return last_per_key(gather(rows, key[0], sum(sizes.values())), [BUCKET, *key], EXPORT_AGE).drop(BUCKET)
 
 
-def _ranked(batch: Batch, survey: Survey) -> dict[tuple[Sheet, str], DataFrame]:
-    """By sheet and layer, the `_newest` silver rows of a batch, and the newest of its `TYPED` ones."""
-    ranked = {(sheet, "silver"): _newest(layers["silver"], survey.key(sheet)) for sheet, layers in batch.items()}
+def _ranked(batch: Batch, survey: Survey, sizes: Sizes) -> dict[tuple[Sheet, str], DataFrame]:
+    """By sheet and layer, the `_newest` silver rows of a batch and the newest of its `TYPED` ones, all gathered."""
+    silver = _sheets_of(batch, "silver")
+    ranked = {(sheet, "silver"): _newest(rows, survey.key(sheet), sizes[sheet]) for sheet, rows in silver.items()}
     for sheet, rows in _sheets_of(batch, TYPED).items():
-        ranked[sheet, TYPED] = last_per_key(rows, survey.key(sheet), EXPORT_AGE)
+        ranked[sheet, TYPED] = _last_exported(rows, survey.key(sheet), sizes[sheet])
     return ranked
 
 
@@ -117,7 +128,7 @@ def write_fitted(
     batch: Batch,
     survey: Survey,
     publication: Publication,
-    sizes: Mapping[Sheet, Mapping[str, int]],
+    sizes: Sizes,
     keep_newer: bool,
     on_written: Callable[[str], None],
 ) -> None:
@@ -139,7 +150,8 @@ def write_fitted(
             if not stored:
                 key = [*filter(None, (sheet.root, sheet.code))]
                 rows = last_per_key(rows, key, EXPORT_AGE)
-            publication.upsert(table, rows, key, version, partition=BY_ROUND, from_files=stored, sizes=sizes[sheet])
+            layout = {"partition": BY_ROUND, "sizes": sizes[sheet], "gathered": stored}
+            publication.upsert(table, rows, key, version, from_files=stored, **layout)
 
         parents_first(layer, sheets, write)
 
@@ -149,7 +161,7 @@ def write_fitted(
 
     def write_others() -> None:
         with scratch_folder(spark) as scratch:
-            ranked = materialize_all(spark, _ranked(batch, survey), scratch)
+            ranked = materialize_all(spark, _ranked(batch, survey, sizes), scratch)
             parted = dict(zip(batch, together(spark, *(partial(_parted, ranked, sheet, survey) for sheet in batch))))
             together(spark, *(partial(upsert, layer, _sheets_of(parted, layer)) for layer in LAYERS[1:]))
 

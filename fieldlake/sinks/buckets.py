@@ -17,6 +17,9 @@ from fieldlake.functions.names import as_column
 
 BUCKET = "_bucket"
 
+# `gather` gives a task about this many keys at most, so that it can sort their wide rows in memory.
+_KEYS_PER_TASK = 2**16
+
 # A partition is not cut until it fills `_FEWEST_BUCKETS` of `_LEAST_ROWS`. It gets more of those up to
 # `_USUAL_BUCKETS`, and beyond that only where they would outgrow `_MOST_ROWS`.
 _LEAST_ROWS, _MOST_ROWS = 512, 1_000_000
@@ -46,6 +49,18 @@ def bucket_name(key: str, partition: Column, buckets: Mapping[str, int]) -> Colu
     return F.concat_ws("of", _remainder(key, count), count)
 
 
+def gather(rows: DataFrame, key: str, keys: int) -> DataFrame:
+    """Shuffle the rows of about so many `keys` by the bucket of their column `key`, and add that as `BUCKET`.
+
+    There is a task for each bucket, and their number is a power of two. A stored bucket therefore lies in one task,
+    or is split among a few if the tasks are more. Neither a window over `BUCKET` and the key nor a write into
+    buckets needs another shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 << (max(min(cores, buckets_for(keys)), keys // _KEYS_PER_TASK) - 1).bit_length()
+    return rows.withColumn(BUCKET, _remainder(key, F.lit(tasks)).cast("int")).repartitionById(tasks, BUCKET)
+
+
 def folders_for_keys(folders: Sequence[str], keys: DataFrame, key: str) -> list[str]:
     """Those of the folders whose bucket some value of the column `key` falls in. No stored file is opened."""
     counts = {bucket_of(folder)[1] for folder in folders}

@@ -317,6 +317,7 @@ class Publication:
         action: str | None = None,
         from_files: bool = False,
         sizes: Mapping[str, int] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Merge rows by key, as `operators.merge.upsert` does.
 
@@ -326,6 +327,7 @@ class Publication:
 
         Args:
             sizes: about how many rows each partition has, by its name. By default the batch is counted.
+            gathered: whether the rows, or the files that they come from, are as `buckets.gather` left them.
         """
         table = self._target(name, rows, partition)
         table = replace(table, bucket_by=table.bucket_by or key[0])
@@ -339,7 +341,7 @@ class Publication:
             )
             if touched or action:
                 rows = upsert(self.warehouse.scan(name, table, touched), rows, key, version=version, action=action)
-            self._write(name, rows, table, instead_of=touched, sizes=sizes)
+            self._write(name, rows, table, touched, sizes, gathered and not (touched or action))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that match one of `keys` in all its columns, rewriting only the folders that hold any."""
@@ -392,11 +394,12 @@ class Publication:
         table: StoredTable,
         instead_of: Sequence[str],
         sizes: Mapping[str, int] | None = None,
+        gathered: bool = False,
     ) -> DataFrame:
         path, levels = self.written.new(f"{self.warehouse.root}/{name}/"), self._levels(table, sizes or {})
         (root, batch), observation = posixpath.split(path), Observation()
         placed = rows.withColumns(levels)
-        if table.bucket_by:
+        if table.bucket_by and not gathered:
             # Each bucket then goes to one task, or to a few if it is large, and not to a file from every task.
             placed = placed.hint("rebalance", *levels)
         placed.observe(observation, F.count("*").alias("rows")).write.partitionBy(*levels).parquet(path)

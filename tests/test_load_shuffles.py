@@ -2,8 +2,30 @@
 
 from __future__ import annotations
 
+import pytest
+
+from fieldlake.model import Run
 from fieldlake.plans.loads.encrypted import encrypted_identifier_load
-from tests.support import export, final_plan, mapped, submission, values, write_landing
+from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
+from fieldlake.plans.loads.writing import publish_layers
+from fieldlake.sources.landing import Landing
+from fieldlake.surveys.pharmacy import PHARMACY
+from tests.support import export, final_plan, mapped, noted_plans, submission, values, write_landing
+
+
+@pytest.fixture(scope="module")
+def shops(spark, tmp_path_factory):
+    """Two exports of the same shops, which are enough for eight buckets."""
+    folder, exports = tmp_path_factory.mktemp("shops"), [export(1, "pharmacy"), export(2, "pharmacy")]
+    rows = [submission(f"u{at}", at, export_id=number) for number in (1, 2) for at in range(4_100)]
+    landing = Landing.at(spark, write_landing(folder, exports=exports, pharmacies=rows)).of(PHARMACY)
+    linked = link_survey(landing, PHARMACY, stored_in(f"{folder}/linked"))
+    return {sheet: to_layers(rows, sheet, PHARMACY, Run()) for sheet, rows in linked.items()}
+
+
+def shuffles_of_rows(plans):
+    """How many shuffles there are, apart from those of queries that only count keys or find their folders."""
+    return sum(plan.count("Exchange ") for plan in plans if "Aggregate" not in plan)
 
 
 def test_identifiers_are_cut_into_cells_only_after_the_last_shuffle(spark, tmp_path):
@@ -19,3 +41,13 @@ def test_identifiers_are_cut_into_cells_only_after_the_last_shuffle(spark, tmp_p
     assert values(found, "db_name", "export_id", "text_value", "bronze_values") == [("pharmacist_name", 4, "Ana", 2)]
     after_cutting, cut, _ = final_plan(found).partition("Generate posexplode")
     assert cut and "Exchange" not in after_cutting
+
+
+def test_one_shuffle_serves_silver_gold_and_restricted(spark, warehouse, shops, monkeypatch):
+    plans = noted_plans(spark, monkeypatch)
+    publish_layers(shops, PHARMACY, warehouse, Run())
+    assert shuffles_of_rows(plans) == 1
+    for layer in ("silver", "gold", "restricted"):
+        stored = warehouse.read(PHARMACY.table(layer, PHARMACY.main))
+        assert values(stored.groupBy("export_id").count()) == [(2, 4_100)]
+        assert len(stored.inputFiles()) == 8
