@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fieldlake.model import Sheet
 from fieldlake.operators.columns import require_columns
 from fieldlake.operators.hierarchy import SAME_ROOT, TO_HOUSEHOLD
-from fieldlake.operators.joins import join_on
+from fieldlake.operators.joins import join_on, shuffled
 
 # Validation statuses as the form server writes them.
 APPROVED = "validation_status_approved"
@@ -33,10 +33,10 @@ def keep_approved(
 
 def keep_approved_roots(rows: DataFrame, approved_main: DataFrame) -> DataFrame:
     """The rows whose root is an approved submission's, whatever their own status says."""
-    return join_on(rows, approved_main.select(*SAME_ROOT).distinct(), SAME_ROOT, "left_semi")
+    return join_on(rows, shuffled(approved_main.select(*SAME_ROOT).distinct()), SAME_ROOT, "left_semi")
 
 
 def cascade_approval(repeat: DataFrame, sheet: Sheet, approved_main: DataFrame) -> DataFrame:
     """The repeat rows that are approved themselves and were submitted with an approved household."""
     households = approved_main.select(*TO_HOUSEHOLD.values()).distinct()
-    return join_on(keep_approved(repeat, sheet), households, TO_HOUSEHOLD, "left_semi")
+    return join_on(keep_approved(repeat, sheet), shuffled(households), TO_HOUSEHOLD, "left_semi")

@@ -12,7 +12,7 @@ from fieldlake.functions.keys import shown
 from fieldlake.functions.recodes import look_up
 from fieldlake.model import Sheet
 from fieldlake.operators.issues import MASK
-from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, stack_sheets
+from fieldlake.operators.joins import JoinKeys, first_in_file, join_on, last_in_file, lookup, shuffled, stack_sheets
 from fieldlake.operators.reuse import compute_once
 
 
@@ -74,7 +74,7 @@ def unmatched_keys(rows: DataFrame, parents: DataFrame, on: Mapping[str, str], b
     """The distinct foreign keys, per `by`, that no parent has, blank ones included, with their `row_count`."""
     used = rows.groupBy(*by, *on).agg(F.count("*").alias("row_count"))
     known = parents.select(*(F.col(theirs).alias(mine) for mine, theirs in on.items())).distinct()
-    return used.join(known, list(on), "left_anti")
+    return used.join(shuffled(known), list(on), "left_anti")
 
 
 def cast_failures(cells: DataFrame, by: Sequence[str], types: Iterable[str], *, truncate: bool = False) -> DataFrame:

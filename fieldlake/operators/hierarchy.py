@@ -127,7 +127,7 @@ def link_keys(sheets: Mapping[Sheet, DataFrame]) -> DataFrame:
 
 def inherit(rows: DataFrame, parents: DataFrame, on: JoinKeys, columns: Sequence[str]) -> DataFrame:
     """Set `columns` from the first parent with the same key, replacing the rows' own; null without a parent."""
-    inherited = lookup(rows, parents, on, _parent=first_in_file(F.struct(*columns)))
+    inherited = lookup(rows, shuffled(parents), on, _parent=first_in_file(F.struct(*columns)))
     return inherited.withColumns({name: F.col("_parent")[name] for name in columns}).drop("_parent")
 
 

@@ -17,7 +17,7 @@ from fieldlake.operators.bloom import near_matches
 from fieldlake.operators.checks import empty_sheets, unmatched_keys
 from fieldlake.operators.hierarchy import TO_HOUSEHOLD
 from fieldlake.operators.issues import as_findings
-from fieldlake.operators.joins import lookup, stack_sheets, union_all
+from fieldlake.operators.joins import lookup, shuffled, stack_sheets, union_all
 from fieldlake.sources.landing import EXPORT_AGE
 from fieldlake.surveys.sheets import HOUSEHOLDS
 
@@ -42,7 +42,7 @@ def _own_faults(keys: Mapping[Sheet, DataFrame], exports: DataFrame, stored: Dat
         # An export that is already stored has passed this check, and is not held against itself.
         arriving = households.join(stored.select("export_id").distinct(), "export_id", "left_anti")
         known = near_matches(stored, households, ["_uuid"])
-        met = lookup(arriving, known, ["_uuid"], lowest=F.min("_index"), highest=F.max("_index"))
+        met = lookup(arriving, shuffled(known), ["_uuid"], lowest=F.min("_index"), highest=F.max("_index"))
         moved = met.where("_index != lowest OR _index != highest").groupBy("export_id").agg(count)
         faults.append(_refusal(moved, "identity_conflict", "Submissions are stored under another index"))
     return union_all(faults)

@@ -7,6 +7,8 @@ import pytest
 from fieldlake.folders import materialize
 from fieldlake.model import Run
 from fieldlake.operators import hierarchy
+from fieldlake.operators.approval import cascade_approval, keep_approved_roots
+from fieldlake.operators.checks import unmatched_keys
 from fieldlake.operators.merge import upsert
 from fieldlake.plans.coverage.partner_maps import PartnerColumns
 from fieldlake.plans.coverage.steps import households_by_target
@@ -85,3 +87,11 @@ def test_a_refresh_broadcasts_no_submissions(spark, warehouse, tmp_path, monkeyp
     report = load_survey(landing.latest(), PHARMACY, warehouse, Run(), only_changed=True)
     assert values(report.deliveries) == [(2, 1, 1)]
     assert not [line for line in "".join(plans).splitlines() if "BroadcastHashJoin" in line and "root_uuid" in line]
+
+
+def test_approvals_inherited_columns_and_orphans_are_found_without_a_broadcast(households, nets):
+    keyed = hierarchy.with_household_keys(cascade_approval(nets, NETS, households), households, "net_id")
+    assert values(keyed, "concatenated_id") == ["u_1"]
+    assert not broadcast_joins(keyed)
+    assert not broadcast_joins(unmatched_keys(nets, households, hierarchy.TO_HOUSEHOLD))
+    assert not broadcast_joins(keep_approved_roots(hierarchy.with_household_root(nets, households), households))
