@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -14,7 +14,13 @@ from fieldlake.operators.joins import join_on
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], *, version: Sequence[str] = (), action: str | None = None
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    *,
+    version: Sequence[str] = (),
+    action: str | None = None,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The stored rows after merging a batch. Keys must be complete and unique on both sides.
 
@@ -27,6 +33,7 @@ def upsert(
         version: columns that order two states of a row. A batch row older than the stored one is
             ignored, so batches may come in any order.
         action: name of a column to receive `inserted`, `updated` or `kept`.
+        deal: makes that shuffle, by columns that it derives from the key and adds. The rows stay where it puts them.
     """
     columns = [name for name in stored.columns if name != action]
     unsupplied = [name for name in columns if name not in batch.columns]
@@ -34,7 +41,8 @@ def upsert(
     offered = (batch.drop(action) if action else batch).withColumns({**blanks, "_offered": F.lit(True)})
     rows = stored.select(*map(quoted, columns), F.lit(False).alias("_offered")).unionByName(offered)
     parts, is_offered = [as_column(name) for name in key], F.col("_offered")
-    same_key = Window.partitionBy(F.xxhash64(*parts), *parts)
+    dealt = deal(rows) if deal else rows
+    same_key = Window.partitionBy(F.xxhash64(*parts), *dealt.columns[len(rows.columns) :], *parts)
     complete = reduce(and_, map(F.isnotnull, parts))
 
     def of_side(side: Column, value: Column) -> Column:
@@ -42,7 +50,7 @@ def upsert(
 
     state = F.struct(*version) if version else F.lit(0)
     held = F.struct(state.alias("state"), *(as_column(name).alias(f"cell_{at}") for at, name in enumerate(unsupplied)))
-    met = rows.withColumns({"_stored": of_side(~is_offered, held), "_newest": of_side(is_offered, state)})
+    met = dealt.withColumns({"_stored": of_side(~is_offered, held), "_newest": of_side(is_offered, state)})
     wins = F.isnull("_stored") | (state >= F.col("_stored.state"))
     stays = F.isnull("_newest") | (F.col("_newest") < state)
     filled = {

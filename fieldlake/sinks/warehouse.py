@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from fieldlake.functions.names import as_column, folder_name
 from fieldlake.operators.joins import shuffled
 from fieldlake.operators.merge import upsert
 from fieldlake.session import together
-from fieldlake.sinks.buckets import BUCKET, bucket_name, bucket_of, buckets_for, folders_for_keys
+from fieldlake.sinks.buckets import BUCKET, bucket_name, bucket_of, buckets_for, folders_for_keys, gather
 
 # Some partitions of a table, given by rows that belong in them or by their `partition_names`.
 Partitions = DataFrame | frozenset[str]
@@ -340,13 +341,15 @@ class Publication:
                 lambda: self._folders_holding(name, table, rows, key),
             )
             if touched or action:
-                rows = upsert(self.warehouse.scan(name, table, touched), rows, key, version=version, action=action)
-            self._write(name, rows, table, touched, sizes, gathered and not (touched or action))
+                stored, keys = self.warehouse.scan(name, table, list(touched)), sum(touched.values())
+                deal = partial(gather, key=key[0], keys=max(keys, sum(sizes.values()))) if gathered else None
+                rows = upsert(stored, rows, key, version=version, action=action, deal=deal)
+            self._write(name, rows, table, instead_of=list(touched), sizes=sizes, gathered=gathered)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that match one of `keys` in all its columns, rewriting only the folders that hold any."""
         table = self._table(name)
-        if touched := self._folders_holding(name, table, keys, keys.columns):
+        if touched := list(self._folders_holding(name, table, keys, keys.columns)):
             rest = self.warehouse.scan(name, table, touched).join(keys, keys.columns, "left_anti")
             self._write(name, rest, table, instead_of=touched)
 
@@ -366,15 +369,18 @@ class Publication:
         self.check_schema(name, rows)
         return self.create(name, rows.schema, partition)
 
-    def _folders_holding(self, name: str, table: StoredTable, rows: DataFrame, key: Sequence[str]) -> list[str]:
-        """At most the folders that the manifest lists, so the result is as small as the manifest."""
-        keys = rows.select(*map(as_column, key))
+    def _folders_holding(self, name: str, table: StoredTable, rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
+        """The folders with one of the keys, and about how many rows each has. That is no more than the manifest."""
+        keys = rows.select(*map(as_column, key), F.lit(True).alias("_offered"))
         if not (candidates := table.folders_for_keys(keys)):
-            return []
-        folder = F.regexp_extract("_metadata.file_path", r"/([0-9a-f]{32}(?:/_\w+=[^/]*)*)/[^/]*$", 1)
-        stored = self.warehouse.scan(name, table, candidates).select(*map(as_column, key), folder.alias("_folder"))
-        matched = stored.join(shuffled(keys), list(key), "left_semi")
-        return [row[0] for row in matched.select("_folder").distinct().collect()]
+            return {}
+        path = F.substring_index("_metadata.file_path", "/", -4).alias("_folder")
+        stored = self.warehouse.scan(name, table, candidates).select(*map(as_column, key), path)
+        met = stored.join(shuffled(keys), list(key), "left")
+        files = met.groupBy("_folder").agg(F.count("*").alias("rows"), F.max("_offered").alias("holds"))
+        folder = F.regexp_extract("_folder", r"([0-9a-f]{32}(?:/_\w+=[^/]*)*)/[^/]*$", 1)
+        folders = files.groupBy(folder).agg(F.sum("rows"), F.max("holds").alias("holds"))
+        return dict(map(tuple, folders.where("holds").drop("holds").collect()))
 
     @staticmethod
     def _levels(table: StoredTable, sizes: Mapping[str, int]) -> dict[str, Column]:

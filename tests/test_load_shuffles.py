@@ -51,3 +51,16 @@ def test_one_shuffle_serves_silver_gold_and_restricted(spark, warehouse, shops,
         stored = warehouse.read(PHARMACY.table(layer, PHARMACY.main))
         assert values(stored.groupBy("export_id").count()) == [(2, 4_100)]
         assert len(stored.inputFiles()) == 8
+
+
+def test_merging_into_stored_layers_takes_one_shuffle_for_each(spark, warehouse, shops, monkeypatch):
+    def exported(condition):
+        return {sheet: {layer: rows.where(condition) for layer, rows in own.items()} for sheet, own in shops.items()}
+
+    publish_layers(exported("export_id = 1"), PHARMACY, warehouse, Run())
+    plans = noted_plans(spark, monkeypatch)
+    publish_layers(exported("export_id = 2 AND root_uuid != 'uuid:u7'"), PHARMACY, warehouse, Run())
+    assert shuffles_of_rows(plans) == 1 + 3
+    gold = warehouse.read(PHARMACY.table("gold", PHARMACY.main))
+    assert values(gold.groupBy("export_id").count()) == [(1, 1), (2, 4_099)]
+    assert len(gold.inputFiles()) == 8
