@@ -149,8 +149,8 @@ def write_fitted(
             rows, key, stored = sheets[sheet], survey.key(sheet), layer != "bronze"
             if not stored:
                 key = [*filter(None, (sheet.root, sheet.code))]
-                rows = last_per_key(rows, key, EXPORT_AGE)
-            layout = {"partition": BY_ROUND, "sizes": sizes[sheet], "gathered": stored}
+                rows = _last_exported(rows, key, sizes[sheet])
+            layout = {"partition": BY_ROUND, "sizes": sizes[sheet], "gathered": True}
             publication.upsert(table, rows, key, version, from_files=stored, **layout)
 
         parents_first(layer, sheets, write)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from fieldlake.model import Run
@@ -64,3 +66,12 @@ def test_merging_into_stored_layers_takes_one_shuffle_for_each(spark, warehouse,
     gold = warehouse.read(PHARMACY.table("gold", PHARMACY.main))
     assert values(gold.groupBy("export_id").count()) == [(1, 1), (2, 4_099)]
     assert len(gold.inputFiles()) == 8
+
+
+def test_an_upserted_bronze_layer_takes_one_more_shuffle(spark, warehouse, shops, monkeypatch):
+    plans = noted_plans(spark, monkeypatch)
+    publish_layers(shops, replace(PHARMACY, upserts_bronze=True), warehouse, Run())
+    assert shuffles_of_rows(plans) == 2
+    bronze = warehouse.read(PHARMACY.table("bronze", PHARMACY.main))
+    assert values(bronze.groupBy("export_id").count()) == [(2, 4_100)]
+    assert len(bronze.inputFiles()) == 8
