@@ -71,26 +71,35 @@ def summarize_repairs(repaired: DataFrame, sheet: Sheet, examples: int = 5) -> D
     return totals_with_examples(per_repair, ["export_id"], totals, value="repair", limit=examples, separator="; ")
 
 
-def link_to_main(
-    repeat: DataFrame, sheet: Sheet, parents: DataFrame, main: DataFrame, **summaries: Column
-) -> DataFrame:
-    """Give a repeat's cleaned rows their root and, if the sheet asks for that, their repaired parent code.
+def names_root(repeat: DataFrame, sheet: Sheet) -> bool:
+    """Whether a repeat's rows may name their root themselves."""
+    return sheet.own_root and _ROOT_COPY in repeat.columns
 
-    They also get `summaries` of the main rows with that root, `_approved` if one of those is, and `_matched` if a
-    main row that they name themselves is. A row names its root or else its uuid. Both kinds of name are
-    resolved among the narrow main rows first, so that the wide repeat rows are joined only once.
-    """
-    if sheet.repairs_parent_code:
-        repeat = repair_parent_code(repeat, parents, sheet)
+
+def main_names(main: DataFrame, with_roots: bool, **summaries: Column) -> DataFrame:
+    """What `link_to_main` gives a repeat row, by export and `_name`: every uuid, and optionally every root."""
     approved, last_root = F.max("_approved"), last_in_file("root_uuid")
     summaries = [value.alias(name) for name, value in {"_approved": approved, **summaries}.items()]
     roots = shared(main.where("root_uuid IS NOT NULL").groupBy(*SAME_ROOT).agg(*summaries))
     uuids = main.groupBy("export_id", "_uuid").agg(last_root.alias("root_uuid"), approved.alias("_matched"))
     rooted = join_on(uuids, shuffled(roots), SAME_ROOT)
     names = rooted.withColumn("_name", F.concat(F.lit("uuid "), "_uuid")).drop("_uuid")
+    if with_roots:
+        return names.unionByName(roots.selectExpr("*", "_approved AS _matched", "concat('root ', root_uuid) AS _name"))
+    return names
+
+
+def link_to_main(repeat: DataFrame, sheet: Sheet, parents: DataFrame, names: DataFrame) -> DataFrame:
+    """Give a repeat's cleaned rows their root and, if the sheet asks for that, their repaired parent code.
+
+    They also get the summaries of the main rows with that root, `_approved` if one of those is, and `_matched` if a
+    main row that they name themselves is. A row names its root or else its uuid. `main_names` has resolved both
+    kinds of name among the narrow main rows, for all repeats at once, so the wide repeat rows are joined only once.
+    """
+    if sheet.repairs_parent_code:
+        repeat = repair_parent_code(repeat, parents, sheet)
     name, own = F.concat(F.lit("uuid "), sheet.uuid), F.lit(None)
-    if sheet.own_root and _ROOT_COPY in repeat.columns:
-        names = names.unionByName(roots.selectExpr("*", "_approved AS _matched", "concat('root ', root_uuid) AS _name"))
+    if names_root(repeat, sheet):
         name, own = F.coalesce(F.concat(F.lit("root "), _ROOT_COPY), name), F.col(_ROOT_COPY)
     linked = join_on(repeat.withColumn("_name", name), shuffled(names), ["export_id", "_name"], "left")
     return linked.withColumn("root_uuid", F.coalesce(own, "root_uuid")).drop("_name")

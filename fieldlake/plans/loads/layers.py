@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldlake.folders import materialize
+from fieldlake.folders import materialize, scratch_folder
 from fieldlake.functions.names import ABSENT_HEADERS, OTHER_CELLS, absent_headers, as_column, column_of
 from fieldlake.functions.recodes import flags
 from fieldlake.functions.text import holds
@@ -36,7 +36,7 @@ from fieldlake.operators.columns import (
     text_columns,
 )
 from fieldlake.operators.encryption import encrypted_columns
-from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_to_main, with_root
+from fieldlake.operators.hierarchy import AS_SENT, SAME_ROOT, link_to_main, main_names, names_root, with_root
 from fieldlake.operators.joins import first_in_file
 from fieldlake.operators.places import LISTED, decode_places, export_labels
 from fieldlake.session import together
@@ -137,18 +137,23 @@ def link_survey(landing: Landing, survey: Survey, store: Store, *, for_checks: b
 
     main, *repeats = together(landing.spark, link_main, *(partial(clean, sheet) for sheet in survey.repeats))
     sheets = dict(zip(survey.sheets, [main, *repeats]))
+    if not repeats:
+        return sheets
     inherited = [] if for_checks else survey.pick(survey.main, *survey.inherited)
     households = _published_text(main, survey.main, survey, inherited, (), [*SAME_ROOT, "row_id", "_uuid", "_approved"])
     summaries = {"_household": first_in_file(F.struct(*survey.inherited))} if inherited else {}
 
     def link_repeat(sheet: Sheet) -> DataFrame:
-        rows = link_to_main(sheets[sheet], sheet, sheets[sheet.parent], households, **summaries)
+        rows = link_to_main(sheets[sheet], sheet, sheets[sheet.parent], names)
         passes = holds(F.col("_approved"))
         if survey.approval is Approval.CASCADE:
             passes &= is_approved(sheet)
         return store(sheet.name, rows.withColumn("_approved", passes))
 
-    repeats = together(landing.spark, *(partial(link_repeat, sheet) for sheet in survey.repeats))
+    with_roots = any(names_root(sheets[sheet], sheet) for sheet in survey.repeats)
+    with scratch_folder(landing.spark) as scratch:
+        names = materialize(main_names(households, with_roots, **summaries), scratch)
+        repeats = together(landing.spark, *(partial(link_repeat, sheet) for sheet in survey.repeats))
     return dict(zip(survey.sheets, [main, *repeats]))
 
 

@@ -11,8 +11,9 @@ from fieldlake.plans.loads.encrypted import encrypted_identifier_load
 from fieldlake.plans.loads.layers import link_survey, stored_in, to_layers
 from fieldlake.plans.loads.writing import publish_layers
 from fieldlake.sources.landing import Landing
+from fieldlake.surveys.coverage import COVERAGE
 from fieldlake.surveys.pharmacy import PHARMACY
-from tests.support import export, final_plan, mapped, noted_plans, submission, values, write_landing
+from tests.support import entry, export, final_plan, mapped, noted_plans, submission, values, write_landing
 
 
 @pytest.fixture(scope="module")
@@ -75,3 +76,13 @@ def test_an_upserted_bronze_layer_takes_one_more_shuffle(spark, warehouse, shops
     bronze = warehouse.read(PHARMACY.table("bronze", PHARMACY.main))
     assert values(bronze.groupBy("export_id").count()) == [(2, 4_100)]
     assert len(bronze.inputFiles()) == 8
+
+
+def test_the_households_are_summarized_once_for_all_repeats(spark, tmp_path, monkeypatch):
+    repeats = {sheet.name: [entry("u"), entry("lost")] for sheet in COVERAGE.repeats}
+    folder = write_landing(tmp_path, exports=[export(1, "coverage")], households=[submission("u")], **repeats)
+    plans = noted_plans(spark, monkeypatch)
+    linked = link_survey(Landing.at(spark, folder).of(COVERAGE), COVERAGE, stored_in(f"{folder}/linked"))
+    assert sum("max_by(root_uuid" in plan for plan in plans) == 1
+    for sheet in COVERAGE.repeats:
+        assert values(linked[sheet], "root_uuid", "_approved") == [("uuid:u", True), (None, False)]

@@ -54,7 +54,7 @@ def test_comparing_the_targets_broadcasts_neither(warehouse, households):
 
 
 def test_linking_and_the_gate_broadcast_no_sheet(spark, households, nets):
-    linked = hierarchy.link_to_main(nets, NETS, households, households)
+    linked = hierarchy.link_to_main(nets, NETS, households, hierarchy.main_names(households, with_roots=False))
     assert values(linked, "net_id", "root_uuid") == [("1", "r"), ("2", None)]
     keys = hierarchy.stack_keys({HOUSEHOLDS: households, NETS: linked})
     assert not broadcast_joins(key_findings(keys, households, COVERAGE))
